@@ -5,25 +5,29 @@ Files whose name starts with an underscore are shared views, which a statement u
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
 
+@cache
+def _files() -> dict[str, str]:
+    paths = sorted(Path(__file__).parent.rglob("*.sql"))
+    return {path.stem: path.read_text("utf-8") for path in paths}
 
-def _views_used(sql: str, views: dict[str, str]) -> list[str]:
+
+def _views_used(sql: str) -> list[str]:
     """The views that ``sql`` needs, each after those it needs itself."""
-    direct = [name for name in views if re.search(rf"\b{name}\b", sql)]
-    nested = [[*_views_used(views[name], views), name] for name in direct]
+    direct = [name for name in re.findall(r"\b_\w+", sql) if name in _files()]
+    nested = [[*_views_used(_files()[name]), name] for name in direct]
     return list(dict.fromkeys(name for names in nested for name in names))
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement per job name, over tables named as in the data folder."""
-    texts = {path.stem: path.read_text("utf-8") for path in sorted(_PACKAGE.rglob("*.sql"))}
-    views = {name: sql for name, sql in texts.items() if name.startswith("_")}
+def self_contained(sql: str) -> str:
+    """The statement with the definitions of the shared views that it uses."""
+    definitions = [f"{name} AS (\n{_files()[name]})" for name in _views_used(sql)]
+    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{sql})" if definitions else sql
 
-    def self_contained(sql: str) -> str:
-        definitions = [f"{name} AS (\n{views[name]})" for name in _views_used(sql, views)]
-        return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{sql})" if definitions else sql
 
-    return {name: self_contained(sql) for name, sql in texts.items() if name not in views}
+def statements() -> dict[str, str]:
+    """A self-contained statement per job name, over tables named as in the data folder."""
+    return {name: self_contained(sql) for name, sql in _files().items() if not name.startswith("_")}
