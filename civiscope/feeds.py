@@ -4,16 +4,23 @@ Message validation, typed decoding and the validity filter on stored history all
 these declarations, so a changed limit applies everywhere.
 """
 
+import math
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
-from civiscope.rules import MAX_SPEED_KMH
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from civiscope.functions.columns import is_filled
+from civiscope.rules import MAX_AQI, MAX_SPEED_KMH
 
 
 @dataclass(frozen=True)
 class Limit:
     """Inclusive bounds of one measure, and what a dead letter says when they are broken.
 
-    ``refusal`` may hold ``{}`` for the offending value. ``when_null`` replaces it for an absent
+    ``refusal`` may hold ``%s`` for the offending value. ``when_null`` replaces it for an absent
     or null value, and ``when_not_number`` for anything that is no number.
     """
 
@@ -26,16 +33,20 @@ class Limit:
     may_be_quoted: bool = False
     truncated: bool = False
 
-    def holds(self, value: str) -> str:
-        """SQL that is true for a finite ``value`` within the bounds."""
+    def holds(self, value: Column) -> Column:
+        """True for a finite value within the bounds."""
         if self.high is None:
-            return f"({value} >= {self.low} AND {value} < double('inf'))"
-        return f"({value} >= {self.low} AND {value} <= {self.high})"
+            return (value >= self.low) & (value < math.inf)
+        return value.between(self.low, self.high)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of device: the topic it sends JSON to and the table that holds its history."""
+    """One kind of device: the topic it sends JSON to and the table that holds its history.
+
+    ``device`` and ``area`` are the table's two id columns. In messages the second is called
+    ``area_field``, and those that pass validation are keyed by ``key_field``.
+    """
 
     topic: str
     table: str
@@ -62,11 +73,11 @@ class Feed:
         columns = ", ".join(f"{name} {sql_type}" for name, (_, sql_type) in self.fields.items())
         return f"msg_id BIGINT, arrived_at TIMESTAMP, {columns}"
 
-    @property
-    def is_valid(self) -> str:
-        """SQL that is true for a decoded row with both ids, a time and plausible measures."""
-        identified = [f"{self.device} <> ''", f"{self.area} <> ''", "event_ms IS NOT NULL"]
-        return " AND ".join(identified + [limit.holds(limit.field) for limit in self.limits])
+    def is_valid(self) -> Column:
+        """True for a decoded row with both ids, a time and plausible measures."""
+        identified = is_filled(self.device) & is_filled(self.area) & F.isnotnull("event_ms")
+        plausible = (limit.holds(F.col(limit.field)) for limit in self.limits)
+        return reduce(operator.and_, plausible, identified)
 
 
 BUSES = Feed(
@@ -78,9 +89,9 @@ BUSES = Feed(
     key_field="route_id",
     measures={"lat": "DOUBLE", "lon": "DOUBLE", "speed_kmh": "DOUBLE", "occupancy_pct": "INT"},
     limits=(
-        Limit("lat", -90, 90, "Latitude {} out of bounds [-90.0, 90.0]"),
-        Limit("lon", -180, 180, "Longitude {} out of bounds [-180.0, 180.0]"),
-        Limit("speed_kmh", 0, MAX_SPEED_KMH, "Speed {} km/h is impossible"),
+        Limit("lat", -90, 90, "Latitude %s out of bounds [-90.0, 90.0]"),
+        Limit("lon", -180, 180, "Longitude %s out of bounds [-180.0, 180.0]"),
+        Limit("speed_kmh", 0, MAX_SPEED_KMH, "Speed %s km/h is impossible"),
     ),
     retention_days=1,
 )
@@ -98,12 +109,12 @@ METERS = Feed(
             "kwh_reading",
             0,
             None,
-            "kWh reading {} cannot be negative",
+            "kWh reading %s cannot be negative",
             when_not_number="kWh reading is missing",
             may_be_quoted=True,
         ),
-        Limit("voltage", 180, 260, "Voltage {} is out of bounds [180, 260]"),
-        Limit("power_factor", 0, 1, "Power factor {} is out of bounds [0, 1]"),
+        Limit("voltage", 180, 260, "Voltage %s is out of bounds [180, 260]"),
+        Limit("power_factor", 0, 1, "Power factor %s is out of bounds [0, 1]"),
     ),
     retention_days=365,
 )
@@ -120,8 +131,8 @@ AIR = Feed(
         Limit(
             "aqi",
             0,
-            500,
-            "AQI reading {} is out of range [0, 500]",
+            MAX_AQI,
+            "AQI reading %s is out of range [0, 500]",
             when_null="AQI reading is null/missing due to sensor timeout",
             may_be_quoted=True,
             truncated=True,

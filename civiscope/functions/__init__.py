@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-Each function takes and returns Spark SQL expression text, for use in ``selectExpr``, ``where``
-and :func:`civiscope.functions.columns.named`. They compile to built-in JVM expressions only.
-"""
+"""Column expressions shared by the jobs. All of them are built from Spark's own functions."""

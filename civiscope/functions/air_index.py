@@ -2,23 +2,23 @@
 
 from collections.abc import Mapping
 
-from civiscope.rules import SUB_INDEX_FACTORS
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _sub_indexes(levels: Mapping[str, str]) -> dict[str, str]:
-    return {name: f"{levels[name]} * {factor}D" for name, factor in SUB_INDEX_FACTORS.items()}
+from civiscope.rules import SUB_INDEX_FACTORS
 
 
-def _worst(levels: Mapping[str, str]) -> str:
-    return f"greatest({', '.join(_sub_indexes(levels).values())})"
+def _sub_indexes(levels: Mapping[str, Column]) -> dict[str, Column]:
+    return {name: levels[name] * factor for name, factor in SUB_INDEX_FACTORS.items()}
 
 
-def composite_index(levels: Mapping[str, str]) -> str:
+def composite_index(levels: Mapping[str, Column]) -> Column:
     """The greatest sub-index truncated toward zero, given each pollutant's level."""
-    return f"try_cast({_worst(levels)} AS BIGINT)"
+    return F.greatest(*_sub_indexes(levels).values()).try_cast("bigint")
 
 
-def dominant_pollutant(levels: Mapping[str, str]) -> str:
+def dominant_pollutant(levels: Mapping[str, Column]) -> Column:
     """The name of the pollutant that sets the index."""
-    cases = " ".join(f"WHEN {index} THEN '{name}'" for name, index in _sub_indexes(levels).items())
-    return f"CASE {_worst(levels)} {cases} END"
+    indexes = _sub_indexes(levels)
+    worst = F.greatest(*indexes.values())
+    return F.coalesce(*(F.when(index == worst, name) for name, index in indexes.items()))

@@ -1,34 +1,56 @@
-"""General helpers for writing column expressions as SQL."""
+"""General-purpose column expressions and aggregates."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
-def named(**expressions: str) -> list[Column]:
-    """Turn ``name=sql`` arguments into columns for ``select``, ``groupBy`` or ``agg``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
+def is_filled(text: ColumnOrName) -> Column:
+    """True for text that is neither null nor empty."""
+    return as_column(text) != ""
 
-def literal(text: str) -> str:
-    """``text`` as a SQL string constant."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
 
+def is_finite(value: ColumnOrName) -> Column:
+    """True for a number that is neither infinite nor NaN, which Spark sorts above infinity."""
+    return F.abs(value) < math.inf
 
-def finite(value: str) -> str:
+
+def finite(value: ColumnOrName) -> Column:
     """The value, or null in place of NaN and infinities."""
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    return F.when(is_finite(value), as_column(value))
+
+
+def is_true(condition: Column) -> Column:
+    """The condition, with false in place of null."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def clamped(value: ColumnOrName, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
+
+
+def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Integer division, which unlike ``/`` stays exact beyond the precision of a double."""
+    return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
-def clamped(value: str, low: float, high: float) -> str:
-    return f"least(greatest({value}, double({low})), double({high}))"
+def row_count() -> Column:
+    """Aggregate: the number of rows."""
+    return F.count(F.lit(1))
 
 
-def share_of(condition: str) -> str:
-    """Aggregate: the share of a group's rows that meet the condition."""
-    return f"count_if({condition}) / count(*)"
+def share_of(condition: Column) -> Column:
+    """Aggregate: the share of rows that meet the condition."""
+    return F.count_if(condition) / row_count()
 
 
-def steady_mean(value: str) -> str:
+def steady_mean(value: ColumnOrName) -> Column:
     """Aggregate: the mean, free of summation error where all values are equal."""
-    return f"IF(min({value}) = max({value}), min({value}), avg({value}))"
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))

@@ -1,59 +1,81 @@
 """Distances and grids on a spherical earth."""
 
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from civiscope.functions.columns import ColumnOrName, as_column
+
 EARTH_RADIUS_M = 6_371_000
 METRES_PER_DEGREE = 111_195
 
 
-def haversine_m(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """Great-circle distance in metres; null if a coordinate is."""
-    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-    east = f"pow(sin(radians({lon2} - {lon1}) / 2), 2)"
-    half_angle = f"asin(sqrt({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}))"
-    # Between antipodes, floating-point error can push the sine just past 1.
-    return f"({2 * EARTH_RADIUS_M} * nanvl({half_angle}, pi() / 2))"
+class Place(NamedTuple):
+    """A position in degrees."""
+
+    lat: Column
+    lon: Column
+
 
+def place(struct: str | None = None) -> Place:
+    """The ``lat`` and ``lon`` of the row itself, or of one of its struct columns."""
+    prefix = f"{struct}." if struct else ""
+    return Place(F.col(f"{prefix}lat"), F.col(f"{prefix}lon"))
 
-def distance_m(first: str, second: str) -> str:
-    """Great-circle distance between two structs with ``lat`` and ``lon``."""
-    return haversine_m(f"{first}.lat", f"{first}.lon", f"{second}.lat", f"{second}.lon")
+
+def distance_m(start: Place, end: Place) -> Column:
+    """Great-circle distance in metres by the haversine formula; null if a coordinate is."""
+    north = F.pow(F.sin(F.radians(end.lat - start.lat) / 2), 2)
+    east = F.pow(F.sin(F.radians(end.lon - start.lon) / 2), 2)
+    narrowing = F.cos(F.radians(start.lat)) * F.cos(F.radians(end.lat))
+    half_angle = F.asin(F.sqrt(north + narrowing * east))
+    # Between antipodes, floating-point error can push the sine just past 1.
+    return F.nanvl(half_angle, F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_M)
 
 
-def speed_kmh(metres: str, elapsed_ms: str) -> str:
-    return f"try_divide({metres} * 3600, {elapsed_ms})"
+def speed_kmh(metres: ColumnOrName, elapsed_ms: ColumnOrName) -> Column:
+    return F.try_divide(as_column(metres) * 3600, elapsed_ms)
 
 
-def earth_centred(lat: str = "lat", lon: str = "lon") -> dict[str, str]:
-    """Cartesian ``x``, ``y`` and ``z`` in metres.
+def earth_centred(position: Place) -> tuple[Column, Column, Column]:
+    """Cartesian coordinates in metres.
 
     No axis differs between two places by more than their great-circle distance, so a grid over
     these axes finds neighbours without special cases at the poles or the date line.
     """
-    ring = f"{EARTH_RADIUS_M} * cos(radians({lat}))"
-    return {
-        "x": f"({ring} * cos(radians({lon})))",
-        "y": f"({ring} * sin(radians({lon})))",
-        "z": f"({EARTH_RADIUS_M} * sin(radians({lat})))",
-    }
+    lat, lon = F.radians(position.lat), F.radians(position.lon)
+    ring = F.cos(lat) * EARTH_RADIUS_M
+    return ring * F.cos(lon), ring * F.sin(lon), F.sin(lat) * EARTH_RADIUS_M
+
 
+def cube_number(x: ColumnOrName, y: ColumnOrName, z: ColumnOrName) -> Column:
+    """One number per cube of a grid over :func:`earth_centred`, for sides of ten metres and up."""
+    return F.shiftleft(x, 42) + F.shiftleft(y, 21) + as_column(z)
 
-def grid_cell(cells_per_degree: int) -> dict[str, str]:
-    """``cell_y`` and ``cell_x`` of a row's ``lat`` and ``lon`` on a map grid."""
-    return {
-        "cell_y": f"int(floor(lat * {cells_per_degree}))",
-        "cell_x": f"int(floor(lon * {cells_per_degree}))",
-    }
 
+def grid_cell(cells_per_degree: int) -> dict[str, Column]:
+    """``cell_y`` and ``cell_x`` of the row's position on a map grid."""
+    row, column = (F.floor(degrees * cells_per_degree).cast("int") for degrees in place())
+    return {"cell_y": row, "cell_x": column}
 
-def cell_number(cell_y: str = "cell_y", cell_x: str = "cell_x") -> str:
+
+def cell_number(cell_y: ColumnOrName = "cell_y", cell_x: ColumnOrName = "cell_x") -> Column:
     """One number per grid cell, ordered by ``cell_y`` and then ``cell_x``."""
-    return f"(shiftleft(bigint({cell_y}), 32) + {cell_x} + {2**31})"
+    return F.shiftleft(as_column(cell_y).cast("bigint"), 32) + as_column(cell_x) + 2**31
+
+
+def cell_offset(north: int, east: int) -> int:
+    """What moving by some cells adds to a :func:`cell_number`."""
+    return north * 2**32 + east
 
 
-def cell_row(number: str) -> str:
+def cell_row(number: ColumnOrName) -> Column:
     """The ``cell_y`` within a :func:`cell_number`."""
-    return f"int(shiftright({number}, 32))"
+    return F.shiftright(number, 32).cast("int")
 
 
-def cell_column(number: str) -> str:
+def cell_column(number: ColumnOrName) -> Column:
     """The ``cell_x`` within a :func:`cell_number`."""
-    return f"int(pmod({number}, {2**32}) - {2**31})"
+    return (F.pmod(number, F.lit(2**32)) - 2**31).cast("int")

@@ -1,99 +1,138 @@
-"""Reading and writing JSON without losing the difference between ``42``, ``42.0`` and ``"42"``.
+"""Strict JSON: reading and writing without blurring ``42``, ``42.0`` and ``"42"``.
 
-Values are held as VARIANT, which keeps their JSON type. ``from_json`` would coerce them.
+Fields whose JSON type matters are declared as VARIANT, which keeps that type.
 """
 
-from civiscope.functions.columns import finite, literal
+from collections.abc import Mapping
 
-_JSON_SPACE = r"' \t\r\n'"
-_DECIMAL_TEXT = literal(r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z")
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from civiscope.functions.columns import ColumnOrName, as_column, is_true
 
-def opens_object(json_text: str) -> str:
-    return f"startswith(trim(LEADING {_JSON_SPACE} FROM {json_text}), '{{')"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+}
+_WITH_NULLS = {"ignoreNullFields": "false", "timeZone": "UTC"}
+_JSON_SPACE = " \t\r\n"
+_DECIMAL_TEXT = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
+# JSON's types, by the first letters of the names that Spark gives to VARIANT values.
+_JSON_TYPES = {
+    "string": ["STR"],
+    "number": ["BIG", "DEC", "DOU"],
+    "boolean": ["BOO"],
+    "null": ["VOI"],
+    "array": ["ARR"],
+    "object": ["OBJ"],
+}
 
-def member(value: str, name: str) -> str:
-    """A field of an object; null if it is absent or the value is no object."""
-    return f"try_variant_get({value}, '$.{name}')"
 
+def _enveloped(json_text: ColumnOrName) -> Column:
+    """Spark's parser ignores text after the first value. Inside an envelope that is an error."""
+    return F.concat(F.lit('{"value":'), json_text, F.lit(',"envelope_closed":true}'))
 
-def members(value: str) -> str:
-    """All fields of an object, as a map."""
-    return f"try_cast({value} AS MAP<STRING, VARIANT>)"
 
+def is_json(json_text: ColumnOrName) -> Column:
+    """Whether the text is exactly one JSON value, of any kind."""
+    envelope = F.from_json(_enveloped(json_text), "envelope_closed BOOLEAN", _STRICT)
+    return is_true(envelope["envelope_closed"])
 
-def type_of(value: str) -> str:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    return f"""CASE left(schema_of_variant({value}), 3)
-        WHEN 'STR' THEN 'string' WHEN 'BOO' THEN 'boolean' WHEN 'VOI' THEN 'null'
-        WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object'
-        WHEN 'BIG' THEN 'number' WHEN 'DEC' THEN 'number' WHEN 'DOU' THEN 'number' END"""
 
+def parse(json_text: ColumnOrName, sql_type: str) -> Column:
+    """An attempt to read the text as ``sql_type``, to be passed to :func:`parsed_value`."""
+    schema = f"value {sql_type}, envelope_closed BOOLEAN, flaw STRING"
+    return F.from_json(_enveloped(json_text), schema, _STRICT)
 
-def _is_number(value: str) -> str:
-    return f"left(schema_of_variant({value}), 3) IN ('BIG', 'DEC', 'DOU')"
 
+def parsed_value(attempt: Column, json_text: ColumnOrName) -> Column:
+    """The value of a :func:`parse`, or null if the text is not one JSON value of that shape.
+
+    A flaw is either a field of the wrong type, which is merely null, or broken syntax. Only
+    flawed texts are read a second time to tell which.
+    """
+    is_sound = attempt["envelope_closed"] & (attempt["flaw"].isNull() | is_json(json_text))
+    return F.when(is_sound, attempt["value"])
+
+
+def has_type(value: Column, json_type: str) -> Column:
+    """Whether a VARIANT is of the named JSON type."""
+    return F.substring(F.schema_of_variant(value), 1, 3).isin(_JSON_TYPES[json_type])
 
-def text(value: str) -> str:
-    """Any value as text, strings unquoted; null for JSON null."""
-    return f"try_cast({value} AS STRING)"
 
+def type_of(value: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a VARIANT."""
+    return F.coalesce(*(F.when(has_type(value, name), name) for name in _JSON_TYPES))
 
-def field_text(value: str, name: str) -> str:
-    """A field of an object as text; null if it is absent or null."""
-    return text(member(value, name))
 
+def text(value: Column) -> Column:
+    """Any VARIANT as text, strings unquoted; null for JSON null."""
+    return value.try_cast("string")
 
-def number(value: str, may_be_quoted: bool = False) -> str:
-    """A finite JSON number, optionally also one inside a string; otherwise null."""
-    accepted = f"{text(value)} RLIKE {_DECIMAL_TEXT}" if may_be_quoted else _is_number(value)
-    return f"IF({accepted}, {finite(f'try_cast({value} AS DOUBLE)')}, NULL)"
 
+def string(value: Column) -> Column:
+    """The text of a VARIANT that is a JSON string; otherwise null."""
+    return F.when(F.schema_of_variant(value) == "STRING", text(value))
 
-def typed(value: str, sql_type: str) -> str:
-    """The value if its JSON type is the one that ``sql_type`` declares; otherwise null."""
-    if sql_type == "DOUBLE":
-        return number(value)
-    stored_as = "STRING" if sql_type == "STRING" else "BIGINT"
-    return f"IF(schema_of_variant({value}) = '{stored_as}', try_cast({value} AS {sql_type}), NULL)"
 
+def number(value: Column, may_be_quoted: bool = False) -> Column:
+    """A VARIANT that is a JSON number, or optionally a string holding one; otherwise null."""
+    accepted = has_type(value, "number")
+    if may_be_quoted:
+        accepted |= text(value).rlike(_DECIMAL_TEXT)
+    return F.when(accepted, value.try_cast("double"))
 
-def as_written(json_text: str, value: str, name: str) -> str:
-    """The value of field ``name`` as the sender spelled it, so that ``95.0`` stays ``95.0``."""
-    pattern = literal(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)')
-    same_value = f"spelling -> try_cast(spelling AS DOUBLE) = try_cast({value} AS DOUBLE)"
-    spelling = f"get(filter(regexp_extract_all({json_text}, {pattern}), {same_value}), 0)"
-    return f"coalesce({spelling}, {text(value)})"
 
+def as_written(json_text: ColumnOrName, name: str, value: Column) -> Column:
+    """The VARIANT in field ``name`` as the sender spelled it, so that ``95.0`` stays ``95.0``."""
+    spellings = F.regexp_extract_all(json_text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    wanted = number(value)
+    matching = F.filter(spellings, lambda spelling: spelling.try_cast("double") == wanted)
+    return F.coalesce(F.get(matching, 0), text(value))
 
-def quoted(string: str) -> str:
+
+def quoted(value: ColumnOrName) -> Column:
     """A string, or null, as JSON text."""
-    return f"coalesce(to_json(cast({string} AS VARIANT)), 'null')"
+    return F.coalesce(F.to_json(as_column(value).cast("variant")), F.lit("null"))
+
+
+def object_of(*fields: ColumnOrName) -> Column:
+    """A compact JSON object of the named columns, with nulls kept and times in UTC."""
+    return F.to_json(F.struct(*fields), _WITH_NULLS)
+
+
+def prepend_members(members: Column, object_text: Column) -> Column:
+    """A compact, non-empty JSON object with the text of some members, or of none, put first."""
+    unopened = F.concat_ws(",", members, F.substr(object_text, F.lit(2)))
+    return F.concat(F.lit("{"), F.ltrim(unopened, F.lit(",")))
+
+
+def _members(object_text: Column) -> Column:
+    body = F.btrim(object_text, F.lit(_JSON_SPACE))
+    return F.btrim(F.substring(body, 2, F.length(body) - 2), F.lit(_JSON_SPACE))
+
+
+def _members_except(object_text: Column, names: list[str]) -> Column:
+    # Read as text, every value keeps its JSON spelling, except that strings lose their quotes.
+    entries = F.map_entries(F.from_json(object_text, "MAP<STRING, STRING>"))
+    values = F.map_values(F.from_json(object_text, "MAP<STRING, VARIANT>"))
 
+    def member(entry: Column, value: Column) -> Column:
+        is_bare = entry["value"].isNotNull() & ~has_type(value, "string")
+        spelling = F.when(is_bare, entry["value"]).otherwise(quoted(entry["value"]))
+        return F.when(~entry["key"].isin(names), F.concat_ws(":", quoted(entry["key"]), spelling))
 
-def object_of(*columns: str, **fields: str) -> str:
-    """A compact JSON object of columns and named expressions, with nulls kept and times in UTC."""
-    fields = {**{column: column for column in columns}, **fields}
-    entries = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    return f"to_json(named_struct({entries}), map('ignoreNullFields', 'false', 'timeZone', 'UTC'))"
+    return F.array_join(F.zip_with(entries, values, member), ",")
 
 
-def with_members(json_text: str, value: str, **fields: str) -> str:
-    """An object's text with ``fields`` added, replacing any of the same name.
+def with_members(object_text: Column, added: Mapping[str, Column], clashes: Column) -> Column:
+    """A JSON object with further members, which replace any of the same name.
 
-    ``value`` is the parsed form of ``json_text``. Mostly no name clashes and the new fields are
-    spliced in before the closing brace; only clashing objects are taken apart.
+    Mostly no name ``clashes`` and the new members are spliced in before the closing brace, which
+    leaves the sender's text untouched. Only clashing objects are taken apart.
     """
-    names = ", ".join(map(literal, fields))
-    clashes = " OR ".join(f"{member(value, name)} IS NOT NULL" for name in fields)
-    body = f"trim(BOTH {_JSON_SPACE} FROM {json_text})"
-    untouched = f"trim(BOTH {_JSON_SPACE} FROM substr({body}, 2, length({body}) - 2))"
-    entry_text = f"""IF(schema_of_variant({members(value)}[entry.key]) = 'STRING',
-        {quoted("entry.value")}, coalesce(entry.value, 'null'))"""
-    others = f"""array_join(transform(
-        filter(map_entries(from_json({json_text}, 'MAP<STRING, STRING>')),
-            entry -> entry.key NOT IN ({names})),
-        entry -> concat({quoted("entry.key")}, ':', {entry_text})), ',')"""
-    joined = f"concat(IF({clashes}, {others}, {untouched}), ',', substr({object_of(**fields)}, 2))"
-    return f"concat('{{', trim(LEADING ',' FROM {joined}))"
+    kept = F.when(clashes, _members_except(object_text, list(added)))
+    new = object_of(*(value.alias(name) for name, value in added.items()))
+    return prepend_members(kept.otherwise(_members(object_text)), new)

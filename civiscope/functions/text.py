@@ -1,36 +1,33 @@
-"""Text cleaning and formatting."""
+"""Text cleaning."""
 
-from civiscope.functions.columns import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from civiscope.functions.columns import ColumnOrName, as_column
 
 _PADDING = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
-_CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z"
+_CLOCK_TIME = r"\A([01][0-9]|2[0-3]):([0-5][0-9])\z"
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,63}\z"
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """Without leading and trailing Unicode white space, such as tabs and no-break spaces."""
-    return f"regexp_replace({text}, {literal(_PADDING)}, '')"
+    return F.regexp_replace(text, _PADDING, "")
 
 
-def minute_of_day(text: str) -> str:
+def minute_of_day(text: ColumnOrName) -> Column:
     """Minutes after midnight of a strict ``HH:MM``; null for any other text."""
-    minutes = f"try_cast(left({text}, 2) AS INT) * 60 + try_cast(right({text}, 2) AS INT)"
-    return f"IF({text} RLIKE {literal(_CLOCK_TIME)}, {minutes}, NULL)"
-
-
-def filled_in(template: str, *values: str) -> str:
-    """The template with each ``{}`` replaced by the next value."""
-    first, *rest = map(literal, template.split("{}"))
-    parts = [f"string({value}), {text}" for value, text in zip(values, rest)]
-    return f"concat({', '.join([first, *parts])})"
+    hours, minutes = (F.regexp_extract(text, _CLOCK_TIME, part).try_cast("int") for part in (1, 2))
+    return hours * 60 + minutes
 
 
-def folder_name(text: str) -> str:
+def folder_name(text: ColumnOrName) -> Column:
     """A name that every file system accepts: plain ids as they are, others with a digest.
 
     Ids come from devices and may hold slashes, spaces, non-ASCII text or be very long, so tables
     are partitioned by this name and keep the id itself as an ordinary column.
     """
-    readable = f"left(regexp_replace({text}, '[^A-Za-z0-9-]', ''), 32)"
-    digested = f"concat({readable}, '~', left(sha2({text}, 256), 32))"
-    return f"IF({text} RLIKE {literal(_PLAIN_NAME)}, {text}, {digested})"
+    text = as_column(text)
+    readable = F.substring(F.regexp_replace(text, "[^A-Za-z0-9-]", ""), 1, 32)
+    digested = F.concat_ws("~", readable, F.substring(F.sha2(text, 256), 1, 32))
+    return F.when(text.rlike(_PLAIN_NAME), text).otherwise(digested)

@@ -1,60 +1,85 @@
 """UTC calendar arithmetic on epoch milliseconds, independent of the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from civiscope.functions.columns import ColumnOrName, as_column, quotient
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-ARRIVED_MS = "unix_millis(arrived_at)"
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Timestamps are 64-bit microseconds; this leaves room for windows and deadlines around a value.
 _MAX_CLOCK_MS = 9_000_000_000_000_000
 
 
-def floor_to(ms: str, step_ms: int) -> str:
+def epoch_ms(moment: datetime) -> int:
+    """The epoch milliseconds of a datetime that has a time zone."""
+    return (moment - EPOCH) // timedelta(milliseconds=1)
+
+
+def duration(ms: int) -> str:
+    """A span in the form that ``window`` and ``withWatermark`` take."""
+    return f"{ms} milliseconds"
+
+
+def arrived_ms() -> Column:
+    return F.unix_millis("arrived_at")
+
+
+def floor_to(ms: ColumnOrName, step_ms: int) -> Column:
     """Start of the epoch-aligned period that holds ``ms``, also before 1970."""
-    return f"({ms} - pmod({ms}, {step_ms}))"
+    return as_column(ms) - F.pmod(ms, F.lit(step_ms))
 
 
-def period_no(ms: str, step_ms: int) -> str:
+def period_no(ms: ColumnOrName, step_ms: int) -> Column:
     """Number of the epoch-aligned period that holds ``ms``."""
-    return f"({floor_to(ms, step_ms)} div {step_ms})"
+    return quotient(floor_to(ms, step_ms), step_ms)
+
 
+def clock_value(ms: ColumnOrName) -> Column:
+    """A device's clock value, or null if it is too extreme for any timestamp to hold."""
+    ms = as_column(ms)
+    return F.when(ms.between(-_MAX_CLOCK_MS, _MAX_CLOCK_MS), ms)
 
-def is_instant(ms: str) -> str:
-    """Whether a device clock value fits a timestamp at all."""
-    return f"({ms} >= -{_MAX_CLOCK_MS} AND {ms} <= {_MAX_CLOCK_MS})"
 
+def instant(ms: ColumnOrName) -> Column:
+    """The timestamp of ``ms``, or null where there is none."""
+    return F.timestamp_millis(clock_value(ms))
 
-def instant(ms: str) -> str:
-    """The timestamp of ``ms``, or null where it cannot be represented."""
-    return f"IF({is_instant(ms)}, timestamp_millis({ms}), NULL)"
 
+def utc_date(ms: ColumnOrName) -> Column:
+    return F.date_from_unix_date(period_no(ms, DAY_MS).try_cast("int"))
 
-def utc_date(ms: str) -> str:
-    return f"date_from_unix_date(try_cast({period_no(ms, DAY_MS)} AS INT))"
 
+def arrival_date() -> Column:
+    return utc_date(arrived_ms()).alias("arrival_date")
 
-def utc_month(ms: str) -> str:
+
+def utc_month(ms: ColumnOrName) -> Column:
     """First day of the month."""
-    return f"trunc({utc_date(ms)}, 'MONTH')"
+    return F.trunc(utc_date(ms), "month")
 
 
-def hour_of_day(ms: str) -> str:
-    return f"int(pmod({ms}, {DAY_MS}) div {HOUR_MS})"
+def hour_of_day(ms: ColumnOrName) -> Column:
+    return quotient(F.pmod(ms, F.lit(DAY_MS)), HOUR_MS).cast("int")
 
 
-def iso_weekday(ms: str) -> str:
+def iso_weekday(ms: ColumnOrName) -> Column:
     """1 for Monday to 7 for Sunday."""
-    return f"int(pmod({period_no(ms, DAY_MS)} + 3, 7) + 1)"
+    return F.weekday(utc_date(ms)) + 1
 
 
-def utc_text(timestamp: str) -> str:
-    """A whole-second timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    since_epoch = f"unix_seconds({timestamp}) * INTERVAL '1' SECOND"
-    return f"string(TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch})"
+def is_weekend(ms: ColumnOrName) -> Column:
+    return iso_weekday(ms) >= 6
 
 
-def duration(ms: int) -> str:
-    """A span in the form that ``window`` and ``withWatermark`` take."""
-    return f"{ms} milliseconds"
+def utc_text(timestamp: ColumnOrName) -> Column:
+    """A whole-second timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
+    since_epoch = F.unix_seconds(timestamp) * F.expr("INTERVAL '1' SECOND")
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")

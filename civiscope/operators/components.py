@@ -10,8 +10,8 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from civiscope.functions.columns import named
 from civiscope.operators.tasks import ship_with_tasks
 from civiscope.storage.workspace import materialize
 
@@ -33,16 +33,21 @@ def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFram
         .sortWithinPartitions(*ends.columns)
         .mapInPandas(_contract_blocks, schema)
         .groupBy(*keys, "node")
-        .agg(*named(roots="sort_array(collect_set(root))"))
+        .agg(F.collect_set("root").alias("roots"))
+        .withColumn("component", F.array_min("roots"))
     )
-    labels = nodes.selectExpr(*keys, "node", "roots[0] AS component")
-    shared = nodes.where("size(roots) > 1")
+    labels = nodes.drop("roots")
+    shared = nodes.where(F.size("roots") > 1)
     if shared.isEmpty():
         return labels
-    bridges = shared.selectExpr(*keys, "roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
-    merged = connected_components(bridges.distinct(), keys).toDF(*keys, "component", "merged")
+    bridges = (
+        shared.select(*keys, F.col("component").alias("a"), F.explode("roots").alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+    merged = connected_components(bridges, keys).toDF(*keys, "component", "merged")
     relabelled = labels.join(merged, [*keys, "component"], "left")
-    return relabelled.selectExpr(*keys, "node", "coalesce(merged, component) AS component")
+    return relabelled.select(*keys, "node", F.coalesce("merged", "component").alias("component"))
 
 
 def _contract_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,54 +1,70 @@
 """Turn JSON messages into typed rows, and back."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiscope.feeds import Feed
 from civiscope.functions import json_values
-from civiscope.functions.times import is_instant
+from civiscope.functions.times import clock_value
+from civiscope.operators.frames import with_columns_once
+
 
-_END_MARK = "end of payload"
+def object_type(fields: Mapping[str, str]) -> str:
+    """The SQL type of a JSON object with these fields. Further fields are allowed and ignored."""
+    return f"STRUCT<{', '.join(f'`{name}`: {sql_type}' for name, sql_type in fields.items())}>"
 
 
-def parse_payloads(messages: DataFrame) -> DataFrame:
-    """Add ``document``, the payload as VARIANT if it is exactly one JSON value, and ``is_object``.
+def parse_payloads(messages: DataFrame, body_type: str) -> DataFrame:
+    """Add ``body``: the payload as a struct or map, or null if it is not one JSON object.
 
-    Spark's parser ignores text after the first value, so the payload is parsed inside an array
-    whose second element must be a known mark. Passing the result through a generator keeps the
-    optimizer from copying the parse into every later filter.
+    A field that does not fit its declared type is null and leaves the others unharmed. STRING
+    fields take any value as text.
     """
-    wrapped = f"""try_parse_json(concat('[', payload, ',"{_END_MARK}"]'))"""
-    is_complete = f"try_variant_get(_wrapped, '$[1]', 'STRING') <=> '{_END_MARK}'"
-    return messages.selectExpr("*", f"explode(array({wrapped})) AS _wrapped").selectExpr(
-        *messages.columns,
-        f"""inline(array(struct(
-            IF({is_complete}, try_variant_get(_wrapped, '$[0]'), NULL),
-            {is_complete} AND {json_values.opens_object("payload")}
-        ))) AS (document, is_object)""",
-    )
-
-
-def typed_fields(feed: Feed, document: str = "document") -> dict[str, str]:
-    """SQL for each of a feed's columns. A field of the wrong JSON type is null."""
-    return {
-        column: json_values.typed(json_values.member(document, field), sql_type)
-        for column, (field, sql_type) in feed.fields.items()
+    parsed = with_columns_once(messages, {"body": json_values.parse("payload", body_type)})
+    return with_columns_once(parsed, {"body": json_values.parsed_value(F.col("body"), "payload")})
+
+
+def parse_feeds(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Parse messages once with the declared fields of all the feeds, for :func:`typed_columns`."""
+    fields = {
+        field: "VARIANT" if sql_type == "STRING" else sql_type
+        for feed in feeds
+        for field, sql_type in feed.fields.values()
     }
+    return parse_payloads(messages, object_type(fields))
 
 
-def decode(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's JSON objects among parsed messages, in the columns of its history table.
+def typed_columns(feed: Feed) -> dict[str, Column]:
+    """The columns of the feed's history table. A field of the wrong JSON type is null.
 
     A clock value that no timestamp can hold counts as missing, so it cannot stop a live job.
     """
-    fields = ", ".join(f"{sql} AS {column}" for column, sql in typed_fields(feed).items())
-    return (
-        parsed.where(f"topic = '{feed.topic}' AND is_object")
-        .selectExpr("msg_id", "arrived_at", f"inline(array(struct({fields})))")
-        .withColumn("event_ms", F.expr(f"IF({is_instant('event_ms')}, event_ms, NULL)"))
-    )
+    columns = {}
+    for column, (field, sql_type) in feed.fields.items():
+        value = F.col(f"body.{field}")
+        columns[column] = json_values.string(value) if sql_type == "STRING" else value
+    return columns | {"event_ms": clock_value(columns["event_ms"])}
+
+
+def decode(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's JSON objects among the output of :func:`parse_feeds`, as rows of its history."""
+    objects = parsed.where((F.col("topic") == feed.topic) & F.isnotnull("body"))
+    typed = with_columns_once(objects, typed_columns(feed))
+    return typed.select("msg_id", "arrived_at", *feed.fields)
+
+
+def encoded(feed: Feed) -> Column:
+    """The JSON message for a row of the feed's history table."""
+    fields = (F.col(column).alias(field) for column, (field, _) in feed.fields.items())
+    return json_values.object_of(*fields)
 
 
-def encoded(feed: Feed) -> str:
-    """SQL for the JSON message of a row of the feed's history table."""
-    return json_values.object_of(**{field: column for column, (field, _) in feed.fields.items()})
+def by_topic(topic: str, feeds: Sequence[Feed], value_for: Callable[[Feed], Column]) -> Column:
+    """The value for the feed that column ``topic`` names; null, or ``otherwise``, for others."""
+    first, *others = feeds
+    value = F.when(F.col(topic) == first.topic, value_for(first))
+    for feed in others:
+        value = value.when(F.col(topic) == feed.topic, value_for(feed))
+    return value

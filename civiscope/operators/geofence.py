@@ -1,72 +1,91 @@
 """Test bus positions against their route's polygons by the even-odd rule, edges included."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from civiscope.functions.columns import finite, named
+from civiscope.functions.columns import ColumnOrName, clamped, is_finite, is_true
+from civiscope.functions.geo import Place, place
+from civiscope.operators.frames import join_summary
 
 CORRIDOR = "CORRIDOR"
 TERMINAL = "TERMINAL"
 
 _BANDS_PER_DEGREE = 200
 
-# Twice the signed area of the triangle between an edge and the position: 0 on the edge's line.
-_SIDE = "((e.lon2 - e.lon1) * (lat - e.lat1) - (e.lat2 - e.lat1) * (lon - e.lon1))"
-_ON_EDGE = f"""lat >= e.lat1 AND lat <= e.lat2 AND {_SIDE} = 0
-    AND lon >= least(e.lon1, e.lon2) AND lon <= greatest(e.lon1, e.lon2)"""
-_CROSSED_GOING_EAST = f"lat >= e.lat1 AND lat < e.lat2 AND {_SIDE} > 0"
-_INSIDE = f"""exists(_fences, fence -> lon >= fence.west AND lon <= fence.east AND (
-    size(filter(fence.edges, e -> {_CROSSED_GOING_EAST})) % 2 = 1
-    OR exists(fence.edges, e -> {_ON_EDGE})))"""
-
-
-def _band(lat: str) -> str:
-    return f"floor(least(greatest({lat}, -90), 90) * {_BANDS_PER_DEGREE})"
-
 
 def usable_fences(fences: DataFrame, kind: str) -> DataFrame:
     """The fences of a kind that belong to a route and have three or more complete corners."""
-    complete = f"{finite('corner.lat')} IS NOT NULL AND {finite('corner.lon')} IS NOT NULL"
     return fences.where(
-        f"""fence_kind = '{kind}' AND route_id IS NOT NULL
-        AND size(ring) >= 3 AND forall(ring, corner -> {complete})"""
+        (F.col("fence_kind") == kind)
+        & F.isnotnull("route_id")
+        & (F.size("ring") >= 3)
+        & F.forall("ring", lambda corner: is_finite(corner["lat"]) & is_finite(corner["lon"]))
     )
 
 
+def _band(lat: ColumnOrName) -> Column:
+    return F.floor(clamped(lat, -90, 90) * _BANDS_PER_DEGREE)
+
+
 def _edges_by_band(fences: DataFrame) -> DataFrame:
     """Per route and band of latitude, the edges of each fence that reach into that band.
 
     Edges point north, so the direction in which a ring was drawn cannot affect a result.
     """
-    ends = "transform(ring, (corner, i) -> sort_array(array(corner, ring[(i + 1) % size(ring)])))"
-    edges = fences.selectExpr("route_id", "fence_id", f"explode({ends}) AS ends").selectExpr(
-        "route_id",
-        "fence_id",
-        "ends[0].lat AS lat1",
-        "ends[0].lon AS lon1",
-        "ends[1].lat AS lat2",
-        "ends[1].lon AS lon2",
+
+    def edge_from(corner: Column, index: Column) -> Column:
+        return F.sort_array(F.array(corner, F.get("ring", (index + 1) % F.size("ring"))))
+
+    south, north = F.get("ends", 0), F.get("ends", 1)
+    edge = F.struct(
+        south["lat"].alias("lat1"),
+        south["lon"].alias("lon1"),
+        north["lat"].alias("lat2"),
+        north["lon"].alias("lon2"),
     )
     return (
-        edges.selectExpr("*", f"explode(sequence({_band('lat1')}, {_band('lat2')})) AS _band")
+        fences.withColumn("ends", F.explode(F.transform("ring", edge_from)))
+        .select("route_id", "fence_id", edge.alias("edge"))
+        .withColumn("_band", F.explode(F.sequence(_band("edge.lat1"), _band("edge.lat2"))))
         .repartition("route_id", "_band")
         .groupBy("route_id", "_band", "fence_id")
         .agg(
-            *named(
-                west="min(least(lon1, lon2))",
-                east="max(greatest(lon1, lon2))",
-                edges="collect_list(struct(lat1, lon1, lat2, lon2))",
-            )
+            F.min(F.least("edge.lon1", "edge.lon2")).alias("west"),
+            F.max(F.greatest("edge.lon1", "edge.lon2")).alias("east"),
+            F.collect_list("edge").alias("edges"),
         )
         .groupBy("route_id", "_band")
-        .agg(*named(_fences="collect_list(struct(west, east, edges))"))
+        .agg(F.collect_set(F.struct("west", "east", "edges")).alias("_fences"))
     )
 
 
+def _encloses(fence: Column, position: Place) -> Column:
+    lat, lon = position
+
+    def side(edge: Column) -> Column:
+        """Positive west of the edge's line, and 0 on it."""
+        rise, run = edge["lat2"] - edge["lat1"], edge["lon2"] - edge["lon1"]
+        return run * (lat - edge["lat1"]) - rise * (lon - edge["lon1"])
+
+    def lies_east(edge: Column) -> Column:
+        return (lat >= edge["lat1"]) & (lat < edge["lat2"]) & (side(edge) > 0)
+
+    def passes_through(edge: Column) -> Column:
+        ends = edge["lon1"], edge["lon2"]
+        is_level = lat.between(edge["lat1"], edge["lat2"])
+        return is_level & (side(edge) == 0) & lon.between(F.least(*ends), F.greatest(*ends))
+
+    is_odd = F.size(F.filter(fence["edges"], lies_east)) % 2 == 1
+    is_on_edge = F.exists(fence["edges"], passes_through)
+    return lon.between(fence["west"], fence["east"]) & (is_odd | is_on_edge)
+
+
 def mark_inside(fixes: DataFrame, fences: DataFrame, name: str) -> DataFrame:
     """Add boolean ``name``: whether a fix lies in any of its route's usable ``fences``.
 
     A fix meets only the few edges in its own band of latitude, and stays one row throughout.
     """
-    banded = fixes.selectExpr("*", f"{_band('lat')} AS _band")
-    joined = banded.join(_edges_by_band(fences), ["route_id", "_band"], "left")
-    return joined.selectExpr(*fixes.columns, f"coalesce({_INSIDE}, false) AS {name}")
+    banded = fixes.withColumn("_band", _band("lat"))
+    joined = join_summary(banded, _edges_by_band(fences), ["route_id", "_band"], "left")
+    is_inside = F.exists("_fences", lambda fence: _encloses(fence, place()))
+    return joined.select(*fixes.columns, is_true(is_inside).alias(name))

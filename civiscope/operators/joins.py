@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiscope.operators.frames import union_of
+from civiscope.operators.scans import LastKnown
 from civiscope.operators.timeline import Timeline
 from civiscope.storage.workspace import materialize
 
@@ -16,20 +18,27 @@ _SALTS = 64
 
 
 def as_of_join(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, name: str
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: Column, name: str
 ) -> DataFrame:
     """Add to each probe, as struct ``name``, its key's latest fact at or before time ``at``.
 
     Facts are ordered by ``event_ms`` and then ``msg_id``. Both sides are merged into one timeline,
     so the work is linear in the rows where a range join would be quadratic per key.
     """
-    known = facts.selectExpr(
-        *keys, "event_ms AS _at", "0 AS _is_probe", "msg_id AS _tie", "struct(*) AS _fact"
+    known = facts.select(
+        *keys,
+        "msg_id",
+        F.col("event_ms").alias("_at"),
+        F.lit(0).alias("_is_probe"),
+        F.struct("*").alias("_fact"),
+    )
+    asked = probes.withColumns({"_at": at, "_is_probe": F.lit(1)})
+    return (
+        Timeline.of(union_of([asked, known]), keys, ["_at", "_is_probe", "msg_id"])
+        .scan(**{name: LastKnown("_fact")})
+        .rows.where(F.col("_is_probe") == 1)
+        .select(*probes.columns, name)
     )
-    asked = probes.selectExpr("*", f"{at} AS _at", "1 AS _is_probe", "msg_id AS _tie")
-    merged = asked.unionByName(known, allowMissingColumns=True)
-    line = Timeline.of(merged, keys, ["_at", "_is_probe", "_tie"]).carry_forward(**{name: "_fact"})
-    return line.rows.where("_is_probe = 1").select(*probes.columns, name)
 
 
 @dataclass(frozen=True)
@@ -47,7 +56,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, key: str) -> "Lookup":
         snapshot = materialize(table)
-        size = snapshot.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+        size = snapshot.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         allowed = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return cls(snapshot, key, size <= int(allowed))
 
@@ -55,6 +64,6 @@ class Lookup:
         """Join ``inner`` or ``left``. ``spread_by`` is any column that varies within a key."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {_SALTS}) AS _salt")
-        copies = self.table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from civiscope.functions.columns import named
+from civiscope.operators.frames import join_summary
+from civiscope.operators.scans import RunningSum
 from civiscope.operators.skew import HotKeys
 from civiscope.operators.timeline import Timeline
 from civiscope.storage.workspace import materialize
@@ -14,36 +16,32 @@ def aggregate_with_medians(
     rows: DataFrame,
     keys: Sequence[str],
     medians: Mapping[str, str],
-    aggregates: Mapping[str, str],
+    aggregates: Sequence[Column],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Group by ``keys``, with SQL ``aggregates`` and the ``medians`` of finite, non-null values.
+    """Group by ``keys``. ``medians`` maps result names to columns of finite, non-null values.
 
     Spark's ``median`` holds a group's distinct values in one task's memory, so it serves only
     ordinary groups. Hot groups read their medians off a distributed cumulative histogram.
     """
     if hot is None:
         hot = HotKeys.find(rows, keys)
-    in_memory = named(**aggregates, **{name: f"median({sql})" for name, sql in medians.items()})
+    in_memory = [F.median(column).alias(name) for name, column in medians.items()]
     if not hot:
-        return rows.groupBy(*keys).agg(*in_memory)
-    ordinary = rows.where(f"NOT {hot.condition}").groupBy(*keys).agg(*in_memory)
-    hot_rows = rows.where(hot.condition)
-    large = hot_rows.groupBy(*keys).agg(*named(**aggregates))
-    for name, value in medians.items():
-        large = large.join(_histogram_median(hot_rows, keys, name, value), list(keys))
+        return rows.groupBy(*keys).agg(*aggregates, *in_memory)
+    ordinary = rows.where(~hot.has_row()).groupBy(*keys).agg(*aggregates, *in_memory)
+    hot_rows = rows.where(hot.has_row())
+    large = hot_rows.groupBy(*keys).agg(*aggregates)
+    for name, column in medians.items():
+        large = large.join(_histogram_median(hot_rows, keys, column, name), list(keys))
     return ordinary.unionByName(large)
 
 
-def _histogram_median(rows: DataFrame, keys: Sequence[str], name: str, value: str) -> DataFrame:
-    histogram = materialize(
-        rows.groupBy(*keys, *named(_value=f"double({value})")).agg(*named(_count="count(*)"))
-    )
-    totals = histogram.groupBy(*keys).agg(*named(_total="sum(_count)"))
-    cumulative = Timeline.of(histogram, keys, ["_value"]).running_sum(_through="_count").rows
-    return (
-        cumulative.join(totals, list(keys))
-        .where("2 * _through >= _total AND 2 * (_through - _count) <= _total")
-        .groupBy(*keys)
-        .agg(*named(**{name: "avg(_value)"}))
-    )
+def _histogram_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    histogram = materialize(rows.groupBy(*keys, F.col(column).alias("value")).count())
+    totals = histogram.groupBy(*keys).agg(F.sum("count").alias("total"))
+    through, total = F.col("through"), F.col("total")
+    holds_middle = (through * 2 >= total) & ((through - F.col("count")) * 2 <= total)
+    cumulative = Timeline.of(histogram, keys, ["value"]).scan(through=RunningSum("count")).rows
+    middle = join_summary(cumulative, totals, keys).where(holds_middle)
+    return middle.groupBy(*keys).agg(F.avg("value").alias(name))

@@ -1,62 +1,45 @@
 """Find rows that lie close together through a grid, without comparing all pairs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from civiscope.functions.geo import distance_m, earth_centred
+from civiscope.functions.geo import METRES_PER_DEGREE, cube_number, distance_m, earth_centred, place
 
-_CELLS_PER_REACH = 4
+# Wider cells mean fewer copies of a row but more candidates to rule out.
+_RADII_PER_CELL = 8
+_AXES = ("_x", "_y", "_z")
 
 
-@dataclass(frozen=True)
-class Axis:
-    """A grid dimension. A row spans ``low`` to ``high`` on it and looks ``reach`` beyond that."""
+def _details(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*(name for name in rows.columns if name not in keys))
 
-    low: str
-    high: str
-    reach: float
-    cell_size: float
 
-    def cell(self, position: str) -> str:
-        return f"floor(double({position}) / {self.cell_size})"
-
-
-def neighbouring_boxes(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], axes: Sequence[Axis]
+def near_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], radius_m: int, condition: Column
 ) -> DataFrame:
-    """Pair rows with equal keys that are within reach on every axis, as structs ``a`` and ``b``.
-
-    Each right row must lie within one grid cell. A left row is copied to the few cells it can
-    reach, so the pairs come from an equi-join and each appears once.
-    """
-    cells = [f"_cell{index}" for index in range(len(axes))]
-    homes = right.selectExpr(
-        *keys, "struct(*) AS b", *(f"{axis.cell(axis.low)} AS {c}" for axis, c in zip(axes, cells))
-    )
-    visits = left.selectExpr(*keys, "struct(*) AS a")
-    within_reach = []
-    for axis, cell in zip(axes, cells):
-        low, high = f"a.{axis.low} - {axis.reach}D", f"a.{axis.high} + {axis.reach}D"
-        reachable = f"sequence({axis.cell(low)}, {axis.cell(high)})"
-        visits = visits.selectExpr("*", f"explode({reachable}) AS {cell}")
-        within_reach.append(f"b.{axis.high} >= {low} AND b.{axis.low} <= {high}")
-    return visits.join(homes, [*keys, *cells]).where(" AND ".join(within_reach)).drop(*cells)
-
-
-def near_points(left: DataFrame, right: DataFrame, keys: Sequence[str], radius_m: int) -> DataFrame:
     """Pair rows with equal keys whose ``lat`` and ``lon`` are under ``radius_m`` apart.
 
-    The result holds the keys, both rows as structs ``a`` and ``b``, and ``distance_m``.
+    The result holds the keys, both rows as structs ``a`` and ``b``, and ``distance_m``. Only pairs
+    that meet ``condition`` are measured. A right row has one grid cell and a left row is copied
+    to the few cells it can reach, so the pairs come from an equi-join and each appears once.
     """
-    coordinates = [f"{sql} AS _{name}" for name, sql in earth_centred().items()]
-    axes = [
-        Axis(f"_{name}", f"_{name}", radius_m, radius_m * _CELLS_PER_REACH)
-        for name in earth_centred()
-    ]
-    pairs = neighbouring_boxes(
-        left.selectExpr("*", *coordinates), right.selectExpr("*", *coordinates), keys, axes
+    cell_m = radius_m * _RADII_PER_CELL
+    home = cube_number(*(F.floor(metres / cell_m) for metres in earth_centred(place())))
+    homes = right.select(home.alias("_cell"), *keys, _details(right, keys).alias("b"))
+
+    a, b = place("a"), place("b")
+    visits = left.select(*keys, _details(left, keys).alias("a"))
+    for axis, metres in zip(_AXES, earth_centred(a)):
+        lowest, highest = (F.floor((metres + reach) / cell_m) for reach in (-radius_m, radius_m))
+        visits = visits.withColumn(axis, F.explode(F.sequence(lowest, highest)))
+
+    distance = distance_m(a, b)
+    is_level = F.abs(a.lat - b.lat) <= (radius_m + 1) / METRES_PER_DEGREE
+    return (
+        visits.withColumn("_cell", cube_number(*_AXES))
+        .join(homes, ["_cell", *keys])
+        .where(condition & is_level & (distance < radius_m))
+        .select(*keys, "a", "b", distance.alias("distance_m"))
     )
-    measured = pairs.selectExpr("*", f"{distance_m('a', 'b')} AS distance_m")
-    return measured.where(f"distance_m < {radius_m}")

@@ -6,20 +6,24 @@ partition through the shuffle, however large it is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from civiscope.functions.columns import ColumnOrName
 
-def top(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
-    """The first ``count`` rows per key in SQL ``order``, numbered from 1 in column ``rank``."""
-    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {count}")
 
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in column ``rank``."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
-def first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row per key in SQL ``order``."""
-    return top(rows, keys, order, 1, "_rank").drop("_rank")
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
 def last_arrival(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row that arrived last per key, so that resends and corrections replace earlier rows."""
-    return first(rows, keys, "msg_id DESC")
+    return first_per_key(rows, keys, F.desc("msg_id"))

@@ -9,37 +9,43 @@ from collections import defaultdict
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from civiscope.functions.columns import named
 from civiscope.operators.tasks import ship_with_tasks
 from civiscope.storage.workspace import materialize
 
 ship_with_tasks(__name__)
 
 
-def shortest_paths(links: DataFrame, origins: DataFrame, tile_of: Callable[[str], str]) -> DataFrame:
+def shortest_paths(
+    links: DataFrame, origins: DataFrame, tile_of: Callable[[str], Column]
+) -> DataFrame:
     """The least total ``cost`` of reaching each ``node`` from any node in ``origins``.
 
     ``links`` has BIGINT ``source``, ``node`` and a non-negative ``cost``. ``tile_of`` gives the
-    SQL for a node's tile, whose links must fit in one task. Unreachable nodes are left out.
+    tile of a node column; a tile's links must fit in one task. Unreachable nodes are left out.
     """
-    tiled = materialize(links.selectExpr(f"{tile_of('source')} AS tile", "source", "node", "cost"))
-    best = materialize(origins.selectExpr("node", "0L AS cost", "true AS unexplored"))
+    tiled = materialize(
+        links.where(F.col("source") != F.col("node")).select(
+            tile_of("source").alias("tile"), "source", "node", "cost"
+        )
+    )
+    home, at_no_cost = tile_of("node"), F.lit(0).cast("bigint").alias("cost")
+    best = materialize(origins.select("node", at_no_cost, F.lit(True).alias("unexplored")))
     while not (frontier := best.where("unexplored")).isEmpty():
-        entries = frontier.selectExpr(f"{tile_of('node')} AS tile", "node AS source", "node", "cost")
-        nearby = tiled.where("source <> node").join(entries.select("tile"), "tile", "left_semi")
+        entries = frontier.select(home.alias("tile"), F.col("node").alias("source"), "node", "cost")
         reached = (
-            entries.unionByName(nearby)
+            entries.unionByName(tiled.join(entries.select("tile"), "tile", "left_semi"))
             .groupBy("tile")
             .applyInPandas(_settle_tile, tiled.drop("source").schema)
-            .selectExpr("node", "cost", f"{tile_of('node')} <> tile AS unexplored")
+            .select("node", "cost", (home != F.col("tile")).alias("unexplored"))
         )
         best = materialize(
-            best.selectExpr("node", "cost", "false AS unexplored")
+            best.withColumn("unexplored", F.lit(False))
             .unionByName(reached)
             .groupBy("node")
-            .agg(*named(cheapest="min(struct(cost, unexplored))"))
+            .agg(F.min(F.struct("cost", "unexplored")).alias("cheapest"))
             .select("node", "cheapest.*")
         )
     return best.select("node", "cost")
@@ -60,4 +66,5 @@ def _settle_tile(rows: pd.DataFrame) -> pd.DataFrame:
             settled[node] = total
             for cost, neighbour in leaving[node]:
                 heapq.heappush(queue, (total + cost, neighbour))
-    return pd.DataFrame({"tile": rows["tile"].iat[0], "node": settled.keys(), "cost": settled.values()})
+    tile = rows["tile"].iat[0]
+    return pd.DataFrame({"tile": tile, "node": settled.keys(), "cost": settled.values()})

@@ -7,17 +7,19 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from civiscope.functions.columns import literal
+from civiscope.functions.columns import is_true
 
 MIN_HOT_ROWS_SETTING = "spark.civiscope.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 25_000
 
-_SAMPLES_PER_HOT_KEY = 1_000
+_SHARES_PER_PARTITION = 2
+_MAX_SHARES = 25_000
+_SLICES_PER_SHARE = 4
+_SAMPLES_PER_HOT_KEY = 500
 _SAMPLES_PER_SLICE = 10
-_SHARES_PER_PARTITION = 4
-_MAX_SHARES = 50_000
 _SEED = 7
 
 
@@ -33,13 +35,13 @@ def _shares(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table with more than ``row_limit`` rows; false if there are none.
+    """The keys of a table that have more than ``row_limit`` rows; false if there are none.
 
-    The limit is a fixed share of the table, so the number of hot keys and of their slices is
-    bounded by the cluster's width and not by the data.
+    The limit is a fixed share of the table, half a shuffle partition. The number of hot keys and
+    of their slices is therefore bounded by the cluster's width, and not by the data.
     """
 
-    key_hash: str
+    keys: tuple[str, ...]
     hashes: tuple[int, ...]
     row_limit: float
 
@@ -50,38 +52,58 @@ class HotKeys:
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
         shares = _shares(spark)
-        key_hash = f"xxhash64({', '.join(keys)})"
-        sample = rows.selectExpr(f"{key_hash} AS key").sample(fraction, _SEED)
-        largest = sample.rollup("key").count().orderBy("count", ascending=False).limit(shares + 1)
+        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, _SEED)
+        largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(shares + 1)
         sizes = {key: count / fraction for key, count in largest.collect()}
         row_limit = max(min_rows, sizes.pop(None, 0) / shares)
-        return cls(key_hash, tuple(key for key in sizes if sizes[key] > row_limit), row_limit)
+        return cls(tuple(keys), tuple(key for key in sizes if sizes[key] > row_limit), row_limit)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def has_row(self) -> Column:
+        """True for the rows of hot keys."""
+        return F.xxhash64(*self.keys).isin(*self.hashes)
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Cuts that divide the ordered rows of hot keys into stretches of about equal size.
+
+    The cuts are sampled quantiles, so slices are even however the rows are spread over time. They
+    are constants of the plan, so a task that is run again sees the same slices.
+    """
+
+    _position: Column
+    _position_type: str
+    _cuts: list[Row]
+
+    @classmethod
+    def sample(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> "Slices":
+        """Choose cuts along the numeric ``order`` columns."""
+        position = F.when(hot.has_row(), F.struct(F.xxhash64(*hot.keys).alias("_key"), *order))
+        positions = rows.where(hot.has_row()).select(position.alias("position"))
+        slice_rows = max(1, int(hot.row_limit / _SLICES_PER_SHARE))
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        drawn = sorted(row.position for row in positions.sample(step / slice_rows, _SEED).collect())
+        return cls(position, positions.dtypes[0][1], drawn[step::step])
+
     @property
-    def condition(self) -> str:
-        """SQL that is true for the rows of hot keys."""
-        return f"{self.key_hash} IN ({', '.join(f'{value}L' for value in self.hashes)})"
+    def has_oversized_tie(self) -> bool:
+        """Whether more than a slice's worth of rows share one position, so no cut divides them."""
+        return len(set(self._cuts)) < len(self._cuts)
 
-    def slice_number(self, rows: DataFrame, order: Sequence[str]) -> str:
-        """SQL that numbers consecutive stretches of a hot key's rows; 0 for all other keys.
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add column ``name``, which rises along a hot key's rows and is 0 for all other keys.
 
-        The cuts are sampled quantiles of the numeric ``order`` columns, so slices are even
-        however the rows are spread over time. They are fixed in the plan, so a task that is
-        run again sees the same slices.
+        This is a binary search among the cuts, unrolled into one projection per bit so that it
+        stays within generated code.
         """
-        parts = [self.key_hash, *order]
-        place = f"struct({', '.join(f'{part} AS c{index}' for index, part in enumerate(parts))})"
-        places = rows.where(self.condition).selectExpr(f"{place} AS place")
-        slice_rows = max(1, int(self.row_limit / 2))
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = sorted(row.place for row in places.sample(step / slice_rows, _SEED).collect())
-        cuts = [cut.asDict() for cut in dict.fromkeys(sample[step::step])]
-        cut_type = f"ARRAY<{places.schema['place'].dataType.simpleString()}>"
-        cut_array = f"from_json({literal(json.dumps(cuts))}, '{cut_type}')"
-        strides = ", ".join(str(2**bit) for bit in range(len(cuts).bit_length(), -1, -1))
-        binary_search = f"""aggregate(array({strides}), 0, (passed, stride) ->
-            IF(try_element_at({cut_array}, passed + stride) <= {place}, passed + stride, passed))"""
-        return f"IF({self.condition}, {binary_search}, 0)"
+        number, position = F.col(name), F.col("_position")
+        rows = rows.withColumns({"_position": self._position, name: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = [cut.asDict() for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+            constant = F.from_json(F.lit(json.dumps(midpoints)), f"array<{self._position_type}>")
+            is_past = is_true(F.get(constant, number) <= position)
+            rows = rows.withColumn(name, number * 2 + is_past.cast("int"))
+        return rows.drop("_position")

@@ -5,21 +5,19 @@ Each choice depends on the previous one, so no window function expresses this.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from civiscope.functions.columns import named
-from civiscope.operators.ranking import first
+from civiscope.operators.frames import union_of
+from civiscope.operators.ranking import first_per_key
+from civiscope.operators.scans import LastKnown, RunningMax
 from civiscope.operators.skew import HotKeys
 from civiscope.operators.timeline import Timeline
 from civiscope.storage.workspace import materialize
 
 
 def spaced_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    gap_ms: int,
-    hot: HotKeys | None = None,
+    rows: DataFrame, keys: Sequence[str], order: str, gap_ms: int, hot: HotKeys | None = None
 ) -> DataFrame:
     """Keep each key's first row, then always the next whose ``event_ms`` is ``gap_ms`` further on.
 
@@ -30,57 +28,67 @@ def spaced_rows(
         hot = HotKeys.find(rows, keys)
     if not hot:
         return _folded(rows, keys, order, gap_ms)
-    ordinary = _folded(rows.where(f"NOT {hot.condition}"), keys, order, gap_ms)
-    return ordinary.unionByName(_doubled(rows.where(hot.condition), keys, order, gap_ms, hot))
-
-
-def _folded(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap_ms: int) -> DataFrame:
-    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    latest_ms = "element_at(kept, -1).item.event_ms"
-    fold = f"""aggregate(
-        items,
-        array(named_struct('item', items[0], 'since_ms', bigint(NULL))),
-        (kept, item) -> IF(
-            item.event_ms - {latest_ms} >= {gap_ms},
-            array_append(kept, named_struct('item', item, 'since_ms', {latest_ms})),
-            kept))"""
+    rows = materialize(rows)
+    ordinary = _folded(rows.where(~hot.has_row()), keys, order, gap_ms)
+    return ordinary.unionByName(_doubled(rows.where(hot.has_row()), keys, order, gap_ms, hot))
+
+
+def _folded(rows: DataFrame, keys: Sequence[str], order: str, gap_ms: int) -> DataFrame:
+    def entry(item: Column, since_ms: Column) -> Column:
+        return F.struct(item.alias("item"), since_ms.alias("since_ms"))
+
+    def consider(kept: Column, item: Column) -> Column:
+        latest_ms = F.element_at(kept, -1)["item"]["event_ms"]
+        is_due = item["event_ms"] - latest_ms >= gap_ms
+        return F.when(is_due, F.array_append(kept, entry(item, latest_ms))).otherwise(kept)
+
+    fields = [order, *(name for name in rows.columns if name not in (*keys, order))]
+    opening = F.array(entry(F.get("items", 0), F.lit(None).cast("bigint")))
     return (
         rows.groupBy(*keys)
-        .agg(*named(items=f"sort_array(collect_list(struct({', '.join(fields)})))"))
-        .selectExpr(*keys, f"inline({fold})")
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("items"))
+        .select(*keys, F.inline(F.aggregate("items", opening, consider)))
         .select(*keys, "item.*", "since_ms")
     )
 
 
 def _doubled(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap_ms: int, hot: HotKeys
+    rows: DataFrame, keys: Sequence[str], order: str, gap_ms: int, hot: HotKeys
 ) -> DataFrame:
     # Only a row that is the first to reach a new latest time can be kept.
-    leading = Timeline.of(rows, keys, order, hot).running_max(_latest="event_ms")
-    leading = leading.rows.where("event_ms = _latest").drop("_latest")
+    leading = (
+        Timeline.of(rows, keys, [order], hot)
+        .scan(latest_ms=RunningMax("event_ms"))
+        .rows.where(F.col("event_ms") == F.col("latest_ms"))
+        .drop("latest_ms")
+    )
     at = [*keys, "event_ms"]
-    candidates = materialize(first(leading, at, ", ".join(order)))
+    candidates = materialize(first_per_key(leading, at, order))
     steps = materialize(_next_times(candidates.select(*at), keys, gap_ms))
+    starts = candidates.groupBy(*keys).agg(F.min("event_ms").alias("event_ms"))
+
+    def landings(jumps: DataFrame) -> DataFrame:
+        return jumps.select(
+            *keys, F.col("event_ms").alias("since_ms"), F.col("next_ms").alias("event_ms")
+        )
 
-    starts = candidates.groupBy(*keys).agg(*named(event_ms="min(event_ms)"))
     reached, jumps = starts, steps
     while not jumps.isEmpty():
-        further = reached.join(jumps, at).selectExpr(*keys, "next_ms AS event_ms")
+        further = landings(reached.join(jumps, at)).select(*at)
         reached = materialize(reached.unionByName(further).repartition(*at))
-        landings = jumps.selectExpr(*keys, "event_ms AS from_ms", "next_ms AS event_ms")
-        jumps = materialize(
-            landings.join(jumps, at).selectExpr(*keys, "from_ms AS event_ms", "next_ms")
-        )
-
-    later = reached.join(steps, at).selectExpr(*keys, "event_ms AS since_ms", "next_ms AS event_ms")
-    return candidates.join(later.unionByName(starts, allowMissingColumns=True), at)
+        twice = landings(jumps).join(jumps, at)
+        jumps = materialize(twice.select(*keys, F.col("since_ms").alias("event_ms"), "next_ms"))
+    return candidates.join(union_of([landings(reached.join(steps, at)), starts]), at)
 
 
 def _next_times(times: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
     """For each ``event_ms``, the key's earliest time that is at least ``gap_ms`` later."""
-    backwards = times.selectExpr(
-        "*", f"stack(2, -event_ms, 0, -event_ms - {gap_ms}, 1) AS (_at, _is_probe)"
+    event_ms, is_probe = F.col("event_ms"), F.col("is_probe")
+    both = times.withColumn("is_probe", F.explode(F.lit([0, 1])))
+    backwards = both.withColumn("backwards", -(event_ms + is_probe * gap_ms))
+    return (
+        Timeline.of(backwards, keys, ["backwards", "is_probe"])
+        .scan(next_ms=LastKnown(F.when(is_probe == 0, event_ms)))
+        .rows.where((is_probe == 1) & F.isnotnull("next_ms"))
+        .select(*keys, "event_ms", "next_ms")
     )
-    line = Timeline.of(backwards, keys, ["_at", "_is_probe"])
-    found = line.carry_forward(next_ms="IF(_is_probe = 0, event_ms, NULL)").rows
-    return found.where("_is_probe = 1 AND next_ms IS NOT NULL").select(*keys, "event_ms", "next_ms")

@@ -2,76 +2,27 @@
 
 A plain ``PARTITION BY device ORDER BY time`` sorts a device's whole history in a single task.
 Here a hot key is cut into slices that are windowed in parallel. One summary row per slice then
-tells the following slices what came before them. Without hot keys the plan is the plain window.
-Chained steps share one shuffle and one sort.
+tells the other slices what lies before or after them. Without hot keys the plan is the plain
+window. Chained steps share one shuffle and one sort.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiscope.functions.columns import named
 from civiscope.operators.ranking import last_arrival
-from civiscope.operators.skew import HotKeys
+from civiscope.operators.scans import Scan
+from civiscope.operators.skew import HotKeys, Slices
 from civiscope.storage.workspace import materialize
 
 _SLICE = "_slice"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-@dataclass(frozen=True)
-class _Scan:
-    """A window function as SQL templates.
-
-    ``plain`` is the function over a whole key. For sliced keys, ``summary`` aggregates a slice,
-    ``carry`` combines the summaries of the key's other slices, and ``stitched`` is the function
-    over one slice given that carry.
-    """
-
-    plain: str
-    summary: str
-    carry: str
-    stitched: str
-
-
-_PREVIOUS = _Scan(
-    plain="lag({value}) OVER ({window})",
-    summary="max_by({value}, {place})",
-    carry="lag({summary}) OVER ({window})",
-    stitched="IF(row_number() OVER ({window}) = 1, {carry}, {plain})",
-)
-_FOLLOWING = _Scan(
-    plain="lead({value}) OVER ({window})",
-    summary="min_by({value}, {place})",
-    carry="lead({summary}) OVER ({window})",
-    stitched="IF(lead(true) OVER ({window}), {plain}, {carry})",
-)
-_RUNNING_SUM = _Scan(
-    plain=f"sum({{value}}) OVER ({{window}} {_SO_FAR})",
-    summary="sum({value})",
-    carry=f"sum({{summary}}) OVER ({{window}} {_EARLIER})",
-    stitched="{plain} + coalesce({carry}, 0)",
-)
-_RUNNING_MAX = _Scan(
-    plain=f"max({{value}}) OVER ({{window}} {_SO_FAR})",
-    summary="max({value})",
-    carry=f"max({{summary}}) OVER ({{window}} {_EARLIER})",
-    stitched="greatest({plain}, {carry})",
-)
-_CARRY_FORWARD = _Scan(
-    plain=f"last({{value}}, true) OVER ({{window}} {_SO_FAR})",
-    summary="max_by({value}, IF(({value}) IS NULL, NULL, {place}))",
-    carry=f"last({{summary}}, true) OVER ({{window}} {_EARLIER})",
-    stitched="coalesce({plain}, {carry})",
-)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in order within each key. Every step takes ``name=sql`` arguments and adds columns.
+    """Rows in order within each key.
 
     Keys must not be null. Order columns must be numeric, not null, and unique within a key.
     """
@@ -80,6 +31,8 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot: HotKeys
+    _slices: Slices | None = None
+    _is_shuffled: bool = False
 
     @classmethod
     def of(
@@ -88,90 +41,72 @@ class Timeline:
         """Order ``rows``. Pass ``hot`` where the hot keys are already known, to save a pass."""
         if hot is None:
             hot = HotKeys.find(rows, keys)
-        if hot:
-            rows = rows.selectExpr("*", f"{hot.slice_number(rows, order)} AS {_SLICE}")
-        return cls(rows, tuple(keys), tuple(order), hot)
+        if not hot:
+            return cls(rows, tuple(keys), tuple(order), hot)
+        slices = Slices.sample(rows, hot, order)
+        return cls(slices.number(rows, _SLICE), tuple(keys), tuple(order), hot, slices)
 
     @classmethod
     def of_all(cls, rows: DataFrame, order: Sequence[str]) -> "Timeline":
         """Put all rows in one order. This is a single key, sliced like any other hot one."""
-        return cls.of(rows.selectExpr("*", "true AS _all"), ["_all"], order)
+        return cls.of(rows.withColumn("_all", F.lit(True)), ["_all"], order)
 
     @classmethod
     def of_events(cls, rows: DataFrame, *keys: str) -> "Timeline":
         """Order rows by ``event_ms``, counting only the last arrival for each key and time."""
         line = cls.of(rows, keys, ["event_ms"])
-        # Without hot keys one shuffle serves both steps. With them, copies are thinned map-side.
-        placed = line._rows if line.hot else line._rows.repartition(*keys)
-        return replace(line, _rows=last_arrival(placed, [*keys, "event_ms"]))
+        # One shuffle serves both steps, unless a storm of copies has to be thinned out before it.
+        if not (line._slices and line._slices.has_oversized_tie):
+            line = line._shuffled()
+        return replace(line, _rows=last_arrival(line._rows, [*line._groups, "event_ms"]))
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE) if self.hot else self._rows
 
-    def with_columns(self, **values: str) -> "Timeline":
-        return replace(self, _rows=self._rows.select("*", *named(**values)))
+    def with_columns(self, **values: Column) -> "Timeline":
+        return replace(self, _rows=self._rows.withColumns(values))
 
-    def where(self, condition: str) -> "Timeline":
+    def where(self, condition: Column) -> "Timeline":
         """Keep some rows. Later steps see only those as neighbours."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def materialized(self, *columns: str) -> "Timeline":
-        """Compute ``columns``, which must include the keys and order, once for several uses."""
-        kept = [*columns, _SLICE] if self.hot else columns
-        return replace(self, _rows=materialize(self._rows.select(*kept)))
-
     def keyed_by(self, *keys: str) -> "Timeline":
-        """Subdivide the original keys by further columns, or return to the original keys."""
-        return replace(self, keys=keys)
-
-    def previous(self, **values: str) -> "Timeline":
-        """Values of the row before; null for a key's first row."""
-        return self._scan(_PREVIOUS, values)
+        """Subdivide the original keys into a few long periods, or return to the original keys."""
+        return replace(self._shuffled(), keys=keys)
 
-    def following(self, **values: str) -> "Timeline":
-        """Values of the row after; null for a key's last row."""
-        return self._scan(_FOLLOWING, values)
-
-    def running_sum(self, **values: str) -> "Timeline":
-        """Sums up to and including each row. The values must not be null."""
-        return self._scan(_RUNNING_SUM, values)
-
-    def running_max(self, **values: str) -> "Timeline":
-        """Greatest non-null values up to and including each row."""
-        return self._scan(_RUNNING_MAX, values)
+    def scan(self, **scans: Scan) -> "Timeline":
+        """Add one column per window function."""
+        window = Window.partitionBy(*self._groups).orderBy(*self.order)
+        if not self.hot:
+            columns = {name: scan.over(window) for name, scan in scans.items()}
+            return replace(self, _rows=self._rows.withColumns(columns), _is_shuffled=True)
 
-    def carry_forward(self, **values: str) -> "Timeline":
-        """Latest non-null values up to and including each row."""
-        return self._scan(_CARRY_FORWARD, values)
+        carried = {f"_carry_{name}": scan for name, scan in scans.items()}
+        columns = {
+            name: scan.over_slice(window, F.col(f"_carry_{name}")) for name, scan in scans.items()
+        }
+        line = self._shuffled()
+        joined = line._rows.join(F.broadcast(self._carries(carried)), self._groups, "left")
+        return replace(line, _rows=joined.withColumns(columns).drop(*carried))
 
-    def runs(self, name: str, continues: str) -> "Timeline":
-        """Number each key's runs from 1. A row starts a new run unless ``continues`` is true."""
-        return self.running_sum(**{name: f"IF({continues}, 0, 1)"})
+    @property
+    def _groups(self) -> list[str]:
+        return [*self.keys, _SLICE] if self.hot else list(self.keys)
 
-    def _scan(self, scan: _Scan, values: dict[str, str]) -> "Timeline":
-        groups = [*self.keys, _SLICE] if self.hot else list(self.keys)
-        window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(self.order)}"
-        plain = {name: scan.plain.format(value=sql, window=window) for name, sql in values.items()}
-        if not self.hot:
-            return self.with_columns(**plain)
-        carried = {f"_carry_{name}": sql for name, sql in values.items()}
-        stitched = {
-            name: scan.stitched.format(plain=plain[name], carry=carry, window=window)
-            for name, carry in zip(values, carried)
-        }
-        rows = self._rows.join(F.broadcast(self._carries(scan, carried)), groups, "left")
-        return replace(self, _rows=rows.select(*self._rows.columns, *named(**stitched)))
+    def _shuffled(self) -> "Timeline":
+        """Left to itself, Spark would keep rows that are already partitioned by key together."""
+        if self._is_shuffled:
+            return self
+        return replace(self, _rows=self._rows.repartition(*self._groups), _is_shuffled=True)
 
-    def _carries(self, scan: _Scan, values: dict[str, str]) -> DataFrame:
+    def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
         """One row per slice of a hot key. :class:`HotKeys` bounds their number."""
-        place = f"struct({', '.join(self.order)})"
-        window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {_SLICE}"
-        summaries = {name: scan.summary.format(value=sql, place=place) for name, sql in values.items()}
-        carries = {name: scan.carry.format(summary=name, window=window) for name in values}
+        position = F.struct(*self.order)
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return materialize(
-            self._rows.where(self.hot.condition)
-            .groupBy(*self.keys, _SLICE)
-            .agg(*named(**summaries))
-            .select(*self.keys, _SLICE, *named(**carries))
+            self._rows.where(self.hot.has_row())
+            .groupBy(*self._groups)
+            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
+            .withColumns({name: scan.carry(name, slices) for name, scan in scans.items()})
         )

@@ -1,86 +1,100 @@
 """Check raw messages against their feed's limits and route them onward or to the dead letters."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from civiscope.feeds import DEAD_LETTER_TOPIC, FEEDS, Feed, Limit
 from civiscope.functions import json_values
-from civiscope.functions.columns import literal, named
-from civiscope.functions.json_values import field_text
-from civiscope.functions.text import filled_in
-from civiscope.functions.times import ARRIVED_MS
-from civiscope.operators.decoding import parse_payloads
+from civiscope.functions.columns import is_filled
+from civiscope.functions.times import arrived_ms
+from civiscope.operators.decoding import by_topic, object_type, parse_payloads
+from civiscope.operators.frames import with_columns_once
 
 MALFORMED = "Malformed JSON"
+REASON_SEPARATOR = "; "
 
 
-def by_topic(topic: str, feeds: Sequence[Feed], sql_for: Callable[[Feed], str], other="NULL") -> str:
-    """SQL that picks the expression of the feed whose topic a row names."""
-    cases = " ".join(f"WHEN '{feed.topic}' THEN {sql_for(feed)}" for feed in feeds)
-    return f"CASE {topic} {cases} ELSE {other} END"
+def _checked_fields(feeds: Sequence[Feed]) -> dict[str, str]:
+    """Ids and times only have to be present, while measures are judged by their JSON type too."""
+    present = {name: "STRING" for feed in feeds for name in (feed.device, feed.area_field)}
+    measured = {limit.field: "VARIANT" for feed in feeds for limit in feed.limits}
+    return present | measured | {"timestamp": "STRING"}
 
 
-def _limit_failure(limit: Limit, document: str, json_text: str) -> str:
-    value = json_values.member(document, limit.field)
-    number = json_values.number(value, limit.may_be_quoted)
-    compared = f"try_cast({number} AS BIGINT)" if limit.truncated else number
-    spelling = f"coalesce({json_values.as_written(json_text, value, limit.field)}, 'None')"
-    cases = [f"WHEN {limit.holds(compared)} THEN NULL"]
+def _limit_failure(limit: Limit) -> Column:
+    sent, number = F.col(f"body.{limit.field}"), F.col(limit.field)
+    failure = F.when(limit.holds(number.try_cast("bigint") if limit.truncated else number), None)
     if limit.when_null:
-        cases.append(f"WHEN {json_values.text(value)} IS NULL THEN {literal(limit.when_null)}")
+        failure = failure.when(json_values.text(sent).isNull(), limit.when_null)
     if limit.when_not_number:
-        cases.append(f"WHEN {number} IS NULL THEN {literal(limit.when_not_number)}")
-    return f"CASE {' '.join(cases)} ELSE {filled_in(limit.refusal, spelling)} END"
+        failure = failure.when(number.isNull(), limit.when_not_number)
+    spelling = F.coalesce(json_values.as_written("payload", limit.field, sent), F.lit("None"))
+    return failure.otherwise(F.format_string(limit.refusal, spelling))
 
 
-def failures(feed: Feed, document: str = "document", json_text: str = "payload") -> str:
-    """SQL for everything wrong with a JSON object, joined by ``; ``. It is empty if nothing is."""
-    ids = [
-        f"IF({field_text(document, field)} <> '', NULL, 'Missing {field}')"
+def _failures(feed: Feed) -> Column:
+    missing_ids = [
+        F.when(is_filled(f"body.{field}"), None).otherwise(f"Missing {field}")
         for field in (feed.device, feed.area_field)
     ]
-    time = f"IF({field_text(document, 'timestamp')} IS NULL, 'Missing timestamp', NULL)"
-    limits = [_limit_failure(limit, document, json_text) for limit in feed.limits]
-    return f"concat_ws('; ', {', '.join([*ids, time, *limits])})"
+    missing_time = F.when(F.isnull("body.timestamp"), "Missing timestamp")
+    failures = [*missing_ids, missing_time, *map(_limit_failure, feed.limits)]
+    return F.when(F.isnull("body"), MALFORMED).otherwise(F.concat_ws(REASON_SEPARATOR, *failures))
 
 
-def _dead_letter() -> str:
+def validate(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Judge each ``payload`` by the limits of its ``topic``, in a table or a stream.
+
+    ``error_reason`` lists everything that is wrong, and is null if nothing is. Topics outside
+    ``feeds`` always pass. ``out_key`` is the key to send the message on with: its feed's key if it
+    passes, and its device if not.
+    """
+    numbers = {
+        limit.field: json_values.number(F.col(f"body.{limit.field}"), limit.may_be_quoted)
+        for feed in feeds
+        for limit in feed.limits
+    }
+    parsed = parse_payloads(messages, object_type(_checked_fields(feeds))).withColumns(numbers)
+    judged = with_columns_once(parsed, {"failures": by_topic("topic", feeds, _failures)})
+    has_failed = is_filled("failures")
+
+    def key(feed: Feed) -> Column:
+        body = F.col("body")
+        return F.when(has_failed, body[feed.device]).otherwise(body[feed.key_field])
+
+    return judged.select(
+        *messages.columns,
+        F.when(has_failed, F.col("failures")).alias("error_reason"),
+        by_topic("topic", feeds, key).otherwise(F.col("msg_key")).alias("out_key"),
+    )
+
+
+def _dead_letter() -> Column:
     """The failure time is the arrival time, so a repeated batch gives the very same letter."""
-    original = f"IF(is_object, payload, {json_values.quoted('payload')})"
+    as_text = F.when(F.col("error_reason") == MALFORMED, json_values.quoted("payload"))
+    original = F.concat(F.lit('"original_message":'), as_text.otherwise(F.col("payload")))
     details = json_values.object_of(
-        error_reason="reasons", timestamp_failed=ARRIVED_MS, source_topic="topic"
+        "error_reason", arrived_ms().alias("timestamp_failed"), F.col("topic").alias("source_topic")
     )
-    return f"""concat('{{"original_message":', {original}, ',', substr({details}, 2))"""
+    return json_values.prepend_members(original, details)
 
 
 def route_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Address every log message to its own topic, unchanged, or to the dead letters.
 
-    Works on tables and streams alike, row by row. Topics outside ``feeds`` always pass. The
-    result has the log's columns, plus ``source_topic`` and ``error_reason``.
+    The result has the log's columns, plus ``source_topic`` and ``error_reason``.
     """
-
-    def reasons(feed: Feed) -> str:
-        return f"IF(is_object, {failures(feed)}, '{MALFORMED}')"
-
-    def key(feed: Feed) -> str:
-        passing, refused = (field_text("document", name) for name in (feed.key_field, feed.device))
-        return f"IF(reasons = '', {passing}, {refused})"
-
-    checked = parse_payloads(messages).select(
-        "*", *named(reasons=by_topic("topic", feeds, reasons, other="''"))
-    )
-    return checked.select(
+    passes = F.isnull("error_reason")
+    return validate(messages, feeds).select(
         "msg_id",
         "arrived_at",
+        F.when(passes, F.col("topic")).otherwise(DEAD_LETTER_TOPIC).alias("topic"),
         "log_partition",
         "log_offset",
-        *named(
-            source_topic="topic",
-            topic=f"IF(reasons = '', topic, '{DEAD_LETTER_TOPIC}')",
-            msg_key=by_topic("topic", feeds, key, other="msg_key"),
-            payload=f"IF(reasons = '', payload, {_dead_letter()})",
-            error_reason="nullif(reasons, '')",
-        ),
+        F.col("out_key").alias("msg_key"),
+        F.when(passes, F.col("payload")).otherwise(_dead_letter()).alias("payload"),
+        F.col("topic").alias("source_topic"),
+        "error_reason",
     )

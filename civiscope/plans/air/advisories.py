@@ -1,48 +1,59 @@
 """Health advisories: zones whose rolling ten-minute mean air index is unhealthy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR
-from civiscope.functions.columns import named
+from civiscope.functions.columns import quotient, row_count
 from civiscope.functions.times import HOUR_MS, duration, floor_to, instant, utc_month, utc_text
-from civiscope.operators.ranking import first
+from civiscope.operators.ranking import first_per_key
 from civiscope.rules import ADVISORY_AQI, ADVISORY_SLIDE_MS, ADVISORY_WINDOW_MS
 from civiscope.sources.history import ZONE_PROFILE, read_table, read_valid
 from civiscope.storage.tables import save_report
 
 READINGS_VIEW = "valid_air_readings"
 ZONES_VIEW = "zone_profile_lines"
-PROFILE_COLUMNS = ("line_no", "zone_id", "zone_name", "population", "number_schools")
 
-# Means are kept as an integer sum and count, which makes the threshold and the rounding exact.
-IS_UNHEALTHY = f"aqi_sum > {ADVISORY_AQI} * readings"
-ADVISORY_COLUMNS = (
-    *PROFILE_COLUMNS,
-    "((200 * aqi_sum + readings) div (2 * readings)) / 100 AS rolling_avg_aqi",
-    "readings",
-    f"{utc_text('window.start')} AS window_start",
-    f"{utc_text('window.end')} AS window_end",
-)
+
+def zone_totals(readings: DataFrame, period_ms: int) -> DataFrame:
+    """``aqi_sum`` and ``readings`` per zone and period, whose start is ``event_time``.
+
+    Keeping a mean as an integer sum and count makes its threshold and its rounding exact.
+    """
+    period = instant(floor_to("event_ms", period_ms)).alias("event_time")
+    return readings.groupBy("zone_id", period).agg(
+        F.sum("aqi").alias("aqi_sum"), row_count().alias("readings")
+    )
 
 
 def rolling_totals(totals: DataFrame) -> DataFrame:
     """Add up ``aqi_sum`` and ``readings`` per zone and sliding ``window`` of ``event_time``."""
     window = F.window("event_time", duration(ADVISORY_WINDOW_MS), duration(ADVISORY_SLIDE_MS))
     return totals.groupBy("zone_id", window).agg(
-        *named(aqi_sum="sum(aqi_sum)", readings="sum(readings)")
+        F.sum("aqi_sum").alias("aqi_sum"), F.sum("readings").alias("readings")
     )
 
 
-def zone_totals(readings: DataFrame, period_ms: int) -> DataFrame:
-    """``aqi_sum`` and ``readings`` per zone and period, whose start is ``event_time``."""
-    period = named(event_time=instant(floor_to("event_ms", period_ms)))
-    return readings.groupBy("zone_id", *period).agg(*named(aqi_sum="sum(aqi)", readings="count(*)"))
+def is_unhealthy() -> Column:
+    return F.col("aqi_sum") > F.col("readings") * ADVISORY_AQI
 
 
 def unhealthy_windows(readings: DataFrame) -> DataFrame:
     """The sliding windows above the limit. Minutes, not readings, are copied into ten windows."""
-    return rolling_totals(zone_totals(readings, ADVISORY_SLIDE_MS)).where(IS_UNHEALTHY)
+    return rolling_totals(zone_totals(readings, ADVISORY_SLIDE_MS)).where(is_unhealthy())
+
+
+def advisory_columns() -> list[Column]:
+    """An advisory, from a window's totals joined with a zone profile line."""
+    readings = F.col("readings")
+    hundredths = quotient(F.col("aqi_sum") * 200 + readings, readings * 2)
+    return [
+        *map(F.col, ["line_no", "zone_id", "zone_name", "population", "number_schools"]),
+        (hundredths / 100).alias("rolling_avg_aqi"),
+        readings,
+        utc_text("window.start").alias("window_start"),
+        utc_text("window.end").alias("window_end"),
+    ]
 
 
 def health_advisory_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,24 +65,24 @@ def health_advisory_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     read_valid(spark, data_dir, AIR).createOrReplaceTempView(READINGS_VIEW)
     read_table(spark, data_dir, ZONE_PROFILE).createOrReplaceTempView(ZONES_VIEW)
     windows = unhealthy_windows(spark.table(READINGS_VIEW))
-    return windows.join(spark.table(ZONES_VIEW), "zone_id").selectExpr(*ADVISORY_COLUMNS)
+    return windows.join(spark.table(ZONES_VIEW), "zone_id").select(advisory_columns())
 
 
 def advisory_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a zone's overlapping or touching advisory windows into episodes with their peak."""
-    windows = unhealthy_windows(read_valid(spark, data_dir, AIR)).selectExpr(
-        "zone_id", "window.start AS opens", "aqi_sum / readings AS mean"
+    windows = unhealthy_windows(read_valid(spark, data_dir, AIR)).select(
+        "zone_id",
+        F.col("window.start").alias("opens"),
+        (F.col("aqi_sum") / F.col("readings")).alias("mean"),
     )
     return (
         windows.groupBy("zone_id", F.session_window("opens", duration(ADVISORY_WINDOW_MS)))
         .agg(
-            *named(
-                episode_start="session_window.start",
-                episode_end="session_window.end",
-                windows="count(*)",
-                peak_avg_aqi="max(mean)",
-                peak_window_start="min_by(opens, struct(-mean, opens))",
-            )
+            F.col("session_window.start").alias("episode_start"),
+            F.col("session_window.end").alias("episode_end"),
+            row_count().alias("windows"),
+            F.max("mean").alias("peak_avg_aqi"),
+            F.min_by("opens", F.struct(-F.col("mean"), "opens")).alias("peak_window_start"),
         )
         .drop("session_window")
     )
@@ -81,22 +92,26 @@ def population_exposure_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rank zones each month by the person-hours spent in unhealthy air, stored by month."""
-    profiles = first(read_table(spark, data_dir, ZONE_PROFILE), ["zone_id"], "line_no DESC")
-    rank = "row_number() OVER (PARTITION BY month_start ORDER BY person_hours DESC, zone_id)"
+    lines = read_table(spark, data_dir, ZONE_PROFILE)
+    unhealthy_hours = F.col("unhealthy_hours")
+    worst_first = Window.partitionBy("month_start").orderBy(F.desc("person_hours"), "zone_id")
     report = (
         zone_totals(read_valid(spark, data_dir, AIR), HOUR_MS)
-        .groupBy(*named(month_start=utc_month("unix_millis(event_time)")), "zone_id")
-        .agg(*named(measured_hours="count(*)", unhealthy_hours=f"count_if({IS_UNHEALTHY})"))
-        .join(profiles, "zone_id", "left")
-        .selectExpr(
+        .groupBy(utc_month(F.unix_millis("event_time")).alias("month_start"), "zone_id")
+        .agg(
+            row_count().alias("measured_hours"),
+            F.count_if(is_unhealthy()).alias("unhealthy_hours"),
+        )
+        .join(first_per_key(lines, ["zone_id"], F.desc("line_no")), "zone_id", "left")
+        .select(
             "month_start",
             "zone_id",
             "zone_name",
             "measured_hours",
-            "unhealthy_hours",
-            "unhealthy_hours * population AS person_hours",
-            "unhealthy_hours * number_schools AS school_hours",
+            unhealthy_hours,
+            (unhealthy_hours * F.col("population")).alias("person_hours"),
+            (unhealthy_hours * F.col("number_schools")).alias("school_hours"),
         )
-        .select("*", *named(exposure_rank=rank))
+        .withColumn("exposure_rank", F.row_number().over(worst_first))
     )
     return save_report(report, "population_exposure_report", output, "month_start")

@@ -1,34 +1,45 @@
 """Pollution levels: the composite index, daily trends and smoothed series."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR
 from civiscope.functions.air_index import composite_index, dominant_pollutant
-from civiscope.functions.columns import finite, named
+from civiscope.functions.columns import finite, row_count
 from civiscope.functions.times import MINUTE_MS, period_no, utc_date
+from civiscope.operators.scans import LastKnown, Previous, RunningSum
 from civiscope.operators.timeline import Timeline
-from civiscope.rules import SUB_INDEX_FACTORS
+from civiscope.rules import POLLUTANTS
 from civiscope.sources.history import read_feed, read_valid
 
 INDEX_TOLERANCE = 1
 TREND_DAYS = 7
 HALF_LIFE_MS = 10 * MINUTE_MS
 
-# Weights of up to two to this power fit in a double, with room to sum them.
-_HALF_LIVES_PER_BLOCK = 900
+# Weights of up to two to the power of 900 fit in a double, with room to sum them.
+_BLOCK_MS = 900 * HALF_LIFE_MS
 
 
 def aqi_composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each reading's index from its pollutants, to fill in or check the reported one."""
-    levels = {name: finite(name) for name in SUB_INDEX_FACTORS}
-    status = f"""CASE WHEN computed_aqi IS NULL THEN 'UNKNOWN' WHEN aqi IS NULL THEN 'FILLED'
-        WHEN abs(double(computed_aqi) - aqi) <= {INDEX_TOLERANCE} THEN 'MATCH' ELSE 'DIFFERS' END"""
-    computed = named(computed_aqi=composite_index(levels), dominant=dominant_pollutant(levels))
+    levels = {name: finite(name) for name in POLLUTANTS}
+    computed, reported = F.col("computed_aqi"), F.col("aqi")
+    status = (
+        F.when(computed.isNull(), "UNKNOWN")
+        .when(reported.isNull(), "FILLED")
+        .when(F.abs(computed.cast("double") - reported) <= INDEX_TOLERANCE, "MATCH")
+        .otherwise("DIFFERS")
+    )
     return (
         read_feed(spark, data_dir, AIR)
-        .select("msg_id", "aqi", *computed)
-        .select("*", *named(final_aqi="coalesce(aqi, computed_aqi)", status=status))
-        .drop("aqi")
+        .withColumn("computed_aqi", composite_index(levels))
+        .select(
+            "msg_id",
+            computed,
+            dominant_pollutant(levels).alias("dominant"),
+            F.coalesce(reported, computed).alias("final_aqi"),
+            status.alias("status"),
+        )
     )
 
 
@@ -37,22 +48,30 @@ def air_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The percentile is exact and needs little memory, as a valid index takes only 501 values.
     """
-    week = f"OVER (PARTITION BY zone_id ORDER BY reading_date RANGE {TREND_DAYS - 1} PRECEDING)"
+    by_date = Window.partitionBy("zone_id").orderBy(F.unix_date("reading_date"))
+    week = by_date.rangeBetween(1 - TREND_DAYS, Window.currentRow)
+    p95 = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY aqi)")
     return (
         read_valid(spark, data_dir, AIR)
-        .groupBy("zone_id", *named(reading_date=utc_date("event_ms")))
+        .groupBy("zone_id", utc_date("event_ms").alias("reading_date"))
         .agg(
-            *named(
-                readings="count(*)",
-                **{f"avg_{name}": f"avg({finite(name)})" for name in SUB_INDEX_FACTORS},
-                avg_aqi="avg(aqi)",
-                p95_aqi="int(percentile_disc(0.95) WITHIN GROUP (ORDER BY aqi))",
-            )
+            row_count().alias("readings"),
+            *(F.avg(finite(name)).alias(f"avg_{name}") for name in POLLUTANTS),
+            F.avg("aqi").alias("avg_aqi"),
+            p95.cast("int").alias("p95_aqi"),
+        )
+        .select(
+            "*",
+            F.avg("avg_aqi").over(week).alias("week_avg_aqi"),
+            row_count().over(week).cast("int").alias("week_days"),
         )
-        .select("*", *named(week_avg_aqi=f"avg(avg_aqi) {week}", week_days=f"int(count(*) {week})"))
     )
 
 
+def _decay_since(earlier_ms: str) -> Column:
+    return F.pow(0.5, (F.col("event_ms") - F.col(earlier_ms)) / HALF_LIFE_MS)
+
+
 def sensor_aqi_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each sensor's irregularly timed index with a ten-minute half-life.
 
@@ -60,22 +79,20 @@ def sensor_aqi_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     each step up by its time within a block of about six days turns that recurrence into a running
     sum. Each block inherits the final sum of the one before; earlier ones weigh under 1e-270.
     """
-    block_ms = _HALF_LIVES_PER_BLOCK * HALF_LIFE_MS
-    growth = f"pow(2, pmod(event_ms, {block_ms}) / {HALF_LIFE_MS})"
-    decay_since = f"pow(0.5D, (event_ms - {{}}) / {HALF_LIFE_MS})".format
-    step = f"coalesce((previous_aqi - aqi) * {decay_since('previous_ms')}, 0)"
-    opens_block = f"block <> {period_no('previous_ms', block_ms)}"
-    inherited = f"coalesce(earlier.previous_trail * {decay_since('earlier.previous_ms')}, 0)"
+    growth = F.pow(2.0, F.pmod("event_ms", F.lit(_BLOCK_MS)) / HALF_LIFE_MS)
+    step = F.zeroifnull((F.col("previous_aqi") - F.col("aqi")) * _decay_since("previous_ms"))
+    opens_block = F.col("block") != period_no("previous_ms", _BLOCK_MS)
+    inherited = F.zeroifnull(F.col("earlier.previous_trail") * _decay_since("earlier.previous_ms"))
     return (
         Timeline.of_events(read_valid(spark, data_dir, AIR), "sensor_id")
-        .previous(previous_aqi="aqi", previous_ms="event_ms")
-        .with_columns(block=period_no("event_ms", block_ms), growth=growth)
+        .scan(previous_aqi=Previous("aqi"), previous_ms=Previous("event_ms"))
+        .with_columns(block=period_no("event_ms", _BLOCK_MS))
         .keyed_by("sensor_id", "block")
-        .running_sum(grown_trail=f"{step} * growth")
+        .scan(grown_trail=RunningSum(step * growth))
         .keyed_by("sensor_id")
-        .with_columns(trail="grown_trail / growth")
-        .previous(previous_trail="trail")
-        .carry_forward(earlier=f"IF({opens_block}, struct(previous_trail, previous_ms), NULL)")
-        .with_columns(smoothed_aqi=f"aqi + (trail + {inherited})")
+        .with_columns(trail=F.col("grown_trail") / growth)
+        .scan(previous_trail=Previous("trail"))
+        .scan(earlier=LastKnown(F.when(opens_block, F.struct("previous_trail", "previous_ms"))))
+        .with_columns(smoothed_aqi=F.col("aqi") + (F.col("trail") + inherited))
         .rows.select("sensor_id", "event_ms", "aqi", "smoothed_aqi")
     )

@@ -1,13 +1,16 @@
 """Air sensors that need a technician: drifting or stuck ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR
-from civiscope.functions.columns import finite, named
+from civiscope.functions.columns import finite, is_filled, row_count
 from civiscope.functions.times import HOUR_MS, floor_to, utc_date
+from civiscope.operators.frames import join_summary
 from civiscope.operators.medians import aggregate_with_medians
+from civiscope.operators.scans import Following, Previous, RunNumber
 from civiscope.operators.timeline import Timeline
-from civiscope.rules import SUB_INDEX_FACTORS
+from civiscope.rules import POLLUTANTS
 from civiscope.sources.history import read_feed
 from civiscope.storage.workspace import materialize
 
@@ -23,44 +26,48 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     zone_hour = ["zone_id", "hour_ms"]
     levels = materialize(
         read_feed(spark, data_dir, AIR)
-        .where(f"sensor_id <> '' AND zone_id <> '' AND event_ms IS NOT NULL AND {finite('pm25')} > 0")
-        .groupBy("zone_id", "sensor_id", *named(hour_ms=floor_to("event_ms", HOUR_MS)))
-        .agg(*named(level="avg(pm25)"))
+        .where(is_filled("sensor_id") & is_filled("zone_id") & F.isnotnull("event_ms"))
+        .where(finite("pm25") > 0)
+        .groupBy("zone_id", "sensor_id", floor_to("event_ms", HOUR_MS).alias("hour_ms"))
+        .agg(F.avg("pm25").alias("level"))
     )
-    peers = aggregate_with_medians(levels, zone_hour, {"typical": "level"}, {"sensors": "count(*)"})
-    drifting = f"median_ratio NOT BETWEEN {LOWEST_FAIR_RATIO} AND {HIGHEST_FAIR_RATIO}"
+    peers = aggregate_with_medians(
+        levels, zone_hour, medians={"typical": "level"}, aggregates=[row_count().alias("sensors")]
+    )
+    is_fair = F.col("median_ratio").between(LOWEST_FAIR_RATIO, HIGHEST_FAIR_RATIO)
     return (
-        levels.join(peers.where(f"sensors >= {MIN_PEERS}"), zone_hour)
-        .groupBy("zone_id", "sensor_id", *named(reading_date=utc_date("hour_ms")))
-        .agg(*named(hours="int(count(*))", median_ratio="median(level / typical)"))
-        .where(f"hours >= {MIN_COMPARED_HOURS}")
-        .select("*", *named(drifting=drifting))
+        join_summary(levels, peers.where(F.col("sensors") >= MIN_PEERS), zone_hour)
+        .groupBy("zone_id", "sensor_id", utc_date("hour_ms").alias("reading_date"))
+        .agg(
+            row_count().cast("int").alias("hours"),
+            F.median(F.col("level") / F.col("typical")).alias("median_ratio"),
+        )
+        .where(F.col("hours") >= MIN_COMPARED_HOURS)
+        .withColumn("drifting", ~is_fair)
     )
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs of six or more readings in which a sensor repeats all its pollutant values."""
-    pollutants = list(SUB_INDEX_FACTORS)
-    values = f"struct({', '.join(pollutants)})"
-    measured = " AND ".join(f"{finite(name)} IS NOT NULL" for name in pollutants)
-    readings = read_feed(spark, data_dir, AIR).where(
-        f"sensor_id <> '' AND event_ms IS NOT NULL AND {measured}"
+    readings = (
+        read_feed(spark, data_dir, AIR)
+        .where(is_filled("sensor_id"))
+        .withColumns({name: finite(name) for name in POLLUTANTS})
+        .dropna(subset=["event_ms", *POLLUTANTS])
     )
+    values = F.struct(*POLLUTANTS)
     return (
         Timeline.of_events(readings, "sensor_id")
-        .previous(previous_values=values)
-        .following(next_ms="event_ms")
-        .runs("run", f"{values} = previous_values")
+        .scan(previous_values=Previous(values), next_ms=Following("event_ms"))
+        .scan(run=RunNumber(values == F.col("previous_values")))
         .rows.groupBy("sensor_id", "run")
         .agg(
-            *named(
-                start_ms="min(event_ms)",
-                end_ms="max(event_ms)",
-                readings="count(*)",
-                **{name: f"min({name})" for name in pollutants},
-                ongoing="bool_or(next_ms IS NULL)",
-            )
+            F.min("event_ms").alias("start_ms"),
+            F.max("event_ms").alias("end_ms"),
+            row_count().alias("readings"),
+            *(F.min(name).alias(name) for name in POLLUTANTS),
+            F.bool_or(F.isnull("next_ms")).alias("ongoing"),
         )
-        .where(f"readings >= {MIN_STUCK_READINGS}")
+        .where(F.col("readings") >= MIN_STUCK_READINGS)
         .drop("run")
     )

@@ -1,36 +1,34 @@
 """Energy actually used, from the differences between a meter's cumulative registers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from civiscope.feeds import METERS
-from civiscope.functions.columns import named
+from civiscope.functions.columns import row_count
 from civiscope.functions.times import hour_of_day, utc_date, utc_month
+from civiscope.operators.scans import Previous
 from civiscope.operators.timeline import Timeline
 from civiscope.rules import MAX_USAGE_GAP_MS
 from civiscope.sources.history import read_valid
 from civiscope.storage.tables import save_report
 
+WHOLE_CITY = ""
 COMPLETE_DAY_HOURS = 20
 MIN_COMPLETE_DAYS = 3
 ANOMALY_FACTOR = 2
 
-HOURS_OF_DAY_COVERED = f"bit_count(bit_or(shiftleft(1, {hour_of_day('event_ms')})))"
-
-# Whole watt-hours add up exactly, so peaks and thresholds do not depend on summation order.
-_USED_WH = "floor(used_kwh * 1000 + 0.5)"
-
 
 def with_usage(readings: DataFrame) -> DataFrame:
     """Add ``used_kwh`` since the meter's previous reading, and that reading's ``previous_kwh``.
 
     Usage is 0 for a first reading, after a register reset and after a long silence.
     """
-    recent = f"event_ms - previous_ms <= {MAX_USAGE_GAP_MS}"
+    rise = F.col("kwh_reading") - F.col("previous_kwh")
+    is_recent = F.col("event_ms") - F.col("previous_ms") <= MAX_USAGE_GAP_MS
     return (
         Timeline.of(readings, ["meter_id"], ["event_ms", "msg_id"])
-        .previous(previous_kwh="kwh_reading", previous_ms="event_ms")
-        .with_columns(used_kwh=f"IF({recent}, greatest(kwh_reading - previous_kwh, 0), 0)")
-        .rows
+        .scan(previous_kwh=Previous("kwh_reading"), previous_ms=Previous("event_ms"))
+        .rows.withColumn("used_kwh", F.when(is_recent & (rise > 0), rise).otherwise(0.0))
     )
 
 
@@ -38,90 +36,93 @@ def read_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_usage(read_valid(spark, data_dir, METERS))
 
 
+def _used_wh() -> Column:
+    """Whole watt-hours add up exactly, so peaks and thresholds do not depend on summation order."""
+    return F.floor(F.col("used_kwh") * 1000 + 0.5)
+
+
 def meter_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the energy used per meter and day for billing, with the day's closing register."""
+    in_order = F.struct("event_ms", "msg_id")
     return (
         read_usage(spark, data_dir)
-        .groupBy("meter_id", *named(usage_date=utc_date("event_ms")))
+        .groupBy("meter_id", utc_date("event_ms").alias("usage_date"))
         .agg(
-            *named(
-                ward_id="max_by(ward_id, struct(event_ms, msg_id))",
-                used_kwh="sum(used_kwh)",
-                readings="count(*)",
-                resets="count_if(kwh_reading < previous_kwh)",
-                closing_kwh="max_by(kwh_reading, struct(event_ms, msg_id))",
-            )
+            F.max_by("ward_id", in_order).alias("ward_id"),
+            F.sum("used_kwh").alias("used_kwh"),
+            row_count().alias("readings"),
+            F.count_if(F.col("kwh_reading") < F.col("previous_kwh")).alias("resets"),
+            F.max_by("kwh_reading", in_order).alias("closing_kwh"),
         )
     )
 
 
-def monthly_energy_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def monthly_energy_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Report each ward's monthly energy use to government, stored by month.
 
     The row with an empty ``ward_id`` is the whole city, where a meter that moved counts once.
     """
     per_meter = (
         read_usage(spark, data_dir)
-        .groupBy("meter_id", "ward_id", *named(month_start=utc_month("event_ms")))
+        .groupBy("meter_id", "ward_id", utc_month("event_ms").alias("month_start"))
         .agg(
-            *named(
-                kwh="sum(used_kwh)",
-                readings="count(*)",
-                power_factors="sum(power_factor)",
-                voltage="max(voltage)",
-            )
+            F.sum("used_kwh").alias("kwh"),
+            row_count().alias("readings"),
+            F.sum("power_factor").alias("power_factors"),
+            F.max("voltage").alias("voltage"),
         )
     )
-    city_kwh = "max(IF(ward_id = '', used_kwh, NULL)) OVER (PARTITION BY month_start)"
+    city_row_kwh = F.when(F.col("ward_id") == WHOLE_CITY, F.col("used_kwh"))
+    city_kwh = F.max(city_row_kwh).over(Window.partitionBy("month_start"))
     report = (
-        per_meter.selectExpr("* EXCEPT (ward_id)", "explode(array(ward_id, '')) AS ward_id")
+        per_meter.withColumn("ward_id", F.explode(F.array("ward_id", F.lit(WHOLE_CITY))))
         .groupBy("month_start", "ward_id")
         .agg(
-            *named(
-                used_kwh="sum(kwh)",
-                meters="count(DISTINCT meter_id)",
-                avg_power_factor="sum(power_factors) / sum(readings)",
-                peak_voltage="max(voltage)",
-            )
+            F.sum("kwh").alias("used_kwh"),
+            F.count_distinct("meter_id").alias("meters"),
+            (F.sum("power_factors") / F.sum("readings")).alias("avg_power_factor"),
+            F.max("voltage").alias("peak_voltage"),
         )
-        .select("*", *named(city_share=f"try_divide(used_kwh, {city_kwh})"))
+        .withColumn("city_share", F.try_divide("used_kwh", city_kwh))
     )
     return save_report(report, "monthly_energy_report", output, "month_start")
 
 
 def ward_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each ward's daily peak hour, and its load factor: the mean hour over the peak hour."""
+    day, hour = utc_date("event_ms").alias("usage_date"), hour_of_day("event_ms").alias("hour")
     return (
         read_usage(spark, data_dir)
-        .groupBy("ward_id", *named(usage_date=utc_date("event_ms"), hour=hour_of_day("event_ms")))
-        .agg(*named(wh=f"sum({_USED_WH})"))
+        .groupBy("ward_id", day, hour)
+        .agg(F.sum(_used_wh()).alias("wh"))
         .groupBy("ward_id", "usage_date")
         .agg(
-            *named(
-                day_wh="sum(wh)",
-                peak_hour="max_by(hour, struct(wh, -hour))",
-                peak_wh="max(wh)",
-                hours_reported="int(count(*))",
-                load_factor="try_divide(sum(wh), 24 * max(wh))",
-            )
+            F.sum("wh").alias("day_wh"),
+            F.max_by("hour", F.struct("wh", -F.col("hour"))).alias("peak_hour"),
+            F.max("wh").alias("peak_wh"),
+            row_count().cast("int").alias("hours_reported"),
         )
+        .withColumn("load_factor", F.try_divide("day_wh", F.col("peak_wh") * 24))
     )
 
 
 def meter_usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag complete days on which a meter used over twice or under half its median day."""
-    days = (
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day("event_ms"))
+    complete_days = (
         read_usage(spark, data_dir)
-        .groupBy("meter_id", *named(usage_date=utc_date("event_ms")))
-        .agg(*named(day_wh=f"sum({_USED_WH})", hours=HOURS_OF_DAY_COVERED))
-        .where(f"hours >= {COMPLETE_DAY_HOURS}")
+        .groupBy("meter_id", utc_date("event_ms").alias("usage_date"))
+        .agg(F.sum(_used_wh()).alias("day_wh"), F.bit_count(F.bit_or(hour_bit)).alias("hours"))
+        .where(F.col("hours") >= COMPLETE_DAY_HOURS)
     )
-    meter = "OVER (PARTITION BY meter_id)"
-    kind = f"""CASE WHEN day_wh > median_wh * {ANOMALY_FACTOR} THEN 'HIGH'
-        WHEN day_wh < median_wh / {ANOMALY_FACTOR} THEN 'LOW' END"""
+    meter = Window.partitionBy("meter_id")
+    used, usual = F.col("day_wh"), F.col("median_wh")
+    kind = F.when(used > usual * ANOMALY_FACTOR, "HIGH").when(used < usual / ANOMALY_FACTOR, "LOW")
     return (
-        days.select("*", *named(median_wh=f"median(day_wh) {meter}", days=f"count(*) {meter}"))
-        .where(f"days >= {MIN_COMPLETE_DAYS}")
-        .select("meter_id", "usage_date", "day_wh", "median_wh", *named(kind=kind))
-        .where("kind IS NOT NULL")
+        complete_days.withColumn("median_wh", F.median("day_wh").over(meter))
+        .withColumn("days", row_count().over(meter))
+        .where((F.col("days") >= MIN_COMPLETE_DAYS) & kind.isNotNull())
+        .select("meter_id", "usage_date", "day_wh", "median_wh", kind.alias("kind"))
     )

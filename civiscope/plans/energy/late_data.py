@@ -2,13 +2,14 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiscope.feeds import METERS
-from civiscope.functions.columns import named
-from civiscope.functions.times import floor_to, instant, utc_date
+from civiscope.functions.columns import row_count
+from civiscope.functions.times import arrival_date, floor_to, instant, utc_date
 from civiscope.operators.ranking import last_arrival
+from civiscope.operators.scans import RunningMax
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.energy import ward_summary
 from civiscope.rules import WARD_LATENESS_MS, WARD_WINDOW_MS
@@ -20,7 +21,9 @@ MERGED_TABLE = "ward_energy_merged"
 LEDGER_TABLE = "ward_energy_ledger"
 SECOND_LOAD_FROM = datetime(2025, 5, 1, 12, 7, tzinfo=UTC)
 
-_WINDOW_START_MS = floor_to("event_ms", WARD_WINDOW_MS)
+
+def _window_start_ms() -> Column:
+    return floor_to("event_ms", WARD_WINDOW_MS)
 
 
 def with_lateness(readings: DataFrame) -> DataFrame:
@@ -29,55 +32,63 @@ def with_lateness(readings: DataFrame) -> DataFrame:
     A reading is late where ``missed_by_ms`` is not negative. It is counted in its own watermark,
     which is harmless: a reading that sets the watermark cannot lie behind it.
     """
-    line = Timeline.of_all(readings, ["msg_id"]).running_max(newest_ms="event_ms")
-    watermark = f"newest_ms - {WARD_LATENESS_MS}"
-    return line.with_columns(
-        window_start=instant(_WINDOW_START_MS),
-        watermark_ms=watermark,
-        missed_by_ms=f"{watermark} - {_WINDOW_START_MS} - {WARD_WINDOW_MS}",
-    ).rows
+    watermark_ms = F.col("newest_ms") - WARD_LATENESS_MS
+    return (
+        Timeline.of_all(readings, ["msg_id"])
+        .scan(newest_ms=RunningMax("event_ms"))
+        .with_columns(
+            window_start=instant(_window_start_ms()),
+            watermark_ms=watermark_ms,
+            missed_by_ms=watermark_ms - (_window_start_ms() + WARD_WINDOW_MS),
+        )
+        .rows
+    )
 
 
 def late_meter_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the readings that arrived after their quarter hour had closed.
 
-    They are also kept in a side table by arrival date, from which they can be merged later.
+    They are also kept whole in a side table by arrival date, from which they can be merged later.
     """
-    late = with_lateness(read_valid(spark, data_dir, METERS)).where("missed_by_ms >= 0")
-    columns = "msg_id meter_id ward_id event_ms window_start watermark_ms missed_by_ms".split()
-    dated = late.select(*columns, *named(arrival_date=utc_date("unix_millis(arrived_at)")))
-    return save_report(dated, "late_meter_readings", output, "arrival_date").select(*columns)
+    verdict = ["window_start", "watermark_ms", "missed_by_ms"]
+    readings = read_valid(spark, data_dir, METERS)
+    late = (
+        with_lateness(readings)
+        .where(F.col("missed_by_ms") >= 0)
+        .select(*readings.columns, *verdict, arrival_date())
+    )
+    stored = save_report(late, "late_meter_readings", output, "arrival_date")
+    return stored.select("msg_id", "meter_id", "ward_id", "event_ms", *verdict)
 
 
 def ward_energy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the live ward summaries with the full history, in windows that lost readings."""
-    on_time = "FILTER (WHERE missed_by_ms < 0)"
+    on_time = F.col("missed_by_ms") < 0
+    live_peak = F.max(F.when(on_time, F.col("voltage")))
     return (
         with_lateness(read_valid(spark, data_dir, METERS))
         .groupBy("ward_id", "window_start")
         .agg(
-            *named(
-                readings="count(*)",
-                late_readings="count_if(missed_by_ms >= 0)",
-                full_kwh="sum(kwh_reading)",
-                live_kwh=f"sum(kwh_reading) {on_time}",
-                peak_missed=f"max(voltage) IS DISTINCT FROM max(voltage) {on_time}",
-            )
+            row_count().alias("readings"),
+            F.count_if(~on_time).alias("late_readings"),
+            F.sum("kwh_reading").alias("full_kwh"),
+            F.sum(F.when(on_time, F.col("kwh_reading"))).alias("live_kwh"),
+            (~F.max("voltage").eqNullSafe(live_peak)).alias("peak_missed"),
         )
-        .where("late_readings > 0")
+        .where(F.col("late_readings") > 0)
     )
 
 
-def merge_load(readings: DataFrame, load_no: int, folder: str) -> DataFrame:
-    """Merge one load of valid readings into the table under ``folder`` and return the table.
+def merge_load(readings: DataFrame, load_no: int, folder: str) -> PartitionedTable:
+    """Merge one load of valid readings into the ward table under ``folder``.
 
     A correction replaces a reading, so sums and peaks cannot be patched in place. Each load goes
     into a ledger instead, and the ward-days that it touches are recomputed from there. Both writes
     replace partitions, so a load can be applied again after a crash. A ward-day that loses all its
-    readings is overwritten with windows of zero ``readings``, which readers skip.
+    readings is overwritten with windows of zero ``readings``, which :func:`merged_windows` skips.
     """
-    load = last_arrival(readings, ["meter_id", "event_ms"]).select(
-        "*", *named(summary_date=utc_date("event_ms"), load_no=str(load_no))
+    load = last_arrival(readings, ["meter_id", "event_ms"]).withColumns(
+        {"summary_date": utc_date("event_ms"), "load_no": F.lit(load_no)}
     )
     ledger = PartitionedTable.like(load, f"{folder}/{LEDGER_TABLE}", "summary_date", "load_no")
     ledger.replace_partitions(load)
@@ -85,37 +96,39 @@ def merge_load(readings: DataFrame, load_no: int, folder: str) -> DataFrame:
     rows = ward_summary.with_ward_partition(_touched_ward_days(ledger.read(), load_no))
     table = ward_summary.ward_table(rows, folder, MERGED_TABLE)
     table.replace_partitions(rows)
-    return table.read().where("readings > 0").drop(*table.partitions)
+    return table
+
+
+def merged_windows(table: PartitionedTable) -> DataFrame:
+    return table.read().where(F.col("readings") > 0).drop(*table.partitions)
 
 
 def _touched_ward_days(ledger: DataFrame, load_no: int) -> DataFrame:
     """All windows of the ward-days in which the load adds or replaces a reading."""
-    dates = ledger.where(f"load_no = {load_no}").select("summary_date").distinct()
-    versions = "OVER (PARTITION BY meter_id, event_ms)"
-    ward_day = "OVER (PARTITION BY ward_id, summary_date)"
-    marked = ledger.join(dates, "summary_date", "left_semi").select(
-        "*",
-        *named(
-            counted=f"msg_id = max(msg_id) {versions}",
-            touched=f"bool_or(load_no = {load_no}) {versions}",
-        ),
-    )
+    is_in_load, is_counted = F.col("load_no") == load_no, F.col("is_counted")
+    dates = ledger.where(is_in_load).select("summary_date").distinct()
+    # A reading has at most one version per load, and a ward-day at most 96 windows.
+    versions = Window.partitionBy("event_ms", "meter_id")
+    ward_day = Window.partitionBy("ward_id", "summary_date")
+    is_stored = (F.col("readings") > 0) | (F.max("readings").over(ward_day) == 0)
     return (
-        marked.groupBy("ward_id", "summary_date", *named(window_start=instant(_WINDOW_START_MS)))
-        .agg(
-            *ward_summary.measures("counted"),
-            *named(
-                readings="count_if(counted)",
-                last_load="max(load_no) FILTER (WHERE counted)",
-                touched="bool_or(touched)",
-            ),
+        ledger.join(dates, "summary_date", "left_semi")
+        .withColumns(
+            {
+                "is_counted": F.col("msg_id") == F.max("msg_id").over(versions),
+                "is_touched": F.bool_or(is_in_load).over(versions),
+            }
         )
-        .withColumn(
-            "touched",
-            F.expr(f"bool_or(touched) {ward_day} AND (readings > 0 OR max(readings) {ward_day} = 0)"),
+        .groupBy("ward_id", "summary_date", instant(_window_start_ms()).alias("window_start"))
+        .agg(
+            *ward_summary.measures(is_counted),
+            F.count_if(is_counted).alias("readings"),
+            F.max(F.when(is_counted, F.col("load_no"))).alias("last_load"),
+            F.bool_or("is_touched").alias("is_touched"),
         )
-        .where("touched")
-        .drop("touched")
+        .withColumn("is_written", F.bool_or("is_touched").over(ward_day) & is_stored)
+        .where("is_written")
+        .drop("is_touched", "is_written")
     )
 
 
@@ -125,7 +138,7 @@ def ward_energy_late_merge(
     output: str | None = None,
     cutoff: datetime = SECOND_LOAD_FROM,
 ) -> DataFrame:
-    """Store the ward table as of ``cutoff``, then merge in what arrived later.
+    """Store the ward table as of a cutoff, then merge in what arrived later.
 
     Only the last arrival counts for each meter and time, so the result equals a computation from
     scratch. ``last_load`` tells which windows hold a reading of the second load.
@@ -133,4 +146,4 @@ def ward_energy_late_merge(
     readings = read_valid(spark, data_dir, METERS)
     folder = output_folder(spark, MERGED_TABLE, output)
     merge_load(readings.where(F.col("arrived_at") < cutoff), 1, folder)
-    return merge_load(readings.where(F.col("arrived_at") >= cutoff), 2, folder)
+    return merged_windows(merge_load(readings.where(F.col("arrived_at") >= cutoff), 2, folder))

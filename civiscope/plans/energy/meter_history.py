@@ -1,10 +1,12 @@
 """Each meter's course over time: its register at full hours and the wards it belonged to."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import METERS
-from civiscope.functions.columns import named
+from civiscope.functions.columns import row_count
 from civiscope.functions.times import HOUR_MS, floor_to, instant
+from civiscope.operators.scans import Following, Previous, RunNumber
 from civiscope.operators.timeline import Timeline
 from civiscope.sources.history import read_valid
 from civiscope.storage.tables import save_report
@@ -19,24 +21,24 @@ def meter_hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is extrapolated, and neither resets nor gaps above six hours are bridged.
     """
-    bridged = f"next_ms - event_ms <= {MAX_BRIDGED_MS} AND next_kwh >= kwh_reading"
-    stretches = (
+    event_ms, kwh = F.col("event_ms"), F.col("kwh_reading")
+    span_ms, rise = F.col("next_ms") - event_ms, F.col("next_kwh") - kwh
+    is_bridged = (span_ms <= MAX_BRIDGED_MS) & (rise >= 0)
+    first_hour = floor_to(event_ms + (HOUR_MS - 1), HOUR_MS)
+    covered_until = F.when(is_bridged, F.col("next_ms") - 1).otherwise(event_ms)
+    elapsed_ms = F.col("hour_ms") - event_ms
+    is_on_the_hour = elapsed_ms == 0
+    return (
         Timeline.of_events(read_valid(spark, data_dir, METERS), "meter_id")
-        .following(next_ms="event_ms", next_kwh="kwh_reading")
-        .with_columns(
-            first_hour=floor_to(f"event_ms + {HOUR_MS - 1}", HOUR_MS),
-            covered_to=f"IF({bridged}, next_ms - 1, event_ms)",
+        .scan(next_ms=Following("event_ms"), next_kwh=Following("kwh_reading"))
+        .rows.where(first_hour <= covered_until)
+        .withColumn("hour_ms", F.explode(F.sequence(first_hour, covered_until, F.lit(HOUR_MS))))
+        .select(
+            "meter_id",
+            instant("hour_ms").alias("hour_start"),
+            (kwh + F.zeroifnull(rise * elapsed_ms / span_ms)).alias("register_kwh"),
+            F.when(is_on_the_hour, 0).otherwise(span_ms).alias("span_ms"),
         )
-        .rows.where("first_hour <= covered_to")
-    )
-    rise = "(next_kwh - kwh_reading) * (hour_ms - event_ms) / (next_ms - event_ms)"
-    return stretches.selectExpr(
-        "*", f"explode(sequence(first_hour, covered_to, {HOUR_MS})) AS hour_ms"
-    ).selectExpr(
-        "meter_id",
-        f"{instant('hour_ms')} AS hour_start",
-        f"kwh_reading + IF(hour_ms = event_ms, 0, {rise}) AS register_kwh",
-        "IF(hour_ms = event_ms, 0, next_ms - event_ms) AS span_ms",
     )
 
 
@@ -47,17 +49,14 @@ def meter_ward_history(spark: SparkSession, data_dir: str, output: str | None =
     """
     versions = (
         Timeline.of_events(read_valid(spark, data_dir, METERS), "meter_id")
-        .previous(previous_ward="ward_id")
-        .following(next_ms="event_ms")
-        .runs("version", "ward_id = previous_ward")
-        .rows.groupBy("meter_id", *named(version="int(version)"), "ward_id")
+        .scan(previous_ward=Previous("ward_id"), next_ms=Following("event_ms"))
+        .scan(stay=RunNumber(F.col("ward_id") == F.col("previous_ward")))
+        .rows.groupBy("meter_id", F.col("stay").cast("int").alias("version"), "ward_id")
         .agg(
-            *named(
-                valid_from_ms="min(event_ms)",
-                valid_to_ms="max_by(next_ms, event_ms)",
-                readings="count(*)",
-                bucket=f"pmod(xxhash64(meter_id), {_HISTORY_BUCKETS})",
-            )
+            F.min("event_ms").alias("valid_from_ms"),
+            F.max_by("next_ms", "event_ms").alias("valid_to_ms"),
+            row_count().alias("readings"),
         )
+        .withColumn("bucket", F.pmod(F.xxhash64("meter_id"), F.lit(_HISTORY_BUCKETS)))
     )
     return save_report(versions, "meter_ward_history", output, "bucket").drop("bucket")

@@ -1,10 +1,12 @@
 """The quality of the power supply: sags, swells and outages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from civiscope.feeds import METERS
-from civiscope.functions.columns import finite, named
+from civiscope.functions.columns import is_filled, is_finite, row_count
 from civiscope.functions.times import DAY_MS, HOUR_MS, period_no
+from civiscope.operators.scans import Previous, RunNumber
 from civiscope.operators.timeline import Timeline
 from civiscope.sources.history import read_feed, read_valid
 
@@ -24,58 +26,61 @@ def voltage_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     Readings that validation would refuse are kept, since the spikes are what is sought.
     """
     readings = read_feed(spark, data_dir, METERS).where(
-        f"meter_id <> '' AND event_ms IS NOT NULL AND {finite('voltage')} IS NOT NULL"
+        is_filled("meter_id") & F.isnotnull("event_ms") & is_finite("voltage")
     )
-    kind = f"""CASE WHEN voltage < {SAG_BELOW_V} THEN 'SAG'
-        WHEN voltage > {SWELL_ABOVE_V} THEN 'SWELL' END"""
+    volts, kind = F.col("voltage"), F.col("kind")
+    follows_closely = F.col("event_ms") - F.col("previous_ms") <= MAX_EPISODE_GAP_MS
     return (
         Timeline.of_events(readings, "meter_id")
-        .with_columns(kind=kind)
-        .previous(previous_kind="kind", previous_ms="event_ms")
-        .where("kind IS NOT NULL")
-        .runs("episode", f"kind = previous_kind AND event_ms - previous_ms <= {MAX_EPISODE_GAP_MS}")
+        .with_columns(kind=F.when(volts < SAG_BELOW_V, "SAG").when(volts > SWELL_ABOVE_V, "SWELL"))
+        .scan(previous_kind=Previous("kind"), previous_ms=Previous("event_ms"))
+        .where(kind.isNotNull())
+        .scan(episode=RunNumber((kind == F.col("previous_kind")) & follows_closely))
         .rows.groupBy("meter_id", "episode", "kind")
         .agg(
-            *named(
-                start_ms="min(event_ms)",
-                end_ms="max(event_ms)",
-                readings="count(*)",
-                extreme_voltage="IF(kind = 'SAG', min(voltage), max(voltage))",
-                ward_id="min_by(ward_id, event_ms)",
-            )
+            F.min("event_ms").alias("start_ms"),
+            F.max("event_ms").alias("end_ms"),
+            row_count().alias("readings"),
+            F.when(kind == "SAG", F.min(volts)).otherwise(F.max(volts)).alias("extreme_voltage"),
+            F.min_by("ward_id", "event_ms").alias("ward_id"),
         )
         .select("meter_id", "start_ms", "end_ms", "kind", "readings", "extreme_voltage", "ward_id")
     )
 
 
+def _ward_silences(readings: DataFrame) -> DataFrame:
+    """A silence this long cannot lie within one clock hour, so one row per ward-hour is enough."""
+    next_hour_begins = F.lead("first_ms").over(Window.partitionBy("ward_id").orderBy("hour"))
+    length_ms = F.col("end_ms") - F.col("start_ms")
+    return (
+        readings.groupBy("ward_id", "hour")
+        .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("start_ms"))
+        .select("ward_id", "start_ms", next_hour_begins.alias("end_ms"))
+        .where((length_ms > MIN_OUTAGE_MS) & (length_ms <= MAX_OUTAGE_MS))
+    )
+
+
 def ward_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect likely outages: two to 24 hours in which all meters of a ward fell silent.
 
     At least two meters must have reported in the hour before, so that one failed meter in a small
     ward is no outage. Event times decide, so merely delayed readings cause none either.
     """
-    readings = read_valid(spark, data_dir, METERS).select(
-        "ward_id", "meter_id", "event_ms", *named(hour=period_no("event_ms", HOUR_MS))
-    )
-    # A silence this long cannot lie within one clock hour, so one row per ward-hour is enough.
-    next_hour_begins = "lead(first_ms) OVER (PARTITION BY ward_id ORDER BY hour)"
-    silences = (
-        readings.groupBy("ward_id", "hour")
-        .agg(*named(first_ms="min(event_ms)", start_ms="max(event_ms)"))
-        .select("ward_id", "start_ms", *named(end_ms=next_hour_begins))
-        .where(f"end_ms - start_ms > {MIN_OUTAGE_MS} AND end_ms - start_ms <= {MAX_OUTAGE_MS}")
-    )
+
+    def meters_within_an_hour(offset_ms: Column) -> Column:
+        return F.count_distinct(F.when(offset_ms.between(0, HOUR_MS), F.col("meter_id")))
+
+    event_ms = F.col("event_ms")
+    readings = read_valid(spark, data_dir, METERS).withColumn("hour", period_no(event_ms, HOUR_MS))
     before, after = period_no("start_ms", HOUR_MS), period_no("end_ms", HOUR_MS)
-    hours_around = f"explode(array({before} - 1, {before}, {after}, {after} + 1)) AS hour"
-    meters_within_hour = f"count(DISTINCT meter_id) FILTER (WHERE {{}} BETWEEN 0 AND {HOUR_MS})"
+    hours_around = F.explode(F.array(before - 1, before, after, after + 1))
+    silences = _ward_silences(readings).withColumn("hour", hours_around)
     return (
-        readings.join(silences.selectExpr("*", hours_around), ["ward_id", "hour"])
+        readings.join(silences, ["ward_id", "hour"])
         .groupBy("ward_id", "start_ms", "end_ms")
         .agg(
-            *named(
-                meters_before=meters_within_hour.format("start_ms - event_ms"),
-                meters_after=meters_within_hour.format("event_ms - end_ms"),
-            )
+            meters_within_an_hour(F.col("start_ms") - event_ms).alias("meters_before"),
+            meters_within_an_hour(event_ms - F.col("end_ms")).alias("meters_after"),
         )
-        .where(f"meters_before >= {MIN_WITNESSES}")
+        .where(F.col("meters_before") >= MIN_WITNESSES)
     )

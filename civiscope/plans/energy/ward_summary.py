@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.feeds import METERS
-from civiscope.functions.columns import named
 from civiscope.functions.text import folder_name
 from civiscope.functions.times import duration, instant, utc_date
 from civiscope.rules import WARD_LATENESS_MS, WARD_WINDOW_MS
 from civiscope.sources.history import read_valid
-from civiscope.storage.tables import PartitionedTable
+from civiscope.storage.tables import Layout, PartitionedTable
 from civiscope.storage.workspace import output_folder
 
 TABLE_NAME = "ward_energy"
@@ -17,42 +16,46 @@ WINDOW_KEY = ("ward_id", "window_start")
 WARD_PARTITION = "ward"
 
 
-def measures(counted: str = "true") -> list[Column]:
-    """A window's figures over its ``counted`` readings. ``total_kwh`` sums the raw registers."""
-    return named(
-        total_kwh=f"sum(kwh_reading) FILTER (WHERE {counted})",
-        avg_power_factor=f"avg(power_factor) FILTER (WHERE {counted})",
-        peak_voltage=f"max(voltage) FILTER (WHERE {counted})",
+def measures(is_counted: Column | None = None) -> list[Column]:
+    """A window's figures, over all readings or the counted ones. ``total_kwh`` sums registers."""
+    kwh, power_factor, voltage = (
+        F.col(name) if is_counted is None else F.when(is_counted, F.col(name))
+        for name in ("kwh_reading", "power_factor", "voltage")
     )
+    return [
+        F.sum(kwh).alias("total_kwh"),
+        F.avg(power_factor).alias("avg_power_factor"),
+        F.max(voltage).alias("peak_voltage"),
+    ]
 
 
 def summarise_wards(readings: DataFrame) -> DataFrame:
     """Summarise valid readings per ward and window. A stream waits 45 minutes for late ones."""
     return (
-        readings.select("*", *named(event_time=instant("event_ms")))
+        readings.withColumn("event_time", instant("event_ms"))
         .withWatermark("event_time", duration(WARD_LATENESS_MS))
         .groupBy("ward_id", F.window("event_time", duration(WARD_WINDOW_MS)))
         .agg(*measures())
-        .selectExpr(
+        .select(
             "ward_id",
-            "window.start AS window_start",
-            "window.end AS window_end",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             "total_kwh",
             "avg_power_factor",
             "peak_voltage",
-            f"{utc_date('unix_millis(window.start)')} AS summary_date",
+            utc_date(F.unix_millis("window.start")).alias("summary_date"),
         )
     )
 
 
 def with_ward_partition(summaries: DataFrame) -> DataFrame:
-    return summaries.withColumn(WARD_PARTITION, F.expr(folder_name("ward_id")))
+    return summaries.withColumn(WARD_PARTITION, folder_name("ward_id"))
 
 
 def ward_table(rows: DataFrame, folder: str, name: str = TABLE_NAME) -> PartitionedTable:
     """The table under ``folder`` for rows that have been through :func:`with_ward_partition`."""
     path = f"{folder}/{name}"
-    return PartitionedTable.like(rows, path, WARD_PARTITION, "summary_date", small_partitions=True)
+    return PartitionedTable.like(rows, path, WARD_PARTITION, "summary_date", layout=Layout.TINY)
 
 
 def backfill(readings: DataFrame, folder: str) -> DataFrame:
@@ -63,7 +66,9 @@ def backfill(readings: DataFrame, folder: str) -> DataFrame:
     return table.read().drop(WARD_PARTITION)
 
 
-def ward_energy_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ward_energy_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebuild the ward energy table from the whole meter history.
 
     Nothing is dropped as late. Repeating the job, even after a crash, duplicates no window.

@@ -1,23 +1,23 @@
 """How well devices report: their validity, silences, clocks and delivery delays."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import FEEDS
-from civiscope.functions.columns import named
-from civiscope.functions.times import ARRIVED_MS, DAY_MS, MINUTE_MS, utc_date
+from civiscope.functions.columns import is_filled, row_count
+from civiscope.functions.times import DAY_MS, MINUTE_MS, arrival_date, arrived_ms
 from civiscope.operators.decoding import encoded
+from civiscope.operators.frames import union_of
+from civiscope.operators.scans import Previous
 from civiscope.operators.timeline import Timeline
 from civiscope.rules import ALLOWED_DISORDER_MS, WARD_LATENESS_MS
-from civiscope.sources.history import read_device_messages, read_feed, union_of
+from civiscope.sources.history import read_device_messages, read_feed
 from civiscope.storage.tables import save_report
 
 MAX_CLOCK_AHEAD_MS = 5 * MINUTE_MS
 MAX_CLOCK_BEHIND_MS = 365 * DAY_MS
 QUARANTINE_TABLE = "clock_quarantine"
-
-_IS_FUTURE = f"event_ms > {ARRIVED_MS} + {MAX_CLOCK_AHEAD_MS}"
-_IS_ANCIENT = f"event_ms < {ARRIVED_MS} - {MAX_CLOCK_BEHIND_MS}"
-_ARRIVAL_DATE = utc_date(ARRIVED_MS)
+WHOLE_HISTORY = "ALL"
 
 # HyperLogLog with two to this power buckets has a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -30,92 +30,99 @@ def device_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Messages without a device id are scored together under the empty id.
     """
-    device = ["stream", "device_id"]
-    messages = read_device_messages(spark, data_dir).select("*", *named(arrived_ms=ARRIVED_MS))
+    messages = read_device_messages(spark, data_dir).withColumn("arrived_ms", arrived_ms())
     return (
         Timeline.of(messages, ["device_id", "stream"], ["arrived_ms", "msg_id"])
-        .previous(previous_ms="arrived_ms")
-        .rows.groupBy(*device)
+        .scan(previous_ms=Previous("arrived_ms"))
+        .rows.groupBy("stream", "device_id")
         .agg(
-            *named(
-                messages="count(*)",
-                invalid="count_if(NOT is_valid)",
-                repeats="count(event_ms) - count(DISTINCT event_ms)",
-                last_arrival="max(arrived_at)",
-                longest_gap_ms="max(arrived_ms - previous_ms)",
-            )
+            row_count().alias("messages"),
+            F.count_if(~F.col("is_valid")).alias("invalid"),
+            (F.count("event_ms") - F.count_distinct("event_ms")).alias("repeats"),
+            F.max("arrived_at").alias("last_arrival"),
+            F.max(F.col("arrived_ms") - F.col("previous_ms")).alias("longest_gap_ms"),
         )
     )
 
 
+def _clock_fault() -> Column:
+    """``FUTURE`` or ``ANCIENT``; null for a plausible or missing clock value."""
+    event_ms, received_ms = F.col("event_ms"), arrived_ms()
+    is_ahead = event_ms > received_ms + MAX_CLOCK_AHEAD_MS
+    is_behind = event_ms < received_ms - MAX_CLOCK_BEHIND_MS
+    return F.when(is_ahead, "FUTURE").when(is_behind, "ANCIENT")
+
+
 def clock_skew_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count, per feed and day, the clocks that run over five minutes ahead or a year behind.
 
     The offending rows are written to a quarantine table, as JSON with the reason.
     """
-    is_skewed = f"{_IS_FUTURE} OR {_IS_ANCIENT}"
+    fault = _clock_fault()
     quarantine = union_of(
         read_feed(spark, data_dir, feed)
-        .where(is_skewed)
-        .selectExpr(
+        .where(fault.isNotNull())
+        .select(
             "msg_id",
             "arrived_at",
-            f"{encoded(feed)} AS payload",
-            f"IF({_IS_FUTURE}, 'FUTURE', 'ANCIENT') AS reason",
-            f"'{feed.table}' AS stream",
+            encoded(feed).alias("payload"),
+            fault.alias("reason"),
+            F.lit(feed.table).alias("stream"),
         )
         for feed in FEEDS
     )
     save_report(quarantine, QUARANTINE_TABLE, output, "stream")
+
+    skewed_device = F.when(fault.isNotNull() & is_filled("device_id"), F.col("device_id"))
     return (
         read_device_messages(spark, data_dir)
-        .groupBy("stream", *named(arrival_date=_ARRIVAL_DATE))
+        .groupBy("stream", arrival_date())
         .agg(
-            *named(
-                messages="count(*)",
-                untimed="count_if(event_ms IS NULL)",
-                future=f"count_if({_IS_FUTURE})",
-                ancient=f"count_if({_IS_ANCIENT})",
-                max_skew_ms=f"max(try_subtract(event_ms, {ARRIVED_MS}))",
-                skewed_devices=f"count(DISTINCT IF({is_skewed}, nullif(device_id, ''), NULL))",
-            )
+            row_count().alias("messages"),
+            F.count_if(F.isnull("event_ms")).alias("untimed"),
+            F.count_if(fault == "FUTURE").alias("future"),
+            F.count_if(fault == "ANCIENT").alias("ancient"),
+            F.max(F.try_subtract("event_ms", arrived_ms())).alias("max_skew_ms"),
+            F.count_distinct(skewed_device).alias("skewed_devices"),
         )
     )
 
 
 def active_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct devices of each feed per day, and overall by merging daily sketches."""
+    periods = F.array(F.col("arrival_date").cast("string"), F.lit(WHOLE_HISTORY))
     return (
         read_device_messages(spark, data_dir)
-        .where("device_id <> ''")
-        .groupBy("stream", *named(day=_ARRIVAL_DATE))
-        .agg(*named(messages="count(*)", sketch=f"hll_sketch_agg(device_id, {_SKETCH_BITS})"))
-        .selectExpr("*", "explode(array(string(day), 'ALL')) AS period")
+        .where(is_filled("device_id"))
+        .groupBy("stream", arrival_date())
+        .agg(
+            row_count().alias("messages"),
+            F.hll_sketch_agg("device_id", _SKETCH_BITS).alias("sketch"),
+        )
+        .withColumn("period", F.explode(periods))
         .groupBy("stream", "period")
         .agg(
-            *named(
-                messages="sum(messages)", approx_devices="hll_sketch_estimate(hll_union_agg(sketch))"
-            )
+            F.sum("messages").alias("messages"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_devices"),
         )
     )
 
 
 def delivery_delay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feed's delivery delays, to judge the allowances for late data."""
-    quantiles = f"approx_percentile(delay_ms, array(0.5, 0.99, 0.999), {_QUANTILE_ACCURACY})"
+    delay_ms = F.col("delay_ms")
+    quantiles = F.approx_percentile(delay_ms, [0.5, 0.99, 0.999], _QUANTILE_ACCURACY)
     return (
         read_device_messages(spark, data_dir)
-        .where("event_ms IS NOT NULL")
-        .selectExpr("stream", f"try_subtract({ARRIVED_MS}, event_ms) AS delay_ms")
+        .where(F.isnotnull("event_ms"))
+        .withColumn("delay_ms", F.try_subtract(arrived_ms(), "event_ms"))
         .groupBy("stream")
         .agg(
-            *named(
-                messages="count(*)",
-                over_10s=f"count_if(delay_ms > {ALLOWED_DISORDER_MS})",
-                over_45min=f"count_if(delay_ms > {WARD_LATENESS_MS})",
-                p50_ms=f"{quantiles}[0]",
-                p99_ms=f"{quantiles}[1]",
-                p999_ms=f"{quantiles}[2]",
-            )
+            row_count().alias("messages"),
+            F.count_if(delay_ms > ALLOWED_DISORDER_MS).alias("over_10s"),
+            F.count_if(delay_ms > WARD_LATENESS_MS).alias("over_45min"),
+            quantiles[0].alias("p50_ms"),
+            quantiles[1].alias("p99_ms"),
+            quantiles[2].alias("p999_ms"),
         )
     )

@@ -1,41 +1,40 @@
-"""Do the hand-kept lookup tables match what the devices say?"""
+"""Whether the hand-kept lookup tables match what the devices say."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR, BUSES, TRAFFIC
-from civiscope.functions.columns import named
+from civiscope.functions.columns import ColumnOrName, as_column, is_filled
 from civiscope.functions.text import trimmed
-from civiscope.sources.history import ROUTE_SCHEDULE, ZONE_PROFILE, read_feed, read_table, union_of
+from civiscope.operators.frames import union_of
+from civiscope.sources.history import ROUTE_SCHEDULE, ZONE_PROFILE, read_table
 
 
 def unmapped_reference_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find route and zone ids that are used but not listed, or listed but never used."""
-    used = [
-        read_feed(spark, data_dir, feed).selectExpr(
-            f"'{kind}' AS kind", f"{feed.area} AS ref_id", "arrived_at"
-        )
-        for kind, feed in (("route", BUSES), ("zone", AIR), ("zone", TRAFFIC))
-    ]
-    listed = [
-        read_table(spark, data_dir, table).selectExpr(
-            f"'{kind}' AS kind", f"{ref_id} AS ref_id", "line_no"
-        )
-        for kind, table, ref_id in (
-            ("route", ROUTE_SCHEDULE, trimmed("route_id")),
-            ("zone", ZONE_PROFILE, "zone_id"),
+
+    def mentions(table: str, kind: str, ref_id: ColumnOrName, evidence: str) -> DataFrame:
+        return read_table(spark, data_dir, table).select(
+            F.lit(kind).alias("kind"), as_column(ref_id).alias("ref_id"), evidence
         )
+
+    sources = [
+        mentions(BUSES.table, "route", "route_id", "arrived_at"),
+        mentions(AIR.table, "zone", "zone_id", "arrived_at"),
+        mentions(TRAFFIC.table, "zone", "zone_id", "arrived_at"),
+        mentions(ROUTE_SCHEDULE, "route", trimmed("route_id"), "line_no"),
+        mentions(ZONE_PROFILE, "zone", "zone_id", "line_no"),
     ]
+    messages, listed_lines = F.count("arrived_at"), F.count("line_no")
     return (
-        union_of(used + listed)
-        .where("ref_id <> ''")
+        union_of(sources)
+        .where(is_filled("ref_id"))
         .groupBy("kind", "ref_id")
         .agg(
-            *named(
-                problem="IF(count(line_no) = 0, 'UNMAPPED', 'UNUSED')",
-                messages="count(arrived_at)",
-                listed_lines="count(line_no)",
-                last_arrival="max(arrived_at)",
-            )
+            F.when(listed_lines == 0, "UNMAPPED").when(messages == 0, "UNUSED").alias("problem"),
+            messages.alias("messages"),
+            listed_lines.alias("listed_lines"),
+            F.max("arrived_at").alias("last_arrival"),
         )
-        .where("messages = 0 OR listed_lines = 0")
+        .where(F.isnotnull("problem"))
     )

@@ -2,32 +2,33 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.concurrency import concurrently
 from civiscope.feeds import DEAD_LETTER_RETENTION_DAYS, FEEDS
-from civiscope.functions.columns import named
-from civiscope.functions.times import ARRIVED_MS, DAY_MS, utc_date
-from civiscope.sources.history import DEAD_LETTERS, read_table, union_of
+from civiscope.functions.columns import row_count
+from civiscope.functions.times import EPOCH, arrival_date
+from civiscope.operators.frames import union_of
+from civiscope.sources.history import DEAD_LETTERS, read_table
 from civiscope.storage import files
-from civiscope.storage.tables import PartitionedTable
-from civiscope.storage.workspace import OwnFolder, materialize, output_folder
+from civiscope.storage.tables import Layout, PartitionedTable
+from civiscope.storage.workspace import OwnFolder, output_folder
 
 RETENTION_DAYS = {feed.table: feed.retention_days for feed in FEEDS} | {
     DEAD_LETTERS: DEAD_LETTER_RETENTION_DAYS
 }
 
 _DATE_PREFIX = "arrival_date="
-_EPOCH = date(1970, 1, 1)
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
-def _is_kept(cutoff_ms: int) -> str:
-    return f"arrived_at >= timestamp_millis({cutoff_ms})"
+def _is_kept(cutoff: datetime) -> Column:
+    return F.col("arrived_at") >= cutoff
 
 
 class RetainedCopy:
@@ -37,34 +38,35 @@ class RetainedCopy:
     """
 
     def __init__(self, store: OwnFolder, stream: str, rows: DataFrame):
-        dated = rows.select("*", *named(arrival_date=utc_date(ARRIVED_MS)))
+        dated = rows.select("*", arrival_date())
+        path = f"{store.path}/{stream}"
         self._store, self._stream = store, stream
-        self.table = PartitionedTable.like(dated, f"{store.path}/{stream}", "arrival_date")
+        self.table = PartitionedTable.like(dated, path, "arrival_date", layout=Layout.AS_READ)
         self.table.append(dated)
 
-    def purge(self, cutoff_ms: int) -> None:
+    def purge(self, cutoff: datetime) -> None:
         """Remove rows that arrived before the cutoff. An interrupted purge can be repeated.
 
         Expired dates are dropped as whole folders without being read. Only the date that holds
         the cutoff is rewritten, and only while it has expired rows.
         """
         self.table.finish_swaps()
-        cutoff_date = _EPOCH + timedelta(days=cutoff_ms // DAY_MS)
-        border = self.table.read().where(f"arrival_date = DATE '{cutoff_date}'")
-        kept, total = border.selectExpr(f"count_if({_is_kept(cutoff_ms)})", "count(*)").first()
+        border = self.table.read().where(F.col("arrival_date") == cutoff.date())
+        kept, total = border.agg(F.count_if(_is_kept(cutoff)), row_count()).first()
         if 0 < kept < total:
-            self.table.rewrite_partitions(border.where(_is_kept(cutoff_ms)))
-        first_kept = cutoff_date if kept else cutoff_date + timedelta(days=1)
+            self.table.rewrite_partitions(border.where(_is_kept(cutoff)))
+        first_kept = cutoff.date() + timedelta(days=0 if kept else 1)
         for folder in files.matching(self.table.spark, f"{self.table.path}/{_DATE_PREFIX}*"):
             if files.name_of(folder) < f"{_DATE_PREFIX}{first_kept}":
                 self._store.remove(f"{self._stream}/{files.name_of(folder)}")
 
 
-def _cutoffs(streams: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Each stream's cutoff, counted back from the latest arrival in any of them."""
+def _cutoffs(streams: Mapping[str, DataFrame]) -> dict[str, datetime]:
+    """Each stream's cutoff in UTC, counted back from the latest arrival in any of them."""
     arrivals = union_of(rows.select("arrived_at") for rows in streams.values())
-    now_ms = arrivals.selectExpr("unix_millis(max(arrived_at))").first()[0] or 0
-    return {stream: now_ms - RETENTION_DAYS[stream] * DAY_MS for stream in streams}
+    latest_us = arrivals.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+    now = EPOCH + timedelta(microseconds=latest_us or 0)
+    return {stream: now - timedelta(days=RETENTION_DAYS[stream]) for stream in streams}
 
 
 def retention_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,16 +84,14 @@ def retention_purge(spark: SparkSession, data_dir: str, output: str | None = Non
 
     concurrently(spark, *(partial(retain, stream) for stream in streams))
     files.write_text(spark, f"{store.path}/_SUCCESS", "")
-    log.info("The retained copy is in %s", store.path)
+    logger.info("The retained copy is in %s", store.path)
 
     verdicts = union_of(
-        rows.selectExpr(
-            f"'{stream}' AS stream",
-            f"{utc_date(ARRIVED_MS)} AS arrival_date",
-            f"{_is_kept(cutoffs[stream])} AS kept",
+        rows.select(
+            F.lit(stream).alias("stream"), arrival_date(), _is_kept(cutoffs[stream]).alias("kept")
         )
         for stream, rows in streams.items()
     )
     return verdicts.groupBy("stream", "arrival_date").agg(
-        *named(kept_rows="count_if(kept)", purged_rows="count_if(NOT kept)")
+        F.count_if("kept").alias("kept_rows"), F.count_if(~F.col("kept")).alias("purged_rows")
     )

@@ -1,38 +1,42 @@
 """Air emergencies: readings above the emergency level, with close ones folded into the latest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR
-from civiscope.functions.columns import named
+from civiscope.functions.columns import row_count
 from civiscope.operators.joins import as_of_join
 from civiscope.operators.ranking import last_arrival
 from civiscope.rules import EMERGENCY_AQI, EMERGENCY_DEADLINE_MS, EMERGENCY_DUE_MS
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
-IS_BREACH = f"aqi > {EMERGENCY_AQI}"
 BREACH_KEY = ["sensor_id", "event_ms"]
 BREACH_COLUMNS = [*BREACH_KEY, "zone_id", "aqi", "msg_id"]
 
 
+def breaches_in(readings: DataFrame) -> DataFrame:
+    return readings.where(F.col("aqi") > EMERGENCY_AQI).select(*BREACH_COLUMNS)
+
+
 def distinct_breaches(readings: DataFrame) -> DataFrame:
-    """The breaches among valid readings; the last arrival stands for its sensor and time."""
-    return materialize(last_arrival(readings.where(IS_BREACH).select(*BREACH_COLUMNS), BREACH_KEY))
+    """The breaches among valid readings. The last arrival stands for its sensor and time."""
+    return materialize(last_arrival(breaches_in(readings), BREACH_KEY))
 
 
-def emergencies(breaches: DataFrame, deadline_fires: str = "true") -> DataFrame:
+def emergencies(breaches: DataFrame, firing: DataFrame | None = None) -> DataFrame:
     """The breaches that are their sensor's latest when the deadline of some breach passes.
 
     ``breaches`` counts the deadlines that chose a row, and ``due_ms`` is when the first of their
-    alerts was due. ``deadline_fires`` limits which breaches' deadlines are considered.
+    alerts was due. ``firing`` names the breaches whose deadlines pass; by default all do.
     """
-    deadlines = breaches.where(deadline_fires).select(*BREACH_KEY, "msg_id")
-    at_deadline = f"event_ms + {EMERGENCY_DEADLINE_MS}"
+    deadlines = (breaches if firing is None else firing).select(*BREACH_KEY, "msg_id")
+    deadline_ms = F.col("event_ms") + EMERGENCY_DEADLINE_MS
     return (
-        as_of_join(deadlines, breaches.select(*BREACH_COLUMNS), ["sensor_id"], at_deadline, "latest")
-        .selectExpr("latest.*", f"event_ms + {EMERGENCY_DUE_MS} AS due_ms")
-        .groupBy(*BREACH_COLUMNS)
-        .agg(*named(due_ms="min(due_ms)", breaches="count(*)"))
+        as_of_join(deadlines, breaches, ["sensor_id"], deadline_ms, "latest")
+        .select("latest.*", (F.col("event_ms") + EMERGENCY_DUE_MS).alias("due_ms"))
+        .groupBy(*breaches.columns)
+        .agg(F.min("due_ms").alias("due_ms"), row_count().alias("breaches"))
     )
 
 

@@ -1,9 +1,8 @@
 """The alert record that all detectors share, and each detector's wording."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from civiscope.functions.columns import literal, named
-from civiscope.functions.text import filled_in
 from civiscope.rules import GRIDLOCK_CYCLES, LONG_WAIT_SEC
 
 GRIDLOCK = "TRAFFIC_GRIDLOCK"
@@ -11,40 +10,40 @@ AIR_EMERGENCY = "AQI_EMERGENCY"
 BUNCHING = "BUS_BUNCHING"
 
 
-def _alerts(
-    rows: DataFrame, ids: list[str], alert_type: str, severity: str, location: str, message: str
-) -> DataFrame:
-    return rows.select(
-        *ids,
-        *named(alert_type=literal(alert_type), severity=literal(severity)),
-        "event_ms",
-        *named(location=location, message=message),
-    )
+def _alert(alert_type: str, severity: str, location: Column, message: Column) -> list[Column]:
+    return [
+        F.lit(alert_type).alias("alert_type"),
+        F.lit(severity).alias("severity"),
+        F.col("event_ms"),
+        location.alias("location"),
+        message.alias("message"),
+    ]
 
 
 def gridlock_alerts(reports: DataFrame) -> DataFrame:
-    location = filled_in("Junction {} ({})", "junction_id", "zone_id")
-    message = filled_in(
-        f"Junction {{}} has exceeded {LONG_WAIT_SEC} seconds average wait "
+    location = F.format_string("Junction %s (%s)", "junction_id", "zone_id")
+    message = F.format_string(
+        f"Junction %s has exceeded {LONG_WAIT_SEC} seconds average wait "
         f"for {GRIDLOCK_CYCLES} consecutive cycles.",
         "junction_id",
     )
-    return _alerts(reports, ["msg_id"], GRIDLOCK, "CRITICAL", location, message)
+    return reports.select("msg_id", *_alert(GRIDLOCK, "CRITICAL", location, message))
 
 
 def emergency_alerts(breaches: DataFrame) -> DataFrame:
-    location = filled_in("{} / {}", "zone_id", "sensor_id")
-    message = filled_in("Air quality emergency detected in {}: AQI {}.", "zone_id", "aqi")
-    return _alerts(breaches, ["msg_id"], AIR_EMERGENCY, "CRITICAL", location, message)
+    location = F.format_string("%s / %s", "zone_id", "sensor_id")
+    message = F.format_string("Air quality emergency detected in %s: AQI %d.", "zone_id", "aqi")
+    return breaches.select("msg_id", *_alert(AIR_EMERGENCY, "CRITICAL", location, message))
 
 
-def bunching_alerts(observations: DataFrame) -> DataFrame:
-    location = filled_in("Route {}", "route_id")
-    message = filled_in(
-        "Bus bunching detected on route {} between {} and {} with no more than {}m separation.",
+def bunching_alerts(sightings: DataFrame) -> DataFrame:
+    location = F.format_string("Route %s", "route_id")
+    message = F.format_string(
+        "Bus bunching detected on route %s between %s and %s with no more than %.1fm separation.",
         "route_id",
         "bus_id",
         "other_bus_id",
-        "format_string('%.1f', distance_m)",
+        "distance_m",
     )
-    return _alerts(observations, ["msg_id", "other_bus_id"], BUNCHING, "WARNING", location, message)
+    alert = _alert(BUNCHING, "WARNING", location, message)
+    return sightings.select("msg_id", "other_bus_id", *alert)

@@ -1,33 +1,104 @@
-"""Bus bunching: two buses of a route that stay within 200 metres for five minutes."""
+"""Bus bunching: two buses of a route that stay within 200 metres for five minutes.
+
+A pair's *spell* runs from a close sighting until the two are sighted apart. Only close sightings
+are searched for. Each knows both buses' next fixes, and so whether the pair parts right after it.
+Where those are too far apart in time to compare, the pair is out of sight, and that pair alone is
+watched until it is close again. The work thus follows the close sightings, not all pairs of buses.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
-from civiscope.operators.ranking import last_arrival
+from civiscope.functions.columns import is_true
+from civiscope.functions.geo import distance_m, place
+from civiscope.operators.frames import union_of
+from civiscope.operators.scans import Following, RunningSum
 from civiscope.operators.spacing import spaced_rows
 from civiscope.operators.timeline import Timeline
-from civiscope.plans.incidents import bus_pairs
+from civiscope.plans.incidents.bus_pairs import RouteTracks, is_fresh
 from civiscope.rules import BUNCHING_MS, NEAR_M
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
-IS_ALERT = "since_ms IS NOT NULL"
-SPELL_COLUMNS = ["pair", "spell", "msg_id", "event_ms", "is_a", "distance_m"]
+PAIR_KEY = ["route_id", "bus_a", "bus_b"]
+
+
+def _close_sightings(tracks: RouteTracks) -> DataFrame:
+    """Close sightings, and whether the pair then ``parts`` or goes ``out_of_sight``."""
+    a_moves_first = F.col("a.until") < F.col("b.until")
+    a_now, b_now = (F.struct(f"{bus}.event_ms", f"{bus}.lat", f"{bus}.lon") for bus in "ab")
+    stay_in_sight = is_fresh("a_then", "b_then")
+    end_up_apart = distance_m(place("a_then"), place("b_then")) >= NEAR_M
+    return (
+        tracks.sightings_within(NEAR_M)
+        .withColumn("a_then", F.when(a_moves_first, F.col("a.next")).otherwise(a_now))
+        .withColumn("b_then", F.when(a_moves_first, b_now).otherwise(F.col("b.next")))
+        .select(
+            "route_id",
+            F.least("a.bus_id", "b.bus_id").alias("bus_a"),
+            F.greatest("a.bus_id", "b.bus_id").alias("bus_b"),
+            "a.seq",
+            "a.msg_id",
+            "a.event_ms",
+            (F.col("a.bus_id") < F.col("b.bus_id")).alias("is_by_a"),
+            "distance_m",
+            is_true(stay_in_sight & end_up_apart).alias("parts"),
+            is_true(~stay_in_sight).alias("out_of_sight"),
+        )
+    )
 
 
-def near_spells(observations: Timeline) -> Timeline:
-    """Keep the close observations of each pair. Seeing the two apart starts a new ``spell``."""
-    is_apart = f"coalesce(distance_m >= {NEAR_M}, false)"
-    return observations.running_sum(spell=f"int({is_apart})").where(f"NOT {is_apart}")
+def _partings_out_of_sight(tracks: RouteTracks, close: Timeline) -> DataFrame:
+    """Any sighting between two consecutive close ones shows the pair apart."""
+    watches = (
+        close.scan(before=Following("seq"))
+        .rows.where("out_of_sight")
+        .select(*PAIR_KEY, F.col("seq").alias("after"), "before")
+    )
+    return tracks.sightings_during(watches).select(*PAIR_KEY, "a.seq", F.lit(True).alias("parts"))
 
 
-def timer_starts(spells: Timeline) -> DataFrame:
-    """The observations that start a spell's five-minute timer: its first one and each alert.
+def timer_starts(tracks: RouteTracks, running: DataFrame | None = None) -> DataFrame:
+    """The sightings that start a pair's five-minute timer: a spell's first one, and each alert.
 
-    Alerts are those with a ``since_ms``, the time at which the expired timer had started.
+    ``running`` holds the timers that were already running, as given by :func:`running_timers`.
     """
-    rows = spells.rows.select(*SPELL_COLUMNS)
-    return spaced_rows(rows, ["pair", "spell"], spells.order, BUNCHING_MS, spells.hot)
+    sightings = _close_sightings(tracks)
+    if running is not None:
+        resumed = {"seq": F.lit(0), "parts": F.lit(False), "out_of_sight": F.lit(True)}
+        sightings = union_of([sightings, running.withColumns(resumed)])
+    close = Timeline.of(materialize(sightings), PAIR_KEY, ["seq"])
+
+    history = union_of([close.rows, _partings_out_of_sight(tracks, close)])
+    history = history.withColumn("backwards", -F.col("seq"))
+    if close.hot:
+        history = materialize(history)
+    # Spells are counted from the end, so that the one still under way is number 0.
+    spells = (
+        Timeline.of(history, PAIR_KEY, ["backwards"], close.hot)
+        .scan(spell=RunningSum(F.col("parts").cast("int")))
+        .rows.where(F.isnotnull("event_ms"))
+        .drop("backwards", "parts", "out_of_sight")
+    )
+    return spaced_rows(spells, [*PAIR_KEY, "spell"], "seq", BUNCHING_MS, close.hot)
+
+
+def alerting(starts: DataFrame) -> DataFrame:
+    """The timer starts that are alerts. ``since_ms`` is when the expired timer had started."""
+    bus_a, bus_b, is_by_a = F.col("bus_a"), F.col("bus_b"), F.col("is_by_a")
+    return starts.where(F.isnotnull("since_ms")).withColumns(
+        {
+            "bus_id": F.when(is_by_a, bus_a).otherwise(bus_b),
+            "other_bus_id": F.when(is_by_a, bus_b).otherwise(bus_a),
+        }
+    )
+
+
+def running_timers(starts: DataFrame) -> DataFrame:
+    """The pairs that have not parted, with the ``event_ms`` at which their timer last started."""
+    ongoing = starts.where(F.col("spell") == 0)
+    return ongoing.groupBy(*PAIR_KEY).agg(F.max("event_ms").alias("event_ms"))
 
 
 def bus_bunching_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +106,7 @@ def bus_bunching_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pair alerts every five minutes for as long as it is not seen apart, even across silences.
     """
-    valid = read_valid(spark, data_dir, BUSES).select(*bus_pairs.FIX_COLUMNS)
-    fixes = materialize(last_arrival(valid, ["event_ms", "bus_id", "route_id"]))
-    pairs = bus_pairs.numbered_pairs(bus_pairs.meetings(fixes, "event_ms", NEAR_M))
-    pair_fixes = bus_pairs.fixes_of_pairs(fixes, pairs, "event_ms")
-    seen = bus_pairs.observations(pair_fixes, ["event_ms", "msg_id"]).where(bus_pairs.IS_FRESH)
-    alerts = timer_starts(near_spells(seen)).where(IS_ALERT)
-    return bus_pairs.with_bus_ids(alerts, pairs).select(
+    tracks = RouteTracks.in_event_order(read_valid(spark, data_dir, BUSES))
+    return alerting(timer_starts(tracks)).select(
         "route_id", "bus_id", "other_bus_id", "event_ms", "since_ms", "distance_m"
     )

@@ -1,95 +1,154 @@
 """What each bus fix sees of the other buses on its route.
 
-Fixes are never joined with fixes. Each bus's track is first reduced to a few boxes in time, and
-optionally space, and only buses whose boxes meet become a pair. The fixes of a pair's two buses
-are then merged into one timeline, in which each looks back at the other's latest. The work is
-therefore linear in the reporting rate, and a busy route is spread over its pairs.
+A fix *stands* as its bus's known position until that bus's next fix. A *sighting* is a fix together
+with another bus's standing fix. To find sightings, a route's fixes are numbered and cut into blocks
+of a few fixes per bus, and a standing fix is copied to the blocks that it lasts into. Joining
+within blocks keeps the work per fix independent of how often buses report, and spreads a busy
+route over all tasks.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import named
-from civiscope.functions.geo import distance_m, earth_centred
-from civiscope.functions.times import HOUR_MS
-from civiscope.operators.proximity import Axis, neighbouring_boxes
+from civiscope.functions.columns import ColumnOrName, as_column, quotient, row_count
+from civiscope.functions.geo import distance_m, place
+from civiscope.operators.frames import join_summary
+from civiscope.operators.proximity import near_pairs
+from civiscope.operators.scans import Following, RowNumber
+from civiscope.operators.skew import HotKeys
 from civiscope.operators.timeline import Timeline
 from civiscope.rules import NEAR_M, STALE_POSITION_MS
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
-PAIR_KEY = ["route_id", "bus_a", "bus_b"]
 FIX_COLUMNS = ["route_id", "bus_id", "msg_id", "event_ms", "lat", "lon"]
-IS_FRESH = f"abs(fix_a.event_ms - fix_b.event_ms) <= {STALE_POSITION_MS}"
 
-_BOX_MS = 2 * HOUR_MS
-_BOX_M = 2_000
+_BLOCK_FIXES_PER_BUS = 3
+_BLOCK = ["block", "route_id"]
+_DETAILS = ["bus_id", "msg_id", "event_ms", "lat", "lon", "seq", "until", "next"]
 
 
-def meetings(fixes: DataFrame, position: str, within_m: int | None = None) -> DataFrame:
-    """Occasions on which two buses of a route may be fresh to each other, and ``within_m``.
+def is_fresh(first: str, second: str) -> Column:
+    """Whether the fixes in two struct columns are close enough in time to be compared."""
+    return F.abs(F.col(f"{first}.event_ms") - F.col(f"{second}.event_ms")) <= STALE_POSITION_MS
 
-    ``since`` and ``until`` bound the ``position`` column of the fixes involved.
-    """
-    coordinates = {"t": "event_ms"} | (earth_centred() if within_m else {})
-    grid = {name: (within_m, _BOX_M) for name in coordinates} | {"t": (STALE_POSITION_MS, _BOX_MS)}
-    axes = {name: Axis(f"min_{name}", f"max_{name}", *grid[name]) for name in coordinates}
-    extent = {f"{end}_{name}": f"{end}({name})" for name in axes for end in ("min", "max")}
-    cells = {f"cell_{name}": axis.cell(name) for name, axis in axes.items()}
-    boxes = materialize(
-        fixes.select("*", *named(**coordinates))
-        .groupBy("route_id", "bus_id", *named(**cells))
-        .agg(*named(since=f"min({position})", until=f"max({position})", **extent))
-        .drop(*cells)
-    )
-    return (
-        neighbouring_boxes(boxes, boxes, ["route_id"], list(axes.values()))
-        .where("a.bus_id < b.bus_id")
-        .selectExpr(
-            "route_id",
-            "a.bus_id AS bus_a",
-            "b.bus_id AS bus_b",
-            "least(a.since, b.since) AS since",
-            "greatest(a.until, b.until) AS until",
-        )
-    )
 
+def _is_sighting() -> Column:
+    seq = F.col("a.seq")
+    return (seq > F.col("b.seq")) & (seq < F.col("b.until")) & is_fresh("a", "b")
 
-def numbered_pairs(occasions: DataFrame) -> DataFrame:
-    """One row per ``pair`` of buses, spanning all its meetings. Materializing pins the numbers."""
-    spans = occasions.groupBy(*PAIR_KEY).agg(*named(since="min(since)", until="max(until)"))
-    return materialize(spans.selectExpr("*", "monotonically_increasing_id() AS pair"))
 
+def _in_blocks_between(rows: DataFrame, after: ColumnOrName, before: ColumnOrName) -> DataFrame:
+    """Copy each row to every ``block`` that holds a fix number strictly between two others."""
+    first, last, size = as_column(after) + 1, as_column(before) - 1, F.col("block_size")
+    blocks = F.sequence(quotient(first, size), quotient(last, size))
+    return rows.where(first <= last).withColumn("block", F.explode(blocks))
 
-def fixes_of_pairs(fixes: DataFrame, pairs: DataFrame, position: str) -> DataFrame:
-    """Each pair's fixes within its span. ``pair`` and ``is_a`` stand in for the text ids."""
-    members = pairs.selectExpr(
-        "route_id", "pair", "since", "until", "stack(2, bus_a, true, bus_b, false) AS (bus_id, is_a)"
-    )
-    return (
-        fixes.join(members, ["route_id", "bus_id"])
-        .where(f"{position} >= since AND {position} <= until")
-        .drop("route_id", "bus_id", "since", "until")
-    )
 
+@dataclass(frozen=True)
+class RouteTracks:
+    """Fixes numbered by ``seq`` within their route, each standing ``until`` a later number.
 
-def observations(pair_fixes: DataFrame, order: Sequence[str]) -> Timeline:
-    """Add both buses' latest fixes, ``fix_a`` and ``fix_b``, and the ``distance_m`` between."""
-    fix = "struct(msg_id, event_ms, lat, lon)"
-    return (
-        Timeline.of(pair_fixes, ["pair"], order)
-        .carry_forward(fix_a=f"IF(is_a, {fix}, NULL)", fix_b=f"IF(NOT is_a, {fix}, NULL)")
-        .with_columns(distance_m=distance_m("fix_a", "fix_b"))
-    )
+    ``next`` is the same bus's next fix on the route, if any. Sightings come as ``route_id`` with
+    the fix in struct ``a`` and the other bus's standing fix in struct ``b``. Only fresh sightings
+    are given, and only by fixes that ``observe``; the others merely stand.
+    """
+
+    fixes: DataFrame
+    observe: Column
+
+    @classmethod
+    def in_arrival_order(cls, fixes: DataFrame, known: DataFrame | None = None) -> "RouteTracks":
+        """Order fixes as a live job meets them, after the positions already ``known`` to it."""
+        arrived = fixes.select(*FIX_COLUMNS, F.lit(1).alias("is_new"))
+        if known is not None:
+            arrived = arrived.unionByName(known.withColumn("is_new", F.lit(0)))
+        by_bus = cls._numbered(arrived, ["is_new", "msg_id"])
+        return cls(cls._linked(by_bus, arrived), F.col("is_new") == 1)
+
+    @classmethod
+    def in_event_order(cls, fixes: DataFrame) -> "RouteTracks":
+        """Order fixes by their own time, counting only the last arrival for a bus and time."""
+        by_bus = (
+            cls._numbered(fixes.select(*FIX_COLUMNS), ["event_ms", "msg_id"])
+            .scan(next_ms=Following("event_ms"))
+            .where(~F.col("event_ms").eqNullSafe(F.col("next_ms")))
+        )
+        return cls(cls._linked(by_bus, fixes), F.lit(True))
+
+    @staticmethod
+    def _numbered(fixes: DataFrame, order: Sequence[str]) -> Timeline:
+        bus = ["route_id", "bus_id"]
+        routes = Timeline.of(fixes, ["route_id"], order).scan(seq=RowNumber())
+        hot_buses = HotKeys.find(fixes, bus) if routes.hot else routes.hot
+        numbered = materialize(routes.rows) if hot_buses else routes.rows
+        return Timeline.of(numbered, bus, ["seq"], hot_buses)
+
+    @staticmethod
+    def _linked(by_bus: Timeline, fixes: DataFrame) -> DataFrame:
+        routes = fixes.groupBy("route_id").agg(
+            (row_count() + 1).alias("end_seq"),
+            (F.count_distinct("bus_id") * _BLOCK_FIXES_PER_BUS).alias("block_size"),
+        )
+        linked = by_bus.scan(
+            until=Following("seq"), next=Following(F.struct("event_ms", "lat", "lon"))
+        )
+        return materialize(
+            join_summary(linked.rows, routes, ["route_id"]).withColumns(
+                {
+                    "until": F.coalesce("until", "end_seq"),
+                    "block": quotient("seq", F.col("block_size")),
+                }
+            )
+        )
 
+    def last_positions(self) -> DataFrame:
+        return self.fixes.where(F.isnull("next")).select(*FIX_COLUMNS)
+
+    def sightings(self) -> DataFrame:
+        """Every sighting, at any distance."""
+        observers = self._observers().select(*_BLOCK, F.struct(*_DETAILS).alias("a"))
+        standing = self._standing().select(*_BLOCK, F.struct(*_DETAILS).alias("b"))
+        return observers.join(standing, _BLOCK).where(_is_sighting())
+
+    def sightings_within(self, radius_m: int) -> DataFrame:
+        """The close sightings, with ``distance_m``. Buses far apart are never compared."""
+        return near_pairs(self._observers(), self._standing(), _BLOCK, radius_m, _is_sighting())
+
+    def sightings_during(self, watches: DataFrame) -> DataFrame:
+        """The sightings between ``bus_a`` and ``bus_b`` of each watch, with the watch's columns.
+
+        A watch covers the fix numbers ``after`` one and ``before`` another, or to the end if null.
+        """
+        routes = self.fixes.where(F.isnull("next")).select("route_id", "block_size", "end_seq")
+        sized = join_summary(watches, routes.distinct(), ["route_id"])
+        watched = (
+            _in_blocks_between(sized, "after", F.coalesce("before", "end_seq"))
+            .withColumn("bus_id", F.explode(F.array("bus_a", "bus_b")))
+            .withColumn("other_bus_id", F.coalesce(F.nullif("bus_a", "bus_id"), "bus_b"))
+        )
+        details = F.struct(*_DETAILS)
+        observers = self._observers().select(*_BLOCK, "bus_id", details.alias("a"))
+        standing = self._standing().select(
+            *_BLOCK, F.col("bus_id").alias("other_bus_id"), details.alias("b")
+        )
+        seq = F.col("a.seq")
+        return (
+            observers.join(watched, [*_BLOCK, "bus_id"])
+            .where((seq > F.col("after")) & (seq < F.coalesce("before", "end_seq")))
+            .join(standing, [*_BLOCK, "other_bus_id"])
+            .where(_is_sighting())
+        )
 
-def with_bus_ids(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add the pair's ids, the observing ``bus_id`` and the ``other_bus_id``."""
-    return rows.join(pairs.select("pair", *PAIR_KEY), "pair").selectExpr(
-        "*", "IF(is_a, bus_a, bus_b) AS bus_id", "IF(is_a, bus_b, bus_a) AS other_bus_id"
-    )
+    def _observers(self) -> DataFrame:
+        return self.fixes.where(self.observe).select(*_BLOCK, *_DETAILS)
+
+    def _standing(self) -> DataFrame:
+        return _in_blocks_between(self.fixes, "seq", "until").select(*_BLOCK, *_DETAILS)
 
 
 def bus_pair_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,17 +156,16 @@ def bus_pair_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     "Last known" follows arrival order. A position over ten minutes apart in time gives no row.
     """
-    fixes = read_valid(spark, data_dir, BUSES).select(*FIX_COLUMNS)
-    pairs = numbered_pairs(meetings(fixes, "msg_id"))
-    seen = observations(fixes_of_pairs(fixes, pairs, "msg_id"), ["msg_id"]).where(IS_FRESH)
-    return with_bus_ids(seen.with_columns(other="IF(is_a, fix_b, fix_a)").rows, pairs).selectExpr(
-        "msg_id",
-        "other_bus_id",
+    tracks = RouteTracks.in_arrival_order(read_valid(spark, data_dir, BUSES))
+    ids = "a.bus_id", "b.bus_id"
+    observations = tracks.sightings().select(
+        "a.msg_id",
+        F.col("b.bus_id").alias("other_bus_id"),
         "route_id",
-        "bus_id",
-        "other.msg_id AS other_msg_id",
-        "concat(bus_a, '_', bus_b) AS pair_key",
-        "event_ms - other.event_ms AS age_ms",
-        "distance_m",
-        f"distance_m < {NEAR_M} AS is_near",
+        "a.bus_id",
+        F.col("b.msg_id").alias("other_msg_id"),
+        F.concat_ws("_", F.least(*ids), F.greatest(*ids)).alias("pair_key"),
+        (F.col("a.event_ms") - F.col("b.event_ms")).alias("age_ms"),
+        distance_m(place("a"), place("b")).alias("distance_m"),
     )
+    return observations.withColumn("is_near", F.col("distance_m") < NEAR_M)

@@ -1,47 +1,52 @@
 """Gridlock: every third consecutive long wait at a junction."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import TRAFFIC
-from civiscope.functions.columns import named
+from civiscope.functions.columns import quotient, row_count
+from civiscope.operators.scans import RunningMax, RunningSum
 from civiscope.operators.timeline import Timeline
-from civiscope.plans.traffic.junctions import IS_LONG_WAIT
+from civiscope.plans.traffic.junctions import is_long_wait
 from civiscope.rules import GRIDLOCK_CYCLES
 from civiscope.sources.history import read_valid
 
-RAISES_ALERT = f"streak > 0 AND streak % {GRIDLOCK_CYCLES} = 0"
 
-
-def _with_streaks(reports: Timeline) -> Timeline:
+def with_streaks(reports: Timeline) -> DataFrame:
     """Add ``streak``, the long waits in a row up to each report, and a number for its ``run``."""
+    long_waits = F.col("long_waits")
     return (
-        reports.running_sum(long_waits=f"IF({IS_LONG_WAIT}, 1, 0)")
-        .running_max(run=f"IF({IS_LONG_WAIT}, 0, long_waits)")
-        .with_columns(streak="long_waits - run")
+        reports.scan(long_waits=RunningSum(is_long_wait().cast("int")))
+        .scan(run=RunningMax(F.when(is_long_wait(), 0).otherwise(long_waits)))
+        .rows.withColumn("streak", long_waits - F.col("run"))
     )
 
 
-def streaks_by_arrival(reports: DataFrame) -> Timeline:
-    """Valid reports with their ``streak`` in arrival order, as a live detector counts it."""
-    return _with_streaks(Timeline.of(reports, ["junction_id"], ["msg_id"]))
+def in_arrival_order(reports: DataFrame) -> Timeline:
+    """Each junction's valid reports as a live detector meets them."""
+    return Timeline.of(reports, ["junction_id"], ["msg_id"])
+
+
+def raises_alert() -> Column:
+    streak = F.col("streak")
+    return (streak > 0) & (streak % GRIDLOCK_CYCLES == 0)
 
 
 def gridlock_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find gridlocks in the stored history in true event order, free of resends and delays."""
     reports = Timeline.of_events(read_valid(spark, data_dir, TRAFFIC), "junction_id")
+    alert_no = quotient(F.col("streak") - 1, GRIDLOCK_CYCLES) + 1
     return (
-        _with_streaks(reports)
-        .rows.where("streak > 0")
-        .groupBy("junction_id", "run", *named(alert_no=f"int((streak - 1) div {GRIDLOCK_CYCLES} + 1)"))
+        with_streaks(reports)
+        .where(F.col("streak") > 0)
+        .groupBy("junction_id", "run", alert_no.cast("int").alias("alert_no"))
         .agg(
-            *named(
-                cycles="count(*)",
-                event_ms="max(event_ms)",
-                zone_id="max_by(zone_id, event_ms)",
-                first_ms="min(event_ms)",
-                max_wait_sec="max(avg_wait_sec)",
-            )
+            row_count().alias("cycles"),
+            F.max("event_ms").alias("event_ms"),
+            F.max_by("zone_id", "event_ms").alias("zone_id"),
+            F.min("event_ms").alias("first_ms"),
+            F.max("avg_wait_sec").alias("max_wait_sec"),
         )
-        .where(f"cycles = {GRIDLOCK_CYCLES}")
+        .where(F.col("cycles") == GRIDLOCK_CYCLES)
         .select("junction_id", "event_ms", "zone_id", "first_ms", "max_wait_sec", "alert_no")
     )

@@ -1,9 +1,10 @@
 """Incident counts for government reporting."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR, TRAFFIC
-from civiscope.functions.columns import named
+from civiscope.functions.columns import row_count
 from civiscope.functions.times import utc_date, utc_month
 from civiscope.plans.incidents import air_emergency, alerts, gridlock
 from civiscope.sources.history import read_valid
@@ -12,39 +13,39 @@ from civiscope.storage.workspace import materialize
 
 
 def _per_device_day(raised: DataFrame, alert_type: str, device: str) -> DataFrame:
-    grouping = named(
-        month_start=utc_month("event_ms"),
-        zone_id="zone_id",
-        alert_type=f"'{alert_type}'",
-        alert_date=utc_date("event_ms"),
-        device_id=device,
-    )
-    return raised.groupBy(*grouping).agg(*named(alerts="count(*)"))
+    return raised.groupBy(
+        utc_month("event_ms").alias("month_start"),
+        "zone_id",
+        F.lit(alert_type).alias("alert_type"),
+        utc_date("event_ms").alias("alert_date"),
+        F.col(device).alias("device_id"),
+    ).agg(row_count().alias("alerts"))
 
 
 def monthly_incident_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Count gridlock and air emergency alerts per zone and month by replay, stored by month."""
-    streaks = gridlock.streaks_by_arrival(read_valid(spark, data_dir, TRAFFIC)).rows
+    reports = gridlock.in_arrival_order(read_valid(spark, data_dir, TRAFFIC))
+    jams = gridlock.with_streaks(reports).where(gridlock.raises_alert())
     breaches = air_emergency.distinct_breaches(read_valid(spark, data_dir, AIR))
-    jams = _per_device_day(streaks.where(gridlock.RAISES_ALERT), alerts.GRIDLOCK, TRAFFIC.device)
-    plumes = _per_device_day(air_emergency.emergencies(breaches), alerts.AIR_EMERGENCY, AIR.device)
-    raised = materialize(jams.unionByName(plumes))
+    raised = materialize(
+        _per_device_day(jams, alerts.GRIDLOCK, TRAFFIC.device).unionByName(
+            _per_device_day(air_emergency.emergencies(breaches), alerts.AIR_EMERGENCY, AIR.device)
+        )
+    )
 
     key = ["month_start", "zone_id", "alert_type"]
     totals = raised.groupBy(*key).agg(
-        *named(alerts="sum(alerts)", devices="count(DISTINCT device_id)")
+        F.sum("alerts").alias("alerts"), F.count_distinct("device_id").alias("devices")
     )
     days = (
         raised.groupBy(*key, "alert_date")
-        .agg(*named(alerts="sum(alerts)"))
+        .agg(F.sum("alerts").alias("alerts"))
         .groupBy(*key)
         .agg(
-            *named(
-                alert_days="int(count(*))",
-                worst_date="min_by(alert_date, struct(-alerts, alert_date))",
-            )
+            row_count().cast("int").alias("alert_days"),
+            F.min_by("alert_date", F.struct(-F.col("alerts"), "alert_date")).alias("worst_date"),
         )
     )
     return save_report(totals.join(days, key), "monthly_incident_report", output, "month_start")

@@ -1,16 +1,15 @@
 """Between the JSON log and columnar history: archiving messages and replaying stored rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import FEEDS, TRAFFIC
-from civiscope.functions.columns import named
-from civiscope.functions.times import ARRIVED_MS, instant, utc_date
-from civiscope.operators.decoding import encoded, parse_payloads, typed_fields
+from civiscope.functions.times import arrival_date, instant
+from civiscope.operators.decoding import by_topic, encoded, parse_feeds, typed_columns
+from civiscope.operators.scans import RowNumber
 from civiscope.operators.timeline import Timeline
-from civiscope.operators.validation import by_topic
-from civiscope.sources.history import MESSAGE_LOG, read_valid, table_path
-from civiscope.sources.log import on_all_cores, read_log
-from civiscope.storage.tables import PartitionedTable
+from civiscope.sources.history import read_for_parsing, read_valid
+from civiscope.storage.tables import Layout, PartitionedTable
 from civiscope.storage.workspace import output_folder
 
 ARCHIVE_TABLE = "message_archive"
@@ -19,24 +18,23 @@ REPLAY_FOLDER = "traffic_replay"
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One wide typed row per message of the four feeds. Undecodable ones keep ``raw_payload``."""
-    fields = {feed.topic: typed_fields(feed) for feed in FEEDS}
-    measures = {
-        name: f"IF(topic = '{feed.topic}', {fields[feed.topic][name]}, NULL)"
+    topic = F.col("topic")
+    columns = {feed.topic: typed_columns(feed) for feed in FEEDS}
+    measures = [
+        F.when(topic == feed.topic, columns[feed.topic][name]).alias(name)
         for feed in FEEDS
         for name in feed.measures
-    }
-    return parse_payloads(messages.where(messages.topic.isin(*fields))).select(
+    ]
+    return parse_feeds(messages.where(topic.isin(*columns)), FEEDS).select(
         "msg_id",
-        "topic",
-        *named(
-            decoded="is_object",
-            device_id=by_topic("topic", FEEDS, lambda feed: fields[feed.topic][feed.device]),
-            area_id=by_topic("topic", FEEDS, lambda feed: fields[feed.topic][feed.area]),
-            event_time=by_topic("topic", FEEDS, lambda feed: instant(fields[feed.topic]["event_ms"])),
-            **measures,
-            raw_payload="IF(is_object, NULL, payload)",
-            arrival_date=utc_date(ARRIVED_MS),
-        ),
+        topic,
+        F.isnotnull("body").alias("decoded"),
+        by_topic("topic", FEEDS, lambda feed: columns[feed.topic][feed.device]).alias("device_id"),
+        by_topic("topic", FEEDS, lambda feed: columns[feed.topic][feed.area]).alias("area_id"),
+        instant("body.timestamp").alias("event_time"),
+        *measures,
+        F.when(F.isnull("body"), F.col("payload")).alias("raw_payload"),
+        arrival_date(),
     )
 
 
@@ -48,33 +46,32 @@ def message_decode_archive(
     Messages are merged in by ``msg_id``, so a repeated run adds no duplicates and keeps messages
     that the log has dropped in the meantime.
     """
-    log = table_path(data_dir, MESSAGE_LOG)
-    rows = decode_messages(on_all_cores(read_log(spark, log), log))
+    rows = decode_messages(read_for_parsing(spark, data_dir))
     path = f"{output_folder(spark, ARCHIVE_TABLE, output)}/{ARCHIVE_TABLE}"
-    archive = PartitionedTable.like(rows, path, "topic", "arrival_date")
-    archive.upsert(rows, ["msg_id"])
+    archive = PartitionedTable.like(rows, path, "topic", "arrival_date", layout=Layout.AS_READ)
+    archive.append_missing(rows, ["msg_id"])
     return archive.read().drop("raw_payload", "arrival_date")
 
 
-def traffic_replay_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def traffic_replay_encode(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Turn stored traffic reports back into keyed JSON messages that live jobs can read as a log.
 
     Reading the files in name order gives each junction's messages in ``sequence_no`` order. An
     existing replay is never overwritten.
     """
-    reports = Timeline.of(read_valid(spark, data_dir, TRAFFIC), ["junction_id"], ["msg_id"])
-    messages = (
-        reports.running_sum(sequence_no="1")
-        .rows.repartitionByRange("junction_id", "sequence_no")
-        .sortWithinPartitions("junction_id", "sequence_no")
-        .selectExpr(
-            "msg_id",
-            "junction_id AS msg_key",
-            "sequence_no",
-            f"{encoded(TRAFFIC)} AS payload",
-            f"'{TRAFFIC.topic}' AS topic",
-            "arrived_at",
-        )
+    line = Timeline.of(read_valid(spark, data_dir, TRAFFIC), ["junction_id"], ["msg_id"])
+    reports = line.scan(sequence_no=RowNumber()).rows
+    if line.hot:
+        reports = reports.repartitionByRange("junction_id", "msg_id")
+    messages = reports.sortWithinPartitions("junction_id", "msg_id").select(
+        "msg_id",
+        F.col("junction_id").alias("msg_key"),
+        "sequence_no",
+        encoded(TRAFFIC).alias("payload"),
+        F.lit(TRAFFIC.topic).alias("topic"),
+        "arrived_at",
     )
     path = f"{output_folder(spark, REPLAY_FOLDER, output)}/{REPLAY_FOLDER}"
     messages.write.parquet(path)

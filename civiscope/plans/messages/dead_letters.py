@@ -1,23 +1,17 @@
-"""Dead letters: why messages were refused, which devices sent them, and a second chance."""
+"""Dead letters: why messages were refused, which devices sent them, and when they surged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from civiscope.feeds import AIR, BUSES, FEEDS, METERS
-from civiscope.functions import json_values
-from civiscope.functions.air_index import composite_index
-from civiscope.functions.columns import literal, named
-from civiscope.functions.times import ARRIVED_MS, HOUR_MS, instant, period_no
-from civiscope.operators.decoding import parse_payloads
-from civiscope.operators.ranking import first
-from civiscope.operators.validation import by_topic, failures
-from civiscope.rules import SUB_INDEX_FACTORS
-from civiscope.sources.history import DEAD_LETTERS, table_path
-from civiscope.sources.log import read_log
-from civiscope.storage.topics import TopicFolders
-from civiscope.storage.workspace import materialize, output_folder
+from civiscope.feeds import AIR, BUSES, METERS
+from civiscope.functions.columns import row_count
+from civiscope.functions.times import HOUR_MS, arrived_ms, period_no
+from civiscope.operators.decoding import object_type, parse_payloads
+from civiscope.sources.history import DEAD_LETTERS, read_table
 
 UNKNOWN_REASON = "Unknown validation failure"
-QUARANTINE_TOPIC = "dlq_quarantine"
+UNKNOWN_DEVICE = "Unknown"
+UNKNOWN_TOPIC = "unknown"
 
 # Report categories and the words in a reason that select them. The first match wins.
 CATEGORIES = {
@@ -33,161 +27,80 @@ MIN_BURST_LETTERS = 5
 BURST_FACTOR = 3
 BURST_BASELINE_HOURS = 24
 
-_REASON = f"coalesce({json_values.field_text('document', 'error_reason')}, '{UNKNOWN_REASON}')"
-_SOURCE_TOPIC = json_values.field_text("document", "source_topic")
 
-
-def _read_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(spark, table_path(data_dir, DEAD_LETTERS))
-
-
-def _once_each(letters: DataFrame) -> DataFrame:
-    """Delivery is at least once, and rows that share a ``msg_id`` are copies."""
-    return first(letters, ["msg_id"], "msg_id")
+def _reason() -> Column:
+    return F.coalesce("body.error_reason", F.lit(UNKNOWN_REASON))
 
 
 def count_categories(letters: DataFrame) -> DataFrame:
     """Count a table or stream of letters by category, which is null for undecodable ones."""
-    cases = " ".join(
-        f"WHEN reason RLIKE '{'|'.join(words)}' THEN {literal(category)}"
+    matches = [
+        F.when(F.col("reason").rlike("(?iu)" + "|".join(words)), category)
         for category, words in CATEGORIES.items()
-    )
-    category = f"CASE WHEN NOT is_object THEN NULL {cases} ELSE '{OTHER_CATEGORY}' END"
+    ]
+    category = F.when(F.isnotnull("body"), F.coalesce(*matches, F.lit(OTHER_CATEGORY)))
     return (
-        parse_payloads(letters)
-        .select("*", *named(reason=f"lower({_REASON})"))
-        .groupBy(*named(category=category))
-        .agg(*named(error_count="count(*)", first_msg_id="min(msg_id)"))
+        parse_payloads(letters, object_type({"error_reason": "STRING"}))
+        .withColumn("reason", _reason())
+        .groupBy(category.alias("category"))
+        .agg(row_count().alias("error_count"), F.min("msg_id").alias("first_msg_id"))
     )
 
 
 def rank_categories(counts: DataFrame) -> DataFrame:
-    """Give the handful of categories their ``percentage`` and ``position``; first seen wins ties."""
-    return counts.where("category IS NOT NULL").selectExpr(
+    """Give the six categories their ``percentage`` and ``position``. First seen wins ties."""
+    total = F.sum("error_count").over(Window.partitionBy())
+    percentage = F.col("error_count").cast("decimal(20, 0)") * 100 / total
+    commonest_first = Window.orderBy(F.desc("error_count"), "first_msg_id")
+    return counts.where(F.isnotnull("category")).select(
         "category",
         "error_count",
-        "double(bround(100BD * error_count / sum(error_count) OVER (), 2)) AS percentage",
-        "row_number() OVER (ORDER BY error_count DESC, first_msg_id) AS position",
+        F.bround(percentage, 2).cast("double").alias("percentage"),
+        F.row_number().over(commonest_first).alias("position"),
     )
 
 
 def dlq_device_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which buses, sensors and meters cause dead letters, and their latest reason."""
-    ids = ", ".join(
-        f"nullif({json_values.field_text('document', f'original_message.{feed.device}')}, '')"
-        for feed in (BUSES, AIR, METERS)
-    )
+    ids = {feed.device: "STRING" for feed in (BUSES, AIR, METERS)}
+    letter_type = object_type({"original_message": object_type(ids), "error_reason": "STRING"})
+    named = (F.nullif(f"body.original_message.{name}", F.lit("")) for name in ids)
     return (
-        parse_payloads(_read_letters(spark, data_dir))
-        .where("is_object")
-        .select("*", *named(device_id=f"coalesce({ids}, 'Unknown')", reason=_REASON))
-        .groupBy("device_id")
+        parse_payloads(read_table(spark, data_dir, DEAD_LETTERS), letter_type)
+        .where(F.isnotnull("body"))
+        .groupBy(F.coalesce(*named, F.lit(UNKNOWN_DEVICE)).alias("device_id"))
         .agg(
-            *named(
-                failures="count(*)",
-                distinct_letters="count(DISTINCT msg_id)",
-                first_at="min(arrived_at)",
-                last_at="max(arrived_at)",
-                last_reason="max_by(reason, msg_id)",
-            )
+            row_count().alias("failures"),
+            F.count_distinct("msg_id").alias("distinct_letters"),
+            F.min("arrived_at").alias("first_at"),
+            F.max("arrived_at").alias("last_at"),
+            F.max_by(_reason(), "msg_id").alias("last_reason"),
         )
     )
 
 
 def dlq_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours in which a topic's dead letters exceed three times the past day's rate."""
-    past_day = f"""OVER (PARTITION BY source_topic ORDER BY hour
-        RANGE BETWEEN {BURST_BASELINE_HOURS} PRECEDING AND 1 PRECEDING)"""
-    topic_hour = named(
-        source_topic=f"coalesce({_SOURCE_TOPIC}, 'unknown')", hour=period_no(ARRIVED_MS, HOUR_MS)
-    )
-    letters = parse_payloads(_read_letters(spark, data_dir)).select("msg_id", "msg_key", *topic_hour)
-    return (
-        letters.distinct()
-        .groupBy("source_topic", "hour")
-        .agg(*named(letters="count(*)", devices="count(DISTINCT nullif(msg_key, ''))"))
-        .selectExpr(
-            "source_topic",
-            f"{instant(f'hour * {HOUR_MS}')} AS hour_start",
-            "letters",
-            f"coalesce(sum(letters) {past_day}, 0) AS prior_letters",
-            "devices",
-        )
-        .where(f"letters >= {MIN_BURST_LETTERS}")
-        .where(f"letters * {BURST_BASELINE_HOURS} > {BURST_FACTOR} * prior_letters")
-    )
-
-
-def _originals(letters: DataFrame) -> DataFrame:
-    """The refused messages, parsed. ``source_topic`` is null where a letter holds none."""
-    original = json_values.member("document", "original_message")
-    is_readable = f"""{_SOURCE_TOPIC} IN ({", ".join(literal(feed.topic) for feed in FEEDS)})
-        AND {json_values.type_of(original)} = 'object'"""
-    return parse_payloads(letters).selectExpr(
-        "msg_id",
-        "arrived_at",
-        "msg_key",
-        "payload AS letter",
-        f"IF({is_readable}, {_SOURCE_TOPIC}, NULL) AS source_topic",
-        "get_json_object(payload, '$.original_message') AS payload",
-        f"{original} AS document",
-    )
-
-
-def _with_repairs(originals: DataFrame) -> DataFrame:
-    """Fill in a missing air index where all three pollutants were measured."""
-    levels = {
-        name: json_values.number(json_values.member("document", name)) for name in SUB_INDEX_FACTORS
-    }
-    repairable = " AND ".join(
-        [
-            f"source_topic = '{AIR.topic}'",
-            f"{json_values.field_text('document', 'aqi')} IS NULL",
-            *(f"{level} IS NOT NULL" for level in levels.values()),
-        ]
-    )
-    repaired = json_values.with_members("payload", "document", aqi="repaired_aqi")
-    return parse_payloads(
-        originals.select(
-            "*", *named(repaired_aqi=f"IF({repairable}, {composite_index(levels)}, NULL)")
-        ).selectExpr(
-            "* EXCEPT (payload, document)", f"IF(repaired_aqi IS NULL, payload, {repaired}) AS payload"
+    stored = read_table(spark, data_dir, DEAD_LETTERS)
+    hourly = (
+        parse_payloads(stored, object_type({"source_topic": "STRING"}))
+        .groupBy(
+            F.coalesce("body.source_topic", F.lit(UNKNOWN_TOPIC)).alias("source_topic"),
+            period_no(arrived_ms(), HOUR_MS).alias("hour"),
         )
-    )
-
-
-def recheck(letters: DataFrame) -> DataFrame:
-    """Judge each letter by today's limits, and address it to its topic or to the quarantine."""
-    passes = by_topic("source_topic", FEEDS, lambda feed: f"{failures(feed)} = ''")
-    key = by_topic(
-        "source_topic", FEEDS, lambda feed: json_values.field_text("document", feed.key_field)
-    )
-    status = f"""CASE WHEN source_topic IS NULL THEN 'UNREADABLE'
-        WHEN {passes} THEN 'REPLAYED' ELSE 'REJECTED' END"""
-    return (
-        _with_repairs(_originals(_once_each(letters)))
-        .select("*", *named(status=status))
-        .selectExpr(
-            "msg_id",
-            "source_topic",
-            "status",
-            "repaired_aqi",
-            "arrived_at",
-            f"IF(status = 'REPLAYED', source_topic, '{QUARANTINE_TOPIC}') AS topic",
-            f"IF(status = 'REPLAYED', {key}, msg_key) AS msg_key",
-            "IF(status = 'REPLAYED', payload, letter) AS payload",
+        .agg(
+            F.count_distinct("msg_id").alias("letters"),
+            F.count_distinct(F.nullif("msg_key", F.lit(""))).alias("devices"),
         )
     )
-
-
-def dlq_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check dead letters again, repair missing air indexes and send on those that now pass.
-
-    The others go to a quarantine topic. What an earlier run already put into a topic under
-    ``output`` is not sent there again.
-    """
-    verdicts = materialize(recheck(_read_letters(spark, data_dir)))
-    topics = TopicFolders(spark, output_folder(spark, "dlq_replay", output))
-    sent = topics.read("msg_id BIGINT, topic STRING, status STRING").where("status IS NOT NULL")
-    topics.append(verdicts.join(sent, ["msg_id", "topic"], "left_anti"))
-    return verdicts.select("msg_id", "source_topic", "status", "repaired_aqi")
+    by_hour = Window.partitionBy("source_topic").orderBy("hour")
+    past_day = by_hour.rangeBetween(-BURST_BASELINE_HOURS, -1)
+    letters = F.col("letters")
+    is_surge = letters * BURST_BASELINE_HOURS > F.col("prior_letters") * BURST_FACTOR
+    return hourly.select(
+        "source_topic",
+        F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_start"),
+        letters,
+        F.coalesce(F.sum(letters).over(past_day), F.lit(0)).alias("prior_letters"),
+        "devices",
+    ).where((letters >= MIN_BURST_LETTERS) & is_surge)

@@ -1,14 +1,15 @@
 """The state of the message log: what devices send, lost offsets, hot keys and lagging readers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.functions import json_values
-from civiscope.functions.columns import named
+from civiscope.functions.columns import row_count
 from civiscope.operators.decoding import parse_payloads
-from civiscope.operators.ranking import first
+from civiscope.operators.ranking import first_per_key
+from civiscope.operators.scans import Previous
 from civiscope.operators.timeline import Timeline
-from civiscope.sources.history import CONSUMER_COMMITS, MESSAGE_LOG, read_table, table_path
-from civiscope.sources.log import on_all_cores, read_log
+from civiscope.sources.history import CONSUMER_COMMITS, MESSAGE_LOG, read_for_parsing, read_table
 from civiscope.storage.workspace import materialize
 
 PARTITION = ["topic", "log_partition"]
@@ -16,66 +17,79 @@ PARTITION = ["topic", "log_partition"]
 _OFFSET_BLOCK_BITS = 16
 
 
+def _distinct_members(body: Column) -> Column:
+    """An object's members. Of several with the same name, the first stands for all."""
+    names = F.array_distinct(F.map_keys(body))
+    firsts = F.transform(names, lambda name: F.struct(name.alias("key"), body[name].alias("value")))
+    return F.when(F.size(names) == F.size(body), F.map_entries(body)).otherwise(firsts)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the top-level fields and JSON types that each topic really carries.
 
     New firmware shows up as a new field, or a new type of an old one, with its ``first_seen``.
     """
-    log = table_path(data_dir, MESSAGE_LOG)
-    # One extra null field per object counts the topic's objects in the same pass.
-    fields = f"array_append(map_entries({json_values.members('document')}), NULL)"
+    # One extra, nameless member per object counts the topic's objects in the same pass.
+    members = F.array_append(_distinct_members(F.col("body")), None)
     counts = materialize(
-        parse_payloads(on_all_cores(read_log(spark, log), log))
-        .where("is_object")
-        .selectExpr("topic", "arrived_at", f"inline({fields}) AS (field_name, value)")
-        .groupBy("topic", "field_name", *named(json_type=json_values.type_of("value")))
-        .agg(*named(messages="count(*)", first_seen="min(arrived_at)", last_seen="max(arrived_at)"))
+        parse_payloads(read_for_parsing(spark, data_dir), "MAP<STRING, VARIANT>")
+        .select("topic", "arrived_at", F.inline(members).alias("field_name", "value"))
+        .groupBy("topic", "field_name", json_values.type_of(F.col("value")).alias("json_type"))
+        .agg(
+            row_count().alias("messages"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
     )
-    objects = counts.where("field_name IS NULL").selectExpr("topic", "messages AS objects")
+    messages = F.col("messages")
+    objects = counts.where(F.isnull("field_name")).select("topic", messages.alias("objects"))
     return (
-        counts.where("field_name IS NOT NULL")
+        counts.where(F.isnotnull("field_name"))
         .join(objects, "topic")
-        .select("*", *named(share="messages / objects"))
+        .withColumn("share", messages / F.col("objects"))
         .select("topic", "field_name", "json_type", "messages", "share", "first_seen", "last_seen")
     )
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each log partition for lost offsets and for a key that dominates it."""
-    log = read_log(spark, table_path(data_dir, MESSAGE_LOG))
+    log = read_table(spark, data_dir, MESSAGE_LOG)
+    missing = F.greatest(F.col("log_offset") - F.col("previous_offset") - 1, F.lit(0))
     offsets = (
         Timeline.of(log, PARTITION, ["log_offset", "msg_id"])
-        .previous(previous_offset="log_offset")
-        .with_columns(missing="greatest(log_offset - previous_offset - 1, 0)")
+        .scan(previous_offset=Previous("log_offset"))
         .rows.groupBy(*PARTITION)
         .agg(
-            *named(
-                messages="count(*)",
-                first_offset="min(log_offset)",
-                last_offset="max(log_offset)",
-                missing_offsets="sum(missing)",
-                gaps="count_if(missing > 0)",
-                longest_gap="max(missing)",
-            )
+            row_count().alias("messages"),
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+            F.sum(missing).alias("missing_offsets"),
+            F.count_if(missing > 0).alias("gaps"),
+            F.max(missing).alias("longest_gap"),
         )
     )
-    keys = log.where("msg_key IS NOT NULL").groupBy(*PARTITION, "msg_key").count()
-    return offsets.join(first(keys, PARTITION, "count DESC, msg_key"), PARTITION, "left").selectExpr(
-        *offsets.columns, "msg_key AS top_key", "count / messages AS top_key_share"
+    keys = log.where(F.isnotnull("msg_key")).groupBy(*PARTITION, "msg_key").count()
+    top_keys = first_per_key(keys, PARTITION, F.desc("count"), "msg_key")
+    return offsets.join(top_keys, PARTITION, "left").select(
+        *offsets.columns,
+        F.col("msg_key").alias("top_key"),
+        (F.col("count") / F.col("messages")).alias("top_key_share"),
     )
 
 
+def _offset_block(offset: str) -> Column:
+    return F.shiftright(offset, _OFFSET_BLOCK_BITS)
+
+
 def _latest_commits(commits: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("committed_at", "handled_offset"))
     return (
-        commits.where("handled_offset IS NOT NULL")
+        commits.where(F.isnotnull("handled_offset"))
         .groupBy("group_id", *PARTITION)
-        .agg(*named(latest="max(struct(committed_at, handled_offset))", most="max(handled_offset)"))
-        .selectExpr(
-            "group_id",
-            *PARTITION,
-            "latest.handled_offset",
-            "latest.committed_at",
-            "most > latest.handled_offset AS rewound",
+        .agg(
+            latest["handled_offset"].alias("handled_offset"),
+            latest["committed_at"].alias("committed_at"),
+            (F.max("handled_offset") > latest["handled_offset"]).alias("rewound"),
         )
     )
 
@@ -86,36 +100,31 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     The log is counted in blocks of offsets. Only the block that holds a group's position is
     compared message by message, so the log is not joined once per group.
     """
-    block_of = f"shiftright({{}}, {_OFFSET_BLOCK_BITS})".format
     reader = ["group_id", *PARTITION]
+    handled, own_block = F.col("handled_offset"), _offset_block("handled_offset")
     commits = _latest_commits(read_table(spark, data_dir, CONSUMER_COMMITS))
-    log = read_log(spark, table_path(data_dir, MESSAGE_LOG)).select(
-        *PARTITION, "log_offset", *named(block=block_of("log_offset"))
-    )
+    log = read_table(spark, data_dir, MESSAGE_LOG).withColumn("block", _offset_block("log_offset"))
+    if_later = F.when(F.col("block") > own_block, F.col("messages")).otherwise(0)
     in_later_blocks = (
         log.groupBy(*PARTITION, "block")
-        .agg(*named(messages="count(*)", last_offset="max(log_offset)"))
+        .agg(row_count().alias("messages"), F.max("log_offset").alias("last_offset"))
         .join(commits, PARTITION)
         .groupBy(*reader)
-        .agg(
-            *named(
-                high_watermark="max(last_offset) + 1",
-                later=f"sum(IF(block > {block_of('handled_offset')}, messages, 0))",
-            )
-        )
+        .agg(F.max("last_offset").alias("last_offset"), F.sum(if_later).alias("later"))
     )
     in_own_block = (
-        log.join(commits.select("*", *named(block=block_of("handled_offset"))), [*PARTITION, "block"])
+        log.join(commits.withColumn("block", own_block), [*PARTITION, "block"])
         .groupBy(*reader)
-        .agg(*named(nearby="count_if(log_offset > handled_offset)"))
+        .agg(F.count_if(F.col("log_offset") > handled).alias("nearby"))
     )
+    last_offset = F.col("last_offset")
     return (
         commits.join(in_later_blocks, reader, "left")
         .join(in_own_block, reader, "left")
-        .selectExpr(
+        .select(
             *commits.columns,
-            "high_watermark",
-            "high_watermark - 1 - least(handled_offset, high_watermark - 1) AS lag",
-            "later + coalesce(nearby, 0) AS waiting_messages",
+            (last_offset + 1).alias("high_watermark"),
+            (last_offset - F.least(handled, last_offset)).alias("lag"),
+            (F.col("later") + F.zeroifnull("nearby")).alias("waiting_messages"),
         )
     )

@@ -3,16 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR
-from civiscope.functions.columns import clamped, finite, named
-from civiscope.functions.times import DAY_MS, HOUR_MS, floor_to, instant
-from civiscope.plans.models.fitting import DEFAULT_CUTOFF, epoch_ms, fit_linear
-from civiscope.plans.models.hourly import hours_ago, with_typical
+from civiscope.functions.columns import clamped, finite
+from civiscope.functions.times import DAY_MS, epoch_ms, instant
+from civiscope.operators.frames import join_summary
+from civiscope.plans.models.fitting import DEFAULT_CUTOFF, fit_linear
+from civiscope.plans.models.hourly import ends_by, event_hour, hours_ago, typical
+from civiscope.rules import MAX_AQI, POLLUTANTS
 from civiscope.sources.history import read_feed, read_valid
 from civiscope.storage.workspace import materialize
 
-MAX_AQI = 500
 MAX_CREDIBLE_LEVEL = 10_000
 
 # Sensors drift, so their calibration favours recent readings.
@@ -24,17 +26,12 @@ _CALIBRATION_PRIOR = 100
 def zone_aqi_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Predict each zone's mean AQI one hour ahead, for the hours from ``cutoff`` on.
+    """Predict each zone's mean AQI one hour ahead, for the hours after a training cutoff.
 
     One linear model serves all zones. It sees the last two hours' means, the very latest reading,
     and what is typical of the zone at this hour and the one before.
     """
-    in_training = f"hour_ms + {HOUR_MS} <= {epoch_ms(cutoff)}"
-    hourly = materialize(
-        read_valid(spark, data_dir, AIR)
-        .groupBy("zone_id", *named(hour_ms=floor_to("event_ms", HOUR_MS)))
-        .agg(*named(actual_aqi="avg(aqi)", closing="max_by(aqi, struct(event_ms, msg_id))"))
-    )
+    in_training = ends_by(cutoff)
     history = {
         "last_mean": hours_ago("actual_aqi", 1, "zone_id"),
         "earlier_mean": hours_ago("actual_aqi", 2, "zone_id"),
@@ -42,51 +39,53 @@ def zone_aqi_forecast(
         "last_typical": hours_ago("typical", 1, "zone_id"),
     }
     examples = materialize(
-        with_typical(hourly, "zone_id", "actual_aqi", in_training)
-        .select("*", *named(**history))
-        .where("last_mean IS NOT NULL AND typical IS NOT NULL AND last_typical IS NOT NULL")
+        read_valid(spark, data_dir, AIR)
+        .groupBy("zone_id", event_hour())
+        .agg(
+            F.avg("aqi").alias("actual_aqi"),
+            F.max_by("aqi", F.struct("event_ms", "msg_id")).alias("closing"),
+        )
+        .withColumn("typical", typical("actual_aqi", "zone_id", in_training))
+        .withColumns(history)
+        .dropna(subset=["last_mean", "typical"])
+        .withColumn("earlier_mean", F.coalesce("earlier_mean", "last_mean"))
+    )
+    predicted = fit_linear(
+        examples.where(in_training), [*history, "typical"], "actual_aqi", F.col("last_mean")
     )
-    features = [
-        "last_mean",
-        "coalesce(earlier_mean, last_mean)",
-        "last_reading",
-        "typical",
-        "last_typical",
-    ]
-    predicted = fit_linear(examples.where(in_training), features, "actual_aqi", "last_mean")
-    return examples.where(f"NOT ({in_training})").selectExpr(
+    return examples.where(~in_training).select(
         "zone_id",
-        f"{instant('hour_ms')} AS hour_start",
-        f"{clamped(predicted, 0, MAX_AQI)} AS predicted_aqi",
+        instant("hour_ms").alias("hour_start"),
+        clamped(predicted, 0, MAX_AQI).alias("predicted_aqi"),
         "actual_aqi",
     )
 
 
-def pm25_imputation(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Estimate PM2.5 from the other pollutants where it is missing, and from ``cutoff`` on.
+def pm25_imputation(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Estimate PM2.5 from the other pollutants where it is missing, and after a training cutoff.
 
     A fleet-wide linear model is scaled by how each sensor read against it before the cutoff.
     """
-    cutoff_ms = epoch_ms(cutoff)
-    levels = named(actual_pm25=finite("pm25"), pm10=finite("pm10"), no2=finite("no2"))
     readings = (
         read_feed(spark, data_dir, AIR)
-        .select("msg_id", "sensor_id", "event_ms", *levels)
+        .withColumns({name: finite(name) for name in POLLUTANTS})
         .dropna(subset=["event_ms", "pm10", "no2"])
     )
-    is_training = f"actual_pm25 IS NOT NULL AND event_ms < {cutoff_ms}"
-    training = readings.where(is_training).where(
-        f"least(actual_pm25, pm10, no2) >= 0 AND greatest(actual_pm25, pm10, no2) <= {MAX_CREDIBLE_LEVEL}"
-    )
-    fleet = clamped(fit_linear(training, ["pm10", "no2"], "actual_pm25", "0"), 0, MAX_CREDIBLE_LEVEL)
+    age_ms = epoch_ms(cutoff) - F.col("event_ms").cast("double")
+    in_training = F.isnotnull("pm25") & (age_ms > 0)
+    is_credible = (F.least(*POLLUTANTS) >= 0) & (F.greatest(*POLLUTANTS) <= MAX_CREDIBLE_LEVEL)
+    training = readings.where(in_training & is_credible)
+    fitted = fit_linear(training, ["pm10", "no2"], "pm25", F.lit(0.0))
+    fleet_estimate = clamped(fitted, 0, MAX_CREDIBLE_LEVEL)
 
-    recency = f"pow(0.5D, (double({cutoff_ms}) - event_ms) / {_CALIBRATION_HALF_LIFE_MS})"
-    measured, modelled = (
-        f"(sum({recency} * {level}) + {_CALIBRATION_PRIOR})" for level in ("actual_pm25", fleet)
-    )
-    gains = training.groupBy("sensor_id").agg(*named(gain=f"round({measured} / {modelled}, 6)"))
-    return (
-        readings.where(f"NOT ({is_training})")
-        .join(gains, "sensor_id", "left")
-        .selectExpr("msg_id", f"{fleet} * coalesce(gain, 1) AS estimated_pm25", "actual_pm25")
+    recency = F.pow(0.5, age_ms / _CALIBRATION_HALF_LIFE_MS)
+    measured = F.sum(recency * F.col("pm25")) + _CALIBRATION_PRIOR
+    modelled = F.sum(recency * fleet_estimate) + _CALIBRATION_PRIOR
+    gains = training.groupBy("sensor_id").agg(F.round(measured / modelled, 6).alias("gain"))
+    return join_summary(readings.where(~in_training), gains, ["sensor_id"], "left").select(
+        "msg_id",
+        (fleet_estimate * F.coalesce("gain", F.lit(1.0))).alias("estimated_pm25"),
+        F.col("pm25").alias("actual_pm25"),
     )

@@ -3,15 +3,17 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import named
-from civiscope.functions.geo import haversine_m
-from civiscope.functions.times import HOUR_MS
+from civiscope.functions.columns import clamped, quotient
+from civiscope.functions.geo import distance_m, place
+from civiscope.functions.times import HOUR_MS, SECOND_MS, epoch_ms
+from civiscope.operators.frames import join_summary
 from civiscope.operators.geofence import TERMINAL, mark_inside
+from civiscope.operators.scans import LastKnown, Previous
 from civiscope.operators.skew import HotKeys
 from civiscope.operators.timeline import Timeline
-from civiscope.plans.models.fitting import epoch_ms
 from civiscope.plans.transit.fences import read_fences
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
@@ -21,7 +23,8 @@ MAX_TRIP_MS = HOUR_MS
 
 _RING_M = 250
 _MIN_MOVE_M = 30
-_ASSUMED_KMH = 18
+# The pace, at 18 km/h, assumed where no earlier bus gives any evidence.
+_ASSUMED_MS_PER_M = 200
 
 # The groups whose median predicts a fix, from the most specific to the most general.
 _BACKOFF = (
@@ -37,59 +40,63 @@ def _approaches(fixes: DataFrame, terminals: DataFrame) -> DataFrame:
     ``ring`` is the distance to the terminal in steps. ``heading`` is -1 if the bus last moved
     toward it and 1 if away, so it depends on earlier fixes only.
     """
-    landmarks = terminals.groupBy("route_id").agg(*named(landmark="min_by(ring[0], fence_id)"))
-    placed = (
-        mark_inside(fixes, terminals, "at_terminal")
-        .join(landmarks, "route_id")
-        .selectExpr(
-            "msg_id",
-            "route_id",
-            "bus_id",
-            "event_ms",
-            "-event_ms AS backwards",
-            "int(at_terminal) AS at_terminal",
-            f"{haversine_m('lat', 'lon', 'landmark.lat', 'landmark.lon')} AS away_m",
-        )
+    event_ms, away_m = F.col("event_ms"), F.col("away_m")
+    landmarks = terminals.groupBy("route_id").agg(
+        F.min_by(F.get("ring", 0), "fence_id").alias("landmark")
+    )
+    marked = mark_inside(fixes, terminals, "at_terminal")
+    placed = join_summary(marked, landmarks, ["route_id"]).select(
+        "msg_id",
+        "route_id",
+        "bus_id",
+        event_ms,
+        F.col("at_terminal").cast("int"),
+        distance_m(place(), place("landmark")).alias("away_m"),
     )
     bus = ["route_id", "bus_id"]
     hot = HotKeys.find(fixes, bus)
-    moved = "(away_m - previous_m)"
+    moved_m = away_m - F.col("previous_m")
     headed = (
         Timeline.of(placed, bus, ["event_ms", "msg_id"], hot)
-        .previous(previous_m="away_m")
-        .carry_forward(heading=f"IF(abs({moved}) >= {_MIN_MOVE_M}, int(sign({moved})), NULL)")
+        .scan(previous_m=Previous(away_m))
+        .scan(heading=LastKnown(F.when(F.abs(moved_m) >= _MIN_MOVE_M, F.signum(moved_m))))
+        .rows.withColumn("backwards", -event_ms)
     )
+    at_terminal, actual_ms = F.col("at_terminal") == 1, F.col("arrival_ms") - event_ms
     return (
-        Timeline.of(headed.rows, bus, ["backwards", "at_terminal", "msg_id"], hot)
-        .carry_forward(arrival_ms="IF(at_terminal = 1, event_ms, NULL)")
-        .rows.where(f"at_terminal = 0 AND arrival_ms - event_ms <= {MAX_TRIP_MS}")
-        .selectExpr(
+        Timeline.of(headed, bus, ["backwards", "at_terminal", "msg_id"], hot)
+        .scan(arrival_ms=LastKnown(F.when(at_terminal, event_ms)))
+        .rows.where(~at_terminal & (actual_ms <= MAX_TRIP_MS))
+        .select(
             "msg_id",
             "route_id",
-            "event_ms",
-            "coalesce(heading, 0) AS heading",
-            f"floor(away_m / {_RING_M}) AS ring",
-            "arrival_ms - event_ms AS actual_ms",
+            event_ms,
+            F.zeroifnull("heading").cast("int").alias("heading"),
+            F.floor(away_m / _RING_M).alias("ring"),
+            actual_ms.alias("actual_ms"),
         )
     )
 
 
-def bus_eta_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Predict the time to the terminal for each fix from ``cutoff`` on that later reached it.
+def bus_eta_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Predict the time to the terminal for each fix after a training cutoff that later reached it.
 
     The prediction is the median time that earlier buses of the route needed from the same
     distance and heading. Broader groups stand in where there were none.
     """
-    cutoff_ms = epoch_ms(cutoff)
     terminals = read_fences(spark, data_dir, TERMINAL)
     approaches = materialize(_approaches(read_valid(spark, data_dir, BUSES), terminals))
-    training = approaches.where(f"event_ms + actual_ms < {cutoff_ms}")
-    scored = approaches.where(f"event_ms >= {cutoff_ms}")
+    training = approaches.where(F.col("event_ms") + F.col("actual_ms") < epoch_ms(cutoff))
+    scored = approaches.where(F.col("event_ms") >= epoch_ms(cutoff))
+
+    # Whole seconds bound a group's distinct values, and so the exact median's memory.
+    median_ms = F.median(quotient("actual_ms", SECOND_MS)) * SECOND_MS
     estimates = [f"estimate_{level}" for level in range(len(_BACKOFF))]
     for keys, estimate in zip(_BACKOFF, estimates):
-        # Whole seconds bound a group's distinct values, and so the exact median's memory.
-        medians = training.groupBy(*keys).agg(*named(**{estimate: "median(actual_ms div 1000) * 1000"}))
-        scored = scored.join(medians, keys, "left")
-    at_usual_speed = f"(ring + 0.5D) * {_RING_M} * 3600 / {_ASSUMED_KMH}"
-    predicted = f"least(coalesce({', '.join(estimates)}, {at_usual_speed}), {MAX_TRIP_MS})"
-    return scored.selectExpr("msg_id", f"{predicted} AS predicted_ms", "actual_ms")
+        medians = training.groupBy(*keys).agg(median_ms.alias(estimate))
+        scored = join_summary(scored, medians, keys, "left")
+    at_usual_pace = (F.col("ring") + 0.5) * (_RING_M * _ASSUMED_MS_PER_M)
+    predicted = clamped(F.coalesce(*estimates, at_usual_pace), 0, MAX_TRIP_MS)
+    return scored.select("msg_id", predicted.alias("predicted_ms"), "actual_ms")

@@ -1,67 +1,73 @@
 """Models of energy use: a forecast per ward and load types of meters."""
 
+import math
 from datetime import datetime
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.concurrency import concurrently
-from civiscope.functions.columns import named
-from civiscope.functions.times import HOUR_MS, floor_to, hour_of_day, instant, iso_weekday
+from civiscope.functions.times import HOUR_MS, epoch_ms, hour_of_day, instant, is_weekend
 from civiscope.plans.energy.consumption import read_usage
-from civiscope.plans.models.fitting import DEFAULT_CUTOFF, epoch_ms
+from civiscope.plans.models.fitting import DEFAULT_CUTOFF
+from civiscope.plans.models.hourly import ends_by, event_hour
 from civiscope.storage.workspace import materialize
 
 HORIZON_HOURS = 48
 MIN_TRAINING_HOURS = 24
 LOAD_TYPES = 4
 
-# A weekday or weekend mean is pulled toward the hour's overall mean by this many made-up days.
+# A weekday or weekend mean is pulled toward the overall mean with the weight of this many days.
 _PRIOR_DAYS = 4
 _CLUSTERING_SEEDS = (1, 2, 3)
 
 
+def _shrunk_mean(is_counted: Column) -> Column:
+    kwh = F.col("actual_kwh")
+    total = F.sum(F.when(is_counted, kwh).otherwise(0.0)) + F.avg(kwh) * _PRIOR_DAYS
+    return total / (F.count_if(is_counted) + _PRIOR_DAYS)
+
+
 def ward_load_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Forecast each ward's hourly energy use for the two days from ``cutoff``.
+    """Forecast each ward's hourly energy use for the two days after a training cutoff.
 
     The forecast is the ward's past mean for that hour of day on the same kind of day, weekday or
     weekend, shrunk toward the mean over all days. ``actual_kwh`` is given where it is known.
     """
-    cutoff_ms = epoch_ms(cutoff)
-    calendar = named(hour=hour_of_day("hour_ms"), is_weekend=f"{iso_weekday('hour_ms')} >= 6")
     hourly = materialize(
         read_usage(spark, data_dir)
-        .groupBy("ward_id", *named(hour_ms=floor_to("event_ms", HOUR_MS)))
-        .agg(*named(actual_kwh="sum(used_kwh)"))
+        .groupBy("ward_id", event_hour())
+        .agg(F.sum("used_kwh").alias("actual_kwh"))
     )
-    past = hourly.where(f"hour_ms + {HOUR_MS} <= {cutoff_ms}").select("*", *calendar)
-
-    def shrunk_mean(days: str) -> str:
-        total = f"sum(IF({days}, actual_kwh, 0)) + {_PRIOR_DAYS} * avg(actual_kwh)"
-        return f"({total}) / (count_if({days}) + {_PRIOR_DAYS})"
-
-    typical = past.groupBy("ward_id", "hour").agg(
-        *named(weekend_kwh=shrunk_mean("is_weekend"), weekday_kwh=shrunk_mean("NOT is_weekend"))
+    past = hourly.where(ends_by(cutoff))
+    hour, on_weekend = hour_of_day("hour_ms"), is_weekend("hour_ms")
+    usual = past.groupBy("ward_id", hour.alias("hour")).agg(
+        _shrunk_mean(on_weekend).alias("weekend_kwh"),
+        _shrunk_mean(~on_weekend).alias("weekday_kwh"),
     )
-    first_hour = -(-cutoff_ms // HOUR_MS) * HOUR_MS
-    horizon = f"sequence({first_hour}L, {first_hour + (HORIZON_HOURS - 1) * HOUR_MS}L, {HOUR_MS})"
+    forecast = F.when(on_weekend, F.col("weekend_kwh")).otherwise(F.col("weekday_kwh"))
+
+    first_ms = math.ceil(epoch_ms(cutoff) / HOUR_MS) * HOUR_MS
+    last_ms = first_ms + (HORIZON_HOURS - 1) * HOUR_MS
+    horizon = F.sequence(F.lit(first_ms), F.lit(last_ms), F.lit(HOUR_MS))
     return (
         past.groupBy("ward_id")
         .count()
-        .where(f"count >= {MIN_TRAINING_HOURS}")
-        .selectExpr("ward_id", f"explode({horizon}) AS hour_ms")
-        .select("*", *calendar)
-        .join(typical, ["ward_id", "hour"], "left")
+        .where(F.col("count") >= MIN_TRAINING_HOURS)
+        .select("ward_id", F.explode(horizon).alias("hour_ms"))
+        .withColumn("hour", hour)
+        .join(usual, ["ward_id", "hour"], "left")
         .join(hourly, ["ward_id", "hour_ms"], "left")
-        .selectExpr(
+        .select(
             "ward_id",
-            f"{instant('hour_ms')} AS hour_start",
-            "coalesce(IF(is_weekend, weekend_kwh, weekday_kwh), 0) AS forecast_kwh",
+            instant("hour_ms").alias("hour_start"),
+            F.zeroifnull(forecast).alias("forecast_kwh"),
             "actual_kwh",
         )
     )
@@ -69,13 +75,17 @@ def ward_load_forecast(
 
 def load_profiles(usage: DataFrame) -> DataFrame:
     """Per meter that covers all 24 hours of day, the share of its ``total_kwh`` used in each."""
+    total_kwh = F.col("total_kwh")
+    shares = F.transform(F.sort_array("hours"), lambda hour: hour["kwh"] / total_kwh)
     return (
-        usage.groupBy("meter_id", *named(hour=hour_of_day("event_ms")))
-        .agg(*named(kwh="sum(used_kwh)"))
+        usage.groupBy("meter_id", hour_of_day("event_ms").alias("hour"))
+        .agg(F.sum("used_kwh").alias("kwh"))
         .groupBy("meter_id")
-        .agg(*named(total_kwh="sum(kwh)", hours="sort_array(collect_list(struct(hour, kwh)))"))
-        .where("size(hours) = 24 AND total_kwh > 0")
-        .selectExpr("meter_id", "total_kwh", "transform(hours, h -> h.kwh / total_kwh) AS profile")
+        .agg(
+            F.sum("kwh").alias("total_kwh"), F.collect_list(F.struct("hour", "kwh")).alias("hours")
+        )
+        .where((F.size("hours") == 24) & (total_kwh > 0))
+        .select("meter_id", total_kwh, shares.alias("profile"))
     )
 
 
@@ -86,7 +96,7 @@ def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     profiles = materialize(load_profiles(read_usage(spark, data_dir)))
     if profiles.isEmpty():
-        return profiles.selectExpr("meter_id", "total_kwh", "0 AS cluster", "0D AS distance")
+        return profiles.drop("profile").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
     attempts = [
         KMeans(k=LOAD_TYPES, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster")
@@ -95,9 +105,10 @@ def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     models = concurrently(spark, *(partial(attempt.fit, points) for attempt in attempts))
     assigned = min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(points)
 
-    centre = f"array({', '.join(f'avg(profile[{hour}])' for hour in range(24))})"
-    centres = assigned.groupBy("cluster").agg(*named(centre=centre))
-    squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in range(24))
-    return assigned.join(F.broadcast(centres), "cluster").selectExpr(
-        "meter_id", "total_kwh", "cluster", f"sqrt({squares}) AS distance"
+    mean_profile = vector_to_array(Summarizer.mean(F.col("features")))
+    four_centres = assigned.groupBy("cluster").agg(mean_profile.alias("centre"))
+    offsets = F.zip_with("profile", "centre", lambda own, mean: own - mean)
+    distance = F.aggregate(offsets, F.lit(0.0), lambda length, offset: F.hypot(length, offset))
+    return assigned.join(F.broadcast(four_centres), "cluster").select(
+        "meter_id", "total_kwh", "cluster", distance.alias("distance")
     )

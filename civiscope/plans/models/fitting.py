@@ -1,54 +1,62 @@
-"""Fit linear models with MLlib and apply them as plain SQL expressions."""
+"""Fit linear models with MLlib and apply them as plain column expressions."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiscope.functions.columns import ColumnOrName, as_column, row_count
 from civiscope.storage.workspace import materialize
 
 DEFAULT_CUTOFF = datetime(2025, 5, 1, tzinfo=UTC)
 
 # A slight ridge keeps the fit defined where features are constant or collinear.
 _RIDGE = 1e-4
+_MAX_ITERATIONS = 25
 # Distributed sums differ in their last bits between runs; this many digits do not.
 _STABLE_DIGITS = 6
 
 
-def epoch_ms(moment: datetime) -> int:
-    return int(moment.timestamp() * 1000)
+def _numeric(value: ColumnOrName) -> Column:
+    return as_column(value).cast("double")
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    values = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
-    return materialize(
-        rows.select(array_to_vector(values).alias("features"), F.expr(f"double({label}) AS label"))
-    )
+def _examples(rows: DataFrame, features: Sequence[ColumnOrName], label: str) -> DataFrame:
+    vector = array_to_vector(F.array(*map(_numeric, features)))
+    return materialize(rows.select(vector.alias("features"), _numeric(label).alias("label")))
 
 
-def _weighted_sum(model, features: Sequence[str]) -> str:
-    terms = zip([model.intercept, *model.coefficients], ["1", *features])
-    return " + ".join(f"double('{weight:.{_STABLE_DIGITS}g}') * ({term})" for weight, term in terms)
+def _stable(weight: float) -> float:
+    return float(f"{weight:.{_STABLE_DIGITS}g}")
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], label: str, fallback: str) -> str:
-    """SQL that predicts ``label`` by least squares, or ``fallback`` without training rows."""
+def _weighted_sum(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[ColumnOrName]
+) -> Column:
+    weights = map(_stable, model.coefficients)
+    terms = (_numeric(feature) * weight for feature, weight in zip(features, weights))
+    return sum(terms, F.lit(_stable(model.intercept)))
+
+
+def fit_linear(
+    rows: DataFrame, features: Sequence[ColumnOrName], label: str, fallback: Column
+) -> Column:
+    """The least-squares prediction of ``label``, or ``fallback`` without training rows."""
     examples = _examples(rows, features, label)
     if examples.isEmpty():
         return fallback
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    return f"({_weighted_sum(model, features)})"
+    return _weighted_sum(LinearRegression(solver="normal", regParam=_RIDGE).fit(examples), features)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> str:
-    """SQL for the probability of boolean ``label``; its smoothed rate if only one outcome occurs."""
+def fit_logistic(rows: DataFrame, features: Sequence[ColumnOrName], label: str) -> Column:
+    """The probability of boolean ``label``; its smoothed rate if only one outcome occurs."""
     examples = _examples(rows, features, label)
-    positives, total = examples.selectExpr("count_if(label = 1)", "count(*)").first()
+    positives, total = examples.agg(F.count_if(F.col("label") == 1), row_count()).first()
     if positives in (0, total):
-        return f"double({positives + 1} / {total + 2})"
-    model = LogisticRegression(regParam=_RIDGE, maxIter=25).fit(examples)
-    return f"(1 / (1 + exp(-({_weighted_sum(model, features)}))))"
+        return F.lit((positives + 1) / (total + 2))
+    model = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS).fit(examples)
+    return 1 / (1 + F.exp(-_weighted_sum(model, features)))

@@ -1,29 +1,41 @@
-"""Features for series that have one row per key and ``hour_ms``."""
+"""Features for series that have one row per key and ``hour_ms``, which bounds a key's rows."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
 
-from civiscope.functions.columns import named
-from civiscope.functions.times import HOUR_MS, hour_of_day
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
 
-# An hour of day's mean is pulled toward the key's overall mean by this many made-up days.
+from civiscope.functions.times import HOUR_MS, epoch_ms, floor_to, hour_of_day
+
+# An hour of day's mean is pulled toward the key's overall mean with the weight of this many days.
 _PRIOR_DAYS = 2
 
 
-def hours_ago(value: str, hours: int, key: str) -> str:
+def event_hour() -> Column:
+    return floor_to("event_ms", HOUR_MS).alias("hour_ms")
+
+
+def ends_by(cutoff: datetime) -> Column:
+    """Whether an hour is over at the cutoff, and so may be trained on."""
+    return F.col("hour_ms") + HOUR_MS <= epoch_ms(cutoff)
+
+
+def hours_ago(value: str, hours: int, key: str) -> Column:
     """The value exactly that many clock hours earlier; null if that hour has no row."""
-    back = f"{hours * HOUR_MS} PRECEDING"
-    return f"max({value}) OVER (PARTITION BY {key} ORDER BY hour_ms RANGE BETWEEN {back} AND {back})"
+    back_ms = -hours * HOUR_MS
+    in_order = Window.partitionBy(key).orderBy("hour_ms")
+    return F.max(value).over(in_order.rangeBetween(back_ms, back_ms))
 
 
-def with_typical(hourly: DataFrame, key: str, value: str, in_training: str) -> DataFrame:
-    """Add ``typical``: the key's mean ``value`` at that hour of day over the training hours.
+def typical(value: str, key: str, in_training: Column) -> Column:
+    """The key's mean ``value`` at this hour of day over the training hours.
 
     A training row is left out of its own hour's mean, so that a model cannot learn to read its
     label there. The result is null for keys without training hours.
     """
-    known = f"IF({in_training}, {value}, NULL)"
-    same_hour = f"OVER (PARTITION BY {key}, {hour_of_day('hour_ms')})"
-    others_total = f"coalesce(sum({known}) {same_hour}, 0) - coalesce({known}, 0)"
-    others = f"count({known}) {same_hour} - int({in_training})"
-    prior = f"{_PRIOR_DAYS} * avg({known}) OVER (PARTITION BY {key})"
-    return hourly.select("*", *named(typical=f"({others_total} + {prior}) / ({others} + {_PRIOR_DAYS})"))
+    known = F.when(in_training, F.col(value))
+    same_hour = Window.partitionBy(key, hour_of_day("hour_ms"))
+    others_total = F.zeroifnull(F.sum(known).over(same_hour)) - F.zeroifnull(known)
+    others = F.count(known).over(same_hour) - in_training.cast("int")
+    prior = F.avg(known).over(Window.partitionBy(key)) * _PRIOR_DAYS
+    return (others_total + prior) / (others + _PRIOR_DAYS)

@@ -3,59 +3,57 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import TRAFFIC
-from civiscope.functions.columns import named
-from civiscope.functions.times import HOUR_MS, floor_to, instant, iso_weekday
-from civiscope.plans.models.fitting import DEFAULT_CUTOFF, epoch_ms, fit_logistic
-from civiscope.plans.models.hourly import hours_ago, with_typical
-from civiscope.plans.traffic.junctions import IS_LONG_WAIT
+from civiscope.functions.columns import is_true
+from civiscope.functions.times import instant, is_weekend
+from civiscope.plans.models.fitting import DEFAULT_CUTOFF, fit_logistic
+from civiscope.plans.models.hourly import ends_by, event_hour, hours_ago, typical
+from civiscope.plans.traffic.junctions import is_long_wait
 from civiscope.rules import LONG_WAIT_SEC
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
-# Faulty controllers report absurd waits, which must not dominate a mean.
-_CREDIBLE_WAIT = f"least(avg_wait_sec, {2 * LONG_WAIT_SEC})"
+# Faulty controllers report absurd waits, which must not dominate a feature.
+MAX_CREDIBLE_WAIT_SEC = 2 * LONG_WAIT_SEC
 
 
 def congestion_risk_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Predict each junction's chance of a long wait one hour ahead, for hours from ``cutoff`` on.
+    """Predict each junction's chance of a long wait one hour ahead, after a training cutoff.
 
     One logistic model serves all junctions. It sees the past hour's waits and how that hour and
     the coming one typically go. A junction unseen in training is expected to stay as it was.
     """
-    in_training = f"hour_ms + {HOUR_MS} <= {epoch_ms(cutoff)}"
-    hourly = (
-        read_valid(spark, data_dir, TRAFFIC)
-        .groupBy("junction_id", *named(hour_ms=floor_to("event_ms", HOUR_MS)))
-        .agg(
-            *named(
-                congested=f"bool_or({IS_LONG_WAIT})",
-                peak=f"max({_CREDIBLE_WAIT})",
-                closing=f"max_by({_CREDIBLE_WAIT}, struct(event_ms, msg_id))",
-            )
-        )
-    )
+    in_training = ends_by(cutoff)
+    wait_sec = F.least("avg_wait_sec", F.lit(MAX_CREDIBLE_WAIT_SEC))
     last_hour = {
         f"last_{name}": hours_ago(name, 1, "junction_id")
         for name in ("congested", "peak", "closing", "typical")
     }
     examples = materialize(
-        with_typical(hourly, "junction_id", "peak", in_training)
-        .select("*", *named(**last_hour))
-        .where("last_peak IS NOT NULL")
+        read_valid(spark, data_dir, TRAFFIC)
+        .groupBy("junction_id", event_hour())
+        .agg(
+            F.bool_or(is_long_wait()).alias("congested"),
+            F.max(wait_sec).alias("peak"),
+            F.max_by(wait_sec, F.struct("event_ms", "msg_id")).alias("closing"),
+        )
+        .withColumn("typical", typical("peak", "junction_id", in_training))
+        .withColumns(last_hour)
+        .where(F.isnotnull("last_peak"))
     )
     features = [
-        "int(last_congested)",
+        "last_congested",
         "last_peak",
         "last_closing",
-        "coalesce(typical, last_peak)",
-        "coalesce(last_typical, last_peak)",
-        f"int({iso_weekday('hour_ms')} >= 6)",
+        F.coalesce("typical", "last_peak"),
+        F.coalesce("last_typical", "last_peak"),
+        is_true(is_weekend("hour_ms")),
     ]
     risk = fit_logistic(examples.where(in_training), features, "congested")
-    return examples.where(f"NOT ({in_training})").selectExpr(
-        "junction_id", f"{instant('hour_ms')} AS hour_start", f"{risk} AS risk", "congested"
+    return examples.where(~in_training).select(
+        "junction_id", instant("hour_ms").alias("hour_start"), risk.alias("risk"), "congested"
     )

@@ -1,46 +1,51 @@
 """What traffic does to the air of its zone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR, TRAFFIC
-from civiscope.functions.columns import finite, named, steady_mean
+from civiscope.functions.columns import finite, is_filled, row_count, steady_mean
 from civiscope.functions.times import HOUR_MS, MINUTE_MS, period_no
 from civiscope.operators.joins import as_of_join
-from civiscope.plans.traffic.junctions import IS_LONG_WAIT
+from civiscope.plans.traffic.junctions import is_long_wait
 from civiscope.sources.history import read_feed, read_valid
 
 MAX_READING_AGE_MS = 30 * MINUTE_MS
-MAX_LAG_HOURS = 3
+LAG_HOURS = [0, 1, 2, 3]
 MIN_PAIRED_HOURS = 24
 
 
 def congestion_air_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every long wait its zone's latest air reading of the past half hour, if any."""
-    waits = read_valid(spark, data_dir, TRAFFIC).where(IS_LONG_WAIT)
-    waits = waits.select("msg_id", "junction_id", "zone_id", "event_ms")
+    waits = (
+        read_valid(spark, data_dir, TRAFFIC)
+        .where(is_long_wait())
+        .select("msg_id", "junction_id", "zone_id", "event_ms")
+    )
     readings = read_valid(spark, data_dir, AIR).select(
-        "zone_id", "event_ms", "msg_id", "sensor_id", "aqi", *named(no2=finite("no2"))
+        "zone_id", "event_ms", "msg_id", "sensor_id", "aqi", finite("no2").alias("no2")
     )
-    if_fresh = f"IF(event_ms - air.event_ms <= {MAX_READING_AGE_MS}, air, NULL) AS air"
+    age_ms = F.col("event_ms") - F.col("air.event_ms")
     return (
-        as_of_join(waits, readings, ["zone_id"], "event_ms", "air")
-        .selectExpr(*waits.columns, if_fresh)
-        .selectExpr(
+        as_of_join(waits, readings, ["zone_id"], F.col("event_ms"), "air")
+        .withColumn("air", F.when(age_ms <= MAX_READING_AGE_MS, F.col("air")))
+        .select(
             *waits.columns,
-            "air.msg_id AS air_msg_id",
+            F.col("air.msg_id").alias("air_msg_id"),
             "air.sensor_id",
             "air.aqi",
             "air.no2",
-            "event_ms - air.event_ms AS age_ms",
+            age_ms.alias("age_ms"),
         )
     )
 
 
 def _hourly_mean(rows: DataFrame, measure: str, name: str) -> DataFrame:
     return (
-        rows.where(f"zone_id <> '' AND event_ms IS NOT NULL AND {finite(f'double({measure})')} >= 0")
-        .groupBy("zone_id", *named(hour=period_no("event_ms", HOUR_MS)))
-        .agg(*named(**{name: steady_mean(measure)}))
+        rows.where(is_filled("zone_id") & F.isnotnull("event_ms"))
+        .where(finite(F.col(measure).cast("double")) >= 0)
+        .groupBy("zone_id", period_no("event_ms", HOUR_MS).alias("hour"))
+        .agg(steady_mean(measure).alias(name))
     )
 
 
@@ -49,13 +54,14 @@ def traffic_air_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     traffic = _hourly_mean(read_feed(spark, data_dir, TRAFFIC), "vehicle_count", "traffic")
     pollution = _hourly_mean(read_feed(spark, data_dir, AIR), "no2", "pollution")
     # Spark's own corr fails on a constant series, where the coefficient is merely undefined.
-    pearson = "try_divide(covar_pop(traffic, pollution), stddev_pop(traffic) * stddev_pop(pollution))"
-    both_vary = "min(traffic) < max(traffic) AND min(pollution) < max(pollution)"
+    spreads = F.stddev_pop("traffic") * F.stddev_pop("pollution")
+    pearson = F.try_divide(F.covar_pop("traffic", "pollution"), spreads)
+    both_vary = (F.min("traffic") < F.max("traffic")) & (F.min("pollution") < F.max("pollution"))
     return (
-        traffic.selectExpr("*", f"explode(sequence(0, {MAX_LAG_HOURS})) AS lag_hours")
-        .selectExpr("zone_id", "hour + lag_hours AS hour", "lag_hours", "traffic")
+        traffic.withColumn("lag_hours", F.explode(F.lit(LAG_HOURS)))
+        .withColumn("hour", F.col("hour") + F.col("lag_hours"))
         .join(pollution, ["zone_id", "hour"])
         .groupBy("zone_id", "lag_hours")
-        .agg(*named(pairs="count(*)", correlation=f"IF({both_vary}, {pearson}, NULL)"))
-        .where(f"pairs >= {MIN_PAIRED_HOURS}")
+        .agg(row_count().alias("pairs"), F.when(both_vary, pearson).alias("correlation"))
+        .where(F.col("pairs") >= MIN_PAIRED_HOURS)
     )

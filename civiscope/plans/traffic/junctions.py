@@ -1,17 +1,16 @@
 """How long vehicles wait at junctions, by time and place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import TRAFFIC
-from civiscope.functions.columns import named, share_of
+from civiscope.functions.columns import row_count, share_of
 from civiscope.functions.times import hour_of_day, iso_weekday, utc_date
-from civiscope.operators.ranking import last_arrival, top
+from civiscope.operators.ranking import last_arrival, top_per_key
 from civiscope.rules import LONG_WAIT_SEC
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
-IS_LONG_WAIT = f"avg_wait_sec > {LONG_WAIT_SEC}"
-VEHICLES = "greatest(bigint(vehicle_count), 0)"
 SIGNAL_PHASES = ("red", "green", "yellow")
 WORST_JUNCTIONS = 3
 
@@ -19,23 +18,36 @@ WORST_JUNCTIONS = 3
 _QUANTILE_ACCURACY = 1_000
 
 
+def is_long_wait() -> Column:
+    return F.col("avg_wait_sec") > LONG_WAIT_SEC
+
+
+def vehicles() -> Column:
+    """A report's vehicles, with a missing or negative count as none."""
+    return F.greatest("vehicle_count", F.lit(0)).cast("bigint")
+
+
+def _is_in_phase(name: str) -> Column:
+    return F.col("signal_phase").rlike(rf"(?i)\A{name}\z")
+
+
 def junction_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each junction's typical traffic by weekday and hour, for timing its signals."""
-    slot = named(weekday=iso_weekday("event_ms"), hour_of_day=hour_of_day("event_ms"))
-    phase_shares = {
-        f"{phase}_share": share_of(f"lower(signal_phase) = '{phase}'") for phase in SIGNAL_PHASES
-    }
+    count = F.col("vehicle_count")
+    vehicle_seconds = vehicles().cast("double") * F.col("avg_wait_sec")
     return (
         read_valid(spark, data_dir, TRAFFIC)
-        .groupBy("junction_id", *slot)
+        .groupBy(
+            "junction_id",
+            iso_weekday("event_ms").alias("weekday"),
+            hour_of_day("event_ms").alias("hour_of_day"),
+        )
         .agg(
-            *named(
-                reports="count(*)",
-                avg_vehicles="avg(vehicle_count) FILTER (WHERE vehicle_count >= 0)",
-                weighted_wait_sec=f"try_divide(sum(double({VEHICLES}) * avg_wait_sec), sum({VEHICLES}))",
-                long_wait_share=share_of(IS_LONG_WAIT),
-                **phase_shares,
-            )
+            row_count().alias("reports"),
+            F.avg(F.when(count >= 0, count)).alias("avg_vehicles"),
+            F.try_divide(F.sum(vehicle_seconds), F.sum(vehicles())).alias("weighted_wait_sec"),
+            share_of(is_long_wait()).alias("long_wait_share"),
+            *(share_of(_is_in_phase(name)).alias(f"{name}_share") for name in SIGNAL_PHASES),
         )
     )
 
@@ -44,35 +56,37 @@ def worst_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the three junctions with the most vehicle-seconds of delay in each zone and day."""
     zone_day = ["zone_id", "report_date"]
     delays = materialize(
-        last_arrival(read_valid(spark, data_dir, TRAFFIC), ["junction_id", "event_ms"])
-        .groupBy("zone_id", *named(report_date=utc_date("event_ms")), "junction_id")
-        .agg(*named(delay_vehicle_sec=f"sum({VEHICLES} * avg_wait_sec)", reports="count(*)"))
+        last_arrival(read_valid(spark, data_dir, TRAFFIC), ["event_ms", "junction_id"])
+        .groupBy("zone_id", utc_date("event_ms").alias("report_date"), "junction_id")
+        .agg(
+            F.sum(vehicles() * F.col("avg_wait_sec")).alias("delay_vehicle_sec"),
+            row_count().alias("reports"),
+        )
     )
-    totals = delays.groupBy(*zone_day).agg(*named(zone_delay="sum(delay_vehicle_sec)"))
-    worst = top(delays, zone_day, "delay_vehicle_sec DESC, junction_id", WORST_JUNCTIONS, "position")
-    return worst.join(totals, zone_day).selectExpr(
+    totals = delays.groupBy(*zone_day).agg(F.sum("delay_vehicle_sec").alias("zone_delay"))
+    worst_first = [F.desc("delay_vehicle_sec"), "junction_id"]
+    worst = top_per_key(delays, zone_day, worst_first, WORST_JUNCTIONS, "position")
+    return worst.join(totals, zone_day).select(
         *zone_day,
         "position",
         "junction_id",
         "delay_vehicle_sec",
         "reports",
-        "try_divide(delay_vehicle_sec, zone_delay) AS zone_share",
+        F.try_divide("delay_vehicle_sec", "zone_delay").alias("zone_share"),
     )
 
 
 def wait_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of waits per zone and hour of day, to 0.1% of rank."""
-    quantiles = f"approx_percentile(avg_wait_sec, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    quantiles = F.approx_percentile("avg_wait_sec", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         read_valid(spark, data_dir, TRAFFIC)
-        .groupBy("zone_id", *named(hour_of_day=hour_of_day("event_ms")))
+        .groupBy("zone_id", hour_of_day("event_ms").alias("hour_of_day"))
         .agg(
-            *named(
-                reports="count(*)",
-                max_wait_sec="max(avg_wait_sec)",
-                p50_wait_sec=f"{quantiles}[0]",
-                p90_wait_sec=f"{quantiles}[1]",
-                p99_wait_sec=f"{quantiles}[2]",
-            )
+            row_count().alias("reports"),
+            F.max("avg_wait_sec").alias("max_wait_sec"),
+            quantiles[0].alias("p50_wait_sec"),
+            quantiles[1].alias("p90_wait_sec"),
+            quantiles[2].alias("p99_wait_sec"),
         )
     )

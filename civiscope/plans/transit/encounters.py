@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import named
-from civiscope.functions.geo import distance_m, earth_centred
+from civiscope.functions.columns import row_count
+from civiscope.functions.geo import cube_number, distance_m, earth_centred, place
 from civiscope.functions.times import MINUTE_MS, floor_to, instant
 from civiscope.operators.components import connected_components
-from civiscope.operators.proximity import near_points
-from civiscope.operators.ranking import first
+from civiscope.operators.frames import join_summary
+from civiscope.operators.proximity import near_pairs
+from civiscope.operators.ranking import first_per_key
 from civiscope.rules import NEAR_M
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
@@ -21,14 +22,14 @@ MIN_PLATOON_SIZE = 3
 # Any two positions within a cube of this side are near each other.
 _CUBE_M = NEAR_M // 2
 _CUBE_DIAGONAL_M = math.ceil(_CUBE_M * math.sqrt(3))
-_BITS_PER_AXIS = 20
 _ROUTE_MINUTE = ["minute_ms", "route_id"]
+_CUBE = [*_ROUTE_MINUTE, "cube_no"]
 
 
 def minute_positions(fixes: DataFrame) -> DataFrame:
     """Each bus's last fix in every minute."""
-    timed = fixes.select("*", *named(minute_ms=floor_to("event_ms", MINUTE_MS)))
-    latest = first(timed, ["minute_ms", "bus_id"], "event_ms DESC, msg_id DESC")
+    timed = fixes.withColumn("minute_ms", floor_to("event_ms", MINUTE_MS))
+    latest = first_per_key(timed, ["minute_ms", "bus_id"], F.desc("event_ms"), F.desc("msg_id"))
     return latest.select(*_ROUTE_MINUTE, "bus_id", "lat", "lon")
 
 
@@ -40,45 +41,42 @@ def cross_route_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     places = materialize(
         minute_positions(read_valid(spark, data_dir, BUSES))
         .groupBy(*_ROUTE_MINUTE, "lat", "lon")
-        .agg(*named(buses="count(*)"))
+        .agg(row_count().alias("buses"))
     )
+    route_a, route_b = F.col("a.route_id"), F.col("b.route_id")
     return (
-        near_points(places, places, ["minute_ms"], NEAR_M)
-        .where("a.route_id < b.route_id")
-        .groupBy(*named(route_a="a.route_id", route_b="b.route_id"))
+        near_pairs(places, places, ["minute_ms"], NEAR_M, route_a < route_b)
+        .groupBy(route_a.alias("route_a"), route_b.alias("route_b"))
         .agg(
-            *named(
-                encounters="sum(a.buses * b.buses)",
-                minutes="count(DISTINCT minute_ms)",
-                min_distance_m="min(distance_m)",
-                first_minute=instant("min(minute_ms)"),
-                last_minute=instant("max(minute_ms)"),
-            )
+            F.sum(F.col("a.buses") * F.col("b.buses")).alias("encounters"),
+            F.count_distinct("minute_ms").alias("minutes"),
+            F.min("distance_m").alias("min_distance_m"),
+            instant(F.min("minute_ms")).alias("first_minute"),
+            instant(F.max("minute_ms")).alias("last_minute"),
         )
     )
 
 
-def _cube_number() -> str:
-    return " + ".join(
-        f"shiftleft(floor({axis} / {_CUBE_M}), {index * _BITS_PER_AXIS})"
-        for index, axis in enumerate(earth_centred().values())
-    )
-
-
 def _linked_cubes(positions: DataFrame) -> DataFrame:
-    """Pairs of cubes ``a`` and ``b`` between which at least two buses are near each other."""
-    points = positions.select(*_ROUTE_MINUTE, "cube_no", "lat", "lon")
-    cubes = points.dropDuplicates([*_ROUTE_MINUTE, "cube_no"])
-    candidates = (
-        near_points(points, cubes, _ROUTE_MINUTE, NEAR_M + _CUBE_DIAGONAL_M)
-        .where("a.cube_no < b.cube_no")
-        .select(*_ROUTE_MINUTE, "a", "b")
+    """Pairs of cubes ``a`` and ``b`` between which at least two buses are near each other.
+
+    Each bus finds the cubes within its reach, and a semi-join stops at the first near member.
+    """
+    points = positions.drop("bus_id")
+    in_order = F.col("a.cube_no") < F.col("b.cube_no")
+    candidates = near_pairs(
+        points, points.dropDuplicates(_CUBE), _ROUTE_MINUTE, NEAR_M + _CUBE_DIAGONAL_M, in_order
+    ).select(*_ROUTE_MINUTE, "a", "b.cube_no")
+    members = points.select(F.struct("*").alias("member"))
+    is_near_member = [
+        *(F.col(name) == F.col(f"member.{name}") for name in _CUBE),
+        distance_m(place("a"), place("member")) < NEAR_M,
+    ]
+    return (
+        candidates.join(members, is_near_member, "left_semi")
+        .select(*_ROUTE_MINUTE, F.col("a.cube_no").alias("a"), F.col("cube_no").alias("b"))
+        .distinct()
     )
-    members = points.selectExpr("struct(*) AS member")
-    in_cube = " AND ".join(f"member.{name} = b.{name}" for name in [*_ROUTE_MINUTE, "cube_no"])
-    is_near_member = F.expr(f"{in_cube} AND {distance_m('a', 'member')} < {NEAR_M}")
-    confirmed = candidates.join(members, is_near_member, "left_semi")
-    return confirmed.selectExpr(*_ROUTE_MINUTE, "a.cube_no AS a", "b.cube_no AS b").distinct()
 
 
 def bus_platoons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,18 +85,22 @@ def bus_platoons(spark: SparkSession, data_dir: str) -> DataFrame:
     Chains are traced between small cubes of space and not between buses, so a depot full of
     buses is a few nodes instead of all their pairs.
     """
-    positions = materialize(
-        minute_positions(read_valid(spark, data_dir, BUSES)).select("*", *named(cube_no=_cube_number()))
-    )
+    cube = cube_number(*(F.floor(metres / _CUBE_M) for metres in earth_centred(place())))
+    fixes = read_valid(spark, data_dir, BUSES)
+    positions = materialize(minute_positions(fixes).withColumn("cube_no", cube))
     chains = connected_components(materialize(_linked_cubes(positions)), _ROUTE_MINUTE)
-    members = positions.join(
-        chains.withColumnRenamed("node", "cube_no"), [*_ROUTE_MINUTE, "cube_no"], "left"
-    ).select(*_ROUTE_MINUTE, "bus_id", *named(chain="coalesce(component, cube_no)"))
+    members = positions.join(chains.withColumnRenamed("node", "cube_no"), _CUBE, "left").select(
+        *_ROUTE_MINUTE, "bus_id", F.coalesce("component", "cube_no").alias("chain")
+    )
     platoons = (
         members.groupBy(*_ROUTE_MINUTE, "chain")
-        .agg(*named(platoon_id="min(bus_id)", platoon_size="int(count(*))"))
-        .where(f"platoon_size >= {MIN_PLATOON_SIZE}")
+        .agg(F.min("bus_id").alias("platoon_id"), row_count().cast("int").alias("platoon_size"))
+        .where(F.col("platoon_size") >= MIN_PLATOON_SIZE)
     )
-    return members.join(platoons, [*_ROUTE_MINUTE, "chain"]).select(
-        *named(minute_start=instant("minute_ms")), "bus_id", "route_id", "platoon_id", "platoon_size"
+    return join_summary(members, platoons, [*_ROUTE_MINUTE, "chain"]).select(
+        instant("minute_ms").alias("minute_start"),
+        "bus_id",
+        "route_id",
+        "platoon_id",
+        "platoon_size",
     )

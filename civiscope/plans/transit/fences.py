@@ -1,12 +1,15 @@
 """Buses against their route's geofences: leaving the corridor and reaching the terminal."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import named
+from civiscope.functions.columns import is_true
 from civiscope.functions.times import DAY_MS, MINUTE_MS, floor_to, instant, utc_date
+from civiscope.operators.frames import join_summary
 from civiscope.operators.geofence import CORRIDOR, TERMINAL, mark_inside, usable_fences
-from civiscope.operators.ranking import first
+from civiscope.operators.ranking import first_per_key
+from civiscope.operators.scans import Previous
 from civiscope.operators.skew import HotKeys
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.transit.schedule import route_schedule_load
@@ -16,8 +19,6 @@ from civiscope.storage.workspace import materialize
 
 ON_TIME_MS = 5 * MINUTE_MS
 
-_DAY_START_MS = floor_to("event_ms", DAY_MS)
-
 
 def read_fences(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return usable_fences(read_table(spark, data_dir, ROUTE_FENCES), kind)
@@ -26,11 +27,10 @@ def read_fences(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def corridor_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fixes outside every corridor of their route. Routes without one give nothing."""
     corridors = read_fences(spark, data_dir, CORRIDOR)
-    fenced = read_valid(spark, data_dir, BUSES).join(corridors, "route_id", "left_semi")
-    return (
-        mark_inside(fenced, corridors, "in_corridor")
-        .where("NOT in_corridor")
-        .select("msg_id", "bus_id", "route_id", "event_ms", "lat", "lon")
+    marked = mark_inside(read_valid(spark, data_dir, BUSES), corridors, "in_corridor")
+    outside = marked.where(~F.col("in_corridor"))
+    return join_summary(outside, corridors.select("route_id").distinct(), ["route_id"]).select(
+        "msg_id", "bus_id", "route_id", "event_ms", "lat", "lon"
     )
 
 
@@ -39,43 +39,44 @@ def terminal_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     fixes = read_valid(spark, data_dir, BUSES)
     marked = mark_inside(fixes, read_fences(spark, data_dir, TERMINAL), "at_terminal")
     bus, order = ["route_id", "bus_id"], ["event_ms", "msg_id"]
+    event_ms, at_terminal = F.col("event_ms"), F.col("at_terminal")
     arrivals = materialize(
         Timeline.of(marked, bus, order, HotKeys.find(fixes, bus))
-        .previous(outside_ms="IF(at_terminal, NULL, event_ms)")
-        .rows.where(f"at_terminal AND event_ms - outside_ms <= {STALE_POSITION_MS}")
-        .select("msg_id", *bus, "event_ms", *named(day_ms=_DAY_START_MS))
+        .scan(outside_ms=Previous(F.when(~at_terminal, event_ms)))
+        .rows.where(at_terminal & (event_ms - F.col("outside_ms") <= STALE_POSITION_MS))
+        .select("msg_id", *bus, "event_ms", floor_to("event_ms", DAY_MS).alias("day_ms"))
     )
     return (
         Timeline.of(arrivals, ["route_id", "day_ms"], order)
-        .previous(previous_ms="event_ms", previous_bus_id="bus_id")
-        .with_columns(headway_ms="event_ms - previous_ms")
+        .scan(previous_ms=Previous("event_ms"), previous_bus_id=Previous("bus_id"))
+        .with_columns(headway_ms=event_ms - F.col("previous_ms"))
         .rows.select("msg_id", *bus, "event_ms", "headway_ms", "previous_bus_id")
     )
 
 
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per route and service day how close to the scheduled time a bus was at the terminal."""
-    route_day = ["route_id", "day_ms"]
-    fixes = read_valid(spark, data_dir, BUSES).select("*", *named(day_ms=_DAY_START_MS))
-    schedule = route_schedule_load(spark, data_dir).where("arrival_minute IS NOT NULL")
-    due_ms = f"(day_ms + arrival_minute * {MINUTE_MS})"
-    visits = (
-        mark_inside(fixes, read_fences(spark, data_dir, TERMINAL), "at_terminal")
-        .where("at_terminal")
-        .join(schedule, "route_id")
-        .select(*route_day, "bus_id", "msg_id", *named(offset_ms=f"event_ms - {due_ms}"))
+    fixes = read_valid(spark, data_dir, BUSES)
+    schedule = route_schedule_load(spark, data_dir).select("route_id", "arrival_minute").dropna()
+    due_ms = floor_to("event_ms", DAY_MS) + F.col("arrival_minute") * MINUTE_MS
+    at_terminal = F.col("at_terminal")
+    timed = mark_inside(
+        join_summary(fixes, schedule, ["route_id"]),
+        read_fences(spark, data_dir, TERMINAL),
+        "at_terminal",
+    ).select(
+        "route_id",
+        due_ms.alias("due_ms"),
+        "msg_id",
+        F.when(at_terminal, F.col("bus_id")).alias("bus_id"),
+        F.when(at_terminal, F.col("event_ms") - due_ms).alias("offset_ms"),
     )
-    return (
-        fixes.select(*route_day)
-        .distinct()
-        .join(schedule, "route_id")
-        .join(first(visits, route_day, "abs(offset_ms), offset_ms, msg_id"), route_day, "left")
-        .selectExpr(
-            "route_id",
-            f"{utc_date('day_ms')} AS service_date",
-            f"{instant(due_ms)} AS due_at",
-            "bus_id",
-            "offset_ms",
-            f"coalesce(abs(offset_ms) <= {ON_TIME_MS}, false) AS on_time",
-        )
+    closest_first = F.asc_nulls_last(F.abs("offset_ms")), "offset_ms", "msg_id"
+    return first_per_key(timed, ["due_ms", "route_id"], *closest_first).select(
+        "route_id",
+        utc_date("due_ms").alias("service_date"),
+        instant("due_ms").alias("due_at"),
+        "bus_id",
+        "offset_ms",
+        is_true(F.abs("offset_ms") <= ON_TIME_MS).alias("on_time"),
     )

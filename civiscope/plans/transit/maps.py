@@ -1,17 +1,19 @@
 """The city as buses experience it, on map grids: speeds, slow areas and travel times."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import named, share_of
-from civiscope.functions.geo import cell_column, cell_number, cell_row, grid_cell
+from civiscope.functions.columns import quotient, row_count, share_of
+from civiscope.functions.geo import cell_column, cell_number, cell_offset, cell_row, grid_cell
 from civiscope.functions.times import MINUTE_MS, hour_of_day
 from civiscope.operators.components import connected_components
+from civiscope.operators.frames import join_summary
 from civiscope.operators.medians import aggregate_with_medians
+from civiscope.operators.scans import Previous
 from civiscope.operators.shortest_paths import shortest_paths
 from civiscope.operators.timeline import Timeline
-from civiscope.plans.transit.tracks import IS_STANDING
+from civiscope.plans.transit.tracks import is_standing
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
@@ -24,66 +26,76 @@ MIN_HOTSPOT_FIXES = 3
 NETWORK_CELLS_PER_DEGREE = 100
 MAX_CROSSING_MS = 15 * MINUTE_MS
 
+# Half of a cell's eight neighbours. The others are the same steps taken backwards.
+_STEPS_AHEAD = [cell_offset(0, 1), cell_offset(1, -1), cell_offset(1, 0), cell_offset(1, 1)]
 # Tiles of 128 by 128 cells, so a tile holds at most 131,072 links.
 _TILE_BITS = 7
 
 
 def _fixes_on_grid(spark: SparkSession, data_dir: str, cells_per_degree: int) -> DataFrame:
-    return read_valid(spark, data_dir, BUSES).select("*", *named(**grid_cell(cells_per_degree)))
+    return read_valid(spark, data_dir, BUSES).withColumns(grid_cell(cells_per_degree))
 
 
 def speed_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map bus speeds on cells of about 500 metres by hour of day, with exact medians."""
+    slot = ["cell_y", "cell_x", "hour_of_day"]
     fixes = _fixes_on_grid(spark, data_dir, HEATMAP_CELLS_PER_DEGREE)
-    keys = ["cell_y", "cell_x", "hour_of_day"]
-    counts = {
-        "fixes": "count(*)",
-        "buses": "count(DISTINCT bus_id)",
-        "routes": "count(DISTINCT route_id)",
-    }
-    return aggregate_with_medians(
-        fixes.select("*", *named(hour_of_day=hour_of_day("event_ms"))),
-        keys,
+    fixes = fixes.withColumn("hour_of_day", hour_of_day("event_ms"))
+    speeds = aggregate_with_medians(
+        fixes,
+        slot,
         medians={"median_speed_kmh": "speed_kmh"},
-        aggregates=counts | {"avg_speed_kmh": "avg(speed_kmh)", "standing_share": share_of(IS_STANDING)},
-    ).select(*keys, *counts, "avg_speed_kmh", "median_speed_kmh", "standing_share")
+        aggregates=[
+            row_count().alias("fixes"),
+            F.avg("speed_kmh").alias("avg_speed_kmh"),
+            share_of(is_standing()).alias("standing_share"),
+        ],
+    )
+    traffic = (
+        fixes.select(*slot, "bus_id", "route_id")
+        .distinct()
+        .groupBy(*slot)
+        .agg(
+            F.count_distinct("bus_id").alias("buses"), F.count_distinct("route_id").alias("routes")
+        )
+    )
+    return speeds.join(traffic, slot).select(
+        *slot, "fixes", "buses", "routes", "avg_speed_kmh", "median_speed_kmh", "standing_share"
+    )
 
 
 def slow_traffic_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join touching cells of about 100 metres where buses mostly crawl into hotspots."""
+    fixes, node = F.col("fixes"), F.col("node")
     slow = materialize(
         _fixes_on_grid(spark, data_dir, HOTSPOT_CELLS_PER_DEGREE)
         .groupBy("cell_y", "cell_x")
-        .agg(*named(fixes="count(*)", crawling=f"count_if(speed_kmh < {CRAWLING_KMH})"))
-        .where(f"fixes >= {MIN_HOTSPOT_FIXES} AND 2 * crawling > fixes")
-        .select("*", *named(node=cell_number()))
-    )
-    # Half of the eight neighbours suffice, as each link is also seen from its other end.
-    ahead = ", ".join(
-        cell_number(f"cell_y + {north}", f"cell_x + {east}")
-        for north, east in ((0, 1), (1, -1), (1, 0), (1, 1))
+        .agg(
+            row_count().alias("fixes"),
+            F.count_if(F.col("speed_kmh") < CRAWLING_KMH).alias("crawling"),
+        )
+        .where((fixes >= MIN_HOTSPOT_FIXES) & (F.col("crawling") * 2 > fixes))
+        .withColumn("node", cell_number())
     )
-    links = slow.selectExpr("node AS a", f"explode(array({ahead})) AS b").join(
-        slow.selectExpr("node AS b"), "b", "left_semi"
+    ahead = F.explode(F.array(*(node + step for step in _STEPS_AHEAD)))
+    links = slow.select(node.alias("a"), ahead.alias("b")).join(
+        slow.select(node.alias("b")), "b", "left_semi"
     )
     cells = slow.join(connected_components(links), "node", "left").select(
-        "cell_y", "cell_x", "fixes", *named(hotspot="coalesce(component, node)")
+        "cell_y", "cell_x", "fixes", F.coalesce("component", node).alias("hotspot")
     )
     hotspots = cells.groupBy("hotspot").agg(
-        *named(
-            hotspot_y=cell_row("hotspot"),
-            hotspot_x=cell_column("hotspot"),
-            hotspot_cells="count(*)",
-            hotspot_fixes="sum(fixes)",
-        )
+        cell_row("hotspot").alias("hotspot_y"),
+        cell_column("hotspot").alias("hotspot_x"),
+        row_count().alias("hotspot_cells"),
+        F.sum(fixes).alias("hotspot_fixes"),
     )
-    return cells.join(hotspots, "hotspot").drop("hotspot")
+    return join_summary(cells, hotspots, ["hotspot"]).drop("hotspot")
 
 
-def _tile(node: str) -> str:
-    return cell_number(
-        f"shiftright({cell_row(node)}, {_TILE_BITS})", f"shiftright({cell_column(node)}, {_TILE_BITS})"
-    )
+def _tile(node: str) -> Column:
+    row, column = cell_row(node), cell_column(node)
+    return cell_number(F.shiftright(row, _TILE_BITS), F.shiftright(column, _TILE_BITS))
 
 
 def network_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,19 +105,22 @@ def network_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     the other. ``travel_ms`` is null where no observed moves lead.
     """
     fixes = _fixes_on_grid(spark, data_dir, NETWORK_CELLS_PER_DEGREE)
-    fixes = fixes.select("*", *named(node=cell_number()))
-    touching = f"abs(cell_y - {cell_row('source')}) <= 1 AND abs(cell_x - {cell_column('source')}) <= 1"
+    fixes = fixes.withColumn("node", cell_number())
+    node, source = F.col("node"), F.col("source")
+    crossing_ms = F.col("event_ms") - F.col("entered_ms")
     links = (
         Timeline.of(fixes, ["bus_id"], ["event_ms", "msg_id"])
-        .previous(source="node")
-        .where("source IS DISTINCT FROM node")
-        .previous(entered_ms="event_ms")
-        .rows.where(f"{touching} AND event_ms - entered_ms BETWEEN 1 AND {MAX_CROSSING_MS}")
-        .groupBy("source", "node")
-        .agg(*named(cost="sum(event_ms - entered_ms) div count(*)"))
+        .scan(source=Previous(node))
+        .where(~node.eqNullSafe(source))
+        .scan(entered_ms=Previous("event_ms"))
+        .where(F.abs(node - source).isin(_STEPS_AHEAD) & crossing_ms.between(1, MAX_CROSSING_MS))
+        .rows.groupBy("source", "node")
+        .agg(quotient(F.sum(crossing_ms), row_count()).alias("cost"))
     )
     cells = materialize(fixes.groupBy("node").count())
     busiest = cells.orderBy(F.desc("count"), "node").limit(1)
     return cells.join(shortest_paths(links, busiest, _tile), "node", "left").select(
-        *named(cell_y=cell_row("node"), cell_x=cell_column("node"), travel_ms="cost")
+        cell_row(node).alias("cell_y"),
+        cell_column(node).alias("cell_x"),
+        F.col("cost").alias("travel_ms"),
     )

@@ -1,13 +1,15 @@
 """The route schedule as a lookup table, and bus positions enriched from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.functions import json_values
-from civiscope.functions.columns import literal, named
+from civiscope.functions.columns import is_filled, row_count
 from civiscope.functions.text import minute_of_day, trimmed
+from civiscope.operators.decoding import object_type, parse_payloads
 from civiscope.operators.joins import Lookup
 from civiscope.sources.history import ROUTE_SCHEDULE, table_path
-from civiscope.sources.lookups import SCHEDULE_FIELDS, read_schedule_lines
+from civiscope.sources.lookups import SCHEDULE_COLUMNS, read_schedule_lines
 
 # What a position is given when the schedule does not list its route.
 UNMAPPED = {
@@ -20,22 +22,24 @@ UNMAPPED = {
 
 def clean_schedule(lines: DataFrame) -> DataFrame:
     """One trimmed line per route. A route's last line wins whole, even where it has blanks."""
-    cleaned = lines.select("line_no", *named(**{name: trimmed(name) for name in SCHEDULE_FIELDS}))
-    line = "struct(line_no, route_name, terminal, scheduled_arrival_time)"
+    line = F.struct("line_no", "route_name", "terminal", "scheduled_arrival_time")
     return (
-        cleaned.where("route_id <> ''")
+        lines.withColumns({name: trimmed(name) for name in SCHEDULE_COLUMNS})
+        .where(is_filled("route_id"))
         .groupBy("route_id")
-        .agg(*named(line=f"max_by({line}, line_no)", lines="count(*)"))
-        .selectExpr(
+        .agg(F.max_by(line, "line_no").alias("line"), (row_count() - 1).alias("replaced_lines"))
+        .select(
             "route_id",
             "line.*",
-            f"{minute_of_day('line.scheduled_arrival_time')} AS arrival_minute",
-            "lines - 1 AS replaced_lines",
+            minute_of_day("line.scheduled_arrival_time").alias("arrival_minute"),
+            "replaced_lines",
         )
     )
 
 
-def route_schedule_load(spark: SparkSession, data_dir: str, schedule: str | None = None) -> DataFrame:
+def route_schedule_load(
+    spark: SparkSession, data_dir: str, schedule: str | None = None
+) -> DataFrame:
     """Turn the hand-kept schedule into a clean lookup table with one line per route.
 
     ``schedule`` names a CSV file to load in place of the stored lines. It must exist.
@@ -44,20 +48,32 @@ def route_schedule_load(spark: SparkSession, data_dir: str, schedule: str | None
     return clean_schedule(read_schedule_lines(spark, path))
 
 
-def enrich_positions(parsed: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Add the route's details to parsed bus messages, as columns and inside each JSON object.
+def enrich_positions(messages: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Add the route's details to bus messages, as columns and inside each JSON object.
 
     Works on tables and streams alike. Every field that the bus sent is kept as it was, except
-    those that the details replace. Payloads that are no JSON objects stay untouched.
+    those that the details replace. Payloads that are not ``decoded`` stay untouched.
     """
-    ids = {name: json_values.field_text("document", name) for name in ("bus_id", "route_id")}
-    details = schedule.selectExpr("*", "'SUCCESS' AS enrichment_status").selectExpr(
-        "route_id", f"struct({', '.join(UNMAPPED)}) AS details"
+    fields = {"bus_id": "STRING", "route_id": "STRING", **dict.fromkeys(UNMAPPED, "VARIANT")}
+    positions = parse_payloads(messages, object_type(fields)).select(
+        *messages.columns,
+        "body.bus_id",
+        "body.route_id",
+        F.isnotnull("body").alias("decoded"),
+        F.coalesce(*(f"body.{name}" for name in UNMAPPED)).isNotNull().alias("clashes"),
     )
-    defaults = ", ".join(f"{literal(value)} AS {name}" for name, value in UNMAPPED.items())
-    joined = Lookup.of(details, "route_id").join(parsed.select("*", *named(**ids)), "left", "msg_id")
-    rows = joined.selectExpr(
-        "* EXCEPT (details)", f"inline(array(coalesce(details, struct({defaults}))))"
+    routes = schedule.withColumn("enrichment_status", F.lit("SUCCESS")).select(
+        "route_id", F.struct(*UNMAPPED).alias("route")
+    )
+    details = {
+        name: F.when(F.isnull("route"), default).otherwise(F.col(f"route.{name}"))
+        for name, default in UNMAPPED.items()
+    }
+    payload = F.col("payload")
+    enriched = json_values.with_members(payload, details, F.col("clashes"))
+    return (
+        Lookup.of(routes, "route_id")
+        .join(positions, "left", spread_by="msg_id")
+        .withColumns({**details, "payload": F.when(F.col("decoded"), enriched).otherwise(payload)})
+        .drop("route", "clashes")
     )
-    enriched = json_values.with_members("payload", "document", **{name: name for name in UNMAPPED})
-    return rows.selectExpr("* EXCEPT (payload)", f"IF(is_object, {enriched}, payload) AS payload")

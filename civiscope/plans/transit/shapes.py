@@ -5,19 +5,23 @@ origin. The distance that buses drive from there to first reach a map cell order
 the well-used cells of each stretch give the path.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import named
-from civiscope.functions.geo import grid_cell, haversine_m
+from civiscope.functions.columns import is_true, row_count
+from civiscope.functions.geo import distance_m, grid_cell, place
+from civiscope.operators.frames import join_summary, union_of
 from civiscope.operators.geofence import CORRIDOR, TERMINAL, mark_inside
-from civiscope.operators.proximity import near_points
-from civiscope.operators.ranking import first
+from civiscope.operators.proximity import near_pairs
+from civiscope.operators.ranking import first_per_key
+from civiscope.operators.scans import Previous, RunningMax, RunningSum
+from civiscope.operators.skew import HotKeys
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.transit.fences import read_fences
 from civiscope.plans.transit.schedule import route_schedule_load
-from civiscope.plans.transit.tracks import IS_STANDING, service_runs
-from civiscope.sources.history import read_valid, union_of
+from civiscope.plans.transit.tracks import is_standing, service_runs
+from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
 CELLS_PER_DEGREE = 1_000
@@ -31,82 +35,81 @@ _CELL = ["route_id", "cell_y", "cell_x"]
 _POINT = ["route_id", "lat", "lon", "along_m", "fixes"]
 
 
+def _centre() -> list[Column]:
+    return [F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), row_count().alias("fixes")]
+
+
 def _driven_fixes(fixes: DataFrame) -> DataFrame:
     """Fixes with their map cell and an odometer. Those reached impossibly fast are left out."""
     return (
         service_runs(fixes)
-        .where("NOT coalesce(too_fast, false)")
-        .previous(last="struct(lat, lon)")
-        .running_sum(odometer_m=f"coalesce({haversine_m('last.lat', 'last.lon', 'lat', 'lon')}, 0)")
-        .with_columns(**grid_cell(CELLS_PER_DEGREE), is_standing=IS_STANDING)
+        .where(~is_true(F.col("too_fast")))
+        .scan(last=Previous(F.struct("lat", "lon")))
+        .scan(odometer_m=RunningSum(F.zeroifnull(distance_m(place("last"), place()))))
+        .with_columns(**grid_cell(CELLS_PER_DEGREE), is_standing=is_standing())
         .rows.select(*_CELL, "bus_id", "run", "event_ms", "lat", "lon", "odometer_m", "is_standing")
     )
 
 
 def _halts(driven: DataFrame) -> DataFrame:
     """Places where a route's buses stand. One that straddles cells is merged into its busiest."""
-    cells = materialize(
-        driven.where("is_standing")
-        .groupBy(*_CELL)
-        .agg(*named(lat="avg(lat)", lon="avg(lon)", fixes="count(*)"))
-    )
-    strength = "struct({0}.fixes, {0}.cell_y, {0}.cell_x)".format
+    cells = materialize(driven.where("is_standing").groupBy(*_CELL).agg(*_centre()))
+    own, other = (F.struct(f"{cell}.fixes", f"{cell}.cell_y", f"{cell}.cell_x") for cell in "ab")
     return (
-        near_points(cells, cells, ["route_id"], STOP_RADIUS_M)
+        near_pairs(cells, cells, ["route_id"], STOP_RADIUS_M, F.lit(True))
         .groupBy("route_id", "a.cell_y", "a.cell_x", "a.lat", "a.lon")
-        .agg(*named(fixes="sum(b.fixes)", busiest=f"every({strength('a')} >= {strength('b')})"))
-        .where(f"busiest AND fixes >= {MIN_STANDING_FIXES}")
-        .drop("busiest")
+        .agg(F.sum("b.fixes").alias("fixes"), F.every(own >= other).alias("is_busiest"))
+        .where(F.col("is_busiest") & (F.col("fixes") >= MIN_STANDING_FIXES))
+        .drop("is_busiest")
     )
 
 
 def _cells_along(driven: DataFrame, origins: DataFrame) -> DataFrame:
     """Each cell's mean position and ``along_m``. Return trips come later, so low values count."""
-    at_origin = f"{haversine_m('lat', 'lon', 'origin.lat', 'origin.lon')} < {STOP_RADIUS_M}"
+    odometer_m = F.col("odometer_m")
+    at_origin = distance_m(place(), place("origin")) < STOP_RADIUS_M
+    along_m = F.approx_percentile(odometer_m - F.col("left_at_m"), 0.25, 100)
+    run = ["bus_id", "run"]
+    placed = join_summary(driven, origins, ["route_id"])
     return (
-        Timeline.of(driven.join(origins, "route_id"), ["bus_id", "run"], ["event_ms"])
-        .running_max(left_at_m=f"IF({at_origin}, odometer_m, NULL)")
+        Timeline.of(placed, run, ["event_ms"], HotKeys.find(driven, run))
+        .scan(left_at_m=RunningMax(F.when(at_origin, odometer_m)))
         .rows.groupBy(*_CELL)
-        .agg(
-            *named(
-                lat="avg(lat)",
-                lon="avg(lon)",
-                fixes="count(*)",
-                along_m="approx_percentile(odometer_m - left_at_m, 0.25, 100)",
-            )
-        )
-        .where("along_m IS NOT NULL")
+        .agg(*_centre(), along_m.alias("along_m"))
+        .where(F.isnotnull("along_m"))
     )
 
 
 def infer_shapes(fixes: DataFrame, terminals: DataFrame) -> DataFrame:
     """Each route's points in order. A known terminal is never the origin, so paths lead to it."""
+    busiest_first = F.desc("fixes"), "cell_y", "cell_x"
     driven = materialize(_driven_fixes(fixes))
     halts = materialize(mark_inside(_halts(driven), terminals, "at_terminal"))
-    origins = first(halts, ["route_id"], "at_terminal, fixes DESC, cell_y, cell_x").selectExpr(
-        "route_id", "struct(lat, lon, fixes) AS origin"
+    origins = first_per_key(halts, ["route_id"], "at_terminal", *busiest_first).select(
+        "route_id", F.struct("lat", "lon", "fixes").alias("origin")
     )
-    cells = materialize(_cells_along(driven, origins))
+    stretch = F.floor(F.col("along_m") / WAYPOINT_SPACING_M)
+    cells = materialize(_cells_along(driven, origins).withColumn("stretch", stretch))
     stops = (
-        halts.join(origins, "route_id")
-        .where(f"fixes >= {MIN_STANDING_SHARE} * origin.fixes")
-        .join(cells.select(*_CELL, "along_m"), _CELL)
+        join_summary(halts, origins, ["route_id"])
+        .where(F.col("fixes") >= F.col("origin.fixes") * MIN_STANDING_SHARE)
+        .join(cells.select(*_CELL, "along_m", "stretch"), _CELL)
     )
-    stretch = named(stretch=f"floor(along_m / {WAYPOINT_SPACING_M})")
-    stops = stops.select(*_POINT, *stretch)
-    waypoints = first(
-        cells.select("*", *stretch), ["route_id", "stretch"], "fixes DESC, cell_y, cell_x"
-    ).join(stops, ["route_id", "stretch"], "left_anti")
-    in_order = "OVER (PARTITION BY route_id ORDER BY along_m, lat, lon)"
-    return union_of(
-        [stops.selectExpr(*_POINT, "true AS is_stop"), waypoints.selectExpr(*_POINT, "false AS is_stop")]
-    ).selectExpr(
+    waypoints = first_per_key(cells, ["route_id", "stretch"], *busiest_first).join(
+        stops, ["route_id", "stretch"], "left_anti"
+    )
+    points = stops.select(*_POINT, F.lit(True).alias("is_stop")).unionByName(
+        waypoints.select(*_POINT, F.lit(False).alias("is_stop"))
+    )
+    in_order = Window.partitionBy("route_id").orderBy("along_m", "lat", "lon")
+    stops_so_far = F.count_if("is_stop").over(in_order).cast("int")
+    return points.select(
         "route_id",
-        f"row_number() {in_order} AS point_no",
+        F.row_number().over(in_order).alias("point_no"),
         "lat",
         "lon",
         "along_m",
-        f"IF(is_stop, int(count_if(is_stop) {in_order}), NULL) AS stop_no",
+        F.when(F.col("is_stop"), stops_so_far).alias("stop_no"),
         "fixes",
     )
 
@@ -118,13 +121,16 @@ def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     positions. Stops have a ``stop_no``. ``is_scheduled`` and ``has_corridor`` show which routes
     the hand-kept tables lack, where the inferred shape is all there is.
     """
-    shapes = infer_shapes(read_valid(spark, data_dir, BUSES), read_fences(spark, data_dir, TERMINAL))
+    terminals = read_fences(spark, data_dir, TERMINAL)
+    shapes = infer_shapes(read_valid(spark, data_dir, BUSES), terminals)
     scheduled = route_schedule_load(spark, data_dir).select("route_id", "line_no")
-    corridors = read_fences(spark, data_dir, CORRIDOR).groupBy("route_id").count()
-    return (
-        shapes.join(scheduled, "route_id", "left")
-        .join(corridors, "route_id", "left")
-        .selectExpr(
-            *shapes.columns, "line_no IS NOT NULL AS is_scheduled", "count IS NOT NULL AS has_corridor"
+    corridors = read_fences(spark, data_dir, CORRIDOR).select("route_id", "fence_id")
+    known = (
+        union_of([scheduled, corridors])
+        .groupBy("route_id")
+        .agg(
+            (F.count("line_no") > 0).alias("is_scheduled"),
+            (F.count("fence_id") > 0).alias("has_corridor"),
         )
     )
+    return shapes.join(known, "route_id", "left").fillna(False)

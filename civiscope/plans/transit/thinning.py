@@ -3,9 +3,11 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
 from civiscope.functions.geo import METRES_PER_DEGREE
+from civiscope.operators.scans import LastKnown, Previous, RowNumber
 from civiscope.operators.tasks import ship_with_tasks
 from civiscope.operators.timeline import Timeline
 from civiscope.rules import STALE_POSITION_MS
@@ -25,20 +27,21 @@ def thin_tracks(fixes: DataFrame, fixes_per_piece: int = FIXES_PER_PIECE) -> Dat
     A very long track is simplified in pieces, which bounds a task's memory and costs two kept
     fixes per cut.
     """
-    continues = f"event_ms - previous_ms <= {STALE_POSITION_MS}"
+    fix_no = F.col("fix_no")
+    continues = F.col("event_ms") - F.col("previous_ms") <= STALE_POSITION_MS
     pieces = (
         Timeline.of_events(fixes.select(*_COLUMNS), "bus_id")
-        .previous(previous_ms="event_ms")
-        .running_sum(fix_no="1")
-        .carry_forward(opening=f"IF({continues}, NULL, struct(fix_no, lat))")
-        .rows.selectExpr(
+        .scan(previous_ms=Previous("event_ms"), fix_no=RowNumber())
+        .scan(opening=LastKnown(F.when(continues, None).otherwise(F.struct("fix_no", "lat"))))
+        .rows.select(
             *_COLUMNS,
-            f"fix_no - (fix_no - opening.fix_no) % {fixes_per_piece} AS piece",
-            f"{METRES_PER_DEGREE} * lon * cos(radians(opening.lat)) AS x",
-            f"{METRES_PER_DEGREE} * lat AS y",
+            (fix_no - (fix_no - F.col("opening.fix_no")) % fixes_per_piece).alias("piece"),
+            (F.col("lon") * METRES_PER_DEGREE * F.cos(F.radians("opening.lat"))).alias("x"),
+            (F.col("lat") * METRES_PER_DEGREE).alias("y"),
         )
     )
-    return pieces.groupBy("bus_id", "piece").applyInArrow(_simplify, pieces.select(*_COLUMNS).schema)
+    schema = pieces.select(*_COLUMNS).schema
+    return pieces.groupBy("bus_id", "piece").applyInArrow(_simplify, schema)
 
 
 def _simplify(piece: pa.Table) -> pa.Table:

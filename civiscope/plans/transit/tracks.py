@@ -1,93 +1,118 @@
 """What a bus did between its fixes: service runs, impossible jumps, standstills and load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import named
-from civiscope.functions.geo import haversine_m, speed_kmh
+from civiscope.functions.columns import row_count
+from civiscope.functions.geo import distance_m, place, speed_kmh
 from civiscope.functions.times import MINUTE_MS, hour_of_day
 from civiscope.operators.medians import aggregate_with_medians
+from civiscope.operators.scans import Following, Previous, RunNumber
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.transit.schedule import UNMAPPED, route_schedule_load
 from civiscope.rules import MAX_SPEED_KMH, STALE_POSITION_MS, STANDING_KMH
 from civiscope.sources.history import read_valid
+from civiscope.storage.workspace import materialize
 
 MIN_JUMP_M = 200
 MIN_DWELL_MS = 2 * MINUTE_MS
 MAX_FIX_DURATION_MS = 2 * MINUTE_MS
 CROWDED_PCT = 80
 
-IS_STANDING = f"speed_kmh < {STANDING_KMH}"
-_HAS_OCCUPANCY = "occupancy_pct BETWEEN 0 AND 100"
+
+def is_standing(speed: str = "speed_kmh") -> Column:
+    return F.col(speed) < STANDING_KMH
+
+
+def occupancy() -> Column:
+    """The reported occupancy, or null where the counter sent an error code."""
+    reported = F.col("occupancy_pct")
+    return F.when(reported.between(0, 100), reported)
 
 
 def steps(fixes: DataFrame) -> Timeline:
-    """Each bus's fixes in event order, with ``step_m`` and ``step_ms`` from the fix before.
+    """Each bus's fixes in event order, with ``step_m`` and ``step_ms`` from the fix ``before``.
 
-    ``too_fast`` marks steps that no bus could drive.
+    ``too_fast`` marks steps that no bus could drive, and ``same_route`` those within one route.
     """
     return (
         Timeline.of_events(fixes, "bus_id")
-        .previous(before="struct(event_ms, lat, lon, route_id, speed_kmh)")
+        .scan(before=Previous(F.struct("event_ms", "lat", "lon", "route_id", "speed_kmh")))
         .with_columns(
-            step_m=haversine_m("before.lat", "before.lon", "lat", "lon"),
-            step_ms="event_ms - before.event_ms",
+            step_m=distance_m(place("before"), place()),
+            step_ms=F.col("event_ms") - F.col("before.event_ms"),
+            same_route=F.col("route_id") == F.col("before.route_id"),
         )
-        .with_columns(too_fast=f"{speed_kmh('step_m', 'step_ms')} > {MAX_SPEED_KMH}")
+        .with_columns(too_fast=speed_kmh("step_m", "step_ms") > MAX_SPEED_KMH)
     )
 
 
 def service_runs(fixes: DataFrame) -> Timeline:
     """Steps numbered by ``run``. A silence or a change of route starts a new one."""
-    continues = f"step_ms <= {STALE_POSITION_MS} AND route_id = before.route_id"
-    return steps(fixes).with_columns(continues=continues).runs("run", "continues")
+    continues = F.col("same_route") & (F.col("step_ms") <= STALE_POSITION_MS)
+    return steps(fixes).with_columns(continues=continues).scan(run=RunNumber("continues"))
 
 
 def bus_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each bus's fixes into service runs and measure their time, distance and load."""
+    continues, too_fast = F.col("continues"), F.col("too_fast")
+    figures = {
+        "end_ms": F.max("event_ms"),
+        "fixes": row_count(),
+        "distance_m": F.sum(F.when(continues & ~too_fast, F.col("step_m")).otherwise(0.0)),
+        "skipped_steps": F.count_if(continues & too_fast),
+        "max_speed_kmh": F.max("speed_kmh"),
+        "avg_occupancy": F.avg(occupancy()),
+    }
     return (
         service_runs(read_valid(spark, data_dir, BUSES))
-        .rows.groupBy("bus_id", "run", *named(route="route_id"))
+        .rows.groupBy("bus_id", "run", "route_id")
         .agg(
-            *named(
-                start_ms="min(event_ms)",
-                route_id="route_id",
-                end_ms="max(event_ms)",
-                fixes="count(*)",
-                distance_m="sum(IF(continues AND NOT too_fast, step_m, 0))",
-                skipped_steps="count_if(continues AND too_fast)",
-                max_speed_kmh="max(speed_kmh)",
-                avg_occupancy=f"avg(occupancy_pct) FILTER (WHERE {_HAS_OCCUPANCY})",
-            )
+            F.min("event_ms").alias("start_ms"),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
-        .drop("run", "route")
+        .select("bus_id", "start_ms", "route_id", *figures)
     )
 
 
 def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find valid fixes that the bus could neither have reached nor have come back from."""
-    impossible = f"too_fast AND step_m > {MIN_JUMP_M}"
+    step_m = F.col("step_m")
     return (
         steps(read_valid(spark, data_dir, BUSES))
-        .following(out_m="step_m", impossible_out=impossible)
-        .rows.where(f"{impossible} AND impossible_out")
-        .selectExpr("msg_id", "bus_id", "event_ms", "lat", "lon", "step_m AS in_m", "out_m")
+        .with_columns(in_m=F.when(F.col("too_fast") & (step_m > MIN_JUMP_M), step_m))
+        .scan(out_m=Following("in_m"))
+        .rows.dropna(subset=["in_m", "out_m"])
+        .select("msg_id", "bus_id", "event_ms", "lat", "lon", "in_m", "out_m")
     )
 
 
 def bus_dwells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where and for how long buses stand still for two minutes or more."""
-    still_standing = f"""before.{IS_STANDING} AND route_id = before.route_id
-        AND step_ms <= {MAX_FIX_DURATION_MS}"""
-    standing = steps(read_valid(spark, data_dir, BUSES)).where(IS_STANDING)
+    follows_closely = F.col("same_route") & (F.col("step_ms") <= MAX_FIX_DURATION_MS)
+    standing = (
+        steps(read_valid(spark, data_dir, BUSES))
+        .where(is_standing())
+        .scan(dwell=RunNumber(is_standing("before.speed_kmh") & follows_closely))
+    )
+    dwell = ["bus_id", "dwell", "route_id"]
+    fixes, hot = standing.rows.select(*dwell, "event_ms", "lat", "lon"), standing.hot
+    if hot:
+        # Only a hot bus can have a hot dwell, and even then it seldom has.
+        fixes, hot = materialize(fixes), None
     dwells = aggregate_with_medians(
-        standing.runs("dwell", still_standing).rows,
-        keys=["bus_id", "dwell", "route_id"],
+        fixes,
+        dwell,
         medians={"lat": "lat", "lon": "lon"},
-        aggregates={"start_ms": "min(event_ms)", "end_ms": "max(event_ms)", "fixes": "count(*)"},
-        hot=standing.hot,
+        aggregates=[
+            F.min("event_ms").alias("start_ms"),
+            F.max("event_ms").alias("end_ms"),
+            row_count().alias("fixes"),
+        ],
+        hot=hot,
     )
-    return dwells.where(f"end_ms - start_ms >= {MIN_DWELL_MS}").select(
+    return dwells.where(F.col("end_ms") - F.col("start_ms") >= MIN_DWELL_MS).select(
         "bus_id", "start_ms", "end_ms", "route_id", "fixes", "lat", "lon"
     )
 
@@ -97,25 +122,25 @@ def route_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each fix weighs as long as it stayed current, so buses that report often count no more.
     """
+    until_next_ms = F.col("next_ms") - F.col("event_ms")
+    lasts_ms = F.least(until_next_ms, F.lit(MAX_FIX_DURATION_MS))
+    load = occupancy()
     hours = (
         Timeline.of(read_valid(spark, data_dir, BUSES), ["bus_id"], ["event_ms", "msg_id"])
-        .following(next_ms="event_ms")
-        .where(f"next_ms > event_ms AND {_HAS_OCCUPANCY}")
-        .with_columns(lasts_ms=f"least(next_ms - event_ms, {MAX_FIX_DURATION_MS})")
-        .rows.groupBy("route_id", *named(hour_of_day=hour_of_day("event_ms")))
+        .scan(next_ms=Following("event_ms"))
+        .rows.where((until_next_ms > 0) & load.isNotNull())
+        .groupBy("route_id", hour_of_day("event_ms").alias("hour_of_day"))
         .agg(
-            *named(
-                observed_ms="sum(lasts_ms)",
-                avg_occupancy="sum(double(lasts_ms) * occupancy_pct) / sum(lasts_ms)",
-                crowded_ms=f"sum(IF(occupancy_pct >= {CROWDED_PCT}, lasts_ms, 0))",
-            )
+            F.sum(lasts_ms).alias("observed_ms"),
+            (F.sum(lasts_ms.cast("double") * load) / F.sum(lasts_ms)).alias("avg_occupancy"),
+            F.sum(F.when(load >= CROWDED_PCT, lasts_ms).otherwise(0)).alias("crowded_ms"),
         )
     )
-    return hours.join(route_schedule_load(spark, data_dir), "route_id", "left").selectExpr(
-        "route_id",
-        "hour_of_day",
-        f"IF(line_no IS NULL, '{UNMAPPED['route_name']}', route_name) AS route_name",
-        "observed_ms",
-        "avg_occupancy",
-        "crowded_ms",
+    name = F.when(F.isnull("line_no"), UNMAPPED["route_name"]).otherwise(F.col("route_name"))
+    return (
+        hours.join(route_schedule_load(spark, data_dir), "route_id", "left")
+        .withColumn("route_name", name)
+        .select(
+            "route_id", "hour_of_day", "route_name", "observed_ms", "avg_occupancy", "crowded_ms"
+        )
     )

@@ -28,6 +28,8 @@ ADVISORY_SLIDE_MS = MINUTE_MS
 
 # Composite air index: the factor that turns each pollutant into its sub-index, in tie order.
 SUB_INDEX_FACTORS = {"pm25": 2.1, "pm10": 1.2, "no2": 1.5}
+POLLUTANTS = tuple(SUB_INDEX_FACTORS)
+MAX_AQI = 500
 
 # Bus movement: the fastest plausible speed, and the speed below which a bus counts as standing.
 MAX_SPEED_KMH = 120

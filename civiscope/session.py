@@ -1,24 +1,39 @@
 """The Spark session used by the command line. Library functions accept any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A city's streaming state outgrows the executors' heaps, so a cluster keeps it in RocksDB.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def build_session(name: str = "civiscope", local_cores: int | None = None) -> SparkSession:
+def build_session(
+    name: str = "civiscope",
+    local_cores: int | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
     """Return a session on the configured cluster, or on this machine if given ``local_cores``."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": "8g"}
         )
-    return builder.getOrCreate()
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,11 +1,12 @@
 """The stored tables, one ``<name>.parquet`` file or folder each under a data folder."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.feeds import FEEDS, Feed
+from civiscope.functions.columns import is_true
+from civiscope.operators.frames import union_of
+from civiscope.sources.log import LOG_SCHEMA, on_all_cores
 
 MESSAGE_LOG = "raw_messages"
 DEAD_LETTERS = "dead_letters"
@@ -14,40 +15,61 @@ ROUTE_SCHEDULE = "route_schedule"
 ROUTE_FENCES = "route_fences"
 ZONE_PROFILE = "zone_profile"
 
+ZONE_FIELDS = "zone_id STRING, zone_name STRING, population INT, number_schools INT"
+
+SCHEMAS = {
+    **{feed.table: feed.schema for feed in FEEDS},
+    MESSAGE_LOG: LOG_SCHEMA,
+    DEAD_LETTERS: "msg_id BIGINT, arrived_at TIMESTAMP, msg_key STRING, payload STRING",
+    CONSUMER_COMMITS: (
+        "group_id STRING, topic STRING, log_partition BIGINT, handled_offset BIGINT, "
+        "committed_at TIMESTAMP"
+    ),
+    ROUTE_SCHEDULE: (
+        "line_no BIGINT, route_id STRING, route_name STRING, terminal STRING, "
+        "scheduled_arrival_time STRING"
+    ),
+    ROUTE_FENCES: (
+        "fence_id BIGINT, route_id STRING, fence_kind STRING, "
+        "ring ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>"
+    ),
+    ZONE_PROFILE: f"line_no BIGINT, {ZONE_FIELDS}",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log, in enough partitions to keep every core busy with its JSON."""
+    return on_all_cores(read_table(spark, data_dir, MESSAGE_LOG), table_path(data_dir, MESSAGE_LOG))
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's whole history, valid or not."""
-    return spark.read.schema(feed.schema).parquet(table_path(data_dir, feed.table))
+    return read_table(spark, data_dir, feed.table)
 
 
 def read_valid(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's valid rows. The filter reaches the Parquet scan."""
-    return read_feed(spark, data_dir, feed).where(feed.is_valid)
-
-
-def union_of(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, by column name; columns that a frame lacks are null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+    return read_feed(spark, data_dir, feed).where(feed.is_valid())
 
 
 def read_device_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the histories of all feeds have in common, as one table labelled by ``stream``."""
     return union_of(
-        read_feed(spark, data_dir, feed).selectExpr(
-            f"'{feed.table}' AS stream",
+        read_feed(spark, data_dir, feed).select(
+            F.lit(feed.table).alias("stream"),
             "msg_id",
             "arrived_at",
-            f"coalesce({feed.device}, '') AS device_id",
+            F.coalesce(feed.device, F.lit("")).alias("device_id"),
             "event_ms",
-            f"coalesce({feed.is_valid}, false) AS is_valid",
+            is_true(feed.is_valid()).alias("is_valid"),
         )
         for feed in FEEDS
     )

@@ -5,6 +5,7 @@ Spark's Kafka connector on the class path. Any other location is a Parquet file
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOG_SCHEMA = (
     "msg_id BIGINT, arrived_at TIMESTAMP, topic STRING, log_partition BIGINT, log_offset BIGINT, "
@@ -25,8 +26,12 @@ def kafka_options(location: str) -> dict[str, str]:
     brokers, _, topics = address.partition("/")
     if not brokers or not topics:
         raise ValueError(f"Expected {_KAFKA_SCHEME}brokers/topics, not {location!r}")
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": topics, "startingOffsets": "earliest"}
-    return options | dict(extra.split("=", 1) for extra in extras.split("&") if extra)
+    return {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topics,
+        "startingOffsets": "earliest",
+        **dict(extra.split("=", 1) for extra in extras.split("&") if extra),
+    }
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -34,19 +39,25 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
     Kafka orders messages only within a partition, and so does the ``msg_id`` derived here.
     """
-    return records.selectExpr(
-        f"`offset` * {_MAX_KAFKA_PARTITIONS} + `partition` AS msg_id",
-        "`timestamp` AS arrived_at",
-        "substring_index(topic, '.', -1) AS topic",
-        "bigint(`partition`) AS log_partition",
-        "`offset` AS log_offset",
-        "make_valid_utf8(string(key)) AS msg_key",
-        "make_valid_utf8(string(value)) AS payload",
+    partition, offset = F.col("partition").cast("bigint"), F.col("offset")
+    return records.select(
+        (offset * _MAX_KAFKA_PARTITIONS + partition).alias("msg_id"),
+        F.col("timestamp").alias("arrived_at"),
+        F.substring_index("topic", ".", -1).alias("topic"),
+        partition.alias("log_partition"),
+        offset.alias("log_offset"),
+        F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr("topic", "msg_key AS key", "payload AS value")
+def to_kafka_records(messages: DataFrame, namespace: str | None = None) -> DataFrame:
+    """Messages as the Kafka sink takes them, with topics put into a dotted ``namespace``."""
+    return messages.select(
+        F.concat_ws(".", F.lit(namespace), "topic").alias("topic"),
+        F.col("msg_key").alias("key"),
+        F.col("payload").alias("value"),
+    )
 
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:

@@ -1,32 +1,41 @@
 """The hand-kept route schedule and zone profile, from CSV files or stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civiscope.sources.history import ROUTE_SCHEDULE, SCHEMAS, ZONE_FIELDS, ZONE_PROFILE
 from civiscope.storage import files
 
-SCHEDULE_FIELDS = ("route_id", "route_name", "terminal", "scheduled_arrival_time")
-ZONE_SCHEMA = "zone_id STRING, zone_name STRING, population INT, number_schools INT"
+SCHEDULE_COLUMNS = ("route_id", "route_name", "terminal", "scheduled_arrival_time")
 
 # RFC 4180 quoting. A multi-line file is not split, so its rows are numbered in file order.
 _CSV_FORMAT = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
-_LINE_NO = "monotonically_increasing_id() + 1 AS line_no"
 
 
-def _is_csv(spark: SparkSession, path: str, what: str) -> bool:
+def _require(spark: SparkSession, path: str, what: str) -> None:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The {what} is missing: {path}")
-    return not path.rstrip("/").endswith(".parquet")
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.select((F.monotonically_increasing_id() + 1).alias("line_no"), "*")
 
 
 def read_schedule_lines(spark: SparkSession, path: str) -> DataFrame:
     """The schedule's lines as written, with ``line_no``. CSV columns are found by header name."""
-    if _is_csv(spark, path, "route schedule"):
-        return spark.read.csv(path, **_CSV_FORMAT).selectExpr(_LINE_NO, *SCHEDULE_FIELDS)
-    return spark.read.parquet(path)
+    _require(spark, path, "route schedule")
+    if _is_table(path):
+        return spark.read.schema(SCHEMAS[ROUTE_SCHEDULE]).parquet(path)
+    return _numbered(spark.read.csv(path, **_CSV_FORMAT).select(*SCHEDULE_COLUMNS))
 
 
 def read_zone_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The profile's lines as written, with ``line_no``. CSV columns follow ``ZONE_SCHEMA``."""
-    if _is_csv(spark, path, "zone profile"):
-        return spark.read.csv(path, schema=ZONE_SCHEMA, **_CSV_FORMAT).selectExpr(_LINE_NO, "*")
-    return spark.read.parquet(path)
+    """The profile's lines as written, with ``line_no``. CSV columns follow ``ZONE_FIELDS``."""
+    _require(spark, path, "zone profile")
+    if _is_table(path):
+        return spark.read.schema(SCHEMAS[ZONE_PROFILE]).parquet(path)
+    return _numbered(spark.read.csv(path, schema=ZONE_FIELDS, **_CSV_FORMAT))

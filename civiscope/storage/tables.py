@@ -2,39 +2,42 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from civiscope.operators.frames import no_rows
 from civiscope.storage import files
 from civiscope.storage.workspace import OwnFolder, materialize, output_folder
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty, so unions and joins with it vanish."""
-    return spark.createDataFrame([], schema).limit(0)
+class Layout(Enum):
+    """How rows are spread over the tasks that write them."""
+
+    #: Large partitions are split over many tasks, and small ones combined.
+    BALANCED = auto()
+    #: Every partition has only a few rows. Opening files is the main cost, so all cores share it.
+    TINY = auto()
+    #: Rows come in arrival order and are partitioned by arrival, so a shuffle would gain nothing.
+    AS_READ = auto()
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet folder with Hive-style partitions. ``schema`` includes the partition columns.
-
-    Writes spread large partitions over many tasks and combine small ones. ``small_partitions``
-    declares that every partition holds only a few rows; opening files is then the main cost, and
-    is shared among all cores.
-    """
+    """A Parquet folder with Hive-style partitions. ``schema`` includes the partition columns."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partitions: Sequence[str]
-    small_partitions: bool = False
+    layout: Layout = Layout.BALANCED
 
     @classmethod
     def like(
-        cls, rows: DataFrame, path: str, *partitions: str, small_partitions: bool = False
+        cls, rows: DataFrame, path: str, *partitions: str, layout: Layout = Layout.BALANCED
     ) -> "PartitionedTable":
-        return cls(rows.sparkSession, path, rows.schema, partitions, small_partitions)
+        return cls(rows.sparkSession, path, rows.schema, partitions, layout)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -47,6 +50,12 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows whose key is not stored yet, so that a repeat adds nothing."""
+        if self.exists():
+            rows = rows.join(self._around(rows), list(key), "left_anti")
+        self.append(rows)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others untouched."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -77,10 +86,10 @@ class PartitionedTable:
         self.finish_swaps()
         rows = materialize(rows)
         self.rewrite_partitions(
-            rows.unionByName(self.around(rows).join(rows, list(key), "left_anti"))
+            rows.unionByName(self._around(rows).join(rows, list(key), "left_anti"))
         )
 
-    def around(self, rows: DataFrame) -> DataFrame:
+    def _around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
         touched = rows.select(*self.partitions).distinct()
         return self.read().join(touched, list(self.partitions), "left_semi")
@@ -94,11 +103,11 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.small_partitions:
-            placed = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
-        else:
-            placed = rows.hint("rebalance", *self.partitions)
-        return placed.write.partitionBy(*self.partitions)
+        if self.layout is Layout.BALANCED:
+            rows = rows.hint("rebalance", *self.partitions)
+        elif self.layout is Layout.TINY:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partitions)
+        return rows.write.partitionBy(*self.partitions)
 
 
 def save_report(rows: DataFrame, name: str, output: str | None, *partitions: str) -> DataFrame:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from civiscope.functions.text import folder_name
+from civiscope.operators.frames import no_rows
 from civiscope.storage import files
-from civiscope.storage.tables import no_rows
 from civiscope.storage.workspace import OwnFolder
 
 
@@ -22,19 +22,27 @@ class TopicFolders:
         """The folder of one topic, or of all."""
         return f"{self.output}/topics/{topic}" if topic else f"{self.output}/topics"
 
-    def append(self, messages: DataFrame, segment: str | None = None) -> None:
-        """Add one segment to each topic that the messages name in their ``topic`` column.
+    def create(self, topic: str) -> str:
+        """Make sure that a topic can be followed before it has messages, and return its folder."""
+        files.make_folder(self.spark, self.path(topic))
+        return self.path(topic)
+
+    def append(self, messages: DataFrame, segment: str | None = None) -> list[str]:
+        """Add one segment to each topic that the messages name, and return those topics.
 
         A segment appears whole or not at all. One whose name a topic already has is skipped, so
         repeating an append under the same name delivers each message exactly once.
         """
         segment = segment or f"segment-{uuid.uuid4().hex}"
         staged = OwnFolder(self.spark, self.output, "_staging")
-        routed = messages.selectExpr("*", f"{folder_name('topic')} AS folder")
+        routed = messages.withColumn("folder", folder_name("topic"))
         try:
             routed.write.partitionBy("folder").parquet(staged.path)
-            for child in map(files.name_of, files.matching(self.spark, f"{staged.path}/folder=*")):
-                staged.commit(child, f"{self.path(child.removeprefix('folder='))}/{segment}")
+            written = files.matching(self.spark, f"{staged.path}/folder=*")
+            topics = [files.name_of(path).removeprefix("folder=") for path in written]
+            for topic in topics:
+                staged.commit(f"folder={topic}", f"{self.path(topic)}/{segment}")
+            return topics
         finally:
             staged.remove()
 

@@ -1,39 +1,39 @@
 """Live health advisories for zones whose rolling mean air index is unhealthy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import AIR
 from civiscope.operators.joins import Lookup
-from civiscope.plans.air.advisories import ADVISORY_COLUMNS, IS_UNHEALTHY, rolling_totals
+from civiscope.plans.air.advisories import advisory_columns, is_unhealthy, rolling_totals
 from civiscope.rules import ADVISORY_WINDOW_MS
-from civiscope.sources.history import MESSAGE_LOG, ZONE_PROFILE, table_path
-from civiscope.sources.lookups import ZONE_SCHEMA, read_zone_lines
+from civiscope.sources.history import MESSAGE_LOG, SCHEMAS, ZONE_PROFILE, table_path
+from civiscope.sources.lookups import read_zone_lines
 from civiscope.streaming import changelog
 from civiscope.streaming.runner import Batch, StreamJob, follow_valid, start
 from civiscope.streaming.state import with_event_time
 
 TOPIC = "health_advisories"
 
-_SCHEMA = f"line_no BIGINT, {ZONE_SCHEMA}, rolling_avg_aqi DOUBLE, window_start STRING, window_end STRING"
+_SCHEMA = f"{SCHEMAS[ZONE_PROFILE]}, rolling_avg_aqi DOUBLE, window_start STRING, window_end STRING"
 
 
-def start_advisories(
-    spark: SparkSession, job: StreamJob, zones: str, decoded: bool = False
-) -> StreamingQuery:
+def start_advisories(spark: SparkSession, job: StreamJob, zones: str) -> StreamingQuery:
     """Publish each new, changed or withdrawn advisory. ``zones`` is the zone profile's file."""
     profile = Lookup.of(read_zone_lines(spark, zones), "zone_id")
     flagged = changelog.FlaggedWindows(spark, job, ADVISORY_WINDOW_MS)
 
     def publish(batch: Batch) -> None:
-        changes = profile.join(flagged.changes(batch.rows, batch.number), "inner", "window")
-        advisories = changes.selectExpr(*ADVISORY_COLUMNS, "active")
-        batch.publish(changelog.as_messages(advisories, TOPIC, "zone_id", zone="zone_id"))
+        changes = flagged.changes(batch.rows, batch.number)
+        advisories = profile.join(changes, "inner", spread_by="window").select(
+            F.col("zone_id").alias("zone"), *advisory_columns(), "active"
+        )
+        batch.publish(changelog.as_messages(advisories, TOPIC, "zone"))
 
-    readings = with_event_time(follow_valid(spark, job, AIR, decoded), job.lateness_ms)
-    windows = rolling_totals(readings.selectExpr("*", "aqi AS aqi_sum", "1 AS readings"))
-    judged = windows.selectExpr("*", f"{IS_UNHEALTHY} AS active")
-    return start(judged, job, publish, mode="update", cached=True)
+    readings = with_event_time(follow_valid(spark, job, AIR), job.lateness_ms)
+    windows = rolling_totals(readings.withColumns({"aqi_sum": F.col("aqi"), "readings": F.lit(1)}))
+    return start(windows.withColumn("active", is_unhealthy()), job, publish, "update", cached=True)
 
 
 def read_advisories(spark: SparkSession, output: str) -> DataFrame:
@@ -41,7 +41,9 @@ def read_advisories(spark: SparkSession, output: str) -> DataFrame:
     return changelog.current(spark, output, TOPIC, _SCHEMA, ["line_no", "window_start"])
 
 
-def health_advisory_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def health_advisory_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Advise live, with population and schools, when a zone's ten-minute mean AQI exceeds 150."""
     job = StreamJob.over_backlog(spark, data_dir, MESSAGE_LOG, "advisories", output)
     start_advisories(spark, job, table_path(data_dir, ZONE_PROFILE)).awaitTermination()

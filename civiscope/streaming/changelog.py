@@ -7,43 +7,43 @@ before, as when late readings pull a mean back under its threshold.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.functions import json_values
-from civiscope.operators.ranking import first
+from civiscope.operators.ranking import first_per_key
 from civiscope.storage.topics import TopicFolders
-from civiscope.streaming.runner import StreamJob
+from civiscope.streaming.runner import StreamJob, addressed
 from civiscope.streaming.state import StateTable, without_expired
 
 
-def as_messages(changes: DataFrame, topic: str, msg_key: str, **more_fields: str) -> DataFrame:
-    """Rows with an ``active`` flag as keyed JSON messages."""
-    payload = json_values.object_of(*changes.columns, **more_fields)
-    return changes.selectExpr(
-        "*", f"'{topic}' AS topic", f"{msg_key} AS msg_key", f"{payload} AS payload"
-    )
+def as_messages(changes: DataFrame, topic: str, key: str) -> DataFrame:
+    """Rows with an ``active`` flag as JSON messages, keyed by column ``key``."""
+    return addressed(changes, topic, key, json_values.object_of(*changes.columns))
 
 
-def current(spark: SparkSession, output: str, topic: str, schema: str, key: Sequence[str]) -> DataFrame:
+def current(
+    spark: SparkSession, output: str, topic: str, schema: str, key: Sequence[str]
+) -> DataFrame:
     """The latest version of every key that has not been withdrawn."""
     versions = TopicFolders(spark, output).read(f"{schema}, active BOOLEAN, batch_no BIGINT", topic)
-    return first(versions, key, "batch_no DESC").where("active").drop("active", "batch_no")
+    latest = first_per_key(versions, key, F.desc("batch_no"))
+    return latest.where("active").drop("active", "batch_no")
 
 
 class FlaggedWindows:
     """Remembers which zone windows stand flagged, so that only those are ever withdrawn."""
 
-    _KEY = ["zone_id", "window"]
-
     def __init__(self, spark: SparkSession, job: StreamJob, window_ms: int):
         schema = "zone_id STRING, window STRUCT<start: TIMESTAMP, end: TIMESTAMP>"
         self._flagged = StateTable(spark, f"{job.restart}/flagged_windows", schema)
-        self._keep_ms = None if job.lateness_ms is None else job.lateness_ms + window_ms
+        self._keep_ms = job.keep_ms(window_ms)
 
     def changes(self, windows: DataFrame, batch_no: int) -> DataFrame:
         """Of the updated ``windows``, those that are ``active`` or have just ceased to be."""
+        key = ["zone_id", "window"]
         before = self._flagged.before(batch_no)
-        active = windows.where("active")
-        remembered = without_expired(before, "unix_millis(window.start)", self._keep_ms)
-        untouched = remembered.join(windows, self._KEY, "left_anti")
-        self._flagged.save(untouched.unionByName(active.select(*self._KEY)), batch_no)
-        return active.unionByName(windows.where("NOT active").join(before, self._KEY, "left_semi"))
+        active, inactive = windows.where("active"), windows.where(~F.col("active"))
+        remembered = without_expired(before, F.unix_millis("window.start"), self._keep_ms)
+        untouched = remembered.join(windows, key, "left_anti")
+        self._flagged.save(untouched.unionByName(active.select(*key)), batch_no)
+        return active.unionByName(inactive.join(before, key, "left_semi"))

@@ -2,17 +2,19 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import AIR, TRAFFIC
-from civiscope.functions.columns import named
+from civiscope.functions.columns import is_true
 from civiscope.functions.times import MINUTE_MS, duration, period_no
+from civiscope.operators.frames import union_of
+from civiscope.operators.scans import Previous, RunningMax, RunNumber
 from civiscope.operators.timeline import Timeline
-from civiscope.plans.traffic.junctions import IS_LONG_WAIT, VEHICLES
+from civiscope.plans.traffic.junctions import is_long_wait, vehicles
 from civiscope.rules import ADVISORY_AQI
-from civiscope.sources.history import table_path, union_of
+from civiscope.sources.history import table_path
 from civiscope.storage.workspace import materialize
 from civiscope.streaming import changelog
 from civiscope.streaming.runner import Batch, StreamJob, follow_valid, start
@@ -29,68 +31,69 @@ _EPISODE_SCHEMA = (
     "junction_id STRING, start_ms BIGINT, end_ms BIGINT, reports BIGINT, max_wait_sec INT, "
     "vehicles BIGINT"
 )
-_EPISODE_TOTALS = {
-    "start_ms": "min(start_ms)",
-    "end_ms": "max(end_ms)",
-    "reports": "sum(reports)",
-    "max_wait_sec": "max(max_wait_sec)",
-    "vehicles": "sum(vehicles)",
-    "is_new": "max(is_new)",
-}
 _POLLUTION_SCHEMA = (
     "zone_id STRING, window_start TIMESTAMP, long_waits BIGINT, max_wait_sec INT, "
     "readings BIGINT, avg_aqi DOUBLE"
 )
 
 
+def _combined_spans() -> list[Column]:
+    return [
+        F.min("start_ms").alias("start_ms"),
+        F.max("end_ms").alias("end_ms"),
+        F.sum("reports").alias("reports"),
+        F.max("max_wait_sec").alias("max_wait_sec"),
+        F.sum("vehicles").alias("vehicles"),
+        F.max("is_new").alias("is_new"),
+    ]
+
+
 def merge_episodes(stored: DataFrame, long_waits: DataFrame) -> DataFrame:
     """Grow and join stored episodes with new reports. ``is_new`` is 1 for episodes that changed.
 
     Reports within one period of the gap's length always share an episode, so they are combined
     before the shuffle and a junction contributes at most one row per period.
     """
-    pieces = (
-        long_waits.selectExpr(
-            "junction_id",
-            "event_ms AS start_ms",
-            "event_ms AS end_ms",
-            "1 AS reports",
-            "avg_wait_sec AS max_wait_sec",
-            f"{VEHICLES} AS vehicles",
-            "1 AS is_new",
-        )
-        .groupBy("junction_id", *named(period=period_no("start_ms", EPISODE_GAP_MS)))
-        .agg(*named(**_EPISODE_TOTALS))
-        .drop("period")
+    reports = long_waits.select(
+        "junction_id",
+        F.col("event_ms").alias("start_ms"),
+        F.col("event_ms").alias("end_ms"),
+        F.lit(1).alias("reports"),
+        F.col("avg_wait_sec").alias("max_wait_sec"),
+        vehicles().alias("vehicles"),
+        F.lit(1).alias("is_new"),
     )
-    spans = materialize(pieces.unionByName(stored.selectExpr("*", "0 AS is_new")))
+    period = period_no("start_ms", EPISODE_GAP_MS).alias("period")
+    pieces = reports.groupBy("junction_id", period).agg(*_combined_spans()).drop("period")
+    spans = materialize(pieces.unionByName(stored.withColumn("is_new", F.lit(0))))
     return (
         Timeline.of(spans, ["junction_id"], ["start_ms", "is_new"])
-        .running_max(reached_ms="end_ms")
-        .previous(reached_before_ms="reached_ms")
-        .runs("episode", f"start_ms - reached_before_ms <= {EPISODE_GAP_MS}")
+        .scan(reached_ms=RunningMax("end_ms"))
+        .scan(reached_before_ms=Previous("reached_ms"))
+        .scan(episode=RunNumber(F.col("start_ms") - F.col("reached_before_ms") <= EPISODE_GAP_MS))
         .rows.groupBy("junction_id", "episode")
-        .agg(*named(**_EPISODE_TOTALS))
+        .agg(*_combined_spans())
         .drop("episode")
     )
 
 
-def start_congestion_sessions(
-    spark: SparkSession, job: StreamJob, decoded: bool = False
-) -> StreamingQuery:
+def start_congestion_sessions(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Publish episodes as they begin and grow, and withdraw those that merge into another."""
     table = StateTable(spark, f"{job.restart}/episodes", _EPISODE_SCHEMA)
-    keep_ms = None if job.lateness_ms is None else job.lateness_ms + EPISODE_GAP_MS
 
     def merge(batch: Batch) -> None:
-        stored = without_expired(table.before(batch.number), "end_ms", keep_ms)
+        known = table.before(batch.number)
+        stored = without_expired(known, F.col("end_ms"), job.keep_ms(EPISODE_GAP_MS))
         episodes = materialize(merge_episodes(stored, batch.rows))
         table.save(episodes.drop("is_new"), batch.number)
-        changed = episodes.where("is_new = 1").selectExpr(*stored.columns, "true AS active")
-        absorbed = stored.join(episodes, _EPISODE_KEY, "left_anti").selectExpr("*", "false AS active")
-        batch.publish(changelog.as_messages(changed.unionByName(absorbed), EPISODE_TOPIC, "junction_id"))
+        changed = episodes.where(F.col("is_new") == 1).drop("is_new")
+        absorbed = stored.join(episodes, _EPISODE_KEY, "left_anti")
+        changes = changed.withColumn("active", F.lit(True)).unionByName(
+            absorbed.withColumn("active", F.lit(False))
+        )
+        batch.publish(changelog.as_messages(changes, EPISODE_TOPIC, "junction_id"))
 
-    return start(follow_valid(spark, job, TRAFFIC, decoded).where(IS_LONG_WAIT), job, merge)
+    return start(follow_valid(spark, job, TRAFFIC).where(is_long_wait()), job, merge)
 
 
 def read_episodes(spark: SparkSession, output: str) -> DataFrame:
@@ -102,12 +105,12 @@ def congestion_sessions_stream(
 ) -> DataFrame:
     """Group each junction's long waits, at most ten minutes apart, into congestion episodes."""
     job = StreamJob.over_backlog(spark, data_dir, TRAFFIC.table, "congestion_sessions", output)
-    start_congestion_sessions(spark, job, decoded=True).awaitTermination()
+    start_congestion_sessions(spark, job).awaitTermination()
     return read_episodes(spark, job.output)
 
 
 def start_congestion_pollution(
-    spark: SparkSession, job: StreamJob, air_source: str | None = None, decoded: bool = False
+    spark: SparkSession, job: StreamJob, air_source: str | None = None
 ) -> StreamingQuery:
     """Publish flagged quarter hours by zone. Air comes from ``air_source``, or the job's source.
 
@@ -115,29 +118,28 @@ def start_congestion_pollution(
     zone and window as state, where a stream-to-stream join would keep every row.
     """
     air_job = replace(job, source=air_source or job.source)
-    waits = follow_valid(spark, job, TRAFFIC, decoded).where(IS_LONG_WAIT)
-    readings = follow_valid(spark, air_job, AIR, decoded)
+    waits = follow_valid(spark, job, TRAFFIC).where(is_long_wait())
+    readings = follow_valid(spark, air_job, AIR)
     flagged = changelog.FlaggedWindows(spark, job, POLLUTION_WINDOW_MS)
 
     def publish(batch: Batch) -> None:
         changes = flagged.changes(batch.rows, batch.number)
-        flat = changes.selectExpr("window.start AS window_start", "* EXCEPT (window)")
+        flat = changes.withColumn("window_start", F.col("window.start")).drop("window")
         batch.publish(changelog.as_messages(flat, POLLUTION_TOPIC, "zone_id"))
 
+    is_flagged = (F.col("long_waits") > 0) & is_true(F.col("avg_aqi") > ADVISORY_AQI)
     windows = (
         union_of(with_event_time(stream, job.lateness_ms) for stream in (waits, readings))
         .groupBy("zone_id", F.window("event_time", duration(POLLUTION_WINDOW_MS)))
         .agg(
-            *named(
-                long_waits="count(avg_wait_sec)",
-                max_wait_sec="max(avg_wait_sec)",
-                readings="count(aqi)",
-                avg_aqi="avg(aqi)",
-            )
+            F.count("avg_wait_sec").alias("long_waits"),
+            F.max("avg_wait_sec").alias("max_wait_sec"),
+            F.count("aqi").alias("readings"),
+            F.avg("aqi").alias("avg_aqi"),
         )
-        .selectExpr("*", f"long_waits > 0 AND coalesce(avg_aqi, 0) > {ADVISORY_AQI} AS active")
+        .withColumn("active", is_flagged)
     )
-    return start(windows, job, publish, mode="update", cached=True)
+    return start(windows, job, publish, "update", cached=True)
 
 
 def read_polluted_congestion(spark: SparkSession, output: str) -> DataFrame:
@@ -151,5 +153,5 @@ def congestion_pollution_stream(
     """Flag live the zones that have long waits and unhealthy air in the same quarter hour."""
     job = StreamJob.over_backlog(spark, data_dir, TRAFFIC.table, "congestion_pollution", output)
     air_source = table_path(data_dir, AIR.table)
-    start_congestion_pollution(spark, job, air_source, decoded=True).awaitTermination()
+    start_congestion_pollution(spark, job, air_source).awaitTermination()
     return read_polluted_congestion(spark, job.output)

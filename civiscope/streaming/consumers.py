@@ -3,25 +3,27 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.concurrency import concurrently
 from civiscope.feeds import TRAFFIC
 from civiscope.functions import json_values
-from civiscope.functions.columns import named
+from civiscope.operators.frames import join_summary
+from civiscope.operators.scans import Following, RowNumber
 from civiscope.operators.timeline import Timeline
 from civiscope.sources import log
 from civiscope.sources.history import MESSAGE_LOG
 from civiscope.storage.topics import TopicFolders
 from civiscope.storage.workspace import materialize
-from civiscope.streaming.runner import Batch, StreamJob, start
+from civiscope.streaming.runner import Batch, StreamJob, addressed, await_all, start
 from civiscope.streaming.state import StateTable
 
 TOPIC = "consumer_progress"
 
 _PLACE_SCHEMA = "log_partition BIGINT, log_offset BIGINT, position BIGINT"
-_PLACE = ["log_partition", "log_offset", "position"]
-_IS_TRAFFIC = f"topic = '{TRAFFIC.topic}'"
+_ADDRESS = ["log_partition", "log_offset"]
+_MARK = [*_ADDRESS, "position", "arrived_at", "is_due"]
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,10 @@ MODES = {
 }
 
 
+def _traffic(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("topic") == TRAFFIC.topic)
+
+
 class _Progress:
     """Numbers messages as the log grows, and reports every n-th once the reader has handled it.
 
@@ -48,57 +54,52 @@ class _Progress:
 
     def __init__(self, spark: SparkSession, job: StreamJob, mode: str):
         self._spark, self._source, self._mode = spark, job.source, mode
-        self._is_reported = f"position % {MODES[mode].report_every} = 0"
-        schema = f"{_PLACE_SCHEMA}, arrived_at TIMESTAMP, is_end BOOLEAN, is_due BOOLEAN"
+        schema = f"{_PLACE_SCHEMA}, arrived_at TIMESTAMP, is_due BOOLEAN, is_end BOOLEAN"
         self._marks = StateTable(spark, f"{job.restart}/marks", schema)
 
     def report(self, batch: Batch) -> None:
-        handled = batch.rows.selectExpr("log_partition", "log_offset", "true AS handled").distinct()
-        marks = materialize(
-            self._extended(self._marks.before(batch.number)).join(handled, _PLACE[:2], "left")
-        )
-        ends = marks.groupBy("log_partition").agg(*named(end_offset="max(log_offset)"))
-        marks = marks.join(ends, "log_partition")
-        reports = marks.where("is_due AND handled").selectExpr(
-            f"'{self._mode}' AS consumer_group", *_PLACE, "end_offset - log_offset AS lag"
+        handled = batch.rows.distinct().withColumn("handled", F.lit(True))
+        known = self._extended(self._marks.before(batch.number))
+        marks = materialize(known.join(handled, _ADDRESS, "left"))
+        ends = marks.groupBy("log_partition").agg(F.max("log_offset").alias("end_offset"))
+        lag = F.col("end_offset") - F.col("log_offset")
+        marks = join_summary(marks, ends, ["log_partition"])
+
+        reports = marks.where(F.col("is_due") & F.col("handled")).select(
+            F.lit(self._mode).alias("consumer_group"), *_ADDRESS, "position", lag.alias("lag")
         )
         payload = json_values.object_of(*reports.columns)
-        messages = reports.select(
-            "*", *named(topic=f"'{TOPIC}'", msg_key="consumer_group", payload=payload)
+        remaining = (
+            marks.withColumn("is_due", F.col("is_due") & F.isnull("handled"))
+            .select(*_MARK, (lag == 0).alias("is_end"))
+            .where(F.col("is_due") | F.col("is_end"))
         )
-        remaining = marks.selectExpr(
-            *_PLACE,
-            "arrived_at",
-            "log_offset = end_offset AS is_end",
-            "is_due AND handled IS NULL AS is_due",
-        ).where("is_end OR is_due")
         concurrently(
             self._spark,
-            lambda: batch.publish(messages),
+            lambda: batch.publish(addressed(reports, TOPIC, "consumer_group", payload)),
             lambda: self._marks.save(remaining, batch.number),
         )
 
     def _extended(self, marks: DataFrame) -> DataFrame:
         """Add marks for the log's new messages: those to report, and each partition's last."""
         ends = marks.where("is_end")
-        messages = log.read_log(self._spark, self._source).where(_IS_TRAFFIC)
-        seen_until = ends.selectExpr("unix_micros(min(arrived_at))").first()[0]
-        if seen_until is not None:
-            messages = messages.where(f"arrived_at >= timestamp_micros({seen_until})")
-        known = ends.selectExpr("log_partition", "log_offset AS known_offset", "position AS known")
-        gained = messages.join(known, "log_partition", "left").where(
-            "known_offset IS NULL OR log_offset > known_offset"
+        messages = _traffic(log.read_log(self._spark, self._source))
+        seen_until_us = ends.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
+        if seen_until_us is not None:
+            seen_until = F.timestamp_micros(F.lit(seen_until_us))
+            messages = messages.where(F.col("arrived_at") >= seen_until)
+        last_seen = ends.select("log_partition", F.struct("log_offset", "position").alias("known"))
+        gained = messages.join(last_seen, "log_partition", "left").where(
+            F.isnull("known") | (F.col("log_offset") > F.col("known.log_offset"))
         )
         numbered = (
             Timeline.of(gained, ["log_partition"], ["log_offset", "msg_id"])
-            .running_sum(number="1")
-            .following(next_offset="log_offset")
-            .with_columns(position="coalesce(known, 0) + number")
-            .with_columns(is_due=self._is_reported)
-            .rows.where("is_due OR next_offset IS NULL")
+            .scan(number=RowNumber(), next_offset=Following("log_offset"))
+            .with_columns(position=F.zeroifnull("known.position") + F.col("number"))
+            .with_columns(is_due=F.col("position") % MODES[self._mode].report_every == 0)
+            .rows.where(F.col("is_due") | F.isnull("next_offset"))
         )
-        columns = [*_PLACE, "arrived_at", "is_due"]
-        return numbered.select(*columns).unionByName(marks.select(*columns))
+        return numbered.select(*_MARK).unionByName(marks.select(*_MARK))
 
 
 def start_consumer(spark: SparkSession, job: StreamJob, mode: str) -> StreamingQuery:
@@ -111,8 +112,8 @@ def start_consumer(spark: SparkSession, job: StreamJob, mode: str) -> StreamingQ
     per_core = limits.records_per_core if log.is_kafka(job.source) else limits.files_per_core
     intake = job.intake or (per_core and per_core * spark.sparkContext.defaultParallelism)
     job = replace(job, restart=f"{job.restart}/{mode}", intake=intake)
-    messages = log.follow_log(spark, job.source, job.intake).where(_IS_TRAFFIC)
-    return start(messages.select(*_PLACE[:2]), job, _Progress(spark, job, mode).report)
+    messages = _traffic(log.follow_log(spark, job.source, job.intake))
+    return start(messages.select(*_ADDRESS), job, _Progress(spark, job, mode).report)
 
 
 def read_progress(spark: SparkSession, output: str) -> DataFrame:
@@ -125,6 +126,5 @@ def priority_consumers_stream(
 ) -> DataFrame:
     """Serve the traffic topic to a fast and a throttled reader, each reporting progress and lag."""
     job = StreamJob.over_backlog(spark, data_dir, MESSAGE_LOG, "consumers", output)
-    for reader in [start_consumer(spark, job, mode) for mode in MODES]:
-        reader.awaitTermination()
+    await_all([start_consumer(spark, job, mode) for mode in MODES])
     return read_progress(spark, job.output)

@@ -5,6 +5,7 @@ import io
 import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.plans.messages.dead_letters import count_categories, rank_categories
 from civiscope.sources.history import DEAD_LETTERS, table_path
@@ -17,7 +18,7 @@ from civiscope.streaming.state import StateTable
 REPORT_NAME = "dlq_report"
 HEADER = ("Error Category", "Count", "Percentage")
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def _write_report(spark: SparkSession, ranked: list[Row], folder: str) -> None:
@@ -48,8 +49,8 @@ def collect_report(
     query.awaitTermination(duration_sec or None)
     query.stop()
 
-    if undecodable := totals.latest().where("category IS NULL").collect():
-        log.warning("Skipped %d undecodable dead letters", undecodable[0].error_count)
+    if undecodable := totals.latest().where(F.isnull("category")).collect():
+        logger.warning("Skipped %d undecodable dead letters", undecodable[0].error_count)
     report = rank_categories(totals.latest()).orderBy("position")
     if ranked := report.collect():
         _write_report(spark, ranked, folder)

@@ -4,30 +4,33 @@ Each puts what it remembers in front of a batch's rows, runs the same operators
 and saves what the next batch must know.
 """
 
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.concurrency import concurrently
 from civiscope.feeds import AIR, BUSES, TRAFFIC, Feed
-from civiscope.functions.columns import named
-from civiscope.operators.ranking import last_arrival
-from civiscope.plans.incidents import air_emergency, alerts, bunching, bus_pairs, gridlock
+from civiscope.operators.frames import union_of
+from civiscope.operators.scans import Following
+from civiscope.plans.incidents import air_emergency, alerts, bunching, gridlock
 from civiscope.plans.incidents.air_emergency import BREACH_COLUMNS, BREACH_KEY
-from civiscope.plans.incidents.bus_pairs import FIX_COLUMNS, PAIR_KEY
-from civiscope.rules import EMERGENCY_DEADLINE_MS, GRIDLOCK_CYCLES, LONG_WAIT_SEC, NEAR_M
-from civiscope.sources.history import union_of
+from civiscope.plans.incidents.bus_pairs import RouteTracks
+from civiscope.rules import EMERGENCY_DEADLINE_MS, GRIDLOCK_CYCLES, LONG_WAIT_SEC
 from civiscope.storage.workspace import materialize
 from civiscope.streaming.runner import StreamJob
 from civiscope.streaming.state import StateTable, newest_ms
 
-# Arrival numbers before and after those of all real messages.
+# An arrival number before those of all real messages.
 _BEFORE_ALL = -(2**63)
-_AFTER_ALL = 2**63 - 1
 
 
 class Detector(Protocol):
-    feed: Feed
+    feed: ClassVar[Feed]
+    alert_type: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, job: StreamJob):
+        """Open the detector's state under the job's restart folder."""
 
     def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Take in a batch of the feed's valid rows and return the alerts it raises."""
@@ -37,23 +40,25 @@ class GridlockDetector:
     """Remembers, per junction, how many long waits have not yet made an alert."""
 
     feed = TRAFFIC
+    alert_type = alerts.GRIDLOCK
 
     def __init__(self, spark: SparkSession, job: StreamJob):
-        self._counts = StateTable(spark, f"{job.restart}/gridlock", "junction_id STRING, waits BIGINT")
+        schema = "junction_id STRING, waits BIGINT"
+        self._counts = StateTable(spark, f"{job.restart}/gridlock", schema)
 
     def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        earlier_waits = self._counts.before(batch_no).selectExpr(
+        arrival_numbers = F.sequence(F.lit(_BEFORE_ALL + 1), F.col("waits") + _BEFORE_ALL)
+        earlier_waits = self._counts.before(batch_no).select(
             "junction_id",
-            f"{LONG_WAIT_SEC + 1} AS avg_wait_sec",
-            f"explode(sequence({_BEFORE_ALL + 1}, {_BEFORE_ALL} + waits)) AS msg_id",
+            F.lit(LONG_WAIT_SEC + 1).alias("avg_wait_sec"),
+            F.explode(arrival_numbers).alias("msg_id"),
         )
-        streaks = gridlock.streaks_by_arrival(union_of([rows, earlier_waits]))
-        notable = materialize(
-            streaks.following(next_id="msg_id").rows.where(f"{gridlock.RAISES_ALERT} OR next_id IS NULL")
-        )
-        counts = notable.selectExpr("junction_id", f"streak % {GRIDLOCK_CYCLES} AS waits")
-        self._counts.save(counts.where("waits > 0"), batch_no)
-        return alerts.gridlock_alerts(notable.where(gridlock.RAISES_ALERT))
+        reports = gridlock.in_arrival_order(union_of([rows, earlier_waits]))
+        streaks = gridlock.with_streaks(reports.scan(next_id=Following("msg_id")))
+        notable = materialize(streaks.where(gridlock.raises_alert() | F.isnull("next_id")))
+        counts = notable.select("junction_id", (F.col("streak") % GRIDLOCK_CYCLES).alias("waits"))
+        self._counts.save(counts.where(F.col("waits") > 0), batch_no)
+        return alerts.gridlock_alerts(notable.where(gridlock.raises_alert()))
 
 
 class EmergencyDetector:
@@ -64,6 +69,7 @@ class EmergencyDetector:
     """
 
     feed = AIR
+    alert_type = alerts.AIR_EMERGENCY
 
     def __init__(self, spark: SparkSession, job: StreamJob):
         schema = (
@@ -71,39 +77,38 @@ class EmergencyDetector:
             "fired BOOLEAN, alerted BOOLEAN"
         )
         self._breaches = StateTable(spark, f"{job.restart}/air_emergency", schema)
-        self._lateness_ms = job.lateness_ms
+        self._keep_ms = job.keep_ms(EMERGENCY_DEADLINE_MS)
 
     def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
         times = (self._breaches.clock_before(batch_no), newest_ms(rows))
         clock_ms = max((time for time in times if time is not None), default=None)
         if clock_ms is None:
-            return alerts.emergency_alerts(rows)
+            return alerts.emergency_alerts(rows.limit(0))
 
-        breaches = self._merged(rows.where(air_emergency.IS_BREACH), batch_no)
-        due_until_ms = clock_ms - EMERGENCY_DEADLINE_MS
-        chosen = air_emergency.emergencies(breaches, f"NOT fired AND event_ms <= {due_until_ms}")
-        raised = materialize(chosen.join(breaches.where("alerted"), BREACH_KEY, "left_anti"))
+        breaches = self._merged(air_emergency.breaches_in(rows), batch_no)
+        is_due = F.col("event_ms") <= clock_ms - EMERGENCY_DEADLINE_MS
+        chosen = air_emergency.emergencies(breaches, breaches.where(is_due & ~F.col("fired")))
+        raised = materialize(chosen.where(~F.col("alerted")))
 
         remembered = breaches.join(raised.select(*BREACH_KEY, "due_ms"), BREACH_KEY, "left").select(
             *BREACH_COLUMNS,
-            *named(fired=f"event_ms <= {due_until_ms}", alerted="alerted OR due_ms IS NOT NULL"),
+            is_due.alias("fired"),
+            (F.col("alerted") | F.isnotnull("due_ms")).alias("alerted"),
         )
-        if self._lateness_ms is not None:
-            remembered = remembered.where(f"event_ms >= {due_until_ms - self._lateness_ms}")
+        if self._keep_ms is not None:
+            remembered = remembered.where(F.col("event_ms") >= clock_ms - self._keep_ms)
         self._breaches.save(remembered, batch_no, clock_ms)
         return alerts.emergency_alerts(raised)
 
     def _merged(self, arrived: DataFrame, batch_no: int) -> DataFrame:
-        fresh = arrived.selectExpr(*BREACH_COLUMNS, "false AS fired", "false AS alerted")
         return materialize(
-            fresh.unionByName(self._breaches.before(batch_no))
+            arrived.withColumns({"fired": F.lit(False), "alerted": F.lit(False)})
+            .unionByName(self._breaches.before(batch_no))
             .groupBy(*BREACH_KEY)
             .agg(
-                *named(
-                    last="max(struct(msg_id, zone_id, aqi))",
-                    fired="bool_or(fired)",
-                    alerted="bool_or(alerted)",
-                )
+                F.max(F.struct("msg_id", "zone_id", "aqi")).alias("last"),
+                F.bool_or("fired").alias("fired"),
+                F.bool_or("alerted").alias("alerted"),
             )
             .select(*BREACH_KEY, "last.*", "fired", "alerted")
         )
@@ -113,51 +118,22 @@ class BunchingDetector:
     """Remembers each bus's last position per route, and the running timer of each close pair."""
 
     feed = BUSES
+    alert_type = alerts.BUNCHING
 
     def __init__(self, spark: SparkSession, job: StreamJob):
+        position = "msg_id BIGINT, event_ms BIGINT, lat DOUBLE, lon DOUBLE"
         self._positions = StateTable(
-            spark,
-            f"{job.restart}/bunching_positions",
-            "route_id STRING, bus_id STRING, msg_id BIGINT, event_ms BIGINT, lat DOUBLE, lon DOUBLE",
-        )
-        self._timers = StateTable(
-            spark,
-            f"{job.restart}/bunching_timers",
-            "route_id STRING, bus_a STRING, bus_b STRING, event_ms BIGINT",
+            spark, f"{job.restart}/bus_positions", f"route_id STRING, bus_id STRING, {position}"
         )
+        timer = "route_id STRING, bus_a STRING, bus_b STRING, event_ms BIGINT"
+        self._timers = StateTable(spark, f"{job.restart}/bunching_timers", timer)
 
     def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        arrived = rows.selectExpr(*FIX_COLUMNS, "true AS is_new")
-        fixes = union_of([arrived, self._positions.before(batch_no)])
-        positions = last_arrival(fixes.select(*FIX_COLUMNS), ["route_id", "bus_id"])
-        raised, _ = concurrently(
+        tracks = RouteTracks.in_arrival_order(rows, known=self._positions.before(batch_no))
+        starts = materialize(bunching.timer_starts(tracks, self._timers.before(batch_no)))
+        concurrently(
             rows.sparkSession,
-            lambda: self._run_timers(fixes, batch_no),
-            lambda: self._positions.save(positions, batch_no),
+            lambda: self._positions.save(tracks.last_positions(), batch_no),
+            lambda: self._timers.save(bunching.running_timers(starts), batch_no),
         )
-        return alerts.bunching_alerts(raised)
-
-    def _run_timers(self, fixes: DataFrame, batch_no: int) -> DataFrame:
-        timers = self._timers.before(batch_no)
-        # A pair is followed to the end of the batch, where it may still be seen apart.
-        occasions = union_of(
-            [
-                bus_pairs.meetings(fixes, "msg_id", NEAR_M).drop("until"),
-                timers.selectExpr(*PAIR_KEY, f"{_BEFORE_ALL} AS since"),
-            ]
-        )
-        pairs = bus_pairs.numbered_pairs(occasions.selectExpr("*", f"{_AFTER_ALL} AS until"))
-        # A running timer enters as a close observation that precedes all fixes.
-        resumed = timers.join(pairs, PAIR_KEY).selectExpr("pair", "event_ms", f"{_BEFORE_ALL} AS msg_id")
-        history = union_of([bus_pairs.fixes_of_pairs(fixes, pairs, "msg_id"), resumed])
-        seen = (
-            bus_pairs.observations(history, ["msg_id"])
-            .where(f"msg_id = {_BEFORE_ALL} OR is_new AND {bus_pairs.IS_FRESH}")
-            .following(next_id="msg_id")
-        )
-        spells = bunching.near_spells(seen).materialized(*bunching.SPELL_COLUMNS, "next_id")
-        starts = materialize(bus_pairs.with_bus_ids(bunching.timer_starts(spells), pairs))
-
-        running = starts.join(spells.rows.where("next_id IS NULL"), ["pair", "spell"], "left_semi")
-        self._timers.save(running.groupBy(*PAIR_KEY).agg(*named(event_ms="max(event_ms)")), batch_no)
-        return starts.where(bunching.IS_ALERT)
+        return alerts.bunching_alerts(bunching.alerting(starts))

@@ -1,10 +1,10 @@
 """The keys that dominate each topic, from a mergeable Misra-Gries summary of fixed size."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiscope.functions.columns import named
-from civiscope.operators.ranking import top
+from civiscope.operators.ranking import top_per_key
 from civiscope.sources.history import MESSAGE_LOG
 from civiscope.sources.log import follow_log
 from civiscope.streaming.runner import Batch, StreamJob, start
@@ -25,16 +25,24 @@ def _summaries(spark: SparkSession, output: str) -> StateTable:
 
 def merge_into_summary(summary: DataFrame, messages: DataFrame) -> DataFrame:
     """Add messages to the counters, then lower all by the count of the first that has no room."""
-    arrived = messages.where("msg_key IS NOT NULL").selectExpr(
-        "topic", "explode(array(msg_key, NULL)) AS msg_key", "1L AS messages"
+    arrived = messages.where(F.isnotnull("msg_key")).select(
+        "topic",
+        F.explode(F.array("msg_key", F.lit(None))).alias("msg_key"),
+        F.lit(1).alias("messages"),
     )
-    counts = arrived.unionByName(summary).groupBy("topic", "msg_key").agg(*named(seen="sum(messages)"))
-    first_without_room = 1 + COUNTERS + 1
-    excess = f"max(IF(place = {first_without_room}, seen, 0)) OVER (PARTITION BY topic)"
+    merged = arrived.unionByName(summary)
+    counts = merged.groupBy("topic", "msg_key").agg(F.sum("messages").alias("seen"))
+    # The total ranks first, followed by the counters.
+    first_without_room = COUNTERS + 2
+    largest_first = [F.desc("seen"), F.asc_nulls_first("msg_key")]
+    seen = F.col("seen")
+    evicted = F.when(F.col("place") == first_without_room, seen).otherwise(0)
+    lowered = seen - F.max(evicted).over(Window.partitionBy("topic"))
     return (
-        top(counts, ["topic"], "seen DESC, msg_key NULLS FIRST", first_without_room, "place")
-        .select("topic", "msg_key", *named(messages=f"seen - IF(msg_key IS NULL, 0, {excess})"))
-        .where("messages > 0")
+        top_per_key(counts, ["topic"], largest_first, first_without_room, "place")
+        .withColumn("messages", F.when(F.isnull("msg_key"), seen).otherwise(lowered))
+        .where(F.col("messages") > 0)
+        .select(*summary.columns)
     )
 
 
@@ -49,12 +57,14 @@ def start_heavy_keys(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 
 
 def read_heavy_keys(spark: SparkSession, output: str) -> DataFrame:
-    total = "max(messages) OVER (PARTITION BY topic)"
+    total = F.max("messages").over(Window.partitionBy("topic"))
+    is_heavy = F.col("approx_messages") >= F.col("topic_messages") * REPORTED_SHARE
     return (
         _summaries(spark, output)
         .latest()
-        .select("topic", "msg_key", *named(approx_messages="messages", topic_messages=total))
-        .where(f"msg_key IS NOT NULL AND approx_messages >= {REPORTED_SHARE} * topic_messages")
+        .withColumn("topic_messages", total)
+        .withColumnRenamed("messages", "approx_messages")
+        .where(F.isnotnull("msg_key") & is_heavy)
     )
 
 

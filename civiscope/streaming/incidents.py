@@ -3,15 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.concurrency import concurrently
 from civiscope.functions import json_values
-from civiscope.operators.decoding import decode, parse_payloads
-from civiscope.plans.incidents import alerts
-from civiscope.sources.history import MESSAGE_LOG, union_of
+from civiscope.operators.decoding import decode, parse_feeds
+from civiscope.operators.frames import union_of
+from civiscope.sources.history import MESSAGE_LOG
 from civiscope.storage.topics import TopicFolders
-from civiscope.storage.workspace import materialize
 from civiscope.streaming import runner
 from civiscope.streaming.detectors import (
     BunchingDetector,
@@ -24,6 +24,12 @@ from civiscope.streaming.sampling import export_sample
 
 TOPIC = "incidents"
 
+DETECTORS: dict[str, type[Detector]] = {
+    "gridlock": GridlockDetector,
+    "air_emergency": EmergencyDetector,
+    "bunching": BunchingDetector,
+}
+
 _SCHEMA = (
     "msg_id BIGINT, other_bus_id STRING, alert_type STRING, severity STRING, event_ms BIGINT, "
     "location STRING, message STRING"
@@ -32,46 +38,54 @@ _SCHEMA = (
 
 def _as_messages(raised: DataFrame) -> DataFrame:
     payload = json_values.object_of(
-        "alert_type", "severity", timestamp="event_ms", location="location", message="message"
+        "alert_type", "severity", F.col("event_ms").alias("timestamp"), "location", "message"
     )
-    return raised.selectExpr("*", f"'{TOPIC}' AS topic", "location AS msg_key", f"{payload} AS payload")
+    return runner.addressed(raised, TOPIC, "location", payload)
 
 
-def start_detector(
-    spark: SparkSession, job: StreamJob, kind: type[Detector], decoded: bool = False
-) -> StreamingQuery:
-    """Publish the alerts of one detector."""
-    detector = kind(spark, job)
+def start_detector(spark: SparkSession, job: StreamJob, name: str) -> StreamingQuery:
+    """Publish the alerts of one of the ``DETECTORS``."""
+    detector = DETECTORS[name](spark, job)
 
     def detect(batch: Batch) -> None:
         batch.publish(_as_messages(detector.advance(batch.rows, batch.number)))
 
-    return runner.start(runner.follow_valid(spark, job, kind.feed, decoded), job, detect, cached=True)
+    rows = runner.follow_valid(spark, job, detector.feed)
+    return runner.start(rows, job, detect, cached=not job.decoded)
 
 
 def start_incidents(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Publish the alerts of all detectors as one feed, and set malformed messages aside."""
-    detectors = [kind(spark, job) for kind in (GridlockDetector, EmergencyDetector, BunchingDetector)]
+    detectors = [kind(spark, job) for kind in DETECTORS.values()]
+    feeds = [detector.feed for detector in detectors]
+    is_malformed = F.isnull("body")
 
     def alerts_of(detector: Detector, batch: Batch) -> DataFrame:
-        valid = decode(batch.rows, detector.feed).where(detector.feed.is_valid)
-        return detector.advance(materialize(valid), batch.number)
+        valid = decode(batch.rows, detector.feed).where(detector.feed.is_valid())
+        return detector.advance(valid, batch.number)
 
     def detect(batch: Batch) -> None:
-        raised = concurrently(spark, *(partial(alerts_of, detector, batch) for detector in detectors))
-        malformed = batch.rows.where("NOT is_object").selectExpr(
-            "msg_id", "arrived_at", f"'{UNDECODABLE_TOPIC}' AS topic", "msg_key", "payload"
+        raised = concurrently(spark, *(partial(alerts_of, each, batch) for each in detectors))
+        malformed = batch.rows.where(is_malformed).select(
+            "msg_id", "arrived_at", F.lit(UNDECODABLE_TOPIC).alias("topic"), "msg_key", "payload"
         )
         batch.publish(union_of([_as_messages(union_of(raised)), malformed]))
 
-    messages = runner.follow_topics(spark, job, *(detector.feed for detector in detectors))
-    return runner.start(parse_payloads(messages), job, detect, cached=True)
+    parsed = parse_feeds(runner.follow_topics(spark, job, *feeds), feeds)
+    compact = parsed.withColumn("payload", F.when(is_malformed, F.col("payload")))
+    return runner.start(compact, job, detect, cached=True)
 
 
 def read_incidents(spark: SparkSession, output: str) -> DataFrame:
     return TopicFolders(spark, output).read(_SCHEMA, TOPIC)
 
 
+def export_first_incidents(spark: SparkSession, output: str, path: str) -> DataFrame:
+    """Write the first five incidents published under ``output`` to ``path`` as JSON lines."""
+    folder = TopicFolders(spark, output).create(TOPIC)
+    return export_sample(spark, folder, path, TOPIC)
+
+
 def incident_detection_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, sample_file: str | None = None
 ) -> DataFrame:
@@ -82,30 +96,29 @@ def incident_detection_stream(
     job = StreamJob.over_backlog(spark, data_dir, MESSAGE_LOG, "incidents", output)
     start_incidents(spark, job).awaitTermination()
     if sample_file:
-        export_sample(spark, TopicFolders(spark, job.output).path(), sample_file, TOPIC)
+        export_first_incidents(spark, job.output, sample_file)
     return read_incidents(spark, job.output).drop("other_bus_id")
 
 
-def _detect_in_backlog(
-    spark: SparkSession, data_dir: str, output: str | None, kind: type[Detector], alert_type: str
-) -> DataFrame:
-    job = StreamJob.over_backlog(spark, data_dir, kind.feed.table, alert_type.lower(), output)
-    start_detector(spark, job, kind, decoded=True).awaitTermination()
-    return read_incidents(spark, job.output).where(f"alert_type = '{alert_type}'")
+def _backlog_alerts(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:
+    kind = DETECTORS[name]
+    job = StreamJob.over_backlog(spark, data_dir, kind.feed.table, name, output)
+    start_detector(spark, job, name).awaitTermination()
+    return read_incidents(spark, job.output).where(F.col("alert_type") == kind.alert_type)
 
 
 def gridlock_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert live when a junction's wait exceeds 180 seconds for three consecutive cycles."""
-    raised = _detect_in_backlog(spark, data_dir, output, GridlockDetector, alerts.GRIDLOCK)
-    return raised.drop("other_bus_id")
+    return _backlog_alerts(spark, data_dir, output, "gridlock").drop("other_bus_id")
 
 
-def aqi_emergency_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def aqi_emergency_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alert live within two minutes of an AQI above 300, folding close breaches into the latest."""
-    raised = _detect_in_backlog(spark, data_dir, output, EmergencyDetector, alerts.AIR_EMERGENCY)
-    return raised.drop("other_bus_id")
+    return _backlog_alerts(spark, data_dir, output, "air_emergency").drop("other_bus_id")
 
 
 def bus_bunching_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert live when two buses of a route stay within 200 metres for five minutes."""
-    return _detect_in_backlog(spark, data_dir, output, BunchingDetector, alerts.BUNCHING)
+    return _backlog_alerts(spark, data_dir, output, "bunching")

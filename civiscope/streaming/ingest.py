@@ -1,13 +1,14 @@
 """The gate in front of all other jobs: validate messages and route them or dead-letter them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import AIR, BUSES, FEEDS, METERS, TRAFFIC, Feed
 from civiscope.operators.validation import route_messages
 from civiscope.sources.history import MESSAGE_LOG
 from civiscope.storage.topics import TopicFolders
-from civiscope.streaming.runner import StreamJob, follow_topics, start
+from civiscope.streaming.runner import StreamJob, follow_topics, start_publishing
 
 _ROUTED_SCHEMA = (
     "msg_id BIGINT, source_topic STRING, topic STRING, msg_key STRING, error_reason STRING"
@@ -16,17 +17,16 @@ _ROUTED_SCHEMA = (
 
 def start_ingest(spark: SparkSession, job: StreamJob, *feeds: Feed) -> StreamingQuery:
     """Publish each message of the given feeds, or of every topic, to its topic or to ``dlq``."""
-    routed = route_messages(follow_topics(spark, job, *feeds), feeds or FEEDS)
-    return start(routed, job, lambda batch: batch.publish(batch.rows))
+    return start_publishing(route_messages(follow_topics(spark, job, *feeds), feeds or FEEDS), job)
 
 
 def read_routing(spark: SparkSession, output: str) -> DataFrame:
     """Where each ingested message went, and why."""
-    routed = TopicFolders(spark, output).read(_ROUTED_SCHEMA).where("source_topic IS NOT NULL")
+    routed = TopicFolders(spark, output).read(_ROUTED_SCHEMA).where(F.isnotnull("source_topic"))
     return routed.toDF("msg_id", "topic", "destination", "out_key", "error_reason")
 
 
-def _ingest_backlog(spark: SparkSession, data_dir: str, output: str | None, *feeds: Feed) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, output: str | None, *feeds: Feed) -> DataFrame:
     name = "_".join(["ingest", *(feed.topic for feed in feeds)])
     job = StreamJob.over_backlog(spark, data_dir, MESSAGE_LOG, name, output)
     start_ingest(spark, job, *feeds).awaitTermination()
@@ -34,8 +34,8 @@ def _ingest_backlog(spark: SparkSession, data_dir: str, output: str | None, *fee
 
 
 def _ingest_feed(spark: SparkSession, data_dir: str, output: str | None, feed: Feed) -> DataFrame:
-    routing = _ingest_backlog(spark, data_dir, output, feed)
-    return routing.where(f"topic = '{feed.topic}'").drop("topic")
+    routing = _ingest(spark, data_dir, output, feed)
+    return routing.where(F.col("topic") == feed.topic).drop("topic")
 
 
 def telemetry_ingest_routing(
@@ -45,7 +45,7 @@ def telemetry_ingest_routing(
 
     Messages of unknown topics always pass.
     """
-    return _ingest_backlog(spark, data_dir, output).drop("error_reason")
+    return _ingest(spark, data_dir, output).drop("error_reason")
 
 
 def bus_gps_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,6 +63,8 @@ def smart_meter_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return _ingest_feed(spark, data_dir, output, METERS)
 
 
-def traffic_signal_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def traffic_signal_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pass good signal reports on keyed by junction, and dead-letter the rest with every reason."""
     return _ingest_feed(spark, data_dir, output, TRAFFIC)

@@ -1,13 +1,12 @@
 """Live bus positions: enriched from the schedule, freed of resends, and kept as last known."""
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import named
-from civiscope.operators.decoding import encoded, parse_payloads
+from civiscope.operators.decoding import encoded
+from civiscope.operators.frames import join_summary
 from civiscope.operators.ranking import last_arrival
 from civiscope.plans.transit.schedule import UNMAPPED, clean_schedule, enrich_positions
 from civiscope.rules import STALE_POSITION_MS
@@ -25,26 +24,18 @@ LAST_POSITION_TABLE = "bus_last_position"
 _ENRICHED_TEXTS = ["msg_key", "bus_id", "route_id", *UNMAPPED, "payload"]
 _FIX_SCHEMA = "event_ms BIGINT, lat DOUBLE, lon DOUBLE, speed_kmh DOUBLE, occupancy_pct INT"
 
-log = logging.getLogger(__name__)
-
 
 def start_enrichment(spark: SparkSession, job: StreamJob, schedule: str) -> StreamingQuery:
     """Publish bus messages under their own key with the details from the ``schedule`` file.
 
-    Messages that are no JSON objects are set aside in a topic of their own and counted in the log.
+    Messages that are no JSON objects are reported and set aside in a topic of their own.
     """
     routes = clean_schedule(read_schedule_lines(spark, schedule))
-    enriched = enrich_positions(parse_payloads(runner.follow_topics(spark, job, BUSES)), routes)
-    topic = f"IF(is_object, '{ENRICHED_TOPIC}', '{UNDECODABLE_TOPIC}') AS topic"
-
-    def publish(batch: Batch) -> None:
-        seen = Observation()
-        batch.publish(batch.rows.observe(seen, *named(bad=f"count_if(topic = '{UNDECODABLE_TOPIC}')")))
-        if seen.get["bad"]:
-            log.warning("Set aside %d undecodable bus messages", seen.get["bad"])
-
-    messages = enriched.selectExpr("msg_id", "arrived_at", topic, *_ENRICHED_TEXTS)
-    return runner.start(messages, job, publish)
+    topic = F.when(F.col("decoded"), ENRICHED_TOPIC).otherwise(UNDECODABLE_TOPIC)
+    messages = enrich_positions(runner.follow_topics(spark, job, BUSES), routes).select(
+        "msg_id", "arrived_at", topic.alias("topic"), *_ENRICHED_TEXTS
+    )
+    return runner.start_publishing(messages, job)
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:
@@ -52,37 +43,36 @@ def read_enriched(spark: SparkSession, output: str) -> DataFrame:
     return TopicFolders(spark, output).read(schema, ENRICHED_TOPIC)
 
 
-def gps_enrichment_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def gps_enrichment_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Add route name, terminal and scheduled arrival to every live bus position."""
     job = StreamJob.over_backlog(spark, data_dir, MESSAGE_LOG, "enrichment", output)
     start_enrichment(spark, job, table_path(data_dir, ROUTE_SCHEDULE)).awaitTermination()
     return read_enriched(spark, job.output)
 
 
-def start_resend_dedup(spark: SparkSession, job: StreamJob, decoded: bool = False) -> StreamingQuery:
+def start_resend_dedup(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Publish each distinct valid fix once, in the batch that first holds it.
 
     This aggregates where ``dropDuplicates`` might be expected, because an aggregate combines
     copies before the shuffle: a storm of resends never converges on one task.
     """
-    fixes = with_event_time(runner.follow_valid(spark, job, BUSES, decoded), job.lateness_ms)
-    # In a stream, now() is the micro-batch's own time, which a repeated batch keeps.
+    fixes = with_event_time(runner.follow_valid(spark, job, BUSES), job.lateness_ms)
+    # In a stream, the current timestamp is the micro-batch's own, which a repeated batch keeps.
     first_seen = (
-        fixes.selectExpr("*", "now() AS batch_time")
+        fixes.withColumn("batch_time", F.current_timestamp())
         .groupBy(*BUSES.fields, "event_time")
         .agg(
-            *named(
-                is_new="min(batch_time) = max(batch_time)",
-                msg_id="min(msg_id)",
-                arrived_at="min(arrived_at)",
-            )
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.min("msg_id").alias("msg_id"),
+            F.min("arrived_at").alias("arrived_at"),
         )
         .where("is_new")
+        .drop("is_new", "event_time")
     )
-    messages = first_seen.drop("is_new", "event_time").select(
-        "*", *named(topic=f"'{DISTINCT_TOPIC}'", msg_key="route_id", payload=encoded(BUSES))
-    )
-    return runner.start(messages, job, lambda batch: batch.publish(batch.rows), mode="update")
+    messages = runner.addressed(first_seen, DISTINCT_TOPIC, "route_id", encoded(BUSES))
+    return runner.start_publishing(messages, job, "update")
 
 
 def read_distinct_fixes(spark: SparkSession, output: str) -> DataFrame:
@@ -93,7 +83,7 @@ def read_distinct_fixes(spark: SparkSession, output: str) -> DataFrame:
 def resend_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove resent bus fixes from the live stream. A correction is a different fix and stays."""
     job = StreamJob.over_backlog(spark, data_dir, BUSES.table, "resend_dedup", output)
-    start_resend_dedup(spark, job, decoded=True).awaitTermination()
+    start_resend_dedup(spark, job).awaitTermination()
     return read_distinct_fixes(spark, job.output)
 
 
@@ -102,25 +92,25 @@ def _last_positions(spark: SparkSession, output: str) -> StateTable:
     return StateTable(spark, f"{output}/{LAST_POSITION_TABLE}", schema)
 
 
-def start_last_position(spark: SparkSession, job: StreamJob, decoded: bool = False) -> StreamingQuery:
+def start_last_position(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Upsert fixes by route and bus. The latest arrival wins, whichever batch brings it."""
     table = _last_positions(spark, job.output)
 
     def upsert(batch: Batch) -> None:
         known = table.before(batch.number)
-        fixes = known.unionByName(batch.rows.select(*known.columns))
+        fixes = batch.rows.select(*known.columns).unionByName(known)
         table.save(last_arrival(fixes, ["route_id", "bus_id"]), batch.number)
 
-    return runner.start(runner.follow_valid(spark, job, BUSES, decoded), job, upsert)
+    return runner.start(runner.follow_valid(spark, job, BUSES), job, upsert)
 
 
 def read_last_positions(spark: SparkSession, output: str) -> DataFrame:
     """The stored positions. ``is_stale`` marks those over ten minutes behind their route."""
     positions = _last_positions(spark, output).latest()
-    newest = positions.groupBy("route_id").agg(*named(newest_ms="max(event_ms)"))
-    return positions.join(newest, "route_id").selectExpr(
-        *positions.columns, f"event_ms < newest_ms - {STALE_POSITION_MS} AS is_stale"
-    )
+    newest = positions.groupBy("route_id").agg(F.max("event_ms").alias("newest_ms"))
+    is_stale = F.col("event_ms") < F.col("newest_ms") - STALE_POSITION_MS
+    joined = join_summary(positions, newest, ["route_id"])
+    return joined.select(*positions.columns, is_stale.alias("is_stale"))
 
 
 def bus_last_position_stream(
@@ -128,5 +118,5 @@ def bus_last_position_stream(
 ) -> DataFrame:
     """Keep a table of each bus's last known position per route, updated as fixes arrive."""
     job = StreamJob.over_backlog(spark, data_dir, BUSES.table, "last_position", output)
-    start_last_position(spark, job, decoded=True).awaitTermination()
+    start_last_position(spark, job).awaitTermination()
     return read_last_positions(spark, job.output)

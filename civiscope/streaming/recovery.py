@@ -8,24 +8,24 @@ or repeated at the handover, and an interrupted recovery simply continues.
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import AIR, BUSES, FEEDS, METERS, TRAFFIC, Feed
-from civiscope.functions.columns import named
+from civiscope.functions.columns import row_count
 from civiscope.sources.history import MESSAGE_LOG, ROUTE_SCHEDULE, ZONE_PROFILE, table_path
-from civiscope.storage import files
 from civiscope.storage.topics import TopicFolders
 from civiscope.streaming.advisories import start_advisories
 from civiscope.streaming.incidents import start_incidents
 from civiscope.streaming.ingest import start_ingest
 from civiscope.streaming.positions import start_enrichment
-from civiscope.streaming.runner import StreamJob
+from civiscope.streaming.runner import StreamJob, await_all
 from civiscope.streaming.ward_energy import start_ward_energy
 
 
 def _start_gate(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     for feed in FEEDS:
-        files.make_folder(spark, TopicFolders(spark, job.output).path(feed.topic))
+        TopicFolders(spark, job.output).create(feed.topic)
     return start_ingest(spark, replace(job, restart=f"{job.restart}/ingest"))
 
 
@@ -51,8 +51,7 @@ def rebuild(spark: SparkSession, job: StreamJob, zones: str, schedule: str) -> N
     """Bring every output up to the end of the log."""
     backlog = replace(job, interval=None)
     _start_gate(spark, backlog).awaitTermination()
-    for query in _start_followers(spark, backlog, zones, schedule):
-        query.awaitTermination()
+    await_all(_start_followers(spark, backlog, zones, schedule))
 
 
 def start_platform(
@@ -77,10 +76,8 @@ def platform_recovery_replay(
     rebuild(spark, job, table_path(data_dir, ZONE_PROFILE), table_path(data_dir, ROUTE_SCHEDULE))
     published = TopicFolders(spark, job.output).read("topic STRING, msg_key STRING, msg_id BIGINT")
     return published.groupBy("topic").agg(
-        *named(
-            messages="count(*)",
-            distinct_keys="count(DISTINCT msg_key)",
-            first_msg_id="min(msg_id)",
-            last_msg_id="max(msg_id)",
-        )
+        row_count().alias("messages"),
+        F.count_distinct("msg_key").alias("distinct_keys"),
+        F.min("msg_id").alias("first_msg_id"),
+        F.max("msg_id").alias("last_msg_id"),
     )

@@ -1,21 +1,26 @@
 """Where a live job reads, writes and restarts from, and exactly-once publishing of its batches."""
 
 import json
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import Feed
-from civiscope.operators.decoding import decode, parse_payloads
+from civiscope.operators.decoding import decode, parse_feeds
 from civiscope.sources import log
-from civiscope.sources.history import table_path
+from civiscope.sources.history import MESSAGE_LOG, table_path
 from civiscope.storage import files
 from civiscope.storage.topics import TopicFolders
 from civiscope.storage.workspace import output_folder
 
 UNDECODABLE_TOPIC = "undecodable"
+POLL_SEC = 0.25
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -25,20 +30,24 @@ class StreamJob:
     :param source: a Parquet file or folder, or a ``kafka://`` location.
     :param output: the folder for topics and tables. Several jobs may share one.
     :param restart: the folder for this job's progress and state; reuse it to resume.
+    :param decoded: whether the source holds rows like a feed's history instead of JSON messages.
     :param interval: the time between micro-batches. Without one the job catches up and stops.
     :param intake: the most files, or Kafka records, to take per micro-batch.
     :param lateness_ms: how long state is kept for late data. Without a limit none is dropped.
     :param brokers: Kafka brokers that also receive every published message, at least once.
+    :param namespace: the dotted prefix of the topics on those brokers.
     :param echo: whether to print the first messages of each batch.
     """
 
     source: str
     output: str
     restart: str
+    decoded: bool = False
     interval: str | None = None
     intake: int | None = None
     lateness_ms: int | None = None
     brokers: str | None = None
+    namespace: str | None = None
     echo: bool = False
 
     @classmethod
@@ -47,7 +56,17 @@ class StreamJob:
     ) -> "StreamJob":
         """A job that works through a stored table and stops."""
         folder = output_folder(spark, name, output)
-        return cls(table_path(data_dir, table), folder, f"{folder}/restart/{name}")
+        source = table_path(data_dir, table)
+        return cls(source, folder, f"{folder}/restart/{name}", decoded=table != MESSAGE_LOG)
+
+    @property
+    def progress(self) -> str:
+        """The streaming checkpoint."""
+        return f"{self.restart}/progress"
+
+    def keep_ms(self, needed_ms: int) -> int | None:
+        """How long to keep state that is needed for ``needed_ms`` when nothing is late."""
+        return None if self.lateness_ms is None else self.lateness_ms + needed_ms
 
 
 @dataclass(frozen=True)
@@ -64,23 +83,28 @@ class Batch:
         Call this once per batch. Further columns are kept in the topic folders.
         """
         spark, job = messages.sparkSession, self.job
-        messages = messages.selectExpr("*", f"{self.number}L AS batch_no")
-        query_id = json.loads(files.read_text(spark, f"{_progress(job)}/metadata"))["id"]
+        messages = messages.withColumn("batch_no", F.lit(self.number).cast("bigint"))
+        query_id = json.loads(files.read_text(spark, f"{job.progress}/metadata"))["id"]
+        segment = f"{self.number:012d}-{query_id}"
         if job.brokers or job.echo:
             messages.persist()
         try:
             if job.echo:
                 messages.select("topic", "msg_key", "payload").show(truncate=False)
             if job.brokers:
-                records = log.to_kafka_records(messages)
+                records = log.to_kafka_records(messages, job.namespace)
                 records.write.format("kafka").option("kafka.bootstrap.servers", job.brokers).save()
-            TopicFolders(spark, job.output).append(messages, f"{self.number:012d}-{query_id}")
+            topics = TopicFolders(spark, job.output)
+            if UNDECODABLE_TOPIC in topics.append(messages, segment):
+                folder = topics.path(UNDECODABLE_TOPIC)
+                logger.warning("Undecodable messages were set aside in %s/%s", folder, segment)
         finally:
             messages.unpersist()
 
 
-def _progress(job: StreamJob) -> str:
-    return f"{job.restart}/progress"
+def addressed(rows: DataFrame, topic: str, key: str, payload: Column) -> DataFrame:
+    """The rows as messages for :meth:`Batch.publish`, keyed by column ``key``."""
+    return rows.withColumns({"topic": F.lit(topic), "msg_key": F.col(key), "payload": payload})
 
 
 def start(
@@ -100,23 +124,41 @@ def start(
 
     trigger = {"processingTime": job.interval} if job.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run_batch).outputMode(mode).trigger(**trigger)
-    return writer.option("checkpointLocation", _progress(job)).start()
+    return writer.option("checkpointLocation", job.progress).start()
+
+
+def start_publishing(messages: DataFrame, job: StreamJob, mode: str = "append") -> StreamingQuery:
+    """Publish a stream of messages as it is."""
+    return start(messages, job, lambda batch: batch.publish(batch.rows), mode)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries end. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SEC)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 def follow_topics(spark: SparkSession, job: StreamJob, *feeds: Feed) -> DataFrame:
     """The log's messages for the given feeds, or all of them, spread out for parsing."""
+    if job.decoded:
+        raise ValueError("This job reads JSON messages, not decoded rows")
     messages = log.follow_log(spark, job.source, job.intake)
     if feeds:
-        messages = messages.where(messages.topic.isin([feed.topic for feed in feeds]))
+        messages = messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
     return log.on_all_cores(messages, job.source)
 
 
-def follow_feed(spark: SparkSession, job: StreamJob, feed: Feed, decoded: bool) -> DataFrame:
-    """A feed's rows, from files that are ``decoded`` like its history or else from the log."""
-    if decoded:
+def follow_feed(spark: SparkSession, job: StreamJob, feed: Feed) -> DataFrame:
+    """A feed's rows, valid or not, in the columns of its history."""
+    if job.decoded:
         return log.follow_files(spark, job.source, feed.schema, job.intake)
-    return decode(parse_payloads(follow_topics(spark, job, feed)), feed)
+    return decode(parse_feeds(follow_topics(spark, job, feed), [feed]), feed)
 
 
-def follow_valid(spark: SparkSession, job: StreamJob, feed: Feed, decoded: bool) -> DataFrame:
-    return follow_feed(spark, job, feed, decoded).where(feed.is_valid)
+def follow_valid(spark: SparkSession, job: StreamJob, feed: Feed) -> DataFrame:
+    return follow_feed(spark, job, feed).where(feed.is_valid())

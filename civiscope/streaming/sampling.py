@@ -4,29 +4,29 @@ import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.functions import json_values
-from civiscope.operators.decoding import parse_payloads
-from civiscope.operators.ranking import top
+from civiscope.operators.ranking import top_per_key
 from civiscope.sources.history import MESSAGE_LOG, table_path
 from civiscope.sources.log import follow_log
 from civiscope.storage import files
 from civiscope.storage.workspace import output_folder
-from civiscope.streaming.runner import Batch, StreamJob, start
+from civiscope.streaming.runner import POLL_SEC, Batch, StreamJob, start
 from civiscope.streaming.state import StateTable
 
 DEFAULT_COUNT = 5
 
-_POLL_SEC = 0.25
-
 
 def sample_lines(messages: DataFrame) -> DataFrame:
     """One JSON line per sampled message. An undecodable one becomes ``{"raw": text}``."""
+    readable = json_values.is_json("payload")
     # Valid JSON has line breaks only between tokens, where they may be dropped.
-    line = rf"""IF(document IS NULL, {json_values.object_of(raw="payload")},
-        translate(payload, '\r\n', ''))"""
-    return parse_payloads(messages).selectExpr(
-        "topic", "position", "msg_id", "document IS NOT NULL AS readable", f"{line} AS line"
+    line = F.when(readable, F.translate("payload", "\r\n", "")).otherwise(
+        json_values.object_of(F.col("payload").alias("raw"))
+    )
+    return messages.select(
+        "topic", "position", "msg_id", readable.alias("readable"), line.alias("line")
     )
 
 
@@ -51,14 +51,15 @@ def export_sample(
 
     def take(batch: Batch) -> None:
         seen = batch.rows.unionByName(sample.before(batch.number).drop("position"))
-        sample.save(top(seen, ["topic"], "msg_id, payload", count, "position"), batch.number)
+        earliest = top_per_key(seen, ["topic"], ["msg_id", "payload"], count, "position")
+        sample.save(earliest, batch.number)
         if topic and sample.latest().count() == count:
             is_complete.set()
 
     messages = follow_log(spark, source).select("topic", "msg_id", "payload")
-    query = start(messages.where(messages.topic == topic) if topic else messages, job, take)
+    query = start(messages.where(F.col("topic") == topic) if topic else messages, job, take)
     deadline = time.monotonic() + (timeout_sec or float("inf"))
-    while not query.awaitTermination(_POLL_SEC):
+    while not query.awaitTermination(POLL_SEC):
         if is_complete.is_set() or time.monotonic() >= deadline:
             query.stop()
 

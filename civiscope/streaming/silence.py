@@ -1,11 +1,13 @@
 """Notice air sensors that fall silent, and their return."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import AIR
-from civiscope.functions.columns import named
-from civiscope.functions.times import ARRIVED_MS, HOUR_MS, instant
+from civiscope.functions.columns import is_filled
+from civiscope.functions.times import HOUR_MS, arrived_ms, instant
+from civiscope.operators.scans import Following
 from civiscope.operators.timeline import Timeline
 from civiscope.storage.workspace import materialize
 from civiscope.streaming import changelog
@@ -19,7 +21,7 @@ _SCHEMA = "sensor_id STRING, last_seen TIMESTAMP, resumed_at TIMESTAMP, zone_id
 _SIGN_SCHEMA = "sensor_id STRING, zone_id STRING, msg_id BIGINT, event_ms BIGINT, reported BOOLEAN"
 
 
-def start_sensor_silence(spark: SparkSession, job: StreamJob, decoded: bool = False) -> StreamingQuery:
+def start_sensor_silence(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Publish a silence as soon as it is two hours long, and again when the sensor resumes.
 
     Time is the latest arrival from any sensor, so a backlog gives the same result as live running.
@@ -31,25 +33,30 @@ def start_sensor_silence(spark: SparkSession, job: StreamJob, decoded: bool = Fa
         now_ms = newest_ms(signs)
         if now_ms is None:
             return
+        is_last, is_silence = F.isnull("next_ms"), F.col("is_silence")
+        quiet_ms = F.coalesce("next_ms", F.lit(now_ms)) - F.col("event_ms")
         notable = materialize(
             Timeline.of_events(signs, "sensor_id")
-            .following(next_ms="event_ms")
-            .with_columns(is_silence=f"coalesce(next_ms, {now_ms}) - event_ms > {SILENCE_MS}")
-            .rows.where("is_silence OR next_ms IS NULL")
+            .scan(next_ms=Following("event_ms"))
+            .with_columns(is_silence=quiet_ms > SILENCE_MS)
+            .rows.where(is_silence | is_last)
         )
-        latest = notable.where("next_ms IS NULL").withColumn("reported", notable.is_silence)
+        latest = notable.where(is_last).withColumn("reported", is_silence)
         last_signs.save(latest.select(*signs.columns), batch.number)
-        news = notable.where("is_silence AND (next_ms IS NOT NULL OR NOT reported)").select(
+        news = notable.where(is_silence & ~(is_last & F.col("reported"))).select(
             "sensor_id",
+            instant("event_ms").alias("last_seen"),
+            instant("next_ms").alias("resumed_at"),
             "zone_id",
-            *named(last_seen=instant("event_ms"), resumed_at=instant("next_ms"), active="true"),
+            F.lit(True).alias("active"),
         )
         batch.publish(changelog.as_messages(news, TOPIC, "sensor_id"))
 
     signs_of_life = (
-        follow_feed(spark, job, AIR, decoded)
-        .where("sensor_id <> ''")
-        .selectExpr("sensor_id", "zone_id", "msg_id", f"{ARRIVED_MS} AS event_ms", "false AS reported")
+        follow_feed(spark, job, AIR)
+        .where(is_filled("sensor_id"))
+        .select("sensor_id", "zone_id", "msg_id", arrived_ms().alias("event_ms"))
+        .withColumn("reported", F.lit(False))
     )
     return start(signs_of_life, job, watch)
 
@@ -58,8 +65,10 @@ def read_silences(spark: SparkSession, output: str) -> DataFrame:
     return changelog.current(spark, output, TOPIC, _SCHEMA, ["sensor_id", "last_seen"])
 
 
-def sensor_silence_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sensor_silence_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Notice live when an air sensor has sent nothing for two hours, and when it comes back."""
     job = StreamJob.over_backlog(spark, data_dir, AIR.table, "sensor_silence", output)
-    start_sensor_silence(spark, job, decoded=True).awaitTermination()
+    start_sensor_silence(spark, job).awaitTermination()
     return read_silences(spark, job.output)

@@ -5,28 +5,32 @@ junction would throttle the job. Keeping the state in a table lets each micro-ba
 the same skew-safe operators as a replay. Plain aggregates use Spark's own state store instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
 
-from civiscope.functions.columns import named
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civiscope.functions.columns import ColumnOrName
 from civiscope.functions.times import duration, instant
+from civiscope.operators.frames import no_rows
 from civiscope.storage import files
-from civiscope.storage.tables import no_rows
 from civiscope.storage.workspace import OwnFolder
 
-_VERSION_PREFIX = "after-batch-"
+_SNAPSHOT_PREFIX = "after-batch-"
+_SNAPSHOTS_KEPT = 2
 _CLOCK_FILE = "_clock"
 
 
 class StateTable:
-    """One immutable Parquet snapshot per micro-batch.
+    """One immutable Parquet snapshot per micro-batch, in one folder per run of the job.
 
     A batch reads the snapshot of the batch before and adds its own, so repeating it after a
-    crash starts from the same state. A run keeps only its two newest snapshots.
+    crash starts from the same state. A run keeps only its newest snapshots.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark, self._folder, self._schema = spark, folder, schema
-        self._own = OwnFolder(spark, folder)
+        self._own: OwnFolder | None = None
         self._saved: list[str] = []
 
     def before(self, batch_no: float) -> DataFrame:
@@ -37,7 +41,7 @@ class StateTable:
         return self._spark.read.schema(self._schema).parquet(snapshot)
 
     def latest(self) -> DataFrame:
-        return self.before(float("inf"))
+        return self.before(math.inf)
 
     def clock_before(self, batch_no: int) -> int | None:
         """The event time that was saved along with :meth:`before`."""
@@ -45,33 +49,42 @@ class StateTable:
         return int(files.read_text(self._spark, f"{snapshot}/{_CLOCK_FILE}")) if snapshot else None
 
     def save(self, rows: DataFrame, batch_no: int, clock_ms: int | None = None) -> None:
-        version = f"{_VERSION_PREFIX}{batch_no}"
-        draft = f"_draft-{batch_no}"
-        rows.write.parquet(f"{self._own.path}/{draft}")
+        own = self._own = self._own or self._next_run_folder()
+        draft, snapshot = f"_draft-{batch_no}", f"{_SNAPSHOT_PREFIX}{batch_no:012d}"
+        rows.write.parquet(f"{own.path}/{draft}")
         if clock_ms is not None:
-            files.write_text(self._spark, f"{self._own.path}/{draft}/{_CLOCK_FILE}", str(clock_ms))
-        self._own.commit(draft, f"{self._own.path}/{version}")
-        self._saved.append(version)
-        while len(self._saved) > 2:
-            self._own.remove(self._saved.pop(0))
+            files.write_text(self._spark, f"{own.path}/{draft}/{_CLOCK_FILE}", str(clock_ms))
+        own.commit(draft, f"{own.path}/{snapshot}")
+        self._saved.append(snapshot)
+        while len(self._saved) > _SNAPSHOTS_KEPT:
+            own.remove(self._saved.pop(0))
+
+    def _next_run_folder(self) -> OwnFolder:
+        """Runs are numbered, so that sorting paths puts a later run's snapshots last."""
+        runs = files.matching(self._spark, f"{self._folder}/run-*")
+        number = int(files.name_of(runs[-1]).split("-")[1]) + 1 if runs else 0
+        return OwnFolder(self._spark, self._folder, f"run-{number:06d}")
 
     def _snapshot_before(self, batch_no: float) -> str | None:
-        paths = files.matching(self._spark, f"{self._folder}/*/{_VERSION_PREFIX}*")
-        snapshots = {int(files.name_of(path).removeprefix(_VERSION_PREFIX)): path for path in paths}
-        return snapshots.get(max((number for number in snapshots if number < batch_no), default=None))
+        for path in reversed(files.matching(self._spark, f"{self._folder}/*/{_SNAPSHOT_PREFIX}*")):
+            if int(files.name_of(path).removeprefix(_SNAPSHOT_PREFIX)) < batch_no:
+                return path
+        return None
 
 
-def newest_ms(rows: DataFrame, time_ms: str = "event_ms") -> int | None:
-    return rows.selectExpr(f"max({time_ms})").first()[0]
+def newest_ms(rows: DataFrame, time_ms: ColumnOrName = "event_ms") -> int | None:
+    return rows.agg(F.max(time_ms)).first()[0]
 
 
-def without_expired(rows: DataFrame, time_ms: str, keep_ms: int | None) -> DataFrame:
+def without_expired(rows: DataFrame, time_ms: Column, keep_ms: int | None) -> DataFrame:
     """Drop state that lies more than ``keep_ms`` behind the newest; keep all without a limit."""
     newest = None if keep_ms is None else newest_ms(rows, time_ms)
-    return rows if newest is None else rows.where(f"{time_ms} >= {newest - keep_ms}")
+    return rows if newest is None else rows.where(time_ms >= newest - keep_ms)
 
 
 def with_event_time(stream: DataFrame, lateness_ms: int | None) -> DataFrame:
     """Add ``event_time``, with a watermark that expires Spark's state if lateness is limited."""
-    timed = stream.select("*", *named(event_time=instant("event_ms")))
-    return timed if lateness_ms is None else timed.withWatermark("event_time", duration(lateness_ms))
+    timed = stream.withColumn("event_time", instant("event_ms"))
+    if lateness_ms is None:
+        return timed
+    return timed.withWatermark("event_time", duration(lateness_ms))

@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import METERS
 from civiscope.functions import json_values
+from civiscope.operators.frames import no_rows
 from civiscope.plans.energy import ward_summary
 from civiscope.sources.history import MESSAGE_LOG
-from civiscope.storage.tables import PartitionedTable, no_rows
-from civiscope.streaming.runner import Batch, StreamJob, follow_valid, start
+from civiscope.storage.tables import PartitionedTable
+from civiscope.streaming.runner import Batch, StreamJob, addressed, follow_valid, start
 
 TOPIC = "ward_energy_summary"
 
@@ -18,26 +19,20 @@ def _table(spark: SparkSession, output: str) -> PartitionedTable:
     return ward_summary.ward_table(ward_summary.with_ward_partition(summaries), output)
 
 
-def start_ward_energy(spark: SparkSession, job: StreamJob, decoded: bool = False) -> StreamingQuery:
+def start_ward_energy(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Publish and store each window once, 45 minutes of event time after its end."""
     table = _table(spark, job.output)
-    # Only the first batch of a run can be one that an earlier run stored before it stopped.
-    may_repeat = table.exists()
 
     def write(batch: Batch) -> None:
-        nonlocal may_repeat
         summaries = batch.rows
+        # Counting runs every partition, each of which must commit its state even if it is empty.
         if summaries.count():
             payload = json_values.object_of(*summaries.drop("summary_date").columns)
-            addressed = [f"'{TOPIC}' AS topic", "ward_id AS msg_key", f"{payload} AS payload"]
-            batch.publish(summaries.selectExpr(*addressed))
+            batch.publish(addressed(summaries, TOPIC, "ward_id", payload))
             rows = ward_summary.with_ward_partition(summaries)
-            if may_repeat:
-                rows = rows.join(table.around(rows), list(ward_summary.WINDOW_KEY), "left_anti")
-            table.append(rows)
-            may_repeat = False
+            table.append_missing(rows, ward_summary.WINDOW_KEY)
 
-    summaries = ward_summary.summarise_wards(follow_valid(spark, job, METERS, decoded))
+    summaries = ward_summary.summarise_wards(follow_valid(spark, job, METERS))
     return start(summaries, job, write, cached=True)
 
 
