@@ -4,19 +4,49 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from civiscope.plans.air import advisories, levels, sensor_faults
-from civiscope.plans.energy import consumption, late_data, meter_history, supply, ward_summary
-from civiscope.plans.fleet import devices, lookups, retention
-from civiscope.plans.incidents import air_emergency, bunching, bus_pairs, gridlock, reporting
-from civiscope.plans.messages import archive, dead_letters, log_health, redelivery
+from civiscope.plans.air import advisories, compliance, levels, sensor_faults
+from civiscope.plans.energy import (
+    consumption,
+    late_data,
+    meter_history,
+    reactive,
+    supply,
+    ward_summary,
+)
+from civiscope.plans.fleet import devices, lookups, resends, retention
+from civiscope.plans.incidents import (
+    air_emergency,
+    bunching,
+    bus_pairs,
+    gridlock,
+    latency,
+    reporting,
+)
+from civiscope.plans.messages import (
+    archive,
+    capacity,
+    dead_letters,
+    log_health,
+    redelivery,
+    refusals,
+)
 from civiscope.plans.models import air, arrival_times, energy, traffic
-from civiscope.plans.traffic import air_impact, junctions
-from civiscope.plans.transit import encounters, fences, maps, schedule, shapes, thinning, tracks
+from civiscope.plans.traffic import air_impact, jams, junctions
+from civiscope.plans.transit import (
+    boardings,
+    encounters,
+    fences,
+    maps,
+    schedule,
+    shapes,
+    thinning,
+    tracks,
+)
 from civiscope.streaming import (
-    advisories,
     congestion,
     consumers,
     dead_letter_report,
+    health_advisories,
     heavy_keys,
     incidents,
     ingest,
@@ -41,6 +71,7 @@ SUBJECTS: dict[str, list[Job]] = {
         dead_letters.dlq_device_failures,
         dead_letters.dlq_error_bursts,
         redelivery.dlq_replay,
+        refusals.validation_rule_report,
     ],
     "The message log": [
         recovery.platform_recovery_replay,
@@ -50,6 +81,7 @@ SUBJECTS: dict[str, list[Job]] = {
         log_health.consumer_lag,
         log_health.partition_health,
         log_health.payload_schema_drift,
+        capacity.topic_capacity_report,
         archive.message_decode_archive,
         archive.traffic_replay_encode,
     ],
@@ -60,9 +92,11 @@ SUBJECTS: dict[str, list[Job]] = {
         incidents.bus_bunching_stream,
         gridlock.gridlock_replay,
         air_emergency.aqi_emergency_replay,
+        latency.aqi_alert_latency,
         bunching.bus_bunching_replay,
         bus_pairs.bus_pair_observations,
         reporting.monthly_incident_report,
+        reporting.route_bunching_report,
     ],
     "Energy": [
         ward_energy.ward_energy_stream,
@@ -74,13 +108,14 @@ SUBJECTS: dict[str, list[Job]] = {
         consumption.monthly_energy_report,
         consumption.ward_peak_demand,
         consumption.meter_usage_anomalies,
+        reactive.reactive_energy_billing,
         meter_history.meter_hourly_resample,
         meter_history.meter_ward_history,
         supply.voltage_excursions,
         supply.ward_outages,
     ],
     "Air": [
-        advisories.health_advisory_stream,
+        health_advisories.health_advisory_stream,
         silence.sensor_silence_stream,
         advisories.health_advisory_replay,
         advisories.advisory_episodes,
@@ -90,6 +125,7 @@ SUBJECTS: dict[str, list[Job]] = {
         levels.sensor_aqi_smoothing,
         sensor_faults.sensor_drift,
         sensor_faults.stuck_sensor_runs,
+        compliance.pm25_compliance_report,
     ],
     "Traffic": [
         congestion.congestion_sessions_stream,
@@ -97,6 +133,7 @@ SUBJECTS: dict[str, list[Job]] = {
         junctions.junction_weekly_profile,
         junctions.worst_junctions,
         junctions.wait_quantiles_approx,
+        jams.multi_junction_jams,
         air_impact.congestion_air_context,
         air_impact.traffic_air_correlation,
     ],
@@ -109,6 +146,7 @@ SUBJECTS: dict[str, list[Job]] = {
         tracks.gps_jumps,
         tracks.bus_dwells,
         tracks.route_crowding,
+        boardings.boarding_hotspots,
         thinning.bus_track_thinning,
         fences.corridor_departures,
         fences.terminal_headways,
@@ -125,6 +163,7 @@ SUBJECTS: dict[str, list[Job]] = {
         devices.clock_skew_audit,
         devices.active_devices_approx,
         devices.delivery_delay_approx,
+        resends.resend_correction_audit,
         lookups.unmapped_reference_keys,
         retention.retention_purge,
     ],

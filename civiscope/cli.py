@@ -15,10 +15,10 @@ from civiscope.feeds import FEEDS
 from civiscope.functions.times import MINUTE_MS
 from civiscope.session import build_session
 from civiscope.streaming import (
-    advisories,
     congestion,
     consumers,
     dead_letter_report,
+    health_advisories,
     heavy_keys,
     incidents,
     ingest,
@@ -128,7 +128,7 @@ def _add_live_jobs(new_command: NewCommand) -> None:
     gate.add_argument("--topics", nargs="+", default=[], choices=[feed.topic for feed in FEEDS])
 
     live("ward-energy", "summarise meters per ward and quarter hour", ward_energy.start_ward_energy)
-    live("advisories", "publish health advisories", advisories.start_advisories, "zones")
+    live("advisories", "publish health advisories", health_advisories.start_advisories, "zones")
     live("enrich", "add schedule details to bus positions", positions.start_enrichment, "schedule")
 
     alerts = live("incidents", "publish incident alerts", _start_detectors, "only")

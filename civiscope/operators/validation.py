@@ -16,11 +16,22 @@ MALFORMED = "Malformed JSON"
 REASON_SEPARATOR = "; "
 
 
-def _checked_fields(feeds: Sequence[Feed]) -> dict[str, str]:
-    """Ids and times only have to be present, while measures are judged by their JSON type too."""
-    present = {name: "STRING" for feed in feeds for name in (feed.device, feed.area_field)}
-    measured = {limit.field: "VARIANT" for feed in feeds for limit in feed.limits}
-    return present | measured | {"timestamp": "STRING"}
+def _parsed_for_checks(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add the ``body``, and a column with the number, if it is one, of every limited measure.
+
+    Ids and times only have to be present, while measures are judged by their JSON type too.
+    """
+    limits = [limit for feed in feeds for limit in feed.limits]
+    fields = {
+        **{name: "STRING" for feed in feeds for name in (feed.device, feed.area_field)},
+        **{limit.field: "VARIANT" for limit in limits},
+        "timestamp": "STRING",
+    }
+    numbers = {
+        limit.field: json_values.number(F.col(f"body.{limit.field}"), limit.may_be_quoted)
+        for limit in limits
+    }
+    return parse_payloads(messages, object_type(fields)).withColumns(numbers)
 
 
 def _limit_failure(limit: Limit) -> Column:
@@ -34,14 +45,40 @@ def _limit_failure(limit: Limit) -> Column:
     return failure.otherwise(F.format_string(limit.refusal, spelling))
 
 
-def _failures(feed: Feed) -> Column:
-    missing_ids = [
-        F.when(is_filled(f"body.{field}"), None).otherwise(f"Missing {field}")
+def _field_failures(feed: Feed) -> dict[str, Column]:
+    """What is wrong with each checked field, or null, in the order that reasons are listed."""
+    missing_ids = {
+        field: F.when(is_filled(f"body.{field}"), None).otherwise(f"Missing {field}")
         for field in (feed.device, feed.area_field)
-    ]
-    missing_time = F.when(F.isnull("body.timestamp"), "Missing timestamp")
-    failures = [*missing_ids, missing_time, *map(_limit_failure, feed.limits)]
-    return F.when(F.isnull("body"), MALFORMED).otherwise(F.concat_ws(REASON_SEPARATOR, *failures))
+    }
+    return {
+        **missing_ids,
+        "timestamp": F.when(F.isnull("body.timestamp"), "Missing timestamp"),
+        **{limit.field: _limit_failure(limit) for limit in feed.limits},
+    }
+
+
+def _failures(feed: Feed) -> Column:
+    reasons = F.concat_ws(REASON_SEPARATOR, *_field_failures(feed).values())
+    return F.when(F.isnull("body"), MALFORMED).otherwise(reasons)
+
+
+def failed_fields(messages: DataFrame) -> DataFrame:
+    """The ``topic``, ``device_id`` and ``failed`` fields of each message of the four feeds.
+
+    A message that is no JSON object fails on its ``payload`` alone.
+    """
+
+    def names(feed: Feed) -> Column:
+        failures = _field_failures(feed).items()
+        named = F.array(*(F.when(failure.isNotNull(), field) for field, failure in failures))
+        return F.when(F.isnull("body"), F.lit(["payload"])).otherwise(F.array_compact(named))
+
+    known = messages.where(F.col("topic").isin([feed.topic for feed in FEEDS]))
+    device_id = by_topic("topic", FEEDS, lambda feed: F.col(f"body.{feed.device}"))
+    return _parsed_for_checks(known, FEEDS).select(
+        "topic", device_id.alias("device_id"), by_topic("topic", FEEDS, names).alias("failed")
+    )
 
 
 def validate(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -51,12 +88,7 @@ def validate(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     ``feeds`` always pass. ``out_key`` is the key to send the message on with: its feed's key if it
     passes, and its device if not.
     """
-    numbers = {
-        limit.field: json_values.number(F.col(f"body.{limit.field}"), limit.may_be_quoted)
-        for feed in feeds
-        for limit in feed.limits
-    }
-    parsed = parse_payloads(messages, object_type(_checked_fields(feeds))).withColumns(numbers)
+    parsed = _parsed_for_checks(messages, feeds)
     judged = with_columns_once(parsed, {"failures": by_topic("topic", feeds, _failures)})
     has_failed = is_filled("failures")
 

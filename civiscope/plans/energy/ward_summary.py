@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civiscope.feeds import METERS
 from civiscope.functions.text import folder_name
-from civiscope.functions.times import duration, instant, utc_date
+from civiscope.functions.times import clock_value, duration, floor_to, utc_date
 from civiscope.rules import WARD_LATENESS_MS, WARD_WINDOW_MS
 from civiscope.sources.history import read_valid
 from civiscope.storage.tables import Layout, PartitionedTable
@@ -31,19 +31,27 @@ def measures(is_counted: Column | None = None) -> list[Column]:
 
 def summarise_wards(readings: DataFrame) -> DataFrame:
     """Summarise valid readings per ward and window. A stream waits 45 minutes for late ones."""
+    start_ms = F.col("start_ms")
+    timed = readings.withColumn("start_ms", floor_to(clock_value("event_ms"), WARD_WINDOW_MS))
+    grouping = ["ward_id", start_ms]
+    if readings.isStreaming:
+        # A watermark begins at 1970, so readings of clocks that are even further off wait there.
+        event_time = F.timestamp_millis(F.greatest(clock_value("event_ms"), F.lit(0)))
+        timed = timed.withColumn("event_time", event_time)
+        timed = timed.withWatermark("event_time", duration(WARD_LATENESS_MS))
+        grouping.append(F.window("event_time", duration(WARD_WINDOW_MS)))
     return (
-        readings.withColumn("event_time", instant("event_ms"))
-        .withWatermark("event_time", duration(WARD_LATENESS_MS))
-        .groupBy("ward_id", F.window("event_time", duration(WARD_WINDOW_MS)))
+        timed.where(start_ms.isNotNull())
+        .groupBy(*grouping)
         .agg(*measures())
         .select(
             "ward_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            F.timestamp_millis(start_ms).alias("window_start"),
+            F.timestamp_millis(start_ms + WARD_WINDOW_MS).alias("window_end"),
             "total_kwh",
             "avg_power_factor",
             "peak_voltage",
-            utc_date(F.unix_millis("window.start")).alias("summary_date"),
+            utc_date(start_ms).alias("summary_date"),
         )
     )
 

@@ -15,13 +15,13 @@ BREACH_KEY = ["sensor_id", "event_ms"]
 BREACH_COLUMNS = [*BREACH_KEY, "zone_id", "aqi", "msg_id"]
 
 
-def breaches_in(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("aqi") > EMERGENCY_AQI).select(*BREACH_COLUMNS)
+def breaches_in(readings: DataFrame, *more_columns: str) -> DataFrame:
+    return readings.where(F.col("aqi") > EMERGENCY_AQI).select(*BREACH_COLUMNS, *more_columns)
 
 
-def distinct_breaches(readings: DataFrame) -> DataFrame:
+def distinct_breaches(readings: DataFrame, *more_columns: str) -> DataFrame:
     """The breaches among valid readings. The last arrival stands for its sensor and time."""
-    return materialize(last_arrival(breaches_in(readings), BREACH_KEY))
+    return materialize(last_arrival(breaches_in(readings, *more_columns), BREACH_KEY))
 
 
 def emergencies(breaches: DataFrame, firing: DataFrame | None = None) -> DataFrame:

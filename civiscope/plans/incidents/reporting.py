@@ -1,12 +1,13 @@
-"""Incident counts for government reporting."""
+"""Incident counts for government and for the bus operator."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiscope.feeds import AIR, TRAFFIC
+from civiscope.feeds import AIR, BUSES, TRAFFIC
 from civiscope.functions.columns import row_count
-from civiscope.functions.times import utc_date, utc_month
-from civiscope.plans.incidents import air_emergency, alerts, gridlock
+from civiscope.functions.times import hour_of_day, utc_date, utc_month
+from civiscope.plans.incidents import air_emergency, alerts, bunching, gridlock
+from civiscope.plans.incidents.bus_pairs import RouteTracks
 from civiscope.sources.history import read_valid
 from civiscope.storage.tables import save_report
 from civiscope.storage.workspace import materialize
@@ -49,3 +50,26 @@ def monthly_incident_report(
         )
     )
     return save_report(totals.join(days, key), "monthly_incident_report", output, "month_start")
+
+
+def route_bunching_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each route's daily bunching against the service that it ran.
+
+    ``bus_hours`` counts the clock hours in which each bus reported, so that a large route is not
+    blamed for its size. ``pairs`` tells one stubborn pair from a route that bunches throughout.
+    """
+    fixes = read_valid(spark, data_dir, BUSES)
+    day = utc_date("event_ms").alias("service_date")
+    service = fixes.groupBy("route_id", day).agg(
+        F.count_distinct("bus_id", hour_of_day("event_ms")).alias("bus_hours")
+    )
+    bunched = (
+        bunching.alerting(bunching.timer_starts(RouteTracks.in_event_order(fixes)))
+        .groupBy("route_id", day)
+        .agg(row_count().alias("alerts"), F.count_distinct("bus_a", "bus_b").alias("pairs"))
+    )
+    return (
+        service.join(bunched, ["route_id", "service_date"], "left")
+        .fillna(0, ["alerts", "pairs"])
+        .withColumn("alerts_per_bus_hour", F.col("alerts") / F.col("bus_hours"))
+    )

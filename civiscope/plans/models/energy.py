@@ -95,7 +95,8 @@ def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the best of several k-means fits. ``distance`` says how untypical a meter is.
     """
     profiles = materialize(load_profiles(read_usage(spark, data_dir)))
-    if profiles.isEmpty():
+    # MLlib's k-means fails unless there are at least two different points.
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.drop("profile").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector("profile"))
     attempts = [

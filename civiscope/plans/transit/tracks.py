@@ -25,9 +25,9 @@ def is_standing(speed: str = "speed_kmh") -> Column:
     return F.col(speed) < STANDING_KMH
 
 
-def occupancy() -> Column:
+def occupancy(percentage: str = "occupancy_pct") -> Column:
     """The reported occupancy, or null where the counter sent an error code."""
-    reported = F.col("occupancy_pct")
+    reported = F.col(percentage)
     return F.when(reported.between(0, 100), reported)
 
 
@@ -38,7 +38,7 @@ def steps(fixes: DataFrame) -> Timeline:
     """
     return (
         Timeline.of_events(fixes, "bus_id")
-        .scan(before=Previous(F.struct("event_ms", "lat", "lon", "route_id", "speed_kmh")))
+        .scan(before=Previous(F.struct("event_ms", "route_id", *BUSES.measures)))
         .with_columns(
             step_m=distance_m(place("before"), place()),
             step_ms=F.col("event_ms") - F.col("before.event_ms"),

@@ -15,7 +15,7 @@ from civiscope.feeds import AIR, BUSES, FEEDS, METERS, TRAFFIC, Feed
 from civiscope.functions.columns import row_count
 from civiscope.sources.history import MESSAGE_LOG, ROUTE_SCHEDULE, ZONE_PROFILE, table_path
 from civiscope.storage.topics import TopicFolders
-from civiscope.streaming.advisories import start_advisories
+from civiscope.streaming.health_advisories import start_advisories
 from civiscope.streaming.incidents import start_incidents
 from civiscope.streaming.ingest import start_ingest
 from civiscope.streaming.positions import start_enrichment
