@@ -1,18 +1,111 @@
-"""Running plain SQL over a data folder, and comparing results regardless of row order."""
+"""Building small inputs, running plain SQL, and comparing results regardless of row order."""
 
+import json
 import math
-from collections.abc import Iterable
-from datetime import UTC, datetime
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from civiscope import plain_sql
+from civiscope.feeds import Feed
+from civiscope.sources.history import SCHEMAS
 
 Rows = DataFrame | pa.Table | Iterable[dict]
 
+SECOND, MINUTE, HOUR, DAY = 1_000, 60_000, 3_600_000, 86_400_000
+MAY_1 = int(datetime(2025, 5, 1, tzinfo=UTC).timestamp()) * SECOND
+DEGREES_PER_M = 180 / math.pi / 6_371_000
+
+_RING_TYPE = "ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>"
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "DOUBLE": pa.float64(),
+    "STRING": pa.string(),
+    "TIMESTAMP": pa.timestamp("ms", "UTC"),
+    "RING": pa.list_(pa.struct([("lat", pa.float64()), ("lon", pa.float64())])),
+}
+
+
+def fix(bus: str, at_ms: int, north_m: float = 0, **changes) -> dict:
+    """A bus position on 1 May, some metres north of a fixed point."""
+    place = {"lat": 19 + north_m * DEGREES_PER_M, "lon": 72.9}
+    measures = {"speed_kmh": 30.0, "occupancy_pct": 40, "event_ms": MAY_1 + at_ms}
+    return {"bus_id": bus, "route_id": "R-1", **place, **measures, **changes}
+
+
+def meter(at_ms: int, kwh: float, **changes) -> dict:
+    measures = {"kwh_reading": kwh, "voltage": 230.0, "power_factor": 0.9}
+    return {"meter_id": "M-1", "ward_id": "W-1", **measures, "event_ms": MAY_1 + at_ms, **changes}
+
+
+def air(at_ms: int, aqi: int | None, **changes) -> dict:
+    measures = {"pm25": 50.0, "pm10": 80.0, "no2": 30.0, "aqi": aqi}
+    return {"sensor_id": "S-1", "zone_id": "Z-1", **measures, "event_ms": MAY_1 + at_ms, **changes}
+
+
+def signal(at_ms: int, wait_sec: int, **changes) -> dict:
+    ids = {"junction_id": "J-1", "zone_id": "Z-1"}
+    measures = {"vehicle_count": 10, "avg_wait_sec": wait_sec, "signal_phase": "RED"}
+    return {**ids, **measures, "event_ms": MAY_1 + at_ms, **changes}
+
+
+def message(feed: Feed, row: dict) -> dict:
+    """The log message that carries a row of the feed's history."""
+    body = {field: row[column] for column, (field, _) in feed.fields.items()}
+    return {"topic": feed.topic, "msg_key": body[feed.key_field], "payload": json.dumps(body)}
+
+
+def moment(at_ms: int) -> datetime:
+    """The time that results give for so many milliseconds into 1 May."""
+    return datetime(2025, 5, 1) + timedelta(milliseconds=at_ms)
+
+
+def write_rows(path: Path, table: str, rows: Iterable[dict], first_id: int = 1) -> None:
+    """Write rows in a table's schema. Ids and arrival times follow row order unless given."""
+    columns = (column.split() for column in SCHEMAS[table].replace(_RING_TYPE, "RING").split(","))
+    schema = pa.schema([(name, _ARROW_TYPES[sql_type]) for name, sql_type in columns])
+    filled = [
+        dict.fromkeys(["msg_id", "line_no", "fence_id", "log_offset"], number)
+        | {"arrived_at": MAY_1 + number, "log_partition": 0}
+        | row
+        for number, row in enumerate(rows, first_id)
+    ]
+    pq.write_table(pa.Table.from_pylist(filled, schema), path)
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """Make a data folder. Tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for table in SCHEMAS:
+        write_rows(folder / f"{table}.parquet", table, tables.get(table, []))
+    return str(folder)
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def query(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL, which may use the library's shared views, over the tables of a folder."""
@@ -20,9 +113,7 @@ def query(data_dir: str, sql: str) -> list[dict]:
         for table in Path(data_dir).glob("*.parquet"):
             parts = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{parts}'")
-        result = connection.sql(plain_sql.self_contained(sql))
-        names = result.columns
-        return [dict(zip(names, row)) for row in result.fetchall()]
+        return records(connection.sql(plain_sql.self_contained(sql)).to_arrow_table())
 
 
 def sql_result(job: str, data_dir: str) -> list[dict]:
@@ -51,8 +142,8 @@ def column(rows: Rows, *names: str) -> list:
 
 
 def _sort_key(row: dict) -> list:
-    return [(value is not None, round(value, 5) if isinstance(value, float) else value)
-            for value in row.values()]
+    coarse = (round(value, 5) if isinstance(value, float) else value for value in row.values())
+    return [(value is not None, value) for value in coarse]
 
 
 def _same(left, right) -> bool:
@@ -73,5 +164,5 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
             for rows in (actual, expected)
         )
     for got, wanted in zip(actual, expected):
-        assert all(map(_same, got.values(), wanted.values())), (len(actual), len(expected), got, wanted)
-    assert len(actual) == len(expected), (len(actual), len(expected))
+        assert all(map(_same, got.values(), wanted.values())), f"{got} instead of {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
