@@ -28,6 +28,7 @@ from civiscope.streaming import (
     silence,
     ward_energy,
 )
+from civiscope.streaming.monitoring import ProgressLog
 from civiscope.streaming.runner import StreamJob, await_all
 
 NewCommand = Callable[[str, str, Callable[[SparkSession, Namespace], None]], ArgumentParser]
@@ -201,8 +202,13 @@ def _run_live(
         namespace=args.namespace,
         echo=args.echo,
     )
-    started = start(spark, job, *(getattr(args, name) for name in parameters))
-    await_all(started if isinstance(started, list) else [started])
+    progress_log = ProgressLog()
+    spark.streams.addListener(progress_log)
+    try:
+        started = start(spark, job, *(getattr(args, name) for name in parameters))
+        await_all(started if isinstance(started, list) else [started])
+    finally:
+        spark.streams.removeListener(progress_log)
 
 
 def _run_incidents(spark: SparkSession, args: Namespace) -> None:

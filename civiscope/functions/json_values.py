@@ -19,14 +19,16 @@ _WITH_NULLS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 _JSON_SPACE = " \t\r\n"
 _DECIMAL_TEXT = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
-# JSON's types, by the first letters of the names that Spark gives to VARIANT values.
+# JSON's types, by the first letters of the names that Spark gives to those of VARIANT values.
 _JSON_TYPES = {
-    "string": ["STR"],
-    "number": ["BIG", "DEC", "DOU"],
-    "boolean": ["BOO"],
-    "null": ["VOI"],
-    "array": ["ARR"],
-    "object": ["OBJ"],
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
 }
 
 
@@ -42,55 +44,50 @@ def is_json(json_text: ColumnOrName) -> Column:
 
 
 def parse(json_text: ColumnOrName, sql_type: str) -> Column:
-    """An attempt to read the text as ``sql_type``, to be passed to :func:`parsed_value`."""
-    schema = f"value {sql_type}, envelope_closed BOOLEAN, flaw STRING"
-    return F.from_json(_enveloped(json_text), schema, _STRICT)
-
-
-def parsed_value(attempt: Column, json_text: ColumnOrName) -> Column:
-    """The value of a :func:`parse`, or null if the text is not one JSON value of that shape.
+    """The text as a struct or map of ``sql_type``, or null if it is not exactly one JSON object.
 
     A flaw is either a field of the wrong type, which is merely null, or broken syntax. Only
     flawed texts are read a second time to tell which.
     """
-    is_sound = attempt["envelope_closed"] & (attempt["flaw"].isNull() | is_json(json_text))
-    return F.when(is_sound, attempt["value"])
 
+    def value_if_sound(envelope: Column) -> Column:
+        is_sound = envelope["envelope_closed"] & (envelope["flaw"].isNull() | is_json(json_text))
+        return F.when(is_sound, envelope["value"])
 
-def has_type(value: Column, json_type: str) -> Column:
-    """Whether a VARIANT is of the named JSON type."""
-    return F.substring(F.schema_of_variant(value), 1, 3).isin(_JSON_TYPES[json_type])
+    schema = f"value {sql_type}, envelope_closed BOOLEAN, flaw STRING"
+    envelopes = F.array(F.from_json(_enveloped(json_text), schema, _STRICT))
+    return F.get(F.transform(envelopes, value_if_sound), 0)
 
 
 def type_of(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a VARIANT."""
-    return F.coalesce(*(F.when(has_type(value, name), name) for name in _JSON_TYPES))
-
-
-def text(value: Column) -> Column:
-    """Any VARIANT as text, strings unquoted; null for JSON null."""
-    return value.try_cast("string")
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return names[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
 def string(value: Column) -> Column:
     """The text of a VARIANT that is a JSON string; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", text(value))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def field_text(object_text: ColumnOrName, name: str) -> Column:
+    """Any field as text, strings unquoted; null if it is absent or null."""
+    return F.get_json_object(object_text, f"$.{name}")
 
 
-def number(value: Column, may_be_quoted: bool = False) -> Column:
-    """A VARIANT that is a JSON number, or optionally a string holding one; otherwise null."""
-    accepted = has_type(value, "number")
-    if may_be_quoted:
-        accepted |= text(value).rlike(_DECIMAL_TEXT)
-    return F.when(accepted, value.try_cast("double"))
+def decimal_number(text: Column) -> Column:
+    """The number that the text holds in decimal notation; null for any other text."""
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
-def as_written(json_text: ColumnOrName, name: str, value: Column) -> Column:
-    """The VARIANT in field ``name`` as the sender spelled it, so that ``95.0`` stays ``95.0``."""
-    spellings = F.regexp_extract_all(json_text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
-    wanted = number(value)
-    matching = F.filter(spellings, lambda spelling: spelling.try_cast("double") == wanted)
-    return F.coalesce(F.get(matching, 0), text(value))
+def as_written(object_text: ColumnOrName, name: str, number: Column) -> Column:
+    """Field ``name`` as the sender spelled it, given its ``number`` if it is one.
+
+    Parsing forgets how a number was written, so ``95.00`` is looked up in the text itself.
+    """
+    spellings = F.regexp_extract_all(object_text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    matching = F.filter(spellings, lambda spelling: spelling.try_cast("double") == number)
+    return F.coalesce(F.get(matching, 0), field_text(object_text, name))
 
 
 def quoted(value: ColumnOrName) -> Column:
@@ -120,7 +117,7 @@ def _members_except(object_text: Column, names: list[str]) -> Column:
     values = F.map_values(F.from_json(object_text, "MAP<STRING, VARIANT>"))
 
     def member(entry: Column, value: Column) -> Column:
-        is_bare = entry["value"].isNotNull() & ~has_type(value, "string")
+        is_bare = entry["value"].isNotNull() & string(value).isNull()
         spelling = F.when(is_bare, entry["value"]).otherwise(quoted(entry["value"]))
         return F.when(~entry["key"].isin(names), F.concat_ws(":", quoted(entry["key"]), spelling))
 
@@ -135,4 +132,4 @@ def with_members(object_text: Column, added: Mapping[str, Column], clashes: Colu
     """
     kept = F.when(clashes, _members_except(object_text, list(added)))
     new = object_of(*(value.alias(name) for name, value in added.items()))
-    return prepend_members(kept.otherwise(_members(object_text)), new)
+    return prepend_members(F.coalesce(kept, _members(object_text)), new)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civiscope.feeds import Feed
 from civiscope.functions import json_values
+from civiscope.functions.columns import as_column, finite
 from civiscope.functions.times import clock_value
 from civiscope.operators.frames import with_columns_once
 
@@ -22,8 +23,7 @@ def parse_payloads(messages: DataFrame, body_type: str) -> DataFrame:
     A field that does not fit its declared type is null and leaves the others unharmed. STRING
     fields take any value as text.
     """
-    parsed = with_columns_once(messages, {"body": json_values.parse("payload", body_type)})
-    return with_columns_once(parsed, {"body": json_values.parsed_value(F.col("body"), "payload")})
+    return with_columns_once(messages, {"body": json_values.parse("payload", body_type)})
 
 
 def parse_feeds(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -41,10 +41,11 @@ def typed_columns(feed: Feed) -> dict[str, Column]:
 
     A clock value that no timestamp can hold counts as missing, so it cannot stop a live job.
     """
-    columns = {}
-    for column, (field, sql_type) in feed.fields.items():
-        value = F.col(f"body.{field}")
-        columns[column] = json_values.string(value) if sql_type == "STRING" else value
+    readers = {"STRING": json_values.string, "DOUBLE": finite}
+    columns = {
+        column: readers.get(sql_type, as_column)(F.col(f"body.{field}"))
+        for column, (field, sql_type) in feed.fields.items()
+    }
     return columns | {"event_ms": clock_value(columns["event_ms"])}
 
 

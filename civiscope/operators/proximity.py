@@ -39,7 +39,7 @@ def near_pairs(
     is_level = F.abs(a.lat - b.lat) <= (radius_m + 1) / METRES_PER_DEGREE
     return (
         visits.withColumn("_cell", cube_number(*_AXES))
-        .join(homes, ["_cell", *keys])
+        .join(homes.hint("merge"), ["_cell", *keys])
         .where(condition & is_level & (distance < radius_m))
         .select(*keys, "a", "b", distance.alias("distance_m"))
     )

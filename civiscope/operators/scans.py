@@ -121,6 +121,22 @@ class RunningMax(Scan):
         return F.greatest(self.over(rows), carry)
 
 
+class RunningMin(Scan):
+    """The least non-null value up to and including each row."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.min(self.value).over(_so_far(rows))
+
+    def summary(self, position: Column) -> Column:
+        return F.min(self.value)
+
+    def carry(self, summary: str, slices: WindowSpec) -> Column:
+        return F.min(summary).over(_earlier(slices))
+
+    def over_slice(self, rows: WindowSpec, carry: Column) -> Column:
+        return F.least(self.over(rows), carry)
+
+
 class LastKnown(Scan):
     """The latest non-null value up to and including each row."""
 

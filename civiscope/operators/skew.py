@@ -4,6 +4,7 @@ Samples only decide where rows are processed. They never change a result.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,30 +16,31 @@ from civiscope.functions.columns import is_true
 MIN_HOT_ROWS_SETTING = "spark.civiscope.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 25_000
 
-_SHARES_PER_PARTITION = 2
-_MAX_SHARES = 25_000
-_SLICES_PER_SHARE = 4
+# Slicing costs further passes over the input, so it is kept for keys that overfill a partition.
+_PARTITIONS_PER_HOT_KEY = 1.5
+_SLICES_PER_HOT_KEY = 12
+_MAX_PARTITIONS = 12_500
 _SAMPLES_PER_HOT_KEY = 500
 _SAMPLES_PER_SLICE = 10
 _SEED = 7
 
 
-def _shares(spark: SparkSession) -> int:
-    """Into how many equal shares a table divides. A key that exceeds one share is hot."""
-    partitions = max(
+def _partitions(spark: SparkSession) -> int:
+    """The width of a shuffle, up to a limit that keeps the list of cuts small."""
+    width = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
         spark.sparkContext.defaultParallelism,
     )
-    return min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES)
+    return min(width, _MAX_PARTITIONS)
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that have more than ``row_limit`` rows; false if there are none.
 
-    The limit is a fixed share of the table, half a shuffle partition. The number of hot keys and
-    of their slices is therefore bounded by the cluster's width, and not by the data.
+    The limit is a fixed share of the table, one and a half shuffle partitions. The number of hot
+    keys and of their slices is therefore bounded by the cluster's width, and not by the data.
     """
 
     keys: tuple[str, ...]
@@ -51,11 +53,11 @@ class HotKeys:
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
-        shares = _shares(spark)
+        partitions = _partitions(spark)
         sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, _SEED)
-        largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(shares + 1)
+        largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1)
         sizes = {key: count / fraction for key, count in largest.collect()}
-        row_limit = max(min_rows, sizes.pop(None, 0) / shares)
+        row_limit = max(min_rows, sizes.pop(None, 0) / partitions * _PARTITIONS_PER_HOT_KEY)
         return cls(tuple(keys), tuple(key for key in sizes if sizes[key] > row_limit), row_limit)
 
     def __bool__(self) -> bool:
@@ -66,6 +68,9 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
+NO_HOT_KEYS = HotKeys(keys=(), hashes=(), row_limit=math.inf)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Cuts that divide the ordered rows of hot keys into stretches of about equal size.
@@ -83,7 +88,7 @@ class Slices:
         """Choose cuts along the numeric ``order`` columns."""
         position = F.when(hot.has_row(), F.struct(F.xxhash64(*hot.keys).alias("_key"), *order))
         positions = rows.where(hot.has_row()).select(position.alias("position"))
-        slice_rows = max(1, int(hot.row_limit / _SLICES_PER_SHARE))
+        slice_rows = max(1, int(hot.row_limit / _SLICES_PER_HOT_KEY))
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         drawn = sorted(row.position for row in positions.sample(step / slice_rows, _SEED).collect())
         return cls(position, positions.dtypes[0][1], drawn[step::step])

@@ -28,7 +28,6 @@ def spaced_rows(
         hot = HotKeys.find(rows, keys)
     if not hot:
         return _folded(rows, keys, order, gap_ms)
-    rows = materialize(rows)
     ordinary = _folded(rows.where(~hot.has_row()), keys, order, gap_ms)
     return ordinary.unionByName(_doubled(rows.where(hot.has_row()), keys, order, gap_ms, hot))
 

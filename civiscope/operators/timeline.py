@@ -72,7 +72,7 @@ class Timeline:
         return replace(self, _rows=self._rows.where(condition))
 
     def keyed_by(self, *keys: str) -> "Timeline":
-        """Subdivide the original keys into a few long periods, or return to the original keys."""
+        """Subdivide the original keys into consecutive periods, or return to the original keys."""
         return replace(self._shuffled(), keys=keys)
 
     def scan(self, **scans: Scan) -> "Timeline":
@@ -101,7 +101,7 @@ class Timeline:
         return replace(self, _rows=self._rows.repartition(*self._groups), _is_shuffled=True)
 
     def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
-        """One row per slice of a hot key. :class:`HotKeys` bounds their number."""
+        """What crosses the cuts: two rows each at most. :class:`HotKeys` bounds the cuts."""
         position = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return materialize(
@@ -109,4 +109,5 @@ class Timeline:
             .groupBy(*self._groups)
             .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
             .withColumns({name: scan.carry(name, slices) for name, scan in scans.items()})
+            .dropna(how="all", subset=list(scans))
         )

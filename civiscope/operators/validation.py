@@ -17,32 +17,28 @@ REASON_SEPARATOR = "; "
 
 
 def _parsed_for_checks(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add the ``body``, and a column with the number, if it is one, of every limited measure.
-
-    Ids and times only have to be present, while measures are judged by their JSON type too.
-    """
-    limits = [limit for feed in feeds for limit in feed.limits]
+    """Add the ``body``. Ids and times only have to be present, so they may be of any type."""
     fields = {
         **{name: "STRING" for feed in feeds for name in (feed.device, feed.area_field)},
-        **{limit.field: "VARIANT" for limit in limits},
+        **{limit.field: "DOUBLE" for feed in feeds for limit in feed.limits},
         "timestamp": "STRING",
     }
-    numbers = {
-        limit.field: json_values.number(F.col(f"body.{limit.field}"), limit.may_be_quoted)
-        for limit in limits
-    }
-    return parse_payloads(messages, object_type(fields)).withColumns(numbers)
+    return parse_payloads(messages, object_type(fields))
 
 
 def _limit_failure(limit: Limit) -> Column:
-    sent, number = F.col(f"body.{limit.field}"), F.col(limit.field)
+    """Only a field that is not a JSON number within bounds is looked up in the payload again."""
+    number = json_number = F.col(f"body.{limit.field}")
+    text = json_values.field_text("payload", limit.field)
+    if limit.may_be_quoted:
+        number = F.coalesce(json_number, json_values.decimal_number(text))
     failure = F.when(limit.holds(number.try_cast("bigint") if limit.truncated else number), None)
     if limit.when_null:
-        failure = failure.when(json_values.text(sent).isNull(), limit.when_null)
+        failure = failure.when(text.isNull(), limit.when_null)
     if limit.when_not_number:
         failure = failure.when(number.isNull(), limit.when_not_number)
-    spelling = F.coalesce(json_values.as_written("payload", limit.field, sent), F.lit("None"))
-    return failure.otherwise(F.format_string(limit.refusal, spelling))
+    spelling = json_values.as_written("payload", limit.field, json_number)
+    return failure.otherwise(F.format_string(limit.refusal, F.coalesce(spelling, F.lit("None"))))
 
 
 def _field_failures(feed: Feed) -> dict[str, Column]:

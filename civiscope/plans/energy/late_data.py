@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiscope.feeds import METERS
-from civiscope.functions.columns import row_count
+from civiscope.functions.columns import is_true, row_count
 from civiscope.functions.times import arrival_date, floor_to, instant, utc_date
+from civiscope.operators.frames import join_summary, union_of
 from civiscope.operators.ranking import last_arrival
-from civiscope.operators.scans import RunningMax
+from civiscope.operators.scans import RunningMax, RunningMin
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.energy import ward_summary
 from civiscope.rules import WARD_LATENESS_MS, WARD_WINDOW_MS
 from civiscope.sources.history import read_valid
 from civiscope.storage.tables import PartitionedTable, save_report
-from civiscope.storage.workspace import output_folder
+from civiscope.storage.workspace import materialize, output_folder
 
 MERGED_TABLE = "ward_energy_merged"
 LEDGER_TABLE = "ward_energy_ledger"
@@ -61,13 +62,34 @@ def late_meter_readings(spark: SparkSession, data_dir: str, output: str | None =
     return stored.select("msg_id", "meter_id", "ward_id", "event_ms", *verdict)
 
 
+def _closing_arrivals(readings: DataFrame) -> DataFrame:
+    """For each window ``start_ms``, the ``msg_id`` of the reading that closed it, if any did.
+
+    The allowance is a whole number of windows. A window is therefore closed by the first arrival
+    in any window that much further on, and one row per quarter hour is enough to find it.
+    """
+    start_ms = F.col("start_ms")
+    openings = materialize(readings.groupBy("start_ms").agg(F.min("msg_id").alias("opened_by")))
+    closings = openings.withColumn("start_ms", start_ms - (WARD_WINDOW_MS + WARD_LATENESS_MS))
+    both = union_of([closings, openings.drop("opened_by")]).withColumns(
+        {"backwards": -start_ms, "is_asked": F.isnull("opened_by").cast("int")}
+    )
+    return (
+        Timeline.of_all(both, ["backwards", "is_asked"])
+        .scan(closed_by=RunningMin("opened_by"))
+        .rows.where(F.isnull("opened_by"))
+        .select("start_ms", "closed_by")
+    )
+
+
 def ward_energy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the live ward summaries with the full history, in windows that lost readings."""
-    on_time = F.col("missed_by_ms") < 0
+    readings = read_valid(spark, data_dir, METERS).withColumn("start_ms", _window_start_ms())
+    on_time = ~is_true(F.col("msg_id") > F.col("closed_by"))
     live_peak = F.max(F.when(on_time, F.col("voltage")))
     return (
-        with_lateness(read_valid(spark, data_dir, METERS))
-        .groupBy("ward_id", "window_start")
+        join_summary(readings, _closing_arrivals(readings), ["start_ms"])
+        .groupBy("ward_id", instant("start_ms").alias("window_start"))
         .agg(
             row_count().alias("readings"),
             F.count_if(~on_time).alias("late_readings"),

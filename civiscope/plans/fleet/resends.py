@@ -4,16 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.feeds import FEEDS, Feed
-from civiscope.functions.columns import is_filled, is_true, row_count
+from civiscope.functions.columns import is_filled, row_count
 from civiscope.functions.times import arrived_ms
 from civiscope.operators.frames import union_of
 from civiscope.sources.history import read_feed
 
 
 def _varies(field: str) -> Column:
-    """Aggregate: whether the field takes several values, where null is one too."""
-    is_partly_null = (F.count(field) > 0) & (F.count(field) < row_count())
-    return is_partly_null | is_true(F.min(field) != F.max(field))
+    """Aggregate: whether the field takes several values, where null is one too.
+
+    Comparing 64-bit digests keeps text out of the buffers, which would force a sort.
+    """
+    digest = F.xxhash64(field)
+    return F.min(digest) != F.max(digest)
 
 
 def _audit(rows: DataFrame, feed: Feed) -> DataFrame:

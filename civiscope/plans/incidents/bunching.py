@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from civiscope.feeds import BUSES
 from civiscope.functions.columns import is_true
 from civiscope.functions.geo import distance_m, place
-from civiscope.operators.frames import union_of
+from civiscope.operators.frames import join_summary, union_of
 from civiscope.operators.scans import Following, RunningSum
+from civiscope.operators.skew import NO_HOT_KEYS, HotKeys
 from civiscope.operators.spacing import spaced_rows
 from civiscope.operators.timeline import Timeline
-from civiscope.plans.incidents.bus_pairs import RouteTracks, is_fresh
+from civiscope.plans.incidents.bus_pairs import ROUTE_SIZES, RouteTracks, is_fresh
 from civiscope.rules import BUNCHING_MS, NEAR_M
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
@@ -45,6 +46,7 @@ def _close_sightings(tracks: RouteTracks) -> DataFrame:
             "distance_m",
             is_true(stay_in_sight & end_up_apart).alias("parts"),
             is_true(~stay_in_sight).alias("out_of_sight"),
+            *(f"b.{size}" for size in ROUTE_SIZES),
         )
     )
 
@@ -52,9 +54,10 @@ def _close_sightings(tracks: RouteTracks) -> DataFrame:
 def _partings_out_of_sight(tracks: RouteTracks, close: Timeline) -> DataFrame:
     """Any sighting between two consecutive close ones shows the pair apart."""
     watches = (
-        close.scan(before=Following("seq"))
+        close.scan(next_close=Following("seq"))
         .rows.where("out_of_sight")
-        .select(*PAIR_KEY, F.col("seq").alias("after"), "before")
+        .withColumns({"after": F.col("seq"), "before": F.coalesce("next_close", "end_seq")})
+        .select(*PAIR_KEY, "after", "before", "block_size")
     )
     return tracks.sightings_during(watches).select(*PAIR_KEY, "a.seq", F.lit(True).alias("parts"))
 
@@ -67,21 +70,27 @@ def timer_starts(tracks: RouteTracks, running: DataFrame | None = None) -> DataF
     sightings = _close_sightings(tracks)
     if running is not None:
         resumed = {"seq": F.lit(0), "parts": F.lit(False), "out_of_sight": F.lit(True)}
-        sightings = union_of([sightings, running.withColumns(resumed)])
-    close = Timeline.of(materialize(sightings), PAIR_KEY, ["seq"])
+        sized = join_summary(running, tracks.route_sizes(), ["route_id"])
+        sightings = union_of([sightings, sized.withColumns(resumed)])
+    sightings = materialize(sightings)
+    hot_pairs = HotKeys.find(sightings, PAIR_KEY) if tracks.has_hot_bus else NO_HOT_KEYS
+    close = Timeline.of(sightings, PAIR_KEY, ["seq"], hot_pairs)
 
-    history = union_of([close.rows, _partings_out_of_sight(tracks, close)])
+    history = union_of([sightings, _partings_out_of_sight(tracks, close)])
     history = history.withColumn("backwards", -F.col("seq"))
-    if close.hot:
+    if hot_pairs:
         history = materialize(history)
     # Spells are counted from the end, so that the one still under way is number 0.
     spells = (
-        Timeline.of(history, PAIR_KEY, ["backwards"], close.hot)
+        Timeline.of(history, PAIR_KEY, ["backwards"], hot_pairs)
         .scan(spell=RunningSum(F.col("parts").cast("int")))
         .rows.where(F.isnotnull("event_ms"))
-        .drop("backwards", "parts", "out_of_sight")
+        .drop("backwards", "parts", "out_of_sight", *ROUTE_SIZES)
     )
-    return spaced_rows(spells, [*PAIR_KEY, "spell"], "seq", BUNCHING_MS, close.hot)
+    spell = [*PAIR_KEY, "spell"]
+    if hot_pairs:
+        return spaced_rows(materialize(spells), spell, "seq", BUNCHING_MS)
+    return spaced_rows(spells, spell, "seq", BUNCHING_MS, NO_HOT_KEYS)
 
 
 def alerting(starts: DataFrame) -> DataFrame:

@@ -19,17 +19,18 @@ from civiscope.functions.geo import distance_m, place
 from civiscope.operators.frames import join_summary
 from civiscope.operators.proximity import near_pairs
 from civiscope.operators.scans import Following, RowNumber
-from civiscope.operators.skew import HotKeys
+from civiscope.operators.skew import NO_HOT_KEYS, HotKeys
 from civiscope.operators.timeline import Timeline
 from civiscope.rules import NEAR_M, STALE_POSITION_MS
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
 FIX_COLUMNS = ["route_id", "bus_id", "msg_id", "event_ms", "lat", "lon"]
+ROUTE_SIZES = ["block_size", "end_seq"]
 
 _BLOCK_FIXES_PER_BUS = 3
 _BLOCK = ["block", "route_id"]
-_DETAILS = ["bus_id", "msg_id", "event_ms", "lat", "lon", "seq", "until", "next"]
+_DETAILS = ["bus_id", "msg_id", "event_ms", "lat", "lon", "seq", "until", "next", *ROUTE_SIZES]
 
 
 def is_fresh(first: str, second: str) -> Column:
@@ -49,6 +50,29 @@ def _in_blocks_between(rows: DataFrame, after: ColumnOrName, before: ColumnOrNam
     return rows.where(first <= last).withColumn("block", F.explode(blocks))
 
 
+def _numbered_by_route(fixes: DataFrame, order: Sequence[str]) -> Timeline:
+    """Each bus's fixes on a route, with their number ``seq`` among all of the route's."""
+    bus = ["route_id", "bus_id"]
+    routes = Timeline.of(fixes, ["route_id"], order).scan(seq=RowNumber())
+    hot_buses = HotKeys.find(fixes, bus) if routes.hot else NO_HOT_KEYS
+    numbered = materialize(routes.rows) if hot_buses else routes.rows
+    return Timeline.of(numbered, bus, ["seq"], hot_buses)
+
+
+def _linked(by_bus: Timeline, fixes: DataFrame) -> DataFrame:
+    # Any block size gives the same sightings, so a rough count of the buses will do.
+    sizes = fixes.groupBy("route_id").agg(
+        (F.approx_count_distinct("bus_id", 0.2) * _BLOCK_FIXES_PER_BUS + 1).alias("block_size"),
+        (row_count() + 1).alias("end_seq"),
+    )
+    linked = by_bus.scan(until=Following("seq"), next=Following(F.struct("event_ms", "lat", "lon")))
+    return materialize(
+        join_summary(linked.rows, sizes, ["route_id"])
+        .withColumn("until", F.coalesce("until", "end_seq"))
+        .withColumn("block", quotient("seq", F.col("block_size")))
+    )
+
+
 @dataclass(frozen=True)
 class RouteTracks:
     """Fixes numbered by ``seq`` within their route, each standing ``until`` a later number.
@@ -60,6 +84,7 @@ class RouteTracks:
 
     fixes: DataFrame
     observe: Column
+    has_hot_bus: bool
 
     @classmethod
     def in_arrival_order(cls, fixes: DataFrame, known: DataFrame | None = None) -> "RouteTracks":
@@ -67,53 +92,30 @@ class RouteTracks:
         arrived = fixes.select(*FIX_COLUMNS, F.lit(1).alias("is_new"))
         if known is not None:
             arrived = arrived.unionByName(known.withColumn("is_new", F.lit(0)))
-        by_bus = cls._numbered(arrived, ["is_new", "msg_id"])
-        return cls(cls._linked(by_bus, arrived), F.col("is_new") == 1)
+        by_bus = _numbered_by_route(arrived, ["is_new", "msg_id"])
+        return cls(_linked(by_bus, arrived), F.col("is_new") == 1, bool(by_bus.hot))
 
     @classmethod
     def in_event_order(cls, fixes: DataFrame) -> "RouteTracks":
         """Order fixes by their own time, counting only the last arrival for a bus and time."""
         by_bus = (
-            cls._numbered(fixes.select(*FIX_COLUMNS), ["event_ms", "msg_id"])
+            _numbered_by_route(fixes.select(*FIX_COLUMNS), ["event_ms", "msg_id"])
             .scan(next_ms=Following("event_ms"))
             .where(~F.col("event_ms").eqNullSafe(F.col("next_ms")))
         )
-        return cls(cls._linked(by_bus, fixes), F.lit(True))
-
-    @staticmethod
-    def _numbered(fixes: DataFrame, order: Sequence[str]) -> Timeline:
-        bus = ["route_id", "bus_id"]
-        routes = Timeline.of(fixes, ["route_id"], order).scan(seq=RowNumber())
-        hot_buses = HotKeys.find(fixes, bus) if routes.hot else routes.hot
-        numbered = materialize(routes.rows) if hot_buses else routes.rows
-        return Timeline.of(numbered, bus, ["seq"], hot_buses)
-
-    @staticmethod
-    def _linked(by_bus: Timeline, fixes: DataFrame) -> DataFrame:
-        routes = fixes.groupBy("route_id").agg(
-            (row_count() + 1).alias("end_seq"),
-            (F.count_distinct("bus_id") * _BLOCK_FIXES_PER_BUS).alias("block_size"),
-        )
-        linked = by_bus.scan(
-            until=Following("seq"), next=Following(F.struct("event_ms", "lat", "lon"))
-        )
-        return materialize(
-            join_summary(linked.rows, routes, ["route_id"]).withColumns(
-                {
-                    "until": F.coalesce("until", "end_seq"),
-                    "block": quotient("seq", F.col("block_size")),
-                }
-            )
-        )
+        return cls(_linked(by_bus, fixes), F.lit(True), bool(by_bus.hot))
 
     def last_positions(self) -> DataFrame:
         return self.fixes.where(F.isnull("next")).select(*FIX_COLUMNS)
 
+    def route_sizes(self) -> DataFrame:
+        return self.fixes.where(F.isnull("next")).select("route_id", *ROUTE_SIZES).distinct()
+
     def sightings(self) -> DataFrame:
         """Every sighting, at any distance."""
         observers = self._observers().select(*_BLOCK, F.struct(*_DETAILS).alias("a"))
         standing = self._standing().select(*_BLOCK, F.struct(*_DETAILS).alias("b"))
-        return observers.join(standing, _BLOCK).where(_is_sighting())
+        return observers.join(standing.hint("merge"), _BLOCK).where(_is_sighting())
 
     def sightings_within(self, radius_m: int) -> DataFrame:
         """The close sightings, with ``distance_m``. Buses far apart are never compared."""
@@ -122,12 +124,11 @@ class RouteTracks:
     def sightings_during(self, watches: DataFrame) -> DataFrame:
         """The sightings between ``bus_a`` and ``bus_b`` of each watch, with the watch's columns.
 
-        A watch covers the fix numbers ``after`` one and ``before`` another, or to the end if null.
+        A watch covers the fix numbers ``after`` one and ``before`` another, and has its route's
+        ``block_size``.
         """
-        routes = self.fixes.where(F.isnull("next")).select("route_id", "block_size", "end_seq")
-        sized = join_summary(watches, routes.distinct(), ["route_id"])
         watched = (
-            _in_blocks_between(sized, "after", F.coalesce("before", "end_seq"))
+            _in_blocks_between(watches, "after", "before")
             .withColumn("bus_id", F.explode(F.array("bus_a", "bus_b")))
             .withColumn("other_bus_id", F.coalesce(F.nullif("bus_a", "bus_id"), "bus_b"))
         )
@@ -138,9 +139,9 @@ class RouteTracks:
         )
         seq = F.col("a.seq")
         return (
-            observers.join(watched, [*_BLOCK, "bus_id"])
-            .where((seq > F.col("after")) & (seq < F.coalesce("before", "end_seq")))
-            .join(standing, [*_BLOCK, "other_bus_id"])
+            observers.join(watched.hint("merge"), [*_BLOCK, "bus_id"])
+            .where((seq > F.col("after")) & (seq < F.col("before")))
+            .join(standing.hint("merge"), [*_BLOCK, "other_bus_id"])
             .where(_is_sighting())
         )
 

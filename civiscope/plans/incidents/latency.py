@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civiscope.feeds import AIR
 from civiscope.functions.times import arrived_ms
 from civiscope.operators.frames import union_of
-from civiscope.operators.scans import RunningMax
+from civiscope.operators.scans import RunningMin
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.incidents.air_emergency import distinct_breaches, emergencies
 from civiscope.rules import ALLOWED_DISORDER_MS
@@ -17,22 +17,22 @@ from civiscope.storage.workspace import materialize
 def _with_clock_passing(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``passed_ms``: the earliest arrival among readings stamped at or after the deadline.
 
-    Walking backwards through event time makes that a running extreme.
+    Walking backwards through event time makes that a running minimum.
     """
     ticks = readings.select(
         "msg_id",
         (-F.col("event_ms")).alias("backwards"),
         F.lit(0).alias("is_alert"),
-        (-arrived_ms()).alias("earliness"),
+        arrived_ms().alias("tick_ms"),
     )
     deadlines = alerts.withColumns(
         {"backwards": -(F.col("due_ms") + ALLOWED_DISORDER_MS), "is_alert": F.lit(1)}
     )
     return (
         Timeline.of_all(union_of([ticks, deadlines]), ["backwards", "is_alert", "msg_id"])
-        .scan(earliest=RunningMax("earliness"))
+        .scan(passed_ms=RunningMin("tick_ms"))
         .rows.where(F.col("is_alert") == 1)
-        .select(*alerts.columns, (-F.col("earliest")).alias("passed_ms"))
+        .select(*alerts.columns, "passed_ms")
     )
 
 

@@ -41,7 +41,7 @@ def _with_repairs(messages: DataFrame) -> DataFrame:
     sent_aqi, repaired_aqi, payload = F.col("original.aqi"), F.col("repaired_aqi"), F.col("payload")
     is_repairable = (
         (F.col("topic") == AIR.topic)
-        & json_values.text(sent_aqi).isNull()
+        & (sent_aqi.isNull() | F.is_variant_null(sent_aqi))
         & F.forall(F.array(*levels.values()), is_finite)
     )
     repaired = json_values.with_members(payload, {"aqi": repaired_aqi}, sent_aqi.isNotNull())

@@ -1,5 +1,7 @@
 """Shrink bus tracks for long-term storage by Douglas-Peucker simplification."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,43 +31,58 @@ def thin_tracks(fixes: DataFrame, fixes_per_piece: int = FIXES_PER_PIECE) -> Dat
     """
     fix_no = F.col("fix_no")
     continues = F.col("event_ms") - F.col("previous_ms") <= STALE_POSITION_MS
-    pieces = (
+    line = (
         Timeline.of_events(fixes.select(*_COLUMNS), "bus_id")
         .scan(previous_ms=Previous("event_ms"), fix_no=RowNumber())
         .scan(opening=LastKnown(F.when(continues, None).otherwise(F.struct("fix_no", "lat"))))
-        .rows.select(
-            *_COLUMNS,
-            (fix_no - (fix_no - F.col("opening.fix_no")) % fixes_per_piece).alias("piece"),
-            (F.col("lon") * METRES_PER_DEGREE * F.cos(F.radians("opening.lat"))).alias("x"),
-            (F.col("lat") * METRES_PER_DEGREE).alias("y"),
-        )
+        .with_columns(piece=fix_no - (fix_no - F.col("opening.fix_no")) % fixes_per_piece)
+    )
+    # Without hot buses, each bus already lies whole and in order in one partition.
+    whole_pieces = line.rows.repartition("bus_id", "piece") if line.hot else line.rows
+    points = whole_pieces.sortWithinPartitions("bus_id", "event_ms").select(
+        *_COLUMNS,
+        (fix_no == F.col("piece")).alias("opens"),
+        (F.col("lon") * METRES_PER_DEGREE * F.cos(F.radians("opening.lat"))).alias("x"),
+        (F.col("lat") * METRES_PER_DEGREE).alias("y"),
     )
-    schema = pieces.select(*_COLUMNS).schema
-    return pieces.groupBy("bus_id", "piece").applyInArrow(_simplify, schema)
+    return points.mapInArrow(_simplify_batches, points.select(*_COLUMNS).schema)
+
+
+def _simplify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Simplify a batch's pieces together, holding back the last until it is complete."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*unfinished, batch])
+        last_opening = np.flatnonzero(rows["opens"].to_numpy())[-1]
+        yield from _simplify(rows[:last_opening])
+        unfinished = rows[last_opening:].to_batches()
+    if unfinished:
+        yield from _simplify(pa.Table.from_batches(unfinished))
 
 
-def _simplify(piece: pa.Table) -> pa.Table:
-    piece = piece.sort_by("event_ms")
-    points = piece["x"].to_numpy() + 1j * piece["y"].to_numpy()
-    return piece.select(_COLUMNS).filter(_needed(points))
+def _simplify(pieces: pa.Table) -> list[pa.RecordBatch]:
+    opens = pieces["opens"].to_numpy()
+    points = pieces["x"].to_numpy() + 1j * pieces["y"].to_numpy()
+    return pieces.select(_COLUMNS).filter(_needed(points, opens | np.roll(opens, -1))).to_batches()
 
 
-def _needed(points: np.ndarray) -> np.ndarray:
-    """Which points of a line in the complex plane to keep. Each pass splits all poor segments."""
-    keep = np.zeros(len(points), dtype=bool)
-    keep[[0, -1]] = True
-    while True:
+def _needed(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which points of lines in the complex plane to keep. Each pass splits all poor segments."""
+    keep, undecided = ends.copy(), np.flatnonzero(~ends)
+    while undecided.size:
         kept = np.flatnonzero(keep)
-        segment = np.cumsum(keep) - 1
-        start = points[kept[segment]]
-        span = points[kept[np.minimum(segment + 1, len(kept) - 1)]] - start
-        along = np.clip(((points - start) / np.where(span == 0, 1, span)).real, 0, 1)
-        offset = np.abs(points - start - along * span)
-        is_worst = offset == np.maximum.reduceat(offset, kept)[segment]
-        too_far = np.flatnonzero(is_worst & (offset > TOLERANCE_M))
-        if not too_far.size:
-            return keep
-        keep[too_far[np.unique(segment[too_far], return_index=True)[1]]] = True
+        segment = np.searchsorted(kept, undecided)
+        start = points[kept[segment - 1]]
+        reach, span = points[undecided] - start, points[kept[segment]] - start
+        along = np.clip((reach / np.where(span == 0, 1, span)).real, 0, 1)
+        offset = np.abs(reach - along * span)
+        worst = np.zeros(len(kept))
+        np.maximum.at(worst, segment, offset)
+        is_poor = worst[segment] > TOLERANCE_M
+        farthest = np.flatnonzero(is_poor & (offset == worst[segment]))
+        keep[undecided[farthest[np.unique(segment[farthest], return_index=True)[1]]]] = True
+        undecided = undecided[is_poor & ~keep[undecided]]
+    return keep
 
 
 def bus_track_thinning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,17 +49,22 @@ class _Progress:
     """Numbers messages as the log grows, and reports every n-th once the reader has handled it.
 
     Numbering follows the log and not the reader's batches, so pace and restarts cannot change it.
-    Each batch looks only at the offsets that the log has gained.
+    A batch looks only at the offsets that the log has gained. A run that merely catches up reads
+    a log that was fixed at its start, and so looks once.
     """
 
     def __init__(self, spark: SparkSession, job: StreamJob, mode: str):
         self._spark, self._source, self._mode = spark, job.source, mode
+        self._log_may_have_grown = True
         schema = f"{_PLACE_SCHEMA}, arrived_at TIMESTAMP, is_due BOOLEAN, is_end BOOLEAN"
         self._marks = StateTable(spark, f"{job.restart}/marks", schema)
 
     def report(self, batch: Batch) -> None:
         handled = batch.rows.distinct().withColumn("handled", F.lit(True))
-        known = self._extended(self._marks.before(batch.number))
+        known = self._marks.before(batch.number)
+        if self._log_may_have_grown:
+            known = self._extended(known)
+            self._log_may_have_grown = bool(batch.job.interval)
         marks = materialize(known.join(handled, _ADDRESS, "left"))
         ends = marks.groupBy("log_partition").agg(F.max("log_offset").alias("end_offset"))
         lag = F.col("end_offset") - F.col("log_offset")

@@ -3,6 +3,7 @@
 import csv
 import io
 import logging
+import time
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,22 @@ def collect_report(
 
     Undecodable letters are counted in the log. No report is written if nothing else came.
     """
+    deadline = time.monotonic() + (duration_sec or 0)
     scratch = output_folder(spark, REPORT_NAME)
-    job = StreamJob(source, scratch, scratch, interval="0 seconds" if duration_sec else None)
+    job = StreamJob(source, output=scratch, restart=scratch)
     schema = "category STRING, error_count BIGINT, first_msg_id BIGINT"
     totals = StateTable(spark, f"{scratch}/totals", schema)
     counts = count_categories(follow_log(spark, source))
-    query = start(counts, job, lambda batch: totals.save(batch.rows, batch.number), "complete")
-    query.awaitTermination(duration_sec or None)
-    query.stop()
+
+    def catch_up() -> None:
+        query = start(counts, job, lambda batch: totals.save(batch.rows, batch.number), "complete")
+        query.awaitTermination()
+
+    # Stopping a running query would lose its batch, so the rest is fetched when the time is up.
+    catch_up()
+    if duration_sec:
+        time.sleep(max(0, deadline - time.monotonic()))
+        catch_up()
 
     if undecodable := totals.latest().where(F.isnull("category")).collect():
         logger.warning("Skipped %d undecodable dead letters", undecodable[0].error_count)

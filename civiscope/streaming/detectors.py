@@ -4,6 +4,7 @@ Each puts what it remembers in front of a batch's rows, runs the same operators
 and saves what the next batch must know.
 """
 
+from collections.abc import Sequence
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from civiscope.operators.frames import union_of
 from civiscope.operators.scans import Following
 from civiscope.plans.incidents import air_emergency, alerts, bunching, gridlock
 from civiscope.plans.incidents.air_emergency import BREACH_COLUMNS, BREACH_KEY
-from civiscope.plans.incidents.bus_pairs import RouteTracks
+from civiscope.plans.incidents.bus_pairs import FIX_COLUMNS, RouteTracks
 from civiscope.rules import EMERGENCY_DEADLINE_MS, GRIDLOCK_CYCLES, LONG_WAIT_SEC
 from civiscope.storage.workspace import materialize
 from civiscope.streaming.runner import StreamJob
@@ -26,20 +27,24 @@ _BEFORE_ALL = -(2**63)
 
 
 class Detector(Protocol):
+    """Raises alerts of one type from some ``columns`` of a feed's valid rows."""
+
     feed: ClassVar[Feed]
+    columns: ClassVar[Sequence[str]]
     alert_type: ClassVar[str]
 
     def __init__(self, spark: SparkSession, job: StreamJob):
         """Open the detector's state under the job's restart folder."""
 
     def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Take in a batch of the feed's valid rows and return the alerts it raises."""
+        """Take in a batch of rows and return the alerts it raises."""
 
 
 class GridlockDetector:
     """Remembers, per junction, how many long waits have not yet made an alert."""
 
     feed = TRAFFIC
+    columns = ("junction_id", "zone_id", "avg_wait_sec", "event_ms", "msg_id")
     alert_type = alerts.GRIDLOCK
 
     def __init__(self, spark: SparkSession, job: StreamJob):
@@ -69,6 +74,7 @@ class EmergencyDetector:
     """
 
     feed = AIR
+    columns = BREACH_COLUMNS
     alert_type = alerts.AIR_EMERGENCY
 
     def __init__(self, spark: SparkSession, job: StreamJob):
@@ -118,6 +124,7 @@ class BunchingDetector:
     """Remembers each bus's last position per route, and the running timer of each close pair."""
 
     feed = BUSES
+    columns = FIX_COLUMNS
     alert_type = alerts.BUNCHING
 
     def __init__(self, spark: SparkSession, job: StreamJob):

@@ -50,7 +50,7 @@ def start_detector(spark: SparkSession, job: StreamJob, name: str) -> StreamingQ
     def detect(batch: Batch) -> None:
         batch.publish(_as_messages(detector.advance(batch.rows, batch.number)))
 
-    rows = runner.follow_valid(spark, job, detector.feed)
+    rows = runner.follow_valid(spark, job, detector.feed).select(*detector.columns)
     return runner.start(rows, job, detect, cached=not job.decoded)
 
 
@@ -62,7 +62,7 @@ def start_incidents(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 
     def alerts_of(detector: Detector, batch: Batch) -> DataFrame:
         valid = decode(batch.rows, detector.feed).where(detector.feed.is_valid())
-        return detector.advance(valid, batch.number)
+        return detector.advance(valid.select(*detector.columns), batch.number)
 
     def detect(batch: Batch) -> None:
         raised = concurrently(spark, *(partial(alerts_of, each, batch) for each in detectors))

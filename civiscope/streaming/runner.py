@@ -18,7 +18,8 @@ from civiscope.storage.topics import TopicFolders
 from civiscope.storage.workspace import output_folder
 
 UNDECODABLE_TOPIC = "undecodable"
-POLL_SEC = 0.25
+
+_POLL_SEC = 0.25
 
 logger = logging.getLogger(__name__)
 
@@ -123,8 +124,14 @@ def start(
             rows.unpersist()
 
     trigger = {"processingTime": job.interval} if job.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(run_batch).outputMode(mode).trigger(**trigger)
-    return writer.option("checkpointLocation", job.progress).start()
+    return (
+        stream.writeStream.queryName(job.restart)
+        .foreachBatch(run_batch)
+        .outputMode(mode)
+        .trigger(**trigger)
+        .option("checkpointLocation", job.progress)
+        .start()
+    )
 
 
 def start_publishing(messages: DataFrame, job: StreamJob, mode: str = "append") -> StreamingQuery:
@@ -137,7 +144,7 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     running = list(queries)
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SEC)]
+            running = [query for query in running if not query.awaitTermination(_POLL_SEC)]
     finally:
         for query in running:
             query.stop()

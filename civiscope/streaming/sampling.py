@@ -1,6 +1,5 @@
 """Save the first few messages of a topic as JSON lines, for evidence."""
 
-import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +8,26 @@ from pyspark.sql import functions as F
 from civiscope.functions import json_values
 from civiscope.operators.ranking import top_per_key
 from civiscope.sources.history import MESSAGE_LOG, table_path
-from civiscope.sources.log import follow_log
+from civiscope.sources.log import read_log
 from civiscope.storage import files
-from civiscope.storage.workspace import output_folder
-from civiscope.streaming.runner import POLL_SEC, Batch, StreamJob, start
-from civiscope.streaming.state import StateTable
+from civiscope.storage.workspace import materialize, output_folder
 
 DEFAULT_COUNT = 5
 
+_POLL_SEC = 1
+
+
+def first_messages(messages: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` messages of each topic, numbered by ``position``.
+
+    They are chosen by id alone, so that only their own payloads need to be read and sorted.
+    Summaries, which have no id, and alerts that share one are ordered by their text.
+    """
+    earliest = top_per_key(messages.select("topic", "msg_id"), ["topic"], ["msg_id"], count, "rank")
+    ids = [row.msg_id for row in earliest.dropna().collect()]
+    chosen = messages.where(F.col("msg_id").isin(ids) | F.isnull("msg_id"))
+    return top_per_key(chosen, ["topic"], ["msg_id", "payload"], count, "position")
+
 
 def sample_lines(messages: DataFrame) -> DataFrame:
     """One JSON line per sampled message. An undecodable one becomes ``{"raw": text}``."""
@@ -43,28 +54,17 @@ def export_sample(
     It waits for messages until a named topic's count is reached or the timeout has passed.
     Without a timeout it takes what the log holds now. No file is written if nothing came.
     """
-    scratch = output_folder(spark, "sample")
-    job = StreamJob(source, scratch, scratch, interval="0 seconds" if timeout_sec else None)
-    schema = "topic STRING, msg_id BIGINT, payload STRING, position INT"
-    sample = StateTable(spark, f"{scratch}/sample", schema)
-    is_complete = threading.Event()
-
-    def take(batch: Batch) -> None:
-        seen = batch.rows.unionByName(sample.before(batch.number).drop("position"))
-        earliest = top_per_key(seen, ["topic"], ["msg_id", "payload"], count, "position")
-        sample.save(earliest, batch.number)
-        if topic and sample.latest().count() == count:
-            is_complete.set()
-
-    messages = follow_log(spark, source).select("topic", "msg_id", "payload")
-    query = start(messages.where(F.col("topic") == topic) if topic else messages, job, take)
-    deadline = time.monotonic() + (timeout_sec or float("inf"))
-    while not query.awaitTermination(POLL_SEC):
-        if is_complete.is_set() or time.monotonic() >= deadline:
-            query.stop()
-
-    lines = sample_lines(sample.latest())
-    if written := lines.orderBy("topic", "position").collect():
+
+    def messages() -> DataFrame:
+        log = read_log(spark, source)
+        return log.where(F.col("topic") == topic) if topic else log
+
+    deadline = time.monotonic() + (timeout_sec or 0)
+    while time.monotonic() < deadline and not (topic and messages().limit(count).count() == count):
+        time.sleep(_POLL_SEC)
+
+    lines = materialize(sample_lines(first_messages(messages(), count)))
+    if written := sorted(lines.select("topic", "position", "line").collect()):
         files.write_text(spark, path, "".join(f"{row.line}\n" for row in written))
     return lines
 

@@ -51,8 +51,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def sliced(spark) -> Iterator[None]:
-    """Treat the larger keys of even a tiny table as hot."""
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "1"}):
+    """Treat every key with over an eighth of the rows as hot, even in a tiny table."""
+    width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "1", width: "12"}):
         yield
 
 

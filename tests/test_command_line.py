@@ -1,6 +1,7 @@
 """The entry points, from their arguments to the files that they write."""
 
 import json
+import threading
 import time
 
 import pytest
@@ -106,6 +107,14 @@ def test_dead_letter_report(command, tmp_path, caplog, options):
     assert "Skipped 1 undecodable" in caplog.text
 
 
+def test_letters_that_come_within_the_duration_are_counted(command, live, tmp_path):
+    letters = live(start=None, table="dead_letters")
+    letters.append([{"payload": "{}"}])
+    threading.Timer(2, letters.append, [[{"payload": "{}"}]]).start()
+    command("dlq-report", input=letters.job.source, report_dir=tmp_path, duration=4)
+    assert "Other Validation Error,2,100.00" in (tmp_path / "dlq_report.csv").read_text()
+
+
 def test_no_report_is_written_without_letters(command, empty_dir, tmp_path):
     command("dlq-report", input=f"{empty_dir}/dead_letters.parquet", report_dir=tmp_path)
     assert not list(tmp_path.iterdir())

@@ -23,7 +23,7 @@ from civiscope.operators.scans import (
     RunNumber,
 )
 from civiscope.operators.shortest_paths import shortest_paths
-from civiscope.operators.skew import MIN_HOT_ROWS_SETTING, HotKeys
+from civiscope.operators.skew import MIN_HOT_ROWS_SETTING, NO_HOT_KEYS
 from civiscope.operators.spacing import spaced_rows
 from civiscope.operators.timeline import Timeline
 from civiscope.sources.history import ROUTE_FENCES, SCHEMAS
@@ -31,7 +31,6 @@ from tests import brute_force
 from tests.support import assert_same_rows, column, settings
 
 SKEWED_SCHEMA = "key STRING, msg_id BIGINT, event_ms BIGINT, value BIGINT"
-NONE_HOT = HotKeys(("key",), (), 0)
 
 
 def skewed_rows(seed: int) -> list[dict]:
@@ -63,7 +62,7 @@ def test_slicing_changes_no_window_function(spark, sliced):
     order = ["event_ms", "msg_id"]
     line = Timeline.of(rows, ["key"], order)
     assert len(line.hot.hashes) == 2
-    assert_same_rows(all_scans(line), all_scans(Timeline.of(rows, ["key"], order, NONE_HOT)))
+    assert_same_rows(all_scans(line), all_scans(Timeline.of(rows, ["key"], order, NO_HOT_KEYS)))
 
 
 def test_events_count_only_their_last_arrival(spark, sliced):
