@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiscope.operators.frames import join_summary
 from civiscope.operators.scans import RunningSum
-from civiscope.operators.skew import HotKeys
+from civiscope.operators.skew import split_off_large_groups
 from civiscope.operators.timeline import Timeline
 from civiscope.storage.workspace import materialize
 
@@ -17,24 +17,22 @@ def aggregate_with_medians(
     keys: Sequence[str],
     medians: Mapping[str, str],
     aggregates: Sequence[Column],
-    hot: HotKeys | None = None,
+    known_small: bool = False,
 ) -> DataFrame:
     """Group by ``keys``. ``medians`` maps result names to columns of finite, non-null values.
 
-    Spark's ``median`` holds a group's distinct values in one task's memory, so it serves only
-    ordinary groups. Hot groups read their medians off a distributed cumulative histogram.
+    Spark's ``median`` holds a group's distinct values in one task's memory. Unless all groups are
+    ``known_small``, the large ones are found and use a distributed cumulative histogram instead.
     """
-    if hot is None:
-        hot = HotKeys.find(rows, keys)
+    small, large = (rows, None) if known_small else split_off_large_groups(rows, keys)
     in_memory = [F.median(column).alias(name) for name, column in medians.items()]
-    if not hot:
-        return rows.groupBy(*keys).agg(*aggregates, *in_memory)
-    ordinary = rows.where(~hot.has_row()).groupBy(*keys).agg(*aggregates, *in_memory)
-    hot_rows = rows.where(hot.has_row())
-    large = hot_rows.groupBy(*keys).agg(*aggregates)
+    of_small = small.groupBy(*keys).agg(*aggregates, *in_memory)
+    if large is None:
+        return of_small
+    of_large = large.groupBy(*keys).agg(*aggregates)
     for name, column in medians.items():
-        large = large.join(_histogram_median(hot_rows, keys, column, name), list(keys))
-    return ordinary.unionByName(large)
+        of_large = of_large.join(_histogram_median(large, keys, column, name), list(keys))
+    return of_small.unionByName(of_large)
 
 
 def _histogram_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:

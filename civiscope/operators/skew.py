@@ -1,10 +1,9 @@
-"""Find the keys that are too large for one task, and cut them into slices.
+"""Find the keys that are too large for one task or for its memory, and cut them into slices.
 
 Samples only decide where rows are processed. They never change a result.
 """
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,15 +11,18 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.functions.columns import is_true
+from civiscope.storage.workspace import materialize
 
 MIN_HOT_ROWS_SETTING = "spark.civiscope.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 25_000
+IN_MEMORY_ROWS_SETTING = "spark.civiscope.maxInMemoryGroupRows"
+DEFAULT_IN_MEMORY_ROWS = 250_000
 
 # Slicing costs further passes over the input, so it is kept for keys that overfill a partition.
 _PARTITIONS_PER_HOT_KEY = 1.5
 _SLICES_PER_HOT_KEY = 12
 _MAX_PARTITIONS = 12_500
-_SAMPLES_PER_HOT_KEY = 500
+_SAMPLES_AT_LIMIT = 500
 _SAMPLES_PER_SLICE = 10
 _SEED = 7
 
@@ -35,42 +37,75 @@ def _partitions(spark: SparkSession) -> int:
     return min(width, _MAX_PARTITIONS)
 
 
+def _in_memory_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(IN_MEMORY_ROWS_SETTING, str(DEFAULT_IN_MEMORY_ROWS)))
+
+
+def _sample_fraction(limit: int) -> float:
+    """Enough to size a key of about ``limit`` rows to within a few percent."""
+    return min(1.0, _SAMPLES_AT_LIMIT / limit)
+
+
+def split_off_large_groups(
+    rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that a task can hold in memory, and those of all others, if any.
+
+    The limit is a fixed number of rows, so any number of groups may exceed it.
+    """
+    limit = _in_memory_rows(rows.sparkSession)
+    fraction = _sample_fraction(limit)
+    sizes = rows.select(*keys).sample(fraction, _SEED).groupBy(*keys).count()
+    large = materialize(sizes.where(F.col("count") > limit * fraction))
+    if large.isEmpty():
+        return rows, None
+    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that have more than ``row_limit`` rows; false if there are none.
 
     The limit is a fixed share of the table, one and a half shuffle partitions. The number of hot
     keys and of their slices is therefore bounded by the cluster's width, and not by the data.
+    ``all_fit_in_memory`` says that :func:`split_off_large_groups` would find nothing.
     """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
     row_limit: float
+    all_fit_in_memory: bool
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count keys in a sample. This costs one pass over the key columns."""
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
+        fraction = _sample_fraction(min(min_rows, _in_memory_rows(spark)))
         partitions = _partitions(spark)
         sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, _SEED)
         largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1)
         sizes = {key: count / fraction for key, count in largest.collect()}
         row_limit = max(min_rows, sizes.pop(None, 0) / partitions * _PARTITIONS_PER_HOT_KEY)
-        return cls(tuple(keys), tuple(key for key in sizes if sizes[key] > row_limit), row_limit)
+        return cls(
+            keys=tuple(keys),
+            hashes=tuple(key for key, size in sizes.items() if size > row_limit),
+            row_limit=row_limit,
+            all_fit_in_memory=max(sizes.values(), default=0) <= _in_memory_rows(spark),
+        )
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """The hot keys of groups no larger than these. If none is hot here, no pass is needed."""
+        return HotKeys.find(rows, keys) if self else self
+
     def has_row(self) -> Column:
         """True for the rows of hot keys."""
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
-NO_HOT_KEYS = HotKeys(keys=(), hashes=(), row_limit=math.inf)
-
-
 @dataclass(frozen=True)
 class Slices:
     """Cuts that divide the ordered rows of hot keys into stretches of about equal size.

@@ -11,25 +11,23 @@ from pyspark.sql import functions as F
 from civiscope.operators.frames import union_of
 from civiscope.operators.ranking import first_per_key
 from civiscope.operators.scans import LastKnown, RunningMax
-from civiscope.operators.skew import HotKeys
+from civiscope.operators.skew import split_off_large_groups
 from civiscope.operators.timeline import Timeline
 from civiscope.storage.workspace import materialize
 
 
 def spaced_rows(
-    rows: DataFrame, keys: Sequence[str], order: str, gap_ms: int, hot: HotKeys | None = None
+    rows: DataFrame, keys: Sequence[str], order: str, gap_ms: int, known_small: bool = False
 ) -> DataFrame:
     """Keep each key's first row, then always the next whose ``event_ms`` is ``gap_ms`` further on.
 
     ``since_ms`` is the time of the row kept before, and null for the first. ``order`` need not
-    follow ``event_ms``. Ordinary keys are folded in one pass; hot keys by pointer doubling.
+    follow ``event_ms``. A key's rows are folded in memory. Unless all keys are ``known_small``,
+    the large ones are found and use distributed pointer doubling instead.
     """
-    if hot is None:
-        hot = HotKeys.find(rows, keys)
-    if not hot:
-        return _folded(rows, keys, order, gap_ms)
-    ordinary = _folded(rows.where(~hot.has_row()), keys, order, gap_ms)
-    return ordinary.unionByName(_doubled(rows.where(hot.has_row()), keys, order, gap_ms, hot))
+    small, large = (rows, None) if known_small else split_off_large_groups(rows, keys)
+    kept = _folded(small, keys, order, gap_ms)
+    return kept if large is None else kept.unionByName(_doubled(large, keys, order, gap_ms))
 
 
 def _folded(rows: DataFrame, keys: Sequence[str], order: str, gap_ms: int) -> DataFrame:
@@ -51,12 +49,11 @@ def _folded(rows: DataFrame, keys: Sequence[str], order: str, gap_ms: int) -> Da
     )
 
 
-def _doubled(
-    rows: DataFrame, keys: Sequence[str], order: str, gap_ms: int, hot: HotKeys
-) -> DataFrame:
+def _doubled(rows: DataFrame, keys: Sequence[str], order: str, gap_ms: int) -> DataFrame:
+    """Follow each row's successor from the first row, in jumps that double with every pass."""
     # Only a row that is the first to reach a new latest time can be kept.
     leading = (
-        Timeline.of(rows, keys, [order], hot)
+        Timeline.of(rows, keys, [order])
         .scan(latest_ms=RunningMax("event_ms"))
         .rows.where(F.col("event_ms") == F.col("latest_ms"))
         .drop("latest_ms")

@@ -14,7 +14,6 @@ from civiscope.functions.columns import is_true
 from civiscope.functions.geo import distance_m, place
 from civiscope.operators.frames import join_summary, union_of
 from civiscope.operators.scans import Following, RunningSum
-from civiscope.operators.skew import NO_HOT_KEYS, HotKeys
 from civiscope.operators.spacing import spaced_rows
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.incidents.bus_pairs import ROUTE_SIZES, RouteTracks, is_fresh
@@ -73,7 +72,7 @@ def timer_starts(tracks: RouteTracks, running: DataFrame | None = None) -> DataF
         sized = join_summary(running, tracks.route_sizes(), ["route_id"])
         sightings = union_of([sightings, sized.withColumns(resumed)])
     sightings = materialize(sightings)
-    hot_pairs = HotKeys.find(sightings, PAIR_KEY) if tracks.has_hot_bus else NO_HOT_KEYS
+    hot_pairs = tracks.hot_buses.narrowed(sightings, PAIR_KEY)
     close = Timeline.of(sightings, PAIR_KEY, ["seq"], hot_pairs)
 
     history = union_of([sightings, _partings_out_of_sight(tracks, close)])
@@ -87,10 +86,10 @@ def timer_starts(tracks: RouteTracks, running: DataFrame | None = None) -> DataF
         .rows.where(F.isnotnull("event_ms"))
         .drop("backwards", "parts", "out_of_sight", *ROUTE_SIZES)
     )
-    spell = [*PAIR_KEY, "spell"]
-    if hot_pairs:
-        return spaced_rows(materialize(spells), spell, "seq", BUNCHING_MS)
-    return spaced_rows(spells, spell, "seq", BUNCHING_MS, NO_HOT_KEYS)
+    known_small = hot_pairs.all_fit_in_memory
+    if not known_small:
+        spells = materialize(spells)
+    return spaced_rows(spells, [*PAIR_KEY, "spell"], "seq", BUNCHING_MS, known_small)
 
 
 def alerting(starts: DataFrame) -> DataFrame:

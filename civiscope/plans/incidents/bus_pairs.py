@@ -19,7 +19,7 @@ from civiscope.functions.geo import distance_m, place
 from civiscope.operators.frames import join_summary
 from civiscope.operators.proximity import near_pairs
 from civiscope.operators.scans import Following, RowNumber
-from civiscope.operators.skew import NO_HOT_KEYS, HotKeys
+from civiscope.operators.skew import HotKeys
 from civiscope.operators.timeline import Timeline
 from civiscope.rules import NEAR_M, STALE_POSITION_MS
 from civiscope.sources.history import read_valid
@@ -54,7 +54,7 @@ def _numbered_by_route(fixes: DataFrame, order: Sequence[str]) -> Timeline:
     """Each bus's fixes on a route, with their number ``seq`` among all of the route's."""
     bus = ["route_id", "bus_id"]
     routes = Timeline.of(fixes, ["route_id"], order).scan(seq=RowNumber())
-    hot_buses = HotKeys.find(fixes, bus) if routes.hot else NO_HOT_KEYS
+    hot_buses = routes.hot.narrowed(fixes, bus)
     numbered = materialize(routes.rows) if hot_buses else routes.rows
     return Timeline.of(numbered, bus, ["seq"], hot_buses)
 
@@ -84,7 +84,7 @@ class RouteTracks:
 
     fixes: DataFrame
     observe: Column
-    has_hot_bus: bool
+    hot_buses: HotKeys
 
     @classmethod
     def in_arrival_order(cls, fixes: DataFrame, known: DataFrame | None = None) -> "RouteTracks":
@@ -93,7 +93,7 @@ class RouteTracks:
         if known is not None:
             arrived = arrived.unionByName(known.withColumn("is_new", F.lit(0)))
         by_bus = _numbered_by_route(arrived, ["is_new", "msg_id"])
-        return cls(_linked(by_bus, arrived), F.col("is_new") == 1, bool(by_bus.hot))
+        return cls(_linked(by_bus, arrived), F.col("is_new") == 1, by_bus.hot)
 
     @classmethod
     def in_event_order(cls, fixes: DataFrame) -> "RouteTracks":
@@ -103,7 +103,7 @@ class RouteTracks:
             .scan(next_ms=Following("event_ms"))
             .where(~F.col("event_ms").eqNullSafe(F.col("next_ms")))
         )
-        return cls(_linked(by_bus, fixes), F.lit(True), bool(by_bus.hot))
+        return cls(_linked(by_bus, fixes), F.lit(True), by_bus.hot)
 
     def last_positions(self) -> DataFrame:
         return self.fixes.where(F.isnull("next")).select(*FIX_COLUMNS)

@@ -63,9 +63,10 @@ def _linked_cubes(positions: DataFrame) -> DataFrame:
     Each bus finds the cubes within its reach, and a semi-join stops at the first near member.
     """
     points = positions.drop("bus_id")
+    one_per_cube = first_per_key(points, _CUBE, "lat", "lon")
     in_order = F.col("a.cube_no") < F.col("b.cube_no")
     candidates = near_pairs(
-        points, points.dropDuplicates(_CUBE), _ROUTE_MINUTE, NEAR_M + _CUBE_DIAGONAL_M, in_order
+        points, one_per_cube, _ROUTE_MINUTE, NEAR_M + _CUBE_DIAGONAL_M, in_order
     ).select(*_ROUTE_MINUTE, "a", "b.cube_no")
     members = points.select(F.struct("*").alias("member"))
     is_near_member = [

@@ -97,12 +97,10 @@ def bus_dwells(spark: SparkSession, data_dir: str) -> DataFrame:
         .scan(dwell=RunNumber(is_standing("before.speed_kmh") & follows_closely))
     )
     dwell = ["bus_id", "dwell", "route_id"]
-    fixes, hot = standing.rows.select(*dwell, "event_ms", "lat", "lon"), standing.hot
-    if hot:
-        # Only a hot bus can have a hot dwell, and even then it seldom has.
-        fixes, hot = materialize(fixes), None
+    fixes = standing.rows.select(*dwell, "event_ms", "lat", "lon")
+    known_small = standing.hot.all_fit_in_memory
     dwells = aggregate_with_medians(
-        fixes,
+        fixes if known_small else materialize(fixes),
         dwell,
         medians={"lat": "lat", "lon": "lon"},
         aggregates=[
@@ -110,7 +108,7 @@ def bus_dwells(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("event_ms").alias("end_ms"),
             row_count().alias("fixes"),
         ],
-        hot=hot,
+        known_small=known_small,
     )
     return dwells.where(F.col("end_ms") - F.col("start_ms") >= MIN_DWELL_MS).select(
         "bus_id", "start_ms", "end_ms", "route_id", "fixes", "lat", "lon"

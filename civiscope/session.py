@@ -8,12 +8,17 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch of the incident job alone generates more classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Memory pages are otherwise sized for the whole heap, and small tasks mostly spend time on them.
+LOCAL_SETTINGS = {"spark.driver.memory": "8g", "spark.buffer.pageSize": "2m"}
+
 # A city's streaming state outgrows the executors' heaps, so a cluster keeps it in RocksDB.
 CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,9 +36,8 @@ def build_session(
     """Return a session on the configured cluster, or on this machine if given ``local_cores``."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(
-            map={"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": "8g"}
-        )
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     else:
         builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

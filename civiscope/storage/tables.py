@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiscope.operators.frames import no_rows
@@ -53,6 +54,7 @@ class PartitionedTable:
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a repeat adds nothing."""
         if self.exists():
+            rows = materialize(rows)
             rows = rows.join(self._around(rows), list(key), "left_anti")
         self.append(rows)
 
@@ -90,9 +92,17 @@ class PartitionedTable:
         )
 
     def _around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
+        """The stored rows of the partitions that ``rows`` fall into.
+
+        The partition values, which are no more than the folders, become a filter. A join alone
+        would not stop Spark from scanning the rest of the table.
+        """
         touched = rows.select(*self.partitions).distinct()
-        return self.read().join(touched, list(self.partitions), "left_semi")
+        stored = self.read()
+        values = touched.agg(*map(F.collect_set, self.partitions)).first()
+        for name, wanted in zip(self.partitions, values):
+            stored = stored.where(F.col(name).isin(wanted))
+        return stored.join(touched, list(self.partitions), "left_semi")
 
     def _swap_in(self, staged: str) -> None:
         if not files.exists(self.spark, f"{staged}/_SWAPPED"):

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from civiscope.operators.skew import MIN_HOT_ROWS_SETTING
+from civiscope.operators.skew import IN_MEMORY_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 from civiscope.session import build_session
 from tests import odd_city
 from tests.live import LiveRun
@@ -51,9 +51,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def sliced(spark) -> Iterator[None]:
-    """Treat every key with over an eighth of the rows as hot, even in a tiny table."""
+    """Treat keys with over an eighth of the rows as hot, and groups of over 60 as large."""
     width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "1", width: "12"}):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "1", IN_MEMORY_ROWS_SETTING: "60", width: "12"}):
         yield
 
 

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from dataclasses import replace
 from itertools import combinations
 from operator import itemgetter
 
@@ -19,11 +20,12 @@ from civiscope.operators.scans import (
     Previous,
     RowNumber,
     RunningMax,
+    RunningMin,
     RunningSum,
     RunNumber,
 )
 from civiscope.operators.shortest_paths import shortest_paths
-from civiscope.operators.skew import MIN_HOT_ROWS_SETTING, NO_HOT_KEYS
+from civiscope.operators.skew import MIN_HOT_ROWS_SETTING
 from civiscope.operators.spacing import spaced_rows
 from civiscope.operators.timeline import Timeline
 from civiscope.sources.history import ROUTE_FENCES, SCHEMAS
@@ -50,7 +52,8 @@ def all_scans(line: Timeline):
     value = F.col("value")
     return (
         line.scan(before=Previous(value), after=Following(value), most=RunningMax(value))
-        .scan(known=LastKnown(value), run=RunNumber(value == F.col("before")))
+        .scan(known=LastKnown(value), least=RunningMin(value))
+        .scan(run=RunNumber(value == F.col("before")))
         .where(value.isNotNull())
         .scan(total=RunningSum(value), number=RowNumber(), kept_before=Previous("msg_id"))
         .rows
@@ -62,7 +65,8 @@ def test_slicing_changes_no_window_function(spark, sliced):
     order = ["event_ms", "msg_id"]
     line = Timeline.of(rows, ["key"], order)
     assert len(line.hot.hashes) == 2
-    assert_same_rows(all_scans(line), all_scans(Timeline.of(rows, ["key"], order, NO_HOT_KEYS)))
+    unsliced = Timeline.of(rows, ["key"], order, replace(line.hot, hashes=()))
+    assert_same_rows(all_scans(line), all_scans(unsliced))
 
 
 def test_events_count_only_their_last_arrival(spark, sliced):
