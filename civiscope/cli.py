@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,8 +29,8 @@ from civiscope.streaming import (
     silence,
     ward_energy,
 )
-from civiscope.streaming.monitoring import ProgressLog
-from civiscope.streaming.runner import StreamJob, await_all
+from civiscope.streaming.monitoring import await_all
+from civiscope.streaming.runner import StreamJob
 
 NewCommand = Callable[[str, str, Callable[[SparkSession, Namespace], None]], ArgumentParser]
 
@@ -52,7 +53,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("civiscope").setLevel(logging.INFO)
     try:
         args.action(spark or build_session(f"civiscope {args.command}", args.local), args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         logger.error("%s", error)
         return 1
     return 0
@@ -202,13 +205,8 @@ def _run_live(
         namespace=args.namespace,
         echo=args.echo,
     )
-    progress_log = ProgressLog()
-    spark.streams.addListener(progress_log)
-    try:
-        started = start(spark, job, *(getattr(args, name) for name in parameters))
-        await_all(started if isinstance(started, list) else [started])
-    finally:
-        spark.streams.removeListener(progress_log)
+    started = start(spark, job, *(getattr(args, name) for name in parameters))
+    await_all(started if isinstance(started, list) else [started])
 
 
 def _run_incidents(spark: SparkSession, args: Namespace) -> None:

@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT *, row_number() OVER in_order AS reading_no, count(*) OVER (PARTITION BY meter_id) AS total
+    SELECT *, row_number() OVER in_order AS reading_no,
+           count(*) OVER (PARTITION BY meter_id) AS total
     FROM _counted_meters
     WINDOW in_order AS (PARTITION BY meter_id ORDER BY event_ms)
     QUALIFY ward_id IS DISTINCT FROM lag(ward_id) OVER in_order

@@ -3,6 +3,7 @@ SELECT stream, device_id, count(*) AS messages, count(*) FILTER (NOT is_valid) A
        max(gap) AS longest_gap_ms
 FROM (
     SELECT *, coalesce(device, '') AS device_id,
-           arrived_ms - lag(arrived_ms) OVER (PARTITION BY stream, device_id ORDER BY arrived_ms) AS gap
+           arrived_ms - lag(arrived_ms)
+               OVER (PARTITION BY stream, device_id ORDER BY arrived_ms) AS gap
     FROM _device_messages
 ) GROUP BY ALL

@@ -1,112 +1,89 @@
 """Bus bunching: two buses of a route that stay within 200 metres for five minutes.
 
-A pair's *spell* runs from a close sighting until the two are sighted apart. Only close sightings
-are searched for. Each knows both buses' next fixes, and so whether the pair parts right after it.
-Where those are too far apart in time to compare, the pair is out of sight, and that pair alone is
-watched until it is close again. The work thus follows the close sightings, not all pairs of buses.
+A pair's timer starts when the two are sighted close, restarts with each alert, and is cleared when
+they are sighted apart. Ordinary routes are swept in a single pass. A route that is too busy for one
+task, or has too many buses to compare them all, goes through distributed joins instead.
+
+Either way gives *timer starts*: ``route_id``, ``bus_id``, ``other_bus_id``, ``msg_id``,
+``event_ms`` and ``distance_m``. Alerts have a ``since_ms``, when the expired timer had started.
+``is_ongoing`` marks starts, including the latest, of the pairs that have not parted since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiscope.concurrency import concurrently
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import is_true
-from civiscope.functions.geo import distance_m, place
-from civiscope.operators.frames import join_summary, union_of
-from civiscope.operators.scans import Following, RunningSum
-from civiscope.operators.spacing import spaced_rows
-from civiscope.operators.timeline import Timeline
-from civiscope.plans.incidents.bus_pairs import ROUTE_SIZES, RouteTracks, is_fresh
-from civiscope.rules import BUNCHING_MS, NEAR_M
+from civiscope.operators.frames import union_of
+from civiscope.operators.skew import HotKeys
+from civiscope.plans.incidents import bunching_joins, bunching_sweep
+from civiscope.plans.incidents.bus_pairs import FIX_COLUMNS, rough_bus_count
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
-PAIR_KEY = ["route_id", "bus_a", "bus_b"]
+SWEPT_BUSES_SETTING = "spark.civiscope.maxSweptBuses"
+DEFAULT_SWEPT_BUSES = 150
 
 
-def _close_sightings(tracks: RouteTracks) -> DataFrame:
-    """Close sightings, and whether the pair then ``parts`` or goes ``out_of_sight``."""
-    a_moves_first = F.col("a.until") < F.col("b.until")
-    a_now, b_now = (F.struct(f"{bus}.event_ms", f"{bus}.lat", f"{bus}.lon") for bus in "ab")
-    stay_in_sight = is_fresh("a_then", "b_then")
-    end_up_apart = distance_m(place("a_then"), place("b_then")) >= NEAR_M
-    return (
-        tracks.sightings_within(NEAR_M)
-        .withColumn("a_then", F.when(a_moves_first, F.col("a.next")).otherwise(a_now))
-        .withColumn("b_then", F.when(a_moves_first, b_now).otherwise(F.col("b.next")))
-        .select(
-            "route_id",
-            F.least("a.bus_id", "b.bus_id").alias("bus_a"),
-            F.greatest("a.bus_id", "b.bus_id").alias("bus_b"),
-            "a.seq",
-            "a.msg_id",
-            "a.event_ms",
-            (F.col("a.bus_id") < F.col("b.bus_id")).alias("is_by_a"),
-            "distance_m",
-            is_true(stay_in_sight & end_up_apart).alias("parts"),
-            is_true(~stay_in_sight).alias("out_of_sight"),
-            *(f"b.{size}" for size in ROUTE_SIZES),
+class _LargeRoutes:
+    """The routes that are hot or crowded with buses; false if there are none."""
+
+    def __init__(self, fixes: DataFrame):
+        spark = fixes.sparkSession
+        most_buses = int(spark.conf.get(SWEPT_BUSES_SETTING, str(DEFAULT_SWEPT_BUSES)))
+        fleets = fixes.groupBy("route_id").agg(rough_bus_count().alias("buses"))
+        self._hot, self._crowded = concurrently(
+            spark,
+            lambda: HotKeys.find(fixes, ["route_id"]),
+            lambda: materialize(fleets.where(F.col("buses") > most_buses)),
         )
-    )
+        self._any_crowded = not self._crowded.isEmpty()
 
+    def __bool__(self) -> bool:
+        return bool(self._hot) or self._any_crowded
 
-def _partings_out_of_sight(tracks: RouteTracks, close: Timeline) -> DataFrame:
-    """Any sighting between two consecutive close ones shows the pair apart."""
-    watches = (
-        close.scan(next_close=Following("seq"))
-        .rows.where("out_of_sight")
-        .withColumns({"after": F.col("seq"), "before": F.coalesce("next_close", "end_seq")})
-        .select(*PAIR_KEY, "after", "before", "block_size")
-    )
-    return tracks.sightings_during(watches).select(*PAIR_KEY, "a.seq", F.lit(True).alias("parts"))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary routes, and those of large ones."""
+        large = []
+        if self._hot:
+            large.append(rows.where(self._hot.has_row()))
+            rows = rows.where(~self._hot.has_row())
+        if self._any_crowded:
+            large.append(rows.join(self._crowded, "route_id", "left_semi"))
+            rows = rows.join(self._crowded, "route_id", "left_anti")
+        return rows, union_of(large)
 
 
-def timer_starts(tracks: RouteTracks, running: DataFrame | None = None) -> DataFrame:
-    """The sightings that start a pair's five-minute timer: a spell's first one, and each alert.
+def starts_in_event_order(fixes: DataFrame) -> DataFrame:
+    """The timer starts among valid fixes by their own time, with resends counted once."""
+    fixes = fixes.select(*FIX_COLUMNS)
+    if not (large_routes := _LargeRoutes(fixes)):
+        return bunching_sweep.in_event_order(fixes)
+    ordinary, large = large_routes.split(fixes)
+    return bunching_sweep.in_event_order(ordinary).unionByName(bunching_joins.in_event_order(large))
 
-    ``running`` holds the timers that were already running, as given by :func:`running_timers`.
-    """
-    sightings = _close_sightings(tracks)
-    if running is not None:
-        resumed = {"seq": F.lit(0), "parts": F.lit(False), "out_of_sight": F.lit(True)}
-        sized = join_summary(running, tracks.route_sizes(), ["route_id"])
-        sightings = union_of([sightings, sized.withColumns(resumed)])
-    sightings = materialize(sightings)
-    hot_pairs = tracks.hot_buses.narrowed(sightings, PAIR_KEY)
-    close = Timeline.of(sightings, PAIR_KEY, ["seq"], hot_pairs)
-
-    history = union_of([sightings, _partings_out_of_sight(tracks, close)])
-    history = history.withColumn("backwards", -F.col("seq"))
-    if hot_pairs:
-        history = materialize(history)
-    # Spells are counted from the end, so that the one still under way is number 0.
-    spells = (
-        Timeline.of(history, PAIR_KEY, ["backwards"], hot_pairs)
-        .scan(spell=RunningSum(F.col("parts").cast("int")))
-        .rows.where(F.isnotnull("event_ms"))
-        .drop("backwards", "parts", "out_of_sight", *ROUTE_SIZES)
-    )
-    known_small = hot_pairs.all_fit_in_memory
-    if not known_small:
-        spells = materialize(spells)
-    return spaced_rows(spells, [*PAIR_KEY, "spell"], "seq", BUNCHING_MS, known_small)
+
+def starts_in_arrival_order(fixes: DataFrame, known: DataFrame, running: DataFrame) -> DataFrame:
+    """The timer starts among new fixes, given the ``known`` positions and ``running`` timers."""
+    if not (large_routes := _LargeRoutes(fixes.unionByName(known))):
+        return bunching_sweep.in_arrival_order(fixes, known, running)
+    ordinary, large = zip(*map(large_routes.split, (fixes, known, running)))
+    swept = bunching_sweep.in_arrival_order(*ordinary)
+    return swept.unionByName(bunching_joins.in_arrival_order(*large))
 
 
 def alerting(starts: DataFrame) -> DataFrame:
-    """The timer starts that are alerts. ``since_ms`` is when the expired timer had started."""
-    bus_a, bus_b, is_by_a = F.col("bus_a"), F.col("bus_b"), F.col("is_by_a")
-    return starts.where(F.isnotnull("since_ms")).withColumns(
-        {
-            "bus_id": F.when(is_by_a, bus_a).otherwise(bus_b),
-            "other_bus_id": F.when(is_by_a, bus_b).otherwise(bus_a),
-        }
-    )
+    return starts.where(F.isnotnull("since_ms"))
 
 
 def running_timers(starts: DataFrame) -> DataFrame:
     """The pairs that have not parted, with the ``event_ms`` at which their timer last started."""
-    ongoing = starts.where(F.col("spell") == 0)
-    return ongoing.groupBy(*PAIR_KEY).agg(F.max("event_ms").alias("event_ms"))
+    ids = "bus_id", "other_bus_id"
+    return (
+        starts.where("is_ongoing")
+        .groupBy("route_id", F.least(*ids).alias("bus_a"), F.greatest(*ids).alias("bus_b"))
+        .agg(F.max("event_ms").alias("event_ms"))
+    )
 
 
 def bus_bunching_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +91,6 @@ def bus_bunching_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pair alerts every five minutes for as long as it is not seen apart, even across silences.
     """
-    tracks = RouteTracks.in_event_order(read_valid(spark, data_dir, BUSES))
-    return alerting(timer_starts(tracks)).select(
+    return alerting(starts_in_event_order(read_valid(spark, data_dir, BUSES))).select(
         "route_id", "bus_id", "other_bus_id", "event_ms", "since_ms", "distance_m"
     )

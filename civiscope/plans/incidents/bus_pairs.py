@@ -33,6 +33,11 @@ _BLOCK = ["block", "route_id"]
 _DETAILS = ["bus_id", "msg_id", "event_ms", "lat", "lon", "seq", "until", "next", *ROUTE_SIZES]
 
 
+def rough_bus_count() -> Column:
+    """Aggregate: the buses to within about a fifth. It sizes the work and affects no result."""
+    return F.approx_count_distinct("bus_id", 0.2)
+
+
 def is_fresh(first: str, second: str) -> Column:
     """Whether the fixes in two struct columns are close enough in time to be compared."""
     return F.abs(F.col(f"{first}.event_ms") - F.col(f"{second}.event_ms")) <= STALE_POSITION_MS
@@ -60,9 +65,8 @@ def _numbered_by_route(fixes: DataFrame, order: Sequence[str]) -> Timeline:
 
 
 def _linked(by_bus: Timeline, fixes: DataFrame) -> DataFrame:
-    # Any block size gives the same sightings, so a rough count of the buses will do.
     sizes = fixes.groupBy("route_id").agg(
-        (F.approx_count_distinct("bus_id", 0.2) * _BLOCK_FIXES_PER_BUS + 1).alias("block_size"),
+        (rough_bus_count() * _BLOCK_FIXES_PER_BUS + 1).alias("block_size"),
         (row_count() + 1).alias("end_seq"),
     )
     linked = by_bus.scan(until=Following("seq"), next=Following(F.struct("event_ms", "lat", "lon")))
@@ -105,9 +109,6 @@ class RouteTracks:
         )
         return cls(_linked(by_bus, fixes), F.lit(True), by_bus.hot)
 
-    def last_positions(self) -> DataFrame:
-        return self.fixes.where(F.isnull("next")).select(*FIX_COLUMNS)
-
     def route_sizes(self) -> DataFrame:
         return self.fixes.where(F.isnull("next")).select("route_id", *ROUTE_SIZES).distinct()
 

@@ -7,7 +7,6 @@ from civiscope.feeds import AIR, BUSES, TRAFFIC
 from civiscope.functions.columns import row_count
 from civiscope.functions.times import hour_of_day, utc_date, utc_month
 from civiscope.plans.incidents import air_emergency, alerts, bunching, gridlock
-from civiscope.plans.incidents.bus_pairs import RouteTracks
 from civiscope.sources.history import read_valid
 from civiscope.storage.tables import save_report
 from civiscope.storage.workspace import materialize
@@ -63,10 +62,11 @@ def route_bunching_report(spark: SparkSession, data_dir: str) -> DataFrame:
     service = fixes.groupBy("route_id", day).agg(
         F.count_distinct("bus_id", hour_of_day("event_ms")).alias("bus_hours")
     )
+    pair = F.sort_array(F.array("bus_id", "other_bus_id"))
     bunched = (
-        bunching.alerting(bunching.timer_starts(RouteTracks.in_event_order(fixes)))
+        bunching.alerting(bunching.starts_in_event_order(fixes))
         .groupBy("route_id", day)
-        .agg(row_count().alias("alerts"), F.count_distinct("bus_a", "bus_b").alias("pairs"))
+        .agg(row_count().alias("alerts"), F.count_distinct(pair).alias("pairs"))
     )
     return (
         service.join(bunched, ["route_id", "service_date"], "left")

@@ -12,7 +12,8 @@ WITH originals AS (
 ), repaired AS (
     SELECT *, if(source_topic = 'air_quality' AND (m ->> 'aqi') IS NULL
                  AND numbers['pm25'] + numbers['pm10'] + numbers['no2'] IS NOT NULL,
-                 trunc(greatest(numbers['pm25'] * 2.1, numbers['pm10'] * 1.2, numbers['no2'] * 1.5)),
+                 trunc(greatest(numbers['pm25'] * 2.1, numbers['pm10'] * 1.2,
+                                numbers['no2'] * 1.5)),
                  NULL)::BIGINT AS repaired_aqi
     FROM typed
 )
@@ -27,7 +28,8 @@ SELECT msg_id, source_topic,
                     AND numbers['voltage'] BETWEEN 180 AND 260
                     AND numbers['power_factor'] BETWEEN 0 AND 1
                 WHEN 'air_quality' THEN (m ->> 'sensor_id') <> '' AND (m ->> 'zone') <> ''
-                    AND coalesce(repaired_aqi, trunc(try_cast(m ->> 'aqi' AS DOUBLE))) BETWEEN 0 AND 500
+                    AND coalesce(repaired_aqi, trunc(try_cast(m ->> 'aqi' AS DOUBLE)))
+                        BETWEEN 0 AND 500
                 ELSE (m ->> 'junction_id') <> '' AND (m ->> 'zone') <> ''
                     AND try_cast(m ->> 'avg_wait_sec' AS DOUBLE) >= 0
             END THEN 'REPLAYED' ELSE 'REJECTED' END AS status,

@@ -11,8 +11,10 @@ SELECT msg_id, topic, doc IS NOT NULL AS decoded, strings[device] AS device_id,
        if(topic = 'air_quality', numbers['pm10'], NULL) AS pm10,
        if(topic = 'air_quality', numbers['no2'], NULL) AS no2,
        if(topic = 'air_quality', try_cast(integers['aqi'] AS INT), NULL) AS aqi,
-       if(topic = 'traffic_signals', try_cast(integers['vehicle_count'] AS INT), NULL) AS vehicle_count,
-       if(topic = 'traffic_signals', try_cast(integers['avg_wait_sec'] AS INT), NULL) AS avg_wait_sec,
+       if(topic = 'traffic_signals', try_cast(integers['vehicle_count'] AS INT), NULL)
+           AS vehicle_count,
+       if(topic = 'traffic_signals', try_cast(integers['avg_wait_sec'] AS INT), NULL)
+           AS avg_wait_sec,
        if(topic = 'traffic_signals', strings['signal_phase'], NULL) AS signal_phase
 FROM _parsed_messages
 JOIN (VALUES ('bus_gps', 'bus_id', 'route_id'), ('smart_meters', 'meter_id', 'ward_id'),

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, count(msg_key) OVER (PARTITION BY topic, log_partition, msg_key) AS key_messages,
-           log_offset - lag(log_offset) OVER (PARTITION BY topic, log_partition ORDER BY log_offset) AS step
+           log_offset - lag(log_offset)
+               OVER (PARTITION BY topic, log_partition ORDER BY log_offset) AS step
     FROM raw_messages
 )
 SELECT topic, log_partition, count(*) AS messages, min(log_offset) AS first_offset,

@@ -1,5 +1,6 @@
 WITH objects AS (
-    SELECT *, count(*) OVER (PARTITION BY topic) AS total FROM _parsed_messages WHERE doc IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY topic) AS total
+    FROM _parsed_messages WHERE doc IS NOT NULL
 )
 SELECT topic, field.name AS field_name,
        CASE WHEN field.kind = 'VARCHAR' THEN 'string'

@@ -2,7 +2,8 @@
 WITH edges AS (
     SELECT fence_id, route_id, fence_kind, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b
     FROM route_fences
-    WHERE len(ring) >= 3 AND len(ring) = len([p FOR p IN ring IF isfinite(p.lat) AND isfinite(p.lon)])
+    WHERE len(ring) >= 3
+      AND len(ring) = len([p FOR p IN ring IF isfinite(p.lat) AND isfinite(p.lon)])
 )
 SELECT msg_id, fence_kind,
        count(*) FILTER ((a.lat > lat) <> (b.lat > lat)

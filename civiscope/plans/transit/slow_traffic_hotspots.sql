@@ -3,7 +3,8 @@ WITH RECURSIVE slow AS MATERIALIZED (
     FROM _valid_fixes GROUP BY ALL HAVING count(*) >= 3 AND avg(if(speed_kmh < 20, 1, 0)) > 0.5
 ), links AS MATERIALIZED (
     SELECT a.cell, b.cell AS other
-    FROM slow AS a JOIN slow AS b ON abs(a.cell[1] - b.cell[1]) <= 1 AND abs(a.cell[2] - b.cell[2]) <= 1
+    FROM slow AS a
+    JOIN slow AS b ON abs(a.cell[1] - b.cell[1]) <= 1 AND abs(a.cell[2] - b.cell[2]) <= 1
 ), reach AS (
     SELECT * FROM links
     UNION

@@ -2,7 +2,8 @@
 WITH identified AS (
     SELECT * FROM _parsed_messages
     LEFT JOIN (VALUES ('bus_gps', 'bus_id', 'route_id'), ('smart_meters', 'meter_id', 'ward_id'),
-                      ('air_quality', 'sensor_id', 'zone'), ('traffic_signals', 'junction_id', 'zone')
+                      ('air_quality', 'sensor_id', 'zone'),
+                      ('traffic_signals', 'junction_id', 'zone')
               ) AS feeds(topic, device, area) USING (topic)
 ), checked AS (
     SELECT *, CASE WHEN device IS NULL THEN NULL WHEN doc IS NULL THEN 'Malformed JSON'
@@ -22,7 +23,8 @@ WITH identified AS (
         if(topic <> 'smart_meters' OR numbers['voltage'] BETWEEN 180 AND 260, NULL,
            'Voltage ' || coalesce(texts['voltage'], 'None') || ' is out of bounds [180, 260]'),
         if(topic <> 'smart_meters' OR numbers['power_factor'] BETWEEN 0 AND 1, NULL,
-           'Power factor ' || coalesce(texts['power_factor'], 'None') || ' is out of bounds [0, 1]'),
+           'Power factor ' || coalesce(texts['power_factor'], 'None')
+               || ' is out of bounds [0, 1]'),
         CASE WHEN topic <> 'air_quality' OR trunc(maybe_quoted['aqi']) BETWEEN 0 AND 500 THEN NULL
              WHEN texts['aqi'] IS NULL THEN 'AQI reading is null/missing due to sensor timeout'
              ELSE 'AQI reading ' || texts['aqi'] || ' is out of range [0, 500]' END,

@@ -16,7 +16,8 @@ from civiscope.sources import log
 from civiscope.sources.history import MESSAGE_LOG
 from civiscope.storage.topics import TopicFolders
 from civiscope.storage.workspace import materialize
-from civiscope.streaming.runner import Batch, StreamJob, addressed, await_all, start
+from civiscope.streaming.monitoring import await_all
+from civiscope.streaming.runner import Batch, StreamJob, addressed, start
 from civiscope.streaming.state import StateTable
 
 TOPIC = "consumer_progress"

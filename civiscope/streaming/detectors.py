@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from civiscope.concurrency import concurrently
 from civiscope.feeds import AIR, BUSES, TRAFFIC, Feed
 from civiscope.operators.frames import union_of
+from civiscope.operators.ranking import first_per_key
 from civiscope.operators.scans import Following
 from civiscope.plans.incidents import air_emergency, alerts, bunching, gridlock
 from civiscope.plans.incidents.air_emergency import BREACH_COLUMNS, BREACH_KEY
-from civiscope.plans.incidents.bus_pairs import FIX_COLUMNS, RouteTracks
+from civiscope.plans.incidents.bus_pairs import FIX_COLUMNS
 from civiscope.rules import EMERGENCY_DEADLINE_MS, GRIDLOCK_CYCLES, LONG_WAIT_SEC
 from civiscope.storage.workspace import materialize
 from civiscope.streaming.runner import StreamJob
@@ -136,11 +137,21 @@ class BunchingDetector:
         self._timers = StateTable(spark, f"{job.restart}/bunching_timers", timer)
 
     def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        tracks = RouteTracks.in_arrival_order(rows, known=self._positions.before(batch_no))
-        starts = materialize(bunching.timer_starts(tracks, self._timers.before(batch_no)))
-        concurrently(
+        known = self._positions.before(batch_no)
+        starts, _ = concurrently(
             rows.sparkSession,
-            lambda: self._positions.save(tracks.last_positions(), batch_no),
-            lambda: self._timers.save(bunching.running_timers(starts), batch_no),
+            lambda: self._run_timers(rows, known, batch_no),
+            lambda: self._move_buses(rows, known, batch_no),
         )
         return alerts.bunching_alerts(bunching.alerting(starts))
+
+    def _run_timers(self, fixes: DataFrame, known: DataFrame, batch_no: int) -> DataFrame:
+        running = self._timers.before(batch_no)
+        starts = materialize(bunching.starts_in_arrival_order(fixes, known, running))
+        self._timers.save(bunching.running_timers(starts), batch_no)
+        return starts
+
+    def _move_buses(self, fixes: DataFrame, known: DataFrame, batch_no: int) -> None:
+        both = union_of([fixes.withColumn("is_new", F.lit(True)), known])
+        latest = first_per_key(both, ["bus_id", "route_id"], F.desc("is_new"), F.desc("msg_id"))
+        self._positions.save(latest.drop("is_new"), batch_no)

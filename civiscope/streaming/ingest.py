@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiscope.feeds import AIR, BUSES, FEEDS, METERS, TRAFFIC, Feed
+from civiscope.feeds import AIR, BUSES, DEAD_LETTER_TOPIC, FEEDS, METERS, TRAFFIC, Feed
 from civiscope.operators.validation import route_messages
 from civiscope.sources.history import MESSAGE_LOG
 from civiscope.storage.topics import TopicFolders
@@ -16,8 +16,15 @@ _ROUTED_SCHEMA = (
 
 
 def start_ingest(spark: SparkSession, job: StreamJob, *feeds: Feed) -> StreamingQuery:
-    """Publish each message of the given feeds, or of every topic, to its topic or to ``dlq``."""
-    return start_publishing(route_messages(follow_topics(spark, job, *feeds), feeds or FEEDS), job)
+    """Publish each message of the given feeds, or of every topic, to its topic or to ``dlq``.
+
+    The topics are created at once, so that their readers can start before the first message.
+    """
+    checked = feeds or FEEDS
+    routed = route_messages(follow_topics(spark, job, *feeds), checked)
+    for topic in [*(feed.topic for feed in checked), DEAD_LETTER_TOPIC]:
+        TopicFolders(spark, job.output).create(topic)
+    return start_publishing(routed, job)
 
 
 def read_routing(spark: SparkSession, output: str) -> DataFrame:

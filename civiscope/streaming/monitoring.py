@@ -1,36 +1,55 @@
-"""One log line per micro-batch, so that an operator can see a live job keeping up."""
+"""Watch running queries, with one log line per micro-batch for the operator."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-    StreamingQueryListener,
-)
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+_POLL_SEC = 0.5
 
 logger = logging.getLogger(__name__)
 
 
-class ProgressLog(StreamingQueryListener):
-    """Logs each batch's duration and state, and warns when a watermark has dropped data."""
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        logger.info("%s has started", event.name)
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        progress = event.progress
-        logger.info(
-            "%s: batch %d took %d ms and leaves %d rows in Spark's state store",
-            progress.name,
-            progress.batchId,
-            progress.batchDuration,
-            sum(state.numRowsTotal for state in progress.stateOperators),
-        )
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            watermark = progress.eventTime.get("watermark")
-            logger.warning("%s dropped readings that lie behind %s", progress.name, watermark)
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        if event.exception:
-            logger.error("Query %s failed: %s", event.id, event.exception)
+def _log_batch(progress: StreamingQueryProgress) -> None:
+    logger.info(
+        "%s: batch %d took %d ms and leaves %d rows in Spark's state store",
+        progress.name,
+        progress.batchId,
+        progress.batchDuration,
+        sum(state.numRowsTotal for state in progress.stateOperators),
+    )
+    if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        watermark = progress.eventTime["watermark"]
+        logger.warning("%s dropped readings that lie behind %s", progress.name, watermark)
+
+
+class _Watched:
+    def __init__(self, query: StreamingQuery):
+        self.query = query
+        self._logged_until = -1
+
+    def is_running(self) -> bool:
+        """Wait a moment, log the batches that have finished, and raise the query's error if any."""
+        has_ended = self.query.awaitTermination(_POLL_SEC)
+        latest = self.query.lastProgress
+        if has_ended or (latest and self._is_new(latest)):
+            for progress in filter(self._is_new, self.query.recentProgress):
+                _log_batch(progress)
+                self._logged_until = progress.batchId
+        return not has_ended
+
+    def _is_new(self, progress: StreamingQueryProgress) -> bool:
+        """An idle query also reports progress, under the number of a batch that has not run."""
+        return progress.batchId > self._logged_until and "addBatch" in progress.durationMs
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries end. If one fails, the others are stopped and its error is raised."""
+    running = list(map(_Watched, queries))
+    try:
+        while running:
+            running = [watched for watched in running if watched.is_running()]
+    finally:
+        for watched in running:
+            watched.query.stop()

@@ -11,21 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiscope.feeds import AIR, BUSES, FEEDS, METERS, TRAFFIC, Feed
+from civiscope.feeds import AIR, BUSES, METERS, TRAFFIC, Feed
 from civiscope.functions.columns import row_count
 from civiscope.sources.history import MESSAGE_LOG, ROUTE_SCHEDULE, ZONE_PROFILE, table_path
 from civiscope.storage.topics import TopicFolders
 from civiscope.streaming.health_advisories import start_advisories
 from civiscope.streaming.incidents import start_incidents
 from civiscope.streaming.ingest import start_ingest
+from civiscope.streaming.monitoring import await_all
 from civiscope.streaming.positions import start_enrichment
-from civiscope.streaming.runner import StreamJob, await_all
+from civiscope.streaming.runner import StreamJob
 from civiscope.streaming.ward_energy import start_ward_energy
 
 
 def _start_gate(spark: SparkSession, job: StreamJob) -> StreamingQuery:
-    for feed in FEEDS:
-        TopicFolders(spark, job.output).create(feed.topic)
     return start_ingest(spark, replace(job, restart=f"{job.restart}/ingest"))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from civiscope.operators.skew import IN_MEMORY_ROWS_SETTING, MIN_HOT_ROWS_SETTING
+from civiscope.plans.incidents.bunching import SWEPT_BUSES_SETTING
 from civiscope.session import build_session
 from tests import odd_city
 from tests.live import LiveRun
@@ -66,6 +67,19 @@ def data_dir(request) -> str:
     return request.getfixturevalue("odd_dir")
 
 
+@pytest.fixture
+def tiny_arrow_batches(spark) -> Iterator[None]:
+    """Make code that runs on Arrow batches carry its state from one to the next."""
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield
+
+
+@pytest.fixture(params=["1000", "0"], ids=["swept", "joined"])
+def each_bunching_method(request, spark, tiny_arrow_batches) -> Iterator[None]:
+    with settings(spark, {SWEPT_BUSES_SETTING: request.param}):
+        yield
+
+
 @pytest.fixture
 def live(spark, tmp_path) -> Callable[..., LiveRun]:
     return partial(LiveRun, spark, tmp_path)

@@ -93,6 +93,20 @@ def test_missing_schedule_is_an_error_status(command, log, tmp_path, caplog):
     assert "route schedule is missing" in caplog.text
 
 
+def test_missing_input_is_an_error_status(command, tmp_path, caplog):
+    assert command("run", "bus_runs", data=tmp_path) == 1
+    assert "Path does not exist" in caplog.text
+
+
+def test_progress_and_dropped_readings_are_logged(command, live, caplog):
+    run = live(start=None)
+    for at_ms in (2 * HOUR, 0):
+        run.append([message(METERS, meter(at_ms, 1.0))])
+        command("ward-energy", input=run.job.source, output=run.output, restart=run.job.restart)
+    assert caplog.text.count("batch 0 took") == 1
+    assert "dropped readings that lie behind 2025-05-01T01:15" in caplog.text
+
+
 @pytest.mark.parametrize("options", [{}, {"duration": 1}], ids=["caught up", "for a duration"])
 def test_dead_letter_report(command, tmp_path, caplog, options):
     reasons = ["Speed 150", "Voltage 300", "Voltage 10"]

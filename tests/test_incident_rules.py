@@ -1,6 +1,9 @@
 """The detectors at the very edges of their thresholds."""
 
+import random
+
 from civiscope.catalog import JOBS
+from tests import brute_force
 from tests.support import HOUR, MAY_1, MINUTE, SECOND, air, column, fix, signal, write_tables
 
 
@@ -24,7 +27,7 @@ def test_close_breaches_fold_into_the_latest(spark, tmp_path):
     ]
 
 
-def test_bunching_timer(spark, tmp_path):
+def test_bunching_timer(spark, tmp_path, each_bunching_method):
     together = [("A", 0, 0), ("B", 0, 199)]
     later = [("A", 2 * HOUR, 0), ("B", 2 * HOUR, 10)]
     routes = {
@@ -41,3 +44,19 @@ def test_bunching_timer(spark, tmp_path):
         ("steady", "A", MAY_1, MAY_1 + 5 * MINUTE),
         ("steady", "A", MAY_1 + 5 * MINUTE, MAY_1 + 10 * MINUTE),
     ]
+
+
+def test_bunching_on_erratic_clocks_and_positions(spark, tmp_path, each_bunching_method):
+    draw = random.Random(1)
+    fixes = []
+    for route in range(40):
+        at_ms = 0
+        for _ in range(60):
+            at_ms += draw.choice([0, 0, 1, 1, 2, 3, 7, 11]) * MINUTE
+            skew_ms = draw.choice([0] * 8 + [-30, -10, 10, 11]) * MINUTE
+            bus, north_m = draw.randrange(2 + route % 5), draw.choice([0, 90, 199, 260, 9_000])
+            fixes.append(fix(f"B-{bus}", at_ms + skew_ms, north_m, route_id=f"R-{route}"))
+    data_dir = write_tables(tmp_path, bus_gps=fixes)
+    expected = column(brute_force.bunching_alerts(data_dir), "msg_id", "message")
+    assert len(expected) > 100
+    assert column(JOBS["bus_bunching_stream"](spark, data_dir), "msg_id", "message") == expected

@@ -107,7 +107,7 @@ def test_travel_times(spark, data_dir):
     assert_same_rows(JOBS["network_travel_times"](spark, data_dir), expected)
 
 
-def test_thinning_keeps_the_shape_with_few_fixes(spark, data_dir):
+def test_thinning_keeps_the_shape_with_few_fixes(spark, data_dir, tiny_arrow_batches):
     fixes = brute_force.valid_fixes(data_dir)
     thinned = records(JOBS["bus_track_thinning"](spark, data_dir))
     kept = {row["msg_id"] for row in thinned}

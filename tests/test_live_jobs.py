@@ -192,7 +192,7 @@ def test_emergency_fires_by_another_sensors_clock_and_only_once(live, lateness_m
     assert stamps() == [60, 150]
 
 
-def test_bunching_across_restarts(spark, live, odd_dir):
+def test_bunching_across_restarts(spark, live, odd_dir, each_bunching_method):
     run = detector(live, "bunching")
     deliver_in_three(run, odd_dir, BUSES.table)
     alerts = incidents.read_incidents(spark, run.output)

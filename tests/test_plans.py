@@ -38,6 +38,13 @@ def test_per_device_jobs_shuffle_once(spark, small_dir, plan_of, job):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("job", ["bus_bunching_replay", "bus_track_thinning"])
+def test_arrow_jobs_shuffle_once_and_hold_no_whole_group(spark, small_dir, plan_of, job):
+    plan = plan_of(JOBS[job](spark, small_dir))
+    assert (plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1)
+    assert "FlatMapGroups" not in plan
+
+
 def test_filters_on_decoded_fields_do_not_parse_again(spark, small_dir, plan_of):
     fixes = decode(parse_feeds(read_table(spark, small_dir, MESSAGE_LOG), [BUSES]), BUSES)
     filtered = plan_of(fixes.where(BUSES.is_valid()))
