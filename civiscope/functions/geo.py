@@ -10,6 +10,7 @@ from civiscope.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_M = 6_371_000
 METRES_PER_DEGREE = 111_195
+CELLS_PER_TILE = 256
 
 
 class Place(NamedTuple):
@@ -55,9 +56,9 @@ def cube_number(x: ColumnOrName, y: ColumnOrName, z: ColumnOrName) -> Column:
     return F.shiftleft(x, 42) + F.shiftleft(y, 21) + as_column(z)
 
 
-def grid_cell(cells_per_degree: int) -> dict[str, Column]:
-    """``cell_y`` and ``cell_x`` of the row's position on a map grid."""
-    row, column = (F.floor(degrees * cells_per_degree).cast("int") for degrees in place())
+def grid_cell(cells_per_degree: int, struct: str | None = None) -> dict[str, Column]:
+    """``cell_y`` and ``cell_x`` of a :func:`place` on a map grid."""
+    row, column = (F.floor(degrees * cells_per_degree).cast("int") for degrees in place(struct))
     return {"cell_y": row, "cell_x": column}
 
 
@@ -79,3 +80,15 @@ def cell_row(number: ColumnOrName) -> Column:
 def cell_column(number: ColumnOrName) -> Column:
     """The ``cell_x`` within a :func:`cell_number`."""
     return (F.pmod(number, F.lit(2**32)) - 2**31).cast("int")
+
+
+def cell_tile(number: ColumnOrName, centre: ColumnOrName) -> Column:
+    """One number per square tile of cells, with cell ``centre`` in the middle of its tile.
+
+    Both cells are given by their :func:`cell_number`.
+    """
+    row, column = (
+        F.floor((axis(number) - axis(centre)) / CELLS_PER_TILE + 0.5)
+        for axis in (cell_row, cell_column)
+    )
+    return cell_number(row, column)

@@ -26,34 +26,23 @@ def parse_payloads(messages: DataFrame, body_type: str) -> DataFrame:
     return with_columns_once(messages, {"body": json_values.parse("payload", body_type)})
 
 
-def parse_feeds(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Parse messages once with the declared fields of all the feeds, for :func:`typed_columns`."""
-    fields = {
-        field: "VARIANT" if sql_type == "STRING" else sql_type
-        for feed in feeds
-        for field, sql_type in feed.fields.values()
-    }
-    return parse_payloads(messages, object_type(fields))
-
-
-def typed_columns(feed: Feed) -> dict[str, Column]:
-    """The columns of the feed's history table. A field of the wrong JSON type is null.
+def decode(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add the columns of the feeds' history tables, and whether the payload ``decoded`` at all.
 
-    A clock value that no timestamp can hold counts as missing, so it cannot stop a live job.
+    A field of the wrong JSON type is null. So is a clock value that no timestamp can hold, which
+    could otherwise stop a live job.
     """
-    readers = {"STRING": json_values.string, "DOUBLE": finite}
+    fields = {column: declared for feed in feeds for column, declared in feed.fields.items()}
+    # Text is parsed as VARIANT, because STRING would also take numbers and objects.
+    parsed_as = {name: "VARIANT" if kind == "STRING" else kind for name, kind in fields.values()}
+    readers = {"STRING": json_values.string, "DOUBLE": finite, "INT": as_column}
     columns = {
-        column: readers.get(sql_type, as_column)(F.col(f"body.{field}"))
-        for column, (field, sql_type) in feed.fields.items()
+        column: readers[kind](F.col(f"body.{name}"))
+        for column, (name, kind) in fields.items()
+        if column != "event_ms"
     }
-    return columns | {"event_ms": clock_value(columns["event_ms"])}
-
-
-def decode(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's JSON objects among the output of :func:`parse_feeds`, as rows of its history."""
-    objects = parsed.where((F.col("topic") == feed.topic) & F.isnotnull("body"))
-    typed = with_columns_once(objects, typed_columns(feed))
-    return typed.select("msg_id", "arrived_at", *feed.fields)
+    columns |= {"event_ms": clock_value("body.timestamp"), "decoded": F.isnotnull("body")}
+    return with_columns_once(parse_payloads(messages, object_type(parsed_as)), columns).drop("body")
 
 
 def encoded(feed: Feed) -> Column:

@@ -1,4 +1,4 @@
-"""Single-source shortest paths on a graph that is divided into bounded tiles.
+"""Shortest paths from given origins, on graphs that are divided into bounded tiles.
 
 Each pass settles whole tiles in parallel and hands improved costs across their borders, so the
 number of Spark jobs follows the tiles on a path and not its links.
@@ -6,9 +6,9 @@ number of Spark jobs follows the tiles on a path and not its links.
 
 import heapq
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,44 +17,49 @@ from civiscope.storage.workspace import materialize
 
 ship_with_tasks(__name__)
 
+_LINK = ["source", "node", "cost"]
+
 
 def shortest_paths(
-    links: DataFrame, origins: DataFrame, tile_of: Callable[[str], Column]
+    links: DataFrame, origins: DataFrame, tile_of: Callable[[str], Column], keys: Sequence[str] = ()
 ) -> DataFrame:
     """The least total ``cost`` of reaching each ``node`` from any node in ``origins``.
 
-    ``links`` has BIGINT ``source``, ``node`` and a non-negative ``cost``. ``tile_of`` gives the
-    tile of a node column; a tile's links must fit in one task. Unreachable nodes are left out.
+    ``links`` has BIGINT ``source``, ``node`` and a non-negative ``cost``; each value of ``keys``
+    is a separate graph. ``tile_of`` gives the tile of a node column, and a tile's links must fit
+    in one task. Unreachable nodes are left out.
     """
+    tile, node = [*keys, "tile"], [*keys, "node"]
     tiled = materialize(
-        links.where(F.col("source") != F.col("node")).select(
-            tile_of("source").alias("tile"), "source", "node", "cost"
-        )
+        links.where(F.col("source") != F.col("node"))
+        .withColumn("tile", tile_of("source"))
+        .select(*tile, *_LINK)
     )
     home, at_no_cost = tile_of("node"), F.lit(0).cast("bigint").alias("cost")
-    best = materialize(origins.select("node", at_no_cost, F.lit(True).alias("unexplored")))
+    best = materialize(origins.select(*node, at_no_cost, F.lit(True).alias("unexplored")))
     while not (frontier := best.where("unexplored")).isEmpty():
-        entries = frontier.select(home.alias("tile"), F.col("node").alias("source"), "node", "cost")
+        entries = frontier.withColumns({"tile": home, "source": F.col("node")}).drop("unexplored")
         reached = (
-            entries.unionByName(tiled.join(entries.select("tile"), "tile", "left_semi"))
-            .groupBy("tile")
-            .applyInPandas(_settle_tile, tiled.drop("source").schema)
-            .select("node", "cost", (home != F.col("tile")).alias("unexplored"))
+            tiled.join(entries.select(*tile), tile, "left_semi")
+            .unionByName(entries)
+            .groupBy(*tile)
+            .applyInArrow(_settle_tile, tiled.drop("source").schema)
+            .select(*node, "cost", (home != F.col("tile")).alias("unexplored"))
         )
         best = materialize(
             best.withColumn("unexplored", F.lit(False))
             .unionByName(reached)
-            .groupBy("node")
+            .groupBy(*node)
             .agg(F.min(F.struct("cost", "unexplored")).alias("cheapest"))
-            .select("node", "cheapest.*")
+            .select(*node, "cheapest.*")
         )
-    return best.select("node", "cost")
+    return best.drop("unexplored")
 
 
-def _settle_tile(rows: pd.DataFrame) -> pd.DataFrame:
+def _settle_tile(rows: pa.Table) -> pa.Table:
     """Dijkstra's search over one tile. A row from a node to itself enters the tile at its cost."""
     queue, leaving = [], defaultdict(list)
-    for source, node, cost in rows[["source", "node", "cost"]].itertuples(index=False):
+    for source, node, cost in zip(*(rows[name].to_pylist() for name in _LINK)):
         if source == node:
             heapq.heappush(queue, (cost, node))
         else:
@@ -66,5 +71,5 @@ def _settle_tile(rows: pd.DataFrame) -> pd.DataFrame:
             settled[node] = total
             for cost, neighbour in leaving[node]:
                 heapq.heappush(queue, (total + cost, neighbour))
-    tile = rows["tile"].iat[0]
-    return pd.DataFrame({"tile": tile, "node": settled.keys(), "cost": settled.values()})
+    tile = {name: pa.repeat(rows[name][0], len(settled)) for name in rows.drop(_LINK).column_names}
+    return pa.table({**tile, "node": list(settled), "cost": list(settled.values())})

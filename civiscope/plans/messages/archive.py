@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.feeds import FEEDS, TRAFFIC
-from civiscope.functions.times import arrival_date, instant
-from civiscope.operators.decoding import by_topic, encoded, parse_feeds, typed_columns
+from civiscope.functions.times import arrival_date
+from civiscope.operators.decoding import by_topic, decode, encoded
 from civiscope.operators.scans import RowNumber
 from civiscope.operators.timeline import Timeline
 from civiscope.sources.history import read_for_parsing, read_valid
@@ -19,21 +19,20 @@ REPLAY_FOLDER = "traffic_replay"
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One wide typed row per message of the four feeds. Undecodable ones keep ``raw_payload``."""
     topic = F.col("topic")
-    columns = {feed.topic: typed_columns(feed) for feed in FEEDS}
     measures = [
-        F.when(topic == feed.topic, columns[feed.topic][name]).alias(name)
+        F.when(topic == feed.topic, F.col(name)).alias(name)
         for feed in FEEDS
         for name in feed.measures
     ]
-    return parse_feeds(messages.where(topic.isin(*columns)), FEEDS).select(
+    return decode(messages.where(topic.isin([feed.topic for feed in FEEDS])), FEEDS).select(
         "msg_id",
         topic,
-        F.isnotnull("body").alias("decoded"),
-        by_topic("topic", FEEDS, lambda feed: columns[feed.topic][feed.device]).alias("device_id"),
-        by_topic("topic", FEEDS, lambda feed: columns[feed.topic][feed.area]).alias("area_id"),
-        instant("body.timestamp").alias("event_time"),
+        "decoded",
+        by_topic("topic", FEEDS, lambda feed: F.col(feed.device)).alias("device_id"),
+        by_topic("topic", FEEDS, lambda feed: F.col(feed.area)).alias("area_id"),
+        F.timestamp_millis("event_ms").alias("event_time"),
         *measures,
-        F.when(F.isnull("body"), F.col("payload")).alias("raw_payload"),
+        F.when(~F.col("decoded"), F.col("payload")).alias("raw_payload"),
         arrival_date(),
     )
 

@@ -1,11 +1,20 @@
 """The city as buses experience it, on map grids: speeds, slow areas and travel times."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
 from civiscope.functions.columns import quotient, row_count, share_of
-from civiscope.functions.geo import cell_column, cell_number, cell_offset, cell_row, grid_cell
+from civiscope.functions.geo import (
+    cell_column,
+    cell_number,
+    cell_offset,
+    cell_row,
+    cell_tile,
+    grid_cell,
+)
 from civiscope.functions.times import MINUTE_MS, hour_of_day
 from civiscope.operators.components import connected_components
 from civiscope.operators.frames import join_summary
@@ -28,8 +37,6 @@ MAX_CROSSING_MS = 15 * MINUTE_MS
 
 # Half of a cell's eight neighbours. The others are the same steps taken backwards.
 _STEPS_AHEAD = [cell_offset(0, 1), cell_offset(1, -1), cell_offset(1, 0), cell_offset(1, 1)]
-# Tiles of 128 by 128 cells, so a tile holds at most 131,072 links.
-_TILE_BITS = 7
 
 
 def _fixes_on_grid(spark: SparkSession, data_dir: str, cells_per_degree: int) -> DataFrame:
@@ -93,11 +100,6 @@ def slow_traffic_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_summary(cells, hotspots, ["hotspot"]).drop("hotspot")
 
 
-def _tile(node: str) -> Column:
-    row, column = cell_row(node), cell_column(node)
-    return cell_number(F.shiftright(row, _TILE_BITS), F.shiftright(column, _TILE_BITS))
-
-
 def network_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the fastest bus travel time from the busiest cell to every cell of about a kilometre.
 
@@ -119,7 +121,9 @@ def network_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cells = materialize(fixes.groupBy("node").count())
     busiest = cells.orderBy(F.desc("count"), "node").limit(1)
-    return cells.join(shortest_paths(links, busiest, _tile), "node", "left").select(
+    centre = F.lit(next((cell.node for cell in busiest.collect()), 0)).cast("bigint")
+    times = shortest_paths(links, busiest, partial(cell_tile, centre=centre))
+    return cells.join(times, "node", "left").select(
         cell_row(node).alias("cell_y"),
         cell_column(node).alias("cell_x"),
         F.col("cost").alias("travel_ms"),

@@ -1,106 +1,151 @@
 """Infer each route's path and stops from where its buses drive and stand.
 
-Buses lay over at the ends of a route, so the place with the most standing time is taken as its
-origin. The distance that buses drive from there to first reach a map cell orders the cells, and
-the well-used cells of each stretch give the path.
+The fixes are reduced at once to moves between map cells, so all later work is bounded by the
+routes' extent. Buses lay over at the ends of a route, which makes the place with the most standing
+its origin. The shortest distance from there over observed moves orders the cells, and the busiest
+cell of each stretch gives the path.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
 from civiscope.functions.columns import is_true, row_count
-from civiscope.functions.geo import distance_m, grid_cell, place
+from civiscope.functions.geo import cell_number, cell_tile, distance_m, grid_cell, place
 from civiscope.operators.frames import join_summary, union_of
 from civiscope.operators.geofence import CORRIDOR, TERMINAL, mark_inside
 from civiscope.operators.proximity import near_pairs
 from civiscope.operators.ranking import first_per_key
-from civiscope.operators.scans import Previous, RunningMax, RunningSum
-from civiscope.operators.skew import HotKeys
-from civiscope.operators.timeline import Timeline
+from civiscope.operators.shortest_paths import shortest_paths
 from civiscope.plans.transit.fences import read_fences
 from civiscope.plans.transit.schedule import route_schedule_load
-from civiscope.plans.transit.tracks import is_standing, service_runs
+from civiscope.plans.transit.tracks import MAX_FIX_DURATION_MS, is_standing, steps
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
 CELLS_PER_DEGREE = 1_000
 STOP_RADIUS_M = 60
-MIN_STANDING_FIXES = 2
-# Places with less of the standing at the route's origin are taken for chance halts.
-MIN_STANDING_SHARE = 0.02
+# A single fix may be a glitch, so it makes neither a stop nor a waypoint.
+MIN_FIXES = 2
+# Places with a smaller share of the standing at the route's origin are taken for chance halts.
+MIN_STANDING_SHARE = 0.1
 WAYPOINT_SPACING_M = 250
+# Keeping to the direction of travel doubles the mean distance on a loop, and hardly adds to it on
+# a route that runs out and back.
+MIN_LOOP_DETOUR = 1.5
 
-_CELL = ["route_id", "cell_y", "cell_x"]
-_POINT = ["route_id", "lat", "lon", "along_m", "fixes"]
+_CELL = ["route_id", "node"]
 
 
-def _centre() -> list[Column]:
-    return [F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), row_count().alias("fixes")]
+def _node(struct: str | None = None) -> Column:
+    return cell_number(**grid_cell(CELLS_PER_DEGREE, struct))
 
 
-def _driven_fixes(fixes: DataFrame) -> DataFrame:
-    """Fixes with their map cell and an odometer. Those reached impossibly fast are left out."""
+def _moves(fixes: DataFrame) -> DataFrame:
+    """Fixes by their cell ``node`` and, if they were plausibly driven to, its ``source``."""
+    is_prompt = F.col("step_ms") <= MAX_FIX_DURATION_MS
+    was_driven = F.col("same_route") & is_prompt & ~F.col("too_fast")
     return (
-        service_runs(fixes)
-        .where(~is_true(F.col("too_fast")))
-        .scan(last=Previous(F.struct("lat", "lon")))
-        .scan(odometer_m=RunningSum(F.zeroifnull(distance_m(place("last"), place()))))
-        .with_columns(**grid_cell(CELLS_PER_DEGREE), is_standing=is_standing())
-        .rows.select(*_CELL, "bus_id", "run", "event_ms", "lat", "lon", "odometer_m", "is_standing")
+        steps(fixes)
+        .rows.groupBy(
+            "route_id",
+            _node().alias("node"),
+            F.when(was_driven, _node("before")).alias("source"),
+            is_standing().alias("is_standing"),
+        )
+        .agg(F.sum("lat").alias("lats"), F.sum("lon").alias("lons"), row_count().alias("fixes"))
     )
 
 
-def _halts(driven: DataFrame) -> DataFrame:
+def _centres(moves: DataFrame) -> DataFrame:
+    fixes = F.sum("fixes")
+    lat, lon = F.sum("lats") / fixes, F.sum("lons") / fixes
+    return moves.groupBy(*_CELL).agg(lat.alias("lat"), lon.alias("lon"), fixes.alias("fixes"))
+
+
+def _halts(moves: DataFrame) -> DataFrame:
     """Places where a route's buses stand. One that straddles cells is merged into its busiest."""
-    cells = materialize(driven.where("is_standing").groupBy(*_CELL).agg(*_centre()))
-    own, other = (F.struct(f"{cell}.fixes", f"{cell}.cell_y", f"{cell}.cell_x") for cell in "ab")
+    cells = materialize(_centres(moves.where("is_standing")))
+    own, other = (F.struct(f"{cell}.fixes", f"{cell}.node") for cell in "ab")
     return (
         near_pairs(cells, cells, ["route_id"], STOP_RADIUS_M, F.lit(True))
-        .groupBy("route_id", "a.cell_y", "a.cell_x", "a.lat", "a.lon")
+        .groupBy("route_id", "a.node", "a.lat", "a.lon")
         .agg(F.sum("b.fixes").alias("fixes"), F.every(own >= other).alias("is_busiest"))
-        .where(F.col("is_busiest") & (F.col("fixes") >= MIN_STANDING_FIXES))
+        .where(F.col("is_busiest") & (F.col("fixes") >= MIN_FIXES))
         .drop("is_busiest")
     )
 
 
-def _cells_along(driven: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each cell's mean position and ``along_m``. Return trips come later, so low values count."""
-    odometer_m = F.col("odometer_m")
-    at_origin = distance_m(place(), place("origin")) < STOP_RADIUS_M
-    along_m = F.approx_percentile(odometer_m - F.col("left_at_m"), 0.25, 100)
-    run = ["bus_id", "run"]
-    placed = join_summary(driven, origins, ["route_id"])
-    return (
-        Timeline.of(placed, run, ["event_ms"], HotKeys.find(driven, run))
-        .scan(left_at_m=RunningMax(F.when(at_origin, odometer_m)))
-        .rows.groupBy(*_CELL)
-        .agg(*_centre(), along_m.alias("along_m"))
-        .where(F.isnotnull("along_m"))
+def _links(moves: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each route's moves as two graphs: ``one_way`` as driven, and open in both directions."""
+    sources = cells.select("route_id", F.col("node").alias("source"), F.struct("*").alias("start"))
+    links = (
+        moves.select(*_CELL, "source")
+        .distinct()
+        .join(cells, _CELL)
+        .join(sources, ["route_id", "source"])
+        .withColumn("cost", F.ceil(distance_m(place("start"), place())))
     )
 
+    def link(one_way: bool, source: str, node: str) -> Column:
+        ends = F.col(source).alias("source"), F.col(node).alias("node")
+        return F.struct(F.lit(one_way).alias("one_way"), *ends)
 
-def infer_shapes(fixes: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Each route's points in order. A known terminal is never the origin, so paths lead to it."""
-    busiest_first = F.desc("fixes"), "cell_y", "cell_x"
-    driven = materialize(_driven_fixes(fixes))
-    halts = materialize(mark_inside(_halts(driven), terminals, "at_terminal"))
-    origins = first_per_key(halts, ["route_id"], "at_terminal", *busiest_first).select(
-        "route_id", F.struct("lat", "lon", "fixes").alias("origin")
+    as_driven = [link(one_way, "source", "node") for one_way in (True, False)]
+    variants = F.array(*as_driven, link(False, "node", "source"))
+    return links.select("route_id", "origin", "cost", F.inline(variants))
+
+
+def _with_distance_along(cells: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add each cell's ``along_m`` from its ``origin``. On a loop it follows the way buses run."""
+    # Tiles are centred on the origin, so that an ordinary route is settled in a single pass.
+    origins = cells.where(F.col("node") == F.col("origin"))
+    costs = shortest_paths(
+        _links(moves, cells),
+        origins.withColumn("one_way", F.explode(F.lit([True, False]))),
+        partial(cell_tile, centre="origin"),
+        keys=["route_id", "origin", "one_way"],
     )
-    stretch = F.floor(F.col("along_m") / WAYPOINT_SPACING_M)
-    cells = materialize(_cells_along(driven, origins).withColumn("stretch", stretch))
-    stops = (
-        join_summary(halts, origins, ["route_id"])
-        .where(F.col("fixes") >= F.col("origin.fixes") * MIN_STANDING_SHARE)
-        .join(cells.select(*_CELL, "along_m", "stretch"), _CELL)
+    distances = costs.groupBy(*_CELL).agg(
+        F.min("cost").alias("shortest_m"), F.max("cost").alias("as_driven_m")
     )
-    waypoints = first_per_key(cells, ["route_id", "stretch"], *busiest_first).join(
-        stops, ["route_id", "stretch"], "left_anti"
+    detour = F.try_divide(F.sum("as_driven_m"), F.sum("shortest_m"))
+    kinds = distances.groupBy("route_id").agg(is_true(detour >= MIN_LOOP_DETOUR).alias("is_loop"))
+    along_m = F.when(F.col("is_loop"), F.col("as_driven_m")).otherwise(F.col("shortest_m"))
+    return (
+        join_summary(distances, kinds, ["route_id"])
+        .select(*_CELL, along_m.alias("along_m"))
+        .join(cells, _CELL)
+    )
+
+
+def _points(cells: DataFrame, halts: DataFrame) -> DataFrame:
+    """Every stop, and the busiest cell of each stretch that has none."""
+    point = F.struct("lat", "lon", "fixes")
+    is_stop = is_true(F.col("halt.fixes") >= F.col("layover_fixes") * MIN_STANDING_SHARE)
+    stretch = Window.partitionBy("route_id", F.floor(F.col("along_m") / WAYPOINT_SPACING_M))
+    rank = F.row_number().over(stretch.orderBy(F.desc("is_stop"), F.desc("fixes"), "node"))
+    return (
+        cells.join(halts.select(*_CELL, point.alias("halt")), _CELL, "left")
+        .withColumn("is_stop", is_stop)
+        .withColumn("rank", rank)
+        .where(is_stop | ((F.col("rank") == 1) & (F.col("fixes") >= MIN_FIXES)))
+        .withColumn("point", F.when(is_stop, F.col("halt")).otherwise(point))
+        .select("route_id", "along_m", "is_stop", "point.*")
     )
-    points = stops.select(*_POINT, F.lit(True).alias("is_stop")).unionByName(
-        waypoints.select(*_POINT, F.lit(False).alias("is_stop"))
+
+
+def infer_shapes(fixes: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Each route's points in order. A known terminal is never the origin, so paths lead to it."""
+    moves = materialize(_moves(fixes))
+    halts = materialize(mark_inside(_halts(moves), terminals, "at_terminal"))
+    origins = first_per_key(halts, ["route_id"], "at_terminal", F.desc("fixes"), "node").select(
+        "route_id", F.col("node").alias("origin"), F.col("fixes").alias("layover_fixes")
     )
+    cells = materialize(join_summary(_centres(moves), origins, ["route_id"]))
+    points = _points(_with_distance_along(cells, moves), halts)
     in_order = Window.partitionBy("route_id").orderBy("along_m", "lat", "lon")
     stops_so_far = F.count_if("is_stop").over(in_order).cast("int")
     return points.select(

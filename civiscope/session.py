@@ -19,8 +19,9 @@ SETTINGS = {
 # Memory pages are otherwise sized for the whole heap, and small tasks mostly spend time on them.
 LOCAL_SETTINGS = {"spark.driver.memory": "8g", "spark.buffer.pageSize": "2m"}
 
-# A city's streaming state outgrows the executors' heaps, so a cluster keeps it in RocksDB.
 CLUSTER_SETTINGS = {
+    "spark.scheduler.mode": "FAIR",
+    # A city's streaming state outgrows the executors' heaps, so it is kept in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

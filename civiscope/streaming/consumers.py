@@ -87,7 +87,10 @@ class _Progress:
         )
 
     def _extended(self, marks: DataFrame) -> DataFrame:
-        """Add marks for the log's new messages: those to report, and each partition's last."""
+        """Add marks for the log's new messages: those to report, and each partition's last.
+
+        A partition is appended to in order of arrival, so older files need not be read again.
+        """
         ends = marks.where("is_end")
         messages = _traffic(log.read_log(self._spark, self._source))
         seen_until_us = ends.agg(F.unix_micros(F.min("arrived_at"))).first()[0]

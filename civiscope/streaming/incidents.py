@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.concurrency import concurrently
+from civiscope.feeds import Feed
 from civiscope.functions import json_values
-from civiscope.operators.decoding import decode, parse_feeds
+from civiscope.operators.decoding import by_topic, decode
 from civiscope.operators.frames import union_of
 from civiscope.sources.history import MESSAGE_LOG
 from civiscope.storage.topics import TopicFolders
@@ -58,10 +59,10 @@ def start_incidents(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Publish the alerts of all detectors as one feed, and set malformed messages aside."""
     detectors = [kind(spark, job) for kind in DETECTORS.values()]
     feeds = [detector.feed for detector in detectors]
-    is_malformed = F.isnull("body")
+    is_malformed = ~F.col("decoded")
 
     def alerts_of(detector: Detector, batch: Batch) -> DataFrame:
-        valid = decode(batch.rows, detector.feed).where(detector.feed.is_valid())
+        valid = batch.rows.where((F.col("topic") == detector.feed.topic) & ~is_malformed)
         return detector.advance(valid.select(*detector.columns), batch.number)
 
     def detect(batch: Batch) -> None:
@@ -71,9 +72,14 @@ def start_incidents(spark: SparkSession, job: StreamJob) -> StreamingQuery:
         )
         batch.publish(union_of([_as_messages(union_of(raised)), malformed]))
 
-    parsed = parse_feeds(runner.follow_topics(spark, job, *feeds), feeds)
-    compact = parsed.withColumn("payload", F.when(is_malformed, F.col("payload")))
-    return runner.start(compact, job, detect, cached=True)
+    needed = sorted({column for detector in detectors for column in detector.columns})
+    evidence = [F.when(is_malformed, F.col(name)).alias(name) for name in ("msg_key", "payload")]
+    messages = (
+        decode(runner.follow_topics(spark, job, *feeds), feeds)
+        .where(is_malformed | by_topic("topic", feeds, Feed.is_valid))
+        .select("topic", "decoded", "arrived_at", *needed, *evidence)
+    )
+    return runner.start(messages, job, detect, cached=True)
 
 
 def read_incidents(spark: SparkSession, output: str) -> DataFrame:

@@ -5,7 +5,10 @@ progress and state that they leave are exactly what live running resumes from, s
 or repeated at the handover, and an interrupted recovery simply continues.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,34 +26,44 @@ from civiscope.streaming.positions import start_enrichment
 from civiscope.streaming.runner import StreamJob
 from civiscope.streaming.ward_energy import start_ward_energy
 
+Start = Callable[[], StreamingQuery]
 
-def _start_gate(spark: SparkSession, job: StreamJob) -> StreamingQuery:
-    return start_ingest(spark, replace(job, restart=f"{job.restart}/ingest"))
 
+def _gate(spark: SparkSession, job: StreamJob) -> Start:
+    return partial(start_ingest, spark, replace(job, restart=f"{job.restart}/ingest"))
 
-def _start_followers(
-    spark: SparkSession, job: StreamJob, zones: str, schedule: str
-) -> list[StreamingQuery]:
-    """Start the jobs behind the gate. They take its segments whole, which keeps arrival order."""
+
+def _followers(spark: SparkSession, job: StreamJob, zones: str, schedule: str) -> list[Start]:
+    """The jobs behind the gate. They take its segments whole, which keeps arrival order."""
 
     def following(name: str, *feeds: Feed) -> StreamJob:
-        topics = f"{{{','.join(feed.topic for feed in feeds)}}}"
-        source = TopicFolders(spark, job.output).path(topics)
+        any_of_them = "{" + ",".join(feed.topic for feed in feeds) + "}"
+        source = TopicFolders(spark, job.output).path(any_of_them)
         return replace(job, source=source, restart=f"{job.restart}/{name}", intake=None)
 
     return [
-        start_incidents(spark, following("incidents", TRAFFIC, AIR, BUSES)),
-        start_ward_energy(spark, following("ward_energy", METERS)),
-        start_advisories(spark, following("advisories", AIR), zones),
-        start_enrichment(spark, following("enrichment", BUSES), schedule),
+        partial(start_incidents, spark, following("incidents", TRAFFIC, AIR, BUSES)),
+        partial(start_advisories, spark, following("advisories", AIR), zones),
+        partial(start_enrichment, spark, following("enrichment", BUSES), schedule),
+        partial(start_ward_energy, spark, following("ward_energy", METERS)),
     ]
 
 
+def _start_all_or_none(*starts: Start) -> list[StreamingQuery]:
+    queries = []
+    with ExitStack() as on_failure:
+        for start in starts:
+            queries.append(start())
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
+
+
 def rebuild(spark: SparkSession, job: StreamJob, zones: str, schedule: str) -> None:
     """Bring every output up to the end of the log."""
     backlog = replace(job, interval=None)
-    _start_gate(spark, backlog).awaitTermination()
-    await_all(_start_followers(spark, backlog, zones, schedule))
+    await_all(_start_all_or_none(_gate(spark, backlog)))
+    await_all(_start_all_or_none(*_followers(spark, backlog, zones, schedule)))
 
 
 def start_platform(
@@ -60,7 +73,7 @@ def start_platform(
     rebuild(spark, job, zones, schedule)
     if not job.interval:
         return []
-    return [_start_gate(spark, job), *_start_followers(spark, job, zones, schedule)]
+    return _start_all_or_none(_gate(spark, job), *_followers(spark, job, zones, schedule))
 
 
 def platform_recovery_replay(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import Feed
-from civiscope.operators.decoding import decode, parse_feeds
+from civiscope.operators.decoding import decode
 from civiscope.sources import log
 from civiscope.sources.history import MESSAGE_LOG, table_path
 from civiscope.storage import files
@@ -116,8 +116,13 @@ def start(
     """Pass each micro-batch to ``handle``. Set ``cached`` if that reads costly rows repeatedly."""
 
     def run_batch(rows: DataFrame, number: int) -> None:
+        # Under the fair scheduler, a pool of its own keeps one query from holding up another.
+        rows.sparkSession.sparkContext.setLocalProperty("spark.scheduler.pool", job.restart)
         try:
-            handle(Batch(rows.persist() if cached else rows, number, job))
+            if cached:
+                # Filled up front, or concurrent readers would each compute the same partitions.
+                rows.persist().write.format("noop").mode("append").save()
+            handle(Batch(rows, number, job))
         finally:
             rows.unpersist()
 
@@ -151,7 +156,8 @@ def follow_feed(spark: SparkSession, job: StreamJob, feed: Feed) -> DataFrame:
     """A feed's rows, valid or not, in the columns of its history."""
     if job.decoded:
         return log.follow_files(spark, job.source, feed.schema, job.intake)
-    return decode(parse_feeds(follow_topics(spark, job, feed), [feed]), feed)
+    objects = decode(follow_topics(spark, job, feed), [feed]).where("decoded")
+    return objects.select("msg_id", "arrived_at", *feed.fields)
 
 
 def follow_valid(spark: SparkSession, job: StreamJob, feed: Feed) -> DataFrame:

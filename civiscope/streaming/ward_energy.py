@@ -25,8 +25,7 @@ def start_ward_energy(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 
     def write(batch: Batch) -> None:
         summaries = batch.rows
-        # Counting runs every partition, each of which must commit its state even if it is empty.
-        if summaries.count():
+        if not summaries.isEmpty():
             payload = json_values.object_of(*summaries.drop("summary_date").columns)
             batch.publish(addressed(summaries, TOPIC, "ward_id", payload))
             rows = ward_summary.with_ward_partition(summaries)

@@ -1,5 +1,7 @@
 """The models beat their baselines on held-out data, and use nothing from the future."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -181,10 +183,43 @@ def test_route_shape_follows_the_street_and_finds_its_stops(spark, tmp_path):
     ]
     shape = run(spark, "route_shape_inference", write_tables(tmp_path, bus_gps=fixes))
     shape = shape.sort_values("point_no")
-    north_m = [brute_force.metres_between(fixes[0], point) for point in shape.to_dict("records")]
+    points = shape.to_dict("records")
+    north_m = np.round([brute_force.metres_between(fixes[0], point) for point in points], 6)
     assert list(shape.point_no) == list(range(1, len(shape) + 1))
     assert 0 < np.diff(north_m).min() and np.diff(north_m).max() <= 500
     np.testing.assert_allclose(shape.along_m, north_m, atol=120)
-    np.testing.assert_allclose(np.array(north_m)[shape.stop_no.notna()], stops_m, atol=1)
+    np.testing.assert_allclose(north_m[shape.stop_no.notna()], stops_m, atol=1)
     assert list(shape.stop_no.dropna()) == [1, 2, 3, 4]
     assert not shape.is_scheduled.any() and not shape.has_corridor.any()
+
+
+def test_route_shape_goes_one_way_around_a_loop(spark, tmp_path):
+    lap = [0] * 6 + list(range(0, 360, 6))
+    fixes = [
+        fix("B-1", step * 20 * SECOND, speed_kmh=18.0 if degrees else 0.0)
+        | {"lat": 0.01 * np.sin(np.radians(degrees)), "lon": 0.01 * np.cos(np.radians(degrees))}
+        for step, degrees in enumerate(lap * 3)
+    ]
+    shape = run(spark, "route_shape_inference", write_tables(tmp_path, bus_gps=fixes))
+    shape = shape.sort_values("point_no")
+    bearings = np.degrees(np.arctan2(shape.lat, shape.lon)) % 360
+    assert (np.diff(bearings) > 0).all() and bearings.max() > 340
+
+
+def test_route_shapes_cover_the_fixes_without_doubling_back(spark, medium_dir):
+    def on_plane(rows):
+        return 111_195 * (rows.lon * np.cos(np.radians(fixes.lat.median())) + 1j * rows.lat)
+
+    fixes = pd.DataFrame(brute_force.valid_fixes(medium_dir))
+    shapes = run(spark, "route_shape_inference", medium_dir).sort_values("point_no")
+    well_served = [rows for _, rows in fixes.groupby("route_id") if len(rows) >= 500]
+    assert well_served
+    for route in well_served:
+        path = on_plane(shapes[shapes.route_id == route.route_id.iat[0]]).to_numpy()
+        legs = np.diff(path)
+        assert np.abs(np.angle(legs[1:] / legs[:-1], deg=True)).max() < 135
+        offsets = [
+            min(brute_force.off_segment(point, *leg) for leg in pairwise(path))
+            for point in on_plane(route)
+        ]
+        assert np.quantile(offsets, 0.9) < 100

@@ -6,7 +6,7 @@ import pytest
 
 from civiscope.catalog import JOBS
 from civiscope.feeds import BUSES
-from civiscope.operators.decoding import decode, parse_feeds
+from civiscope.operators.decoding import decode
 from civiscope.operators.frames import join_summary
 from civiscope.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from civiscope.sources.history import MESSAGE_LOG, read_table
@@ -46,7 +46,7 @@ def test_arrow_jobs_shuffle_once_and_hold_no_whole_group(spark, small_dir, plan_
 
 
 def test_filters_on_decoded_fields_do_not_parse_again(spark, small_dir, plan_of):
-    fixes = decode(parse_feeds(read_table(spark, small_dir, MESSAGE_LOG), [BUSES]), BUSES)
+    fixes = decode(read_table(spark, small_dir, MESSAGE_LOG), [BUSES]).where("topic = 'bus_gps'")
     filtered = plan_of(fixes.where(BUSES.is_valid()))
     assert filtered.count("from_json(StructField(value") == 1
     assert "EqualTo(topic,bus_gps)" in filtered

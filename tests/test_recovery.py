@@ -3,6 +3,8 @@
 from dataclasses import replace
 from functools import partial
 
+import pytest
+
 from civiscope.feeds import AIR, BUSES, METERS, TRAFFIC
 from civiscope.storage.topics import TopicFolders
 from civiscope.streaming import recovery
@@ -65,3 +67,10 @@ def test_live_running_continues_from_the_rebuilt_state(spark, live, odd_dir):
         "ward_energy_summary": 1,
         "bus_gps_enriched": 1,
     }
+
+
+def test_no_job_is_left_running_when_one_cannot_start(spark, live, odd_dir, tmp_path):
+    zones, schedule = f"{odd_dir}/zone_profile.parquet", str(tmp_path / "absent.csv")
+    with pytest.raises(FileNotFoundError):
+        recovery.start_platform(spark, live(start=None).job, zones, schedule)
+    assert not spark.streams.active
