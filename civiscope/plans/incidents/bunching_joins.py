@@ -23,11 +23,11 @@ PAIR_KEY = ["route_id", "bus_a", "bus_b"]
 
 
 def in_arrival_order(fixes: DataFrame, known: DataFrame, running: DataFrame) -> DataFrame:
-    return _timer_starts(RouteTracks.in_arrival_order(fixes, known), running)
+    return _timer_starts(RouteTracks.in_arrival_order(materialize(fixes), known), running)
 
 
 def in_event_order(fixes: DataFrame) -> DataFrame:
-    return _timer_starts(RouteTracks.in_event_order(fixes))
+    return _timer_starts(RouteTracks.in_event_order(materialize(fixes)))
 
 
 def _close_sightings(tracks: RouteTracks) -> DataFrame:

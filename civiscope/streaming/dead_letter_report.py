@@ -13,7 +13,7 @@ from civiscope.sources.history import DEAD_LETTERS, table_path
 from civiscope.sources.log import follow_log
 from civiscope.storage import files
 from civiscope.storage.workspace import output_folder
-from civiscope.streaming.runner import StreamJob, start
+from civiscope.streaming.runner import Batch, StreamJob, start
 from civiscope.streaming.state import StateTable
 
 REPORT_NAME = "dlq_report"
@@ -46,11 +46,17 @@ def collect_report(
     job = StreamJob(source, output=scratch, restart=scratch)
     schema = "category STRING, error_count BIGINT, first_msg_id BIGINT"
     totals = StateTable(spark, f"{scratch}/totals", schema)
-    counts = count_categories(follow_log(spark, source))
+
+    def add_to_totals(batch: Batch) -> None:
+        counts = count_categories(batch.rows).unionByName(totals.before(batch.number))
+        merged = counts.groupBy("category").agg(
+            F.sum("error_count").alias("error_count"), F.min("first_msg_id").alias("first_msg_id")
+        )
+        totals.save(merged, batch.number)
 
     def catch_up() -> None:
-        query = start(counts, job, lambda batch: totals.save(batch.rows, batch.number), "complete")
-        query.awaitTermination()
+        letters = follow_log(spark, source).select("msg_id", "payload")
+        start(letters, job, add_to_totals).awaitTermination()
 
     # Stopping a running query would lose its batch, so the rest is fetched when the time is up.
     catch_up()
