@@ -3,7 +3,7 @@
 Fields whose JSON type matters are declared as VARIANT, which keeps that type.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,15 +32,26 @@ _JSON_TYPES = {
 }
 
 
-def _enveloped(json_text: ColumnOrName) -> Column:
-    """Spark's parser ignores text after the first value. Inside an envelope that is an error."""
-    return F.concat(F.lit('{"value":'), json_text, F.lit(',"envelope_closed":true}'))
+def _read_in_envelope(json_text: ColumnOrName, sql_type: str, unwrap: Callable) -> Column:
+    """Read the text as the only item of a list, and give ``unwrap(value, is_flawless)`` or null.
+
+    Spark's parser ignores whatever follows the first value. Inside the envelope that is either an
+    error or a second item.
+    """
+
+    def if_single(envelope: Column) -> Column:
+        is_single = envelope["closed"] & (F.size(envelope["items"]) == 1)
+        return F.when(is_single, unwrap(F.get(envelope["items"], 0), envelope["flaw"].isNull()))
+
+    enveloped = F.concat(F.lit('{"items":['), json_text, F.lit('],"closed":true}'))
+    schema = f"items ARRAY<{sql_type}>, closed BOOLEAN, flaw STRING"
+    # Passing the parse to a lambda names it, so that it is evaluated once.
+    return F.get(F.transform(F.array(F.from_json(enveloped, schema, _STRICT)), if_single), 0)
 
 
 def is_json(json_text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON value, of any kind."""
-    envelope = F.from_json(_enveloped(json_text), "envelope_closed BOOLEAN", _STRICT)
-    return is_true(envelope["envelope_closed"])
+    return is_true(_read_in_envelope(json_text, "STRING", lambda _, is_flawless: is_flawless))
 
 
 def parse(json_text: ColumnOrName, sql_type: str) -> Column:
@@ -49,14 +60,11 @@ def parse(json_text: ColumnOrName, sql_type: str) -> Column:
     A flaw is either a field of the wrong type, which is merely null, or broken syntax. Only
     flawed texts are read a second time to tell which.
     """
-
-    def value_if_sound(envelope: Column) -> Column:
-        is_sound = envelope["envelope_closed"] & (envelope["flaw"].isNull() | is_json(json_text))
-        return F.when(is_sound, envelope["value"])
-
-    schema = f"value {sql_type}, envelope_closed BOOLEAN, flaw STRING"
-    envelopes = F.array(F.from_json(_enveloped(json_text), schema, _STRICT))
-    return F.get(F.transform(envelopes, value_if_sound), 0)
+    return _read_in_envelope(
+        json_text,
+        sql_type,
+        lambda value, is_flawless: F.when(is_flawless | is_json(json_text), value),
+    )
 
 
 def type_of(value: Column) -> Column:

@@ -29,6 +29,9 @@ NO_OBJECTS = [
     f'{{{AIR}, "aqi": 1}}}}',
     f'{{{AIR}, "aqi": 1}} and more',
     f'{{{AIR}, "aqi": 1}}{{}}',
+    f'{{{AIR}, "aqi": 1}}, {{}}',
+    f'{{{AIR}, "aqi": 1}}, 7',
+    f'{{{AIR}, "aqi": 1}}, "radio": {{}}',
     f'{{{AIR}, "aqi": 01}}',
     f'{{{AIR}, "aqi": NaN}}',
     f'{{{AIR}, "aqi": [tru]}}',

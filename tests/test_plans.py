@@ -48,7 +48,7 @@ def test_arrow_jobs_shuffle_once_and_hold_no_whole_group(spark, small_dir, plan_
 def test_filters_on_decoded_fields_do_not_parse_again(spark, small_dir, plan_of):
     fixes = decode(read_table(spark, small_dir, MESSAGE_LOG), [BUSES]).where("topic = 'bus_gps'")
     filtered = plan_of(fixes.where(BUSES.is_valid()))
-    assert filtered.count("from_json(StructField(value") == 1
+    assert filtered.count("from_json(StructField(items,ArrayType(Struct") == 1
     assert "EqualTo(topic,bus_gps)" in filtered
 
 
