@@ -57,11 +57,11 @@ def _contract_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = block.melt(keys, ["a", "b"], value_name="node")[[*keys, "node"]]
         numbers = ends.groupby([*keys, "node"], sort=True).ngroup().to_numpy()
         nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
-        roots = _smallest_connected(*numbers.reshape(2, -1), len(nodes))
+        roots = smallest_connected(*numbers.reshape(2, -1), len(nodes))
         yield nodes.assign(root=nodes["node"].to_numpy()[roots])
 
 
-def _smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For nodes ``0 .. count - 1``, the smallest node that links ``a``-``b`` connect each to."""
     roots = np.arange(count)
     while (roots[a] != roots[b]).any():
