@@ -47,7 +47,7 @@ def passage_features(texts: list[bytes], passage_words: int) -> tuple[np.ndarray
     edges = np.flatnonzero(is_space[1:] != is_space[:-1])
     first_bytes = starts_of(np.array([len(text) + 1 for text in texts]))[text_of]
     first_bytes[number > 0] = edges[2 * first_words[number > 0]]
-    byte_classes = np.frombuffer(joined.translate(_CLASS_OF_BYTE), np.uint8)
+    byte_classes = np.frombuffer(joined.translate(_CLASS_OF_BYTE), np.uint8)[:-1]
 
     word_lengths = np.minimum(edges[1::2] - edges[::2], _LONGEST_WORD) - 1
     buckets = (words >> np.uint64(64 - _VOCABULARY_BITS)).astype(np.int64)
@@ -58,7 +58,7 @@ def passage_features(texts: list[bytes], passage_words: int) -> tuple[np.ndarray
         _repeats(combined(previous, words), passage_of, len(sizes)),
     ]
     features = [
-        _mix(byte_classes, np.diff(first_bytes, append=len(data)), len(_BYTE_CLASSES) + 1),
+        _mix(byte_classes, np.diff(first_bytes, append=len(byte_classes)), len(_BYTE_CLASSES) + 1),
         _mix(word_lengths, sizes, _LONGEST_WORD),
         _mix(buckets, sizes, 2**_VOCABULARY_BITS) / 4,
         np.column_stack(repeats) / np.maximum(sizes, 1)[:, None],
