@@ -23,11 +23,13 @@ ship_with_tasks(__name__)
 _WRAPPERS = "host string, wrapper string"
 _PROSE_TAGS = frozenset([TEXT, *"blockquote h1 h2 h3 h4 h5 h6 p pre".split()])
 _CONTAINER_TAGS = frozenset("article center div form main section table tbody td tr".split())
+_RECORD_TAGS = frozenset("article div li".split())
 
 _HOSTS_IN_MEMORY = 256
 _MERGES_PER_HOST = 64
 _MAX_WRAPPER_TERMS = 2000
 _DOMINANT_SHARE = 0.6
+_LISTING_WEIGHT = 0.1
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -92,7 +94,10 @@ def main_text(html: str, wrapper: Term) -> str:
 
 
 def _weigh(term: Term, known: Term | None, weights: dict[int, float], tag: str = "") -> None:
-    """Note how much varying prose each term of a page holds on its host's average page."""
+    """Note how much varying prose each term of a page holds on its host's average page.
+
+    Repeated records of several fields, such as comments and teasers, count for little.
+    """
     if term.is_furniture:
         weights[id(term)] = 0
     elif term.label == TEXT:
@@ -108,7 +113,9 @@ def _weigh(term: Term, known: Term | None, weights: dict[int, float], tag: str =
         term.children = [child for child, _ in pairs]
         for child, counterpart in pairs:
             _weigh(child, counterpart, weights, tag if term.is_group else term.tag)
-        weights[id(term)] = sum(weights[id(child)] for child in term.children)
+        fields = [weights[id(child)] for child in term.children if weights[id(child)]]
+        is_listing = (known or term).is_repeated and term.tag in _RECORD_TAGS and len(fields) > 1
+        weights[id(term)] = sum(fields) * (_LISTING_WEIGHT if is_listing else 1)
 
 
 def _trust_page_wide_forms(page: Term) -> None:

@@ -59,7 +59,7 @@ END = None
 
 
 def page_tokens(html: str) -> Iterator[Start | Text | None]:
-    """Every ``Start`` is closed by an ``END``. Beyond ``MAX_DEPTH``, elements only separate texts."""
+    """Every ``Start`` gets its ``END``. Beyond ``MAX_DEPTH``, elements only separate texts."""
     open_tags: list[str] = []
     for token in _tags_and_texts(html):
         if isinstance(token, Text):
@@ -81,12 +81,12 @@ def page_tokens(html: str) -> Iterator[Start | Text | None]:
 def _tags_and_texts(html: str) -> Iterator[tuple[bool, str, str] | Text]:
     parts, link_chars, is_in_link, is_in_button, at = [], 0, False, False, 0
     while markup := _MARKUP.search(html, at):
-        if markup.start() > at and not is_in_button:
-            parts.append(html[at : markup.start()])
+        start, end = markup.span()
+        if start > at and not is_in_button:
+            parts.append(_decoded(html[at:start]))
             link_chars += len(parts[-1].strip()) if is_in_link else 0
-        at = markup.end()
         slash, tag, attributes = markup.groups("")
-        tag = tag.lower()
+        tag, at = tag.lower(), end
         if tag in _BLOCKS or tag in _LINE_BREAKS:
             if parts and (text := _text_of(parts, link_chars)).content:
                 yield text
@@ -99,19 +99,24 @@ def _tags_and_texts(html: str) -> Iterator[tuple[bool, str, str] | Text]:
             is_in_button = not slash
         elif tag in _ENDS_OF_NOT_TEXT and not slash and not attributes.endswith("/"):
             at = _ENDS_OF_NOT_TEXT[tag].search(html, at).end()
-    if (text := _text_of([*parts, html[at:]], link_chars)).content:
+    if (text := _text_of([*parts, _decoded(html[at:])], link_chars)).content:
         yield text
 
 
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _text_of(parts: list[str], link_chars: int) -> Text:
-    decoded = (
-        unescape(_OVERLONG_REFERENCE.sub(r"&#\1", part)) if "&" in part else part for part in parts
-    )
-    content = " ".join("".join(decoded).split())
+    content = "".join(parts).strip()
+    if "  " in content or not content.isprintable():
+        content = " ".join(content.split())
     return Text(content, min(link_chars, len(content)))
 
 
 def _depth_after_end(open_tags: list[str], tag: str) -> int:
+    if open_tags and open_tags[-1] == tag:
+        return len(open_tags) - 1
     for depth in _innermost_first(open_tags):
         if open_tags[depth] == tag or (tag in _HEADINGS and open_tags[depth] in _HEADINGS):
             return depth

@@ -105,10 +105,11 @@ def wrapper_of_page(html: str) -> tuple[Term, list[str]]:
         if token is END:
             term = path.pop()
             furniture_depth -= term.is_furniture
-            term.children = _with_repeats_folded(term.children)
+            if len(term.children) > 1:
+                term.children = _with_repeats_folded(term.children)
         elif isinstance(token, Text):
-            content, link_chars = token
-            term = Term(TEXT, chars=len(content), link_chars=link_chars, articles=article)
+            term, content = Term(TEXT), token.content
+            term.chars, term.link_chars, term.articles = len(content), token.link_chars, article
             term.checksum, term.texts = crc32(content.encode()), [len(texts)]
             article[0] += 0 if furniture_depth else term.checksum
             path[-1].children.append(term)
@@ -140,6 +141,8 @@ def generalise(wrapper: Term, other: Term, may_grow: bool = True, same_page: boo
     elif wrapper.checksum is not None and not same_page:
         articles = sorted({*wrapper.articles, *other.articles})
         wrapper.articles = articles[:_ARTICLES_TO_PROVE_A_CONSTANT]
+    if wrapper.label == TEXT:
+        return
 
     children = []
     for ours, theirs in aligned(wrapper.children, other.children):
@@ -174,8 +177,10 @@ def _labels(terms: list[Term]) -> list[str]:
 
 def _element(start: Start, path: list[Term]) -> Term:
     """An element is labelled by its tag and first name, without the digits that vary by page."""
-    tag = start.tag
-    names, is_hidden = _names_in(start.attributes) if start.attributes else ([], False)
+    tag, attributes = start
+    if not attributes and tag != "header":
+        return Term(tag, [], tag in _FURNITURE_TAGS)
+    names, is_hidden = _names_in(attributes)
     marks = {tag} & _FURNITURE_TAGS
     for words in names:
         if _LAYOUT_WORDS.isdisjoint(words):
