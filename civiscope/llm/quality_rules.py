@@ -42,7 +42,7 @@ def apply_quality_rules(
     max_repeat_percent: int = 50,
     min_repeat_words: int = 5,
     max_covered_fraction: float = 0.4,
-    max_longest_fraction: float = 0.2,
+    max_repeat_chars: int = 500,
 ) -> DataFrame:
     """Add these measures of the words between ASCII white space, and two verdicts.
 
@@ -52,8 +52,8 @@ def apply_quality_rules(
     - ``covered_chars``: word characters inside maximal repeats of ``min_repeat_words`` or more,
       and ``longest_repeat_chars``: those of the longest. First occurrences count, too;
     - ``base_failed``: too few words, or over ``max_repeat_percent`` of them in repeats;
-    - ``kept``: not ``base_failed``, and neither the covered characters nor the longest repeat
-      exceed their fraction of ``word_chars``.
+    - ``kept``: not ``base_failed``, at most ``max_covered_fraction`` of ``word_chars`` covered,
+      and no repeat longer than ``max_repeat_chars``.
 
     A text without words measures 0 throughout and is not kept.
     """
@@ -67,7 +67,7 @@ def apply_quality_rules(
         100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     )
     is_varied = (F.col("covered_chars") <= max_covered_fraction * word_chars) & (
-        F.col("longest_repeat_chars") <= max_longest_fraction * word_chars
+        F.col("longest_repeat_chars") <= max_repeat_chars
     )
     return (
         documents.withColumn(name, measures)
