@@ -112,7 +112,7 @@ def _best_packings(
         return (
             packings.repartition(n_tasks, "shard", "island")
             .groupBy("shard", "island")
-            .applyInArrow(lambda rows: _bred(rows, capacity, evolution, epoch), _PACKINGS)
+            .applyInArrow(lambda rows: run_epoch(rows, capacity, evolution, epoch), _PACKINGS)
         )
 
     islands = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1)))
@@ -122,7 +122,7 @@ def _best_packings(
     return packings.groupBy("shard").agg(best["bins"].alias("bins"))
 
 
-def _bred(residents: pa.Table, capacity: int, evolution: Evolution, epoch: int) -> pa.Table:
+def run_epoch(residents: pa.Table, capacity: int, evolution: Evolution, epoch: int) -> pa.Table:
     """An island's population after an epoch, and a copy of its best for the next island."""
     shard, number, sizes = (residents[name][0] for name in ("shard", "island", "sizes"))
     shard, number, sizes = shard.as_py(), number.as_py(), sizes.values.to_numpy()
