@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiscope.llm.corpus import attach, let, row_key, text_or_empty
+from civiscope.llm.corpus import attach, row_key, text_or_empty
 from civiscope.operators.frames import join_summary, with_columns_once
 from civiscope.storage.workspace import materialize
 
