@@ -6,6 +6,8 @@ necessarily shares is one token long. Joining on that rarest token gives few can
 pass the length and positional bounds are then compared word by word. All of it is Spark SQL.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,7 @@ from civiscope.operators.frames import join_summary, with_columns_once
 from civiscope.storage.workspace import materialize
 
 # Every ASCII character but the letters and digits separates words.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 # The Bloom filter of benchmark shingles has at most 2**20 rows of 64 bits, whatever it holds.
 _FILTER_BLOCK_BITS = 20
@@ -35,7 +36,7 @@ def mark_contamination(
         F.size(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("n_hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
+    n_words = F.size(_words()).cast("long")
     return attach(documents.withColumn("n_words", n_words), hits).withColumns(
         {
             "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"),
@@ -80,8 +81,10 @@ def window_occurrences(
 
 
 def _words() -> Column:
-    lowered = F.translate(text_or_empty(), _CAPITALS, _CAPITALS.lower())
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    """One translation lowers the case and marks the borders, at far less cost than a pattern."""
+    replacements = ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(text_or_empty(), ascii_uppercase + _SEPARATORS, replacements)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _token(words: Column, position: Column, width: Column, max_width: int) -> Column:
