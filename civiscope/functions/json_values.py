@@ -3,6 +3,7 @@
 Fields whose JSON type matters are declared as VARIANT, which keeps that type.
 """
 
+import secrets
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -18,33 +19,36 @@ _STRICT = {
 _WITH_NULLS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 _JSON_SPACE = " \t\r\n"
 _DECIMAL_TEXT = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
-# JSON's types, by the first letters of the names that Spark gives to those of VARIANT values.
+# A name that no sender can know, and so cannot use to close the envelope around its payload.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
+# JSON's types by the first character of a value, where every string reads "s". The rest is numbers.
 _JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-    "ARR": "array",
-    "OBJ": "object",
+    "s": "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "[": "array",
+    "{": "object",
 }
 
 
 def _read_in_envelope(json_text: ColumnOrName, sql_type: str, unwrap: Callable) -> Column:
-    """Read the text as the only item of a list, and give ``unwrap(value, is_flawless)`` or null.
+    """Read the text as an object's first member, and give ``unwrap(value, is_flawless)`` or null.
 
-    Spark's parser ignores whatever follows the first value. Inside the envelope that is either an
-    error or a second item.
+    Spark's parser ignores whatever follows the first value. Here the seal must be the one other
+    member, so anything after the value is either an error or displaces the seal.
     """
 
     def if_single(envelope: Column) -> Column:
-        is_single = envelope["closed"] & (F.size(envelope["items"]) == 1)
-        return F.when(is_single, unwrap(F.get(envelope["items"], 0), envelope["flaw"].isNull()))
+        members = envelope[_SEAL]
+        is_single = F.map_keys(members) == F.lit(["value", _SEAL])
+        return F.when(is_single, unwrap(members["value"], envelope["flaw"].isNull()))
 
-    enveloped = F.concat(F.lit('{"items":['), json_text, F.lit('],"closed":true}'))
-    schema = f"items ARRAY<{sql_type}>, closed BOOLEAN, flaw STRING"
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), json_text, F.lit(f',"{_SEAL}":null}}}}'))
+    schema = f"{_SEAL} MAP<STRING, {sql_type}>, flaw STRING"
     # Passing the parse to a lambda names it, so that it is evaluated once.
     return F.get(F.transform(F.array(F.from_json(enveloped, schema, _STRICT)), if_single), 0)
 
@@ -67,10 +71,20 @@ def parse(json_text: ColumnOrName, sql_type: str) -> Column:
     )
 
 
-def type_of(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a VARIANT."""
-    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
+def member_types(object_text: ColumnOrName) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for each member.
+
+    Read as text, a string loses its quotes, so all strings are first made alike. Reading values as
+    VARIANT would fail on one that repeats a name inside it.
+    """
+
+    def type_of(value: Column) -> Column:
+        names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+        initial = F.substring(F.coalesce(value, F.lit("null")), 1, 1)
+        return F.coalesce(names[initial], F.lit("number"))
+
+    skeleton = F.regexp_replace(object_text, _STRING_LITERAL, '"s"')
+    return F.transform(F.map_values(F.from_json(skeleton, "MAP<STRING, STRING>")), type_of)
 
 
 def string(value: Column) -> Column:
@@ -122,14 +136,13 @@ def _members(object_text: Column) -> Column:
 def _members_except(object_text: Column, names: list[str]) -> Column:
     # Read as text, every value keeps its JSON spelling, except that strings lose their quotes.
     entries = F.map_entries(F.from_json(object_text, "MAP<STRING, STRING>"))
-    values = F.map_values(F.from_json(object_text, "MAP<STRING, VARIANT>"))
 
-    def member(entry: Column, value: Column) -> Column:
-        is_bare = entry["value"].isNotNull() & string(value).isNull()
+    def member(entry: Column, json_type: Column) -> Column:
+        is_bare = ~json_type.isin("string", "null")
         spelling = F.when(is_bare, entry["value"]).otherwise(quoted(entry["value"]))
         return F.when(~entry["key"].isin(names), F.concat_ws(":", quoted(entry["key"]), spelling))
 
-    return F.array_join(F.zip_with(entries, values, member), ",")
+    return F.array_join(F.zip_with(entries, member_types(object_text), member), ",")
 
 
 def with_members(object_text: Column, added: Mapping[str, Column], clashes: Column) -> Column:

@@ -17,11 +17,11 @@ PARTITION = ["topic", "log_partition"]
 _OFFSET_BLOCK_BITS = 16
 
 
-def _distinct_members(body: Column) -> Column:
-    """An object's members. Of several with the same name, the first stands for all."""
-    names = F.array_distinct(F.map_keys(body))
-    firsts = F.transform(names, lambda name: F.struct(name.alias("key"), body[name].alias("value")))
-    return F.when(F.size(names) == F.size(body), F.map_entries(body)).otherwise(firsts)
+def _distinct_members(names: Column, types: Column) -> Column:
+    """An object's names and types. Of several with the same name, the first stands for all."""
+    members = F.arrays_zip(names, types)
+    firsts = F.filter(members, lambda _, index: F.array_position(names, names[index]) == index + 1)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(firsts)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +30,13 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     New firmware shows up as a new field, or a new type of an old one, with its ``first_seen``.
     """
     # One extra, nameless member per object counts the topic's objects in the same pass.
-    members = F.array_append(_distinct_members(F.col("body")), None)
+    members = F.array_append(_distinct_members(F.map_keys("body"), F.col("types")), None)
     counts = materialize(
-        parse_payloads(read_for_parsing(spark, data_dir), "MAP<STRING, VARIANT>")
-        .select("topic", "arrived_at", F.inline(members).alias("field_name", "value"))
-        .groupBy("topic", "field_name", json_values.type_of(F.col("value")).alias("json_type"))
+        parse_payloads(read_for_parsing(spark, data_dir), "MAP<STRING, STRING>")
+        .where(F.isnotnull("body"))
+        .withColumn("types", json_values.member_types("payload"))
+        .select("topic", "arrived_at", F.inline(members).alias("field_name", "json_type"))
+        .groupBy("topic", "field_name", "json_type")
         .agg(
             row_count().alias("messages"),
             F.min("arrived_at").alias("first_seen"),
