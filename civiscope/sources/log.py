@@ -4,16 +4,25 @@ A location of the form ``kafka://host:port,host:port/topic,topic`` names Kafka t
 Spark's Kafka connector on the class path. Any other location is a Parquet file or folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiscope.feeds import DEAD_LETTER_TOPIC, FEEDS
+
 LOG_SCHEMA = (
     "msg_id BIGINT, arrived_at TIMESTAMP, topic STRING, log_partition BIGINT, log_offset BIGINT, "
     "msg_key STRING, payload STRING"
 )
 
 _KAFKA_SCHEME = "kafka://"
-_MAX_KAFKA_PARTITIONS = 2**16
+_KNOWN_TOPICS = [*(feed.topic for feed in FEEDS), DEAD_LETTER_TOPIC]
+
+# The parts of a Kafka message's id. The other 41 bits count milliseconds from 2005 to 2074.
+_TOPIC_BITS, _PARTITION_BITS, _OFFSET_BITS = 3, 8, 12
+_MIDDLE_OF_TIME_MS = 2**41
+
+# Spark would skip a new file whose modification time is a week behind, as that of a restored one.
+_MAX_FILE_AGE = "1000000d"
 
 
 def is_kafka(location: str) -> bool:
@@ -34,16 +43,30 @@ def kafka_options(location: str) -> dict[str, str]:
     }
 
 
+def _arrival_number(topic: Column, partition: Column, offset: Column) -> Column:
+    n_known, position = len(_KNOWN_TOPICS), F.array_position(F.lit(_KNOWN_TOPICS), topic)
+    of_other_topic = n_known + F.pmod(F.crc32(topic), F.lit(2**_TOPIC_BITS - n_known))
+    topic_no = F.when(position > 0, position - 1).otherwise(of_other_topic)
+    parts = [(topic_no, _TOPIC_BITS), (partition, _PARTITION_BITS), (offset, _OFFSET_BITS)]
+    number = F.unix_millis("timestamp") - _MIDDLE_OF_TIME_MS
+    for part, bits in parts:
+        number = F.shiftleft(number, bits).bitwiseOR(part.bitwiseAND(2**bits - 1))
+    return number
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records in the log's columns, with a topic's dotted namespace dropped.
 
-    Kafka orders messages only within a partition, and so does the ``msg_id`` derived here.
+    ``msg_id`` follows the record's time, and then its topic, partition and offset, so a key keeps
+    its order when it moves to a new partition. Topics should be stamped with their append time.
+    Within one millisecond, partitions count modulo 256 and offsets modulo 4,096.
     """
+    topic = F.substring_index("topic", ".", -1)
     partition, offset = F.col("partition").cast("bigint"), F.col("offset")
     return records.select(
-        (offset * _MAX_KAFKA_PARTITIONS + partition).alias("msg_id"),
+        _arrival_number(topic, partition, offset).alias("msg_id"),
         F.col("timestamp").alias("arrived_at"),
-        F.substring_index("topic", ".", -1).alias("topic"),
+        topic.alias("topic"),
         partition.alias("log_partition"),
         offset.alias("log_offset"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
@@ -70,7 +93,8 @@ def read_log(spark: SparkSession, location: str) -> DataFrame:
 
 def follow_files(spark: SparkSession, path: str, schema: str, intake: int | None) -> DataFrame:
     """Parquet files as they appear, at most ``intake`` of them per micro-batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
     if intake:
         reader = reader.option("maxFilesPerTrigger", intake)
     return reader.parquet(path)
