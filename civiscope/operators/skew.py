@@ -5,7 +5,7 @@ Samples only decide where rows are processed. They never change a result.
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,10 @@ def _partitions(spark: SparkSession) -> int:
     return min(width, _MAX_PARTITIONS)
 
 
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
 def _in_memory_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(IN_MEMORY_ROWS_SETTING, str(DEFAULT_IN_MEMORY_ROWS)))
 
@@ -80,13 +84,19 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count keys in a sample. This costs one pass over the key columns."""
         spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-        fraction = _sample_fraction(min(min_rows, _in_memory_rows(spark)))
+        fraction = _sample_fraction(min(_min_hot_rows(spark), _in_memory_rows(spark)))
+        return cls.of_sizes(rows.select(*keys).sample(fraction, _SEED), keys, F.lit(1 / fraction))
+
+    @classmethod
+    def of_sizes(cls, counts: DataFrame, keys: Sequence[str], size: Column) -> "HotKeys":
+        """The hot keys of a table for whose rows those of ``counts`` stand, each for ``size``."""
+        spark = counts.sparkSession
         partitions = _partitions(spark)
-        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, _SEED)
-        largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1)
-        sizes = {key: count / fraction for key, count in largest.collect()}
-        row_limit = max(min_rows, sizes.pop(None, 0) / partitions * _PARTITIONS_PER_HOT_KEY)
+        hashed = counts.select(F.xxhash64(*keys).alias("key"), size.alias("size"))
+        totals = hashed.rollup("key").agg(F.sum("size").alias("size"))
+        sizes = dict(totals.orderBy(F.desc("size")).limit(partitions + 1).collect())
+        share = sizes.pop(None, 0) / partitions * _PARTITIONS_PER_HOT_KEY
+        row_limit = max(_min_hot_rows(spark), share)
         return cls(
             keys=tuple(keys),
             hashes=tuple(key for key, size in sizes.items() if size > row_limit),
@@ -98,8 +108,15 @@ class HotKeys:
         return bool(self.hashes)
 
     def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """The hot keys of groups no larger than these. If none is hot here, no pass is needed."""
-        return HotKeys.find(rows, keys) if self else self
+        """The hot keys of groups no larger than these. If none is hot here, no pass is needed.
+
+        Otherwise it is enough to give the ``rows`` of the keys that are.
+        """
+        if not self:
+            return self
+        found = HotKeys.find(rows, keys)
+        others_fit = self.all_fit_in_memory or self.row_limit <= _in_memory_rows(rows.sparkSession)
+        return replace(found, all_fit_in_memory=found.all_fit_in_memory and others_fit)
 
     def has_row(self) -> Column:
         """True for the rows of hot keys."""
@@ -120,9 +137,9 @@ class Slices:
 
     @classmethod
     def sample(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> "Slices":
-        """Choose cuts along the numeric ``order`` columns."""
-        position = F.when(hot.has_row(), F.struct(F.xxhash64(*hot.keys).alias("_key"), *order))
-        positions = rows.where(hot.has_row()).select(position.alias("position"))
+        """Choose cuts along the numeric ``order`` columns of the hot keys' rows."""
+        position = F.struct(F.xxhash64(*hot.keys).alias("_key"), *order)
+        positions = rows.select(position.alias("position"))
         slice_rows = max(1, int(hot.row_limit / _SLICES_PER_HOT_KEY))
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         drawn = sorted(row.position for row in positions.sample(step / slice_rows, _SEED).collect())
@@ -134,7 +151,7 @@ class Slices:
         return len(set(self._cuts)) < len(self._cuts)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add column ``name``, which rises along a hot key's rows and is 0 for all other keys.
+        """Add column ``name``, which rises along each hot key's rows.
 
         This is a binary search among the cuts, unrolled into one projection per bit so that it
         stays within generated code.

@@ -1,12 +1,13 @@
 """Window functions over each key's ordered rows that never put a hot key into one task.
 
 A plain ``PARTITION BY device ORDER BY time`` sorts a device's whole history in a single task.
-Here a hot key is cut into slices that are windowed in parallel. One summary row per slice then
-tells the other slices what lies before or after them. Without hot keys the plan is the plain
-window. Chained steps share one shuffle and one sort.
+Here the rows of hot keys are checkpointed once and cut into slices that are windowed in parallel.
+One summary row per slice then tells the other slices what lies before or after them. All other
+keys get the plain window. Chained steps share one shuffle and one sort, and none of them reads
+the input again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,11 +28,12 @@ class Timeline:
     Keys must not be null. Order columns must be numeric, not null, and unique within a key.
     """
 
-    _rows: DataFrame
+    _ordinary: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot: HotKeys
-    _slices: Slices | None = None
+    _sliced: DataFrame | None = None
+    _has_oversized_tie: bool = False
     _is_shuffled: bool = False
 
     @classmethod
@@ -41,35 +43,50 @@ class Timeline:
         """Order ``rows``. Pass ``hot`` where the hot keys are already known, to save a pass."""
         if hot is None:
             hot = HotKeys.find(rows, keys)
+        line = cls(rows, tuple(keys), tuple(order), hot)
         if not hot:
-            return cls(rows, tuple(keys), tuple(order), hot)
-        slices = Slices.sample(rows, hot, order)
-        return cls(slices.number(rows, _SLICE), tuple(keys), tuple(order), hot, slices)
+            return line
+        hot_rows = materialize(rows.where(hot.has_row()))
+        slices = Slices.sample(hot_rows, hot, order)
+        return replace(
+            line,
+            _ordinary=rows.where(~hot.has_row()),
+            _sliced=slices.number(hot_rows, _SLICE),
+            _has_oversized_tie=slices.has_oversized_tie,
+        )
 
     @classmethod
     def of_all(cls, rows: DataFrame, order: Sequence[str]) -> "Timeline":
-        """Put all rows in one order. This is a single key, sliced like any other hot one."""
+        """Put summary rows in one order. This is a single key, sliced like any other hot one."""
         return cls.of(rows.withColumn("_all", F.lit(True)), ["_all"], order)
 
     @classmethod
     def of_events(cls, rows: DataFrame, *keys: str) -> "Timeline":
         """Order rows by ``event_ms``, counting only the last arrival for each key and time."""
         line = cls.of(rows, keys, ["event_ms"])
+        ordinary = last_arrival(line._ordinary.repartition(*keys), [*keys, "event_ms"])
+        sliced, groups = line._sliced, [*keys, _SLICE]
         # One shuffle serves both steps, unless a storm of copies has to be thinned out before it.
-        if not (line._slices and line._slices.has_oversized_tie):
-            line = line._shuffled()
-        return replace(line, _rows=last_arrival(line._rows, [*line._groups, "event_ms"]))
+        if line._has_oversized_tie:
+            sliced = last_arrival(sliced, [*groups, "event_ms"]).repartition(*groups)
+        elif line.hot:
+            sliced = last_arrival(sliced.repartition(*groups), [*groups, "event_ms"])
+        return replace(line, _ordinary=ordinary, _sliced=sliced, _is_shuffled=True)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE) if self.hot else self._rows
+        return self._ordinary.unionByName(self._sliced.drop(_SLICE)) if self.hot else self._ordinary
+
+    def hot_within(self, keys: Sequence[str]) -> HotKeys:
+        """The hot keys among groups that subdivide these, found without reading the input."""
+        return self.hot.narrowed(self._sliced, keys)
 
     def with_columns(self, **values: Column) -> "Timeline":
-        return replace(self, _rows=self._rows.withColumns(values))
+        return self._changed(lambda rows, _: rows.withColumns(values))
 
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows. Later steps see only those as neighbours."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._changed(lambda rows, _: rows.where(condition))
 
     def keyed_by(self, *keys: str) -> "Timeline":
         """Subdivide the original keys into consecutive periods, or return to the original keys."""
@@ -77,37 +94,38 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add one column per window function."""
-        window = Window.partitionBy(*self._groups).orderBy(*self.order)
-        if not self.hot:
-            columns = {name: scan.over(window) for name, scan in scans.items()}
-            return replace(self, _rows=self._rows.withColumns(columns), _is_shuffled=True)
-
-        carried = {f"_carry_{name}": scan for name, scan in scans.items()}
-        columns = {
-            name: scan.over_slice(window, F.col(f"_carry_{name}")) for name, scan in scans.items()
-        }
-        line = self._shuffled()
-        joined = line._rows.join(F.broadcast(self._carries(carried)), self._groups, "left")
-        return replace(line, _rows=joined.withColumns(columns).drop(*carried))
+        line = self._shuffled() if self.hot else replace(self, _is_shuffled=True)
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        columns = {name: scan.over(window) for name, scan in scans.items()}
+        sliced = line._scanned_in_slices(scans) if self.hot else None
+        return replace(line, _ordinary=line._ordinary.withColumns(columns), _sliced=sliced)
 
-    @property
-    def _groups(self) -> list[str]:
-        return [*self.keys, _SLICE] if self.hot else list(self.keys)
+    def _changed(self, change: Callable[[DataFrame, list[str]], DataFrame]) -> "Timeline":
+        """Apply a function of rows and their grouping to both the ordinary and the sliced rows."""
+        sliced = change(self._sliced, [*self.keys, _SLICE]) if self.hot else None
+        return replace(self, _ordinary=change(self._ordinary, list(self.keys)), _sliced=sliced)
 
     def _shuffled(self) -> "Timeline":
         """Left to itself, Spark would keep rows that are already partitioned by key together."""
         if self._is_shuffled:
             return self
-        return replace(self, _rows=self._rows.repartition(*self._groups), _is_shuffled=True)
+        shuffled = self._changed(lambda rows, groups: rows.repartition(*groups))
+        return replace(shuffled, _is_shuffled=True)
 
-    def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
-        """What crosses the cuts: two rows each at most. :class:`HotKeys` bounds the cuts."""
-        position = F.struct(*self.order)
+    def _scanned_in_slices(self, scans: Mapping[str, Scan]) -> DataFrame:
+        """What crosses the cuts is two rows each at most, and :class:`HotKeys` bounds the cuts."""
+        groups, position = [*self.keys, _SLICE], F.struct(*self.order)
+        carried = {f"_carry_{name}": scan for name, scan in scans.items()}
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        return materialize(
-            self._rows.where(self.hot.has_row())
-            .groupBy(*self._groups)
-            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
-            .withColumns({name: scan.carry(name, slices) for name, scan in scans.items()})
-            .dropna(how="all", subset=list(scans))
+        carries = materialize(
+            self._sliced.groupBy(*groups)
+            .agg(*(scan.summary(position).alias(name) for name, scan in carried.items()))
+            .withColumns({name: scan.carry(name, slices) for name, scan in carried.items()})
+            .dropna(how="all", subset=list(carried))
         )
+        window = Window.partitionBy(*groups).orderBy(*self.order)
+        columns = {
+            name: scan.over_slice(window, F.col(f"_carry_{name}")) for name, scan in scans.items()
+        }
+        joined = self._sliced.join(F.broadcast(carries), groups, "left")
+        return joined.withColumns(columns).drop(*carried)

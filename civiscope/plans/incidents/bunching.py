@@ -12,14 +12,11 @@ Either way gives *timer starts*: ``route_id``, ``bus_id``, ``other_bus_id``, ``m
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiscope.concurrency import concurrently
 from civiscope.feeds import BUSES
 from civiscope.operators.frames import union_of
-from civiscope.operators.skew import HotKeys
 from civiscope.plans.incidents import bunching_joins, bunching_sweep
-from civiscope.plans.incidents.bus_pairs import FIX_COLUMNS, rough_bus_count
+from civiscope.plans.incidents.bus_pairs import FIX_COLUMNS, RouteProfile
 from civiscope.sources.history import read_valid
-from civiscope.storage.workspace import materialize
 
 SWEPT_BUSES_SETTING = "spark.civiscope.maxSweptBuses"
 DEFAULT_SWEPT_BUSES = 150
@@ -31,12 +28,8 @@ class _LargeRoutes:
     def __init__(self, fixes: DataFrame):
         spark = fixes.sparkSession
         most_buses = int(spark.conf.get(SWEPT_BUSES_SETTING, str(DEFAULT_SWEPT_BUSES)))
-        fleets = fixes.groupBy("route_id").agg(rough_bus_count().alias("buses"))
-        self._hot, self._crowded = concurrently(
-            spark,
-            lambda: HotKeys.find(fixes, ["route_id"]),
-            lambda: materialize(fleets.where(F.col("buses") > most_buses)),
-        )
+        profile = RouteProfile.of(fixes)
+        self._hot, self._crowded = profile.hot, profile.sizes.where(F.col("buses") > most_buses)
         self._any_crowded = not self._crowded.isEmpty()
 
     def __bool__(self) -> bool:

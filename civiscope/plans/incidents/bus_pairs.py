@@ -33,9 +33,21 @@ _BLOCK = ["block", "route_id"]
 _DETAILS = ["bus_id", "msg_id", "event_ms", "lat", "lon", "seq", "until", "next", *ROUTE_SIZES]
 
 
-def rough_bus_count() -> Column:
-    """Aggregate: the buses to within about a fifth. It sizes the work and affects no result."""
-    return F.approx_count_distinct("bus_id", 0.2)
+@dataclass(frozen=True)
+class RouteProfile:
+    """Each route's ``fixes`` and ``buses``, and the hot routes, from a single pass.
+
+    The buses are counted to within about a fifth. They size the work and affect no result.
+    """
+
+    sizes: DataFrame
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, fixes: DataFrame) -> "RouteProfile":
+        buses = F.approx_count_distinct("bus_id", 0.2).alias("buses")
+        sizes = materialize(fixes.groupBy("route_id").agg(buses, row_count().alias("fixes")))
+        return cls(sizes, HotKeys.of_sizes(sizes, ["route_id"], F.col("fixes")))
 
 
 def is_fresh(first: str, second: str) -> Column:
@@ -55,19 +67,19 @@ def _in_blocks_between(rows: DataFrame, after: ColumnOrName, before: ColumnOrNam
     return rows.where(first <= last).withColumn("block", F.explode(blocks))
 
 
-def _numbered_by_route(fixes: DataFrame, order: Sequence[str]) -> Timeline:
+def _numbered_by_route(fixes: DataFrame, order: Sequence[str], profile: RouteProfile) -> Timeline:
     """Each bus's fixes on a route, with their number ``seq`` among all of the route's."""
     bus = ["route_id", "bus_id"]
-    routes = Timeline.of(fixes, ["route_id"], order).scan(seq=RowNumber())
-    hot_buses = routes.hot.narrowed(fixes, bus)
-    numbered = materialize(routes.rows) if hot_buses else routes.rows
-    return Timeline.of(numbered, bus, ["seq"], hot_buses)
+    routes = Timeline.of(fixes, ["route_id"], order, profile.hot)
+    hot_buses, numbered = routes.hot_within(bus), routes.scan(seq=RowNumber()).rows
+    return Timeline.of(materialize(numbered) if hot_buses else numbered, bus, ["seq"], hot_buses)
 
 
-def _linked(by_bus: Timeline, fixes: DataFrame) -> DataFrame:
-    sizes = fixes.groupBy("route_id").agg(
-        (rough_bus_count() * _BLOCK_FIXES_PER_BUS + 1).alias("block_size"),
-        (row_count() + 1).alias("end_seq"),
+def _linked(by_bus: Timeline, profile: RouteProfile) -> DataFrame:
+    sizes = profile.sizes.select(
+        "route_id",
+        (F.col("buses") * _BLOCK_FIXES_PER_BUS + 1).alias("block_size"),
+        (F.col("fixes") + 1).alias("end_seq"),
     )
     linked = by_bus.scan(until=Following("seq"), next=Following(F.struct("event_ms", "lat", "lon")))
     return materialize(
@@ -96,18 +108,20 @@ class RouteTracks:
         arrived = fixes.select(*FIX_COLUMNS, F.lit(1).alias("is_new"))
         if known is not None:
             arrived = arrived.unionByName(known.withColumn("is_new", F.lit(0)))
-        by_bus = _numbered_by_route(arrived, ["is_new", "msg_id"])
-        return cls(_linked(by_bus, arrived), F.col("is_new") == 1, by_bus.hot)
+        profile = RouteProfile.of(arrived)
+        by_bus = _numbered_by_route(arrived, ["is_new", "msg_id"], profile)
+        return cls(_linked(by_bus, profile), F.col("is_new") == 1, by_bus.hot)
 
     @classmethod
     def in_event_order(cls, fixes: DataFrame) -> "RouteTracks":
         """Order fixes by their own time, counting only the last arrival for a bus and time."""
+        profile = RouteProfile.of(fixes)
         by_bus = (
-            _numbered_by_route(fixes.select(*FIX_COLUMNS), ["event_ms", "msg_id"])
+            _numbered_by_route(fixes.select(*FIX_COLUMNS), ["event_ms", "msg_id"], profile)
             .scan(next_ms=Following("event_ms"))
             .where(~F.col("event_ms").eqNullSafe(F.col("next_ms")))
         )
-        return cls(_linked(by_bus, fixes), F.lit(True), by_bus.hot)
+        return cls(_linked(by_bus, profile), F.lit(True), by_bus.hot)
 
     def route_sizes(self) -> DataFrame:
         return self.fixes.where(F.isnull("next")).select("route_id", *ROUTE_SIZES).distinct()
