@@ -1,51 +1,111 @@
 """Shrink bus tracks for long-term storage by Douglas-Peucker simplification."""
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
+from civiscope.functions.columns import clamped
 from civiscope.functions.geo import METRES_PER_DEGREE
-from civiscope.operators.scans import LastKnown, Previous, RowNumber
+from civiscope.operators.frames import join_summary, union_of
+from civiscope.operators.scans import LastKnown, Previous
+from civiscope.operators.skew import split_off_large_groups
 from civiscope.operators.tasks import ship_with_tasks
 from civiscope.operators.timeline import Timeline
 from civiscope.rules import STALE_POSITION_MS
 from civiscope.sources.history import read_valid
+from civiscope.storage.workspace import materialize
 
 ship_with_tasks(__name__)
 
 TOLERANCE_M = 50
-FIXES_PER_PIECE = 20_000
 
 _COLUMNS = ["msg_id", "bus_id", "event_ms", "lat", "lon"]
+_PIECE = ["bus_id", "piece"]
+_PLAIN_SPLITS = 12
 
 
-def thin_tracks(fixes: DataFrame, fixes_per_piece: int = FIXES_PER_PIECE) -> DataFrame:
+def thin_tracks(fixes: DataFrame) -> DataFrame:
     """Keep the fixes needed to trace each track to within the tolerance.
 
-    A very long track is simplified in pieces, which bounds a task's memory and costs two kept
-    fixes per cut.
+    A task simplifies whole tracks. For one that is too long for its memory, the first splits are
+    made by distributed aggregates, at the same fixes, until the pieces fit.
     """
-    fix_no = F.col("fix_no")
     continues = F.col("event_ms") - F.col("previous_ms") <= STALE_POSITION_MS
     line = (
         Timeline.of_events(fixes.select(*_COLUMNS), "bus_id")
-        .scan(previous_ms=Previous("event_ms"), fix_no=RowNumber())
-        .scan(opening=LastKnown(F.when(continues, None).otherwise(F.struct("fix_no", "lat"))))
-        .with_columns(piece=fix_no - (fix_no - F.col("opening.fix_no")) % fixes_per_piece)
+        .scan(previous_ms=Previous("event_ms"))
+        .scan(opening=LastKnown(F.when(continues, None).otherwise(F.struct("event_ms", "lat"))))
     )
-    # Without hot buses, each bus already lies whole and in order in one partition.
-    whole_pieces = line.rows.repartition("bus_id", "piece") if line.hot else line.rows
-    points = whole_pieces.sortWithinPartitions("bus_id", "event_ms").select(
+    points = line.rows.select(
         *_COLUMNS,
-        (fix_no == F.col("piece")).alias("opens"),
+        F.col("opening.event_ms").alias("piece"),
+        F.lit(False).alias("is_copy"),
         (F.col("lon") * METRES_PER_DEGREE * F.cos(F.radians("opening.lat"))).alias("x"),
         (F.col("lat") * METRES_PER_DEGREE).alias("y"),
     )
-    return points.mapInArrow(_simplify_batches, points.select(*_COLUMNS).schema)
+    if not line.hot.all_fit_in_memory:
+        points = _in_pieces_that_fit(points).repartition(*_PIECE)
+    elif line.hot:
+        points = points.repartition(*_PIECE)
+    return (
+        points.sortWithinPartitions("bus_id", "event_ms", "piece")
+        .withColumn("opens", F.col("event_ms") == F.col("piece"))
+        .mapInArrow(_simplify_batches, points.select(*_COLUMNS).schema)
+    )
+
+
+def _in_pieces_that_fit(points: DataFrame) -> DataFrame:
+    """Split long pieces until none is left. A ``piece`` is named by the time of its first fix.
+
+    On a track such as a spiral, each split shaves off only an end. Pieces that are still too long
+    after many splits are therefore also halved, which keeps one more fix for each true split.
+    """
+    finished = []
+    for splits in count():
+        fitting, long = split_off_large_groups(materialize(points), _PIECE)
+        finished.append(fitting)
+        if long is None:
+            return union_of(finished)
+        points = _split_once(long, also_halve=splits >= _PLAIN_SPLITS)
+
+
+def _split_once(points: DataFrame, also_halve: bool) -> DataFrame:
+    """Cut each piece at its farthest fix, which both sides get, or reduce it to its two ends."""
+    event_ms, point = F.col("event_ms"), F.struct("event_ms", "x", "y")
+    ends = points.groupBy(*_PIECE).agg(F.min(point).alias("a"), F.max(point).alias("b"))
+    farthest = F.max(F.struct(_offset_m().alias("offset_m"), (-event_ms).alias("backwards")))
+    middle = [F.percentile_approx(event_ms, 0.5, 100)] if also_halve else []
+    cuts = F.sort_array(F.array_distinct(F.array(-farthest["backwards"], *middle)))
+    verdicts = (
+        join_summary(points, ends, _PIECE)
+        .groupBy(*_PIECE)
+        .agg(
+            F.when(farthest["offset_m"] > TOLERANCE_M, cuts).alias("cuts"),
+            F.max(event_ms).alias("end_ms"),
+        )
+    )
+    needed = join_summary(points, materialize(verdicts), _PIECE).where(
+        F.isnotnull("cuts") | event_ms.isin(F.col("piece"), F.col("end_ms"))
+    )
+    last_cut = F.array_max(F.filter("cuts", lambda cut: cut < event_ms))
+    originals = needed.withColumn("piece", F.coalesce(last_cut, "piece"))
+    copies = needed.where(F.array_contains("cuts", event_ms) & (event_ms > F.col("piece")))
+    copies = copies.withColumns({"piece": event_ms, "is_copy": F.lit(True)})
+    return originals.unionByName(copies).select(*points.columns)
+
+
+def _offset_m() -> Column:
+    """The distance of a point from the segment between structs ``a`` and ``b``."""
+    reach_x, reach_y = (F.col(axis) - F.col(f"a.{axis}") for axis in "xy")
+    span_x, span_y = (F.col(f"b.{axis}") - F.col(f"a.{axis}") for axis in "xy")
+    share = F.try_divide(reach_x * span_x + reach_y * span_y, span_x * span_x + span_y * span_y)
+    along = clamped(share, 0, 1)
+    return F.hypot(reach_x - along * span_x, reach_y - along * span_y)
 
 
 def _simplify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +123,8 @@ def _simplify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _simplify(pieces: pa.Table) -> list[pa.RecordBatch]:
     opens = pieces["opens"].to_numpy()
     points = pieces["x"].to_numpy() + 1j * pieces["y"].to_numpy()
-    return pieces.select(_COLUMNS).filter(_needed(points, opens | np.roll(opens, -1))).to_batches()
+    is_kept = _needed(points, opens | np.roll(opens, -1)) & ~pieces["is_copy"].to_numpy()
+    return pieces.select(_COLUMNS).filter(is_kept).to_batches()
 
 
 def _needed(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
