@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiscope.functions.columns import row_count
 from civiscope.functions.geo import METRES_PER_DEGREE, cube_number, distance_m, earth_centred, place
+from civiscope.storage.workspace import materialize
 
 # Wider cells mean fewer copies of a row but more candidates to rule out.
-_RADII_PER_CELL = 8
+_RADII_PER_CELL = 3
+_RIGHT_ROWS_PER_SALT = 128
 _AXES = ("_x", "_y", "_z")
 
 
@@ -17,13 +20,19 @@ def _details(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def near_pairs(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], radius_m: int, condition: Column
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    radius_m: int,
+    condition: Column,
+    may_be_dense: bool = False,
 ) -> DataFrame:
     """Pair rows with equal keys whose ``lat`` and ``lon`` are under ``radius_m`` apart.
 
     The result holds the keys, both rows as structs ``a`` and ``b``, and ``distance_m``. Only pairs
     that meet ``condition`` are measured. A right row has one grid cell and a left row is copied
     to the few cells it can reach, so the pairs come from an equi-join and each appears once.
+    If the right rows ``may_be_dense``, they are counted first and crowded cells are divided.
     """
     cell_m = radius_m * _RADII_PER_CELL
     home = cube_number(*(F.floor(metres / cell_m) for metres in earth_centred(place())))
@@ -34,12 +43,35 @@ def near_pairs(
     for axis, metres in zip(_AXES, earth_centred(a)):
         lowest, highest = (F.floor((metres + reach) / cell_m) for reach in (-radius_m, radius_m))
         visits = visits.withColumn(axis, F.explode(F.sequence(lowest, highest)))
+    visits, cell = visits.withColumn("_cell", cube_number(*_AXES)), ["_cell", *keys]
+    if may_be_dense:
+        visits, homes, cell = _with_dense_cells_salted(visits, homes, cell)
 
     distance = distance_m(a, b)
     is_level = F.abs(a.lat - b.lat) <= (radius_m + 1) / METRES_PER_DEGREE
     return (
-        visits.withColumn("_cell", cube_number(*_AXES))
-        .join(homes.hint("merge"), ["_cell", *keys])
+        visits.join(homes.hint("merge"), cell)
         .where(condition & is_level & (distance < radius_m))
         .select(*keys, "a", "b", distance.alias("distance_m"))
     )
+
+
+def _with_dense_cells_salted(
+    visits: DataFrame, homes: DataFrame, cell: list[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Scatter a dense cell's rows over salts, copy its visitors to each, and give the new key.
+
+    Such a cell is few bytes but much work, so the number of tasks is not left to adaptive planning.
+    """
+    sizes = homes.groupBy(*cell).agg(F.ceil(row_count() / _RIGHT_ROWS_PER_SALT).alias("_salts"))
+    dense = materialize(sizes.where(F.col("_salts") > 1))
+    if dense.isEmpty():
+        return visits, homes, cell
+    salts, key = F.coalesce("_salts", F.lit(1)), [*cell, "_salt"]
+    tasks = int(homes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(dense, cell, "left").withColumn("_salt", salt).repartition(tasks, *key)
+
+    every_salt, own_salt = F.explode(F.sequence(F.lit(0), salts - 1)), F.pmod(F.hash("b"), salts)
+    return salted(visits, every_salt), salted(homes, own_salt), key

@@ -45,7 +45,7 @@ def cross_route_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     route_a, route_b = F.col("a.route_id"), F.col("b.route_id")
     return (
-        near_pairs(places, places, ["minute_ms"], NEAR_M, route_a < route_b)
+        near_pairs(places, places, ["minute_ms"], NEAR_M, route_a < route_b, may_be_dense=True)
         .groupBy(route_a.alias("route_a"), route_b.alias("route_b"))
         .agg(
             F.sum(F.col("a.buses") * F.col("b.buses")).alias("encounters"),
