@@ -2,8 +2,9 @@
 
 The fixes are reduced at once to moves between map cells, so all later work is bounded by the
 routes' extent. Buses lay over at the ends of a route, which makes the place with the most standing
-its origin. The shortest distance from there over observed moves orders the cells, and the busiest
-cell of each stretch gives the path.
+its origin. A route on which no bus halts begins where one was first seen to move. The shortest
+distance from there over observed moves orders the cells, and the busiest cell of each stretch gives
+the path. A gap in reception is bridged where there is no other way.
 """
 
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
-from civiscope.functions.columns import is_true, row_count
+from civiscope.functions.columns import is_true, quotient, row_count
 from civiscope.functions.geo import cell_number, cell_tile, distance_m, grid_cell, place
 from civiscope.operators.frames import join_summary, union_of
 from civiscope.operators.geofence import CORRIDOR, TERMINAL, mark_inside
@@ -22,6 +23,7 @@ from civiscope.operators.shortest_paths import shortest_paths
 from civiscope.plans.transit.fences import read_fences
 from civiscope.plans.transit.schedule import route_schedule_load
 from civiscope.plans.transit.tracks import MAX_FIX_DURATION_MS, is_standing, steps
+from civiscope.rules import STALE_POSITION_MS
 from civiscope.sources.history import read_valid
 from civiscope.storage.workspace import materialize
 
@@ -37,6 +39,8 @@ WAYPOINT_SPACING_M = 250
 MIN_LOOP_DETOUR = 1.5
 
 _CELL = ["route_id", "node"]
+# Added to the length of a move across a gap. It exceeds any path, so the remainder is the distance.
+_GAP_PENALTY = 2**32
 
 
 def _node(struct: str | None = None) -> Column:
@@ -45,8 +49,8 @@ def _node(struct: str | None = None) -> Column:
 
 def _moves(fixes: DataFrame) -> DataFrame:
     """Fixes by their cell ``node`` and, if they were plausibly driven to, its ``source``."""
-    is_prompt = F.col("step_ms") <= MAX_FIX_DURATION_MS
-    was_driven = F.col("same_route") & is_prompt & ~F.col("too_fast")
+    is_same_run = F.col("same_route") & (F.col("step_ms") <= STALE_POSITION_MS)
+    was_driven = is_same_run & ~F.col("too_fast")
     return (
         steps(fixes)
         .rows.groupBy(
@@ -55,7 +59,13 @@ def _moves(fixes: DataFrame) -> DataFrame:
             F.when(was_driven, _node("before")).alias("source"),
             is_standing().alias("is_standing"),
         )
-        .agg(F.sum("lat").alias("lats"), F.sum("lon").alias("lons"), row_count().alias("fixes"))
+        .agg(
+            F.sum("lat").alias("lats"),
+            F.sum("lon").alias("lons"),
+            row_count().alias("fixes"),
+            F.min("event_ms").alias("first_ms"),
+            (F.min("step_ms") > MAX_FIX_DURATION_MS).alias("spans_gap"),
+        )
     )
 
 
@@ -81,12 +91,13 @@ def _halts(moves: DataFrame) -> DataFrame:
 def _links(moves: DataFrame, cells: DataFrame) -> DataFrame:
     """Each route's moves as two graphs: ``one_way`` as driven, and open in both directions."""
     sources = cells.select("route_id", F.col("node").alias("source"), F.struct("*").alias("start"))
+    penalty = F.when(F.every("spans_gap"), _GAP_PENALTY).otherwise(0)
     links = (
-        moves.select(*_CELL, "source")
-        .distinct()
+        moves.groupBy(*_CELL, "source")
+        .agg(penalty.alias("penalty"))
         .join(cells, _CELL)
         .join(sources, ["route_id", "source"])
-        .withColumn("cost", F.ceil(distance_m(place("start"), place())))
+        .withColumn("cost", F.ceil(distance_m(place("start"), place())) + F.col("penalty"))
     )
 
     def link(one_way: bool, source: str, node: str) -> Column:
@@ -108,8 +119,11 @@ def _with_distance_along(cells: DataFrame, moves: DataFrame) -> DataFrame:
         partial(cell_tile, centre="origin"),
         keys=["route_id", "origin", "one_way"],
     )
+    shortest, one_way = F.min("cost"), F.max("cost")
+    has_no_more_gaps = quotient(one_way, _GAP_PENALTY) == quotient(shortest, _GAP_PENALTY)
     distances = costs.groupBy(*_CELL).agg(
-        F.min("cost").alias("shortest_m"), F.max("cost").alias("as_driven_m")
+        (shortest % _GAP_PENALTY).alias("shortest_m"),
+        (F.when(has_no_more_gaps, one_way).otherwise(shortest) % _GAP_PENALTY).alias("as_driven_m"),
     )
     detour = F.try_divide(F.sum("as_driven_m"), F.sum("shortest_m"))
     kinds = distances.groupBy("route_id").agg(is_true(detour >= MIN_LOOP_DETOUR).alias("is_loop"))
@@ -122,18 +136,40 @@ def _with_distance_along(cells: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _points(cells: DataFrame, halts: DataFrame) -> DataFrame:
-    """Every stop, and the busiest cell of each stretch that has none."""
+    """Every stop, and the busiest cell of each stretch that has none.
+
+    On a route so seldom seen that most cells have a single fix, one is enough for a waypoint.
+    """
+    route = Window.partitionBy("route_id")
+    is_backed = (F.col("fixes") >= MIN_FIXES) | (F.avg("fixes").over(route) < MIN_FIXES)
+    covered_share = F.sum("fixes").over(route) / F.col("route_fixes")
     point = F.struct("lat", "lon", "fixes")
     is_stop = is_true(F.col("halt.fixes") >= F.col("layover_fixes") * MIN_STANDING_SHARE)
     stretch = Window.partitionBy("route_id", F.floor(F.col("along_m") / WAYPOINT_SPACING_M))
     rank = F.row_number().over(stretch.orderBy(F.desc("is_stop"), F.desc("fixes"), "node"))
     return (
         cells.join(halts.select(*_CELL, point.alias("halt")), _CELL, "left")
-        .withColumn("is_stop", is_stop)
+        .withColumns({"is_stop": is_stop, "is_backed": is_backed, "covered_share": covered_share})
         .withColumn("rank", rank)
-        .where(is_stop | ((F.col("rank") == 1) & (F.col("fixes") >= MIN_FIXES)))
+        .where(is_stop | ((F.col("rank") == 1) & F.col("is_backed")))
         .withColumn("point", F.when(is_stop, F.col("halt")).otherwise(point))
-        .select("route_id", "along_m", "is_stop", "point.*")
+        .select("route_id", "along_m", "is_stop", "point.*", "covered_share")
+    )
+
+
+def _origins(moves: DataFrame, halts: DataFrame) -> DataFrame:
+    """Each route's ``origin``, the standing there as ``layover_fixes``, and all ``route_fixes``."""
+    layovers = first_per_key(halts, ["route_id"], "at_terminal", F.desc("fixes"), "node").select(
+        "route_id", F.col("node").alias("origin"), F.col("fixes").alias("layover_fixes")
+    )
+    departure = F.when(F.col("source") != F.col("node"), F.struct("first_ms", "source"))
+    return (
+        moves.groupBy("route_id")
+        .agg(F.min(departure)["source"].alias("departure"), F.sum("fixes").alias("route_fixes"))
+        .join(layovers, "route_id", "left")
+        .withColumn("origin", F.coalesce("origin", "departure"))
+        .where(F.isnotnull("origin"))
+        .drop("departure")
     )
 
 
@@ -141,10 +177,7 @@ def infer_shapes(fixes: DataFrame, terminals: DataFrame) -> DataFrame:
     """Each route's points in order. A known terminal is never the origin, so paths lead to it."""
     moves = materialize(_moves(fixes))
     halts = materialize(mark_inside(_halts(moves), terminals, "at_terminal"))
-    origins = first_per_key(halts, ["route_id"], "at_terminal", F.desc("fixes"), "node").select(
-        "route_id", F.col("node").alias("origin"), F.col("fixes").alias("layover_fixes")
-    )
-    cells = materialize(join_summary(_centres(moves), origins, ["route_id"]))
+    cells = materialize(join_summary(_centres(moves), _origins(moves, halts), ["route_id"]))
     points = _points(_with_distance_along(cells, moves), halts)
     in_order = Window.partitionBy("route_id").orderBy("along_m", "lat", "lon")
     stops_so_far = F.count_if("is_stop").over(in_order).cast("int")
@@ -156,6 +189,7 @@ def infer_shapes(fixes: DataFrame, terminals: DataFrame) -> DataFrame:
         "along_m",
         F.when(F.col("is_stop"), stops_so_far).alias("stop_no"),
         "fixes",
+        "covered_share",
     )
 
 
@@ -163,7 +197,8 @@ def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the path and ordered stops of each route from its buses' positions.
 
     There is one row per point of a path, ``along_m`` from its origin and backed by ``fixes``
-    positions. Stops have a ``stop_no``. ``is_scheduled`` and ``has_corridor`` show which routes
+    positions. Stops have a ``stop_no``. ``covered_share`` is the part of the route's fixes that
+    lie in cells connected to the origin. ``is_scheduled`` and ``has_corridor`` show which routes
     the hand-kept tables lack, where the inferred shape is all there is.
     """
     terminals = read_fences(spark, data_dir, TERMINAL)
