@@ -16,22 +16,25 @@ def reactive_energy_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each meter's monthly reactive energy, and the part beyond a power factor of 0.9.
 
     Each reading's power factor is applied to the energy used since the reading before, so heavy
-    hours weigh more than in a plain mean. Readings with a power factor of 0 allow no such
-    estimate and are left out.
+    hours weigh more than in a plain mean. A power factor of 0 allows no such estimate. That energy
+    is part of ``used_kwh`` and is shown as ``unrated_kwh``, but the other figures leave it out.
     """
-    power_factor, used_kwh = F.col("power_factor"), F.col("used_kwh")
-    allowed_kvarh = used_kwh * math.tan(math.acos(TOLERATED_POWER_FACTOR))
+    power_factor, used_kwh, rated_kwh = map(F.col, ["power_factor", "used_kwh", "rated_kwh"])
+    if_rated = used_kwh * (power_factor > 0).cast("int")
+    allowed_kvarh = rated_kwh * math.tan(math.acos(TOLERATED_POWER_FACTOR))
     return (
         read_usage(spark, data_dir)
-        .where(power_factor > 0)
         .groupBy("meter_id", utc_month("event_ms").alias("month_start"))
         .agg(
             F.sum(used_kwh).alias("used_kwh"),
-            F.sum(used_kwh * F.tan(F.acos(power_factor))).alias("reactive_kvarh"),
+            F.sum(used_kwh - if_rated).alias("unrated_kwh"),
+            F.sum(if_rated).alias("rated_kwh"),
+            F.sum(if_rated * F.tan(F.acos(power_factor))).alias("reactive_kvarh"),
         )
         .select(
             "*",
-            F.try_divide(used_kwh, F.hypot(used_kwh, "reactive_kvarh")).alias("power_factor"),
+            F.try_divide(rated_kwh, F.hypot(rated_kwh, "reactive_kvarh")).alias("power_factor"),
             F.greatest(F.col("reactive_kvarh") - allowed_kvarh, F.lit(0.0)).alias("excess_kvarh"),
         )
+        .drop("rated_kwh")
     )
