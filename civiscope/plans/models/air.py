@@ -62,11 +62,15 @@ def zone_aqi_forecast(
 
 
 def pm25_imputation(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    max_level: float = MAX_CREDIBLE_LEVEL,
 ) -> DataFrame:
     """Estimate PM2.5 from the other pollutants where it is missing, and after a training cutoff.
 
     A fleet-wide linear model is scaled by how each sensor read against it before the cutoff.
+    Levels outside 0 to ``max_level`` count as faults: the model neither learns from nor gives them.
     """
     readings = (
         read_feed(spark, data_dir, AIR)
@@ -75,10 +79,10 @@ def pm25_imputation(
     )
     age_ms = epoch_ms(cutoff) - F.col("event_ms").cast("double")
     in_training = F.isnotnull("pm25") & (age_ms > 0)
-    is_credible = (F.least(*POLLUTANTS) >= 0) & (F.greatest(*POLLUTANTS) <= MAX_CREDIBLE_LEVEL)
+    is_credible = (F.least(*POLLUTANTS) >= 0) & (F.greatest(*POLLUTANTS) <= max_level)
     training = readings.where(in_training & is_credible)
     fitted = fit_linear(training, ["pm10", "no2"], "pm25", F.lit(0.0))
-    fleet_estimate = clamped(fitted, 0, MAX_CREDIBLE_LEVEL)
+    fleet_estimate = clamped(fitted, 0, max_level)
 
     recency = F.pow(0.5, age_ms / _CALIBRATION_HALF_LIFE_MS)
     measured = F.sum(recency * F.col("pm25")) + _CALIBRATION_PRIOR

@@ -20,15 +20,19 @@ MAX_CREDIBLE_WAIT_SEC = 2 * LONG_WAIT_SEC
 
 
 def congestion_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    max_wait_sec: int = MAX_CREDIBLE_WAIT_SEC,
 ) -> DataFrame:
     """Predict each junction's chance of a long wait one hour ahead, after a training cutoff.
 
     One logistic model serves all junctions. It sees the past hour's waits and how that hour and
     the coming one typically go. A junction unseen in training is expected to stay as it was.
+    In the features, a longer wait than ``max_wait_sec`` counts as that.
     """
     in_training = ends_by(cutoff)
-    wait_sec = F.least("avg_wait_sec", F.lit(MAX_CREDIBLE_WAIT_SEC))
+    wait_sec = F.least("avg_wait_sec", F.lit(max_wait_sec))
     last_hour = {
         f"last_{name}": hours_ago(name, 1, "junction_id")
         for name in ("congested", "peak", "closing", "typical")
