@@ -16,7 +16,7 @@ from civiscope.operators.frames import union_of
 from civiscope.sources.history import DEAD_LETTERS, read_table
 from civiscope.storage import files
 from civiscope.storage.tables import Layout, PartitionedTable
-from civiscope.storage.workspace import OwnFolder, output_folder
+from civiscope.storage.workspace import OwnFolder, is_committed, output_folder
 
 RETENTION_DAYS = {feed.table: feed.retention_days for feed in FEEDS} | {
     DEAD_LETTERS: DEAD_LETTER_RETENTION_DAYS
@@ -61,37 +61,46 @@ class RetainedCopy:
                 self._store.remove(f"{self._stream}/{files.name_of(folder)}")
 
 
-def _cutoffs(streams: Mapping[str, DataFrame]) -> dict[str, datetime]:
-    """Each stream's cutoff in UTC, counted back from the latest arrival in any of them."""
+def _latest_arrival_us(streams: Mapping[str, DataFrame]) -> int:
     arrivals = union_of(rows.select("arrived_at") for rows in streams.values())
-    latest_us = arrivals.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-    now = EPOCH + timedelta(microseconds=latest_us or 0)
-    return {stream: now - timedelta(days=RETENTION_DAYS[stream]) for stream in streams}
+    return arrivals.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
+
+
+def _rows_by_date(spark: SparkSession, copy: str) -> DataFrame:
+    """A copy's rows per date. This needs only the footers of its files."""
+    stored = spark.read.schema("msg_id BIGINT, arrival_date DATE").parquet(copy)
+    return stored.groupBy("arrival_date").agg(row_count().alias("rows"))
 
 
 def retention_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Enforce each stream's retention on a stored copy, and report what was kept and purged.
 
-    Each run makes its own ``retained-*`` copy under ``output`` and marks it with ``_SUCCESS`` once
-    it is purged. The input and the copies of earlier runs are never deleted from.
+    Now is the latest arrival in any stream, and the copy is ``retained-<now>`` under ``output``.
+    A stream appears there once it is purged. A purge at the same now takes up only the streams
+    that are missing, so it finishes an interrupted one and otherwise writes nothing. The report
+    is counted in the copy. The input and the copies of earlier runs are never deleted from.
     """
     streams = {stream: read_table(spark, data_dir, stream) for stream in RETENTION_DAYS}
-    cutoffs = _cutoffs(streams)
-    store = OwnFolder(spark, output_folder(spark, "retention", output), "retained")
-
-    def retain(stream: str) -> None:
-        RetainedCopy(store, stream, streams[stream]).purge(cutoffs[stream])
-
-    concurrently(spark, *(partial(retain, stream) for stream in streams))
-    files.write_text(spark, f"{store.path}/_SUCCESS", "")
-    logger.info("The retained copy is in %s", store.path)
-
-    verdicts = union_of(
-        rows.select(
-            F.lit(stream).alias("stream"), arrival_date(), _is_kept(cutoffs[stream]).alias("kept")
-        )
-        for stream, rows in streams.items()
-    )
-    return verdicts.groupBy("stream", "arrival_date").agg(
-        F.count_if("kept").alias("kept_rows"), F.count_if(~F.col("kept")).alias("purged_rows")
+    now_us, folder = _latest_arrival_us(streams), output_folder(spark, "retention", output)
+    store = f"{folder}/retained-{now_us}"
+
+    def retain(stream: str) -> DataFrame:
+        copy, census = f"{store}/{stream}", f"{store}/before_purge/{stream}"
+        if not is_committed(spark, copy):
+            draft = OwnFolder(spark, folder, "draft")
+            retained = RetainedCopy(draft, stream, streams[stream])
+            _rows_by_date(spark, retained.table.path).write.parquet(f"{draft.path}/census")
+            retained.purge(EPOCH + timedelta(days=-RETENTION_DAYS[stream], microseconds=now_us))
+            draft.commit("census", census)
+            draft.commit(stream, copy)
+            draft.remove()
+        before = spark.read.schema("arrival_date DATE, rows BIGINT").parquet(census)
+        kept = _rows_by_date(spark, copy).withColumnRenamed("rows", "kept")
+        return union_of([before, kept]).withColumn("stream", F.lit(stream))
+
+    counts = union_of(concurrently(spark, *(partial(retain, stream) for stream in streams)))
+    logger.info("The retained copy is in %s", store)
+    kept_rows = F.zeroifnull(F.sum("kept"))
+    return counts.groupBy("stream", "arrival_date").agg(
+        kept_rows.alias("kept_rows"), (F.sum("rows") - kept_rows).alias("purged_rows")
     )

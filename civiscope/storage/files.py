@@ -1,5 +1,7 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -29,11 +31,28 @@ def name_of(path: str) -> str:
     return path.rsplit("/", 1)[-1]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, origin = locate(spark, source)
+    if not file_system.rename(origin, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    settings = spark._jsc.hadoopConfiguration()
+    utilities.copy(*locate(spark, source), *locate(spark, target), False, settings)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_parts(spark, path, [text])
+
+
+def write_parts(spark: SparkSession, path: str, parts: Iterable[str]) -> None:
     file_system, target = locate(spark, path)
     stream = file_system.create(target)
     try:
-        stream.write(text.encode())
+        for part in parts:
+            stream.write(part.encode())
     finally:
         stream.close()
 

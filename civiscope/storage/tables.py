@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,7 +55,7 @@ class PartitionedTable:
         """Append the rows whose key is not stored yet, so that a repeat adds nothing."""
         if self.exists():
             rows = materialize(rows)
-            rows = rows.join(self._around(rows), list(key), "left_anti")
+            rows = rows.join(self.around(rows), list(key), "left_anti")
         self.append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -63,6 +63,18 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def replace_or_empty_partitions(self, rows: DataFrame, marks_empty: Column) -> None:
+        """Replace partitions, and leave no rows in those that are given only marker rows.
+
+        Spark replaces a partition only with rows. The markers are written for that, and this
+        call's own files of them are then replaced with empty ones.
+        """
+        rows = materialize(rows)
+        self.replace_partitions(rows)
+        nothing = no_rows(self.spark, self.schema).drop(*self.partitions)
+        for folder in self._folders(rows.where(marks_empty)):
+            nothing.write.mode("overwrite").parquet(folder)
+
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace partitions with rows that were read from this same table.
 
@@ -88,21 +100,22 @@ class PartitionedTable:
         self.finish_swaps()
         rows = materialize(rows)
         self.rewrite_partitions(
-            rows.unionByName(self._around(rows).join(rows, list(key), "left_anti"))
+            rows.unionByName(self.around(rows).join(rows, list(key), "left_anti"))
         )
 
-    def _around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into.
-
-        The partition values, which are no more than the folders, become a filter. A join alone
-        would not stop Spark from scanning the rest of the table.
-        """
-        touched = rows.select(*self.partitions).distinct()
-        stored = self.read()
-        values = touched.agg(*map(F.collect_set, self.partitions)).first()
-        for name, wanted in zip(self.partitions, values):
-            stored = stored.where(F.col(name).isin(wanted))
-        return stored.join(touched, list(self.partitions), "left_semi")
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into. No other folder is listed."""
+        folders = [folder for folder in self._folders(rows) if files.exists(self.spark, folder)]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _folders(self, rows: DataFrame) -> list[str]:
+        """The folders that rows fall into. Partition values must be dates or plain names."""
+        steps = (F.concat(F.lit(f"{key}="), F.col(key).cast("string")) for key in self.partitions)
+        folders = rows.select(F.concat_ws("/", F.lit(self.path), *steps)).distinct()
+        return [folder for (folder,) in folders.collect()]
 
     def _swap_in(self, staged: str) -> None:
         if not files.exists(self.spark, f"{staged}/_SWAPPED"):

@@ -3,7 +3,8 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiscope.functions.text import folder_name
 from civiscope.operators.frames import no_rows
@@ -11,6 +12,15 @@ from civiscope.storage import files
 from civiscope.storage.workspace import OwnFolder
 
 
+@dataclass(frozen=True)
+class Segment:
+    """A published segment. ``origin`` is the folder that it came from, if this run wrote it."""
+
+    topic: str
+    path: str
+    origin: OwnFolder | None
+
+
 @dataclass(frozen=True)
 class TopicFolders:
     """Messages under ``<output>/topics/<topic>/<segment>``."""
@@ -27,24 +37,24 @@ class TopicFolders:
         files.make_folder(self.spark, self.path(topic))
         return self.path(topic)
 
-    def append(self, messages: DataFrame, segment: str | None = None) -> list[str]:
-        """Add one segment to each topic that the messages name, and return those topics.
+    def append(self, messages: DataFrame, segment: str | Column | None = None) -> list[Segment]:
+        """Add a segment of this name to each topic of the messages, or one per value of a column.
 
-        A segment appears whole or not at all. One whose name a topic already has is skipped, so
+        One whose name a topic already has is skipped, or completed if its move was cut short, so
         repeating an append under the same name delivers each message exactly once.
         """
-        segment = segment or f"segment-{uuid.uuid4().hex}"
-        staged = OwnFolder(self.spark, self.output, "_staging")
-        routed = messages.withColumn("folder", folder_name("topic"))
-        try:
-            routed.write.partitionBy("folder").parquet(staged.path)
-            written = files.matching(self.spark, f"{staged.path}/folder=*")
-            topics = [files.name_of(path).removeprefix("folder=") for path in written]
-            for topic in topics:
-                staged.commit(f"folder={topic}", f"{self.path(topic)}/{segment}")
-            return topics
-        finally:
-            staged.remove()
+        name = F.lit(f"segment-{uuid.uuid4().hex}" if segment is None else segment)
+        staged, segments = OwnFolder(self.spark, self.output, "_staging"), []
+        routed = messages.withColumns({"folder": folder_name("topic"), "segment": name})
+        routed.write.partitionBy("folder", "segment").parquet(staged.path)
+        for path in files.matching(self.spark, f"{staged.path}/folder=*/segment=*"):
+            steps = path.split("/")[-2:]
+            topic, name = (step.partition("=")[2] for step in steps)
+            target = f"{self.path(topic)}/{name}"
+            is_new = staged.commit("/".join(steps), target)
+            segments.append(Segment(topic, target, staged if is_new else None))
+        staged.remove()
+        return segments
 
     def read(self, schema: str, topic: str | None = None) -> DataFrame:
         """The ``schema`` columns of one topic's messages, or of all."""

@@ -44,25 +44,64 @@ class OwnFolder:
     """A uniquely named folder that this run creates. Nothing else is ever moved or removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = "run"):
-        self._spark = spark
+        self.spark = spark
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._committed: set[str] = set()
 
-    def _locate(self, child: str):
+    def _child(self, child: str) -> str:
         if ".." in child.split("/"):
             raise ValueError(f"{child!r} lies outside {self.path}")
-        return files.locate(self._spark, f"{self.path}/{child}")
-
-    def commit(self, child: str, target: str) -> None:
-        """Make a finished child visible at ``target`` in one step, unless that already exists."""
-        file_system, source = self._locate(child)
-        _, destination = files.locate(self._spark, target)
-        if file_system.exists(destination):
-            return
-        file_system.mkdirs(destination.getParent())
-        if not file_system.rename(source, destination):
-            raise OSError(f"Could not move {self.path}/{child} to {target}")
+        return f"{self.path}/{child}"
+
+    def commit(self, child: str, target: str) -> bool:
+        """Move a finished child to ``target`` unless that exists, and say whether it was moved.
+
+        Where a move is a copy, as in object stores, a crash can leave half of it. A marker beside
+        the target names the source for as long as the move lasts, so :func:`is_committed` can
+        finish it.
+        """
+        if is_committed(self.spark, target):
+            return False
+        marker = _move_marker(target)
+        files.write_text(self.spark, marker, self._child(child))
+        files.move(self.spark, self._child(child), target)
+        self._delete(marker)
+        self._committed.add(target)
+        return True
+
+    def withdraw(self, target: str) -> None:
+        """Remove what was committed from this folder."""
+        if target not in self._committed:
+            raise ValueError(f"{target!r} did not come from {self.path}")
+        self._delete(target)
 
     def remove(self, child: str = "") -> None:
         """Remove a child, or the whole folder."""
-        file_system, target = self._locate(child)
+        self._delete(self._child(child))
+
+    def _delete(self, path: str) -> None:
+        file_system, target = files.locate(self.spark, path)
         file_system.delete(target, True)
+
+
+def is_committed(spark: SparkSession, target: str) -> bool:
+    """Whether ``target`` has been committed. If that was cut short, it is completed first."""
+    if not files.exists(spark, target):
+        return False
+    if files.exists(spark, _move_marker(target)):
+        _copy_missing(spark, files.read_text(spark, _move_marker(target)), target)
+    return True
+
+
+def _move_marker(target: str) -> str:
+    parent, _, name = target.rpartition("/")
+    return f"{parent}/.moving-{name}"
+
+
+def _copy_missing(spark: SparkSession, source: str, target: str) -> None:
+    for path in files.matching(spark, f"{source}/*"):
+        copy = f"{target}/{files.name_of(path)}"
+        if files.exists(spark, copy):
+            _copy_missing(spark, path, copy)
+        else:
+            files.copy(spark, path, copy)

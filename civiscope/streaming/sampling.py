@@ -15,17 +15,20 @@ from civiscope.storage.workspace import materialize, output_folder
 DEFAULT_COUNT = 5
 
 _POLL_SEC = 1
+_MAX_BROADCAST_IDS = 100_000
 
 
 def first_messages(messages: DataFrame, count: int) -> DataFrame:
     """The first ``count`` messages of each topic, numbered by ``position``.
 
-    They are chosen by id alone, so that only their own payloads need to be read and sorted.
+    They are chosen by id alone, so that only their own payloads need to be sorted.
     Summaries, which have no id, and alerts that share one are ordered by their text.
     """
     earliest = top_per_key(messages.select("topic", "msg_id"), ["topic"], ["msg_id"], count, "rank")
-    ids = [row.msg_id for row in earliest.dropna().collect()]
-    chosen = messages.where(F.col("msg_id").isin(ids) | F.isnull("msg_id"))
+    ids = materialize(earliest.select(F.col("msg_id").alias("wanted_id")))
+    if ids.count() <= _MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    chosen = messages.join(ids, F.col("msg_id").eqNullSafe(F.col("wanted_id")), "left_semi")
     return top_per_key(chosen, ["topic"], ["msg_id", "payload"], count, "position")
 
 
@@ -64,8 +67,9 @@ def export_sample(
         time.sleep(_POLL_SEC)
 
     lines = materialize(sample_lines(first_messages(messages(), count)))
-    if written := sorted(lines.select("topic", "position", "line").collect()):
-        files.write_text(spark, path, "".join(f"{row.line}\n" for row in written))
+    if not lines.isEmpty():
+        in_order = lines.orderBy("topic", "position").toLocalIterator()
+        files.write_parts(spark, path, (f"{row.line}\n" for row in in_order))
     return lines
 
 
