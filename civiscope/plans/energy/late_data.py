@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from civiscope.feeds import METERS
 from civiscope.functions.columns import is_true, row_count
 from civiscope.functions.times import arrival_date, floor_to, instant, utc_date
+from civiscope.operators.arrival_order import with_running_max
 from civiscope.operators.frames import join_summary, union_of
 from civiscope.operators.ranking import last_arrival
-from civiscope.operators.scans import RunningMax, RunningMin
+from civiscope.operators.scans import RunningMin
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.energy import ward_summary
 from civiscope.rules import WARD_LATENESS_MS, WARD_WINDOW_MS
@@ -33,16 +34,11 @@ def with_lateness(readings: DataFrame) -> DataFrame:
     A reading is late where ``missed_by_ms`` is not negative. It is counted in its own watermark,
     which is harmless: a reading that sets the watermark cannot lie behind it.
     """
-    watermark_ms = F.col("newest_ms") - WARD_LATENESS_MS
     return (
-        Timeline.of_all(readings, ["msg_id"])
-        .scan(newest_ms=RunningMax("event_ms"))
-        .with_columns(
-            window_start=instant(_window_start_ms()),
-            watermark_ms=watermark_ms,
-            missed_by_ms=watermark_ms - (_window_start_ms() + WARD_WINDOW_MS),
-        )
-        .rows
+        with_running_max(readings, "watermark_ms", F.col("event_ms"))
+        .withColumn("watermark_ms", F.col("watermark_ms") - WARD_LATENESS_MS)
+        .withColumn("window_start", instant(_window_start_ms()))
+        .withColumn("missed_by_ms", F.col("watermark_ms") - (_window_start_ms() + WARD_WINDOW_MS))
     )
 
 
@@ -107,7 +103,7 @@ def merge_load(readings: DataFrame, load_no: int, folder: str) -> PartitionedTab
     A correction replaces a reading, so sums and peaks cannot be patched in place. Each load goes
     into a ledger instead, and the ward-days that it touches are recomputed from there. Both writes
     replace partitions, so a load can be applied again after a crash. A ward-day that loses all its
-    readings is overwritten with windows of zero ``readings``, which :func:`merged_windows` skips.
+    readings is left as a partition without rows.
     """
     load = last_arrival(readings, ["meter_id", "event_ms"]).withColumns(
         {"summary_date": utc_date("event_ms"), "load_no": F.lit(load_no)}
@@ -117,12 +113,12 @@ def merge_load(readings: DataFrame, load_no: int, folder: str) -> PartitionedTab
 
     rows = ward_summary.with_ward_partition(_touched_ward_days(ledger.read(), load_no))
     table = ward_summary.ward_table(rows, folder, MERGED_TABLE)
-    table.replace_partitions(rows)
+    table.replace_or_empty_partitions(rows, marks_empty=F.col("readings") == 0)
     return table
 
 
 def merged_windows(table: PartitionedTable) -> DataFrame:
-    return table.read().where(F.col("readings") > 0).drop(*table.partitions)
+    return table.read().drop(*table.partitions)
 
 
 def _touched_ward_days(ledger: DataFrame, load_no: int) -> DataFrame:

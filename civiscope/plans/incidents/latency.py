@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR
-from civiscope.functions.times import arrived_ms
-from civiscope.operators.frames import union_of
+from civiscope.functions.times import MINUTE_MS, arrived_ms, floor_to
+from civiscope.operators.frames import join_summary
 from civiscope.operators.scans import RunningMin
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.incidents.air_emergency import distinct_breaches, emergencies
@@ -17,23 +17,26 @@ from civiscope.storage.workspace import materialize
 def _with_clock_passing(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``passed_ms``: the earliest arrival among readings stamped at or after the deadline.
 
-    Walking backwards through event time makes that a running minimum.
+    Readings are first reduced to the earliest arrival per minute, and per single time only in the
+    minutes that hold a deadline. Walking backwards through those ticks gives a running minimum.
     """
-    ticks = readings.select(
-        "msg_id",
-        (-F.col("event_ms")).alias("backwards"),
-        F.lit(0).alias("is_alert"),
-        arrived_ms().alias("tick_ms"),
+    deadline_ms = F.col("due_ms") + ALLOWED_DISORDER_MS
+    deadlines = alerts.select(deadline_ms.alias("at_ms")).distinct()
+    watched = deadlines.groupBy(floor_to("at_ms", MINUTE_MS).alias("minute_ms")).agg(
+        F.min("at_ms").alias("first_ms"), F.max("at_ms").alias("last_ms")
     )
-    deadlines = alerts.withColumns(
-        {"backwards": -(F.col("due_ms") + ALLOWED_DISORDER_MS), "is_alert": F.lit(1)}
-    )
-    return (
-        Timeline.of_all(union_of([ticks, deadlines]), ["backwards", "is_alert", "msg_id"])
-        .scan(passed_ms=RunningMin("tick_ms"))
-        .rows.where(F.col("is_alert") == 1)
-        .select(*alerts.columns, "passed_ms")
+    may_pass_one = F.col("event_ms") >= F.col("first_ms")
+    at_ms = F.when(may_pass_one, F.least("event_ms", "last_ms")).otherwise(F.col("minute_ms"))
+    by_minute = readings.withColumn("minute_ms", floor_to("event_ms", MINUTE_MS))
+    ticks = (
+        join_summary(by_minute, watched, ["minute_ms"], "left")
+        .select(at_ms.alias("at_ms"), arrived_ms().alias("tick_ms"))
+        .unionByName(deadlines, allowMissingColumns=True)
+        .groupBy((-F.col("at_ms")).alias("backwards"))
+        .agg(F.min("tick_ms").alias("tick_ms"))
     )
+    clock = Timeline.of_all(materialize(ticks), ["backwards"]).scan(passed_ms=RunningMin("tick_ms"))
+    return alerts.join(clock.rows, F.col("backwards") == -deadline_ms)
 
 
 def aqi_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
