@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civiscope.functions.columns import is_filled
+from civiscope.functions.times import DAY_MS
 from civiscope.rules import MAX_AQI, MAX_SPEED_KMH
 
 
@@ -166,3 +167,13 @@ FEEDS = (BUSES, METERS, AIR, TRAFFIC)
 
 DEAD_LETTER_TOPIC = "dlq"
 DEAD_LETTER_RETENTION_DAYS = 14
+
+# How long each topic keeps its messages: the feeds, the dead letters and what the jobs publish.
+TOPIC_RETENTION_MS = {
+    **{feed.topic: feed.retention_days * DAY_MS for feed in FEEDS},
+    DEAD_LETTER_TOPIC: DEAD_LETTER_RETENTION_DAYS * DAY_MS,
+    "bus_gps_enriched": DAY_MS,
+    "incidents": 30 * DAY_MS,
+    "health_advisories": 14 * DAY_MS,
+    "ward_energy_summary": 30 * DAY_MS,
+}

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from civiscope.functions import json_values
 from civiscope.operators.ranking import first_per_key
 from civiscope.storage.topics import TopicFolders
+from civiscope.streaming.lateness import without_expired
 from civiscope.streaming.runner import StreamJob, addressed
-from civiscope.streaming.state import StateTable, without_expired
+from civiscope.streaming.state import StateTable
 
 
 def as_messages(changes: DataFrame, topic: str, key: str) -> DataFrame:

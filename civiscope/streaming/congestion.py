@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civiscope.feeds import AIR, TRAFFIC
 from civiscope.functions.columns import is_true
-from civiscope.functions.times import MINUTE_MS, duration, period_no
+from civiscope.functions.times import DAY_MS, MINUTE_MS, duration, period_no
 from civiscope.operators.frames import union_of
 from civiscope.operators.scans import Previous, RunningMax, RunNumber
 from civiscope.operators.timeline import Timeline
@@ -17,8 +17,10 @@ from civiscope.rules import ADVISORY_AQI
 from civiscope.sources.history import table_path
 from civiscope.storage.workspace import materialize
 from civiscope.streaming import changelog
+from civiscope.streaming.lateness import behind, late_messages, newest_ms, since, with_event_time
+from civiscope.streaming.parts import bucket_part, day_part, parts_ended_by, parts_of
 from civiscope.streaming.runner import Batch, StreamJob, follow_valid, start
-from civiscope.streaming.state import StateTable, with_event_time, without_expired
+from civiscope.streaming.state import StateTable
 
 EPISODE_TOPIC = "congestion_episodes"
 EPISODE_GAP_MS = 10 * MINUTE_MS
@@ -26,6 +28,7 @@ EPISODE_GAP_MS = 10 * MINUTE_MS
 POLLUTION_TOPIC = "congested_polluted_zones"
 POLLUTION_WINDOW_MS = 15 * MINUTE_MS
 
+_LONG_PART = "long"
 _EPISODE_KEY = ["junction_id", "start_ms"]
 _EPISODE_SCHEMA = (
     "junction_id STRING, start_ms BIGINT, end_ms BIGINT, reports BIGINT, max_wait_sec INT, "
@@ -77,21 +80,48 @@ def merge_episodes(stored: DataFrame, long_waits: DataFrame) -> DataFrame:
     )
 
 
+def _filed_under(time_ms: Column) -> Column:
+    return day_part(bucket_part("junction_id"), time_ms)
+
+
+def _parts_in_reach(long_waits: DataFrame) -> set[str]:
+    """Where the episodes are filed that these reports could join."""
+    shifts_ms = (-EPISODE_GAP_MS, EPISODE_GAP_MS, EPISODE_GAP_MS + DAY_MS)
+    ends = (_filed_under(F.col("event_ms") + shift_ms) for shift_ms in shifts_ms)
+    return parts_of(long_waits, *ends) | {_LONG_PART}
+
+
 def start_congestion_sessions(spark: SparkSession, job: StreamJob) -> StreamingQuery:
-    """Publish episodes as they begin and grow, and withdraw those that merge into another."""
-    table = StateTable(spark, f"{job.restart}/episodes", _EPISODE_SCHEMA)
+    """Publish episodes as they begin and grow, and withdraw those that merge into another.
+
+    Episodes are filed by junction and the day of their end, and the rare ones of over a day apart,
+    so a batch meets only those around its reports.
+    """
+    is_long = F.col("end_ms") - F.col("start_ms") > DAY_MS
+    part = F.when(is_long, _LONG_PART).otherwise(_filed_under(F.col("end_ms")))
+    table = StateTable(spark, f"{job.restart}/episodes", _EPISODE_SCHEMA, part)
 
     def merge(batch: Batch) -> None:
-        known = table.before(batch.number)
-        stored = without_expired(known, F.col("end_ms"), job.keep_ms(EPISODE_GAP_MS))
-        episodes = materialize(merge_episodes(stored, batch.rows))
-        table.save(episodes.drop("is_new"), batch.number)
+        clock_ms, filed = table.clock_before(batch.number), table.parts(before=batch.number)
+        horizon_ms = behind(clock_ms, job.lateness_ms)
+        closed_ms = behind(horizon_ms, EPISODE_GAP_MS)
+        reports = since(batch.rows, horizon_ms)
+        touched = _parts_in_reach(reports) if filed else set()
+        stored = since(table.before(batch.number, touched), closed_ms, "end_ms")
+        episodes = materialize(merge_episodes(stored, reports))
+        table.save(
+            episodes.drop("is_new"),
+            batch.number,
+            newest_ms(episodes, "end_ms", clock_ms),
+            replacing=touched | parts_ended_by(filed, closed_ms),
+        )
         changed = episodes.where(F.col("is_new") == 1).drop("is_new")
         absorbed = stored.join(episodes, _EPISODE_KEY, "left_anti")
         changes = changed.withColumn("active", F.lit(True)).unionByName(
             absorbed.withColumn("active", F.lit(False))
         )
-        batch.publish(changelog.as_messages(changes, EPISODE_TOPIC, "junction_id"))
+        messages = changelog.as_messages(changes, EPISODE_TOPIC, "junction_id")
+        batch.publish(union_of([messages, *late_messages(batch.rows, TRAFFIC, horizon_ms)]))
 
     return start(follow_valid(spark, job, TRAFFIC).where(is_long_wait()), job, merge)
 

@@ -1,5 +1,7 @@
 """Two independent readers of the traffic topic: fast signal control and throttled analytics."""
 
+import math
+import time
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from civiscope.concurrency import concurrently
 from civiscope.feeds import TRAFFIC
 from civiscope.functions import json_values
-from civiscope.operators.frames import join_summary
-from civiscope.operators.scans import Following, RowNumber
+from civiscope.functions.columns import quotient, row_count
+from civiscope.operators.frames import join_summary, union_of
+from civiscope.operators.scans import RowNumber
+from civiscope.operators.skew import HotKeys
 from civiscope.operators.timeline import Timeline
 from civiscope.sources import log
 from civiscope.sources.history import MESSAGE_LOG
+from civiscope.storage import files
 from civiscope.storage.topics import TopicFolders
 from civiscope.storage.workspace import materialize
 from civiscope.streaming.monitoring import await_all
@@ -22,112 +27,120 @@ from civiscope.streaming.state import StateTable
 
 TOPIC = "consumer_progress"
 
-_PLACE_SCHEMA = "log_partition BIGINT, log_offset BIGINT, position BIGINT"
-_ADDRESS = ["log_partition", "log_offset"]
-_MARK = [*_ADDRESS, "position", "arrived_at", "is_due"]
+_STEP_SEC = 0.25
 
 
 @dataclass(frozen=True)
 class Mode:
-    """How often a reader reports, and the intake per core and micro-batch that throttles it."""
+    """How often a reader reports, and how many messages it may take per second and core."""
 
     report_every: int
-    files_per_core: int | None = None
-    records_per_core: int | None = None
+    rate_per_core: int | None = None
 
 
-MODES = {
-    "high": Mode(report_every=100),
-    "standard": Mode(report_every=5, files_per_core=1, records_per_core=10_000),
-}
+MODES = {"high": Mode(report_every=100), "standard": Mode(report_every=5, rate_per_core=5_000)}
 
 
 def _traffic(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("topic") == TRAFFIC.topic)
+    traffic = messages.where(F.col("topic") == TRAFFIC.topic)
+    return traffic.select("log_partition", "log_offset", "msg_id")
 
 
-class _Progress:
-    """Numbers messages as the log grows, and reports every n-th once the reader has handled it.
+def _extent(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("log_partition").agg(
+        row_count().alias("waiting"), F.max("log_offset").alias("end_offset")
+    )
 
-    Numbering follows the log and not the reader's batches, so pace and restarts cannot change it.
-    A batch looks only at the offsets that the log has gained. A run that merely catches up reads
-    a log that was fixed at its start, and so looks once.
+
+class _Reader:
+    """Numbers each partition's messages on from a stored count, and reports every n-th.
+
+    A batch brings the addresses of all that the log has gained. A reader with a rate works through
+    them in timed steps, each of which takes the next range of offsets from every partition.
     """
 
-    def __init__(self, spark: SparkSession, job: StreamJob, mode: str):
-        self._spark, self._source, self._mode = spark, job.source, mode
-        self._log_may_have_grown = True
-        schema = f"{_PLACE_SCHEMA}, arrived_at TIMESTAMP, is_due BOOLEAN, is_end BOOLEAN"
-        self._marks = StateTable(spark, f"{job.restart}/marks", schema)
-
-    def report(self, batch: Batch) -> None:
-        handled = batch.rows.distinct().withColumn("handled", F.lit(True))
-        known = self._marks.before(batch.number)
-        if self._log_may_have_grown:
-            known = self._extended(known)
-            self._log_may_have_grown = bool(batch.job.interval)
-        marks = materialize(known.join(handled, _ADDRESS, "left"))
-        ends = marks.groupBy("log_partition").agg(F.max("log_offset").alias("end_offset"))
-        lag = F.col("end_offset") - F.col("log_offset")
-        marks = join_summary(marks, ends, ["log_partition"])
-
-        reports = marks.where(F.col("is_due") & F.col("handled")).select(
-            F.lit(self._mode).alias("consumer_group"), *_ADDRESS, "position", lag.alias("lag")
-        )
-        payload = json_values.object_of(*reports.columns)
-        remaining = (
-            marks.withColumn("is_due", F.col("is_due") & F.isnull("handled"))
-            .select(*_MARK, (lag == 0).alias("is_end"))
-            .where(F.col("is_due") | F.col("is_end"))
+    def __init__(self, spark: SparkSession, job: StreamJob, mode: str, rate: float | None):
+        self._spark, self._mode, self._rate = spark, mode, rate
+        schema = "log_partition BIGINT, handled BIGINT, end_offset BIGINT"
+        self._counts = StateTable(spark, f"{job.restart}/counts", schema)
+        self._step_file = f"{job.restart}/messages_per_step"
+        # A batch that is limited to some files does not show where the log ends.
+        backlog = [_extent(_traffic(log.read_log(spark, job.source)))] if job.intake else []
+        self._ends_at_start = [materialize(extent.drop("waiting")) for extent in backlog]
+
+    def handle(self, batch: Batch) -> None:
+        known = [_extent(batch.rows), self._counts.before(batch.number), *self._ends_at_start]
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("handled", "waiting"))
+        partitions = materialize(
+            union_of(known)
+            .groupBy("log_partition")
+            .agg(*totals, F.max("end_offset").alias("end_offset"))
         )
+        afterwards = partitions.withColumn("handled", F.col("handled") + F.col("waiting"))
         concurrently(
             self._spark,
-            lambda: batch.publish(addressed(reports, TOPIC, "consumer_group", payload)),
-            lambda: self._marks.save(remaining, batch.number),
+            lambda: self._report(batch, partitions),
+            lambda: self._counts.save(afterwards.drop("waiting"), batch.number),
         )
 
-    def _extended(self, marks: DataFrame) -> DataFrame:
-        """Add marks for the log's new messages: those to report, and each partition's last.
-
-        A partition is appended to in order of arrival, so older files need not be read again.
-        """
-        ends = marks.where("is_end")
-        messages = _traffic(log.read_log(self._spark, self._source))
-        seen_until_us = ends.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
-        if seen_until_us is not None:
-            seen_until = F.timestamp_micros(F.lit(seen_until_us))
-            messages = messages.where(F.col("arrived_at") >= seen_until)
-        last_seen = ends.select("log_partition", F.struct("log_offset", "position").alias("known"))
-        gained = messages.join(last_seen, "log_partition", "left").where(
-            F.isnull("known") | (F.col("log_offset") > F.col("known.log_offset"))
+    def _report(self, batch: Batch, partitions: DataFrame) -> None:
+        hot = HotKeys.of_sizes(partitions, ["log_partition"], F.col("waiting"))
+        in_order = Timeline.of(batch.rows, ["log_partition"], ["log_offset", "msg_id"], hot)
+        due = (
+            join_summary(in_order.scan(number=RowNumber()).rows, partitions, ["log_partition"])
+            .withColumn("position", F.col("handled") + F.col("number"))
+            .where(F.col("position") % MODES[self._mode].report_every == 0)
         )
-        numbered = (
-            Timeline.of(gained, ["log_partition"], ["log_offset", "msg_id"])
-            .scan(number=RowNumber(), next_offset=Following("log_offset"))
-            .with_columns(position=F.zeroifnull("known.position") + F.col("number"))
-            .with_columns(is_due=F.col("position") % MODES[self._mode].report_every == 0)
-            .rows.where(F.col("is_due") | F.isnull("next_offset"))
+        if self._rate is None:
+            batch.publish(self._as_messages(due))
+            return
+
+        waiting = partitions.agg(F.sum("waiting")).first()[0] or 0
+        steps = math.ceil(waiting / self._messages_per_step())
+        due = materialize(due) if steps > 1 else due
+        own_step = quotient((F.col("number") - 1) * steps, F.col("waiting"))
+        for step in range(steps):
+            next_start = time.monotonic() + waiting / steps / self._rate
+            batch.publish(self._as_messages(due.where(own_step == step)), step)
+            time.sleep(max(0, next_start - time.monotonic()))
+
+    def _messages_per_step(self) -> int:
+        """Fixed at the first start, so that a batch is repeated in the same steps at any rate."""
+        stored = files.exists(self._spark, self._step_file)
+        if not (stored and files.read_text(self._spark, self._step_file)):
+            files.write_text(self._spark, self._step_file, str(math.ceil(self._rate * _STEP_SEC)))
+        return int(files.read_text(self._spark, self._step_file))
+
+    def _as_messages(self, due: DataFrame) -> DataFrame:
+        reports = due.select(
+            F.lit(self._mode).alias("consumer_group"),
+            "log_partition",
+            "log_offset",
+            "position",
+            (F.col("end_offset") - F.col("log_offset")).alias("lag"),
         )
-        return numbered.select(*_MARK).unionByName(marks.select(*_MARK))
+        return addressed(reports, TOPIC, "consumer_group", json_values.object_of(*reports.columns))
 
 
-def start_consumer(spark: SparkSession, job: StreamJob, mode: str) -> StreamingQuery:
+def start_consumer(
+    spark: SparkSession, job: StreamJob, mode: str, rate: float | None = None
+) -> StreamingQuery:
     """Start the ``high`` or the ``standard`` reader, which publishes its position and lag.
 
     Each is a query of its own with its own progress under ``job.restart``, so either can stop,
-    lag or resume without affecting the other.
+    lag or resume without affecting the other. ``rate`` overrides the mode's messages per second.
     """
-    limits = MODES[mode]
-    per_core = limits.records_per_core if log.is_kafka(job.source) else limits.files_per_core
-    intake = job.intake or (per_core and per_core * spark.sparkContext.defaultParallelism)
+    per_core = MODES[mode].rate_per_core
+    rate = rate or (per_core and per_core * spark.sparkContext.defaultParallelism)
+    intake = None if log.is_kafka(job.source) else job.intake
     job = replace(job, restart=f"{job.restart}/{mode}", intake=intake)
     messages = _traffic(log.follow_log(spark, job.source, job.intake))
-    return start(messages.select(*_ADDRESS), job, _Progress(spark, job, mode).report)
+    return start(messages, job, _Reader(spark, job, mode, rate).handle, cached=True)
 
 
 def read_progress(spark: SparkSession, output: str) -> DataFrame:
-    schema = f"consumer_group STRING, {_PLACE_SCHEMA}, lag BIGINT"
-    return TopicFolders(spark, output).read(schema, TOPIC)
+    place = "log_partition BIGINT, log_offset BIGINT, position BIGINT"
+    return TopicFolders(spark, output).read(f"consumer_group STRING, {place}, lag BIGINT", TOPIC)
 
 
 def priority_consumers_stream(

@@ -7,7 +7,7 @@ and saves what the next batch must know.
 from collections.abc import Sequence
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.concurrency import concurrently
@@ -18,13 +18,21 @@ from civiscope.operators.scans import Following
 from civiscope.plans.incidents import air_emergency, alerts, bunching, gridlock
 from civiscope.plans.incidents.air_emergency import BREACH_COLUMNS, BREACH_KEY
 from civiscope.plans.incidents.bus_pairs import FIX_COLUMNS
-from civiscope.rules import EMERGENCY_DEADLINE_MS, GRIDLOCK_CYCLES, LONG_WAIT_SEC
+from civiscope.rules import (
+    EMERGENCY_DEADLINE_MS,
+    GRIDLOCK_CYCLES,
+    LONG_WAIT_SEC,
+    STALE_POSITION_MS,
+)
 from civiscope.storage.workspace import materialize
+from civiscope.streaming.lateness import behind, newest_ms, since
+from civiscope.streaming.parts import bucket_part, day_part, parts_ended_by, parts_of
 from civiscope.streaming.runner import StreamJob
-from civiscope.streaming.state import StateTable, newest_ms
+from civiscope.streaming.state import StateTable
 
 # An arrival number before those of all real messages.
 _BEFORE_ALL = -(2**63)
+_PENDING_PART = "pending"
 
 
 class Detector(Protocol):
@@ -37,8 +45,11 @@ class Detector(Protocol):
     def __init__(self, spark: SparkSession, job: StreamJob):
         """Open the detector's state under the job's restart folder."""
 
+    def horizon_ms(self, batch_no: int) -> int | None:
+        """The time before which a batch's rows are too late for what is remembered, if any."""
+
     def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Take in a batch of rows and return the alerts it raises."""
+        """Take in a batch's rows from the horizon on, and return the alerts that they raise."""
 
 
 class GridlockDetector:
@@ -52,6 +63,9 @@ class GridlockDetector:
         schema = "junction_id STRING, waits BIGINT"
         self._counts = StateTable(spark, f"{job.restart}/gridlock", schema)
 
+    def horizon_ms(self, batch_no: int) -> None:
+        """Counts follow the order of arrival and never expire, so no report is late."""
+
     def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
         arrival_numbers = F.sequence(F.lit(_BEFORE_ALL + 1), F.col("waits") + _BEFORE_ALL)
         earlier_waits = self._counts.before(batch_no).select(
@@ -71,7 +85,8 @@ class EmergencyDetector:
     """Remembers breaches, and a clock that any sensor's valid reading moves forward.
 
     A deadline therefore fires even if its own sensor falls silent. Breaches are remembered for
-    the job's allowed lateness, so that a late resend raises no second alert.
+    the job's allowed lateness, so that a late resend raises no second alert. Those that have
+    fired are filed by sensor and day, and are read again only if a new breach lies close to them.
     """
 
     feed = AIR
@@ -83,16 +98,21 @@ class EmergencyDetector:
             "sensor_id STRING, event_ms BIGINT, zone_id STRING, aqi INT, msg_id BIGINT, "
             "fired BOOLEAN, alerted BOOLEAN"
         )
-        self._breaches = StateTable(spark, f"{job.restart}/air_emergency", schema)
-        self._keep_ms = job.keep_ms(EMERGENCY_DEADLINE_MS)
+        part = F.when(F.col("fired"), self._filed_under(0)).otherwise(_PENDING_PART)
+        self._breaches = StateTable(spark, f"{job.restart}/air_emergency", schema, part)
+        self._lateness_ms = job.lateness_ms
+
+    def horizon_ms(self, batch_no: int) -> int | None:
+        return behind(self._breaches.clock_before(batch_no), self._lateness_ms)
 
     def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        times = (self._breaches.clock_before(batch_no), newest_ms(rows))
-        clock_ms = max((time for time in times if time is not None), default=None)
+        clock_ms = newest_ms(rows, known_ms=self._breaches.clock_before(batch_no))
         if clock_ms is None:
             return alerts.emergency_alerts(rows.limit(0))
 
-        breaches = self._merged(air_emergency.breaches_in(rows), batch_no)
+        arrived = air_emergency.breaches_in(rows)
+        touched = self._touched_parts(arrived, batch_no)
+        breaches = self._merged(arrived, self._breaches.before(batch_no, touched))
         is_due = F.col("event_ms") <= clock_ms - EMERGENCY_DEADLINE_MS
         chosen = air_emergency.emergencies(breaches, breaches.where(is_due & ~F.col("fired")))
         raised = materialize(chosen.where(~F.col("alerted")))
@@ -102,15 +122,27 @@ class EmergencyDetector:
             is_due.alias("fired"),
             (F.col("alerted") | F.isnotnull("due_ms")).alias("alerted"),
         )
-        if self._keep_ms is not None:
-            remembered = remembered.where(F.col("event_ms") >= clock_ms - self._keep_ms)
-        self._breaches.save(remembered, batch_no, clock_ms)
+        expired = parts_ended_by(self._breaches.parts(before=batch_no), self.horizon_ms(batch_no))
+        self._breaches.save(remembered, batch_no, clock_ms, replacing=touched | expired)
         return alerts.emergency_alerts(raised)
 
-    def _merged(self, arrived: DataFrame, batch_no: int) -> DataFrame:
+    @staticmethod
+    def _filed_under(later_ms: int) -> Column:
+        return day_part(bucket_part("sensor_id"), F.col("event_ms") + later_ms)
+
+    def _touched_parts(self, arrived: DataFrame, batch_no: int) -> set[str]:
+        """The parts from each unfired breach up to its deadline."""
+        if not self._breaches.parts(before=batch_no):
+            return set()
+        unfired = union_of([arrived, self._breaches.before(batch_no, {_PENDING_PART})])
+        reach = self._filed_under(0), self._filed_under(EMERGENCY_DEADLINE_MS)
+        return parts_of(unfired, *reach) | {_PENDING_PART}
+
+    @staticmethod
+    def _merged(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         return materialize(
             arrived.withColumns({"fired": F.lit(False), "alerted": F.lit(False)})
-            .unionByName(self._breaches.before(batch_no))
+            .unionByName(stored)
             .groupBy(*BREACH_KEY)
             .agg(
                 F.max(F.struct("msg_id", "zone_id", "aqi")).alias("last"),
@@ -122,36 +154,47 @@ class EmergencyDetector:
 
 
 class BunchingDetector:
-    """Remembers each bus's last position per route, and the running timer of each close pair."""
+    """Remembers each bus's last position per route, and the running timer of each close pair.
+
+    With an allowed lateness, positions go once they are too old to be compared with any fix that
+    may still come. Timers never expire.
+    """
 
     feed = BUSES
     columns = FIX_COLUMNS
     alert_type = alerts.BUNCHING
 
     def __init__(self, spark: SparkSession, job: StreamJob):
-        position = "msg_id BIGINT, event_ms BIGINT, lat DOUBLE, lon DOUBLE"
-        self._positions = StateTable(
-            spark, f"{job.restart}/bus_positions", f"route_id STRING, bus_id STRING, {position}"
-        )
-        timer = "route_id STRING, bus_a STRING, bus_b STRING, event_ms BIGINT"
-        self._timers = StateTable(spark, f"{job.restart}/bunching_timers", timer)
+        def table(name: str, schema: str) -> StateTable:
+            folder = f"{job.restart}/{name}"
+            return StateTable(spark, folder, f"route_id STRING, {schema}", bucket_part("route_id"))
 
-    def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        known = self._positions.before(batch_no)
-        starts, _ = concurrently(
-            rows.sparkSession,
-            lambda: self._run_timers(rows, known, batch_no),
-            lambda: self._move_buses(rows, known, batch_no),
-        )
-        return alerts.bunching_alerts(bunching.alerting(starts))
+        fix = "bus_id STRING, msg_id BIGINT, event_ms BIGINT, lat DOUBLE, lon DOUBLE"
+        self._positions = table("bus_positions", fix)
+        self._timers = table("bunching_timers", "bus_a STRING, bus_b STRING, event_ms BIGINT")
+        self._lateness_ms, self._keep_ms = job.lateness_ms, job.keep_ms(STALE_POSITION_MS)
 
-    def _run_timers(self, fixes: DataFrame, known: DataFrame, batch_no: int) -> DataFrame:
-        running = self._timers.before(batch_no)
-        starts = materialize(bunching.starts_in_arrival_order(fixes, known, running))
-        self._timers.save(bunching.running_timers(starts), batch_no)
-        return starts
+    def horizon_ms(self, batch_no: int) -> int | None:
+        return behind(self._positions.clock_before(batch_no), self._lateness_ms)
 
-    def _move_buses(self, fixes: DataFrame, known: DataFrame, batch_no: int) -> None:
-        both = union_of([fixes.withColumn("is_new", F.lit(True)), known])
-        latest = first_per_key(both, ["bus_id", "route_id"], F.desc("is_new"), F.desc("msg_id"))
-        self._positions.save(latest.drop("is_new"), batch_no)
+    def advance(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        touched = parts_of(rows, bucket_part("route_id")) if batch_no else set()
+        known = self._positions.before(batch_no, touched)
+
+        def run_timers() -> DataFrame:
+            running = self._timers.before(batch_no, touched)
+            starts = materialize(bunching.starts_in_arrival_order(rows, known, running))
+            self._timers.save(bunching.running_timers(starts), batch_no, replacing=touched)
+            return starts
+
+        def move_buses() -> None:
+            both = union_of([rows.withColumn("is_new", F.lit(True)), known])
+            latest = first_per_key(both, ["bus_id", "route_id"], F.desc("is_new"), F.desc("msg_id"))
+            clock_ms = self._positions.clock_before(batch_no)
+            if self._keep_ms is not None:
+                clock_ms = newest_ms(rows, known_ms=clock_ms)
+            current = since(latest.drop("is_new"), behind(clock_ms, self._keep_ms))
+            self._positions.save(current, batch_no, clock_ms, replacing=touched)
+
+        starts, _ = concurrently(rows.sparkSession, run_timers, move_buses)
+        return alerts.bunching_alerts(bunching.alerting(starts))

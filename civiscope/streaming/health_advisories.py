@@ -11,8 +11,8 @@ from civiscope.rules import ADVISORY_WINDOW_MS
 from civiscope.sources.history import MESSAGE_LOG, SCHEMAS, ZONE_PROFILE, table_path
 from civiscope.sources.lookups import read_zone_lines
 from civiscope.streaming import changelog
+from civiscope.streaming.lateness import with_event_time
 from civiscope.streaming.runner import Batch, StreamJob, follow_valid, start
-from civiscope.streaming.state import with_event_time
 
 TOPIC = "health_advisories"
 

@@ -20,6 +20,7 @@ from civiscope.streaming.detectors import (
     EmergencyDetector,
     GridlockDetector,
 )
+from civiscope.streaming.lateness import late_messages, since
 from civiscope.streaming.runner import UNDECODABLE_TOPIC, Batch, StreamJob
 from civiscope.streaming.sampling import export_sample
 
@@ -37,19 +38,26 @@ _SCHEMA = (
 )
 
 
-def _as_messages(raised: DataFrame) -> DataFrame:
+def as_messages(raised: DataFrame) -> DataFrame:
     payload = json_values.object_of(
         "alert_type", "severity", F.col("event_ms").alias("timestamp"), "location", "message"
     )
     return runner.addressed(raised, TOPIC, "location", payload)
 
 
+def _messages_of(detector: Detector, rows: DataFrame, batch_no: int) -> DataFrame:
+    """The alerts that a batch's rows raise, and the rows that are too late to raise any."""
+    horizon_ms = detector.horizon_ms(batch_no)
+    raised = detector.advance(since(rows, horizon_ms), batch_no)
+    return union_of([as_messages(raised), *late_messages(rows, detector.feed, horizon_ms)])
+
+
 def start_detector(spark: SparkSession, job: StreamJob, name: str) -> StreamingQuery:
     """Publish the alerts of one of the ``DETECTORS``."""
     detector = DETECTORS[name](spark, job)
 
     def detect(batch: Batch) -> None:
-        batch.publish(_as_messages(detector.advance(batch.rows, batch.number)))
+        batch.publish(_messages_of(detector, batch.rows, batch.number))
 
     rows = runner.follow_valid(spark, job, detector.feed).select(*detector.columns)
     return runner.start(rows, job, detect, cached=not job.decoded)
@@ -63,14 +71,14 @@ def start_incidents(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 
     def alerts_of(detector: Detector, batch: Batch) -> DataFrame:
         valid = batch.rows.where((F.col("topic") == detector.feed.topic) & ~is_malformed)
-        return detector.advance(valid.select(*detector.columns), batch.number)
+        return _messages_of(detector, valid.select(*detector.columns), batch.number)
 
     def detect(batch: Batch) -> None:
         raised = concurrently(spark, *(partial(alerts_of, each, batch) for each in detectors))
         malformed = batch.rows.where(is_malformed).select(
             "msg_id", "arrived_at", F.lit(UNDECODABLE_TOPIC).alias("topic"), "msg_key", "payload"
         )
-        batch.publish(union_of([_as_messages(union_of(raised)), malformed]))
+        batch.publish(union_of([*raised, malformed]))
 
     needed = sorted({column for detector in detectors for column in detector.columns})
     evidence = [F.when(is_malformed, F.col(name)).alias(name) for name in ("msg_key", "payload")]

@@ -14,8 +14,9 @@ from civiscope.sources.history import MESSAGE_LOG, ROUTE_SCHEDULE, table_path
 from civiscope.sources.lookups import read_schedule_lines
 from civiscope.storage.topics import TopicFolders
 from civiscope.streaming import runner
+from civiscope.streaming.lateness import with_event_time
 from civiscope.streaming.runner import UNDECODABLE_TOPIC, Batch, StreamJob
-from civiscope.streaming.state import StateTable, with_event_time
+from civiscope.streaming.state import StateTable
 
 ENRICHED_TOPIC = "bus_gps_enriched"
 DISTINCT_TOPIC = "bus_gps_distinct"

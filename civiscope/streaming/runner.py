@@ -2,6 +2,7 @@
 
 import json
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civiscope.feeds import Feed
+from civiscope.feeds import TOPIC_RETENTION_MS, Feed
 from civiscope.operators.decoding import decode
 from civiscope.sources import log
 from civiscope.sources.history import MESSAGE_LOG, table_path
 from civiscope.storage import files
+from civiscope.storage.expiry import TopicExpiry
+from civiscope.storage.kafka import Delivery, send_to_kafka
 from civiscope.storage.topics import TopicFolders
 from civiscope.storage.workspace import output_folder
 
@@ -35,6 +38,8 @@ class StreamJob:
     :param lateness_ms: how long state is kept for late data. Without a limit none is dropped.
     :param brokers: Kafka brokers that also receive every published message, at least once.
     :param namespace: the dotted prefix of the topics on those brokers.
+    :param delivery: how messages are delivered to those brokers.
+    :param expire: whether to remove this run's segments when their topic's retention is over.
     :param echo: whether to print the first messages of each batch.
     """
 
@@ -47,6 +52,8 @@ class StreamJob:
     lateness_ms: int | None = None
     brokers: str | None = None
     namespace: str | None = None
+    delivery: Delivery = Delivery()
+    expire: bool = False
     echo: bool = False
 
     @classmethod
@@ -75,30 +82,37 @@ class Batch:
     rows: DataFrame
     number: int
     job: StreamJob
+    _expiry: TopicExpiry
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, step: int = 0) -> None:
         """Send the batch's messages, which have ``topic``, ``msg_key`` and ``payload``.
 
-        Call this once per batch. Further columns are kept in the topic folders.
+        Call this once per batch and ``step``. Further columns are kept in the topic folders.
         """
         spark, job = messages.sparkSession, self.job
         messages = messages.withColumn("batch_no", F.lit(self.number).cast("bigint"))
         query_id = json.loads(files.read_text(spark, f"{job.progress}/metadata"))["id"]
-        segment = f"{self.number:012d}-{query_id}"
+        segment = f"{self.number:012d}-{step:06d}-{query_id}"
         if job.brokers or job.echo:
             messages.persist()
         try:
             if job.echo:
                 messages.select("topic", "msg_key", "payload").show(truncate=False)
             if job.brokers:
-                records = log.to_kafka_records(messages, job.namespace)
-                records.write.format("kafka").option("kafka.bootstrap.servers", job.brokers).save()
-            topics = TopicFolders(spark, job.output)
-            if UNDECODABLE_TOPIC in topics.append(messages, segment):
-                folder = topics.path(UNDECODABLE_TOPIC)
-                logger.warning("Undecodable messages were set aside in %s/%s", folder, segment)
+                send_to_kafka(messages, job.brokers, job.namespace, job.delivery)
+            segments = TopicFolders(spark, job.output).append(messages, segment)
         finally:
             messages.unpersist()
+        for written in segments:
+            if written.topic == UNDECODABLE_TOPIC:
+                logger.warning("Undecodable messages were set aside in %s", written.path)
+        now_ms = wall_clock_ms()
+        self._expiry.watch(segments, now_ms, now_ms)
+        self._expiry.sweep(now_ms)
+
+
+def wall_clock_ms() -> int:
+    return time.time_ns() // 1_000_000
 
 
 def addressed(rows: DataFrame, topic: str, key: str, payload: Column) -> DataFrame:
@@ -114,6 +128,8 @@ def start(
     cached: bool = False,
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``. Set ``cached`` if that reads costly rows repeatedly."""
+    topics = TopicFolders(stream.sparkSession, job.output)
+    expiry = TopicExpiry(topics, TOPIC_RETENTION_MS if job.expire else {})
 
     def run_batch(rows: DataFrame, number: int) -> None:
         # Under the fair scheduler, a pool of its own keeps one query from holding up another.
@@ -122,7 +138,7 @@ def start(
             if cached:
                 # Filled up front, or concurrent readers would each compute the same partitions.
                 rows.persist().write.format("noop").mode("append").save()
-            handle(Batch(rows, number, job))
+            handle(Batch(rows, number, job, expiry))
         finally:
             rows.unpersist()
 

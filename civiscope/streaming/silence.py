@@ -11,8 +11,9 @@ from civiscope.operators.scans import Following
 from civiscope.operators.timeline import Timeline
 from civiscope.storage.workspace import materialize
 from civiscope.streaming import changelog
+from civiscope.streaming.lateness import newest_ms
 from civiscope.streaming.runner import Batch, StreamJob, follow_feed, start
-from civiscope.streaming.state import StateTable, newest_ms
+from civiscope.streaming.state import StateTable
 
 TOPIC = "sensor_silences"
 SILENCE_MS = 2 * HOUR_MS

@@ -5,59 +5,89 @@ junction would throttle the job. Keeping the state in a table lets each micro-ba
 the same skew-safe operators as a replay. Plain aggregates use Spark's own state store instead.
 """
 
+import json
 import math
+from collections.abc import Set
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiscope.functions.columns import ColumnOrName
-from civiscope.functions.times import duration, instant
 from civiscope.operators.frames import no_rows
 from civiscope.storage import files
 from civiscope.storage.workspace import OwnFolder
 
 _SNAPSHOT_PREFIX = "after-batch-"
-_SNAPSHOTS_KEPT = 2
-_CLOCK_FILE = "_clock"
+_INDEX_FILE = "_index"
 
 
 class StateTable:
-    """One immutable Parquet snapshot per micro-batch, in one folder per run of the job.
+    """Immutable Parquet files, and after each micro-batch an index of those that are current.
 
-    A batch reads the snapshot of the batch before and adds its own, so repeating it after a
-    crash starts from the same state. A run keeps only its newest snapshots.
+    A batch reads by the index of the batch before and writes its own last, so repeating it after a
+    crash starts from the same state. If a column names each row's ``part``, a batch need read and
+    write only the parts that it touches. A run removes its own files once they are out of use.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark, self._folder, self._schema = spark, folder, schema
+    def __init__(self, spark: SparkSession, folder: str, schema: str, part: Column | None = None):
+        self._spark, self._folder, self._schema, self._part = spark, folder, schema, part
         self._own: OwnFolder | None = None
-        self._saved: list[str] = []
-
-    def before(self, batch_no: float) -> DataFrame:
-        """The rows as they were when the batch began."""
-        snapshot = self._snapshot_before(batch_no)
-        if not snapshot:
+        self._written: set[str] = set()
+
+    def before(self, batch_no: float, parts: Set[str] | None = None) -> DataFrame:
+        """The rows as they were when the batch began: all, or those of some parts."""
+        stored = self._index_before(batch_no)["parts"]
+        wanted = stored.keys() if parts is None else stored.keys() & parts
+        paths = [f"{self._folder}/{stored[name]}" for name in sorted(wanted)]
+        if not paths:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(snapshot)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def latest(self, parts: Set[str] | None = None) -> DataFrame:
+        return self.before(math.inf, parts)
 
-    def latest(self) -> DataFrame:
-        return self.before(math.inf)
+    def parts(self, before: float = math.inf) -> set[str]:
+        """The names of the parts that have rows: now, or before a batch."""
+        return set(self._index_before(before)["parts"])
 
     def clock_before(self, batch_no: int) -> int | None:
         """The event time that was saved along with :meth:`before`."""
-        snapshot = self._snapshot_before(batch_no)
-        return int(files.read_text(self._spark, f"{snapshot}/{_CLOCK_FILE}")) if snapshot else None
-
-    def save(self, rows: DataFrame, batch_no: int, clock_ms: int | None = None) -> None:
+        return self._index_before(batch_no)["clock_ms"]
+
+    def save(
+        self,
+        rows: DataFrame,
+        batch_no: int,
+        clock_ms: int | None = None,
+        replacing: Set[str] | None = None,
+    ) -> None:
+        """Store the whole state, or rows in place of the parts ``replacing``, which cover them."""
         own = self._own = self._own or self._next_run_folder()
-        draft, snapshot = f"_draft-{batch_no}", f"{_SNAPSHOT_PREFIX}{batch_no:012d}"
-        rows.write.parquet(f"{own.path}/{draft}")
-        if clock_ms is not None:
-            files.write_text(self._spark, f"{own.path}/{draft}/{_CLOCK_FILE}", str(clock_ms))
-        own.commit(draft, f"{own.path}/{snapshot}")
-        self._saved.append(snapshot)
-        while len(self._saved) > _SNAPSHOTS_KEPT:
-            own.remove(self._saved.pop(0))
+        snapshot = f"{files.name_of(own.path)}/{_SNAPSHOT_PREFIX}{batch_no:012d}"
+        written = self._write(rows, snapshot)
+        last = self._index_before(batch_no)
+        stays = () if replacing is None else last["parts"].keys() - replacing
+        parts = {name: last["parts"][name] for name in stays} | written
+        index = {"snapshot": snapshot, "clock_ms": clock_ms, "parts": parts}
+        path = f"{self._folder}/{snapshot}/{_INDEX_FILE}"
+        files.write_text(self._spark, f"{path}-draft", json.dumps(index))
+        files.move(self._spark, f"{path}-draft", path)
+
+        in_use = {*parts.values(), *last["parts"].values()}
+        in_use |= {snapshot, last["snapshot"], *(path.rpartition("/")[0] for path in in_use)}
+        for path in self._written - in_use:
+            own.remove(path.partition("/")[2])
+        self._written = (self._written & in_use) | {snapshot, *written.values()}
+
+    def _write(self, rows: DataFrame, snapshot: str) -> dict[str, str]:
+        """Write the rows, and return the folder of each part that has any."""
+        folder = f"{self._folder}/{snapshot}"
+        if self._part is None:
+            rows = rows.withColumn("part", F.lit("all"))
+        else:
+            rows = rows.withColumn("part", self._part).hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(folder)
+        names = map(files.name_of, files.matching(self._spark, f"{folder}/part=*"))
+        return {name.removeprefix("part="): f"{snapshot}/{name}" for name in names}
 
     def _next_run_folder(self) -> OwnFolder:
         """Runs are numbered, so that sorting paths puts a later run's snapshots last."""
@@ -65,26 +95,9 @@ class StateTable:
         number = int(files.name_of(runs[-1]).split("-")[1]) + 1 if runs else 0
         return OwnFolder(self._spark, self._folder, f"run-{number:06d}")
 
-    def _snapshot_before(self, batch_no: float) -> str | None:
-        for path in reversed(files.matching(self._spark, f"{self._folder}/*/{_SNAPSHOT_PREFIX}*")):
-            if int(files.name_of(path).removeprefix(_SNAPSHOT_PREFIX)) < batch_no:
-                return path
-        return None
-
-
-def newest_ms(rows: DataFrame, time_ms: ColumnOrName = "event_ms") -> int | None:
-    return rows.agg(F.max(time_ms)).first()[0]
-
-
-def without_expired(rows: DataFrame, time_ms: Column, keep_ms: int | None) -> DataFrame:
-    """Drop state that lies more than ``keep_ms`` behind the newest; keep all without a limit."""
-    newest = None if keep_ms is None else newest_ms(rows, time_ms)
-    return rows if newest is None else rows.where(time_ms >= newest - keep_ms)
-
-
-def with_event_time(stream: DataFrame, lateness_ms: int | None) -> DataFrame:
-    """Add ``event_time``, with a watermark that expires Spark's state if lateness is limited."""
-    timed = stream.withColumn("event_time", instant("event_ms"))
-    if lateness_ms is None:
-        return timed
-    return timed.withWatermark("event_time", duration(lateness_ms))
+    def _index_before(self, batch_no: float) -> dict:
+        indexes = files.matching(self._spark, f"{self._folder}/*/{_SNAPSHOT_PREFIX}*/{_INDEX_FILE}")
+        for path in reversed(indexes):
+            if int(path.split("/")[-2].removeprefix(_SNAPSHOT_PREFIX)) < batch_no:
+                return json.loads(files.read_text(self._spark, path))
+        return {"snapshot": None, "clock_ms": None, "parts": {}}
