@@ -43,18 +43,24 @@ from civiscope.plans.transit import (
     tracks,
 )
 from civiscope.streaming import (
+    clock_quarantine,
     congestion,
     consumers,
+    dead_letter_feed,
     dead_letter_report,
+    evidence,
     health_advisories,
     heavy_keys,
     incidents,
     ingest,
     positions,
     recovery,
+    rollups,
     sampling,
     silence,
+    topic_retention,
     ward_energy,
+    zone_status,
 )
 
 #: A function of a session and a data folder. Those that write also take an ``output`` folder.
@@ -67,6 +73,8 @@ SUBJECTS: dict[str, list[Job]] = {
         ingest.air_quality_ingest,
         ingest.smart_meter_ingest,
         ingest.traffic_signal_ingest,
+        clock_quarantine.clock_quarantine_stream,
+        dead_letter_feed.dlq_feed_stream,
         dead_letter_report.dlq_report,
         dead_letters.dlq_device_failures,
         dead_letters.dlq_error_bursts,
@@ -84,6 +92,7 @@ SUBJECTS: dict[str, list[Job]] = {
         capacity.topic_capacity_report,
         archive.message_decode_archive,
         archive.traffic_replay_encode,
+        topic_retention.published_topic_retention,
     ],
     "Incidents": [
         incidents.incident_detection_stream,
@@ -97,6 +106,8 @@ SUBJECTS: dict[str, list[Job]] = {
         bus_pairs.bus_pair_observations,
         reporting.monthly_incident_report,
         reporting.route_bunching_report,
+        evidence.incident_evidence_archive,
+        zone_status.zone_status_stream,
     ],
     "Energy": [
         ward_energy.ward_energy_stream,
@@ -159,6 +170,7 @@ SUBJECTS: dict[str, list[Job]] = {
         shapes.route_shape_inference,
     ],
     "All devices": [
+        rollups.telemetry_rollup_stream,
         devices.device_health_scorecard,
         devices.clock_skew_audit,
         devices.active_devices_approx,

@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -13,21 +13,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civiscope import catalog
 from civiscope.feeds import FEEDS
+from civiscope.functions import json_values
 from civiscope.functions.times import MINUTE_MS
 from civiscope.session import build_session
+from civiscope.storage.kafka import ACKNOWLEDGEMENTS, COMPRESSIONS, Delivery
 from civiscope.streaming import (
+    clock_quarantine,
     congestion,
     consumers,
+    dead_letter_feed,
     dead_letter_report,
+    evidence,
     health_advisories,
     heavy_keys,
     incidents,
     ingest,
     positions,
     recovery,
+    rollups,
     sampling,
     silence,
     ward_energy,
+    zone_status,
 )
 from civiscope.streaming.monitoring import await_all
 from civiscope.streaming.runner import StreamJob
@@ -75,6 +82,7 @@ def build_parser() -> ArgumentParser:
     _add_run(new_command)
     _add_live_jobs(new_command)
     _add_reports(new_command)
+    _add_lookups(new_command)
     return parser
 
 
@@ -126,6 +134,8 @@ def _add_live_jobs(new_command: NewCommand) -> None:
         for lookup, holds in (("zones", "zone profile"), ("schedule", "route schedule")):
             if lookup in parameters:
                 command.add_argument(f"--{lookup}", required=True, help=f"the {holds} CSV file")
+        if "air_input" in parameters:
+            command.add_argument("--air-input", help="the air readings, if not in --input")
         return command
 
     gate = live("ingest", "validate messages and route or dead-letter them", _start_gate, "topics")
@@ -140,9 +150,20 @@ def _add_live_jobs(new_command: NewCommand) -> None:
     alerts.add_argument("--sample", help="afterwards, export the first five incidents to this file")
     alerts.set_defaults(action=_run_incidents)
 
-    reader = live("consumer", "read traffic and report the lag", consumers.start_consumer, "mode")
+    reader = live("consumer", "read traffic, report lag", consumers.start_consumer, "mode", "rate")
     reader.add_argument("--mode", required=True, choices=consumers.MODES)
+    reader.add_argument("--rate", type=_count, help="the most messages to take per second")
 
+    live("clock-quarantine", "hold back impossible times", clock_quarantine.start_clock_quarantine)
+    live("dlq-feed", "report each dead letter as it comes", dead_letter_feed.start_dead_letter_feed)
+    live("rollups", "keep hourly, daily and monthly rollups", rollups.start_rollups)
+    live(
+        "zone-status",
+        "keep a table of each zone's air, traffic and incidents",
+        zone_status.start_zone_status,
+        "zones",
+        "air_input",
+    )
     live("dedup", "remove resent bus fixes", positions.start_resend_dedup)
     live("last-position", "keep each bus's last position", positions.start_last_position)
     live("silences", "notice silent air sensors", silence.start_sensor_silence)
@@ -153,7 +174,7 @@ def _add_live_jobs(new_command: NewCommand) -> None:
         "flag zones that are both congested and polluted",
         congestion.start_congestion_pollution,
         "air_input",
-    ).add_argument("--air-input", help="where air readings come from, if not from --input")
+    )
     live(
         "platform",
         "rebuild all core outputs from the log, then keep them live",
@@ -173,10 +194,16 @@ def _add_stream_options(command: ArgumentParser) -> None:
     command.add_argument("--restart", required=True, help="this job's folder of progress and state")
     command.add_argument("--decoded", action="store_true", help="the input is typed rows, not JSON")
     command.add_argument("--interval", help="keep running, e.g. every '10 seconds'; else catch up")
+    command.add_argument("--duration", type=_count, help="keep running, for so many seconds")
     command.add_argument("--intake", type=_count, help="the most files or records per batch")
     command.add_argument("--lateness", type=_count, metavar="MINUTES", help="expire older state")
     command.add_argument("--brokers", help="Kafka brokers to publish to as well")
     command.add_argument("--namespace", help="the dotted prefix of topics on those brokers")
+    command.add_argument("--acks", choices=ACKNOWLEDGEMENTS, default=Delivery.acks)
+    command.add_argument("--idempotence", action=BooleanOptionalAction, default=True)
+    command.add_argument("--retries", type=int, default=Delivery.retries)
+    command.add_argument("--compression", choices=COMPRESSIONS, default=Delivery.compression)
+    command.add_argument("--expire", action="store_true", help="apply retention to what it writes")
     command.add_argument("--echo", action="store_true", help="print each batch's first messages")
 
 
@@ -198,15 +225,17 @@ def _run_live(
         output=args.output,
         restart=args.restart,
         decoded=args.decoded,
-        interval=args.interval,
+        interval=args.interval or (args.duration and "1 second"),
         intake=args.intake,
         lateness_ms=args.lateness and args.lateness * MINUTE_MS,
         brokers=args.brokers,
         namespace=args.namespace,
+        delivery=Delivery(args.acks, args.idempotence, args.retries, args.compression),
+        expire=args.expire,
         echo=args.echo,
     )
     started = start(spark, job, *(getattr(args, name) for name in parameters))
-    await_all(started if isinstance(started, list) else [started])
+    await_all(started if isinstance(started, list) else [started], args.duration)
 
 
 def _run_incidents(spark: SparkSession, args: Namespace) -> None:
@@ -236,3 +265,39 @@ def _report_letters(spark: SparkSession, args: Namespace) -> None:
 
 def _export_sample(spark: SparkSession, args: Namespace) -> None:
     sampling.export_sample(spark, args.input, args.output, args.topic, args.count, args.timeout)
+
+
+def _add_lookups(new_command: NewCommand) -> None:
+    def lookup(name: str, purpose: str, action: Callable) -> ArgumentParser:
+        command = new_command(name, purpose, action)
+        command.add_argument("--store", required=True, help="the output folder of the keeping job")
+        return command
+
+    lookup("zone", "show a zone's stored status", _show_zone).add_argument("zone_id")
+
+    series = lookup("series", "show a device's stored rollups", _show_series)
+    series.add_argument("device_id")
+    series.add_argument("--grain", required=True, choices=rollups.GRAINS)
+    series.add_argument("--since", required=True, type=_moment)
+    series.add_argument("--until", required=True, type=_moment)
+
+    export = lookup("evidence", "export an incident's archived messages", _export_evidence)
+    export.add_argument("msg_id", type=int, help="the message that raised the incident")
+    export.add_argument("--other-bus", help="which of a fix's bunching alerts is meant")
+    export.add_argument("--output", required=True, help="a new folder for the JSON lines")
+
+
+def _show_zone(spark: SparkSession, args: Namespace) -> None:
+    status = zone_status.read_zone_status(spark, args.store, args.zone_id)
+    status.show(vertical=True, truncate=False)
+
+
+def _show_series(spark: SparkSession, args: Namespace) -> None:
+    asked = args.device_id, args.grain, args.since, args.until
+    series = rollups.device_rollups(spark, args.store, *asked).orderBy("measure", "period_start")
+    for (line,) in series.select(json_values.object_of(*series.columns)).toLocalIterator():
+        print(line)
+
+
+def _export_evidence(spark: SparkSession, args: Namespace) -> None:
+    evidence.export_evidence(spark, args.store, args.msg_id, args.output, args.other_bus)

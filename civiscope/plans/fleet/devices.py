@@ -45,7 +45,7 @@ def device_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _clock_fault() -> Column:
+def clock_fault() -> Column:
     """``FUTURE`` or ``ANCIENT``; null for a plausible or missing clock value."""
     event_ms, received_ms = F.col("event_ms"), arrived_ms()
     is_ahead = event_ms > received_ms + MAX_CLOCK_AHEAD_MS
@@ -58,7 +58,7 @@ def clock_skew_audit(spark: SparkSession, data_dir: str, output: str | None = No
 
     The offending rows are written to a quarantine table, as JSON with the reason.
     """
-    fault = _clock_fault()
+    fault = clock_fault()
     quarantine = union_of(
         read_feed(spark, data_dir, feed)
         .where(fault.isNotNull())

@@ -27,13 +27,14 @@ def gridlock_alerts(reports: DataFrame) -> DataFrame:
         f"for {GRIDLOCK_CYCLES} consecutive cycles.",
         "junction_id",
     )
-    return reports.select("msg_id", *_alert(GRIDLOCK, "CRITICAL", location, message))
+    return reports.select("msg_id", "zone_id", *_alert(GRIDLOCK, "CRITICAL", location, message))
 
 
 def emergency_alerts(breaches: DataFrame) -> DataFrame:
     location = F.format_string("%s / %s", "zone_id", "sensor_id")
     message = F.format_string("Air quality emergency detected in %s: AQI %d.", "zone_id", "aqi")
-    return breaches.select("msg_id", *_alert(AIR_EMERGENCY, "CRITICAL", location, message))
+    alert = _alert(AIR_EMERGENCY, "CRITICAL", location, message)
+    return breaches.select("msg_id", "zone_id", *alert)
 
 
 def bunching_alerts(sightings: DataFrame) -> DataFrame:

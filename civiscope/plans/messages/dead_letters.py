@@ -32,17 +32,36 @@ def _reason() -> Column:
     return F.coalesce("body.error_reason", F.lit(UNKNOWN_REASON))
 
 
-def count_categories(letters: DataFrame) -> DataFrame:
-    """Count a table or stream of letters by category, which is null for undecodable ones."""
+def _category() -> Column:
+    """The category of column ``reason``, which is null for an undecodable letter."""
     matches = [
         F.when(F.col("reason").rlike("(?iu)" + "|".join(words)), category)
         for category, words in CATEGORIES.items()
     ]
-    category = F.when(F.isnotnull("body"), F.coalesce(*matches, F.lit(OTHER_CATEGORY)))
+    return F.when(F.isnotnull("body"), F.coalesce(*matches, F.lit(OTHER_CATEGORY)))
+
+
+def described(letters: DataFrame) -> DataFrame:
+    """Add ``source_topic``, ``device_id``, ``reason``, ``category`` and whether it ``decoded``."""
+    ids = {feed.device: "STRING" for feed in (BUSES, AIR, METERS)}
+    texts = {"error_reason": "STRING", "source_topic": "STRING"}
+    named = (F.nullif(f"body.original_message.{name}", F.lit("")) for name in ids)
+    facts = {
+        "decoded": F.isnotnull("body"),
+        "source_topic": F.col("body.source_topic"),
+        "device_id": F.coalesce(*named, F.lit(UNKNOWN_DEVICE)),
+        "reason": _reason(),
+    }
+    parsed = parse_payloads(letters, object_type({"original_message": object_type(ids), **texts}))
+    return parsed.withColumns(facts).withColumn("category", _category()).drop("body")
+
+
+def count_categories(letters: DataFrame) -> DataFrame:
+    """Count a table or stream of letters by category, which is null for undecodable ones."""
     return (
         parse_payloads(letters, object_type({"error_reason": "STRING"}))
         .withColumn("reason", _reason())
-        .groupBy(category.alias("category"))
+        .groupBy(_category().alias("category"))
         .agg(row_count().alias("error_count"), F.min("msg_id").alias("first_msg_id"))
     )
 
@@ -62,19 +81,16 @@ def rank_categories(counts: DataFrame) -> DataFrame:
 
 def dlq_device_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which buses, sensors and meters cause dead letters, and their latest reason."""
-    ids = {feed.device: "STRING" for feed in (BUSES, AIR, METERS)}
-    letter_type = object_type({"original_message": object_type(ids), "error_reason": "STRING"})
-    named = (F.nullif(f"body.original_message.{name}", F.lit("")) for name in ids)
     return (
-        parse_payloads(read_table(spark, data_dir, DEAD_LETTERS), letter_type)
-        .where(F.isnotnull("body"))
-        .groupBy(F.coalesce(*named, F.lit(UNKNOWN_DEVICE)).alias("device_id"))
+        described(read_table(spark, data_dir, DEAD_LETTERS))
+        .where("decoded")
+        .groupBy("device_id")
         .agg(
             row_count().alias("failures"),
             F.count_distinct("msg_id").alias("distinct_letters"),
             F.min("arrived_at").alias("first_at"),
             F.max("arrived_at").alias("last_at"),
-            F.max_by(_reason(), "msg_id").alias("last_reason"),
+            F.max_by("reason", "msg_id").alias("last_reason"),
         )
     )
 

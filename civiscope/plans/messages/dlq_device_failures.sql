@@ -1,6 +1,3 @@
-SELECT coalesce(nullif(doc ->> '$.original_message.bus_id', ''),
-                nullif(doc ->> '$.original_message.sensor_id', ''),
-                nullif(doc ->> '$.original_message.meter_id', ''), 'Unknown') AS device_id,
-       count(*) AS failures, count(DISTINCT msg_id) AS distinct_letters,
+SELECT device_id, count(*) AS failures, count(DISTINCT msg_id) AS distinct_letters,
        min(arrival) AS first_at, max(arrival) AS last_at, arg_max(reason, msg_id) AS last_reason
-FROM _parsed_letters WHERE doc IS NOT NULL GROUP BY ALL
+FROM _described_letters GROUP BY ALL

@@ -1,15 +1,6 @@
 WITH counts AS (
-    SELECT CASE WHEN reason ILIKE '%null%' OR reason ILIKE '%missing%'
-                    THEN 'AQI Value Null/Sensor Timeout'
-                WHEN reason ILIKE '%latitude%' OR reason ILIKE '%longitude%'
-                    THEN 'Geospatial Boundary Violation (GPS)'
-                WHEN reason ILIKE '%speed%' THEN 'Impossible Speed Telemetry (GPS)'
-                WHEN reason ILIKE '%kwh%' OR reason ILIKE '%negative%'
-                    THEN 'Negative Power Reading (Smart Meter)'
-                WHEN reason ILIKE '%voltage%' THEN 'Voltage Spike/Out of Bounds (Smart Meter)'
-                ELSE 'Other Validation Error' END AS category,
-           count(*) AS error_count, min(msg_id) AS first_seen
-    FROM _parsed_letters WHERE doc IS NOT NULL GROUP BY ALL
+    SELECT category, count(*) AS error_count, min(msg_id) AS first_seen
+    FROM _described_letters GROUP BY ALL
 )
 SELECT category, error_count,
        round_even(10000 * error_count / sum(error_count) OVER (), 0) / 100 AS percentage,

@@ -1,6 +1,8 @@
 """Watch running queries, with one log line per micro-batch for the operator."""
 
 import logging
+import math
+import time
 from collections.abc import Sequence
 
 from pyspark.sql.streaming import StreamingQuery
@@ -44,11 +46,14 @@ class _Watched:
         return progress.batchId > self._logged_until and "addBatch" in progress.durationMs
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until the queries end. If one fails, the others are stopped and its error is raised."""
-    running = list(map(_Watched, queries))
+def await_all(queries: Sequence[StreamingQuery], duration_sec: float | None = None) -> None:
+    """Wait until the queries end, or stop them after a duration.
+
+    If one fails, the others are stopped and its error is raised.
+    """
+    running, deadline = list(map(_Watched, queries)), time.monotonic() + (duration_sec or math.inf)
     try:
-        while running:
+        while running and time.monotonic() < deadline:
             running = [watched for watched in running if watched.is_running()]
     finally:
         for watched in running:

@@ -19,6 +19,11 @@ def _table(spark: SparkSession, output: str) -> PartitionedTable:
     return ward_summary.ward_table(ward_summary.with_ward_partition(summaries), output)
 
 
+def as_messages(summaries: DataFrame) -> DataFrame:
+    payload = json_values.object_of(*summaries.drop("summary_date").columns)
+    return addressed(summaries, TOPIC, "ward_id", payload)
+
+
 def start_ward_energy(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Publish and store each window once, 45 minutes of event time after its end."""
     table = _table(spark, job.output)
@@ -26,8 +31,7 @@ def start_ward_energy(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     def write(batch: Batch) -> None:
         summaries = batch.rows
         if not summaries.isEmpty():
-            payload = json_values.object_of(*summaries.drop("summary_date").columns)
-            batch.publish(addressed(summaries, TOPIC, "ward_id", payload))
+            batch.publish(as_messages(summaries))
             rows = ward_summary.with_ward_partition(summaries)
             table.append_missing(rows, ward_summary.WINDOW_KEY)
 
