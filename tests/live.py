@@ -29,12 +29,13 @@ class LiveRun:
         restart, decoded = str(folder / "restart"), table != MESSAGE_LOG
         self.job = StreamJob(str(self._source), self.output, restart, decoded, **options)
 
-    def append(self, rows: Iterable[dict]) -> None:
+    def append(self, rows: Iterable[dict]) -> Path:
         """Add a file to the source. It appears whole, as Spark skips the hidden draft."""
         rows, draft = list(rows), self._source / ".draft"
         write_rows(draft, self._table, rows, self._next_id)
-        draft.rename(self._source / f"{self._next_id:09d}.parquet")
+        path = draft.rename(self._source / f"{self._next_id:09d}.parquet")
         self._next_id += len(rows)
+        return path
 
     def catch_up(self) -> None:
         self._start(self._spark, self.job).awaitTermination()

@@ -71,6 +71,8 @@ def test_run_refuses_an_option_that_the_job_does_not_take(command, capsys):
         ("heavy-keys", "heavy_keys"),
         ("congestion", "topics/congestion_episodes"),
         ("polluted-congestion", "topics/congested_polluted_zones"),
+        ("clock-quarantine --expire --no-idempotence --acks 1", "topics/clock_quarantine"),
+        ("dlq-feed --duration 8", "topics/dlq_feed"),
     ],
 )
 def test_live_command_catches_up_and_stops(command, log, odd_dir, tmp_path, words, written):
@@ -87,6 +89,21 @@ def test_incidents_exports_the_first_five_and_sets_bad_messages_aside(command, l
     assert data_files(tmp_path / "topics" / "undecodable")
 
 
+def test_stored_status_and_rollups_can_be_looked_up(command, log, odd_dir, tmp_path, capsys):
+    folders, zones = {"input": log, "output": tmp_path}, f"{odd_dir}/zone_profile.parquet"
+    command("zone-status", zones=zones, restart=tmp_path / "status", **folders)
+    command("zone", "Z-1", store=tmp_path)
+    assert "incidents | 7" in " ".join(capsys.readouterr().out.split())
+
+    command("rollups", restart=tmp_path / "rollups", **folders)
+    command("series", "J-1", store=tmp_path, grain="day", since="2025-05-01", until="2025-05-02")
+    days = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [(day["measure"], day["samples"]) for day in days] == [
+        ("avg_wait_sec", 21),
+        ("vehicle_count", 21),
+    ]
+
+
 def test_missing_schedule_is_an_error_status(command, log, tmp_path, caplog):
     folders = {"input": log, "output": tmp_path, "restart": tmp_path / "restart"}
     assert command("enrich", schedule=tmp_path / "absent.csv", **folders) == 1

@@ -1,13 +1,32 @@
 """Jobs without a SQL statement give the same rows as a row-by-row computation."""
 
 import json
-from collections import Counter
+import math
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from itertools import pairwise
+from operator import itemgetter
+from unittest.mock import patch
 
 from civiscope.catalog import JOBS
-from civiscope.feeds import AIR, BUSES, TRAFFIC
+from civiscope.feeds import AIR, BUSES, FEEDS, TRAFFIC
+from civiscope.operators.skew import IN_MEMORY_ROWS_SETTING
+from civiscope.plans.transit import thinning
+from civiscope.streaming.evidence import export_evidence
+from civiscope.streaming.incidents import read_incidents
 from tests import brute_force
-from tests.support import HOUR, assert_same_rows, query, records, sql_result, write_tables
+from tests.support import (
+    HOUR,
+    SECOND,
+    assert_same_rows,
+    column,
+    fix,
+    query,
+    records,
+    settings,
+    sql_result,
+    write_tables,
+)
 
 
 def _bunching_in_event_order(data_dir):
@@ -107,7 +126,7 @@ def test_travel_times(spark, data_dir):
     assert_same_rows(JOBS["network_travel_times"](spark, data_dir), expected)
 
 
-def test_thinning_keeps_the_shape_with_few_fixes(spark, data_dir, tiny_arrow_batches):
+def assert_thinned_well(spark, data_dir):
     fixes = brute_force.valid_fixes(data_dir)
     thinned = records(JOBS["bus_track_thinning"](spark, data_dir))
     kept = {row["msg_id"] for row in thinned}
@@ -124,3 +143,91 @@ def test_thinning_keeps_the_shape_with_few_fixes(spark, data_dir, tiny_arrow_bat
                 assert brute_force.off_segment(point, points[start], points[end]) <= 50
         fewest += brute_force.douglas_peucker_size(points, 50)
     assert len(kept) <= 1.05 * fewest
+
+
+def test_thinning_keeps_the_shape_with_few_fixes(spark, data_dir, tiny_arrow_batches):
+    assert_thinned_well(spark, data_dir)
+
+
+def test_a_long_straight_track_keeps_only_its_ends(spark, tmp_path):
+    track = [fix("B-1", number * SECOND, north_m=number) for number in range(50_000)]
+    data_dir = write_tables(tmp_path, bus_gps=track)
+    for in_memory in ("250000", "5000"):
+        with settings(spark, {IN_MEMORY_ROWS_SETTING: in_memory}):
+            assert column(JOBS["bus_track_thinning"](spark, data_dir), "msg_id") == [1, 50_000]
+
+
+def test_a_winding_track_is_thinned_alike_in_memory_and_by_aggregates(spark, tmp_path):
+    track = [
+        fix("B-1", number * SECOND, number, lon=72.9 + math.sin(number**1.1 / 300) / 300)
+        for number in range(4_000)
+    ]
+    data_dir = write_tables(tmp_path, bus_gps=track)
+    in_memory = records(JOBS["bus_track_thinning"](spark, data_dir))
+    assert_thinned_well(spark, data_dir)
+    with settings(spark, {IN_MEMORY_ROWS_SETTING: "1500"}):
+        assert_same_rows(JOBS["bus_track_thinning"](spark, data_dir), in_memory)
+        with patch.object(thinning, "_PLAIN_SPLITS", 0):
+            halved = column(JOBS["bus_track_thinning"](spark, data_dir), "msg_id")
+    assert len(in_memory) / 2 < len(set(halved)) == len(halved) <= 2 * len(in_memory)
+
+
+def test_evidence_is_every_message_in_reach_of_an_incident(spark, data_dir, tmp_path):
+    archive = str(tmp_path)
+    JOBS["incident_evidence_archive"](spark, data_dir, archive)
+    archived = JOBS["incident_evidence_archive"](spark, data_dir, archive)
+    sent = query(
+        data_dir,
+        """SELECT msg_id, topic, epoch_ms(epoch_ms(arrived_at)) AS arrived_at, payload,
+                  strings[MAP {'bus_gps': 'bus_id', 'air_quality': 'sensor_id',
+                               'traffic_signals': 'junction_id'}[topic]] AS device_id
+           FROM _parsed_messages""",
+    )
+    by_id = {message["msg_id"]: message for message in sent}
+    by_device = brute_force.grouped(sent, itemgetter("topic", "device_id"))
+    in_reach, shown = defaultdict(list), defaultdict(set)
+    for alert in records(read_incidents(spark, archive)):
+        raiser = by_id[alert["msg_id"]]
+        for device in {raiser["device_id"], alert["other_bus_id"]} - {None}:
+            for message in by_device[raiser["topic"], device]:
+                apart = abs(message["arrived_at"] - raiser["arrived_at"]).total_seconds()
+                if apart <= 600:
+                    in_reach[message["msg_id"]].append((apart, alert["msg_id"]))
+                    shown[alert["msg_id"]].add(message["msg_id"])
+    assert_same_rows(
+        archived,
+        (
+            by_id[msg_id] | {"incidents": len(alerts), "nearest_alert_msg_id": min(alerts)[1]}
+            for msg_id, alerts in in_reach.items()
+        ),
+    )
+
+    export_evidence(spark, archive, max(shown), str(tmp_path / "export"))
+    assert column(spark.read.json(str(tmp_path / "export")), "msg_id") == sorted(shown[max(shown)])
+
+
+def test_published_records_expire_by_their_topics_retention(spark, data_dir):
+    def arrivals(feed):
+        rows = query(data_dir, f"SELECT msg_id, epoch_ms(epoch_ms(arrived_at)) t FROM {feed.table}")
+        return {row["msg_id"]: row["t"] for row in rows}
+
+    def stamps(rows, feed):
+        return itemgetter(*(row["msg_id"] for row in rows))(arrivals(feed))
+
+    advisories = sql_result("health_advisory_replay", data_dir)
+    summaries = sql_result("ward_energy_backfill", data_dir)
+    published = {
+        ("bus_gps_enriched", 1): stamps(brute_force.valid_fixes(data_dir), BUSES),
+        ("incidents", 30): stamps(sql_result("gridlock_stream", data_dir), TRAFFIC)
+        + stamps(sql_result("aqi_emergency_stream", data_dir), AIR)
+        + stamps(brute_force.bunching_alerts(data_dir), BUSES),
+        ("health_advisories", 14): [datetime.fromisoformat(a["window_end"]) for a in advisories],
+        ("ward_energy_summary", 30): [summary["window_end"] for summary in summaries],
+    }
+    now, expected = max(max(arrivals(feed).values()) for feed in FEEDS), []
+    for (topic, days), times in published.items():
+        for date, of_date in brute_force.grouped(times, datetime.date).items():
+            first, both = (sum(t < now - timedelta(days - n) for t in of_date) for n in (0, 7))
+            expected.append((topic, date, len(of_date), first, both - first, len(of_date) - both))
+    report = JOBS["published_topic_retention"](spark, data_dir)
+    assert column(report, *report.columns) == sorted(expected)

@@ -1,25 +1,38 @@
 """Live jobs across batches: every step here stops the job, and many crash it first."""
 
 import json
+import os
+import time
+from datetime import UTC
 from functools import partial
 from itertools import batched
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from civiscope.feeds import AIR, BUSES, METERS, TRAFFIC
 from civiscope.operators.joins import BROADCAST_BYTES_SETTING
+from civiscope.sources import log
 from civiscope.streaming import (
+    clock_quarantine,
     congestion,
     consumers,
+    dead_letter_feed,
     health_advisories,
     incidents,
     ingest,
     positions,
+    rollups,
+    runner,
     silence,
     ward_energy,
+    zone_status,
 )
+from civiscope.streaming.lateness import LATE_TOPIC
 from tests import brute_force
 from tests.support import (
+    DAY,
     HOUR,
     MAY_1,
     MINUTE,
@@ -27,6 +40,7 @@ from tests.support import (
     air,
     assert_same_rows,
     column,
+    data_files,
     fix,
     message,
     meter,
@@ -285,3 +299,205 @@ def test_a_missing_lookup_file_stops_the_job(spark, live, tmp_path, start):
     with pytest.raises(FileNotFoundError, match="is missing"):
         start(spark, live(start).job, str(tmp_path / "absent.csv"))
     assert not spark.streams.active
+
+
+def test_a_restored_file_with_an_old_modification_time_is_processed(live):
+    run = live(ingest.start_ingest)
+    run.deliver([message(BUSES, fix("B-1", 0))])
+    os.utime(run.append([message(BUSES, fix("B-2", 0))]), (1, 1))
+    run.catch_up()
+    assert [sent["bus_id"] for sent in payloads(run, "bus_gps")] == ["B-1", "B-2"]
+
+
+def test_a_new_partition_with_older_stamps_is_reported_without_reading_the_log_again(spark, live):
+    run = live(partial(consumers.start_consumer, mode="standard"))
+    with patch.object(log, "read_log", side_effect=AssertionError):
+        run.deliver([{"topic": "traffic_signals"}] * 5)
+        run.deliver([{"topic": "traffic_signals", "log_partition": 1, "arrived_at": 0}] * 10)
+    progress = consumers.read_progress(spark, run.output)
+    assert column(progress, "log_partition", "position") == [(0, 5), (1, 5), (1, 10)]
+
+
+def test_the_standard_reader_works_through_one_file_in_paced_steps(spark, live):
+    run = live(partial(consumers.start_consumer, mode="standard", rate=120))
+    run.append({"topic": "traffic_signals", "log_partition": number % 3} for number in range(300))
+    started = time.monotonic()
+    slow = consumers.start_consumer(spark, run.job, "standard", rate=120)
+    consumers.start_consumer(spark, run.job, "high").awaitTermination()
+    assert slow.isActive
+    slow.awaitTermination()
+    assert time.monotonic() - started >= 300 / 120
+    assert len(list(Path(run.output, "topics", consumers.TOPIC).iterdir())) == 1 + 10
+
+    run.deliver_through_crash([{"topic": "traffic_signals"}] * 50)
+    progress = consumers.read_progress(spark, run.output).where("log_partition = 0")
+    expected = [("high", 100), *(("standard", position) for position in range(5, 151, 5))]
+    assert column(progress, "consumer_group", "position") == expected
+
+
+def test_a_resend_behind_the_horizon_is_set_aside_and_raises_no_second_alert(live):
+    run = detector(live, "air_emergency", lateness_ms=HOUR)
+    run.deliver([air(0, 400), air(2 * DAY - HOUR, 450), air(2 * DAY, 5)])
+    run.deliver([air(2 * DAY, 5)])
+    run.deliver_through_crash([air(0, 400), air(2 * DAY - HOUR, 450)])
+    assert column(run.published(incidents.TOPIC), "msg_id") == [1, 2]
+    (late,) = payloads(run, LATE_TOPIC)
+    assert (late["source_topic"], late["event_ms"], late["aqi"]) == ("air_quality", MAY_1, 400)
+
+
+def test_a_report_behind_the_horizon_shrinks_no_episode(spark, live):
+    run = live(congestion.start_congestion_sessions, TRAFFIC.table, lateness_ms=HOUR)
+    run.deliver([*(signal(minute * MINUTE, 200) for minute in range(5)), signal(5 * HOUR, 200)])
+    run.deliver([signal(0, 200), signal(4 * HOUR, 200)])
+    assert column(congestion.read_episodes(spark, run.output), "reports") == [1, 1, 5]
+    assert column(run.published(LATE_TOPIC), "msg_id") == [7]
+
+
+def test_a_fix_behind_the_horizon_does_not_part_two_buses(live):
+    run = detector(live, "bunching", lateness_ms=MINUTE)
+    run.deliver([fix("B-1", 0), fix("B-2", 0), fix("B-2", 3 * MINUTE)])
+    run.deliver([fix("B-1", MINUTE, north_m=900), fix("B-2", 5 * MINUTE)])
+    assert column(run.published(incidents.TOPIC), "msg_id") == [5]
+    assert column(run.published(LATE_TOPIC), "msg_id") == [4]
+
+
+def breach(key: str, at_ms: int) -> dict:
+    return air(at_ms, 400, sensor_id=key)
+
+
+def long_wait(key: str, at_ms: int) -> dict:
+    return signal(at_ms, 200, junction_id=key)
+
+
+def lone_fix(key: str, at_ms: int) -> dict:
+    return fix("B-1", at_ms, route_id=key)
+
+
+@pytest.mark.parametrize(
+    ("start", "feed", "row"),
+    [
+        (partial(incidents.start_detector, name="air_emergency"), AIR, breach),
+        (partial(incidents.start_detector, name="bunching"), BUSES, lone_fix),
+        (congestion.start_congestion_sessions, TRAFFIC, long_wait),
+    ],
+)
+def test_a_batch_for_one_key_rewrites_one_part_of_the_state(live, start, feed, row):
+    def parts(batch_no):
+        written = Path(run.job.restart).glob(f"*/*/after-batch-*{batch_no}/part=*")
+        return {path.name for path in written} - {"part=pending"}
+
+    run = live(start, feed.table)
+    run.deliver(row(f"K-{key}", day * DAY + HOUR) for day in range(3) for key in range(12))
+    before = data_files(run.job.restart)
+    run.deliver([row("K-0", 2 * DAY + 30 * MINUTE)])
+    assert len(parts(0)) >= 4 and len(parts(1)) == 1
+    assert before < data_files(run.job.restart)
+
+
+def test_state_is_found_across_midnight_and_in_episodes_of_several_days(spark, live):
+    run = live(congestion.start_congestion_sessions, TRAFFIC.table)
+    endless = [long_wait("J-1", at_ms) for at_ms in range(0, 3 * DAY, 10 * MINUTE)]
+    overnight = [long_wait("J-2", DAY + minute * MINUTE) for minute in range(-60, 60, 10)]
+    run.deliver([*endless, *overnight, long_wait("J-3", 5 * DAY - 1)])
+    run.deliver([long_wait("J-1", 1), long_wait("J-2", DAY - HOUR), long_wait("J-3", 5 * DAY)])
+    episodes = column(congestion.read_episodes(spark, run.output), "junction_id", "reports")
+    assert episodes == [("J-1", 433), ("J-2", 13), ("J-3", 2)]
+
+
+def test_a_late_breach_before_midnight_is_folded_into_the_alerted_one_after(live):
+    run = detector(live, "air_emergency")
+    run.deliver([air(DAY, 400), air(3 * DAY, 5)])
+    run.deliver([air(DAY - MINUTE, 350), air(HOUR, 320)])
+    assert column(run.published(incidents.TOPIC), "msg_id") == [1, 4]
+
+
+def test_a_live_job_expires_its_own_segments_and_goes_on(live):
+    run = live(ingest.start_ingest, intake=1, expire=True)
+    run.deliver([message(BUSES, fix("earlier run", 0))])
+    for number, bus in enumerate(["expired", "at the limit", "new"], 1):
+        path = run.append([message(BUSES, fix(bus, 0)), message(AIR, air(0, 1))])
+        os.utime(path, (number, number))
+    with patch.object(runner, "wall_clock_ms", side_effect=[0, 1, DAY + 1]):
+        run.catch_up()
+    remaining = [sent["bus_id"] for sent in payloads(run, "bus_gps")]
+    assert remaining == ["earlier run", "at the limit", "new"]
+    assert len(run.published("air_quality")) == 3
+
+
+def test_clock_limits_are_inclusive_and_only_passed_messages_move_a_topics_clock(spark, live):
+    def stamped(at_ms):
+        return message(AIR, air(at_ms, 999)) | {"arrived_at": MAY_1}
+
+    run = live(clock_quarantine.start_clock_quarantine)
+    run.deliver([stamped(5 * MINUTE + 1), stamped(5 * MINUTE)])
+    quoted = {"topic": "bus_gps", "payload": '{"timestamp": "1"}'}
+    run.deliver_through_crash([stamped(-365 * DAY), stamped(-365 * DAY - 1), quoted])
+    verdicts = clock_quarantine.read_verdicts(spark, run.output)
+    assert column(verdicts, "msg_id", "verdict", "topic_clock_ms") == [
+        (1, "FUTURE", None),
+        (2, "PASSED", MAY_1 + 5 * MINUTE),
+        (3, "PASSED", MAY_1 + 5 * MINUTE),
+        (4, "ANCIENT", MAY_1 + 5 * MINUTE),
+        (5, "UNTIMED", None),
+    ]
+    passed = log.read_log(spark, f"{run.output}/topics/air_quality")
+    assert column(passed, "msg_id", "payload")[0] == (2, stamped(5 * MINUTE)["payload"])
+    assert column(run.published(clock_quarantine.TOPIC), "msg_id") == [1, 4, 5]
+
+
+def test_each_dead_letter_is_reported_once_as_it_comes(live):
+    letter = {"original_message": {"bus_id": "", "meter_id": "M-1"}, "error_reason": "VOLTAGE 9"}
+    run = live(dead_letter_feed.start_dead_letter_feed, "dead_letters")
+    run.deliver([{"payload": json.dumps(letter)}, {"payload": "{"}])
+    run.deliver_through_crash([{"payload": '{"original_message": "text"}'}])
+    assert [entry["line"].split(" | ") for entry in payloads(run, dead_letter_feed.TOPIC)] == [
+        [
+            "[DLQ LOGGED] Type: Voltage Spike/Out of Bounds (Smart Meter)",
+            "Device: M-1",
+            "Reason: VOLTAGE 9",
+        ],
+        [
+            "[DLQ LOGGED] Type: Other Validation Error",
+            "Device: Unknown",
+            "Reason: Unknown validation failure",
+        ],
+    ]
+    assert column(run.published("undecodable"), "payload") == ["{"]
+
+
+def test_a_correction_revises_its_hour_day_and_month_and_no_other_date(spark, live):
+    def series(grain, since_ms=-40 * DAY, until_ms=40 * DAY):
+        bounds = (moment(at_ms).replace(tzinfo=UTC) for at_ms in (since_ms, until_ms))
+        rows = rollups.device_rollups(spark, run.output, "M-1", grain, *bounds)
+        figures = "period_start", "samples", "min_value", "max_value", "mean_value", "last_value"
+        return column(rows.where("measure = 'kwh_reading'"), *figures)
+
+    run = live(rollups.start_rollups)
+    readings = [meter(-1, 1.0), meter(0, 90.0), meter(HOUR, 4.0), meter(DAY, 6.0)]
+    run.deliver(message(METERS, row) for row in readings)
+    run.deliver_through_crash([message(METERS, meter(0, 2.0)), message(METERS, readings[2])])
+    assert series("hour", 0, HOUR) == [(moment(0), 1, 2.0, 2.0, 2.0, 2.0)]
+    assert series("day", 0, DAY) == [(moment(0), 2, 2.0, 4.0, 3.0, 4.0)]
+    assert series("month") == [
+        (moment(-30 * DAY), 1, 1.0, 1.0, 1.0, 1.0),
+        (moment(0), 3, 2.0, 6.0, 4.0, 6.0),
+    ]
+    rewritten = Path(run.output, rollups.TABLE).glob("*/after-batch-*1/part=*")
+    assert {path.name.partition("@")[2] for path in rewritten} == {str(MAY_1 // DAY)}
+
+
+def test_zone_status_follows_moved_sensors_and_undone_advisories(spark, live, tmp_path):
+    def status(zone):
+        figures = "zone_name", "sensors", "avg_aqi", "last_advisory_end", "incidents"
+        return column(zone_status.read_zone_status(spark, run.output, zone), *figures)
+
+    zones = tmp_path / "zones.csv"
+    zones.write_text("zone,zone_name,population,number_schools\nZ-1,Old,1,1\nZ-1,Quay,1,1\n")
+    run = live(partial(zone_status.start_zone_status, zones=str(zones)))
+    jam = [message(TRAFFIC, signal(cycle, 200)) for cycle in range(6)]
+    run.deliver([*jam[:4], message(AIR, air(0, 200)), message(AIR, air(2 * DAY, 200))])
+    assert status("Z-1") == [("Quay", 1, 200.0, moment(2 * DAY + 10 * MINUTE), 1)]
+    readings = [air(2 * DAY + 1, 100), air(3 * DAY, 250, zone_id="Z-2")]
+    run.deliver_through_crash([*jam[4:], *(message(AIR, row) for row in readings)])
+    assert status("Z-1") == [("Quay", 0, None, moment(10 * MINUTE), 2)]
+    assert status("Z-2") == [(None, 1, 250.0, None, 0)]

@@ -1,16 +1,21 @@
 """Validation, decoding and JSON editing. All payloads are made up, many of them to be corrupt."""
 
 import json
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from civiscope.functions import json_values
 from civiscope.operators.validation import validate
 from civiscope.plans.messages.archive import decode_messages
 from civiscope.plans.messages.dead_letters import count_categories, rank_categories
+from civiscope.plans.messages.log_health import payload_schema_drift
 from civiscope.sources import log
-from tests.support import column, moment, records
+from civiscope.storage.kafka import Delivery
+from civiscope.streaming.ingest import start_ingest
+from tests.support import column, moment, records, write_tables
 
 BUS = '"bus_id": "B", "route_id": "R", "timestamp": 1'
 METER = '"meter_id": "M", "ward_id": "W", "timestamp": "2025-05-01T00:00"'
@@ -32,6 +37,12 @@ NO_OBJECTS = [
     f'{{{AIR}, "aqi": 1}}, {{}}',
     f'{{{AIR}, "aqi": 1}}, 7',
     f'{{{AIR}, "aqi": 1}}, "radio": {{}}',
+    f'{{{AIR}, "aqi": 1}}],"x":[1',
+    f'{{{AIR}, "aqi": 900}}],"closed":true}} junk',
+    f'{{{AIR}, "aqi": 1}},"x":null}},"y":{{"z":1',
+    f'{{{AIR}, "aqi": 1}},"x":null}}}} junk',
+    f'1,"value":{{{AIR}, "aqi": 1}}',
+    f'{{{AIR}, "aqi": 1, "x": "',
     f'{{{AIR}, "aqi": 01}}',
     f'{{{AIR}, "aqi": NaN}}',
     f'{{{AIR}, "aqi": [tru]}}',
@@ -122,6 +133,7 @@ def test_a_field_of_the_wrong_type_is_null_and_harms_no_other(spark):
         "{}",
         ' {\n"a": 1.50 }\n',
         '{"new": 1}',
+        '{"new": 1, "twice": {"k": "\\\\", "k": true}}',
         '{"a": "null", "new": null, "b": null, "c\\"": {"new": [1e40, "é"]}, "d": "7", "e": 7}',
     ],
 )
@@ -177,3 +189,55 @@ def test_kafka_records_become_log_messages_and_back(spark):
         ("town.x", None, "\N{REPLACEMENT CHARACTER}"),
     ]
     assert log.to_kafka_records(messages).first().topic == "bus_gps"
+
+
+def test_kafka_ids_are_unique_and_follow_a_key_into_a_new_partition(spark):
+    in_order = [
+        ("city.bus_gps", 0, 900, moment(0)),
+        ("city.air_quality", 0, 900, moment(0)),
+        ("city.air_quality", 0, 901, moment(0)),
+        ("city.air_quality", 1, 900, moment(0)),
+        ("city.street_lights", 0, 900, moment(0)),
+        ("city.bus_gps", 6, 0, moment(1)),
+    ]
+    schema = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    sent = spark.createDataFrame(in_order, schema).selectExpr("*", "X'' AS key", "X'' AS value")
+    ids = [row.msg_id for row in log.from_kafka_records(sent).collect()]
+    assert ids == sorted(set(ids))
+
+
+def test_delivery_settings_reach_the_kafka_writer(live):
+    run = live(start_ingest, brokers="a:9092", delivery=Delivery(retries=3, compression="zstd"))
+    with patch.object(DataFrameWriter, "save") as save:
+        run.deliver([{"topic": "bus_gps"}])
+    assert save.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "a:9092",
+        "kafka.acks": "all",
+        "kafka.enable.idempotence": "true",
+        "kafka.retries": "3",
+        "kafka.compression.type": "zstd",
+    }
+    with pytest.raises(ValueError, match="Idempotence"):
+        Delivery(acks="1")
+
+
+def test_the_letter_of_a_broken_payload_is_valid_json(live):
+    run = live(start_ingest)
+    run.deliver({"topic": "air_quality", "payload": payload} for payload in NO_OBJECTS)
+    letters = [json.loads(letter["payload"]) for letter in run.published("dlq")]
+    assert [letter["original_message"] for letter in letters] == NO_OBJECTS
+
+
+def test_drift_counts_objects_that_repeat_a_name(spark, tmp_path):
+    payloads = ['{"a":1,"r":{"k":1,"k":2}}', '{"a":"1","a":[],"s":"","t":false,"n":null}']
+    messages = [{"topic": "lamps", "payload": payload} for payload in [*payloads, "{}", "["]]
+    data_dir = write_tables(tmp_path, raw_messages=messages)
+    assert column(payload_schema_drift(spark, data_dir), "field_name", "json_type", "share") == [
+        ("a", "number", 1 / 3),
+        ("a", "string", 1 / 3),
+        ("n", "null", 1 / 3),
+        ("r", "object", 1 / 3),
+        ("s", "string", 1 / 3),
+        ("t", "boolean", 1 / 3),
+    ]

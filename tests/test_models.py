@@ -170,6 +170,50 @@ def test_later_readings_change_no_prediction(
     assert_same_rows(predictions(write_tables(tmp_path, **{table: altered})), expected)
 
 
+def test_measured_levels_after_the_cutoff_change_no_estimate(spark, odd_dir, tmp_path):
+    def estimates(data_dir):
+        return records(JOBS["pm25_imputation"](spark, data_dir).drop("actual_pm25"))
+
+    readings = odd_city.tables()["air_quality"]
+    altered = [row | {"pm25": 7.0} if (row["event_ms"] or 0) >= MAY_1 else row for row in readings]
+    expected = estimates(odd_dir)
+    assert expected
+    assert_same_rows(estimates(write_tables(tmp_path, air_quality=altered)), expected)
+
+
+def test_later_trips_change_no_arrival_time(spark, medium_dir, tmp_path):
+    since_ms = MAY_1 + DAY + 14 * HOUR
+    fixes = query(medium_dir, "SELECT * FROM bus_gps WHERE event_ms IS NOT NULL")
+    earlier = [row["msg_id"] for row in fixes if row["event_ms"] < since_ms]
+    hurried = [
+        row | {"event_ms": min(row["event_ms"], (row["event_ms"] + since_ms) // 2)} for row in fixes
+    ]
+    fences = query(medium_dir, "SELECT * FROM route_fences")
+    altered = write_tables(tmp_path, bus_gps=hurried, route_fences=fences)
+    before, after = (run(spark, "bus_eta_model", data_dir) for data_dir in (medium_dir, altered))
+    both = before.merge(after, on="msg_id")
+    assert (both.actual_ms_x != both.actual_ms_y).any()
+    both = both[both.msg_id.isin(earlier)]
+    assert len(both) and (both.predicted_ms_x == both.predicted_ms_y).all()
+
+
+def test_routes_without_a_halt_or_with_a_gap_in_reception_get_whole_paths(spark, tmp_path):
+    def drive(route, step_m, missed=()):
+        steps = (step for step in range(120) if step not in missed)
+        return [fix(route, step * 20 * SECOND, step * step_m, route_id=route) for step in steps]
+
+    layover = [fix("gap", -step * 20 * SECOND, route_id="gap", speed_kmh=0.0) for step in (1, 2)]
+    glitch = fix("sparse", HOUR, north_m=90_000, route_id="sparse")
+    fixes = [*drive("no halt", 50), *layover, *drive("gap", 50, range(40, 47))]
+    data_dir = write_tables(tmp_path, bus_gps=[*fixes, *drive("sparse", 150), glitch])
+    shapes = run(spark, "route_shape_inference", data_dir).sort_values("point_no")
+    for route, length_m, share in [("no halt", 5950, 1), ("gap", 5950, 1), ("sparse", 17850, 0.99)]:
+        shape = shapes[shapes.route_id == route]
+        assert shape.lat.is_monotonic_increasing
+        assert shape.along_m.min() < 250 and abs(shape.along_m.max() - length_m) < 350
+        assert set(shape.covered_share.round(2)) == {share}
+
+
 def test_route_shape_follows_the_street_and_finds_its_stops(spark, tmp_path):
     stops_m = [0, 1_000, 2_200, 3_000]
     way_out = [0] * 8

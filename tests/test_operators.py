@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiscope.functions.columns import quotient, row_count
+from civiscope.operators.arrival_order import with_running_max
 from civiscope.operators.components import connected_components
 from civiscope.operators.geofence import mark_inside
 from civiscope.operators.medians import aggregate_with_medians
@@ -30,7 +31,7 @@ from civiscope.operators.spacing import spaced_rows
 from civiscope.operators.timeline import Timeline
 from civiscope.sources.history import ROUTE_FENCES, SCHEMAS
 from tests import brute_force
-from tests.support import assert_same_rows, column, settings
+from tests.support import assert_same_rows, column, fix, settings
 
 SKEWED_SCHEMA = "key STRING, msg_id BIGINT, event_ms BIGINT, value BIGINT"
 
@@ -176,3 +177,26 @@ def test_shortest_paths_cross_tiles_in_both_directions(spark):
     origins = spark.createDataFrame([(origin,)], "node BIGINT")
     costs = shortest_paths(frame, origins, lambda node: quotient(node, 14))
     assert dict(costs.collect()) == brute_force.least_costs(links, origin)
+
+
+def test_running_maximum_is_carried_across_blocks_without_values(spark):
+    rows, most, expected = skewed_rows(8), {}, []
+    for row in rows:
+        known = [value for value in (most.get(row["key"]), row["value"]) if value is not None]
+        most[row["key"]] = max(known, default=None)
+        expected.append(row | {"most": most[row["key"]]})
+    frame = spark.createDataFrame(rows, SKEWED_SCHEMA)
+    assert_same_rows(with_running_max(frame, "most", F.col("value"), ["key"], 2), expected)
+
+
+def test_a_depot_is_spread_over_tasks_and_loses_no_pair(spark):
+    draw = random.Random(9)
+    metres = sorted(draw.uniform(0, 300) for _ in range(3_000))
+    buses = [fix("B", number, north_m) for number, north_m in enumerate(metres)]
+    depot = spark.createDataFrame(buses).select("event_ms", "lat", "lon")
+    in_order = F.col("a.event_ms") < F.col("b.event_ms")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = near_pairs(depot, depot, [], 200, in_order, may_be_dense=True)
+        per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == sum(b - a < 200 for a, b in combinations(metres, 2))
+    assert max(per_task) < sum(per_task) / 4

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from civiscope.catalog import JOBS
@@ -10,7 +11,7 @@ from civiscope.operators.decoding import decode
 from civiscope.operators.frames import join_summary
 from civiscope.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from civiscope.sources.history import MESSAGE_LOG, read_table
-from tests.support import settings
+from tests.support import SECOND, air, fix, meter, settings, signal, write_tables
 
 
 @pytest.fixture
@@ -48,7 +49,7 @@ def test_arrow_jobs_shuffle_once_and_hold_no_whole_group(spark, small_dir, plan_
 def test_filters_on_decoded_fields_do_not_parse_again(spark, small_dir, plan_of):
     fixes = decode(read_table(spark, small_dir, MESSAGE_LOG), [BUSES]).where("topic = 'bus_gps'")
     filtered = plan_of(fixes.where(BUSES.is_valid()))
-    assert filtered.count("from_json(StructField(items,ArrayType(Struct") == 1
+    assert filtered.count(",MapType(StringType,StructType(") == 1
     assert "EqualTo(topic,bus_gps)" in filtered
 
 
@@ -71,3 +72,52 @@ def test_a_hot_key_is_split_when_joined_with_a_large_summary(spark, plan_of):
         joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def rows_scanned(spark, action) -> int:
+    """The rows that the file scans of an action return, by the metrics of its executed plans."""
+    context, store = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
+
+    def listed(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def last_execution() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    before, counts = last_execution(), {}
+    action()
+    for number in range(before + 1, last_execution() + 1):
+        values = store.executionMetrics(number).mkString("\n")
+        for node in listed(store.planGraph(number).allNodes()):
+            for metric in listed(node.metrics()) if node.name().startswith("Scan parquet") else ():
+                if metric.name() == "number of output rows":
+                    counts.update(re.findall(rf"^({metric.accumulatorId()}) -> (.*)", values, re.M))
+    return sum(int(count.replace(",", "")) for count in counts.values())
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "passes"),
+    [
+        ("gridlock_replay", "traffic_signals", 3),
+        ("sensor_aqi_smoothing", "air_quality", 3),
+        ("bus_bunching_replay", "bus_gps", 3),
+        ("bus_pair_observations", "bus_gps", 3),
+        ("late_meter_readings", "meter_readings", 2),
+        ("aqi_alert_latency", "air_quality", 2),
+    ],
+)
+def test_hot_keys_cost_a_fixed_number_of_passes(spark, sliced, tmp_path, job, table, passes):
+    """One pass finds the hot keys, one takes their rows and one the rest, whatever the steps."""
+    events = [("hot" if n % 2 else f"K-{n % 40}", n * 10 * SECOND) for n in range(400)]
+    data_dir = write_tables(
+        tmp_path,
+        traffic_signals=[signal(at_ms, 200, junction_id=key) for key, at_ms in events],
+        air_quality=[air(at_ms, 400, sensor_id=key) for key, at_ms in events],
+        bus_gps=[fix(f"B-{at_ms % 3}", at_ms, route_id=key) for key, at_ms in events],
+        meter_readings=[meter(at_ms, 1.0, meter_id=key) for key, at_ms in events],
+    )
+    size = pq.read_metadata(f"{data_dir}/{table}.parquet").num_rows
+    scanned = rows_scanned(spark, lambda: JOBS[job](spark, data_dir).collect())
+    assert size <= scanned <= passes * size

@@ -4,12 +4,16 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from civiscope.feeds import AIR, BUSES, METERS, TRAFFIC
+from civiscope.sources.log import read_log
 from civiscope.storage.topics import TopicFolders
 from civiscope.streaming import recovery
 from civiscope.streaming.health_advisories import read_advisories
+from civiscope.streaming.incidents import read_incidents
 from civiscope.streaming.ward_energy import read_ward_energy
+from tests import brute_force
 from tests.support import (
     HOUR,
     air,
@@ -19,8 +23,10 @@ from tests.support import (
     message,
     meter,
     query,
+    records,
     signal,
     sql_result,
+    write_tables,
 )
 
 
@@ -31,7 +37,19 @@ def test_recovery_rebuilds_what_the_single_jobs_give(spark, small_dir, tmp_path)
     routed = query(small_dir, "SELECT destination, count(*) AS n FROM _routed_messages GROUP BY 1")
     assert all(rebuilt[row["destination"]] == row["n"] for row in routed)
     assert rebuilt["bus_gps_enriched"] == rebuilt["bus_gps"]
-    assert rebuilt["incidents"] > 0
+    feeds, gated = (AIR, BUSES, TRAFFIC), tmp_path / "gated"
+    has_passed = F.col("topic").isin([feed.topic for feed in feeds])
+    write_tables(gated, raw_messages=records(read_log(spark, f"{output}/topics").where(has_passed)))
+    decoded = {feed.table: brute_force.decoded(str(gated), feed) for feed in feeds}
+    decoded_dir = write_tables(tmp_path / "decoded", **decoded)
+    alerts = [
+        *sql_result("gridlock_stream", decoded_dir),
+        *sql_result("aqi_emergency_stream", decoded_dir),
+        *brute_force.bunching_alerts(decoded_dir),
+    ]
+    assert rebuilt["incidents"] == len(alerts) > 0
+    expected = [{"other_bus_id": None} | alert for alert in alerts]
+    assert_same_rows(read_incidents(spark, output), expected)
     assert_same_rows(read_ward_energy(spark, output), sql_result("ward_energy_stream", small_dir))
     advisories = sql_result("health_advisory_stream", small_dir)
     assert_same_rows(read_advisories(spark, output), advisories)

@@ -7,16 +7,21 @@ from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from civiscope.catalog import JOBS
 from civiscope.feeds import BUSES, METERS
+from civiscope.plans.energy.compaction import CompactableWardTable
 from civiscope.plans.energy.late_data import MERGED_TABLE, merge_load, merged_windows
+from civiscope.plans.energy.ward_summary import summarise_wards
 from civiscope.plans.fleet.retention import RetainedCopy
 from civiscope.sources.history import read_feed, read_valid
+from civiscope.storage import files
 from civiscope.storage.tables import PartitionedTable
 from civiscope.storage.topics import TopicFolders
 from civiscope.storage.workspace import OwnFolder, shared_folder
 from civiscope.streaming.state import StateTable
+from civiscope.streaming.topic_retention import publish_by_day
 from tests.support import (
     DAY,
     HOUR,
@@ -92,6 +97,8 @@ def test_merge_updates_inserts_and_removes_windows_and_leaves_the_rest(spark, tm
     assert merge(2, *corrections) == expected
     assert merge(2, *corrections) == expected
     assert data_files(second_day) == untouched != set()
+    plainly_read = spark.read.parquet(str(tmp_path / MERGED_TABLE))
+    assert column(plainly_read, "ward_id", "window_start", "total_kwh", "last_load") == expected
 
 
 def test_purge_drops_expired_rows_only_and_can_be_repeated(spark, tmp_path):
@@ -180,6 +187,8 @@ def test_a_run_can_remove_nothing_outside_its_own_folder(spark, tmp_path):
     (tmp_path / "other").mkdir()
     with pytest.raises(ValueError, match="outside"):
         own.remove("../other")
+    with pytest.raises(ValueError, match="did not come from"):
+        own.withdraw(str(tmp_path / "other"))
     own.remove()
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
@@ -193,3 +202,89 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session)
     session.conf.get.return_value = "hdfs:///shared"
     assert shared_folder(session) == "hdfs:///shared"
+
+
+def test_an_interrupted_purge_is_finished_and_a_second_one_writes_nothing(spark, odd_dir, tmp_path):
+    def purge():
+        return JOBS["retention_purge"](spark, odd_dir, str(tmp_path))
+
+    def commit_all_but_buses(own, child, target, commit=OwnFolder.commit):
+        if child == BUSES.table:
+            raise RuntimeError("planned crash")
+        return commit(own, child, target)
+
+    with patch.object(OwnFolder, "commit", commit_all_but_buses), pytest.raises(RuntimeError):
+        purge()
+    (store,) = tmp_path.glob("retained-*")
+    finished_streams = data_files(store)
+    assert_same_rows(purge(), sql_result("retention_purge", odd_dir))
+    assert finished_streams < data_files(store)
+    everything = set(tmp_path.rglob("*"))
+    assert_same_rows(purge(), sql_result("retention_purge", odd_dir))
+    assert set(tmp_path.rglob("*")) == everything
+
+
+def test_a_segment_that_was_moved_halfway_is_completed_by_the_retry(spark, tmp_path):
+    def move_one_file(_, source, target):
+        Path(target).mkdir()
+        first = min(data_files(source))
+        first.rename(Path(target, first.name))
+        raise OSError("planned crash")
+
+    topics = TopicFolders(spark, str(tmp_path))
+    messages = spark.range(0, 90, numPartitions=3).selectExpr("'lamps' AS topic", "id")
+    with patch.object(files, "move", move_one_file), pytest.raises(OSError):
+        topics.append(messages, "first")
+    for _ in range(2):
+        topics.append(messages, "first")
+        assert column(topics.read("id BIGINT", "lamps"), "id") == list(range(90))
+
+
+def test_a_sweep_removes_exactly_the_expired_records_even_through_a_crash(spark, tmp_path):
+    topics = TopicFolders(spark, str(tmp_path))
+    stamped = [("bus_gps_enriched", at_ms) for at_ms in (-1, HOUR - 1, HOUR, 2 * HOUR, DAY)]
+    expiry = publish_by_day(spark.createDataFrame(stamped, "topic STRING, stamp_ms BIGINT"), topics)
+    untouched = data_files(tmp_path / "topics" / "bus_gps_enriched" / "day-1")
+
+    crash = patch.object(OwnFolder, "withdraw", side_effect=RuntimeError("planned crash"))
+    expiry.sweep(DAY)
+    with crash, pytest.raises(RuntimeError):
+        expiry.sweep(DAY + HOUR)
+    expiry.sweep(DAY + HOUR)
+    assert column(topics.read("stamp_ms BIGINT"), "stamp_ms") == [HOUR, 2 * HOUR, DAY]
+    remaining = data_files(tmp_path)
+    expiry.sweep(DAY + HOUR)
+    assert untouched < remaining == data_files(tmp_path)
+    expiry.sweep(DAY + HOUR + 1)
+    assert column(topics.read("stamp_ms BIGINT"), "stamp_ms") == [2 * HOUR, DAY]
+
+
+def test_compaction_survives_a_crash_and_leaves_open_and_compact_days_alone(spark, tmp_path):
+    def append(name, *readings):
+        data_dir = write_tables(tmp_path / name, meter_readings=readings)
+        wards.append(summarise_wards(read_valid(spark, data_dir, METERS)))
+
+    def compact():
+        report = wards.compact(newest_ms=MAY_1 + 2 * DAY + 3 * HOUR // 4)
+        return column(report, "closed", "files_before", "files_after", "rows_after", "total_kwh")
+
+    wards = CompactableWardTable(OwnFolder(spark, str(tmp_path)))
+    append("first", meter(0, 1.0), meter(DAY, 2.0))
+    for name in ("second", "replayed"):
+        append(name, meter(DAY + HOUR, 3.0), meter(2 * DAY, 4.0))
+    untouched = {path for path in data_files(wards.table.path) if "=2025-05-02" not in str(path)}
+    with crash_in("replace_partitions"), pytest.raises(RuntimeError):
+        compact()
+    assert compact() == [(False, 2, 2, 2, 8.0), (True, 1, 1, 1, 1.0), (True, 1, 1, 2, 5.0)]
+    compacted = data_files(wards.table.path)
+    compact()
+    assert untouched < compacted == data_files(wards.table.path)
+
+
+def test_untouched_parts_of_the_state_outlive_their_snapshot(spark, tmp_path):
+    table = StateTable(spark, str(tmp_path), "id BIGINT", part=F.col("id") % 2)
+    table.save(spark.range(2), 0)
+    for batch_no in range(1, 5):
+        table.save(spark.range(2 * batch_no, 2 * batch_no + 1), batch_no, replacing={"0"})
+    assert (column(table.before(4), "id"), column(table.latest(), "id")) == ([1, 6], [1, 8])
+    assert len(data_files(tmp_path)) == 3
