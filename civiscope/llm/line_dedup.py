@@ -53,11 +53,17 @@ def remove_boilerplate(
 
 
 def strip_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
-    """The same rows and columns, with only ``text`` changed as by :func:`remove_boilerplate`."""
-    shelved = unused_name(documents, "own_removed_lines")
+    """The same rows and columns, with ``text`` changed as by :func:`remove_boilerplate`.
+
+    A text that would lose every line stays whole. It is a widely copied document rather than a
+    page with boilerplate, and removing near duplicates afterwards keeps one copy instead of none.
+    """
+    shelved, original = (unused_name(documents, name) for name in ("own_removed_lines", "original"))
     renamed = documents.withColumnRenamed("removed_lines", shelved)
-    stripped = remove_boilerplate(renamed, min_sites, site).drop("removed_lines")
-    return stripped.toDF(*documents.columns)
+    stripped = remove_boilerplate(renamed.withColumn(original, F.col("text")), min_sites, site)
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col(original))
+    own_columns = stripped.withColumn("text", text).drop("removed_lines", original)
+    return own_columns.toDF(*documents.columns)
 
 
 def hashed_lines(documents: DataFrame, site: str) -> DataFrame:

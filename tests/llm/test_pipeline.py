@@ -44,9 +44,10 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     # Made-up spam.
     spam = {doc_id: "!! ".join(words(doc_id, 90)).upper() for doc_id in range(100, 130)}
     copies = {200: clean[0], 201: f"Subscribe now\n{clean[1]}\nSubscribe now"}
+    copies |= dict.fromkeys(range(210, 222), clean[2])
     leak = {300: f"{prose(300)} {prose('question', 10)} {prose(301)}"}
     texts = {doc_id: f"Subscribe now\n{text}" for doc_id, text in clean.items()}
-    texts |= spam | copies | leak
+    texts |= {2: clean[2]} | spam | copies | leak
     rows = [(doc_id, text, f"site-{doc_id % 12}") for doc_id, text in texts.items()]
     qualities = [(doc_id, int(doc_id in clean)) for doc_id in [*clean, *spam]]
     qualities += [(9001, 1), (9002, 1), (9003, 1)]
