@@ -39,7 +39,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     from that page alone.
     """
     partial_wrappers = (
-        pages.select(host_of_url().alias("host"), text_or_empty("html").alias("html"))
+        pages.select(host_of_url().alias("host"), _html().alias("html"))
         .where(F.col("host") != "")
         .mapInArrow(_wrappers_of_pages, _WRAPPERS)
     )
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return (
         pages.withColumn(host, host_of_url())
         .join(broadcast_if_small(wrappers, size), host, "left")
-        .withColumn("text", F.arrow_udf(_main_texts, "string")(text_or_empty("html"), wrapper))
+        .withColumn("text", F.arrow_udf(_main_texts, "string")(_html(), wrapper))
         .drop(host, wrapper)
     )
 
@@ -77,6 +77,10 @@ def host_of_url() -> Column:
     return F.lower(F.regexp_extract(text_or_empty("url"), address, 1))
 
 
+def _html() -> Column:
+    return F.make_valid_utf8(text_or_empty("html"))
+
+
 def read_wrapper(stored: str | None) -> Term:
     return Term.from_list(json.loads(stored)) if stored else Term(PAGE)
 

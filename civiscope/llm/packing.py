@@ -67,7 +67,8 @@ def pack_documents(
     ``offset``. The tokenizer file is read here and sent along, so executors need no copy.
     """
     vocabulary = Vocabulary.load(tokenizer_file or default_tokenizer_file())
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), text)
     cut = partial(_pieces, vocabulary, capacity, separator_id, with_ids)
     pieces = texts.mapInArrow(cut, _PIECES)
     return assign_sequences(pieces if with_ids else pieces.drop("ids"), capacity, evolution)

@@ -51,7 +51,7 @@ LOOSE_KINDS = (
 )
 
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxx|1234567"
-_MIN_LIVE_LENGTH = 8
+_LIVE_LENGTHS = (8, 4096)
 _MIN_LIVE_ALPHABET = 6
 
 
@@ -139,7 +139,7 @@ def _matches_of(kind: Kind) -> Column:
 
 def _looks_live(value: Column) -> Column:
     return (
-        (F.length(value) >= _MIN_LIVE_LENGTH)
+        F.length(value).between(*_LIVE_LENGTHS)
         & value.rlike("[A-Za-z]")
         & value.rlike("[0-9]|^AKIA")
         & ~value.rlike(_PLACEHOLDER)

@@ -34,6 +34,8 @@ _PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _SETTLED_CHARACTERS = (
     r"\x00-\x{7FF}\x{1E00}-\x{2BFF}\x{3000}-\x{30FF}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}"
 )
+# On longer words tiktoken needs quadratic time, and the library does not.
+_LONGEST_ORDINARY_WORD = 4096
 _WORDS_DECODED_AT_ONCE = 2**18
 _BYTES_ENCODED_AT_ONCE = 2**24
 
@@ -119,7 +121,10 @@ class Encoder:
             yield from np.split(taken.values.to_numpy(), ends[1:-1])
 
     def _of_words(self, words: pa.Array) -> pa.Array:
-        is_unusual = pc.match_substring_regex(words, f"[^{_SETTLED_CHARACTERS}]")
+        is_unusual = pc.or_(
+            pc.match_substring_regex(words, f"[^{_SETTLED_CHARACTERS}]"),
+            pc.greater(pc.binary_length(words), _LONGEST_ORDINARY_WORD),
+        )
         for token in self._vocabulary.added_tokens:
             is_unusual = pc.or_(is_unusual, pc.match_substring(words, token))
         ordinary = self._merger.encode_ordinary

@@ -75,6 +75,12 @@ def test_every_character_of_the_basic_plane_is_split_as_by_the_library(library,
     assert found.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "\n"])
+def test_a_million_bytes_without_a_word_border(library, encoder, unit):
+    (found,) = encoder.encode(pa.array([unit * 1_000_000]))
+    assert found.tolist() == library.encode(unit * 1_000_000, add_special_tokens=False).ids
+
+
 def test_other_tokenizers_are_left_to_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     (found,) = Encoder(Vocabulary.load(path)).encode(pa.array(["Two  Words"]))
