@@ -139,3 +139,20 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate(read_texts(spark, data_dir)).select(
         "doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines")
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        main_texts,
+        quality_scores,
+        repetition_rules,
+        toxicity_scores,
+        secret_scan,
+        line_dedup,
+        simhash_groups,
+        suffix_dedup,
+        benchmark_contamination,
+        sequence_packing,
+    )
+}

@@ -73,20 +73,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        corpus_pipeline.run,
-        jobs.quality_scores,
-        jobs.toxicity_scores,
-        jobs.secret_scan,
-        jobs.simhash_groups,
-        jobs.suffix_dedup,
-        jobs.repetition_rules,
-        jobs.benchmark_contamination,
-        jobs.main_texts,
-    ],
-)
+@pytest.mark.parametrize("job", [corpus_pipeline.run, *jobs.JOBS.values()])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path, [], [], [])).collect() == []
 
