@@ -12,8 +12,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="civiscope-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as the process."""
+    return tempfile.TemporaryDirectory(prefix="civiscope-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 def output_folder(spark: SparkSession, label: str, chosen: str | None = None) -> str:
