@@ -42,9 +42,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         pages.select(host_of_url().alias("host"), _html().alias("html"))
         .where(F.col("host") != "")
         .mapInArrow(_wrappers_of_pages, _WRAPPERS)
+        .withColumn("merge", F.spark_partition_id() % _MERGES_PER_HOST)
     )
     return (
-        partial_wrappers.repartition("host", F.pmod(F.hash("wrapper"), F.lit(_MERGES_PER_HOST)))
+        partial_wrappers.repartition("host", "merge")
+        .drop("merge")
         .sortWithinPartitions("host", "wrapper")
         .mapInArrow(_merged_wrappers, _WRAPPERS)
         .repartition("host")

@@ -129,7 +129,8 @@ def run_epoch(residents: pa.Table, capacity: int, evolution: Evolution, epoch: i
     shard, number, sizes = shard.as_py(), number.as_py(), sizes.values.to_numpy()
     island = Island(sizes, capacity, np.random.default_rng([evolution.seed, shard, number, epoch]))
     if epoch:
-        packings = [bins.values.to_numpy() for bins in residents["bins"]]
+        # A task that is run again must breed the same packings, in whatever order they arrive.
+        packings = sorted((bins.values.to_numpy() for bins in residents["bins"]), key=bytes)
     else:
         packings = island.founders(evolution.population)
     packings = island.evolve(packings, evolution.population, evolution.generations)

@@ -59,6 +59,8 @@ def remove_repeats(
     texts = documents.select(row_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     texts = texts.where(F.length("text") >= min_bytes).select("key.*", "text")
     plan = _plan_sort(texts, min_bytes, text_bytes_per_range)
+    # A task that is run again must settle the same suffixes, so it needs a fixed order of rows.
+    texts = texts.sortWithinPartitions("id", "digest")
     spans = (
         texts.mapInArrow(partial(_sorted_runs, plan), "range long, run binary, settled binary")
         .groupBy("range")
