@@ -30,6 +30,7 @@ _MERGES_PER_HOST = 64
 _MAX_WRAPPER_TERMS = 2000
 _DOMINANT_SHARE = 0.6
 _LISTING_WEIGHT = 0.1
+_MENU_LINK_SHARE = 0.8
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -90,47 +91,57 @@ def read_wrapper(stored: str | None) -> Term:
 def main_text(html: str, wrapper: Term) -> str:
     """The text of the slots in the part of a page that holds most of its host's varying prose."""
     page, texts = wrapper_of_page(html)
+    _unmark_frames(page, page_chars=sum(map(len, texts)))
     weights: dict[int, float] = {}
-    _weigh(page, wrapper, weights)
-    if not weights[id(page)]:
-        _trust_page_wide_forms(page)
-        _weigh(page, wrapper, weights)
-    numbers = sorted(_text_numbers(_container(page, weights), weights))
-    return "\n".join(texts[number] for number in numbers)
+    _weigh(page, wrapper, weights, path=(PAGE,))
+    slots = _weighty(_container(page, weights), weights)
+    return "\n".join(texts[number] for number in sorted(n for slot in slots for n in slot.texts))
 
 
-def _weigh(term: Term, known: Term | None, weights: dict[int, float], tag: str = "") -> None:
-    """Note how much varying prose each term of a page holds on its host's average page.
+def _unmark_frames(page: Term, page_chars: int) -> None:
+    """What holds the title and most of the text frames the article, even if it is a form."""
+    for term in page.walk():
+        if term.is_furniture and term.tag in _CONTAINER_TAGS:
+            has_title = any(inner.tag in ("h1", "main") for inner in term.walk())
+            if has_title and 2 * sum(inner.chars for inner in term.walk()) > page_chars:
+                term.is_furniture = False
+
+
+def _slot_weight(text: Term, slot: Term, path: tuple[str, ...]) -> float:
+    """Nothing for the template and its menus, and else the slot's prose on an average page.
+
+    An article element's own title and plain paragraphs stay, even if all its host's are alike.
+    """
+    tags = [label.partition(".")[0] for label in path]
+    is_links = all(seen.link_chars > _MENU_LINK_SHARE * seen.chars for seen in (slot, text))
+    if is_links and tags[-1] not in _PROSE_TAGS:
+        return 0
+    is_template = slot.is_constant and slot.checksum == text.checksum
+    if is_template and not (path[-1] in ("h1", "p") and "article" in tags):
+        return 0
+    return 1 + (slot.chars - slot.link_chars) / slot.pages
+
+
+def _weigh(term: Term, known: Term, weights: dict[int, float], path: tuple[str, ...]) -> None:
+    """Note how much varying prose each term of a page holds, by what its host's wrapper knows.
 
     Repeated records of several fields, such as comments and teasers, count for little.
     """
     if term.is_furniture:
         weights[id(term)] = 0
     elif term.label == TEXT:
-        slot = known or term
-        is_menu = tag not in _PROSE_TAGS and all(
-            5 * seen.link_chars > 4 * seen.chars for seen in (slot, term)
-        )
-        is_template = slot.is_constant and slot.checksum == term.checksum
-        prose = 1 + (slot.chars - slot.link_chars) / slot.pages
-        weights[id(term)] = 0 if is_menu or is_template else prose
+        weights[id(term)] = _slot_weight(term, known, path)
     else:
-        pairs = [pair for pair in aligned(term.children, (known or term).children) if pair[0]]
+        pairs = [pair for pair in aligned(term.children, known.children) if pair[0]]
         term.children = [child for child, _ in pairs]
+        path = path if term.is_group else (*path, term.label)
         for child, counterpart in pairs:
-            _weigh(child, counterpart, weights, tag if term.is_group else term.tag)
+            _weigh(child, counterpart or child, weights, path)
         fields = [weights[id(child)] for child in term.children if weights[id(child)]]
-        is_listing = (known or term).is_repeated and term.tag in _RECORD_TAGS and len(fields) > 1
+        is_listing = known.is_repeated and term.tag in _RECORD_TAGS and len(fields) > 1
         weights[id(term)] = sum(fields) * (_LISTING_WEIGHT if is_listing else 1)
 
 
-def _trust_page_wide_forms(page: Term) -> None:
-    """Some frameworks put the whole page, article included, inside one form."""
-    for term in page.walk():
-        if term.tag == "form" and {"article", "main", "h1"} & {each.tag for each in term.walk()}:
-            term.is_furniture = False
-
-
 def _container(term: Term, weights: dict[int, float]) -> Term:
     """Descend towards an article element, or else as long as one child dominates the others."""
 
@@ -163,11 +174,6 @@ def _weighty(term: Term, weights: dict[int, float]) -> Iterator[Term]:
             pending += term.children
 
 
-def _text_numbers(container: Term, weights: dict[int, float]) -> Iterator[int]:
-    for term in _weighty(container, weights):
-        yield from term.texts
-
-
 def _folded(wrappers: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
     """One wrapper per host, if a host's come together or there are few hosts."""
     by_host: dict[str, Term] = {}

@@ -81,6 +81,7 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
         ('<article><p><a href="x">a</a><p hidden>b<p>c<button>d</button>', "a\nc"),
         ("<p>a<script>never closed <p>b", "a"),
         ("<p>a <b class='cut off", "a"),
+        ('<div class="sidebar-left"><h1>a</h1><p>bc</p><div id=ad>d</div></div>', "a\nbc"),
         ("plain text", "plain text"),
         ("<nav>nothing else</nav>", ""),
         pytest.param("<p>&#" + "9" * 5000 + ";", "�", id="overlong reference"),
@@ -92,6 +93,13 @@ def test_markup_of_a_lone_page(page, text):
     assert main_text(page, read_wrapper(None)) == main_text(page, wrapper_of(page, page)) == text
 
 
+def test_only_the_wrapper_tells_an_unnamed_notice_from_the_article():
+    page = "<article><h1>Diary</h1><p>Day {}</p><div>Tell your friends</div></article>"
+    pages = [page.format(day) for day in range(5)]
+    assert main_text(pages[0], wrapper_of(*pages)) == "Diary\nDay 0"
+    assert main_text(pages[0], wrapper_of(*pages[:4])) == "Diary\nDay 0\nTell your friends"
+
+
 soup = st.lists(
     st.sampled_from("<p> </p> <div> </div> <li> <h2> </h2> <td> <br> <b> x y".split()), max_size=30
 ).map(" ".join)
