@@ -73,7 +73,7 @@ def remove_repeats(
     )
     cut = F.arrow_udf(_cut, "spans array<struct<start: long, end: long>>, kept binary")
     return (
-        attach(documents, spans)
+        attach(documents, materialize(spans))
         .withColumn("spans", cut(text_or_empty().cast("binary"), "spans"))
         .withColumns({"kept": F.col("spans.kept"), "spans": F.col("spans.spans")})
     )
