@@ -37,7 +37,7 @@ Span = tuple[int, int, int, int]
 _SPAN_COLUMNS = ("id", "digest", "start", "end")
 _SLICE_BYTES = 2**16
 _SUFFIXES_SORTED_AT_ONCE = 100_000
-_SUFFIXES_SAMPLED_PER_RANGE = 32
+_SUFFIXES_SAMPLED_PER_RANGE = 64
 _MAX_SPLITTERS = 4096
 _MAX_AVOIDED_CORES = 2**17
 _MIN_SAMPLE_BYTES = 2**19
@@ -62,7 +62,8 @@ def remove_repeats(
     # A task that is run again must settle the same suffixes, so it needs a fixed order of rows.
     texts = texts.sortWithinPartitions("id", "digest")
     spans = (
-        texts.mapInArrow(partial(_sorted_runs, plan), "range long, run binary, settled binary")
+        texts.mapInArrow(partial(_sorted_runs, plan), "range int, run binary, settled binary")
+        .repartitionById(min(plan.n_ranges, shuffle_width(texts.sparkSession)), "range")
         .groupBy("range")
         .applyInArrow(
             lambda runs: _spans_of_range(runs, Anchors(min_bytes)),
@@ -91,6 +92,10 @@ class _SortPlan:
     splitters: list[bytes]
     ways: int
 
+    @property
+    def n_ranges(self) -> int:
+        return (len(self.splitters) + 1) * self.ways
+
     def range_of(self, core: bytes) -> int:
         return bisect_right(self.splitters, core) * self.ways + crc32(core) % self.ways
 
@@ -114,10 +119,12 @@ def _plan_sort(texts: DataFrame, window: int, bytes_per_range: int) -> _SortPlan
         .limit(_MAX_AVOIDED_CORES)
     )
     anchors = Anchors(window).avoiding(common.toArrow()["core"].to_numpy())
+    wanted, expected = _SUFFIXES_SAMPLED_PER_RANGE * n_parts, 2 * share * total / window
     drawn = (
         sample.mapInArrow(partial(_anchor_cores, anchors), "core binary")
+        .sample(min(1.0, 2 * wanted / expected), seed=0)
         .orderBy(F.xxhash64("core"))
-        .limit(_SUFFIXES_SAMPLED_PER_RANGE * _MAX_SPLITTERS)
+        .limit(wanted)
     )
     cores = sorted(set(drawn.toArrow()["core"].to_pylist()))
     splitters = [cores[len(cores) * part // n_parts] for part in range(1, n_parts) if cores]
@@ -193,7 +200,7 @@ def _exchanged(plan: _SortPlan, first_places: dict, settled: list[Span]) -> pa.R
     shares = np.array_split(np.array(settled, "<i8"), len(by_range))
     return pa.record_batch(
         {
-            "range": list(by_range),
+            "range": pa.array(list(by_range), pa.int32()),
             "run": [write_run(sorted(suffixes)) for suffixes in by_range.values()],
             "settled": [share.tobytes() for share in shares],
         }
