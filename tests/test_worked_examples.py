@@ -229,3 +229,20 @@ def test_a_platoon_is_a_chain_of_three_in_one_minute(run):
         ("B", "A", 3),
         ("C", "A", 3),
     ]
+
+
+def test_a_fix_sees_the_last_arrived_position_for_ten_minutes_either_way(run):
+    fixes = [
+        fix("B", 0),
+        fix("A", 10 * MINUTE, north_m=199.9),
+        fix("A", 10 * MINUTE + 1),
+        fix("A", 5 * MINUTE, north_m=200.1),
+        fix("B", -5 * MINUTE),
+        fix("C", 0, route_id="R-2"),
+    ]
+    seen = run("bus_pair_observations", bus_gps=fixes)
+    assert column(seen, "msg_id", "other_msg_id", "pair_key", "age_ms", "is_near") == [
+        (2, 1, "A_B", 10 * MINUTE, True),
+        (4, 1, "A_B", 5 * MINUTE, False),
+        (5, 4, "A_B", -10 * MINUTE, False),
+    ]
