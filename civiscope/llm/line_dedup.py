@@ -36,34 +36,41 @@ def remove_boilerplate(
     without a site loses boilerplate like any other but counts as no site, and repeats within a
     site count once. ``sketch_bits`` trades the size of sketches against the lines to be recounted.
     """
-    lines = materialize(hashed_lines(documents, site))
-    boilerplate = widespread_lines(lines, min_sites, sketch_bits).select("line_hash")
-    removed = (
-        lines.join(broadcast_if_small(boilerplate), "line_hash", "semi")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
-    )
-    numbers, text = F.col("removed_lines"), F.col("text").cast("string")
-    return attach(documents, removed).withColumns(
+    numbers = F.col("removed_lines")
+    found = _boilerplate_of_rows(documents, min_sites, site, sketch_bits)
+    return attach(documents, found.toDF("row_key", "removed_lines")).withColumns(
         {
-            "text": F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)),
+            "text": _text_without(numbers),
             "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
         }
     )
 
 
-def strip_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
+def strip_boilerplate(
+    documents: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 12
+) -> DataFrame:
     """The same rows and columns, with ``text`` changed as by :func:`remove_boilerplate`.
 
     A text that would lose every line stays whole. It is a widely copied document rather than a
     page with boilerplate, and removing near duplicates afterwards keeps one copy instead of none.
     """
-    shelved, original = (unused_name(documents, name) for name in ("own_removed_lines", "original"))
-    renamed = documents.withColumnRenamed("removed_lines", shelved)
-    stripped = remove_boilerplate(renamed.withColumn(original, F.col("text")), min_sites, site)
-    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col(original))
-    own_columns = stripped.withColumn("text", text).drop("removed_lines", original)
-    return own_columns.toDF(*documents.columns)
+    numbers = unused_name(documents, "removed_lines")
+    found = _boilerplate_of_rows(documents, min_sites, site, sketch_bits).toDF("row_key", numbers)
+    rest = let(_text_without(F.col(numbers)), lambda text: F.when(text.rlike(r"\S"), text))
+    return attach(documents, found).withColumn("text", F.coalesce(rest, "text")).drop(numbers)
+
+
+def _boilerplate_of_rows(
+    documents: DataFrame, min_sites: int, site: str, sketch_bits: int
+) -> DataFrame:
+    """The key of each row that has boilerplate, and the sorted numbers of those lines."""
+    lines = materialize(hashed_lines(documents, site))
+    boilerplate = widespread_lines(lines, min_sites, sketch_bits).select("line_hash")
+    return (
+        lines.join(broadcast_if_small(boilerplate), "line_hash", "semi")
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_set("line_no")))
+    )
 
 
 def hashed_lines(documents: DataFrame, site: str) -> DataFrame:
@@ -102,9 +109,10 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     return estimates.where(is_certain).withColumn("is_exact", F.lit(False)).unionByName(recounted)
 
 
-def _without_lines(text: Column, numbers: Column) -> Column:
+def _text_without(numbers: Column) -> Column:
     def joined(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return let(F.split(text, "\n"), joined)
+    text = F.col("text").cast("string")
+    return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), joined))

@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_ROWS, frame, prose, table, unordered, words
 # Names that the operators use for their own columns.
 CLASHING = """row_key key id digest line line_no line_hash site owner kind start end words token
     position width length window item size piece fingerprint component leader score label measures
-    host wrapper removed_lines own_removed_lines findings spans kept n_words n_hit item_ids
+    host wrapper removed_lines findings spans kept n_words n_hit item_ids
     offset sequence_id""".split()
 
 
