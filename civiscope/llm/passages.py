@@ -64,7 +64,7 @@ def passage_features(texts: list[bytes], passage_words: int) -> tuple[np.ndarray
         np.column_stack(repeats) / np.maximum(sizes, 1)[:, None],
         sizes[:, None] / passage_words / 4,
     ]
-    return np.hstack(features, dtype=np.float32), n_passages
+    return np.hstack(features, dtype=np.float16), n_passages
 
 
 def _mix(values: np.ndarray, lengths: np.ndarray, n_values: int) -> np.ndarray:

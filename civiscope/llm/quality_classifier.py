@@ -94,8 +94,8 @@ class QualityModel:
         weight_decay: float = 1e-4,
     ) -> "QualityModel":
         """Fit all layers together with Adam. From an empty sample every score is 0.5."""
-        parts = [passage_features(texts, passage_words) for texts in in_slices(sample.texts)]
-        parts = parts or [passage_features([b""], passage_words)]
+        slices = in_slices(sample.texts) if len(sample.texts) else [[b""]]
+        parts = (passage_features(texts, passage_words) for texts in slices)
         features, sizes = map(np.concatenate, zip(*parts))
         means, firsts = features.mean(axis=0, dtype=float), starts_of(sizes)
 
