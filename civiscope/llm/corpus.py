@@ -17,6 +17,7 @@ BROADCAST_BYTES_SETTING = "spark.civiscope.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 _ROW_OVERHEAD_BYTES = 48
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +72,21 @@ def broadcast_if_small(table: DataFrame, payload_bytes: Column | None = None) ->
     return F.broadcast(table) if size <= int(allowed) else table.hint("rebalance").hint("merge")
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows, and have Spark free the shuffles behind them at once.
+
+    Spark reads that setting when a DataFrame is made, so it is changed only for that moment.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        released = rows.select("*")
+    finally:
+        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(released)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiscope.llm.anchors import Anchors
-from civiscope.llm.corpus import attach, row_key, shuffle_width, text_or_empty
+from civiscope.llm.corpus import (
+    attach,
+    materialize_and_release,
+    row_key,
+    shuffle_width,
+    text_or_empty,
+)
 from civiscope.llm.suffix_runs import Suffix, common_prefix, merge_runs, read_run, write_run
 from civiscope.operators.tasks import ship_with_tasks
 from civiscope.storage.workspace import materialize
@@ -74,7 +80,7 @@ def remove_repeats(
     )
     cut = F.arrow_udf(_cut, "spans array<struct<start: long, end: long>>, kept binary")
     return (
-        attach(documents, materialize(spans))
+        attach(documents, materialize_and_release(spans))
         .withColumn("spans", cut(text_or_empty().cast("binary"), "spans"))
         .withColumns({"kept": F.col("spans.kept"), "spans": F.col("spans.spans")})
     )
