@@ -18,6 +18,7 @@ from civiscope.storage.workspace import OwnFolder
 
 _SNAPSHOT_PREFIX = "after-batch-"
 _INDEX_FILE = "_index"
+_TASKS_PER_FILE = 8
 
 
 class StateTable:
@@ -84,7 +85,11 @@ class StateTable:
         if self._part is None:
             rows = rows.withColumn("part", F.lit("all"))
         else:
-            rows = rows.withColumn("part", self._part).hint("rebalance", "part")
+            # Small parts share all cores, and a large one gets a file for every few input tasks.
+            file_no = F.floor(F.spark_partition_id() / _TASKS_PER_FILE)
+            rows = rows.withColumns({"part": self._part, "file_no": file_no})
+            cores = self._spark.sparkContext.defaultParallelism
+            rows = rows.repartition(cores, "part", "file_no").drop("file_no")
         rows.write.partitionBy("part").parquet(folder)
         names = map(files.name_of, files.matching(self._spark, f"{folder}/part=*"))
         return {name.removeprefix("part="): f"{snapshot}/{name}" for name in names}
