@@ -1,24 +1,40 @@
 """Running figures along the order of arrival, where a few keys hold all rows."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiscope.functions.columns import row_count
 from civiscope.operators.scans import Previous, RunningMax
 from civiscope.operators.timeline import Timeline
 from civiscope.storage.workspace import materialize
 
+_QUANTILES = 100
+
+
+def arrival_block(rows: DataFrame, block_rows: int) -> Column:
+    """Numbers equal ranges of ``msg_id``, which hold about so many rows where ids are densest.
+
+    Ids may be counters or clock values, so their density is measured.
+    """
+    shares = [number / _QUANTILES for number in range(_QUANTILES + 1)]
+    count, marks = rows.agg(row_count(), F.percentile_approx("msg_id", shares)).first()
+    narrowest = min((b - a for a, b in pairwise(marks or ()) if a < b), default=1)
+    width = narrowest * _QUANTILES * block_rows // max(count, _QUANTILES)
+    return F.shiftright("msg_id", min(max(width.bit_length() - 1, 0), 63))
+
 
 def with_running_max(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str] = (), block_bits: int = 16
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str] = (), block_rows: int = 50_000
 ) -> DataFrame:
     """Add the greatest ``value`` among a key's rows up to each row's ``msg_id``.
 
     Rows are ordered only within blocks of ids, and one row per block carries the maximum on.
     """
     block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", F.shiftright("msg_id", block_bits))
+    blocked = rows.withColumn("_block", arrival_block(rows, block_rows))
     greatest = materialize(blocked.groupBy(*block).agg(F.max(value).alias("_greatest")))
     blocks = Timeline.of(greatest, keys, ["_block"]) if keys else Timeline.of_all(greatest, block)
     inherited = blocks.scan(_reached=RunningMax("_greatest")).scan(_earlier=Previous("_reached"))

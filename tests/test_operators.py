@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiscope.functions.columns import quotient, row_count
-from civiscope.operators.arrival_order import with_running_max
+from civiscope.operators.arrival_order import arrival_block, with_running_max
 from civiscope.operators.components import connected_components
 from civiscope.operators.geofence import mark_inside
 from civiscope.operators.medians import aggregate_with_medians
@@ -186,7 +186,14 @@ def test_running_maximum_is_carried_across_blocks_without_values(spark):
         most[row["key"]] = max(known, default=None)
         expected.append(row | {"most": most[row["key"]]})
     frame = spark.createDataFrame(rows, SKEWED_SCHEMA)
-    assert_same_rows(with_running_max(frame, "most", F.col("value"), ["key"], 2), expected)
+    assert_same_rows(with_running_max(frame, "most", F.col("value"), ["key"], 8), expected)
+
+
+@pytest.mark.parametrize("msg_id", ["id", "id * 20000000", "IF(id = 0, -4e18, id)"])
+def test_blocks_of_arrivals_fit_the_density_of_the_ids(spark, msg_id):
+    rows = spark.range(20_000).selectExpr(f"bigint({msg_id}) AS msg_id")
+    sizes = column(rows.groupBy(arrival_block(rows, 1_000)).count(), "count")
+    assert len(sizes) < 50 and max(sizes) <= 1_000
 
 
 def test_a_depot_is_spread_over_tasks_and_loses_no_pair(spark):

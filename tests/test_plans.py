@@ -104,12 +104,12 @@ def rows_scanned(spark, action) -> int:
         ("sensor_aqi_smoothing", "air_quality", 3),
         ("bus_bunching_replay", "bus_gps", 3),
         ("bus_pair_observations", "bus_gps", 3),
-        ("late_meter_readings", "meter_readings", 2),
+        ("late_meter_readings", "meter_readings", 3),
         ("aqi_alert_latency", "air_quality", 2),
     ],
 )
 def test_hot_keys_cost_a_fixed_number_of_passes(spark, sliced, tmp_path, job, table, passes):
-    """One pass finds the hot keys, one takes their rows and one the rest, whatever the steps."""
+    """One pass profiles the keys or ids, and two more suffice however many steps follow."""
     events = [("hot" if n % 2 else f"K-{n % 40}", n * 10 * SECOND) for n in range(400)]
     data_dir = write_tables(
         tmp_path,
