@@ -8,14 +8,20 @@ the common prefix lengths from which the repeats are read.
 Two things keep ranges even. Equal suffixes are settled in the task that finds them and only one
 is sent on, so copies do not pile up. And the corpus's commonest cores are avoided as anchors, so
 a passage that many different documents share does not draw their suffixes together.
+
+With millions of ranges, a task would have a single suffix for each, and nothing to front-code. A
+large corpus is therefore exchanged in two levels: relays merge the runs of a wide part of the
+order, settle equal suffixes once more, and cut the result into the ranges of that part.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from math import isqrt
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -41,6 +47,7 @@ ship_with_tasks(__name__)
 Span = tuple[int, int, int, int]
 
 _SPAN_COLUMNS = ("id", "digest", "start", "end")
+_RUNS = "range int, size int, run binary, settled binary"
 _SLICE_BYTES = 2**16
 _SUFFIXES_SORTED_AT_ONCE = 100_000
 _SUFFIXES_SAMPLED_PER_RANGE = 64
@@ -65,10 +72,8 @@ def remove_repeats(
     texts = documents.select(row_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     texts = texts.where(F.length("text") >= min_bytes).select("key.*", "text")
     plan = _plan_sort(texts, min_bytes, text_bytes_per_range)
-    # A task that is run again must settle the same suffixes, so it needs a fixed order of rows.
-    texts = texts.sortWithinPartitions("id", "digest")
     spans = (
-        texts.mapInArrow(partial(_sorted_runs, plan), "range int, run binary, settled binary")
+        _runs_by_range(texts, plan)
         .repartitionById(min(plan.n_ranges, shuffle_width(texts.sparkSession)), "range")
         .groupBy("range")
         .applyInArrow(
@@ -90,20 +95,28 @@ def remove_repeats(
 class _SortPlan:
     """Which suffixes are sorted, and in which range. Its size has a bound whatever the corpus.
 
-    Where more ranges are needed than there may be splitters, each is divided ``ways`` ways by a
-    hash of the core. Suffixes with the same core always meet.
+    The splitters cut the order into parts. Where more ranges are needed than there may be
+    splitters, each part is divided ``ways`` ways by a hash of the core. Suffixes with the same
+    core always meet.
     """
 
     anchors: Anchors
     splitters: list[bytes]
     ways: int
 
+    @property
+    def n_parts(self) -> int:
+        return len(self.splitters) + 1
+
     @property
     def n_ranges(self) -> int:
-        return (len(self.splitters) + 1) * self.ways
+        return self.n_parts * self.ways
+
+    def part_of(self, core: bytes) -> int:
+        return bisect_right(self.splitters, core)
 
     def range_of(self, core: bytes) -> int:
-        return bisect_right(self.splitters, core) * self.ways + crc32(core) % self.ways
+        return self.part_of(core) * self.ways + crc32(core) % self.ways
 
 
 def _plan_sort(texts: DataFrame, window: int, bytes_per_range: int) -> _SortPlan:
@@ -112,6 +125,8 @@ def _plan_sort(texts: DataFrame, window: int, bytes_per_range: int) -> _SortPlan
     to_fill_cluster = min(2 * shuffle_width(texts.sparkSession), total // _SLICE_BYTES)
     n_ranges = max(-(-total // bytes_per_range), to_fill_cluster)
     ways = -(-n_ranges // _MAX_SPLITTERS)
+    if ways > 1:
+        ways = max(ways, isqrt(n_ranges))
     n_parts = n_ranges // ways
 
     share = min(1.0, max(_MIN_SAMPLE_SHARE, _MIN_SAMPLE_BYTES / total))
@@ -166,24 +181,92 @@ def _anchor_cores(anchors: Anchors, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"core": list(cores)})
 
 
+def _runs_by_range(texts: DataFrame, plan: _SortPlan) -> DataFrame:
+    """Rows are sorted at both levels, since a task that is run again must send the same runs."""
+    runs = texts.sortWithinPartitions("id", "digest").mapInArrow(partial(_sorted_runs, plan), _RUNS)
+    if plan.ways == 1:
+        return runs
+    n_tasks = min(plan.n_ranges, shuffle_width(texts.sparkSession))
+    relays_per_part = -(-n_tasks // plan.n_parts)
+    relay = F.col("range") * relays_per_part + F.pmod(F.hash("run"), F.lit(relays_per_part))
+    return (
+        runs.repartitionById(n_tasks, relay)
+        .sortWithinPartitions("range", "run", "settled")
+        .mapInArrow(partial(_relayed_runs, plan), _RUNS)
+    )
+
+
+class _Outbox:
+    """The distinct suffixes that a task is about to send, and the spans that it has settled."""
+
+    def __init__(self, anchors: Anchors, settled: Iterable[Span] = ()):
+        self._core, self._settled = anchors.core, list(settled)
+        self._first_places: dict[tuple[bytes, bytes], Sequence[int]] = {}
+        self._repeated: set[tuple[bytes, bytes]] = set()
+
+    def __len__(self) -> int:
+        return len(self._first_places) + len(self._settled)
+
+    def add(self, ahead: bytes, behind: bytes, place: Sequence[int]) -> None:
+        first_place = self._first_places.setdefault((ahead, behind), place)
+        if first_place is place:
+            return
+        if (ahead, behind) not in self._repeated:
+            self._repeated.add((ahead, behind))
+            _add_span(self._settled, first_place, len(behind), len(ahead))
+        _add_span(self._settled, place, len(behind), len(ahead))
+
+    def as_runs(self, range_of: Callable[[bytes], int], is_sorted: bool = False) -> pa.RecordBatch:
+        """One run per range. The settled spans ride along in even shares."""
+        by_range = defaultdict(list)
+        for (ahead, behind), place in self._first_places.items():
+            by_range[range_of(ahead[: self._core])].append((ahead, behind, place))
+        runs = [run if is_sorted else sorted(run, key=itemgetter(0)) for run in by_range.values()]
+        shares = np.array_split(np.array(self._settled, "<i8"), len(runs))
+        sizes = [len(run) + len(share) for run, share in zip(runs, shares)]
+        return pa.record_batch(
+            {
+                "range": pa.array(list(by_range), pa.int32()),
+                "size": pa.array(sizes, pa.int32()),
+                "run": [write_run(run) for run in runs],
+                "settled": [share.tobytes() for share in shares],
+            }
+        )
+
+
 def _sorted_runs(plan: _SortPlan, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    anchors = plan.anchors
-    first_places, repeated, settled = {}, set(), []
-    for places, pieces in _slices(batches, anchors.window):
-        for number, offset, ahead, behind in anchors.of(pieces):
+    outbox = _Outbox(plan.anchors)
+    for places, pieces in _slices(batches, plan.anchors.window):
+        for number, offset, ahead, behind in plan.anchors.of(pieces):
             row_id, digest, start = places[number]
-            place = row_id, digest, start + offset
-            first_place = first_places.setdefault((ahead, behind), place)
-            if first_place is not place:
-                if (ahead, behind) not in repeated:
-                    repeated.add((ahead, behind))
-                    _add_span(settled, first_place, len(behind), len(ahead))
-                _add_span(settled, place, len(behind), len(ahead))
-        if len(first_places) + len(settled) >= _SUFFIXES_SORTED_AT_ONCE:
-            yield _exchanged(plan, first_places, settled)
-            first_places, repeated, settled = {}, set(), []
-    if first_places:
-        yield _exchanged(plan, first_places, settled)
+            outbox.add(ahead, behind, (row_id, digest, start + offset))
+        if len(outbox) >= _SUFFIXES_SORTED_AT_ONCE:
+            yield outbox.as_runs(plan.part_of)
+            outbox = _Outbox(plan.anchors)
+    if outbox:
+        yield outbox.as_runs(plan.part_of)
+
+
+def _relayed_runs(plan: _SortPlan, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _relay_loads(batches):
+        outbox = _Outbox(plan.anchors, _read_spans(row["settled"] for row in rows))
+        for _, suffix in merge_runs([read_run(row["run"]) for row in rows]):
+            outbox.add(*suffix)
+        yield outbox.as_runs(plan.range_of, is_sorted=True)
+
+
+def _relay_loads(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Consecutive runs of one part, as many at a time as a task holds in memory."""
+    held, size = [], 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            if held and (size >= _SUFFIXES_SORTED_AT_ONCE or row["range"] != held[0]["range"]):
+                yield held
+                held, size = [], 0
+            held.append(row)
+            size += row["size"]
+    if held:
+        yield held
 
 
 def _add_span(spans: list[Span], place: Sequence[int], n_behind: int, n_ahead: int) -> None:
@@ -198,23 +281,12 @@ def _add_span(spans: list[Span], place: Sequence[int], n_behind: int, n_ahead: i
     spans.append((row_id, digest, start, end))
 
 
-def _exchanged(plan: _SortPlan, first_places: dict, settled: list[Span]) -> pa.RecordBatch:
-    """One run per range. The spans that are already settled ride along in even shares."""
-    by_range, core = defaultdict(list), plan.anchors.core
-    for (ahead, behind), place in first_places.items():
-        by_range[plan.range_of(ahead[:core])].append((ahead, behind, place))
-    shares = np.array_split(np.array(settled, "<i8"), len(by_range))
-    return pa.record_batch(
-        {
-            "range": pa.array(list(by_range), pa.int32()),
-            "run": [write_run(sorted(suffixes)) for suffixes in by_range.values()],
-            "settled": [share.tobytes() for share in shares],
-        }
-    )
+def _read_spans(shares: Iterable[bytes]) -> list[Span]:
+    return list(batched(np.frombuffer(b"".join(shares), "<i8").tolist(), len(_SPAN_COLUMNS)))
 
 
 def _spans_of_range(runs: pa.Table, anchors: Anchors) -> pa.Table:
-    spans = list(batched(np.frombuffer(b"".join(runs["settled"].to_pylist()), "<i8").tolist(), 4))
+    spans = _read_spans(runs["settled"].to_pylist())
     group, core = [], anchors.core
     for entry in merge_runs([read_run(run.as_py()) for run in runs["run"]]):
         if entry[0] < core:

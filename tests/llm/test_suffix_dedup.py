@@ -7,6 +7,7 @@ from hashlib import sha256, shake_128
 from itertools import groupby, pairwise
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,7 @@ from civiscope.llm import jobs, suffix_dedup, suffix_runs
 from civiscope.llm.anchors import Anchors
 from civiscope.llm.suffix_dedup import remove_repeats
 from civiscope.llm.suffix_runs import common_prefix, merge_runs, read_run, write_run
+from tests import support
 from tests.llm.corpora import ODD_ROWS, frame, numbered, prose, read, unordered
 
 
@@ -111,6 +113,35 @@ def test_passages_that_many_different_texts_share_with_ranges_divided_by_hash(sp
         assert_matches_counting(spark, numbered(texts), 200, text_bytes_per_range=5_000)
 
 
+@pytest.mark.parametrize("n_tasks", ["1", "7"])
+def test_an_exchange_in_two_levels_finds_the_same_repeats(spark, tiny_arrow_batches, n_tasks):
+    texts = [f"{prose(number)} {prose(number % 40)} {prose(-number)}" for number in range(100, 400)]
+    rows = numbered([*texts, *[prose("copied")] * 200, "ab" * 3000]) + ODD_ROWS
+    with (
+        patch.multiple(suffix_dedup, _MAX_SPLITTERS=3, _SUFFIXES_SORTED_AT_ONCE=300),
+        support.settings(spark, {"spark.sql.shuffle.partitions": n_tasks}),
+    ):
+        assert_matches_counting(spark, rows, 200, text_bytes_per_range=20_000)
+
+
+def test_relays_lengthen_runs_and_send_a_copied_suffix_on_once():
+    plan = suffix_dedup._SortPlan(Anchors(200), splitters=[], ways=8)
+    tasks = [
+        pa.record_batch({"id": [n, -n], "digest": [0, 0], "text": [prose(n).encode(), copied]})
+        for n, copied in enumerate([prose("copied").encode()] * 100, 1)
+    ]
+    sent = [runs for texts in tasks for runs in suffix_dedup._sorted_runs(plan, [texts])]
+    (relayed,) = suffix_dedup._relayed_runs(plan, sent)
+
+    def suffixes(*batches):
+        runs = pa.concat_batches(batches)["run"].to_pylist()
+        return Counter(suffix[:2] for run in runs for _, suffix in read_run(run))
+
+    assert (len(sent), len(relayed)) == (100, 8)
+    assert max(suffixes(*sent).values()) == 100
+    assert suffixes(relayed) == dict.fromkeys(suffixes(*sent), 1)
+
+
 def test_avoiding_a_common_passage_keeps_its_texts_apart():
     passage = prose("shared", 30).encode()[:190]
     texts = [f"{prose(n, 20)}%s{prose(-n, 20)}".encode() % passage for n in range(1, 301)]
