@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from civiscope.functions import json_values
 from civiscope.operators.ranking import first_per_key
 from civiscope.storage.topics import TopicFolders
-from civiscope.streaming.lateness import without_expired
+from civiscope.streaming.lateness import behind, newest_ms
+from civiscope.streaming.parts import day_part, parts_ended_by, parts_of
 from civiscope.streaming.runner import StreamJob, addressed
 from civiscope.streaming.state import StateTable
 
@@ -32,19 +33,30 @@ def current(
 
 
 class FlaggedWindows:
-    """Remembers which zone windows stand flagged, so that only those are ever withdrawn."""
+    """Remembers which zone windows stand flagged, so that only those are ever withdrawn.
+
+    They are filed by the day of their start. A batch reads and writes only the days that it
+    updates, and with an allowed lateness a day goes unread once none of its windows can change.
+    """
 
     def __init__(self, spark: SparkSession, job: StreamJob, window_ms: int):
         schema = "zone_id STRING, window STRUCT<start: TIMESTAMP, end: TIMESTAMP>"
-        self._flagged = StateTable(spark, f"{job.restart}/flagged_windows", schema)
+        self._start_ms = F.unix_millis("window.start")
+        self._day = day_part(F.lit("zones"), self._start_ms)
+        self._flagged = StateTable(spark, f"{job.restart}/flagged_windows", schema, self._day)
         self._keep_ms = job.keep_ms(window_ms)
 
     def changes(self, windows: DataFrame, batch_no: int) -> DataFrame:
         """Of the updated ``windows``, those that are ``active`` or have just ceased to be."""
         key = ["zone_id", "window"]
-        before = self._flagged.before(batch_no)
+        filed, clock_ms = self._flagged.parts(batch_no), self._flagged.clock_before(batch_no)
+        touched = parts_of(windows, self._day) if filed else set()
+        expired = parts_ended_by(filed, behind(clock_ms, self._keep_ms))
+        if self._keep_ms is not None:
+            clock_ms = newest_ms(windows, self._start_ms, clock_ms)
+
+        before = self._flagged.before(batch_no, touched)
         active, inactive = windows.where("active"), windows.where(~F.col("active"))
-        remembered = without_expired(before, F.unix_millis("window.start"), self._keep_ms)
-        untouched = remembered.join(windows, key, "left_anti")
-        self._flagged.save(untouched.unionByName(active.select(*key)), batch_no)
+        standing = before.join(windows, key, "left_anti").unionByName(active.select(*key))
+        self._flagged.save(standing, batch_no, clock_ms, replacing=touched | expired)
         return active.unionByName(inactive.join(before, key, "left_semi"))

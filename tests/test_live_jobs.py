@@ -30,6 +30,7 @@ from civiscope.streaming import (
     zone_status,
 )
 from civiscope.streaming.lateness import LATE_TOPIC
+from civiscope.streaming.state import StateTable
 from tests import brute_force
 from tests.support import (
     DAY,
@@ -147,6 +148,26 @@ def test_advisory_is_updated_and_withdrawn_by_late_readings(spark, live, tmp_pat
     assert (sent[0]["zone"], sent[0]["window_start"]) == ("Z-1", "2025-04-30 23:51:00")
 
 
+@pytest.mark.parametrize(("lateness_ms", "days_kept"), [(None, 3), (2 * HOUR, 2), (HOUR, 1)])
+def test_flagged_windows_are_rewritten_and_expired_by_day(
+    spark, live, tmp_path, lateness_ms, days_kept
+):
+    zones = tmp_path / "zones.csv"
+    zones.write_text("zone,zone_name,population,number_schools\nZ-1,Quay,900,3\n")
+    start = partial(health_advisories.start_advisories, zones=str(zones))
+    run = live(start, lateness_ms=lateness_ms)
+    state = Path(run.job.restart, "flagged_windows")
+
+    run.deliver(message(AIR, air(day * DAY + HOUR, 200)) for day in range(3))
+    later = [air(2 * DAY + HOUR + 1, 10), air(2 * DAY + 2 * HOUR, 180)]
+    run.deliver_through_crash(message(AIR, row) for row in later)
+
+    advisories = health_advisories.read_advisories(spark, run.output)
+    assert column(advisories, "rolling_avg_aqi") == [180.0] * 10 + [200.0] * 20
+    assert len({path.name for path in state.glob("*/after-batch-*[1-9]/part=*")}) == 1
+    assert len(StateTable(spark, str(state), "zone_id STRING").parts()) == days_kept
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_enrichment_from_a_csv_schedule(spark, live, tmp_path, caplog, broadcast_bytes):
     schedule = tmp_path / "schedule.csv"
