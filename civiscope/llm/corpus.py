@@ -51,12 +51,22 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(documents: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents with facts that have one row per ``row_key``."""
+def attach(documents: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add to documents the facts that have one row per ``row_key``, or else nulls."""
     key = unused_name(documents, "row_key")
     facts = facts.withColumnRenamed("row_key", key)
     keyed = documents.drop(*facts.columns).withColumn(key, row_key())
-    return keyed.join(facts.hint("rebalance"), key, how).drop(key)
+    return keyed.join(facts.hint("rebalance"), key, "left").drop(key)
+
+
+def filter_by_keys(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows with (``semi``) or without (``anti``) one of some distinct values of ``row_key``.
+
+    Texts are shuffled only if the keys prove too many to broadcast.
+    """
+    key = unused_name(documents, "row_key")
+    listed = broadcast_if_small(keys.select(F.col("row_key").alias(key)))
+    return documents.withColumn(key, row_key()).join(listed, key, how).drop(key)
 
 
 def broadcast_if_small(table: DataFrame, payload_bytes: Column | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiscope.llm.corpus import attach, broadcast_if_small, row_key, text_or_empty
+from civiscope.llm.corpus import attach, broadcast_if_small, filter_by_keys, row_key, text_or_empty
 from civiscope.operators.frames import join_summary, with_columns_once
 from civiscope.storage.workspace import materialize
 
@@ -50,7 +50,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in whose text no benchmark window occurs."""
     found = window_occurrences(documents, benchmark, window_words, shingle_words)
-    return attach(documents, found.select("row_key").distinct(), "anti")
+    return filter_by_keys(documents, found.select("row_key").distinct(), "anti")
 
 
 def window_occurrences(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from civiscope.llm.corpus import broadcast_if_small, row_key, unused_name
+from civiscope.llm.corpus import broadcast_if_small, filter_by_keys, row_key, unused_name
 from civiscope.llm.texts import of_text, owners_of
 from civiscope.operators.components import connected_components, smallest_connected
 from civiscope.operators.frames import join_summary
@@ -56,11 +56,19 @@ def drop_near_duplicates(
 
     Between different texts with that id, a hash of the text decides.
     """
-    key = unused_name(documents, "row_key")
     rows = _grouped_rows(documents, shingle_words, max_distance, block_size)
-    leaders = rows.select(F.col("leader.row_key").alias(key)).distinct()
-    distinct_rows = documents.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct_rows.join(leaders, key, "semi").drop(key)
+    leads = F.col("row_key") == F.col("leader.row_key")
+    surplus = materialize(
+        rows.groupBy("row_key", leads.alias("leads"))
+        .count()
+        .where(~F.col("leads") | (F.col("count") > 1))
+    )
+    single = filter_by_keys(documents, surplus, "anti")
+    if surplus.where("leads").isEmpty():
+        return single
+    key = unused_name(documents, "row_key")
+    repeated = filter_by_keys(documents, surplus.where("leads"), "semi").withColumn(key, row_key())
+    return single.union(repeated.dropDuplicates([key]).drop(key))
 
 
 def fingerprint(shingle_words: int = 4) -> Column:

@@ -2,6 +2,8 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -57,5 +59,11 @@ def read(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return " Exchange " in plan.getvalue()
+
+
 def unordered(rows: Iterable) -> list:
     return sorted(map(tuple, rows), key=repr)

@@ -84,7 +84,7 @@ def test_texts_in_which_no_shingle_is_rare(spark, shingle_words):
     assert_matches_lookup(spark, rows, items, shingle_words=shingle_words)
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+def test_only_contaminated_rows_are_dropped(spark, each_join):
     rows, items = leaks()
     kept = drop_contaminated(frame(spark, rows), frame(spark, items, ITEM_SCHEMA)).collect()
     clean = [row for row, marks in zip(rows, plain_marks(rows, items)) if not marks[2]]

@@ -14,7 +14,8 @@ from civiscope.llm.simhash import (
     fingerprint_links,
     near_duplicate_groups,
 )
-from tests.llm.corpora import ODD_ROWS, frame, numbered, prose, read, unordered, words
+from civiscope.storage.workspace import materialize
+from tests.llm.corpora import ODD_ROWS, frame, is_shuffled, numbered, prose, read, unordered, words
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -97,7 +98,7 @@ def test_groups_of_edited_copies_and_odd_rows(spark, each_join, tiny_arrow_batch
     )
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, each_join):
     rows = edited_copies()
     kept = drop_near_duplicates(frame(spark, rows)).collect()
     expected = expected_rows(row[:2] for row in rows)
@@ -108,6 +109,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert set(map(tuple, kept)) < set(rows)
 
 
+def test_a_few_copies_are_dropped_without_shuffling_a_text(spark):
+    rows = numbered([prose(0), prose(1), prose(0)])
+    kept = drop_near_duplicates(materialize(frame(spark, rows)))
+    assert not is_shuffled(kept)
+    assert unordered(kept.collect()) == rows[:2]
+
+
 def test_job_groups_the_given_documents(spark, small_dir):
     expected = expected_rows((row["doc_id"], row["text"]) for row in read(small_dir, "documents"))
     assert any(doc_id != leader for doc_id, _, leader in expected)
