@@ -28,7 +28,8 @@ def mark_contamination(
     """Add ``n_words``, ``n_hit`` (words inside a benchmark window) and the sorted ``item_ids``.
 
     See :func:`window_occurrences` for what is a hit. An item without an id hits words but is not
-    listed, and items that share an id are listed once.
+    listed, and items that share an id are listed once. A null or empty text has no words, an empty
+    benchmark hits nothing, and rows that repeat get the same marks. Other columns pass through.
     """
     found = window_occurrences(documents, benchmark, window_words, shingle_words)
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
@@ -48,7 +49,10 @@ def mark_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 5
 ) -> DataFrame:
-    """The rows, unchanged, in whose text no benchmark window occurs."""
+    """The rows, unchanged, in whose text no benchmark window occurs.
+
+    Null and empty texts stay, and rows that repeat stay or go together.
+    """
     found = window_occurrences(documents, benchmark, window_words, shingle_words)
     return filter_by_keys(documents, found.select("row_key").distinct(), "anti")
 

@@ -60,7 +60,7 @@ def pack_documents(
 
     A document is its token ids and then ``separator_id``, so an empty one is that id alone. Only
     documents over the capacity are cut, into full pieces after a first one that may be shorter.
-    Rows that repeat are each packed, and other columns are not carried along.
+    A null text is empty, rows that repeat are each packed, and other columns are not carried along.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
     ``ids_crc32``, if asked for ``ids`` (little-endian, 32 bits each), ``sequence_id`` and

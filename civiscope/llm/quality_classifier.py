@@ -120,14 +120,17 @@ class QualityModel:
         return Pass(self.weights, features - self.feature_means, sizes)
 
     def score(self) -> Column:
-        """The chance, from 0 to 1, that ``text`` is good. An empty text is one empty passage."""
+        """The chance, from 0 to 1, that ``text`` is good. Null or empty, it is an empty passage."""
         return of_text(lambda texts: pa.array(sigmoid(self.explain(texts).log_odds)), "double")
 
 
 def drop_low_quality(
     documents: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, whose text scores at least ``min_score``."""
+    """The rows, unchanged, whose text scores at least ``min_score``.
+
+    A null text is scored as an empty one, and rows that repeat stay or go together.
+    """
     return documents.where(model.score() >= min_score)
 
 

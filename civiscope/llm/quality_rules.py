@@ -55,7 +55,8 @@ def apply_quality_rules(
     - ``kept``: not ``base_failed``, at most ``max_covered_fraction`` of ``word_chars`` covered,
       and no repeat longer than ``max_repeat_chars``.
 
-    A text without words measures 0 throughout and is not kept.
+    A null text, or one without words, measures 0 throughout and is not kept. Each row is judged
+    alone, so copies do not count as repeats. Columns with other names pass through.
     """
     name = unused_name(documents, "measures")
     measures = of_text(

@@ -73,7 +73,8 @@ def find_secrets(
     - else ``weak``.
 
     ``owner`` and ``repository`` name columns. All rows without an owner count as one more owner,
-    and likewise an owner's rows without a repository. Repeated rows change no count.
+    and likewise an owner's rows without a repository. Repeated rows change no count and get the
+    same findings. A null or empty text has none, and other columns pass through.
     """
     matches = materialize(_matches(documents, owner, repository))
     n_owners, n_repositories = F.col("n_owners"), F.col("n_repositories")

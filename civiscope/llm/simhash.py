@@ -43,7 +43,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that a chain of fingerprints, each within ``max_distance``
     bits of the next, leads to. It is null only if no row of the group has an id. Texts without
     words have the fingerprint 0 and are grouped like any others. ``block_size`` bounds a task's
-    memory and does not change the result.
+    memory and does not change the result. A null text has no words, rows that repeat are each
+    returned, and other columns are not carried along.
     """
     rows = _grouped_rows(documents, shingle_words, max_distance, block_size)
     return rows.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -54,7 +55,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: that with the smallest id, null ids last.
 
-    Between different texts with that id, a hash of the text decides.
+    Between different texts with that id, a hash of the text decides. Null and empty texts form one
+    group. Of rows with the same id and text, any one stays.
     """
     rows = _grouped_rows(documents, shingle_words, max_distance, block_size)
     leads = F.col("row_key") == F.col("leader.row_key")

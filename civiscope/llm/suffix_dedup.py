@@ -67,7 +67,8 @@ def remove_repeats(
     ``kept``, the remaining UTF-8 bytes, which may be cut inside a character. All occurrences go,
     also overlapping ones and those in the same text, so rows that repeat lose everything. Strings
     never cross texts, and a text shorter than ``min_bytes`` stays whole. ``text_bytes_per_range``
-    sizes the merges and does not change the result.
+    sizes the merges and does not change the result. A null text keeps no bytes and has no spans,
+    and other columns pass through.
     """
     texts = documents.select(row_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     texts = texts.where(F.length("text") >= min_bytes).select("key.*", "text")

@@ -75,7 +75,10 @@ class ToxicityModel:
         return sigmoid(np.bincount(text_of, weights[features], len(texts)) + self.intercept)
 
     def score(self, spark: SparkSession) -> Column:
-        """The chance, from 0 to 1, that ``text`` is toxic. An empty text gets the intercept's."""
+        """The chance, from 0 to 1, that ``text`` is toxic.
+
+        A null or empty text gets the intercept's, and a feature counts once however long the text.
+        """
         fields = spark.sparkContext.broadcast(astuple(self))
         return of_text(lambda texts: pa.array(ToxicityModel(*fields.value).scores(texts)), "double")
 
