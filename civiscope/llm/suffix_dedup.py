@@ -11,14 +11,15 @@ a passage that many different documents share does not draw their suffixes toget
 
 With millions of ranges, a task would have a single suffix for each, and nothing to front-code. A
 large corpus is therefore exchanged in two levels: relays merge the runs of a wide part of the
-order, settle equal suffixes once more, and cut the result into the ranges of that part.
+order, settle equal suffixes once more, and cut the result into the ranges of that part. To need
+no more disk for that, each half of the order is exchanged in a pass of its own.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import batched
 from math import isqrt
 from operator import itemgetter
@@ -73,20 +74,11 @@ def remove_repeats(
     texts = documents.select(row_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     texts = texts.where(F.length("text") >= min_bytes).select("key.*", "text")
     plan = _plan_sort(texts, min_bytes, text_bytes_per_range)
-    spans = (
-        _runs_by_range(texts, plan)
-        .repartitionById(min(plan.n_ranges, shuffle_width(texts.sparkSession)), "range")
-        .groupBy("range")
-        .applyInArrow(
-            lambda runs: _spans_of_range(runs, Anchors(min_bytes)),
-            ", ".join(f"{name} long" for name in _SPAN_COLUMNS),
-        )
-        .groupBy(F.struct("id", "digest").alias("row_key"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
+    passes = (replace(plan, pass_no=number) for number in range(plan.n_passes))
+    spans = reduce(_united, (_repeated_spans(texts, each) for each in passes))
     cut = F.arrow_udf(_cut, "spans array<struct<start: long, end: long>>, kept binary")
     return (
-        attach(documents, materialize_and_release(spans))
+        attach(documents, spans)
         .withColumn("spans", cut(text_or_empty().cast("binary"), "spans"))
         .withColumns({"kept": F.col("spans.kept"), "spans": F.col("spans.spans")})
     )
@@ -98,12 +90,17 @@ class _SortPlan:
 
     The splitters cut the order into parts. Where more ranges are needed than there may be
     splitters, each part is divided ``ways`` ways by a hash of the core. Suffixes with the same
-    core always meet.
+    core always meet. The parts are dealt in order to the passes, of which this is ``pass_no``.
     """
 
     anchors: Anchors
     splitters: list[bytes]
     ways: int
+    pass_no: int = 0
+
+    @property
+    def n_passes(self) -> int:
+        return 1 if self.ways == 1 else 2
 
     @property
     def n_parts(self) -> int:
@@ -119,6 +116,15 @@ class _SortPlan:
     def range_of(self, core: bytes) -> int:
         return self.part_of(core) * self.ways + crc32(core) % self.ways
 
+    def anchors_of_pass(self, texts: list[bytes]) -> Iterator[tuple[int, int, bytes, bytes]]:
+        def is_due(anchor: tuple[int, int, bytes, bytes]) -> bool:
+            part = self.part_of(anchor[2][:core])
+            return part * n_passes // n_parts == self.pass_no
+
+        core, n_passes, n_parts = self.anchors.core, self.n_passes, self.n_parts
+        found = self.anchors.of(texts)
+        return found if n_passes == 1 else filter(is_due, found)
+
 
 def _plan_sort(texts: DataFrame, window: int, bytes_per_range: int) -> _SortPlan:
     """Find common cores and splitters in a sample. They affect the balance, never the result."""
@@ -182,13 +188,34 @@ def _anchor_cores(anchors: Anchors, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"core": list(cores)})
 
 
+def _repeated_spans(texts: DataFrame, plan: _SortPlan) -> DataFrame:
+    """Each row's sorted ``spans``, as far as one pass finds them. Its shuffles are freed after."""
+    anchors = Anchors(plan.anchors.window)
+    return materialize_and_release(
+        _runs_by_range(texts, plan)
+        .repartitionById(min(plan.n_ranges, shuffle_width(texts.sparkSession)), "range")
+        .groupBy("range")
+        .applyInArrow(
+            lambda runs: _spans_of_range(runs, anchors),
+            ", ".join(f"{name} long" for name in _SPAN_COLUMNS),
+        )
+        .groupBy(F.struct("id", "digest").alias("row_key"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    )
+
+
+def _united(spans: DataFrame, more: DataFrame) -> DataFrame:
+    of_both = F.sort_array(F.flatten(F.collect_list("spans")))
+    return spans.union(more).groupBy("row_key").agg(of_both.alias("spans"))
+
+
 def _runs_by_range(texts: DataFrame, plan: _SortPlan) -> DataFrame:
     """Rows are sorted at both levels, since a task that is run again must send the same runs."""
     runs = texts.sortWithinPartitions("id", "digest").mapInArrow(partial(_sorted_runs, plan), _RUNS)
     if plan.ways == 1:
         return runs
     n_tasks = min(plan.n_ranges, shuffle_width(texts.sparkSession))
-    relays_per_part = -(-n_tasks // plan.n_parts)
+    relays_per_part = -(-n_tasks * plan.n_passes // plan.n_parts)
     relay = F.col("range") * relays_per_part + F.pmod(F.hash("run"), F.lit(relays_per_part))
     return (
         runs.repartitionById(n_tasks, relay)
@@ -238,7 +265,7 @@ class _Outbox:
 def _sorted_runs(plan: _SortPlan, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     outbox = _Outbox(plan.anchors)
     for places, pieces in _slices(batches, plan.anchors.window):
-        for number, offset, ahead, behind in plan.anchors.of(pieces):
+        for number, offset, ahead, behind in plan.anchors_of_pass(pieces):
             row_id, digest, start = places[number]
             outbox.add(ahead, behind, (row_id, digest, start + offset))
         if len(outbox) >= _SUFFIXES_SORTED_AT_ONCE:
