@@ -1,9 +1,10 @@
 """Main-text extraction with wrappers that are inferred from the pages of each host.
 
-Every task aligns its pages into one wrapper per host. Wrappers generalise each other just as pages
-do, so they are merged in two steps and no page is shuffled for it, however large a host. Each page
-is then aligned with its host's wrapper, which tells the template from the slots, and the article's
-slots from those that mostly hold links.
+A first pass finds the element names that recur on each host. Every task then aligns its pages into
+one wrapper per host. Wrappers generalise each other just as pages do, so they are merged in two
+steps and no task needs all pages of a host, however large. Each page is then aligned with its
+host's wrapper, which tells the template from the slots, and the article's slots from those that
+mostly hold links.
 """
 
 import json
@@ -15,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiscope.llm.corpus import broadcast_if_small, text_or_empty, unused_name
-from civiscope.llm.wrappers import PAGE, TEXT, Term, aligned, generalise, wrapper_of_page
+from civiscope.llm.wrappers import (
+    PAGE,
+    TEXT,
+    Term,
+    counterparts,
+    generalise,
+    restricted_to,
+    wrapper_of_page,
+)
 from civiscope.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,7 +36,6 @@ _RECORD_TAGS = frozenset("article div li".split())
 
 _HOSTS_IN_MEMORY = 256
 _MERGES_PER_HOST = 64
-_MAX_WRAPPER_TERMS = 2000
 _DOMINANT_SHARE = 0.6
 _LISTING_WEIGHT = 0.1
 _MENU_LINK_SHARE = 0.8
@@ -36,12 +44,13 @@ _MENU_LINK_SHARE = 0.8
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and its ``wrapper`` as JSON, inferred from the ``url`` and ``html`` of all pages.
 
-    A wrapper takes no new terms once it has some thousands. What it then lacks of a page is judged
-    from that page alone.
+    A wrapper holds all structure that its host's pages can share. It omits only the elements whose
+    name no other page has: nothing would be aligned with them, so their own page tells as much.
     """
+    hosted = pages.select(host_of_url().alias("host"), _html().alias("html")).where("host != ''")
+    size = F.octet_length("host") + F.octet_length("names")
     partial_wrappers = (
-        pages.select(host_of_url().alias("host"), _html().alias("html"))
-        .where(F.col("host") != "")
+        hosted.join(broadcast_if_small(_recurring_names(hosted), size), "host", "left")
         .mapInArrow(_wrappers_of_pages, _WRAPPERS)
         .withColumn("merge", F.spark_partition_id() % _MERGES_PER_HOST)
     )
@@ -84,6 +93,19 @@ def _html() -> Column:
     return F.make_valid_utf8(text_or_empty("html"))
 
 
+def _recurring_names(pages: DataFrame) -> DataFrame:
+    """``host`` and, with spaces between them, the ``names`` on more than one distinct page."""
+    name = F.explode(F.arrow_udf(_names_of_pages, "array<string>")("html"))
+    return (
+        pages.select("host", F.xxhash64("html").alias("page"), name.alias("name"))
+        .groupBy("host", "name")
+        .agg((F.min("page") != F.max("page")).alias("recurs"))
+        .where("recurs")
+        .groupBy("host")
+        .agg(F.array_join(F.collect_list("name"), " ").alias("names"))
+    )
+
+
 def read_wrapper(stored: str | None) -> Term:
     return Term.from_list(json.loads(stored)) if stored else Term(PAGE)
 
@@ -132,11 +154,11 @@ def _weigh(term: Term, known: Term, weights: dict[int, float], path: tuple[str,
     elif term.label == TEXT:
         weights[id(term)] = _slot_weight(term, known, path)
     else:
-        pairs = [pair for pair in aligned(term.children, known.children) if pair[0]]
+        pairs = counterparts(term.children, known.children)
         term.children = [child for child, _ in pairs]
         path = path if term.is_group else (*path, term.label)
         for child, counterpart in pairs:
-            _weigh(child, counterpart or child, weights, path)
+            _weigh(child, counterpart, weights, path)
         fields = [weights[id(child)] for child in term.children if weights[id(child)]]
         is_listing = known.is_repeated and term.tag in _RECORD_TAGS and len(fields) > 1
         weights[id(term)] = sum(fields) * (_LISTING_WEIGHT if is_listing else 1)
@@ -186,8 +208,7 @@ def _folded(wrappers: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
 
     for host, wrapper in wrappers:
         if host in by_host:
-            n_terms = sum(1 for _ in by_host[host].walk())
-            generalise(by_host[host], wrapper, may_grow=n_terms < _MAX_WRAPPER_TERMS)
+            generalise(by_host[host], wrapper)
             continue
         if len(by_host) == _HOSTS_IN_MEMORY:
             yield flushed()
@@ -196,13 +217,23 @@ def _folded(wrappers: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
         yield flushed()
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list[str | None]]:
     for batch in batches:
-        yield from ((host.as_py(), value.as_py()) for host, value in zip(*batch.columns))
+        yield from ([value.as_py() for value in row] for row in zip(*batch.columns))
+
+
+def _names_of_pages(htmls: pa.Array) -> pa.Array:
+    pages = (wrapper_of_page(html.as_py())[0] for html in htmls)
+    names = [list({name for term in page.walk() for name in term.names}) for page in pages]
+    return pa.array(names, pa.list_(pa.string()))
 
 
 def _wrappers_of_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _folded((host, wrapper_of_page(html)[0]) for host, html in _rows(batches))
+    as_set = lru_cache(_HOSTS_IN_MEMORY)(lambda names: frozenset((names or "").split()))
+    return _folded(
+        (host, restricted_to(wrapper_of_page(html)[0], as_set(names)))
+        for host, html, names in _rows(batches)
+    )
 
 
 def _merged_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ recurs at once becomes a repeated group, and what only one side has becomes opti
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from zlib import crc32
@@ -67,6 +67,13 @@ class Term:
     def is_group(self) -> bool:
         return self.label.startswith("(")
 
+    @property
+    def names(self) -> list[str]:
+        """The label if it has a name besides its tag, or those of a group's members that do."""
+        if self.is_group:
+            return [name for child in self.children for name in child.names]
+        return [self.label] if "." in self.label else []
+
     @property
     def is_constant(self) -> bool:
         """Whether this is a text of the template, the same beside many different articles."""
@@ -123,11 +130,15 @@ def wrapper_of_page(html: str) -> tuple[Term, list[str]]:
     return path[0], texts
 
 
-def generalise(wrapper: Term, other: Term, may_grow: bool = True, same_page: bool = False) -> None:
-    """Make the wrapper also match all that ``other``, which is used up, matches.
+def restricted_to(wrapper: Term, names: Set[str]) -> Term:
+    """The wrapper, changed in place, without the terms that bear any other name."""
+    for term in wrapper.walk():
+        term.children = [child for child in term.children if names >= set(child.names)]
+    return wrapper
 
-    Unless it ``may_grow``, it learns only about the terms that it already has.
-    """
+
+def generalise(wrapper: Term, other: Term, same_page: bool = False) -> None:
+    """Make the wrapper also match all that ``other``, which is used up, matches."""
     wrapper.is_optional |= other.is_optional
     wrapper.is_repeated |= other.is_repeated
     wrapper.chars += other.chars
@@ -147,14 +158,32 @@ def generalise(wrapper: Term, other: Term, may_grow: bool = True, same_page: boo
     children = []
     for ours, theirs in aligned(wrapper.children, other.children):
         if ours and theirs:
-            generalise(ours, theirs, may_grow, same_page)
+            generalise(ours, theirs, same_page)
         else:
             (ours or theirs).is_optional = True
-        if ours or may_grow:
-            children.append(ours or theirs)
+        children.append(ours or theirs)
     wrapper.children = children
 
 
+def counterparts(terms: list[Term], known: list[Term]) -> list[tuple[Term, Term]]:
+    """Each of a page's terms with the wrapper's term for it, or else with itself.
+
+    Terms with names of their own stay out of the alignment, as they did in the inference.
+    """
+    if _labels(terms) == _labels(known):
+        return list(zip(terms, known))
+    names = {name for term in known for name in term.names}
+    shared = [term for term in terms if names.issuperset(term.names)]
+    pairs = [(term, other or term) for term, other in aligned(shared, known) if term]
+    pairs += [(term, term) for term in terms if not names.issuperset(term.names)]
+    places = {id(term): place for place, term in enumerate(terms)}
+
+    def place_of(term: Term) -> int:
+        return places[id(term)] if id(term) in places else place_of(term.children[0])
+
+    return sorted(pairs, key=lambda pair: place_of(pair[0]))
+
+
 def aligned(ours: list[Term], theirs: list[Term]) -> Iterable[tuple[Term | None, Term | None]]:
     """Two sequences side by side. None faces a term that only the other has."""
     if _labels(ours) == _labels(theirs):

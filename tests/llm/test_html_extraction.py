@@ -51,6 +51,11 @@ def page_of(site: str, number: int) -> tuple[str, str]:
     return page, "\n".join([title, *paragraphs])
 
 
+def slug(number: int) -> str:
+    """A name without digits that no other number has."""
+    return "x" + "".join("bcdfghjklm"[int(digit)] for digit in str(number))
+
+
 def wrapper_of(*pages: str):
     wrapper, *others = (wrapper_of_page(page)[0] for page in pages)
     for other in others:
@@ -132,14 +137,28 @@ def test_articles_of_several_sites_and_odd_rows(spark, each_join, tiny_arrow_bat
 def test_every_page_counts_towards_one_wrapper_of_bounded_size(spark):
     names = ["".join(word for word in words(number, 5) if word.isascii()) for number in range(300)]
     rows = [(0, "http://a.example/", f'<div class="x{name}">text</div>') for name in names]
-    with patch.object(html_extraction, "_MAX_WRAPPER_TERMS", 20):
-        (found,) = infer_wrappers(frame(spark, rows, PAGE_SCHEMA)).collect()
+    (found,) = infer_wrappers(frame(spark, rows, PAGE_SCHEMA)).collect()
     wrapper = read_wrapper(found.wrapper)
     assert (found.host, wrapper.pages) == ("a.example", 300)
     assert len(list(wrapper.walk())) < 45
     assert main_text('<div class="unseen">text</div>', wrapper) == "text"
 
 
+@pytest.mark.parametrize("pages_per_name", [1, 2])
+def test_a_notice_first_seen_after_thousands_of_names_is_removed(spark, each_join, pages_per_name):
+    cases = []
+    for number in range(300):
+        names = [slug(number // pages_per_name * 10 + part) for part in range(10)]
+        headings = "".join(f'<h2 id="{name}">{name} {number}</h2>' for name in names)
+        cases.append((f"<main>{headings}</main>", "\n".join(f"{name} {number}" for name in names)))
+    late = '<article><h2 id="{}">Day {}</h2><div class="end">Tell your friends</div></article>'
+    cases += [(late.format(slug(9000 + day), day), f"Day {day}") for day in range(5)]
+    rows = [(number, "http://a.example/", page) for number, (page, _) in enumerate(cases)]
+    pages = frame(spark, rows, PAGE_SCHEMA).coalesce(1).sortWithinPartitions("page_id")
+    found = extract_main_text(pages.localCheckpoint()).select("html", "text").collect()
+    assert unordered(found) == unordered(cases)
+
+
 def test_job_extracts_the_articles_of_the_given_pages(spark, medium_dir):
     expected = []
     for page in read(medium_dir, "pages"):
