@@ -8,7 +8,7 @@ mostly hold links.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -114,70 +114,82 @@ def main_text(html: str, wrapper: Term) -> str:
     """The text of the slots in the part of a page that holds most of its host's varying prose."""
     page, texts = wrapper_of_page(html)
     _unmark_frames(page, page_chars=sum(map(len, texts)))
-    weights: dict[int, float] = {}
-    _weigh(page, wrapper, weights, path=(PAGE,))
+    weights = _weights(page, wrapper)
     slots = _weighty(_container(page, weights), weights)
     return "\n".join(texts[number] for number in sorted(n for slot in slots for n in slot.texts))
 
 
+def _totals(terms: list[Term], amount: Callable[[Term], int]) -> dict[int, int]:
+    """For each of some terms, listed parents first, the amount in it and those listed inside it."""
+    totals: dict[int, int] = {}
+    for term in reversed(terms):
+        totals[id(term)] = amount(term) + sum(totals.get(id(child), 0) for child in term.children)
+    return totals
+
+
 def _unmark_frames(page: Term, page_chars: int) -> None:
     """What holds the title and most of the text frames the article, even if it is a form."""
-    for term in page.walk():
-        if term.is_furniture and term.tag in _CONTAINER_TAGS:
-            has_title = any(inner.tag in ("h1", "main") for inner in term.walk())
-            if has_title and 2 * sum(inner.chars for inner in term.walk()) > page_chars:
-                term.is_furniture = False
+    terms = list(page.walk())
+    titles = _totals(terms, lambda term: term.tag in ("h1", "main"))
+    chars = _totals(terms, lambda term: term.chars)
+    for term in terms:
+        if term.tag in _CONTAINER_TAGS and titles[id(term)] and 2 * chars[id(term)] > page_chars:
+            term.is_furniture = False
 
 
-def _slot_weight(text: Term, slot: Term, path: tuple[str, ...]) -> float:
+def _slot_weight(text: Term, slot: Term, parent: Term, is_in_article: bool) -> float:
     """Nothing for the template and its menus, and else the slot's prose on an average page.
 
     An article element's own title and plain paragraphs stay, even if all its host's are alike.
     """
-    tags = [label.partition(".")[0] for label in path]
     is_links = all(seen.link_chars > _MENU_LINK_SHARE * seen.chars for seen in (slot, text))
-    if is_links and tags[-1] not in _PROSE_TAGS:
+    if is_links and parent.tag not in _PROSE_TAGS:
         return 0
     is_template = slot.is_constant and slot.checksum == text.checksum
-    if is_template and not (path[-1] in ("h1", "p") and "article" in tags):
+    if is_template and not (parent.label in ("h1", "p") and is_in_article):
         return 0
     return 1 + (slot.chars - slot.link_chars) / slot.pages
 
 
-def _weigh(term: Term, known: Term, weights: dict[int, float], path: tuple[str, ...]) -> None:
-    """Note how much varying prose each term of a page holds, by what its host's wrapper knows.
+def _weights(page: Term, wrapper: Term) -> dict[int, float]:
+    """How much varying prose each term of a page holds, by what its host's wrapper knows.
 
     Repeated records of several fields, such as comments and teasers, count for little.
     """
-    if term.is_furniture:
-        weights[id(term)] = 0
-    elif term.label == TEXT:
-        weights[id(term)] = _slot_weight(term, known, path)
-    else:
-        pairs = counterparts(term.children, known.children)
-        term.children = [child for child, _ in pairs]
-        path = path if term.is_group else (*path, term.label)
-        for child, counterpart in pairs:
-            _weigh(child, counterpart, weights, path)
+    weights: dict[int, float] = {}
+    pending, outer_terms = [(page, wrapper, page, False)], []
+    while pending:
+        term, known, parent, is_in_article = pending.pop()
+        if term.is_furniture:
+            weights[id(term)] = 0
+        elif term.label == TEXT:
+            weights[id(term)] = _slot_weight(term, known, parent, is_in_article)
+        else:
+            pairs = counterparts(term.children, known.children)
+            term.children = [child for child, _ in pairs]
+            place = parent if term.is_group else term, is_in_article or term.tag == "article"
+            pending += [(*pair, *place) for pair in pairs]
+            outer_terms.append((term, known))
+    for term, known in reversed(outer_terms):
         fields = [weights[id(child)] for child in term.children if weights[id(child)]]
         is_listing = known.is_repeated and term.tag in _RECORD_TAGS and len(fields) > 1
         weights[id(term)] = sum(fields) * (_LISTING_WEIGHT if is_listing else 1)
+    return weights
 
 
 def _container(term: Term, weights: dict[int, float]) -> Term:
     """Descend towards an article element, or else as long as one child dominates the others."""
-
-    def holds(outer: Term, *tags: str) -> bool:
-        return any(inner.tag in tags for inner in _weighty(outer, weights))
-
+    terms = list(_weighty(term, weights))
+    contents = _totals(terms, lambda inner: inner.tag in ("article", "main"))
+    titles = _totals(terms, lambda inner: inner.tag == "h1")
     while term.tag != "article":
         children = [child for child in term.children if weights[id(child)]]
         best = max(children, key=lambda child: weights[id(child)], default=None)
         if not best or best.tag not in _CONTAINER_TAGS:
             break
-        if not holds(best, "article", "main"):
+        if not contents[id(best)]:
             rivals = [child for child in children if child is not best]
-            has_title = any(holds(rival, "h1") for rival in rivals)
+            has_title = any(titles[id(rival)] for rival in rivals)
             has_prose = any(rival.tag not in _CONTAINER_TAGS for rival in rivals)
             is_dominant = weights[id(best)] >= _DOMINANT_SHARE * weights[id(term)]
             if has_title or has_prose or not is_dominant:

@@ -5,7 +5,8 @@ tags that HTML lets authors omit are supplied, stray ones are ignored, and no in
 """
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -13,8 +14,6 @@ from civiscope.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_DEPTH = 60
-
 # Elements by how they lay out their content.
 _LINE_BREAKS = frozenset("br hr html head body".split())
 _NOT_TEXT = "script style title textarea noscript template iframe svg select".split()
@@ -59,23 +58,23 @@ END = None
 
 
 def page_tokens(html: str) -> Iterator[Start | Text | None]:
-    """Every ``Start`` gets its ``END``. Beyond ``MAX_DEPTH``, elements only separate texts."""
+    """Every ``Start`` gets its ``END``, at any depth."""
     open_tags: list[str] = []
+    depths: dict[str, list[int]] = defaultdict(list)
     for token in _tags_and_texts(html):
         if isinstance(token, Text):
             yield token
             continue
         is_end, tag, attributes = token
-        depth = _depth_after_end(open_tags, tag) if is_end else _depth_for_start(open_tags, tag)
+        depth = (_depth_after_end if is_end else _depth_for_start)(open_tags, depths, tag)
         while len(open_tags) > depth:
-            if len(open_tags) <= MAX_DEPTH:
-                yield END
-            open_tags.pop()
+            depths[open_tags.pop()].pop()
+            yield END
         if not is_end:
+            depths[tag].append(len(open_tags))
             open_tags.append(tag)
-            if len(open_tags) <= MAX_DEPTH:
-                yield Start(tag, attributes)
-    yield from [END] * min(len(open_tags), MAX_DEPTH)
+            yield Start(tag, attributes)
+    yield from [END] * len(open_tags)
 
 
 def _tags_and_texts(html: str) -> Iterator[tuple[bool, str, str] | Text]:
@@ -114,25 +113,21 @@ def _text_of(parts: list[str], link_chars: int) -> Text:
     return Text(content, min(link_chars, len(content)))
 
 
-def _depth_after_end(open_tags: list[str], tag: str) -> int:
+def _depth_after_end(open_tags: list[str], depths: dict[str, list[int]], tag: str) -> int:
     if open_tags and open_tags[-1] == tag:
         return len(open_tags) - 1
-    for depth in _innermost_first(open_tags):
-        if open_tags[depth] == tag or (tag in _HEADINGS and open_tags[depth] in _HEADINGS):
-            return depth
-    return len(open_tags)
+    depth = _innermost(depths, _HEADINGS if tag in _HEADINGS else [tag])
+    return depth if depth >= 0 else len(open_tags)
 
 
-def _depth_for_start(open_tags: list[str], tag: str) -> int:
+def _depth_for_start(open_tags: list[str], depths: dict[str, list[int]], tag: str) -> int:
     if tag in _IMPLIED_ENDS:
         closed, parents = _IMPLIED_ENDS[tag]
-        for depth in _innermost_first(open_tags):
-            if open_tags[depth] in parents:
-                break
-            if open_tags[depth] in closed:
-                return depth
+        if (depth := _innermost(depths, closed)) > _innermost(depths, parents):
+            return depth
     return len(open_tags) - (open_tags[-1:] == ["p"])
 
 
-def _innermost_first(open_tags: list[str]) -> range:
-    return range(len(open_tags))[: -MAX_DEPTH - 1 : -1]
+def _innermost(depths: dict[str, list[int]], tags: Iterable[str]) -> int:
+    """The depth of the innermost open element with one of the tags, or -1."""
+    return max((depths[tag][-1] for tag in tags if depths[tag]), default=-1)

@@ -9,9 +9,9 @@ recurs at once becomes a repeated group, and what only one side has becomes opti
 import re
 from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
 from zlib import crc32
 
+from civiscope.llm.common_runs import common_runs
 from civiscope.llm.html_tokens import END, Start, Text, page_tokens
 from civiscope.operators.tasks import ship_with_tasks
 
@@ -34,7 +34,6 @@ _CONTENT_TAGS = ("article", "main")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONGEST_GROUP = 4
-_LONGEST_ALIGNMENT = 2000
 _ARTICLES_TO_PROVE_A_CONSTANT = 5
 
 
@@ -86,14 +85,22 @@ class Term:
             yield term
             pending += term.children
 
-    def to_list(self) -> list:
-        flags = self.is_furniture, self.is_optional, self.is_repeated
-        seen = self.pages, self.chars, self.link_chars, self.checksum, self.articles
-        return [self.label, [child.to_list() for child in self.children], *flags, *seen]
+    def to_list(self) -> list[list]:
+        """One row per term, children first, so that deep pages need no deep nesting."""
+        rows = []
+        for term in self.walk():
+            flags = term.is_furniture, term.is_optional, term.is_repeated
+            seen = term.pages, term.chars, term.link_chars, term.checksum, term.articles
+            rows.append([term.label, len(term.children), *flags, *seen])
+        return rows[::-1]
 
     @classmethod
-    def from_list(cls, values: list) -> "Term":
-        return cls(values[0], [cls.from_list(child) for child in values[1]], *values[2:])
+    def from_list(cls, rows: list[list]) -> "Term":
+        terms = []
+        for label, n_children, *values in rows:
+            first = len(terms) - n_children
+            terms[first:] = [cls(label, terms[first:], *values)]
+        return terms[0]
 
     def __str__(self) -> str:
         body = "".join(map(str, self.children))
@@ -107,11 +114,12 @@ class Term:
 
 def wrapper_of_page(html: str) -> tuple[Term, list[str]]:
     """The wrapper of one page, with its repeats already folded, and the page's texts."""
-    path, texts, article, furniture_depth = [Term(PAGE)], [], [0], 0
+    path, texts, article, furniture_depth, content_depth = [Term(PAGE)], [], [0], 0, 0
     for token in page_tokens(html):
         if token is END:
             term = path.pop()
             furniture_depth -= term.is_furniture
+            content_depth -= term.tag in _CONTENT_TAGS
             if len(term.children) > 1:
                 term.children = _with_repeats_folded(term.children)
         elif isinstance(token, Text):
@@ -122,8 +130,9 @@ def wrapper_of_page(html: str) -> tuple[Term, list[str]]:
             path[-1].children.append(term)
             texts.append(content)
         else:
-            term = _element(token, path)
+            term = _element(token, is_in_content=content_depth > 0)
             furniture_depth += term.is_furniture
+            content_depth += token.tag in _CONTENT_TAGS
             path[-1].children.append(term)
             path.append(term)
     path[0].children = _with_repeats_folded(path[0].children)
@@ -139,6 +148,13 @@ def restricted_to(wrapper: Term, names: Set[str]) -> Term:
 
 def generalise(wrapper: Term, other: Term, same_page: bool = False) -> None:
     """Make the wrapper also match all that ``other``, which is used up, matches."""
+    pending = [(wrapper, other)]
+    while pending:
+        pending += _absorb(*pending.pop(), same_page)
+
+
+def _absorb(wrapper: Term, other: Term, same_page: bool) -> list[tuple[Term, Term]]:
+    """Generalise one term, and return the pairs of children that are still to be generalised."""
     wrapper.is_optional |= other.is_optional
     wrapper.is_repeated |= other.is_repeated
     wrapper.chars += other.chars
@@ -153,16 +169,17 @@ def generalise(wrapper: Term, other: Term, same_page: bool = False) -> None:
         articles = sorted({*wrapper.articles, *other.articles})
         wrapper.articles = articles[:_ARTICLES_TO_PROVE_A_CONSTANT]
     if wrapper.label == TEXT:
-        return
+        return []
 
-    children = []
+    children, pairs = [], []
     for ours, theirs in aligned(wrapper.children, other.children):
         if ours and theirs:
-            generalise(ours, theirs, same_page)
+            pairs.append((ours, theirs))
         else:
             (ours or theirs).is_optional = True
         children.append(ours or theirs)
     wrapper.children = children
+    return pairs
 
 
 def counterparts(terms: list[Term], known: list[Term]) -> list[tuple[Term, Term]]:
@@ -189,14 +206,13 @@ def aligned(ours: list[Term], theirs: list[Term]) -> Iterable[tuple[Term | None,
     if _labels(ours) == _labels(theirs):
         return zip(ours, theirs)
     ours, theirs = _grouped_like(ours, theirs), _grouped_like(theirs, ours)
-    is_long = max(len(ours), len(theirs)) > _LONGEST_ALIGNMENT
-    matcher, pairs = SequenceMatcher(None, _labels(ours), _labels(theirs), autojunk=is_long), []
-    for verdict, start, end, their_start, their_end in matcher.get_opcodes():
-        if verdict == "equal":
-            pairs += zip(ours[start:end], theirs[their_start:their_end])
-        else:
-            pairs += [(term, None) for term in ours[start:end]]
-            pairs += [(None, term) for term in theirs[their_start:their_end]]
+    runs = [*common_runs(_labels(ours), _labels(theirs)), (len(ours), len(theirs), 0)]
+    pairs, end, their_end = [], 0, 0
+    for start, their_start, length in runs:
+        pairs += [(term, None) for term in ours[end:start]]
+        pairs += [(None, term) for term in theirs[their_end:their_start]]
+        end, their_end = start + length, their_start + length
+        pairs += zip(ours[start:end], theirs[their_start:their_end])
     return pairs
 
 
@@ -204,7 +220,7 @@ def _labels(terms: list[Term]) -> list[str]:
     return [term.label for term in terms]
 
 
-def _element(start: Start, path: list[Term]) -> Term:
+def _element(start: Start, is_in_content: bool) -> Term:
     """An element is labelled by its tag and first name, without the digits that vary by page."""
     tag, attributes = start
     if not attributes and tag != "header":
@@ -214,7 +230,7 @@ def _element(start: Start, path: list[Term]) -> Term:
     for words in names:
         if _LAYOUT_WORDS.isdisjoint(words):
             marks |= _FURNITURE_WORDS.intersection(words)
-    if "header" in marks and any(outer.tag in _CONTENT_TAGS for outer in path):
+    if "header" in marks and is_in_content:
         marks.remove("header")
     marks |= {"hidden"} if is_hidden else set()
     name = "-".join(sorted(marks - {tag}) or (names[0] if names else ()))

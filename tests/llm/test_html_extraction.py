@@ -2,6 +2,7 @@
 
 import html
 import re
+from difflib import SequenceMatcher
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from civiscope.llm import html_extraction, jobs
+from civiscope.llm.common_runs import common_runs
 from civiscope.llm.html_extraction import extract_main_text, infer_wrappers, main_text, read_wrapper
 from civiscope.llm.wrappers import generalise, wrapper_of_page
 from tests.llm.corpora import frame, prose, read, unordered, words
@@ -105,6 +107,35 @@ def test_only_the_wrapper_tells_an_unnamed_notice_from_the_article():
     assert main_text(pages[0], wrapper_of(*pages[:4])) == "Diary\nDay 0\nTell your friends"
 
 
+def test_furniture_and_template_are_known_at_any_depth(spark):
+    body = "<nav>Home{}</nav><p>Day {}</p><aside>Ad {}</aside><h4>Tell your friends</h4>"
+    pages = ["<div>" * 5000 + body.format("<div>" * 100, day, day) for day in range(5)]
+    rows = [(day, "http://a.example/", page) for day, page in enumerate(pages)]
+    found = extract_main_text(frame(spark, rows, PAGE_SCHEMA)).select("page_id", "text").collect()
+    assert dict(found) == {day: f"Day {day}" for day in range(5)}
+
+
+def test_a_notice_is_known_among_thousands_of_siblings():
+    # By the Thue-Morse sequence, so that no stretch repeats at once and is folded.
+    parities = [number.bit_count() % 2 for number in range(3001)]
+    tags = [("h2", "h3", "h4")[1 + after - before] for before, after in zip(parities, parities[1:])]
+
+    def page(day: int) -> str:
+        texts = ["Tell your friends" if tag == "h4" else f"Day {day}" for tag in tags]
+        blocks = "".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(tags, texts))
+        return f"<article>{'<p>Today</p>' if day == 0 else ''}{blocks}</article>"
+
+    found = main_text(page(1), wrapper_of(*map(page, range(5))))
+    assert found.split("\n") == ["Day 1" for tag in tags if tag != "h4"]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("abcd", max_size=40), st.text("abce", max_size=40))
+def test_common_runs_are_those_of_a_search_through_all_pairs(ours, theirs):
+    expected = SequenceMatcher(None, ours, theirs, autojunk=False).get_matching_blocks()[:-1]
+    assert common_runs(list(ours), list(theirs)) == expected
+
+
 soup = st.lists(
     st.sampled_from("<p> </p> <div> </div> <li> <h2> </h2> <td> <br> <b> x y".split()), max_size=30
 ).map(" ".join)
