@@ -10,9 +10,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiscope.llm.copies import copy_families
 from civiscope.llm.corpus import (
     attach,
     broadcast_if_small,
+    filter_by_keys,
     let,
     row_key,
     text_or_empty,
@@ -51,13 +53,22 @@ def strip_boilerplate(
 ) -> DataFrame:
     """The same rows and columns, with ``text`` changed as by :func:`remove_boilerplate`.
 
-    A text that would lose every line stays whole. It is a widely copied document rather than a
-    page with boilerplate, and removing near duplicates afterwards keeps one copy instead of none.
+    Here a line must also be in ``min_sites`` documents that are not exact or near copies of each
+    other. So a widely copied document keeps its body in every copy, for the removal of near
+    duplicates to choose one, while a page of nothing but boilerplate is left blank.
     """
     numbers = unused_name(documents, "removed_lines")
-    found = _boilerplate_of_rows(documents, min_sites, site, sketch_bits).toDF("row_key", numbers)
-    rest = let(_text_without(F.col(numbers)), lambda text: F.when(text.rlike(r"\S"), text))
-    return attach(documents, found).withColumn("text", F.coalesce(rest, "text")).drop(numbers)
+    lines = materialize(hashed_lines(documents, site))
+    suspects = materialize(_widespread_among(lines, min_sites, sketch_bits))
+    holders = filter_by_keys(documents, suspects.select("row_key").distinct(), "semi")
+    by_family = (
+        suspects.withColumn("digest", F.col("row_key.digest"))
+        .join(broadcast_if_small(copy_families(holders)), "digest")
+        .withColumn("site", F.col("family"))
+    )
+    found = _numbers_by_row(_widespread_among(by_family, min_sites, sketch_bits))
+    stripped = attach(documents, found.toDF("row_key", numbers))
+    return stripped.withColumn("text", _text_without(F.col(numbers))).drop(numbers)
 
 
 def _boilerplate_of_rows(
@@ -65,12 +76,16 @@ def _boilerplate_of_rows(
 ) -> DataFrame:
     """The key of each row that has boilerplate, and the sorted numbers of those lines."""
     lines = materialize(hashed_lines(documents, site))
+    return _numbers_by_row(_widespread_among(lines, min_sites, sketch_bits))
+
+
+def _widespread_among(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     boilerplate = widespread_lines(lines, min_sites, sketch_bits).select("line_hash")
-    return (
-        lines.join(broadcast_if_small(boilerplate), "line_hash", "semi")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set("line_no")))
-    )
+    return lines.join(broadcast_if_small(boilerplate), "line_hash", "semi")
+
+
+def _numbers_by_row(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("row_key").agg(F.sort_array(F.collect_set("line_no")))
 
 
 def hashed_lines(documents: DataFrame, site: str) -> DataFrame:

@@ -1,8 +1,13 @@
 """Boilerplate removal against exact counts of each line's sites."""
 
 from civiscope.llm import jobs, plain_sql
-from civiscope.llm.line_dedup import hashed_lines, remove_boilerplate, widespread_lines
-from tests.llm.corpora import ODD_ROWS, frame, unordered
+from civiscope.llm.line_dedup import (
+    hashed_lines,
+    remove_boilerplate,
+    strip_boilerplate,
+    widespread_lines,
+)
+from tests.llm.corpora import ODD_ROWS, frame, prose, unordered
 from tests.support import assert_same_rows, query
 
 
@@ -23,6 +28,20 @@ def test_lines_go_from_the_third_site_on(spark, each_join):
     assert unordered(found) == unordered((row[0], text, row[2], gone) for row, text, gone in cases)
 
 
+def test_copies_keep_their_body_and_pages_of_boilerplate_keep_nothing(spark, each_join):
+    notice, body = "All rights reserved.", [prose(f"body {n}", 40) for n in range(8)]
+    cases = [(f"{prose(n, 40)}\n{notice}", prose(n, 40)) for n in range(10)]
+    cases += [(notice, ""), ("\n".join([*body, notice]), "\n".join(body))]
+    cases += [("\n".join(body),) * 2] * 12
+    for number in range(24):
+        edited = [f"{line} {number}" if n == number % 8 else line for n, line in enumerate(body)]
+        cases.append(("\n".join(edited),) * 2)
+    rows = [(number, text, f"site-{number}") for number, (text, _) in enumerate(cases)]
+    expected = [(number, text, f"site-{number}") for number, (_, text) in enumerate(cases)]
+    found = strip_boilerplate(frame(spark, rows + ODD_ROWS)).collect()
+    assert unordered(found) == unordered(expected + ODD_ROWS)
+
+
 def test_coarse_sketches_are_corrected_by_exact_counts(spark):
     spreads = [5, *range(180, 221), 900]
     rows = [
