@@ -27,7 +27,7 @@ _SAMPLES_PER_SLICE = 10
 _SEED = 7
 
 
-def _partitions(spark: SparkSession) -> int:
+def shuffle_width(spark: SparkSession) -> int:
     """The width of a shuffle, up to a limit that keeps the list of cuts small."""
     width = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -91,7 +91,7 @@ class HotKeys:
     def of_sizes(cls, counts: DataFrame, keys: Sequence[str], size: Column) -> "HotKeys":
         """The hot keys of a table for whose rows those of ``counts`` stand, each for ``size``."""
         spark = counts.sparkSession
-        partitions = _partitions(spark)
+        partitions = shuffle_width(spark)
         hashed = counts.select(F.xxhash64(*keys).alias("key"), size.alias("size"))
         totals = hashed.rollup("key").agg(F.sum("size").alias("size"))
         sizes = dict(totals.orderBy(F.desc("size")).limit(partitions + 1).collect())

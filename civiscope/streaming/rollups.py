@@ -18,6 +18,7 @@ from civiscope.functions.columns import finite
 from civiscope.functions.times import DAY_MS, HOUR_MS, clock_value, epoch_ms, floor_to, utc_month
 from civiscope.operators.frames import union_of
 from civiscope.operators.ranking import last_arrival
+from civiscope.operators.skew import HotKeys
 from civiscope.plans.transit.tracks import occupancy
 from civiscope.sources.history import table_path
 from civiscope.storage.workspace import materialize
@@ -34,7 +35,11 @@ MEASURES = {
     TRAFFIC.table: ["vehicle_count", "avg_wait_sec"],
 }
 
-_SERIES = ["stream", "device_id", "measure"]
+_DEVICE = ["stream", "device_id"]
+_REPORT = [*_DEVICE, "event_ms"]
+_SERIES = [*_DEVICE, "measure"]
+_FIGURES = ["samples", "min_value", "max_value", "total", "last_value"]
+_PLACES = range(max(map(len, MEASURES.values())))
 _LONGEST_MONTH_DAYS = 31
 _LEDGER_SCHEMA = (
     "stream STRING, device_id STRING, event_ms BIGINT, msg_id BIGINT, values MAP<STRING, DOUBLE>"
@@ -68,16 +73,52 @@ def _measured(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _as_rollups(ledger: DataFrame) -> DataFrame:
-    """Each value as a rollup of its own millisecond."""
-    figures = dict.fromkeys(["min_value", "max_value", "total", "last_value"], F.col("value"))
+def _counted(versions: DataFrame, ledger: StateTable) -> DataFrame:
+    """The last version of each report, arranged for the ledger."""
+    # One shuffle serves both steps, unless a storm of copies has to be thinned out before it.
+    if HotKeys.find(versions, _REPORT):
+        versions = last_arrival(versions, _REPORT)
+    return last_arrival(ledger.arranged(versions, *_REPORT), ["part", *_REPORT])
+
+
+def _per_device(reports: DataFrame, grain: str) -> DataFrame:
+    """One row per device and period. Its measures lie side by side, so they share one key."""
+
+    def figures(place: int) -> list[Column]:
+        value = F.col(f"value_{place}")
+        last = F.max_by(value, F.when(F.isnotnull(value), F.col("event_ms")))
+        computed = F.count(value), F.min(value), F.max(value), F.sum(value), last
+        return [figure.alias(f"{name}_{place}") for name, figure in zip(_FIGURES, computed)]
+
+    values = {f"value_{place}": F.col("values")[_measure_at(place)] for place in _PLACES}
+    return (
+        reports.withColumns(values)
+        .groupBy(*_DEVICE, _period_start_ms(grain, "event_ms").alias("start_ms"))
+        .agg(*(figure for place in _PLACES for figure in figures(place)))
+        .withColumn("grain", F.lit(grain))
+    )
+
+
+def _per_measure(periods: DataFrame) -> DataFrame:
+    """The rows of :func:`_per_device` as one rollup for each measure that has a value."""
+
+    def rollup(place: int) -> Column:
+        figures = (F.col(f"{name}_{place}").alias(name) for name in _FIGURES)
+        return F.struct(_measure_at(place).alias("measure"), *figures)
+
     return (
-        ledger.select("*", F.explode("values").alias("measure", "value"))
-        .where(F.isnotnull("value"))
-        .withColumns({**figures, "samples": F.lit(1), "start_ms": F.col("event_ms")})
+        periods.select("*", F.inline(F.array(*map(rollup, _PLACES))))
+        .where(F.col("samples") > 0)
+        .drop(*(f"{name}_{place}" for name in _FIGURES for place in _PLACES))
     )
 
 
+def _measure_at(place: int) -> Column:
+    """The name at this place among the measures of a row's stream, if it has so many."""
+    names = {stream: names[place] for stream, names in MEASURES.items() if place < len(names)}
+    return F.coalesce(*(F.when(F.col("stream") == stream, name) for stream, name in names.items()))
+
+
 def _rolled_up(finer: DataFrame, grain: str) -> DataFrame:
     period = _period_start_ms(grain, "start_ms").alias("start_ms")
     return finer.groupBy(*_SERIES, F.lit(grain).alias("grain"), period).agg(
@@ -110,19 +151,21 @@ def start_rollups(
     rollups = _rollups(spark, job.output)
 
     def update(batch: Batch) -> None:
-        touched = parts_of(batch.rows, *map(part, GRAINS))
+        midnights = batch.rows.select(floor_to("event_ms", DAY_MS).alias("event_ms")).distinct()
+        touched = parts_of(midnights, *map(part, GRAINS))
         versions = batch.rows.unionByName(ledger.before(batch.number, touched))
-        counted = last_arrival(versions, ["device_id", "stream", "event_ms"])
-        ledger.save(counted, batch.number, replacing=touched)
+        ledger.save(_counted(versions, ledger), batch.number, replacing=touched)
 
-        hours = materialize(_rolled_up(_as_rollups(ledger.latest(touched)), "hour"))
-        days, touched_months = _rolled_up(hours, "day"), _of_grain(touched, "month")
+        reports, touched_months = ledger.latest(touched), _of_grain(touched, "month")
+        hours = _per_measure(rollups.arranged(_per_device(reports, "hour"), *_DEVICE))
+        days = materialize(_per_measure(_per_device(reports, "day")))
         dates = {day_in(month) + n for month in touched_months for n in range(_LONGEST_MONTH_DAYS)}
         other_days = _of_grain(rollups.parts(before=batch.number), "day") - touched
         stored = rollups.before(batch.number, {day for day in other_days if day_in(day) in dates})
         months = _rolled_up(days.unionByName(stored), "month")
         months = months.where(day_part(F.col("grain"), "start_ms").isin(touched_months))
-        rollups.save(union_of([hours, days, months]), batch.number, replacing=touched)
+        longer = rollups.arranged(days.unionByName(months), *_DEVICE)
+        rollups.save(hours.unionByName(longer), batch.number, replacing=touched)
 
     def follow(feed: Feed) -> DataFrame:
         own_job = replace(job, source=(sources or {}).get(feed.table, job.source))

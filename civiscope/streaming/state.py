@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiscope.operators.frames import no_rows
+from civiscope.operators.skew import shuffle_width
 from civiscope.storage import files
 from civiscope.storage.workspace import OwnFolder
 
@@ -54,6 +55,14 @@ class StateTable:
         """The event time that was saved along with :meth:`before`."""
         return self._index_before(batch_no)["clock_ms"]
 
+    def arranged(self, rows: DataFrame, *order: str) -> DataFrame:
+        """The rows with their ``part``, in even ranges of that and of the ``order`` columns.
+
+        A task then holds few parts, so :meth:`save` does not shuffle rows that still have that
+        column. Nor does a step in between that groups by the same columns.
+        """
+        return rows.withColumn("part", self._part).repartitionByRange("part", *order)
+
     def save(
         self,
         rows: DataFrame,
@@ -84,12 +93,11 @@ class StateTable:
         folder = f"{self._folder}/{snapshot}"
         if self._part is None:
             rows = rows.withColumn("part", F.lit("all"))
-        else:
+        elif "part" not in rows.columns:
             # Small parts share all cores, and a large one gets a file for every few input tasks.
             file_no = F.floor(F.spark_partition_id() / _TASKS_PER_FILE)
             rows = rows.withColumns({"part": self._part, "file_no": file_no})
-            cores = self._spark.sparkContext.defaultParallelism
-            rows = rows.repartition(cores, "part", "file_no").drop("file_no")
+            rows = rows.repartition(shuffle_width(self._spark), "part", "file_no").drop("file_no")
         rows.write.partitionBy("part").parquet(folder)
         names = map(files.name_of, files.matching(self._spark, f"{folder}/part=*"))
         return {name.removeprefix("part="): f"{snapshot}/{name}" for name in names}

@@ -11,7 +11,19 @@ from civiscope.operators.decoding import decode
 from civiscope.operators.frames import join_summary
 from civiscope.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from civiscope.sources.history import MESSAGE_LOG, read_table
-from tests.support import SECOND, air, fix, meter, settings, signal, write_tables
+from tests.support import (
+    HOUR,
+    SECOND,
+    air,
+    assert_same_rows,
+    fix,
+    meter,
+    records,
+    settings,
+    signal,
+    sql_result,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -76,6 +88,14 @@ def test_a_hot_key_is_split_when_joined_with_a_large_summary(spark, plan_of):
 
 def rows_scanned(spark, action) -> int:
     """The rows that the file scans of an action return, by the metrics of its executed plans."""
+    return metric_total(spark, action, "Scan parquet", "number of output rows")
+
+
+def rows_shuffled(spark, action) -> int:
+    return metric_total(spark, action, "Exchange", "shuffle records written")
+
+
+def metric_total(spark, action, node_name: str, metric_name: str) -> int:
     context, store = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
 
     def listed(sequence) -> list:
@@ -91,8 +111,8 @@ def rows_scanned(spark, action) -> int:
     for number in range(before + 1, last_execution() + 1):
         values = store.executionMetrics(number).mkString("\n")
         for node in listed(store.planGraph(number).allNodes()):
-            for metric in listed(node.metrics()) if node.name().startswith("Scan parquet") else ():
-                if metric.name() == "number of output rows":
+            for metric in listed(node.metrics()) if node.name().startswith(node_name) else ():
+                if metric.name() == metric_name:
                     counts.update(re.findall(rf"^({metric.accumulatorId()}) -> (.*)", values, re.M))
     return sum(int(count.replace(",", "")) for count in counts.values())
 
@@ -121,3 +141,22 @@ def test_hot_keys_cost_a_fixed_number_of_passes(spark, sliced, tmp_path, job, ta
     size = pq.read_metadata(f"{data_dir}/{table}.parquet").num_rows
     scanned = rows_scanned(spark, lambda: JOBS[job](spark, data_dir).collect())
     assert size <= scanned <= passes * size
+
+
+def rows_shuffled_for_rollups(spark, data_dir: str) -> int:
+    job, result = "telemetry_rollup_stream", []
+    shuffled = rows_shuffled(spark, lambda: result.extend(records(JOBS[job](spark, data_dir))))
+    assert_same_rows(result, sql_result(job, data_dir))
+    return shuffled
+
+
+def test_rollups_shuffle_reports_and_device_hours_but_not_each_measure(spark, tmp_path):
+    readings = [air(n // 10 * HOUR, n, sensor_id=f"S-{n % 10}") for n in range(480)]
+    shuffled = rows_shuffled_for_rollups(spark, write_tables(tmp_path, air_quality=readings))
+    assert len(readings) <= shuffled <= 4 * len(readings)
+
+
+def test_rollups_thin_out_a_storm_of_corrections_before_shuffling(spark, sliced, tmp_path):
+    readings = [*(air(0, n) for n in range(400)), air(SECOND, 7, pm25=None)]
+    shuffled = rows_shuffled_for_rollups(spark, write_tables(tmp_path, air_quality=readings))
+    assert 0 < shuffled < 100

@@ -33,6 +33,7 @@ from tests.support import (
     meter,
     moment,
     records,
+    settings,
     sql_result,
     write_tables,
 )
@@ -288,3 +289,12 @@ def test_untouched_parts_of_the_state_outlive_their_snapshot(spark, tmp_path):
         table.save(spark.range(2 * batch_no, 2 * batch_no + 1), batch_no, replacing={"0"})
     assert (column(table.before(4), "id"), column(table.latest(), "id")) == ([1, 6], [1, 8])
     assert len(data_files(tmp_path)) == 3
+
+
+def test_state_is_written_by_more_tasks_than_cores_where_shuffles_are_wider(spark, tmp_path):
+    table = StateTable(spark, str(tmp_path), "id BIGINT", part=F.col("id"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        table.save(spark.range(30), 0)
+    tasks = {path.name.split("-")[1] for path in data_files(tmp_path)}
+    assert len(tasks) > spark.sparkContext.defaultParallelism
+    assert column(table.latest(), "id") == list(range(30))
