@@ -129,8 +129,16 @@ def prepend_members(members: Column, object_text: Column) -> Column:
 
 
 def _members(object_text: Column) -> Column:
-    body = F.btrim(object_text, F.lit(_JSON_SPACE))
-    return F.btrim(F.substring(body, 2, F.length(body) - 2), F.lit(_JSON_SPACE))
+    """The text between the braces. Trimming reads all of it, so compact objects are spared that."""
+
+    def inner(body: Column) -> Column:
+        return F.substring(body, 2, F.length(body) - 2)
+
+    is_compact = object_text.startswith('{"') & object_text.endswith("}")
+    for space in _JSON_SPACE:
+        is_compact &= ~object_text.endswith(space + "}")
+    trimmed = F.btrim(inner(F.btrim(object_text, F.lit(_JSON_SPACE))), F.lit(_JSON_SPACE))
+    return F.when(is_compact, inner(object_text)).otherwise(trimmed)
 
 
 def _members_except(object_text: Column, names: list[str]) -> Column:

@@ -2,9 +2,9 @@
 
 A pair's timer starts when the two are sighted close, restarts with each alert, and is cleared when
 they are sighted apart. Ordinary routes are swept in a single pass. A route that is too busy for one
-task, or has too many buses to compare them all, goes through distributed joins instead.
+task is swept in slices, and one with too many buses to compare them all goes through joins instead.
 
-Either way gives *timer starts*: ``route_id``, ``bus_id``, ``other_bus_id``, ``msg_id``,
+Each way gives *timer starts*: ``route_id``, ``bus_id``, ``other_bus_id``, ``msg_id``,
 ``event_ms`` and ``distance_m``. Alerts have a ``since_ms``, when the expired timer had started.
 ``is_ongoing`` marks starts, including the latest, of the pairs that have not parted since.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civiscope.feeds import BUSES
 from civiscope.operators.frames import union_of
-from civiscope.plans.incidents import bunching_joins, bunching_sweep
+from civiscope.plans.incidents import bunching_joins, bunching_slices, bunching_sweep
 from civiscope.plans.incidents.bus_pairs import FIX_COLUMNS, RouteProfile
 from civiscope.sources.history import read_valid
 
@@ -22,47 +22,50 @@ SWEPT_BUSES_SETTING = "spark.civiscope.maxSweptBuses"
 DEFAULT_SWEPT_BUSES = 150
 
 
-class _LargeRoutes:
-    """The routes that are hot or crowded with buses; false if there are none."""
+class _RouteKinds:
+    """Tells routes that are crowded with buses from those that are only hot, and from the rest."""
 
     def __init__(self, fixes: DataFrame):
         spark = fixes.sparkSession
         most_buses = int(spark.conf.get(SWEPT_BUSES_SETTING, str(DEFAULT_SWEPT_BUSES)))
         profile = RouteProfile.of(fixes)
-        self._hot, self._crowded = profile.hot, profile.sizes.where(F.col("buses") > most_buses)
-        self._any_crowded = not self._crowded.isEmpty()
+        self.hot, self._crowded = profile.hot, profile.sizes.where(F.col("buses") > most_buses)
+        self.any_crowded = not self._crowded.isEmpty()
 
-    def __bool__(self) -> bool:
-        return bool(self._hot) or self._any_crowded
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        return self._uncrowded(rows.where(~self.hot.has_row()) if self.hot else rows)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary routes, and those of large ones."""
-        large = []
-        if self._hot:
-            large.append(rows.where(self._hot.has_row()))
-            rows = rows.where(~self._hot.has_row())
-        if self._any_crowded:
-            large.append(rows.join(self._crowded, "route_id", "left_semi"))
-            rows = rows.join(self._crowded, "route_id", "left_anti")
-        return rows, union_of(large)
+    def busy(self, rows: DataFrame) -> DataFrame:
+        return self._uncrowded(rows.where(self.hot.has_row()))
+
+    def crowded(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._crowded, "route_id", "left_semi")
+
+    def _uncrowded(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._crowded, "route_id", "left_anti") if self.any_crowded else rows
 
 
 def starts_in_event_order(fixes: DataFrame) -> DataFrame:
     """The timer starts among valid fixes by their own time, with resends counted once."""
     fixes = fixes.select(*FIX_COLUMNS)
-    if not (large_routes := _LargeRoutes(fixes)):
-        return bunching_sweep.in_event_order(fixes)
-    ordinary, large = large_routes.split(fixes)
-    return bunching_sweep.in_event_order(ordinary).unionByName(bunching_joins.in_event_order(large))
+    routes = _RouteKinds(fixes)
+    starts = [bunching_sweep.in_event_order(routes.ordinary(fixes))]
+    if routes.hot:
+        starts.append(bunching_slices.in_event_order(routes.busy(fixes), routes.hot))
+    if routes.any_crowded:
+        starts.append(bunching_joins.in_event_order(routes.crowded(fixes)))
+    return union_of(starts)
 
 
 def starts_in_arrival_order(fixes: DataFrame, known: DataFrame, running: DataFrame) -> DataFrame:
     """The timer starts among new fixes, given the ``known`` positions and ``running`` timers."""
-    if not (large_routes := _LargeRoutes(fixes.unionByName(known))):
-        return bunching_sweep.in_arrival_order(fixes, known, running)
-    ordinary, large = zip(*map(large_routes.split, (fixes, known, running)))
-    swept = bunching_sweep.in_arrival_order(*ordinary)
-    return swept.unionByName(bunching_joins.in_arrival_order(*large))
+    routes, given = _RouteKinds(fixes.unionByName(known)), (fixes, known, running)
+    starts = [bunching_sweep.in_arrival_order(*map(routes.ordinary, given))]
+    if routes.hot:
+        starts.append(bunching_slices.in_arrival_order(*map(routes.busy, given), routes.hot))
+    if routes.any_crowded:
+        starts.append(bunching_joins.in_arrival_order(*map(routes.crowded, given)))
+    return union_of(starts)
 
 
 def alerting(starts: DataFrame) -> DataFrame:

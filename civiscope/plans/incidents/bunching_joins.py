@@ -13,6 +13,7 @@ from civiscope.functions.columns import is_true
 from civiscope.functions.geo import distance_m, place
 from civiscope.operators.frames import join_summary, union_of
 from civiscope.operators.scans import Following, RunningSum
+from civiscope.operators.skew import HotKeys
 from civiscope.operators.spacing import spaced_rows
 from civiscope.operators.timeline import Timeline
 from civiscope.plans.incidents.bus_pairs import ROUTE_SIZES, RouteTracks, is_fresh
@@ -77,17 +78,23 @@ def _timer_starts(tracks: RouteTracks, running: DataFrame | None = None) -> Data
     sightings = materialize(sightings)
     hot_pairs = tracks.hot_buses.narrowed(sightings, PAIR_KEY)
     close = Timeline.of(sightings, PAIR_KEY, ["seq"], hot_pairs)
-
     history = union_of([sightings, _partings_out_of_sight(tracks, close)])
+    history = history.drop("out_of_sight", *ROUTE_SIZES)
+    return starts_in_history(materialize(history) if hot_pairs else history, hot_pairs)
+
+
+def starts_in_history(history: DataFrame, hot_pairs: HotKeys) -> DataFrame:
+    """The timer starts among each pair's close sightings, which are ordered by ``seq``.
+
+    A spell ends with a row that ``parts``. Rows without an ``event_ms`` do nothing else.
+    """
     history = history.withColumn("backwards", -F.col("seq"))
-    if hot_pairs:
-        history = materialize(history)
     # Spells are counted from the end, so that the one still under way is number 0.
     spells = (
         Timeline.of(history, PAIR_KEY, ["backwards"], hot_pairs)
         .scan(spell=RunningSum(F.col("parts").cast("int")))
         .rows.where(F.isnotnull("event_ms"))
-        .drop("backwards", "parts", "out_of_sight", *ROUTE_SIZES)
+        .drop("backwards", "parts")
     )
     known_small = hot_pairs.all_fit_in_memory
     if not known_small:

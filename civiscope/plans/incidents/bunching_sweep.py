@@ -37,6 +37,19 @@ _OUTPUT = pa.schema(
     }
 )
 _OUTPUT_BATCH_ROWS = 10_000
+_HISTORY = pa.schema(
+    {
+        "route_id": pa.string(),
+        "bus_id": pa.string(),
+        "other_bus_id": pa.string(),
+        "seq": pa.int64(),
+        "msg_id": pa.int64(),
+        "event_ms": pa.int64(),
+        "distance_m": pa.float64(),
+        "parts": pa.bool_(),
+    }
+)
+_SEQS_PER_SLICE = 2**40
 
 
 def in_arrival_order(fixes: DataFrame, known: DataFrame, running: DataFrame) -> DataFrame:
@@ -52,6 +65,25 @@ def in_event_order(fixes: DataFrame) -> DataFrame:
     return _swept(rows, ["event_ms", "msg_id"])
 
 
+def pair_history(fixes: DataFrame, known: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each pair's close sightings and partings, from fixes and ``known`` positions by ``slice``."""
+    parts = {_KNOWN_POSITION: known, _NEW_FIX: fixes}
+    rows = union_of(part.withColumn("kind", F.lit(kind)) for kind, part in parts.items())
+    in_order = rows.repartition("slice").sortWithinPartitions("slice", "route_id", "kind", *order)
+    own, other = F.col("bus_id"), F.col("other_bus_id")
+    return in_order.mapInArrow(_sweep_slices, from_arrow_schema(_HISTORY)).select(
+        "route_id",
+        F.least(own, other).alias("bus_a"),
+        F.greatest(own, other).alias("bus_b"),
+        "seq",
+        "msg_id",
+        F.when(~F.col("parts"), F.col("event_ms")).alias("event_ms"),
+        (own < other).alias("is_by_a"),
+        "distance_m",
+        "parts",
+    )
+
+
 def _swept(by_route: DataFrame, order: Sequence[str]) -> DataFrame:
     in_order = by_route.select(*_INPUT).sortWithinPartitions("route_id", *order)
     return in_order.mapInArrow(_sweep, from_arrow_schema(_OUTPUT))
@@ -64,6 +96,13 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*rows)), schema=_OUTPUT)
 
 
+def _sweep_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = (rows[each] for rows in _route_chunks(batches) for each in _stretches(rows["slice"]))
+    slices = groupby(chunks, key=lambda chunk: (int(chunk["slice"][0]), chunk["route_id"][0]))
+    for (number, _), of_slice in slices:
+        yield from _history(of_slice, first_seq=number * _SEQS_PER_SLICE + 1)
+
+
 def _stretches(labels: np.ndarray) -> Iterator[slice]:
     """The runs of equal, non-negative labels."""
     edges = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
@@ -73,7 +112,7 @@ def _stretches(labels: np.ndarray) -> Iterator[slice]:
 def _route_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        rows = np.asarray(np.rec.fromarrays(columns, names=_INPUT))
+        rows = np.asarray(np.rec.fromarrays(columns, names=batch.schema.names))
         for route in _stretches(batch["route_id"].dictionary_encode().indices.to_numpy()):
             yield rows[route]
 
@@ -90,12 +129,39 @@ def _timer_starts(route_id: str, chunks: Iterator[np.ndarray]) -> Iterator[tuple
         fixes = chunk[~is_timer] if known is None else np.concatenate([known, chunk])
         standing = _standing_fixes(fixes)
         yield from ((route_id, *alert, False) for alert in _alerts(fixes, standing, timers))
-        known = fixes[standing[-1]]
-        known["kind"] = _KNOWN_POSITION
+        known = _last_positions(fixes, standing)
     for pair, started_ms in timers.items():
         yield route_id, *sorted(pair), None, started_ms, None, None, True
 
 
+def _history(chunks: Iterator[np.ndarray], first_seq: int) -> Iterator[pa.RecordBatch]:
+    """One slice's close sightings, and the first of each pair's distant ones in a row."""
+    known = None
+    for chunk in chunks:
+        fixes = chunk if known is None else np.concatenate([known, chunk])
+        standing = _standing_fixes(fixes)
+        own, other, pair = _sightings_by_pair(fixes, standing)
+        distances = _distances_m(fixes, own, other)
+        is_close = distances < NEAR_M
+        kept = np.flatnonzero(is_close | (np.diff(pair * 2 + is_close, prepend=-1) != 0))
+        seeing = fixes[own[kept]]
+        sightings = {
+            **{name: seeing[name] for name in ("route_id", "bus_id", "msg_id", "event_ms")},
+            "other_bus_id": fixes["bus_id"][other[kept]],
+            "seq": first_seq + kept,
+            "distance_m": distances[kept],
+            "parts": ~is_close[kept],
+        }
+        yield from pa.table(sightings, schema=_HISTORY).to_batches(_OUTPUT_BATCH_ROWS)
+        known, first_seq = _last_positions(fixes, standing), first_seq + len(own)
+
+
+def _last_positions(fixes: np.ndarray, standing: np.ndarray) -> np.ndarray:
+    known = fixes[standing[-1]]
+    known["kind"] = _KNOWN_POSITION
+    return known
+
+
 def _standing_fixes(fixes: np.ndarray) -> np.ndarray:
     """For each fix and each bus, the index of that bus's latest fix so far, or -1."""
     bus = pa.array(fixes["bus_id"].tolist()).dictionary_encode().indices.to_numpy()

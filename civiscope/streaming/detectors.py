@@ -188,8 +188,11 @@ class BunchingDetector:
             return starts
 
         def move_buses() -> None:
-            both = union_of([rows.withColumn("is_new", F.lit(True)), known])
-            latest = first_per_key(both, ["bus_id", "route_id"], F.desc("is_new"), F.desc("msg_id"))
+            # Taken column by column, the last fixes are found without sorting the batch.
+            bus = ["bus_id", "route_id"]
+            last = (F.max_by(name, "msg_id").alias(name) for name in FIX_COLUMNS if name not in bus)
+            both = union_of([rows.groupBy(*bus).agg(*last, F.lit(True).alias("is_new")), known])
+            latest = first_per_key(both, bus, F.desc("is_new"), F.desc("msg_id"))
             clock_ms = self._positions.clock_before(batch_no)
             if self._keep_ms is not None:
                 clock_ms = newest_ms(rows, known_ms=clock_ms)

@@ -46,7 +46,7 @@ def _incidents(kind: type[Detector], spark: SparkSession, data_dir: str) -> Data
     rows = read_valid(spark, data_dir, kind.feed)
     job = StreamJob.over_backlog(spark, data_dir, kind.feed.table, "detector", output=None)
     raised = kind(spark, job).advance(rows.select(*kind.columns), batch_no=0)
-    timed = raised.join(rows.select("msg_id", "arrived_at"), "msg_id")
+    timed = raised.hint("shuffle_hash").join(rows.select("msg_id", "arrived_at"), "msg_id")
     return _stamped(incidents.as_messages(timed), arrived_ms())
 
 
@@ -63,6 +63,12 @@ def _ward_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stamped(ward_energy.as_messages(summaries), F.unix_millis("window_end"))
 
 
+def _gathered_by_day(records: DataFrame) -> DataFrame:
+    """Records that come out of a shuffle would otherwise make one file per task and day."""
+    by_day = records.withColumn("day", period_no("stamp_ms", DAY_MS))
+    return by_day.hint("rebalance", "topic", "day").drop("day")
+
+
 def publish_by_day(records: DataFrame, topics: TopicFolders) -> TopicExpiry:
     """Publish one segment per topic and day of ``stamp_ms``, so that days expire unread."""
     expiry = TopicExpiry(topics, TOPIC_RETENTION_MS)
@@ -91,7 +97,8 @@ def published_topic_retention(
         raise FileExistsError(f"{topics.path()} holds the topics of another run")
     detectors = [partial(_incidents, kind) for kind in incidents.DETECTORS.values()]
     sources = [_enriched_positions, *detectors, _advisories, _ward_summaries]
-    records = union_of(concurrently(spark, *(partial(each, spark, data_dir) for each in sources)))
+    as_read, *derived = concurrently(spark, *(partial(each, spark, data_dir) for each in sources))
+    records = as_read.unionByName(_gathered_by_day(union_of(derived)))
     expiry = publish_by_day(records, topics)
     if brokers:
         send_to_kafka(topics.read(records.schema.toDDL()), brokers, None, delivery)

@@ -1,8 +1,13 @@
 """The detectors at the very edges of their thresholds."""
 
 import random
+from functools import partial
+from itertools import batched
+from unittest.mock import patch
 
 from civiscope.catalog import JOBS
+from civiscope.plans.incidents import bunching_joins
+from civiscope.streaming import incidents
 from tests import brute_force
 from tests.support import HOUR, MAY_1, MINUTE, SECOND, air, column, fix, signal, write_tables
 
@@ -60,3 +65,34 @@ def test_bunching_on_erratic_clocks_and_positions(spark, tmp_path, each_bunching
     expected = column(brute_force.bunching_alerts(data_dir), "msg_id", "message")
     assert len(expected) > 100
     assert column(JOBS["bus_bunching_stream"](spark, data_dir), "msg_id", "message") == expected
+
+
+def busy_routes() -> list[dict]:
+    """Two routes whose buses mostly keep close, and now and then part or misread their clocks."""
+    draw = random.Random(2)
+    return [
+        fix(
+            f"B-{draw.choice([0, 0, 0, 1, 1, 1, 2, 2, 3])}",
+            n * 20 * SECOND + draw.choice([0] * 12 + [-30, 11]) * MINUTE,
+            draw.choice([0, 90, 199] * 3 + [260, 9_000]),
+            route_id=f"R-{n % 2}",
+        )
+        for n in range(600)
+    ]
+
+
+def test_busy_routes_of_few_buses_need_no_spatial_join(spark, live, tmp_path, sliced):
+    run, fixes = live(partial(incidents.start_detector, name="bunching"), "bus_gps"), busy_routes()
+    with patch.object(bunching_joins, "in_arrival_order", side_effect=AssertionError("joined")):
+        for batch in batched(fixes, 300):
+            run.deliver(batch)
+    expected = brute_force.bunching_alerts(write_tables(tmp_path / "whole", bus_gps=fixes))
+    assert len(expected) > 40
+    alerts = incidents.read_incidents(spark, run.output)
+    assert column(alerts, "msg_id", "message") == column(expected, "msg_id", "message")
+
+
+def test_bunching_on_busy_routes(spark, tmp_path, sliced, each_bunching_method):
+    data_dir = write_tables(tmp_path, bus_gps=busy_routes())
+    expected = column(brute_force.bunching_alerts(data_dir), "msg_id", "message")
+    assert column(JOBS["bus_bunching_stream"](spark, data_dir), "msg_id", "message") == expected

@@ -298,3 +298,12 @@ def test_state_is_written_by_more_tasks_than_cores_where_shuffles_are_wider(spar
     tasks = {path.name.split("-")[1] for path in data_files(tmp_path)}
     assert len(tasks) > spark.sparkContext.defaultParallelism
     assert column(table.latest(), "id") == list(range(30))
+
+
+def test_a_small_day_of_summaries_is_published_as_one_file(spark, tmp_path):
+    readings = [meter(n * HOUR, 1.0) for n in range(48)]
+    data_dir, output = write_tables(tmp_path / "data", meter_readings=readings), tmp_path / "output"
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = JOBS["published_topic_retention"](spark, data_dir, str(output))
+    assert column(report, "kept") == [24, 24]
+    assert len(data_files(output)) == 2
